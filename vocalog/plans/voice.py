@@ -1,0 +1,51 @@
+"""The whole way from one named voice's raw clips to a described corpus."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+
+from vocalog.measures import Scheme
+from vocalog.models.generators import RULE_BASED
+from vocalog.operators.generation import Generation
+from vocalog.operators.prompts import PromptSettings, with_prompts
+from vocalog.plans import annotate, clean, describe, export, tag
+from vocalog.sources.outputs import latest_run
+
+
+def describe_voice(
+    clips: DataFrame,
+    store: DataFrame,
+    tracks: DataFrame,
+    segments: DataFrame,
+    lexicon: DataFrame,
+    scheme: Scheme,
+    prompts: PromptSettings,
+    output: str,
+    generation: Generation = RULE_BASED,
+    text_column: str = "text",
+) -> DataFrame:
+    """Export, annotate, clean, tag and describe, each stage into its own folder of `output`.
+
+    A restart goes on after the last finished stage. File names travel with their rows from the export
+    on, and those of dropped rows are in the report `dropped_rows` of the stage `cleaned`.
+    """
+    spark, scheme = clips.sparkSession, scheme.without_pitch()
+    stages: dict[str, Callable[[DataFrame, str], object]] = {
+        "exported": lambda rows, folder: export.export_audio(rows, store, folder),
+        "annotated": lambda rows, folder: annotate.annotate_corpus(
+            rows, tracks, segments, lexicon, folder, text_column=text_column
+        ),
+        "cleaned": clean.drop_incomplete,
+        "tagged": lambda rows, folder: tag.tag_table(rows, scheme, folder),
+        "described": lambda rows, folder: describe.describe_corpus(
+            rows, prompts, folder, generation, scheme=scheme, by=["shard"]
+        ),
+    }
+    rows, resuming = clips, True
+    for name, run_stage in stages.items():
+        folder = f"{output}/{name}"
+        resuming = resuming and latest_run(spark, folder) is not None
+        if not resuming:
+            run_stage(rows, folder)
+        rows = latest_run(spark, folder).read()
+    return with_prompts(rows, prompts).drop("keywords")
