@@ -15,6 +15,7 @@ from vocalog.functions.wav import FULL_SCALE, Sound
 LOWEST_PITCH, HIGHEST_PITCH = 30.0, 1000.0
 _ROUNDING_NOISE = 1 / (12 * FULL_SCALE**2)
 _FRAMES_PER_BLOCK = 512
+_VOICE_RANGE_DB = 25
 
 
 def resampled_length(sound: Sound, rate: int) -> int:
@@ -56,9 +57,9 @@ def levels(sound: Sound) -> dict | None:
 
 def _periods(windows: np.ndarray, shortest: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
     """Each window's period in samples and its clarity, by McLeod and Wyvill's normalised difference."""
-    windows = windows - windows.mean(axis=1, keepdims=True)
+    windows = (windows - windows.mean(axis=1, keepdims=True)).astype("f4")
     width, lags = windows.shape[1], np.arange(shortest - 1, longest + 2)
-    products = np.fft.irfft(abs(np.fft.rfft(windows, 2 * width)) ** 2)[:, lags]
+    products = np.fft.irfft(abs(np.fft.rfft(windows, 64 * math.ceil((width + longest + 2) / 64))) ** 2)[:, lags]
     energy = np.cumsum(windows**2, axis=1)
     match = 2 * products / (energy[:, width - 1 - lags] + energy[:, -1:] - energy[:, lags - 1] + 1e-12)
     before, here, after = match[:, :-2], match[:, 1:-1], match[:, 2:]
@@ -69,14 +70,20 @@ def _periods(windows: np.ndarray, shortest: int, longest: int) -> tuple[np.ndarr
 
 
 def track_pitch(sound: Sound) -> dict:
-    """`pitch` in Hz and `periodicity` for every 10 ms. Noise reaches a clarity of 0.5, which maps to 0."""
-    rate = sound.sample_rate
-    windows = frames(sound.samples, round(rate * PITCH_HOP_SECONDS), round(rate * 0.064))
+    """`pitch` in Hz and `periodicity` for every 10 ms.
+
+    Noise reaches a clarity of 0.5, which maps to 0. Frames far below the loudest count as unvoiced too,
+    since the mains hum in a pause is perfectly periodic.
+    """
+    rate, hop = sound.sample_rate, round(sound.sample_rate * PITCH_HOP_SECONDS)
+    windows = frames(sound.samples, hop, round(rate * 0.064))
     blocks = np.array_split(windows, len(windows) // _FRAMES_PER_BLOCK + 1)
     period, clarity = np.hstack([_periods(b, int(rate / HIGHEST_PITCH), int(rate / LOWEST_PITCH)) for b in blocks])
+    level = decibels(frames(sound.samples, hop, 2 * hop).var(axis=1))
+    audible = level > level.max(initial=-math.inf) - _VOICE_RANGE_DB
     return {
         "pitch": (rate / period).clip(LOWEST_PITCH, HIGHEST_PITCH).astype("f4"),
-        "periodicity": (2 * clarity - 1).clip(0, 1).astype("f4"),
+        "periodicity": ((2 * clarity - 1).clip(0, 1) * audible).astype("f4"),
     }
 
 

@@ -3,18 +3,15 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode property White_Space, as the inside of a character class.
-_SPACE = r" \t-\r\x85\xA0\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}"
-
 
 def strip(text: Column | str) -> Column:
     """Remove outer white space of any script; Spark's `trim` knows only the ASCII space."""
-    return F.regexp_replace(text, rf"\A[{_SPACE}]++|(?<![{_SPACE}])[{_SPACE}]++\z", "")
+    return F.regexp_extract(text, r"(?s)\A\p{IsWhite_Space}*+(.*\P{IsWhite_Space})", 1)
 
 
 def count_tokens(text: Column | str) -> Column:
     """The number of runs without white space; null text has none."""
-    return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(f"[^{_SPACE}]+"))
+    return F.array_size(F.array_remove(F.split(F.coalesce(text, F.lit("")), r"\p{IsWhite_Space}"), ""))
 
 
 def words(text: Column | str) -> Column:
@@ -48,10 +45,11 @@ def quoted_keywords(prompt: Column | str) -> Column:
 
 
 def mentions(text: Column, keyword: Column) -> Column:
-    """Whether the text holds a quote-free keyword, in any case, with no letter touching it.
+    """Whether the text holds a quote-free keyword with no letter touching it.
 
-    The keyword is put in front of the text and matched as a group, so one compiled pattern serves
-    all rows and nothing needs escaping.
+    The keyword is put in front of the text and matched as a group, so one compiled pattern serves all
+    rows and nothing needs escaping. The search starts just before the keyword's first occurrence.
     """
-    joined = F.concat(F.lower(keyword), F.lit("'"), F.lower(text))
-    return joined.rlike(r"(?s)\A([^']*+)'(?:.*?\P{L})??\1(?!\p{L})")
+    rest = F.substr(text, F.greatest(F.position(keyword, text) - 1, F.lit(1)))
+    joined = F.concat(keyword, F.lit("'"), rest)
+    return text.contains(keyword) & joined.rlike(r"(?s)\A([^']*+)'(?:.*?\P{L})??\1(?!\p{L})")

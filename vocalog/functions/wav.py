@@ -11,6 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FULL_SCALE = 32768
+PLAIN_HEADER_BYTES = 44
 
 
 class Layout(NamedTuple):
@@ -95,5 +96,5 @@ def header_duration(header: Column) -> Column:
         big_endian = F.concat(*(F.substring(header, offset + i, 1) for i in (4, 3, 2, 1)))
         return F.conv(F.hex(big_endian), 16, 10).cast("bigint")
 
-    valid = (F.length(header) == 44) & tag(0, b"RIFF") & tag(8, b"WAVE") & tag(36, b"data")
+    valid = (F.length(header) == PLAIN_HEADER_BYTES) & tag(0, b"RIFF") & tag(8, b"WAVE") & tag(36, b"data")
     return F.when(valid, F.try_divide(unsigned(40), unsigned(28)))

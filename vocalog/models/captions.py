@@ -1,0 +1,85 @@
+"""A small language model for captions, counted from the answers of an earlier description run.
+
+Keywords in the answers are replaced by slots like `[pitch]`, so the model learns phrasing and not facts.
+It gives varied wording at no cost in accelerators, and the only keywords it can state are a row's own.
+"""
+
+import random
+import re
+from collections import defaultdict
+from collections.abc import Mapping
+
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from vocalog.measures import GENDERS, Scheme
+from vocalog.models.generators import Sampling, caption
+from vocalog.operators import request_log
+from vocalog.operators.generation import Generation, Generator, Request
+from vocalog.sources.filesystem import open_in_task
+
+# The size of the model, which every task loads.
+MAX_TRIGRAMS = 100_000
+_BORDER = ""
+_SLOT = re.compile(r"\[(\w+)\]")
+
+Choices = Mapping[tuple[str, str], list[tuple[str, float, frozenset[str]]]]
+
+
+def count_trigrams(log: DataFrame, scheme: Scheme, max_trigrams: int = MAX_TRIGRAMS) -> DataFrame:
+    """The commonest runs of three tokens in a request log's answers, each counted once per answer."""
+    text = request_log.description()
+    slots = {m.label_column: scheme.labels_of(m) for m in (scheme.pitch, *scheme.measures) if m} | {"gender": GENDERS}
+    for slot, keywords in slots.items():
+        either = "|".join(re.escape(keyword) for keyword in sorted(keywords, key=len, reverse=True))
+        text = F.regexp_replace(text, rf"(?iu)\b(?:{either})\b", f"[{slot}]")
+    answers = request_log.answers(log).select("request_id", "backend", "prompt", "reply").distinct()
+    phrasings = answers.groupBy(text.alias("text")).count().where(F.col("text").rlike(r"\S"))
+
+    border, tokens = F.lit(_BORDER), F.col("tokens")
+    padded = F.concat(F.array(border, border), F.regexp_extract_all("text", F.lit(r"\S+"), 0), F.array(border))
+    trigrams = F.transform(F.sequence(F.lit(1), F.array_size(tokens) - 2), lambda i: F.slice(tokens, i, 3))
+    return (
+        phrasings.withColumn("tokens", padded)
+        .select(F.explode(F.array_distinct(trigrams)).alias("trigram"), "count")
+        .groupBy("trigram")
+        .agg(F.sum("count").alias("count"))
+        .orderBy(F.desc("count"), "trigram")
+        .limit(max_trigrams)
+    )
+
+
+def _sample(choices: Choices, request: Request, sampling: Sampling) -> str:
+    """Draw tokens, using each slot at most once, then add plain sentences for keywords left over."""
+    draw, unused = random.Random(request.key), set(request.keywords)
+    tokens, context = [], (_BORDER, _BORDER)
+    while len(tokens) < sampling.max_new_tokens:
+        allowed = [choice for choice in choices.get(context, ()) if choice[2] <= unused]
+        if len(allowed) > 1 and sampling.temperature:
+            weights = [(count / allowed[0][1]) ** (1 / sampling.temperature) for _, count, _ in allowed]
+            allowed = draw.choices(allowed, weights)
+        if not allowed or allowed[0][0] == _BORDER:
+            break
+        token, _, slots = allowed[0]
+        tokens.append(token)
+        unused, context = unused - slots, (context[1], token)
+    text = _SLOT.sub(lambda slot: request.keywords[slot[1]], " ".join(tokens))
+    if unused or not text:
+        text += " " + caption({name: request.keywords[name] for name in unused})
+    text = " ".join(text.split()[: sampling.max_new_tokens])
+    return text[:1].upper() + text[1:]
+
+
+def from_trigrams(path: str, sampling: Sampling = Sampling()) -> Generation:
+    """Generation by the model stored at a qualified path. A request always draws the same text."""
+
+    def load() -> Generator:
+        store, inside = open_in_task(path)
+        choices = defaultdict(list)
+        for row in pq.read_table(inside, filesystem=store).sort_by([("count", "descending")]).to_pylist():
+            first, second, token = row["trigram"]
+            choices[first, second].append((token, row["count"], frozenset(_SLOT.findall(token))))
+        return lambda requests: [_sample(choices, request, sampling) for request in requests]
+
+    return Generation(load, batch_size=256, chunk_rows=10_000, chunks_per_save=10_000)

@@ -1,8 +1,8 @@
 """Text generators: fixed rules, and language models behind HTTP endpoints."""
 
 import json
-import random
 import urllib.request
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -26,7 +26,7 @@ def caption(keywords: Mapping[str, str]) -> str:
         return " and ".join(keywords[name] for name in names if name in keywords)
 
     speaker = f"The {keywords['gender']} speaker" if "gender" in keywords else "The speaker"
-    accent = f" with a distinct {keywords['accent']} accent" if "accent" in keywords else ""
+    accent = f" with a distinct {keywords['accent']} accent" if keywords.get("accent") else ""
     sentences = [f"{keywords.get('speaker_name', speaker)} is talking{accent}."]
     if delivery := listing("pitch", "speaking_rate", "speech_monotony"):
         sentences.append(f"The speech can be summed up as {delivery}.")
@@ -51,6 +51,12 @@ def post_json(url: str, body: Mapping) -> Mapping:
         return json.load(response)
 
 
+def dry_run(url: str, body: Mapping) -> Mapping:
+    """A `post` that sends nothing, for rehearsing a run's chunks and output before endpoints are paid for."""
+    note = f"Dry run: {len(json.dumps(body))} bytes for {url}"
+    return {"choices": [{"message": {"role": "assistant", "content": note}}]}
+
+
 def through_endpoints(
     urls: Sequence[str],
     model: str,
@@ -61,22 +67,26 @@ def through_endpoints(
 ) -> Generation:
     """Generation by chat-completion endpoints, one request per row, in chunks of 1000.
 
-    Every attempt picks an endpoint at random, which balances the load and gets a retry past a dead one.
+    Requests are spread over the endpoints by their keys, and a retry moves on to the next endpoint.
     The whole cluster keeps at most `max_parallel_requests` open. Replace `post` to add credentials.
     """
     if not urls:
         raise ValueError("At least one endpoint is needed")
 
-    def ask(request: Request) -> str:
-        body = {
-            "model": model,
-            "messages": request.messages,
-            "temperature": sampling.temperature,
-            "max_tokens": sampling.max_new_tokens,
-        }
-        return post(random.choice(urls), body)["choices"][0]["message"]["content"]
-
     def load() -> Generator:
+        attempts = Counter()
+
+        def ask(request: Request) -> str:
+            body = {
+                "model": model,
+                "messages": request.messages,
+                "temperature": sampling.temperature,
+                "max_tokens": sampling.max_new_tokens,
+            }
+            attempts[request.key] += 1
+            url = urls[(int.from_bytes(request.key) + attempts[request.key]) % len(urls)]
+            return post(url, body)["choices"][0]["message"]["content"]
+
         return lambda requests: [ask(request) for request in requests]
 
     threads = min(requests_per_task, max_parallel_requests)

@@ -28,6 +28,11 @@ def _characters(text: str) -> Column:
     return F.regexp_extract_all(text, F.lit("(?s)."), 0)
 
 
+def _by_word(words: DataFrame) -> DataFrame:
+    """Spread words over all cores before they are cut into letters, which then regroup without a shuffle."""
+    return materialize(words).repartition(words.sparkSession.sparkContext.defaultParallelism, "word")
+
+
 def _affinities(letters: DataFrame) -> DataFrame:
     """Per fold and letter, a map of how much likelier than by chance each symbol stands in its place."""
     spot = (F.col("place") + 0.5) / F.length("word")
@@ -86,7 +91,8 @@ def _align(entries: DataFrame) -> DataFrame:
         .agg(F.sort_array(F.collect_list(F.struct(place, scores.alias("scores")))).alias("rows"))
         .withColumn("starts", share_out("rows.scores"))
         .withColumn("place", F.explode(F.sequence(F.lit(0), F.length("word") - 1)))
-        .select("word", "fold", place, F.substr("phonemes", starts[place] + 1, starts[place + 1] - starts[place]).alias("sound"))
+        .withColumn("sound", F.substr("phonemes", starts[place] + 1, starts[place + 1] - starts[place]))
+        .select("word", "fold", "place", "sound")
     )
 
 
@@ -100,7 +106,7 @@ def _contexts() -> Column:
 
 def learn_rules(pronunciations: DataFrame) -> DataFrame:
     """One row per `context`, with its `sounds`: as learned without each fold, and last from all words."""
-    entries = materialize(pronunciations.where(F.col("word") != "").withColumn("fold", fold_of("word")))
+    entries = _by_word(pronunciations.where(F.col("word") != "")).withColumn("fold", fold_of("word"))
     folds = range(N_FOLDS + 1)
     counts = (
         _align(entries)
@@ -114,7 +120,7 @@ def learn_rules(pronunciations: DataFrame) -> DataFrame:
 
 def pronounce(words: DataFrame, rules: DataFrame, held_out: bool = False) -> DataFrame:
     """`predicted_phonemes` for distinct words. A letter that no rule knows stands for itself."""
-    letters = words.select("word", F.posexplode(_characters("word")).alias("place", "letter"))
+    letters = _by_word(words).select("word", F.posexplode(_characters("word")).alias("place", "letter"))
     asked = letters.select("*", F.posexplode(_contexts()).alias("narrowness", "context"))
     sound = F.col("sounds")[fold_of("word") if held_out else F.lit(N_FOLDS)]
     widest = F.min_by(sound, F.when(sound.isNotNull(), F.col("narrowness")))

@@ -22,7 +22,11 @@ VOICE_MEASURES = {
     "speaking_rate": (2.0, 13.0, 40.0),
     "speech_duration": (0.2, 5.0, 60.0),
 }
-VOICE_MEANS = {"mean_pitch": "utterance_pitch_mean", "mean_pitch_std": "utterance_pitch_std", "mean_rate": "speaking_rate"}
+VOICE_MEANS = {
+    "mean_pitch": "utterance_pitch_mean",
+    "mean_pitch_std": "utterance_pitch_std",
+    "mean_rate": "speaking_rate",
+}
 
 
 def voice_features(rows: DataFrame) -> DataFrame:

@@ -110,7 +110,10 @@ def separate_sources(clips: DataFrame, load_model: ModelLoader | None = None) ->
 
 
 def prepare_waveforms(clips: DataFrame, rate: int = MODEL_RATE, max_seconds: int = QUALITY_SECONDS) -> DataFrame:
-    """Add the mono `waveform` at one rate, cut to a length, with `source_rate`, `was_cut` and `rms`."""
+    """Add the mono `waveform` at one rate, cut to a length, with `source_rate`, `was_cut` and `rms`.
+
+    The waveform is little-endian 32-bit floats as bytes, which Parquet stores many times faster than arrays.
+    """
 
     def prepare(sound: Sound) -> dict:
         prepared = signal.resample(sound, rate, max_seconds)
@@ -119,10 +122,10 @@ def prepare_waveforms(clips: DataFrame, rate: int = MODEL_RATE, max_seconds: int
             "n_samples": len(prepared.samples),
             "was_cut": signal.resampled_length(sound, rate) > len(prepared.samples),
             "rms": (signal.levels(prepared) or {}).get("rms"),
-            "waveform": prepared.samples.astype("f4"),
+            "waveform": prepared.samples.astype("<f4").tobytes(),
         }
 
-    outputs = "source_rate int, n_samples int, was_cut boolean, rms double, waveform array<float>"
+    outputs = "source_rate int, n_samples int, was_cut boolean, rms double, waveform binary"
     return map_audio(clips, lambda sounds: [prepare(sound) for sound in sounds], outputs)
 
 

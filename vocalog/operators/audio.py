@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from vocalog.functions import wav
 from vocalog.functions.wav import Sound, decode
 from vocalog.operators.joins import salted_join
+from vocalog.operators.layout import spread
 
 
 def payload_parts(clips: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -40,6 +41,11 @@ def with_payload(clips: DataFrame, store: DataFrame) -> DataFrame:
     return embedded.unionByName(fetched)
 
 
+def payloads_for_models(clips: DataFrame, store: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Just `clip_id`, the `keep` columns and `payload`, laid out for costly work on every clip."""
+    return with_payload(spread(clips.select("clip_id", *keep, "audio"), "clip_id"), store).drop("audio", "source")
+
+
 def inspect_audio(clips: DataFrame, store: DataFrame, empty_is_absent: bool = False) -> DataFrame:
     """Replace `audio` by its `source`, `status`, `sample_rate`, `channels`, `n_frames` and `duration`.
 

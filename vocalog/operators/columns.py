@@ -52,7 +52,7 @@ def measure_values(rows: DataFrame, measures: Sequence[str], keep: Sequence[str]
 class Source:
     """One input of a union, with the renames that bring it to the shared column names."""
 
-    name: str
+    name: str | int
     rows: DataFrame
     new_names: Mapping[str, str] = field(default_factory=dict)
 

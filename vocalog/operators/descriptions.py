@@ -42,7 +42,8 @@ def describe(
     def keyed(some: DataFrame) -> DataFrame:
         return some.withColumn("prompt", prompt_text(prompts)).withColumn("request_key", key)
 
-    distinct = rows.select(*identity, "template", "keywords").distinct().where(F.isnotnull("keywords"))
+    # Filtering on the count keeps Catalyst from copying all keyword expressions into a filter on the rows.
+    distinct = rows.groupBy(*identity, "template", "keywords").agg(F.count("keywords").alias("n")).where("n > 0")
     requests = keyed(distinct).dropDuplicates(["request_key"]).select(
         *splits,
         "request_key",

@@ -70,16 +70,17 @@ def distinct_tracks(tracks: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def pitch_frames(tracks: DataFrame, threshold: float = contours.VOICED_PERIODICITY) -> DataFrame:
     """One timed row per pitch frame, with unvoiced stretches bridged."""
-    contour = contours.bridge_unvoiced(F.col("pitch"), F.col("periodicity"), threshold)
+    periodicity = F.col("periodicity")
+    contour = contours.bridge_unvoiced(F.col("pitch"), periodicity, threshold)
     frames = distinct_tracks(tracks, ["pitch", "periodicity"]).select(
-        "clip_id", F.posexplode(F.arrays_zip(contour.alias("hz"), "periodicity")).alias("frame_no", "frame")
+        "clip_id", periodicity, F.posexplode(contour).alias("frame_no", "hz")
     )
-    return frames.where(F.col("frame.hz").isNotNull()).select(
+    return frames.select(
         "clip_id",
         "frame_no",
         ((F.col("frame_no") + 0.5) * contours.PITCH_HOP_SECONDS).alias("time_s"),
-        contours.is_voiced(F.col("frame.periodicity"), threshold).alias("voiced"),
-        F.col("frame.hz").alias("pitch"),
+        contours.is_voiced(F.get(periodicity, "frame_no"), threshold).alias("voiced"),
+        F.col("hz").alias("pitch"),
     )
 
 

@@ -8,6 +8,7 @@ import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
+from functools import partial
 from itertools import batched, chain
 from typing import NamedTuple
 
@@ -20,8 +21,9 @@ from vocalog.sources.outputs import complete_runs, new_run, read_runs
 
 
 class Request(NamedTuple):
-    """What a generator is asked: chat messages, and the values that were filled into them."""
+    """What a generator is asked: chat messages, the values filled into them, and a key to seed sampling."""
 
+    key: bytes
     messages: Sequence[Mapping[str, str]]
     keywords: Mapping[str, str]
 
@@ -48,7 +50,12 @@ class Generation:
     retry_delay_seconds: float = 5.0
 
 
-def _ask(generator: Generator, requests: Sequence[Request], generation: Generation) -> Sequence[str]:
+def _request(row: Mapping) -> Request:
+    keywords = {name: value for name, value in row["keywords"].items() if value is not None}
+    return Request(row["request_key"], row["messages"], keywords)
+
+
+def _ask(generator: Generator, generation: Generation, requests: Sequence[Request]) -> Sequence[str]:
     for attempt in range(1, generation.attempts + 1):
         try:
             texts = generator(requests)
@@ -68,11 +75,8 @@ def _answer(requests: DataFrame, keys: Sequence[str], generation: Generation) ->
         with ThreadPoolExecutor(generation.threads) as pool:
             for batch in batches:
                 generator = generator or generation.load()
-                asked = [
-                    Request(messages, {name: value for name, value in keywords.items() if value is not None})
-                    for messages, keywords in zip(batch["messages"].to_pylist(), batch["keywords"].to_pylist())
-                ]
-                replies = pool.map(lambda one: _ask(generator, one, generation), batched(asked, generation.batch_size))
+                asked = batched(map(_request, batch.to_pylist()), generation.batch_size)
+                replies = pool.map(partial(_ask, generator, generation), asked)
                 texts = pa.array(chain.from_iterable(replies), pa.string())
                 yield batch.select(keys).append_column("text_description", texts)
 
@@ -100,6 +104,6 @@ def generate(requests: DataFrame, generation: Generation, progress: str, saved_b
     for wave in range(n_waves):
         chunks = pending.where(F.col("wave") == wave).repartition(math.ceil(n_chunks / n_waves) or 1, "request_key")
         with new_run(spark, progress) as save:
-            save.write(_answer(chunks, keys, generation), by=saved_by, gather=False)
+            save.write(_answer(chunks, keys, generation), by=saved_by)
         saves.append(save)
     return read_runs(saves)

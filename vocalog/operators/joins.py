@@ -1,6 +1,7 @@
 """Joins that stay balanced when one speaker, shard, word or file holds a large share of the rows."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import add
 
@@ -21,8 +22,26 @@ _MAX_HOT_KEYS = 1000
 _AUDIO_ROW_WEIGHT = 200
 
 
+@dataclass(frozen=True)
+class Measured:
+    """A materialized table and about the memory that it takes as a hash table."""
+
+    rows: DataFrame
+    n_bytes: int
+
+    @property
+    def fits(self) -> bool:
+        """Whether it is small enough to send to every executor."""
+        limit = self.rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))
+        return self.n_bytes <= int(limit)
+
+
+def measured(rows: DataFrame) -> Measured:
+    return Measured(*materialize_and_sum(rows, row_bytes(rows)))
+
+
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", *, spread_by: str | None
+    rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "left", *, spread_by: str | None
 ) -> DataFrame:
     """Attach a table with one row per key. `how` is left, inner, left_semi or left_anti.
 
@@ -30,13 +49,13 @@ def lookup_join(
     rows of frequent keys are spread over tasks by the column `spread_by`. Pass None for that where
     the key is unique among `rows`.
     """
-    lookup, n_bytes = materialize_and_sum(lookup, _row_bytes(lookup))
-    if n_bytes <= int(rows.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES))):
-        joined = rows.join(F.broadcast(lookup), list(on), how)
+    lookup = lookup if isinstance(lookup, Measured) else measured(lookup)
+    if lookup.fits:
+        joined = rows.join(F.broadcast(lookup.rows), list(on), how)
     elif spread_by is None:
-        joined = rows.join(lookup, list(on), how)
+        joined = rows.join(lookup.rows.hint("merge"), list(on), how)
     else:
-        return salted_join(rows, lookup, on, how, spread_by=spread_by)
+        return salted_join(rows, lookup.rows, on, how, spread_by=spread_by)
     return _own_columns_first(rows, joined)
 
 
@@ -75,6 +94,9 @@ def salted_join(
     if lookup_holds_audio:
         # Hashing the light side lets the recordings stream past without being sorted or broadcast.
         left = left.hint("shuffle_hash")
+    else:
+        # Spark's own size estimates go by compressed files, so they are not trusted with a broadcast.
+        right = right.hint("merge")
     return _own_columns_first(rows, left.join(right, [*on, "_salt"], how).drop("_salt"))
 
 
@@ -82,7 +104,7 @@ def _own_columns_first(rows: DataFrame, joined: DataFrame) -> DataFrame:
     return joined.selectExpr(*(f"`{name}`" for name in dict.fromkeys(rows.columns + joined.columns)))
 
 
-def _row_bytes(rows: DataFrame) -> Column:
+def row_bytes(rows: DataFrame) -> Column:
     """About what a row takes in a hash table: a fixed part plus its texts and nested values."""
     sizes = [F.lit(16 + 16 * len(rows.columns))]
     for field in rows.schema:

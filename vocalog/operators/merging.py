@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vocalog.operators.columns import require_columns, to_front
@@ -74,8 +74,8 @@ def _version() -> Column:
 
 def latest_versions(rows: DataFrame) -> DataFrame:
     """Each sample's most recently annotated row. Tasks pick their own winners before the shuffle."""
-    newest = rows.groupBy(*SAMPLE_KEY).agg(F.max_by(F.struct("*"), _version()).alias("_row"))
-    return newest.select("_row.*")
+    newest_first = Window.partitionBy(*SAMPLE_KEY).orderBy(F.desc("annotated_at"), F.desc("utt_id"))
+    return rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1).drop("_age")
 
 
 def newer_versions(delivery: DataFrame, stored: DataFrame | None) -> DataFrame:

@@ -1,11 +1,13 @@
 """Spelling transcripts in phonemes, and the speaking rates that follow from them."""
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vocalog.functions import paths, text, wav
 from vocalog.functions.numbers import present
-from vocalog.operators.joins import lookup_join
+from vocalog.operators.joins import Measured, lookup_join, measured
 
 # Stands in for a speech duration of 0, so that a rate always exists.
 SHORTEST_DURATION = 0.01
@@ -16,28 +18,46 @@ def preferred_pronunciations(lexicon: DataFrame) -> DataFrame:
     return lexicon.groupBy("word").agg(F.min_by("phonemes", "variant_no").alias("phonemes"))
 
 
+def _sounds_by_broadcast(rows: DataFrame, entries: Measured) -> DataFrame:
+    """Look the words up where they are, a whole Arrow batch at a time."""
+    shared = rows.sparkSession.sparkContext.broadcast(entries.rows.toArrow().combine_chunks())
+
+    @F.arrow_udf("array<string>")
+    def look_up(words: pa.Array) -> pa.Array:
+        places = pc.index_in(words.values, shared.value["word"])
+        return type(words).from_arrays(words.offsets, shared.value["phonemes"].take(places).combine_chunks())
+
+    return rows.withColumn("_sounds", look_up("_words"))
+
+
+def _sounds_by_join(rows: DataFrame, entries: Measured, key: str) -> DataFrame:
+    tokens = rows.select(key, F.posexplode("_words").alias("place", "word"))
+    in_order = F.sort_array(F.collect_list(F.struct("place", "phonemes")))["phonemes"]
+    sounds = lookup_join(tokens, entries, ["word"], spread_by=key).groupBy(key).agg(in_order.alias("_sounds"))
+    return rows.join(sounds, key, "left").withColumn("_sounds", F.coalesce("_sounds", "_words"))
+
+
 def with_phonemes(rows: DataFrame, lexicon: DataFrame, key: str, text_column: str = "text") -> DataFrame:
     """Add `phonemes`, `n_words` and `n_unknown` to rows that are unique in `key`.
 
     `phonemes` is the lower-cased text with each word of the lexicon replaced; all else stays in place.
-    The rows are partitioned by key before they are cut into words, so the one shuffle moves whole
-    texts and putting the words together again needs none.
+    Spark can join words only by cutting rows apart and shuffling all text to put them together again, so
+    that is done only for a lexicon too large to broadcast.
     """
     transcript = F.coalesce(text_column, F.lit(""))
-    placed = rows.drop("phonemes", "n_words", "n_unknown").repartition(key)
-    tokens = placed.select(key, F.posexplode(text.words(transcript)).alias("place", "word"))
-    looked_up = lookup_join(tokens, preferred_pronunciations(lexicon), ["word"], spread_by=key)
-    spelled = looked_up.groupBy(key).agg(
-        F.sort_array(F.collect_list(F.struct("place", F.coalesce("phonemes", "word").alias("sound")))).alias("_words"),
-        F.count_if(F.col("phonemes").isNull()).cast("int").alias("_unknown"),
-    )
-    pieces = F.zip_with(text.gaps(transcript), "_words.sound", lambda gap, sound: F.concat_ws("", gap, sound))
+    entries = measured(preferred_pronunciations(lexicon))
+    worded = rows.withColumn("_words", text.words(transcript))
+    looked_up = _sounds_by_broadcast(worded, entries) if entries.fits else _sounds_by_join(worded, entries, key)
+
+    def piece(gap: Column, i: Column) -> Column:
+        return F.concat(gap, F.coalesce(F.get("_sounds", i), F.get("_words", i), F.lit("")))
+
     results = {
-        "phonemes": F.coalesce(F.array_join(pieces, ""), F.lower(transcript)),
-        "n_words": F.coalesce(F.array_size("_words"), F.lit(0)),
-        "n_unknown": F.coalesce("_unknown", F.lit(0)),
+        "phonemes": F.concat_ws("", F.transform(text.gaps(transcript), piece)),
+        "n_words": F.array_size("_words"),
+        "n_unknown": F.array_size(F.filter("_sounds", F.isnull)),
     }
-    return placed.join(spelled, key, "left").withColumns(results).drop("_words", "_unknown")
+    return looked_up.withColumns(results).drop("_words", "_sounds")
 
 
 def rate_over_speech(phonemes: Column | str, speech_duration: Column | str) -> Column:

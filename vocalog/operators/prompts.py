@@ -155,10 +155,10 @@ def prompt_counts(tagged: DataFrame, settings: PromptSettings) -> DataFrame:
     per_speaker = (
         with_keywords(tagged, settings)
         .groupBy("template", "keywords", "speaker_id")
-        .agg(F.count("*").alias("n_rows"), F.min("utt_id").alias("first_utt_id"))
+        .agg(F.count("keywords").alias("n_rows"), F.min("utt_id").alias("first_utt_id"))
     )
     return (
-        per_speaker.where(F.isnotnull("keywords"))
+        per_speaker.where(F.col("n_rows") > 0)
         .groupBy("template", prompt_text(settings).alias("prompt"))
         .agg(
             F.sum("n_rows").alias("n_rows"),

@@ -6,6 +6,7 @@ method is a few numbers per group, and an iteration is one aggregation over cach
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
+from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 from vocalog.functions.numbers import deviation, present, within
 from vocalog.measures import Measure
 from vocalog.operators.columns import stack
-from vocalog.operators.joins import lookup_join
+from vocalog.operators.joins import Measured, lookup_join, row_bytes
 from vocalog.session import materialize_and_sum
 
 # Speakers with more values than this are never gathered in one task.
@@ -34,15 +35,15 @@ def _iterate(
 
     `step` sees each value with the `needed` columns of its group's state and returns the new state.
     """
-    values = values.persist()
+    values, states = values.persist(), []
     try:
         while True:
-            state, n_active = materialize_and_sum(state, F.col("active").cast("int"))
-            if not n_active:
-                return state.drop("active")
-            active = state.where("active").select(*by, *needed)
-            stepped = step(lookup_join(values, active, by, "inner", spread_by="utt_id"))
-            state = stepped.unionByName(state.where("NOT active")).hint("rebalance")
+            state, active_bytes = materialize_and_sum(state, F.when(F.col("active"), row_bytes(state)))
+            states.append(state)
+            if not active_bytes:
+                return reduce(lambda a, b: a.unionByName(b), states).where("NOT active").drop("active")
+            active = Measured(state.where("active").select(*by, *needed), active_bytes)
+            state = step(lookup_join(values, active, by, "inner", spread_by="utt_id"))
     finally:
         values.unpersist()
 
@@ -138,18 +139,18 @@ def _nearest_centre(column: str, centres: Sequence[float]) -> str:
 
 
 def _move_centres(values: DataFrame, fits: Mapping[str, Centres]) -> dict[str, Centres]:
-    assigned = values.selectExpr("*", *(f"{_nearest_centre(c, fit.centres)} AS `bin_{c}`" for c, fit in fits.items()))
-    figures = []
-    for column, fit in fits.items():
-        members = [f"IF(`bin_{column}` = {k}, `{column}`, NULL)" for k in range(len(fit.centres))]
-        pairs = ", ".join(f"named_struct('mean', avg({one}), 'n', count({one}))" for one in members)
-        figures.append(f"array({pairs}) AS `{column}`")
-    result = assigned.selectExpr(*figures).first()
+    assigned = ", ".join(
+        f"named_struct('measure', {number}, 'bin_no', {_nearest_centre(column, fit.centres)}, 'value', `{column}`)"
+        for number, (column, fit) in enumerate(fits.items())
+    )
+    bins = values.selectExpr(f"inline(array({assigned}))").groupBy("measure", "bin_no")
+    found = {(number, k): (mean, n) for number, k, mean, n in bins.agg(F.avg("value"), F.count("value")).collect()}
     moved = {}
-    for column, fit in fits.items():
+    for number, (column, fit) in enumerate(fits.items()):
+        means, counts = zip(*(found.get((number, k), (centre, 0)) for k, centre in enumerate(fit.centres)))
         # A mean can leave the span only by rounding; a constant column must keep its centres equal.
-        means = (min(max(b.mean, fit.minimum), fit.maximum) if b.n else c for b, c in zip(result[column], fit.centres))
-        moved[column] = Centres(fit.minimum, fit.maximum, tuple(means), tuple(b.n for b in result[column]))
+        centres = tuple(min(max(mean, fit.minimum), fit.maximum) for mean in means)
+        moved[column] = Centres(fit.minimum, fit.maximum, centres, counts)
     return moved
 
 

@@ -61,11 +61,13 @@ def chunk_progress(rows: DataFrame, log: DataFrame, by: Sequence[str], chunk_row
 
 def keyword_audit(log: DataFrame) -> DataFrame:
     """For each keyword quoted in the prompts, the share of answers that mention it."""
-    checks = F.transform(
-        text.quoted_keywords("prompt"),
-        lambda word: F.struct(word.alias("keyword"), text.mentions(description(), word).alias("mentioned")),
-    )
-    checked = answers(log).select("request_id", checks.alias("checks")).distinct()
+
+    def check(keyword: Column) -> Column:
+        return F.struct(keyword.alias("keyword"), text.mentions(F.col("lowered"), F.lower(keyword)).alias("mentioned"))
+
+    lowered = answers(log).withColumn("lowered", F.lower(description()))
+    checks = F.transform(text.quoted_keywords("prompt"), check)
+    checked = lowered.select("request_id", checks.alias("checks")).distinct()
     return (
         checked.select(F.inline("checks"))
         .groupBy("keyword")

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -12,6 +11,7 @@ from vocalog.functions.numbers import hours, present
 from vocalog.measures import GENDERS, PITCH, Measure, Scheme, pitch_edges_key
 from vocalog.operators.binning import histograms
 from vocalog.operators.joins import lookup_join
+from vocalog.session import small_table
 
 # A literal map is searched entry by entry, so longer name lists are joined instead.
 _MAX_LITERAL_NAMES = 64
@@ -88,7 +88,7 @@ def with_speaker_name(rows: DataFrame, names: Mapping[str, str], column: str = "
     speaker = F.col("speaker_id").cast("string")
     if len(known) <= _MAX_LITERAL_NAMES:
         return rows.withColumn(column, F.try_element_at(constant(known, "map<string, string>"), speaker))
-    lookup = rows.sparkSession.createDataFrame(pa.table({"_named": list(known), column: list(known.values())}))
+    lookup = small_table(rows.sparkSession, f"_named string, {column} string", known.items())
     spread_by = "utt_id" if "utt_id" in rows.columns else None
     keyed = rows.drop(column).withColumn("_named", speaker)
     return lookup_join(keyed, lookup, ["_named"], spread_by=spread_by).drop("_named")

@@ -12,7 +12,7 @@ from vocalog.functions.bins import label
 from vocalog.measures import GENDERS, PITCH, Measure, Scheme, pitch_edges_key
 from vocalog.operators.binning import fit_bins
 from vocalog.operators.columns import require_columns, split_names
-from vocalog.operators.joins import lookup_join
+from vocalog.operators.joins import lookup_join, measured
 from vocalog.operators.speakers import comparable, in_both_genders, pitch_label, speaker_pitch
 from vocalog.session import materialize
 
@@ -121,21 +121,21 @@ def tag_groups(
     _require_inputs(rows, scheme)
     if scheme.edges:
         raise ValueError("Saved edges hold for all groups alike; they cannot be combined with a fit per group")
-    fits = materialize(fit_bins(rows, _unfitted(scheme), [by], order))
     features = [measure.edges_key for measure in scheme.measures]
-    edges = fits.unpivot(by, features, "feature", "fit")
-    tagged = lookup_join(rows, fits.select(by, F.struct(*features).alias("_fits")), [by], spread_by=order)
+    fits = measured(fit_bins(rows, _unfitted(scheme), [by], order).select(by, F.struct(*features).alias("_fits")))
+    edges = fits.rows.select(by, "_fits.*").unpivot(by, features, "feature", "fit")
+    tagged = lookup_join(rows, fits, [by], spread_by=order)
 
     if scheme.pitch:
         speakers = materialize(comparable(speaker_pitch(rows, [by], order)))
-        pitch_fits = materialize(fit_bins(speakers, _pitch_bins(scheme), [by, "gender"], "speaker_id"))
+        pitch_fits = measured(fit_bins(speakers, _pitch_bins(scheme), [by, "gender"], "speaker_id"))
         fit = F.col(PITCH.edges_key)
         keywords = lookup_join(speakers, pitch_fits, [by, "gender"], spread_by="speaker_id").select(
             by, "speaker_id", label(F.col("mean_pitch"), fit["edges"], scheme.labels_of(PITCH)).alias("pitch")
         )
         tagged = lookup_join(tagged.drop("pitch"), keywords, [by, "speaker_id"], spread_by=order)
         feature = F.concat(F.lit(pitch_edges_key("")), "gender")
-        edges = edges.unionByName(pitch_fits.select(by, feature.alias("feature"), fit.alias("fit")))
+        edges = edges.unionByName(pitch_fits.rows.select(by, feature.alias("feature"), fit.alias("fit")))
 
     labels = {
         m.label_column: label(F.col(m.column), F.col("_fits")[m.edges_key]["edges"], scheme.labels_of(m))

@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from vocalog import vocabulary
 from vocalog.operators import acoustics
 from vocalog.operators.annotation import annotate
-from vocalog.operators.audio import with_payload
+from vocalog.operators.audio import payloads_for_models
 from vocalog.operators.columns import require_columns
 from vocalog.operators.joins import lookup_join
+from vocalog.operators.layout import gathered, gathered_if_scattered
 from vocalog.operators.phonemes import with_word_rate
 from vocalog.operators.quantiles import label_by_group_quantiles
 from vocalog.operators.statistics import lacking_columns
@@ -27,7 +28,7 @@ def score_audio(
 
     The keyword arguments are those of `acoustics.score_clips`. Reports `unreadable_clips`.
     """
-    payloads = with_payload(clips.select("clip_id", "shard", "row_no", "audio"), store).drop("source")
+    payloads = payloads_for_models(clips, store, ["shard", "row_no"])
     with new_run(clips.sparkSession, output) as run:
         run.write(acoustics.score_clips(payloads, **model_loaders))
         scored = run.read()
@@ -35,6 +36,15 @@ def score_audio(
     return scored.drop("segments"), acoustics.segment_rows(scored)
 
 
+def model_output(
+    clips: DataFrame, store: DataFrame, tracks: DataFrame | None, segments: DataFrame | None, output: str
+) -> tuple[DataFrame, DataFrame]:
+    """The given tracks and segments, or else those of the built-in estimators, kept in `<output>/scores`."""
+    if (tracks is None) != (segments is None):
+        raise ValueError("tracks and segments must be given together")
+    return score_audio(clips, store, f"{output}/scores") if tracks is None else (tracks, segments)
+
+
 def annotate_corpus(
     clips: DataFrame,
     tracks: DataFrame,
@@ -52,7 +62,7 @@ def annotate_corpus(
         clips, tracks, segments, lexicon, audio_column=audio_column, text_column=text_column, with_quality=with_quality
     )
     with new_run(clips.sparkSession, output) as run:
-        run.write(annotated, by=[by])
+        run.write(gathered(annotated, [by]), by=[by])
     return run.read()
 
 
@@ -78,8 +88,8 @@ def relabel_word_rate(rows: DataFrame, listing: DataFrame, folder: str) -> DataF
         unchanged = earlier.read(UNCHANGED)
         skipped = lacking_columns(unchanged, needs)
     with new_run(rows.sparkSession, folder) as run:
-        run.write(labelled, by=["shard"])
-        run.write(unchanged, by=["shard"], name=UNCHANGED)
+        run.write(gathered_if_scattered(labelled, ["shard"]), by=["shard"])
+        run.write(gathered_if_scattered(unchanged, ["shard"]), by=["shard"], name=UNCHANGED)
         run.write_report("skipped_shards", skipped.select("shard", "lacking"))
         problems = rated.where(F.isnotnull("audio_problem"))
         run.write_report("audio_problems", problems.select("utt_id", "shard", "file_name", "audio_problem"))

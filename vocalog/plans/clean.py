@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from vocalog.operators import cleaning
+from vocalog.operators.layout import gathered_if_scattered
 from vocalog.operators.prompts import MODE_INPUTS
 from vocalog.operators.side_files import bad_sample_ids
 from vocalog.operators.statistics import lacking_columns
@@ -21,7 +22,7 @@ def drop_incomplete(rows: DataFrame, output: str, columns: Sequence[str] = clean
     complete = cleaning.is_complete(rows, columns)
     identifying = [name for name in ("shard", "row_no", "file_name") if name in rows.columns]
     with new_run(rows.sparkSession, output) as run:
-        run.write(rows.where(complete), by=["shard"])
+        run.write(gathered_if_scattered(rows.where(complete), ["shard"]), by=["shard"])
         run.write_report("missing_values", cleaning.missing_value_counts(rows, columns, columns))
         run.write_report("dropped_rows", rows.where(~complete).select(*identifying))
     return rows.where(complete)
@@ -61,7 +62,7 @@ def remove_bad_samples(
     marked = cleaning.with_exclusion(rows, bad_ids, excluded_speakers)
     kept = marked.where(F.isnull("exclusion")).drop("exclusion")
     with new_run(rows.sparkSession, output) as run:
-        run.write(kept, by=["split"], gather=False)
+        run.write(kept, by=["split"])
         run.write_report("row_counts", cleaning.exclusion_counts(marked))
         run.write_json("summary.json", {"n_bad_ids": bad_ids.count()})
     return kept
@@ -71,7 +72,7 @@ def keep_clean(rows: DataFrame, output: str, minimums: Mapping[str, float]) -> D
     """Write the rows that reach all minimums, by corpus and split."""
     kept = cleaning.at_least(rows, minimums)
     with new_run(rows.sparkSession, output) as run:
-        run.write(kept, by=["corpus", "split"], gather=False)
+        run.write(kept, by=["corpus", "split"])
     return kept
 
 

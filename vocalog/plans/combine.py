@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from vocalog.operators import merging, side_files
 from vocalog.operators.joins import lookup_join
+from vocalog.operators.layout import gathered, gathered_if_scattered
 from vocalog.operators.shard_names import plan_renames
 from vocalog.plans.strict import fail_on_any
 from vocalog.session import materialize
@@ -28,7 +29,7 @@ def attach_file_names(first: DataFrame, second: DataFrame, output: str, column:
     attached = merging.attach_by_position(first, second, column, shared)
     unmatched = lookup_join(second, shared, ["shard"], "left_anti", spread_by="row_no")
     with new_run(first.sparkSession, output) as run:
-        run.write(attached.unionByName(unmatched, allowMissingColumns=True), by=["shard"])
+        run.write(gathered(attached.unionByName(unmatched, allowMissingColumns=True), ["shard"]), by=["shard"])
         run.write_report("absent_shards", shards.where("NOT shared").select("shard"))
     return attached
 
@@ -54,7 +55,7 @@ def merge_with_metadata(
         fail_on_any(violations, "Dataset and metadata disagree")
     merged = merging.merge_metadata(dataset, metadata, key, id_column, drop)
     with new_run(dataset.sparkSession, output) as run:
-        run.write(merged, by=["split"], gather=False)
+        run.write(merged, by=["split"])
         run.write_report("violations", violations)
     return run.read()
 
@@ -80,7 +81,7 @@ def add_gender(
             fail_on_any(skipped, "The roster has bad lines")
         fail_on_any(gendered.where(F.isnull("gender")).select("speaker_id").distinct(), "Speakers are not listed")
     with new_run(rows.sparkSession, output) as run:
-        run.write(gendered, by=["split"], gather=False)
+        run.write(gendered, by=["split"])
         run.write_report("skipped_lines", skipped)
     return gendered
 
@@ -93,8 +94,9 @@ def rename_speaker_shards(rows: DataFrame, output: str) -> DataFrame:
     renames = materialize(plan_renames(rows))
     final = F.when(F.col("collides"), F.col("shard")).otherwise(F.col("new_name"))
     moved = lookup_join(rows, renames.select("shard", final.alias("_final")), ["shard"], spread_by="row_no")
+    moved = moved.withColumn("shard", F.col("_final")).drop("_final")
     with new_run(rows.sparkSession, output) as run:
-        run.write(moved.withColumn("shard", F.col("_final")).drop("_final"), by=["shard"])
+        run.write(gathered_if_scattered(moved, ["shard"]), by=["shard"])
         run.write_report("collisions", renames.where("collides").select("shard", "new_name"))
     return renames
 

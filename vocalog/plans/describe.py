@@ -11,6 +11,7 @@ from vocalog.models.generators import RULE_BASED
 from vocalog.operators import checkpoints, request_log
 from vocalog.operators.descriptions import describe
 from vocalog.operators.generation import Generation
+from vocalog.operators.layout import gathered, gathered_if_scattered
 from vocalog.operators.prompts import PromptSettings, chat_messages, with_prompts
 from vocalog.operators.shard_names import with_file_speaker
 from vocalog.sources.outputs import new_run, progress_folder
@@ -41,8 +42,9 @@ def describe_corpus(
     """Write the corpus with descriptions. A restart skips finished work unless `overwrite` is set."""
     spark = tagged.sparkSession
     described = describe(tagged, prompts, generation, progress_folder(spark, output, overwrite), scheme, vary_by)
+    table = described.drop("template", "prompt")
     with new_run(spark, output) as run:
-        run.write(described.drop("template", "prompt"), by=by, gather=list(by) != ["split"])
+        run.write(gathered_if_scattered(table, by) if "shard" in by else table, by=by)
     return described
 
 
@@ -65,7 +67,7 @@ def describe_speaker_shards(
     prompts = replace(prompts, name_column="speaker_name")
     described = describe(named.where(F.isnotnull("folder")), prompts, generation, progress, scheme)
     with new_run(spark, output) as run:
-        run.write(described.drop("template", "prompt"), by=["folder", "split"])
+        run.write(gathered_if_scattered(described.drop("template", "prompt"), ["folder"]), by=["folder", "split"])
         run.write_report("misnamed_shards", named.where(F.isnull("folder")).select("shard").distinct())
     return described
 
@@ -73,7 +75,7 @@ def describe_speaker_shards(
 def collect_answers(rows: DataFrame, log: DataFrame, output: str) -> DataFrame:
     """Write the corpus by split with the answers from a request log. Reports `failed_rows`."""
     with new_run(rows.sparkSession, output) as run:
-        run.write(request_log.with_logged_answers(rows, log), by=["split"], gather=False)
+        run.write(request_log.with_logged_answers(rows, log), by=["split"])
         described = run.read()
         failed = described.where(F.col("state") == "failed")
         run.write_report("failed_rows", failed.select("utt_id", "split", "n_requests"))
@@ -105,7 +107,7 @@ def resume_descriptions(
     )
     steps = tagged.groupBy("shard").agg(F.ceil((F.max("row_no") + 1) / ROWS_PER_STEP).alias("step"))
     with new_run(spark, output) as run:
-        run.write(described, by=["shard"])
+        run.write(gathered(described, ["shard"]), by=["shard"])
         run.write(steps, name="latest_steps")
         run.write_report("damaged_checkpoints", checkpoints.damaged(checkpoint_files))
     return described

@@ -7,6 +7,7 @@ from vocalog.functions import paths
 from vocalog.operators import acoustics, audio, frames
 from vocalog.operators.columns import require_columns, to_front
 from vocalog.operators.joins import lookup_join
+from vocalog.operators.layout import gathered
 from vocalog.operators.ranking import first_rows
 from vocalog.sources.files import write_files
 from vocalog.sources.outputs import new_run
@@ -33,8 +34,8 @@ def export_audio(
             return write_files(named, run.path, F.col("file_name"), payload, "n_bytes").drop("payload")
 
         embedded, fetched = map(exported, audio.payload_parts(clips, store))
-        shards = embedded.unionByName(fetched.hint("rebalance", "shard"))
-        run.write(to_front(shards, "file_name"), by=["shard"], gather=False)
+        shards = embedded.unionByName(gathered(fetched, ["shard"]))
+        run.write(to_front(shards, "file_name"), by=["shard"])
         written = run.read()
         silent = written.where(F.col("source") == "none")
         run.write_report("rows_without_audio", silent.select("clip_id", "shard", "row_no"))
@@ -56,7 +57,8 @@ def export_preview(clips: DataFrame, store: DataFrame, output: str, n_rows: int
     last_namesake = F.max(F.when(payload.isNotNull(), row_no)).over(Window.partitionBy("shard", "file_name"))
     listed = (
         audio.with_payload(chosen.where(row_no <= F.col("last_row")), store)
-        .select("clip_id", "shard", "row_no", paths.preview_name(F.col("audio.path"), row_no).alias("file_name"), payload)
+        .withColumn("file_name", paths.preview_name(F.col("audio.path"), row_no))
+        .select("clip_id", "shard", "row_no", "file_name", "payload")
         .withColumns({"n_bytes": F.length(payload).cast("bigint"), "written": row_no.eqNullSafe(last_namesake)})
     )
     target = F.concat_ws("/", F.lit("preview"), paths.without_ending(F.col("shard"), paths.SHARD_ENDING), "file_name")
@@ -74,7 +76,7 @@ def prepare_waveforms(
     max_seconds: int = acoustics.QUALITY_SECONDS,
 ) -> DataFrame:
     """Write all audio as mono waveforms of one rate and a bounded length. Reports `unreadable_clips`."""
-    payloads = audio.with_payload(clips.select("clip_id", "audio"), store).drop("source")
+    payloads = audio.payloads_for_models(clips, store)
     with new_run(clips.sparkSession, output) as run:
         run.write(acoustics.prepare_waveforms(payloads, rate, max_seconds))
         written = run.read()

@@ -33,7 +33,7 @@ def build_speaker_tables(
         wav.wav_layout(F.col("content"))["n_frames"].alias("n_frames"),
     )
     with new_run(files.sparkSession, output) as run:
-        run.write(table.where(F.isnotnull("n_frames")), by=["speaker_id"], gather=False)
+        run.write(table.where(F.isnotnull("n_frames")), by=["speaker_id"])
         written = run.read()
         left_out = recordings.select("path", "speaker_id").join(written.select("audio.path"), "path", "left_anti")
         run.write_report("unreadable_recordings", left_out)
@@ -59,22 +59,24 @@ def import_manifests(manifest_lines: DataFrame, store: DataFrame, output: str) -
         F.lit(datasets.DEFAULT_SPLIT).alias("split"),
     )
     with new_run(store.sparkSession, output) as run:
-        run.write(dataset, by=["split"], gather=False)
+        run.write(dataset, by=["split"])
         written = run.read()
         run.write_report("rejected_lines", records.where("rejected").select("manifest", "line_no", "line"))
         run.write_report("dead_paths", written.where(F.isnull("n_bytes")).select("manifest", "line_no", "audio.path"))
     return written
 
 
-def convert_to_parquet(spark: SparkSession, folder: str, output: str) -> DataFrame:
+def convert_to_parquet(
+    spark: SparkSession, folder: str, output: str, bytes_per_task: int = arrow.BYTES_PER_TASK
+) -> DataFrame:
     """Write each Arrow file of a folder as the Parquet shard of the same base name, in the same order."""
     stem = paths.without_ending(paths.base_name("_file"), arrow.ARROW_ENDING)
-    rows = arrow.read_arrow_files(spark, folder)
+    rows = arrow.read_arrow_files(spark, folder, bytes_per_task)
     if "shard" in rows.columns:
         rows = rows.withColumnRenamed("shard", "source_shard")
     named = rows.withColumn("shard", F.concat(stem, F.lit(paths.SHARD_ENDING)))
     with new_run(spark, output) as run:
-        run.write(named.sortWithinPartitions("shard", *arrow.PLACE).drop(*arrow.PLACE), by=["shard"], gather=False)
+        run.write(named.sortWithinPartitions("shard", *arrow.PLACE).drop(*arrow.PLACE), by=["shard"])
     return run.read()
 
 

@@ -9,12 +9,16 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vocalog.models import activity, pronunciation, quality, speakers
+from vocalog.measures import Scheme
+from vocalog.models import activity, captions, pronunciation, quality, speakers
+from vocalog.models.generators import Sampling
 from vocalog.models.linear import LinearModel
-from vocalog.operators.audio import with_payload
+from vocalog.operators.audio import payloads_for_models
+from vocalog.operators.generation import Generation
 from vocalog.operators.phonemes import distinct_words, preferred_pronunciations
 from vocalog.session import materialize, stage
-from vocalog.sources.outputs import latest_run, new_run
+from vocalog.sources.filesystem import qualified
+from vocalog.sources.outputs import DATA, latest_run, new_run
 
 MODEL_FILE = "model.json"
 
@@ -72,7 +76,7 @@ def learn_pesq(rows: DataFrame, output: str) -> DataFrame:
 
 def learn_speech_detector(clips: DataFrame, store: DataFrame, segments: DataFrame, output: str) -> DataFrame:
     """Predict speech for every 20 ms of audio. The run's table holds each clip's speech duration."""
-    slices = stage(activity.slice_features(with_payload(clips.select("clip_id", "audio"), store), segments))
+    slices = stage(activity.slice_features(payloads_for_models(clips, store), segments))
     model = activity.fit_detector(slices)
     predictions = activity.detect_speech(slices, model, held_out=True)
     with new_run(clips.sparkSession, output) as run:
@@ -81,6 +85,13 @@ def learn_speech_detector(clips: DataFrame, store: DataFrame, segments: DataFram
     return predictions.select("clip_id", "slice_no", "in_segment", "predicted_speech")
 
 
+def learn_captions(log: DataFrame, scheme: Scheme, output: str, sampling: Sampling = Sampling()) -> Generation:
+    """Save a small language model of a request log's answers, and return a generator that loads it."""
+    with new_run(log.sparkSession, output) as run:
+        run.write(captions.count_trigrams(log, scheme))
+    return captions.from_trigrams(qualified(log.sparkSession, f"{run.path}/{DATA}"), sampling)
+
+
 def learn_pronunciations(rows: DataFrame, lexicon: DataFrame, output: str) -> DataFrame:
     """Pronounce every word of the transcripts.
 

@@ -2,7 +2,6 @@
 
 from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +12,9 @@ from vocalog.measures import ROW_COLUMNS, SPEAKING_RATE, Measure, Scheme
 from vocalog.operators import quantiles, refinement, tagging
 from vocalog.operators.columns import Source, stack, union_sources
 from vocalog.operators.joins import lookup_join
+from vocalog.operators.layout import gathered_if_scattered
+from vocalog.operators.merging import POSITION
+from vocalog.session import small_table
 from vocalog.sources.datasets import with_row_id
 from vocalog.sources.outputs import complete_runs, latest_run, new_run, read_runs
 
@@ -29,11 +31,19 @@ def tag_table(
     """Tag with common bins, fitting only those that the scheme lacks, and write one output per `by`."""
     tagged, scheme = tagging.fit_and_tag(rows, scheme, leading_split)
     with new_run(rows.sparkSession, output) as run:
-        run.write(tagged, by=by, gather="shard" in by)
+        run.write(gathered_if_scattered(tagged, by) if "shard" in by else tagged, by=by)
         run.write_json(EDGES_FILE, scheme.edges)
     return tagged
 
 
+def unite(corpora: Sequence[DataFrame]) -> DataFrame:
+    """All rows with the number of their corpus as `_input`. Unless all have ids, they get new ones in order."""
+    united = union_sources([Source(number, rows) for number, rows in enumerate(corpora)], "_input")
+    if all("utt_id" in rows.columns for rows in corpora):
+        return united
+    return with_row_id(united.drop("utt_id"), "utt_id", ["_input"])
+
+
 def tag_corpora(
     corpora: Sequence[DataFrame], outputs: Sequence[str], scheme: Scheme, leading_split: Splits = None
 ) -> list[DataFrame]:
@@ -42,15 +52,13 @@ def tag_corpora(
         raise ValueError(f"{len(corpora)} corpora need as many outputs, got {len(outputs)}")
     if len(set(outputs)) != len(outputs):
         raise ValueError("Every corpus needs an output of its own")
-    names = [f"{number:06d}" for number in range(len(corpora))]
-    united = union_sources([Source(name, rows) for name, rows in zip(names, corpora)], "_input")
-    tagged, scheme = tagging.fit_and_tag(with_row_id(united, "utt_id", ["_input"]), scheme, leading_split)
+    tagged, scheme = tagging.fit_and_tag(unite(corpora), scheme, leading_split)
     results = []
-    for name, corpus, output in zip(names, corpora, outputs):
+    for number, (corpus, output) in enumerate(zip(corpora, outputs)):
         own_columns = dict.fromkeys(corpus.columns + scheme.label_columns)
-        results.append(tagged.where(F.col("_input") == name).select(*(f"`{column}`" for column in own_columns)))
+        results.append(tagged.where(F.col("_input") == number).select(*(f"`{column}`" for column in own_columns)))
         with new_run(corpus.sparkSession, output) as run:
-            run.write(results[-1], by=["split"], gather=False)
+            run.write(results[-1], by=["split"])
             run.write_json(EDGES_FILE, scheme.edges)
     return results
 
@@ -59,7 +67,7 @@ def tag_each_shard(rows: DataFrame, scheme: Scheme, output: str) -> DataFrame:
     """Tag every shard with bins of its own, in one job. The run's table `edges` holds them all."""
     tagged, edges = tagging.tag_groups(rows, scheme)
     with new_run(rows.sparkSession, output) as run:
-        run.write(tagged, by=["shard"])
+        run.write(gathered_if_scattered(tagged, ["shard"]), by=["shard"])
         run.write(edges, name="edges")
     return tagged
 
@@ -72,12 +80,11 @@ def fit_edges(rows: DataFrame, scheme: Scheme, output: str, leading_split: Split
     with new_run(rows.sparkSession, output) as run:
         run.write_json(EDGES_FILE, fit.scheme.edges)
     listed = [
-        {"feature": feature, "edge_no": number, "edge": edge, "n_kept": fit.n_kept[feature]}
+        (feature, number, edge, fit.n_kept[feature])
         for feature, edges in fit.scheme.edges.items()
         for number, edge in enumerate(edges)
     ]
-    schema = pa.schema({"feature": pa.string(), "edge_no": pa.int32(), "edge": pa.float64(), "n_kept": pa.int64()})
-    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(listed, schema))
+    return small_table(rows.sparkSession, "feature string, edge_no int, edge double, n_kept bigint", listed)
 
 
 def fit_uneven_edges(
@@ -88,41 +95,40 @@ def fit_uneven_edges(
     with new_run(rows.sparkSession, output) as run:
         run.write_json(EDGES_FILE, {m.edges_key: fits[m.column].edges for m in n_bins if m.column in fits})
     listed = [
-        {"measure": column, "bin_no": number, "centre": centre, "upper_edge": edge, "n_values": count}
+        (column, number, *figures)
         for column, fit in fits.items()
-        for number, (centre, edge, count) in enumerate(zip(fit.centres, fit.edges[1:], fit.counts))
+        for number, figures in enumerate(zip(fit.centres, fit.edges[1:], fit.counts))
     ]
-    double = pa.float64()
-    schema = {"measure": pa.string(), "bin_no": pa.int32(), "centre": double, "upper_edge": double, "n_values": pa.int64()}
-    return rows.sparkSession.createDataFrame(pa.Table.from_pylist(listed, pa.schema(schema)))
+    schema = "measure string, bin_no int, centre double, upper_edge double, n_values bigint"
+    return small_table(rows.sparkSession, schema, listed)
 
 
 def add_and_retag(new_rows: DataFrame, scheme: Scheme, table: str) -> DataFrame:
     """Add rows to a tagged table, refit the bins on all of it, and update the keywords.
 
-    Returns the changes to rows that were there before: `utt_id`, `measure`, `old_label`, `new_label`.
-    Rows that the table already holds are not added again. The table keeps every measure's number, so
-    retagging is a projection over the table alone. Pitch belongs to speakers and is not retagged.
+    Returns the changes to rows that were there before: their place, `measure`, `old_label`, `new_label`.
+    Rows whose place (shard and position) is taken are not added again. The table keeps every measure's
+    number, so retagging is a projection and needs no join. Pitch belongs to speakers and is left out.
     """
     spark, scheme = new_rows.sparkSession, scheme.without_pitch()
     added = new_rows.withColumn(RATE_NUMBER, F.col(SPEAKING_RATE.column))
-    earlier = latest_run(spark, table)
     old_labels = {f"_old_{m.label_column}": F.col(m.label_column) for m in scheme.measures}
-    if earlier:
+    if earlier := latest_run(spark, table):
         stored = earlier.read().withColumns(old_labels).withColumn(SPEAKING_RATE.column, F.col(RATE_NUMBER))
-        again = stored.select("utt_id").join(added, "utt_id", "left_semi")
-        added = lookup_join(added, again, ["utt_id"], "left_anti", spread_by=None)
+        taken = stored.select(*POSITION).join(added, POSITION, "left_semi")
+        added = lookup_join(added, taken, POSITION, "left_anti", spread_by=None)
     else:
         stored = added.limit(0).withColumns({name: F.lit(None).cast("string") for name in old_labels})
     tagged, scheme = tagging.fit_and_tag(stored.drop(*old_labels).unionByName(added, allowMissingColumns=True), scheme)
     with new_run(spark, table) as run:
-        run.write(tagged, by=["split"], gather=False)
+        run.write(tagged, by=["split"])
         run.write_json(EDGES_FILE, scheme.edges)
     entries = {
         m.column: {"old_label": F.col(f"_old_{m.label_column}"), "new_label": tagging.keyword(m, scheme)}
         for m in scheme.measures
     }
-    return stack(stored, ["utt_id"], "measure", entries).where(F.col("old_label") != F.col("new_label"))
+    place = [name for name in ("utt_id", *POSITION) if name in stored.columns]
+    return stack(stored, place, "measure", entries).where(F.col("old_label") != F.col("new_label"))
 
 
 def label_rate_approximately(rows: DataFrame, output: str) -> DataFrame:
@@ -138,7 +144,8 @@ def update_quantile_summaries(rows: DataFrame, table: str, percents: Sequence[in
     spark = rows.sparkSession
     stored = complete_runs(spark, table)
     if stored:
-        rows = lookup_join(rows, read_runs(stored).select("shard").distinct(), ["shard"], "left_anti", spread_by="row_no")
+        summarised = read_runs(stored).select("shard").distinct()
+        rows = lookup_join(rows, summarised, ["shard"], "left_anti", spread_by="row_no")
     with new_run(spark, table) as run:
         run.write(quantiles.shard_summaries(rows, ROW_COLUMNS, ["corpus", "shard"]))
     return quantiles.quantiles_from_summaries(read_runs([*stored, run]), ["corpus"], percents)

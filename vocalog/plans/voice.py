@@ -15,8 +15,8 @@ from vocalog.sources.outputs import latest_run
 def describe_voice(
     clips: DataFrame,
     store: DataFrame,
-    tracks: DataFrame,
-    segments: DataFrame,
+    tracks: DataFrame | None,
+    segments: DataFrame | None,
     lexicon: DataFrame,
     scheme: Scheme,
     prompts: PromptSettings,
@@ -27,14 +27,18 @@ def describe_voice(
     """Export, annotate, clean, tag and describe, each stage into its own folder of `output`.
 
     A restart goes on after the last finished stage. File names travel with their rows from the export
-    on, and those of dropped rows are in the report `dropped_rows` of the stage `cleaned`.
+    on, and those of dropped rows are in the report `dropped_rows` of the stage `cleaned`. Without
+    tracks and segments, the annotation stage runs the built-in estimators first.
     """
     spark, scheme = clips.sparkSession, scheme.without_pitch()
+
+    def annotate_stage(rows: DataFrame, folder: str) -> None:
+        scores = annotate.model_output(rows, store, tracks, segments, folder)
+        annotate.annotate_corpus(rows, *scores, lexicon, folder, text_column=text_column)
+
     stages: dict[str, Callable[[DataFrame, str], object]] = {
         "exported": lambda rows, folder: export.export_audio(rows, store, folder),
-        "annotated": lambda rows, folder: annotate.annotate_corpus(
-            rows, tracks, segments, lexicon, folder, text_column=text_column
-        ),
+        "annotated": annotate_stage,
         "cleaned": clean.drop_incomplete,
         "tagged": lambda rows, folder: tag.tag_table(rows, scheme, folder),
         "described": lambda rows, folder: describe.describe_corpus(

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vocalog.operators import acoustics, audio, frames, phonemes
 from vocalog.plans import annotate
 from vocalog.session import work_folder
-from vocalog.sources.tables import read_table
+from vocalog.sources.tables import read_table, read_tables
 
 MEASURED = (
     "utterance_pitch_mean", "utterance_pitch_std", "snr", "c50", "speech_duration",
@@ -15,23 +15,24 @@ MEASURED = (
 
 
 def _payloads(spark: SparkSession, tables: str, *columns: str) -> DataFrame:
-    clips = read_table(spark, tables, "clips").select("clip_id", "audio", *columns)
-    return audio.with_payload(clips, read_table(spark, tables, "audio_files")).drop("source")
+    return audio.payloads_for_models(*read_tables(spark, tables, "clips", "audio_files"), columns)
 
 
 def annotate_clips(spark: SparkSession, tables: str) -> DataFrame:
     """Every clip with all measures, worked out from the models' stored output."""
-    inputs = (read_table(spark, tables, name) for name in ("clips", "clip_tracks", "voice_segments", "lexicon"))
+    inputs = read_tables(spark, tables, "clips", "clip_tracks", "voice_segments", "lexicon")
     annotated = annotate.annotate_corpus(*inputs, work_folder(spark, "annotated"), text_column="transcription")
     return annotated.select("clip_id", "shard", "text", *MEASURED)
 
 
 def annotate_raw_audio(spark: SparkSession, tables: str) -> DataFrame:
     """The same measures from nothing but the audio, by the built-in estimators."""
-    clips, store, lexicon = (read_table(spark, tables, name) for name in ("clips", "audio_files", "lexicon"))
+    clips, store, lexicon = read_tables(spark, tables, "clips", "audio_files", "lexicon")
     tracks, segments = annotate.score_audio(clips, store, work_folder(spark, "scored"))
     output = work_folder(spark, "annotated")
-    annotated = annotate.annotate_corpus(clips, tracks, segments, lexicon, output, by="split", text_column="transcription")
+    annotated = annotate.annotate_corpus(
+        clips, tracks, segments, lexicon, output, by="split", text_column="transcription"
+    )
     return annotated.select("clip_id", "shard", "text", *MEASURED)
 
 
@@ -42,20 +43,20 @@ def interpolate_unvoiced_pitch(spark: SparkSession, tables: str) -> DataFrame:
 
 def speech_coverage(spark: SparkSession, tables: str) -> DataFrame:
     """Detected speech against audio length: silence, and time that overlapping segments count twice."""
-    durations = audio.inspect_audio(read_table(spark, tables, "clips"), read_table(spark, tables, "audio_files"))
+    durations = audio.inspect_audio(*read_tables(spark, tables, "clips", "audio_files"))
     return frames.coverage(durations, read_table(spark, tables, "voice_segments"))
 
 
 def phonemize_transcripts(spark: SparkSession, tables: str) -> DataFrame:
     """Every transcript in phonemes, with the rate over its voiced duration."""
-    spelled = phonemes.with_phonemes(read_table(spark, tables, "utterances"), read_table(spark, tables, "lexicon"), "utt_id")
+    spelled = phonemes.with_phonemes(*read_tables(spark, tables, "utterances", "lexicon"), "utt_id")
     rate = phonemes.rate_over_speech("phonemes", "speech_duration")
     return spelled.select("utt_id", "phonemes", "n_words", "n_unknown", rate.alias("phoneme_rate"))
 
 
 def speaking_rate_from_audio(spark: SparkSession, tables: str) -> DataFrame:
     """Phonemes per second of the whole audio, for corpora without voice detection."""
-    clips = audio.inspect_audio(read_table(spark, tables, "clips"), read_table(spark, tables, "audio_files"))
+    clips = audio.inspect_audio(*read_tables(spark, tables, "clips", "audio_files"))
     spelled = phonemes.with_phonemes(clips, read_table(spark, tables, "lexicon"), "clip_id", "transcription")
     rate = phonemes.rate_over_audio("phonemes", "duration")
     return spelled.select("clip_id", F.length("phonemes").alias("n_units"), "duration", rate.alias("speaking_rate"))
@@ -63,14 +64,14 @@ def speaking_rate_from_audio(spark: SparkSession, tables: str) -> DataFrame:
 
 def relabel_word_rate(spark: SparkSession, tables: str) -> DataFrame:
     """Words per second of the exported file, cut into seven equally filled classes per shard."""
-    rows, listing = read_table(spark, tables, "utterances"), read_table(spark, tables, "wav_listing")
+    rows, listing = read_tables(spark, tables, "utterances", "wav_listing")
     labelled = annotate.relabel_word_rate(rows, listing, work_folder(spark, "relabelled"))
     return labelled.select("utt_id", "shard", "computed_rate", "speaking_rate")
 
 
 def unknown_words(spark: SparkSession, tables: str) -> DataFrame:
     """The words that the lexicon lacks, which distort phoneme counts."""
-    return phonemes.unknown_words(read_table(spark, tables, "utterances"), read_table(spark, tables, "lexicon"))
+    return phonemes.unknown_words(*read_tables(spark, tables, "utterances", "lexicon"))
 
 
 def map_audio_batches(spark: SparkSession, tables: str) -> DataFrame:

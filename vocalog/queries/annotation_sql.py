@@ -71,7 +71,8 @@ FROM ({parts.spelled("clips", "clip_id", "transcription")}) LEFT JOIN ({_DURATIO
 
 WORD_RATE_CLASSES = f"""
 WITH files AS (
-    SELECT DISTINCT path, {parts.little_endian("h", "40", 4)} / nullif({parts.little_endian("h", "28", 4)}, 0) AS seconds
+    SELECT DISTINCT path,
+           {parts.little_endian("h", "40", 4)} / nullif({parts.little_endian("h", "28", 4)}, 0) AS seconds
     FROM (SELECT path, hex(header) AS h FROM wav_listing)
     WHERE length(h) = 88 AND {parts.has_tag("h", "0", "RIFF")}
       AND {parts.has_tag("h", "8", "WAVE")} AND {parts.has_tag("h", "36", "data")}

@@ -7,7 +7,7 @@ from vocalog.operators import cleaning
 from vocalog.operators.side_files import bad_sample_ids, in_folder
 from vocalog.plans import clean
 from vocalog.session import work_folder
-from vocalog.sources.tables import read_table
+from vocalog.sources.tables import read_table, read_tables
 
 
 def drop_incomplete_rows(spark: SparkSession, tables: str) -> DataFrame:
@@ -32,7 +32,7 @@ def missing_value_counts(spark: SparkSession, tables: str) -> DataFrame:
 
 def orphan_audio_files(spark: SparkSession, tables: str) -> DataFrame:
     """The exported WAV files that no row needs after cleaning."""
-    rows, listing = read_table(spark, tables, "utterances"), read_table(spark, tables, "wav_listing")
+    rows, listing = read_tables(spark, tables, "utterances", "wav_listing")
     return clean.list_orphans(rows, listing, work_folder(spark, "orphans"))
 
 

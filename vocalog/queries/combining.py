@@ -7,7 +7,7 @@ from vocalog.operators import merging, side_files
 from vocalog.operators.columns import Source, union_sources, with_numeric_speaker
 from vocalog.plans import combine
 from vocalog.session import work_folder
-from vocalog.sources.tables import read_table
+from vocalog.sources.tables import read_table, read_tables
 
 # The corpus that is stored with one shard per speaker.
 SPEAKER_CORPUS = "studiovoices"
@@ -18,12 +18,12 @@ def attach_file_names(spark: SparkSession, tables: str) -> DataFrame:
     clips = read_table(spark, tables, "clips").withColumn("file_name", F.col("audio.path"))
     scored = read_table(spark, tables, "clip_tracks").dropDuplicates(["clip_id"])
     attached = combine.attach_file_names(clips, scored, work_folder(spark, "attached"))
-    return attached.select("file_name", "shard", "row_no", F.col("clip_id").alias("scored_clip_id"), "sample_id", "pesq")
+    return attached.selectExpr("file_name", "shard", "row_no", "clip_id AS scored_clip_id", "sample_id", "pesq")
 
 
 def merge_audio_with_metadata(spark: SparkSession, tables: str) -> DataFrame:
     """The clips with their quality scores, where both sides agree on the sample id."""
-    clips, tracks = read_table(spark, tables, "clips"), read_table(spark, tables, "clip_tracks")
+    clips, tracks = read_tables(spark, tables, "clips", "clip_tracks")
     unwanted = ["shard", "row_no", "pitch", "periodicity", "snr", "c50"]
     merged = combine.merge_with_metadata(clips, tracks, work_folder(spark, "merged"), drop=unwanted)
     n_bytes = F.length("audio.bytes").cast("bigint").alias("n_bytes")
@@ -33,7 +33,7 @@ def merge_audio_with_metadata(spark: SparkSession, tables: str) -> DataFrame:
 
 def merge_violations(spark: SparkSession, tables: str) -> DataFrame:
     """Everything that keeps the clips and their scores from being merged."""
-    clips, tracks = read_table(spark, tables, "clips"), read_table(spark, tables, "clip_tracks")
+    clips, tracks = read_tables(spark, tables, "clips", "clip_tracks")
     return merging.merge_violations(clips, tracks, "clip_id", "sample_id")
 
 

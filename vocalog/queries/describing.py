@@ -5,19 +5,22 @@ from pyspark.sql import functions as F
 
 from vocalog import vocabulary
 from vocalog.measures import Scheme
+from vocalog.models.generators import dry_run, through_endpoints
 from vocalog.operators import checkpoints, prompts, request_log, tagging
 from vocalog.operators.prompts import PromptSettings
 from vocalog.operators.ranking import first_rows
-from vocalog.plans import describe, voice
+from vocalog.plans import describe, learn, voice
 from vocalog.queries.combining import SPEAKER_CORPUS
 from vocalog.session import work_folder
 from vocalog.sources.datasets import select_splits
-from vocalog.sources.tables import read_settings, read_table
+from vocalog.sources.tables import read_settings, read_table, read_tables
 
 VOICE_NAME = "Velmira"
+ENDPOINTS_SETTING = "spark.vocalog.endpoints"
+MODEL_SETTING = "spark.vocalog.endpointModel"
 
 
-def tagged_for_prompts(spark: SparkSession, tables: str, legacy: bool = False) -> tuple[DataFrame, PromptSettings, Scheme]:
+def _tagged(spark: SparkSession, tables: str, legacy: bool = False) -> tuple[DataFrame, PromptSettings, Scheme]:
     """The utterances tagged with saved edges, with the prompt settings and the scheme that go with them."""
     files = read_settings(spark, tables)
     scheme = files.scheme("v1").without_quality() if legacy else files.scheme("v2")
@@ -27,30 +30,51 @@ def tagged_for_prompts(spark: SparkSession, tables: str, legacy: bool = False) -
 
 def build_prompts(spark: SparkSession, tables: str) -> DataFrame:
     """Each utterance's prompt, with a name for known speakers and an accent where identified."""
-    tagged, settings, _ = tagged_for_prompts(spark, tables)
+    tagged, settings, _ = _tagged(spark, tables)
     return describe.write_prompts(tagged, settings, work_folder(spark, "chats")).select("utt_id", "template", "prompt")
 
 
 def build_legacy_prompts(spark: SparkSession, tables: str) -> DataFrame:
     """Each utterance's prompt from the older templates and keywords."""
-    tagged, settings, _ = tagged_for_prompts(spark, tables, legacy=True)
+    tagged, settings, _ = _tagged(spark, tables, legacy=True)
     return prompts.with_prompts(tagged, settings).select("utt_id", "template", "prompt")
 
 
 def distinct_prompt_counts(spark: SparkSession, tables: str) -> DataFrame:
     """How often each prompt occurs, which tells the size of a description run."""
-    tagged, settings, _ = tagged_for_prompts(spark, tables)
+    tagged, settings, _ = _tagged(spark, tables)
     return prompts.prompt_counts(tagged, settings)
 
 
 def describe_utterances(spark: SparkSession, tables: str) -> DataFrame:
     """A rule-based description of every utterance, with a verdict on very poor and very good recordings."""
-    tagged, settings, scheme = tagged_for_prompts(spark, tables)
+    tagged, settings, scheme = _tagged(spark, tables)
     described = describe.describe_corpus(tagged, settings, work_folder(spark, "described"), scheme=scheme)
     verdict = prompts.verdict(scheme, F.col("sdr_noise"), F.col("reverberation"))
     return described.select("utt_id", "split", "template", verdict.alias("verdict"), "text_description")
 
 
+def generate_descriptions_local_model(spark: SparkSession, tables: str) -> DataFrame:
+    """A sampled description of every utterance, by a small language model learned from the request log."""
+    tagged, settings, scheme = _tagged(spark, tables)
+    generation = learn.learn_captions(read_table(spark, tables, "llm_replies"), scheme, work_folder(spark, "captions"))
+    output = work_folder(spark, "described")
+    described = describe.describe_corpus(tagged, settings, output, generation, scheme=scheme, vary_by="utt_id")
+    return described.select("utt_id", "split", "prompt", "text_description")
+
+
+def generate_descriptions_endpoint(spark: SparkSession, tables: str) -> DataFrame:
+    """Descriptions from the endpoints in `spark.vocalog.endpoints`; a dry run that sends nothing without any."""
+    tagged, settings, scheme = _tagged(spark, tables)
+    urls, model = spark.conf.get(ENDPOINTS_SETTING, None), spark.conf.get(MODEL_SETTING, "default")
+    if urls:
+        generation = through_endpoints(urls.split(","), model)
+    else:
+        generation = through_endpoints(["no endpoint"], model, post=dry_run)
+    described = describe.describe_corpus(tagged, settings, work_folder(spark, "described"), generation, scheme=scheme)
+    return described.select("utt_id", "split", "prompt", "text_description", F.lit(not urls).alias("dry_run"))
+
+
 def describe_speaker_files(spark: SparkSession, tables: str) -> DataFrame:
     """Descriptions that call each speaker by the name in their shard's file name."""
     files = read_settings(spark, tables)
@@ -66,8 +90,9 @@ def raw_clips_to_descriptions(spark: SparkSession, tables: str) -> DataFrame:
     files = read_settings(spark, tables)
     scheme = files.scheme("v2").without_pitch()
     settings = PromptSettings(templates=files.templates, single_speaker=True, speaker_name=VOICE_NAME)
-    inputs = (read_table(spark, tables, name) for name in ("clips", "audio_files", "clip_tracks", "voice_segments", "lexicon"))
-    described = voice.describe_voice(*inputs, scheme, settings, work_folder(spark, "voice"), text_column="transcription")
+    inputs = read_tables(spark, tables, "clips", "audio_files", "clip_tracks", "voice_segments", "lexicon")
+    output = work_folder(spark, "voice")
+    described = voice.describe_voice(*inputs, scheme, settings, output, text_column="transcription")
     return described.select("file_name", "clip_id", *scheme.label_columns, "prompt", "text_description")
 
 
@@ -87,14 +112,14 @@ def checkpoint_rotation(spark: SparkSession, tables: str) -> DataFrame:
 
 def collect_generated_descriptions(spark: SparkSession, tables: str) -> DataFrame:
     """Each utterance with the answer that the request log holds for it, or why there is none."""
-    rows, log = read_table(spark, tables, "utterances"), read_table(spark, tables, "llm_replies")
+    rows, log = read_tables(spark, tables, "utterances", "llm_replies")
     collected = describe.collect_answers(rows, log, work_folder(spark, "described"))
     return collected.select("utt_id", "split", "state", "n_requests", "text_description")
 
 
 def generation_chunks(spark: SparkSession, tables: str) -> DataFrame:
     """Each split in chunks of 1000 rows, and which of them still need work."""
-    rows, log = read_table(spark, tables, "utterances"), read_table(spark, tables, "llm_replies")
+    rows, log = read_tables(spark, tables, "utterances", "llm_replies")
     return request_log.chunk_progress(rows, log, ["corpus", "split"])
 
 

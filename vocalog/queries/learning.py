@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vocalog.plans import learn
 from vocalog.session import work_folder
-from vocalog.sources.tables import read_table
+from vocalog.sources.tables import read_table, read_tables
 
 
 def infer_speaker_gender(spark: SparkSession, tables: str) -> DataFrame:
@@ -29,11 +29,11 @@ def predict_missing_pesq(spark: SparkSession, tables: str) -> DataFrame:
 
 def learn_pronunciations(spark: SparkSession, tables: str) -> DataFrame:
     """A pronunciation for every word of the transcripts, from its spelling alone."""
-    rows, lexicon = read_table(spark, tables, "utterances"), read_table(spark, tables, "lexicon")
+    rows, lexicon = read_tables(spark, tables, "utterances", "lexicon")
     return learn.learn_pronunciations(rows, lexicon, work_folder(spark, "pronunciations"))
 
 
 def learn_voice_activity(spark: SparkSession, tables: str) -> DataFrame:
     """Speech or not for every 20 ms of audio, by a light detector."""
-    inputs = (read_table(spark, tables, name) for name in ("clips", "audio_files", "voice_segments"))
+    inputs = read_tables(spark, tables, "clips", "audio_files", "voice_segments")
     return learn.learn_speech_detector(*inputs, work_folder(spark, "speech-detector"))

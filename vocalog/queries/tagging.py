@@ -7,7 +7,19 @@ from pyspark.sql import functions as F
 
 from vocalog.functions.bins import bin_number
 from vocalog.functions.numbers import present
-from vocalog.measures import BASIC_MEASURES, DISTORTION, MONOTONY, NOISE, PITCH, QUALITY, REVERBERATION, ROW_COLUMNS, ROW_MEASURES, SPEAKING_RATE, Scheme
+from vocalog.measures import (
+    BASIC_MEASURES,
+    DISTORTION,
+    MONOTONY,
+    NOISE,
+    PITCH,
+    QUALITY,
+    REVERBERATION,
+    ROW_COLUMNS,
+    ROW_MEASURES,
+    SPEAKING_RATE,
+    Scheme,
+)
 from vocalog.operators import binning, quantiles, refinement, speakers, tagging
 from vocalog.operators.joins import lookup_join
 from vocalog.plans import tag
@@ -85,12 +97,13 @@ def retag_after_new_shards(spark: SparkSession, tables: str) -> DataFrame:
     scheme = read_settings(spark, tables).scheme("v1", saved_edges=False).only(*BASIC_MEASURES)
     is_new = F.col("received_at") >= NEW_SHARDS_SINCE
     tag.add_and_retag(rows.where(~is_new), scheme, table)
-    return tag.add_and_retag(rows.where(is_new), scheme, table)
+    return tag.add_and_retag(rows.where(is_new), scheme, table).select("utt_id", "measure", "old_label", "new_label")
 
 
 def sigma_outliers(spark: SparkSession, tables: str) -> DataFrame:
     """The extreme values of the training splits that a fit leaves out."""
-    return binning.outliers(tagging.leading_rows(read_table(spark, tables, "utterances"), LEADING_SPLIT), BASIC_MEASURES)
+    training = tagging.leading_rows(read_table(spark, tables, "utterances"), LEADING_SPLIT)
+    return binning.outliers(training, BASIC_MEASURES)
 
 
 def sigma_clip_until_stable(spark: SparkSession, tables: str) -> DataFrame:
@@ -100,7 +113,8 @@ def sigma_clip_until_stable(spark: SparkSession, tables: str) -> DataFrame:
 
 def measure_histograms(spark: SparkSession, tables: str) -> DataFrame:
     """Each measure's distribution in the training splits, with and without outliers."""
-    return binning.histograms(tagging.leading_rows(read_table(spark, tables, "utterances"), LEADING_SPLIT), ROW_MEASURES)
+    training = tagging.leading_rows(read_table(spark, tables, "utterances"), LEADING_SPLIT)
+    return binning.histograms(training, ROW_MEASURES)
 
 
 def speaker_pitch_histograms(spark: SparkSession, tables: str) -> DataFrame:

@@ -6,7 +6,9 @@ _PITCH_LABELS = """['very low pitch', 'quite low pitch', 'slightly low pitch', '
                     'slightly high pitch', 'quite high pitch', 'very high pitch']"""
 _NOISE_LABELS = """['very noisy', 'quite noisy', 'slightly noisy', 'moderate ambient sound',
                     'slightly clear', 'quite clear', 'very clear']"""
-_TRAINING_VALUES = f"SELECT * REPLACE (IF(contains(split, 'train'), value, NULL) AS value) FROM ({parts.long_measures()})"
+_TRAINING_VALUES = f"""
+SELECT * REPLACE (IF(contains(split, 'train'), value, NULL) AS value) FROM ({parts.long_measures()})
+"""
 
 
 def _voices(speakers: str, labels: str, tolerance: float) -> str:

@@ -2,11 +2,18 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+# Spark's default is a legacy type that other Parquet readers take for a time without a zone.
+PORTABLE_TIMESTAMPS = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
 
 
 def start_session(name: str = "vocalog") -> SparkSession:
@@ -19,6 +26,19 @@ def start_session(name: str = "vocalog") -> SparkSession:
     )
 
 
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Apply a setting for the length of a block, unless the session has made its own choice."""
+    unset = spark.conf.get(key, None) is None
+    if unset:
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        if unset:
+            spark.conf.unset(key)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
     context = spark.sparkContext
@@ -37,6 +57,13 @@ def work_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark).rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def small_table(spark: SparkSession, schema: str, rows: Iterable[tuple]) -> DataFrame:
+    """A DataFrame of a few rows. It is handed over as Arrow, so reading it starts no Python workers."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+    records = [dict(zip(arrow_schema.names, row, strict=True)) for row in rows]
+    return spark.createDataFrame(pa.Table.from_pylist(records, arrow_schema))
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once and keep them where the loss of an executor cannot reach them."""
     shared_folder(rows.sparkSession)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from vocalog.operators.columns import split_names
 from vocalog.operators.joins import lookup_join
-from vocalog.operators.ranking import with_position
+from vocalog.operators.ranking import with_position, with_running_total
 from vocalog.session import materialize
 from vocalog.sources import filesystem
 from vocalog.sources.filesystem import open_in_task
@@ -33,7 +33,8 @@ def _with_origin(rows: DataFrame, corpus: str, in_split_folders: bool = False) -
         split = _decoded(F.regexp_extract("_metadata.file_path", r"/(?:split=)?([^/]*)/[^/]*\z", 1))
         # Splits often reuse file names, but a shard's name must be unique.
         shard = F.concat_ws("-", split, shard)
-    origin = {"corpus": F.lit(corpus), "split": split, "shard": shard, "row_no": F.col("_metadata.row_index").cast("int")}
+    row_no = F.col("_metadata.row_index").cast("int")
+    origin = {"corpus": F.lit(corpus), "split": split, "shard": shard, "row_no": row_no}
     placed = rows.withColumns({name: value for name, value in origin.items() if name not in rows.columns})
     return placed.withColumnRenamed("si-sdr", "si_sdr")
 
@@ -52,6 +53,14 @@ def with_row_id(rows: DataFrame, name: str, first_by: Sequence[str] = ()) -> Dat
     return lookup_join(rows, shards, place, spread_by="row_no").withColumn(name, row_id).drop("_shard_no")
 
 
+def with_split_position(rows: DataFrame, name: str) -> DataFrame:
+    """Add a struct of the split and the row's position in it, with shards taken in the order of their names."""
+    shards = with_running_total(rows.groupBy("split", "shard").count(), ["split"], ["shard"], F.col("count"))
+    joined = lookup_join(rows, shards.select("split", "shard", "weight_before"), ["split", "shard"], spread_by="row_no")
+    position = (F.col("weight_before") + F.col("row_no")).alias("position")
+    return joined.withColumn(name, F.struct("split", position)).drop("weight_before")
+
+
 def read_dataset(
     spark: SparkSession, path: str, row_id: str | None = None, splits: str | Sequence[str] | None = None
 ) -> DataFrame:

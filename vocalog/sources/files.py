@@ -7,10 +7,12 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vocalog.functions import paths, wav
 from vocalog.operators.ranking import with_position
 from vocalog.sources import filesystem
 from vocalog.sources.filesystem import open_in_task
 
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _STORES_WITH_ATOMIC_WRITES = ("s3", "gcs", "abfs")
 
 
@@ -30,20 +32,37 @@ def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
     return numbered.select("path", (F.col("position") + 1).cast("int").alias("line_no"), "line")
 
 
-def as_store(files: DataFrame, root: str) -> DataFrame:
-    """Rows of Spark's binary file source as `path` (relative to the root), `modified_at` and `content`."""
-    prefix = filesystem.qualified(files.sparkSession, root).rstrip("/") + "/"
+def read_audio_files(spark: SparkSession, root: str, stream: bool = False) -> DataFrame:
+    """The files of a folder tree as `path` (from the root), `modified_at` and `content`, or a stream of them.
+
+    Spark's file source passes over empty and hidden files.
+    """
+    reader = (spark.readStream if stream else spark.read).format("binaryFile").schema(_BINARY_FILES)
+    files = reader.option("recursiveFileLookup", True).load(filesystem.literal_pattern(root))
+    prefix = filesystem.qualified(spark, root).rstrip("/") + "/"
+    path = F.substr("path", F.lit(len(prefix) + 1))
+    return files.select(path.alias("path"), F.col("modificationTime").alias("modified_at"), "content")
+
+
+def list_audio_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The files of an export folder as `path`, `size_bytes` and `header`; only the last opens them."""
+    files = spark.read.format("binaryFile").load(filesystem.literal_pattern(folder))
     return files.select(
-        F.substr("path", F.lit(len(prefix) + 1)).alias("path"),
-        F.col("modificationTime").alias("modified_at"),
-        "content",
+        F.concat(F.lit(paths.AUDIO_FOLDER), paths.base_name("path")).alias("path"),
+        F.col("length").alias("size_bytes"),
+        F.substring("content", 1, wav.PLAIN_HEADER_BYTES).alias("header"),
     )
 
 
-def read_audio_files(spark: SparkSession, root: str) -> DataFrame:
-    """All files of a folder tree. Spark's file source passes over empty and hidden files."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    return as_store(reader.load(filesystem.literal_pattern(root)), root)
+def read_checkpoint_files(spark: SparkSession, root: str) -> DataFrame:
+    """The files in one folder per shard as `shard`, `file_name` and `content`."""
+    files = spark.read.format("binaryFile").load(f"{filesystem.literal_pattern(root)}/*/*")
+    folder = paths.without_ending(F.element_at(F.split("path", "/"), -2), paths.SHARD_ENDING)
+    return files.select(
+        F.concat(folder, F.lit(paths.SHARD_ENDING)).alias("shard"),
+        paths.base_name("path").alias("file_name"),
+        F.col("content").cast("string"),
+    )
 
 
 def write_files(rows: DataFrame, folder: str, name: Column, content: Column, result: str) -> DataFrame:

@@ -21,10 +21,12 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from vocalog.session import PORTABLE_TIMESTAMPS, setting
 from vocalog.sources import filesystem
 
 DATA = "data"
 _RUN_PATTERN = "run-[0-9]*"
+_LAYOUT_FILE = "_layout.json"
 
 
 @dataclass(frozen=True)
@@ -34,16 +36,11 @@ class Run:
     spark: SparkSession
     path: str
 
-    def write(self, rows: DataFrame, by: Sequence[str] = (), name: str = DATA, gather: bool = True) -> None:
-        """Write a table as Parquet with one folder for each value of the `by` columns.
-
-        `gather` first brings each folder's rows together, splitting large folders over several
-        tasks, so that files get a sensible size. Switch it off for rows that are together already,
-        above all if they hold audio.
-        """
-        arranged = rows.hint("rebalance", *by) if by and gather else rows
-        arranged.write.partitionBy(*by).parquet(f"{self.path}/{name}")
-        filesystem.write_json(self.spark, f"{self.path}/{name}/_schema.json", rows.schema.jsonValue())
+    def write(self, rows: DataFrame, by: Sequence[str] = (), name: str = DATA) -> None:
+        """Write a table as Parquet, with one folder for each value of the `by` columns, without a shuffle."""
+        with setting(self.spark, *PORTABLE_TIMESTAMPS):
+            rows.write.partitionBy(*by).parquet(f"{self.path}/{name}")
+        self.write_json(f"{name}/{_LAYOUT_FILE}", {"schema": rows.schema.jsonValue(), "by": list(by)})
 
     def read(self, name: str = DATA) -> DataFrame:
         return read_runs([self], name)
@@ -100,7 +97,13 @@ def progress_folder(spark: SparkSession, output: str, start_over: bool = False)
 
 def read_runs(runs: Sequence[Run], name: str = DATA) -> DataFrame:
     """One table of several runs in a single scan, with the types and column order it was written in."""
-    schema = StructType.fromJson(runs[-1].read_json(f"{name}/_schema.json"))
+    layout = runs[-1].read_json(f"{name}/{_LAYOUT_FILE}")
+    schema = StructType.fromJson(layout["schema"])
     reader = runs[-1].spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
     rows = reader.parquet(*(filesystem.literal_pattern(f"{run.path}/{name}") for run in runs))
-    return rows.selectExpr(*(f"`{column}`" for column in schema.names))
+    return as_written(rows, schema.names, layout["by"])
+
+
+def as_written(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
+    """Undo what folders do to their columns: they move to the end, and empty text turns into null."""
+    return rows.fillna("", list(by)).selectExpr(*(f"`{column}`" for column in columns))

@@ -19,6 +19,10 @@ def read_table(spark: SparkSession, tables: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables, name))
 
 
+def read_tables(spark: SparkSession, tables: str, *names: str) -> list[DataFrame]:
+    return [read_table(spark, tables, name) for name in names]
+
+
 @dataclass(frozen=True)
 class SettingsFiles:
     """The label sets, edges, speaker names and prompt templates that a user hands to the jobs."""

@@ -82,16 +82,18 @@ def pair_with_scores(
     lets Spark forget older rows.
     """
     clips = clips.select("clip_id", "corpus", "transcription", "received_at")
-    scores = scores.select(F.col("clip_id").alias("scored_id"), "stoi", F.col("sdr").alias("si_sdr"), "pesq", "scored_at")
+    scores = scores.selectExpr("clip_id AS scored_id", "stoi", "sdr AS si_sdr", "pesq", "scored_at")
     if max_disorder:
-        clips, scores = clips.withWatermark("received_at", max_disorder), scores.withWatermark("scored_at", max_disorder)
+        clips = clips.withWatermark("received_at", max_disorder)
+        scores = scores.withWatermark("scored_at", max_disorder)
     in_time = F.expr(f"scored_at >= received_at AND scored_at <= received_at + INTERVAL {max_wait_hours + 1} HOURS")
     wait = F.unix_micros("scored_at") - F.unix_micros("received_at")
     paired = (
-        clips.join(scores.dropDuplicates(["scored_id", "scored_at"]), (F.col("clip_id") == F.col("scored_id")) & in_time)
+        clips.join(scores.dropDuplicates(["scored_id", "scored_at"]), F.expr("clip_id = scored_id") & in_time)
         # Intervals follow the session's clock changes, so the exact limit is applied to instants.
         .where(wait <= max_wait_hours * 3600 * 10**6)
-        .select("clip_id", "corpus", "transcription", "stoi", "si_sdr", "pesq", quotient(wait, 10**6).alias("wait_seconds"))
+        .withColumn("wait_seconds", quotient(wait, 10**6))
+        .drop("scored_id", "received_at", "scored_at")
     )
     pairs = AppendTable(paired, f"{output}/pairs")
     run_streams([pairs], every)

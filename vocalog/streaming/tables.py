@@ -7,7 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from vocalog.session import PORTABLE_TIMESTAMPS, setting
 from vocalog.sources import filesystem
+from vocalog.sources.outputs import as_written
 
 _POLL_SECONDS = 1
 
@@ -40,7 +42,8 @@ class AppendTable:
         )
 
     def read(self) -> DataFrame:
-        return self.rows.sparkSession.read.schema(self.rows.schema).parquet(f"{self.folder}/data").select(*self.rows.columns)
+        stored = self.rows.sparkSession.read.schema(self.rows.schema).parquet(f"{self.folder}/data")
+        return as_written(stored, self.rows.columns, self.by)
 
     def read_stream(self) -> DataFrame:
         return self.rows.sparkSession.readStream.schema(self.rows.schema).parquet(f"{self.folder}/data")
@@ -60,7 +63,8 @@ class KeyedTable:
 
     def writer(self) -> DataStreamWriter:
         def append(changes: DataFrame, batch_id: int) -> None:
-            changes.withColumn("batch_id", F.lit(batch_id).cast("bigint")).write.parquet(f"{self.folder}/data", "append")
+            stamped = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            stamped.write.parquet(f"{self.folder}/data", mode="append")
 
         filesystem.create_marker(self.rows.sparkSession, f"{self.folder}/data/_STARTED")
         updates = self.rows.writeStream.outputMode("update").foreachBatch(append)
@@ -85,7 +89,8 @@ def run_streams(tables: Sequence[Table], every: str | None = None, then: Callabl
     queries = []
 
     def start(table: Table) -> None:
-        queries.append(table.writer().trigger(**trigger).start())
+        with setting(table.rows.sparkSession, *PORTABLE_TIMESTAMPS):
+            queries.append(table.writer().trigger(**trigger).start())
 
     def wait() -> None:
         while not all([query.awaitTermination(_POLL_SECONDS) for query in queries]):
