@@ -22,11 +22,11 @@ def run_sql(tables: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
-def _close(left, right) -> bool:
+def close(left, right) -> bool:
     if isinstance(left, float) and isinstance(right, float):
         return math.isclose(left, right, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(left) and math.isnan(right))
     if isinstance(left, (list, tuple)) and isinstance(right, (list, tuple)):
-        return len(left) == len(right) and all(map(_close, left, right))
+        return len(left) == len(right) and all(map(close, left, right))
     return left == right
 
 
@@ -46,5 +46,5 @@ def assert_same(result: DataFrame, expected: pa.Table) -> None:
     actual = result.toArrow()
     assert _kinds(actual) == _kinds(expected), f"{_kinds(actual)} != {_kinds(expected)}"
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
-    differing = [pair for pair in zip(_sorted_rows(actual), _sorted_rows(expected)) if not _close(*pair)]
+    differing = [pair for pair in zip(_sorted_rows(actual), _sorted_rows(expected)) if not close(*pair)]
     assert not differing, f"{len(differing)} rows differ, for example {differing[0]}"
