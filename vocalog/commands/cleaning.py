@@ -24,10 +24,16 @@ def list_orphans(
 
 
 def remove_bad_samples(
-    spark: SparkSession, source: str, lists: str, output: str, excluded_speakers: Sequence[int] = EXCLUDED_SPEAKERS
+    spark: SparkSession,
+    source: str,
+    lists: str,
+    output: str,
+    excluded_speakers: Sequence[int] = EXCLUDED_SPEAKERS,
+    new_names: dict[str, str] | None = None,
 ) -> None:
     """Remove excluded speakers, and the samples named in a folder's `*bad_sample*` lists."""
-    clean.remove_bad_samples(read_dataset(spark, source, "utt_id"), read_lines(spark, lists), output, excluded_speakers)
+    rows = read_dataset(spark, source, "utt_id", new_names=new_names)
+    clean.remove_bad_samples(rows, read_lines(spark, lists), output, excluded_speakers)
 
 
 def keep_clean(spark: SparkSession, source: str, output: str, min_snr: float = 50.0, min_c50: float = 55.0) -> None:

@@ -11,7 +11,6 @@ from vocalog.operators import audio, binning, speakers, statistics
 from vocalog.operators.prompts import MODE_INPUTS
 from vocalog.operators.tagging import leading_rows
 from vocalog.plans import clean, ingest
-from vocalog.session import materialize
 from vocalog.sources.datasets import read_dataset
 from vocalog.sources.outputs import new_run
 
@@ -75,7 +74,7 @@ def histograms(
     with new_run(spark, output) as run:
         run.write(binning.histograms(leading_rows(rows, leading_split), scheme.measures))
         if pitch:
-            run.write(speakers.pitch_histograms(materialize(speakers.speaker_pitch(rows)), scheme.pitch), name="pitch")
+            run.write(speakers.pitch_histograms(rows, scheme.pitch), name="pitch")
 
 
 def query(spark: SparkSession, name: str, tables: str, output: str | None = None) -> None:

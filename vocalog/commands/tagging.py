@@ -1,7 +1,7 @@
 """Commands that turn measures into keywords.
 
 `labels` and `edges` are JSON files or the built-in 'v1' and 'v2'. `tolerances` and `lower_bounds` map
-label columns to numbers, as in '{"noise": 3, "pitch": 1.5}'.
+label columns to numbers, as in '{"noise": 3, "pitch": 1.5}'. `new_names` renames input columns.
 """
 
 from collections.abc import Sequence
@@ -28,10 +28,12 @@ def tag(
     quality: bool = True,
     tolerances: dict[str, float | None] | None = None,
     lower_bounds: dict[str, float] | None = None,
+    new_names: dict[str, str] | None = None,
 ) -> None:
     """Tag several corpora with common bins and write each to its own output, by split."""
     scheme = load_scheme(spark, labels, edges, pitch, quality, tolerances, lower_bounds)
-    plans.tag_corpora([read_dataset(spark, source) for source in sources], outputs, scheme, leading_split)
+    corpora = [read_dataset(spark, source, new_names=new_names) for source in sources]
+    plans.tag_corpora(corpora, outputs, scheme, leading_split)
 
 
 def tag_shards(
@@ -44,11 +46,12 @@ def tag_shards(
     quality: bool = True,
     tolerances: dict[str, float | None] | None = None,
     lower_bounds: dict[str, float] | None = None,
+    new_names: dict[str, str] | None = None,
 ) -> None:
     """Tag a folder of shards with saved edges or, without any, with bins fitted on each shard."""
     scheme = load_scheme(spark, labels, edges, pitch, quality, tolerances, lower_bounds)
     job = plans.tag_table if edges else plans.tag_each_shard
-    job(read_dataset(spark, source, "utt_id"), scheme, output)
+    job(read_dataset(spark, source, "utt_id", new_names=new_names), scheme, output)
 
 
 def tag_stream(
@@ -70,10 +73,12 @@ def fit_edges(
     quality: bool = True,
     tolerances: dict[str, float | None] | None = None,
     lower_bounds: dict[str, float] | None = None,
+    new_names: dict[str, str] | None = None,
 ) -> None:
     """Fit bin edges over several corpora and save them, without tagging. Refuses saved `edges`."""
     scheme = load_scheme(spark, labels, edges, pitch, quality, tolerances, lower_bounds)
-    plans.fit_edges(plans.unite([read_dataset(spark, source) for source in sources]), scheme, output, leading_split)
+    corpora = [read_dataset(spark, source, new_names=new_names) for source in sources]
+    plans.fit_edges(plans.unite(corpora), scheme, output, leading_split)
 
 
 def retag(spark: SparkSession, source: str, table: str, labels: str = "v1", quality: bool = True) -> None:

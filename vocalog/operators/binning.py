@@ -10,30 +10,37 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vocalog.functions.bins import bin_range, even_edge, even_edges, histogram_bin
+from vocalog.functions.literals import constant
 from vocalog.functions.numbers import deviation, present, within
 from vocalog.measures import Measure
 from vocalog.operators.columns import stack
 from vocalog.operators.joins import lookup_join
-from vocalog.session import materialize
+from vocalog.session import small_table
 
 HISTOGRAM_BINS = 100
 
 
-def _with_group_figures(rows: DataFrame, figures: DataFrame, by: Sequence[str], row_key: str) -> DataFrame:
-    """Give every row its group's figures. Those of the whole table are one row and become literals."""
-    if by:
-        return lookup_join(rows, figures, by, spread_by=row_key)
-    return rows.withColumns({k: F.lit(value).cast("double") for k, value in figures.first().asDict().items()})
+def _with_totals(rows: DataFrame, figures: Sequence[Column]) -> DataFrame:
+    """Aggregate the whole table into one row of numbers and attach those to every row as literals."""
+    totals = rows.agg(*figures).first().asDict()
+    return rows.withColumns({name: F.lit(value).cast("double") for name, value in totals.items()})
 
 
-def _with_moments(rows: DataFrame, measures: Sequence[Measure], by: Sequence[str], row_key: str) -> DataFrame:
+def _with_moments(
+    rows: DataFrame, measures: Sequence[Measure], by: Sequence[str] = (), row_key: str | None = None
+) -> DataFrame:
+    """Give every row the mean and deviation of its group, for the measures that have a tolerance."""
     moments = []
     for measure in measures:
         if measure.tolerance is not None:
             value = present(measure.column)
-            moments += [F.avg(value).alias(f"_mean_{measure.column}")]
-            moments += [deviation(value).alias(f"_std_{measure.column}")]
-    return _with_group_figures(rows, rows.groupBy(*by).agg(*moments), by, row_key) if moments else rows
+            moments.append(F.avg(value).alias(f"_mean_{measure.column}"))
+            moments.append(deviation(value).alias(f"_std_{measure.column}"))
+    if not moments:
+        return rows
+    if not by:
+        return _with_totals(rows, moments)
+    return lookup_join(rows, rows.groupBy(*by).agg(*moments), by, spread_by=row_key)
 
 
 def _kept(measure: Measure) -> Column:
@@ -73,45 +80,30 @@ def outliers(rows: DataFrame, measures: Sequence[Measure], row_key: str = "utt_i
         value = F.when(_kept(measure).isNull(), present(measure.column))
         z = F.try_divide(value - F.col(f"_mean_{measure.column}"), F.col(f"_std_{measure.column}"))
         entries[measure.column] = {"value": value, "z": z}
-    listed = stack(_with_moments(rows, tested, (), row_key), [row_key], "measure", entries)
+    listed = stack(_with_moments(rows, tested), [row_key], "measure", entries)
     return listed.where(F.col("value").isNotNull())
 
 
-def histograms(
-    rows: DataFrame,
-    measures: Sequence[Measure],
-    by: Sequence[str] = (),
-    row_key: str = "utt_id",
-    n_bins: int = HISTOGRAM_BINS,
-) -> DataFrame:
+def histograms(rows: DataFrame, measures: Sequence[Measure], n_bins: int = HISTOGRAM_BINS) -> DataFrame:
     """Each measure's distribution 'before' and 'after' outliers are left out, empty bins included."""
-    series = {}
-    for measure in measures:
-        series[f"before:{measure.column}"] = present(measure.column)
-        series[f"after:{measure.column}"] = _kept(measure)
-    values = _with_moments(rows, measures, by, row_key).withColumns(series)
-
-    bounds = []
-    for name in series:
-        low, high = bin_range(F.min(name), F.max(name))
-        bounds += [low.alias(f"low:{name}"), high.alias(f"high:{name}")]
-    spans = materialize(values.groupBy(*by).agg(*bounds))
-    borders = {name: {"_low": F.col(f"low:{name}"), "_high": F.col(f"high:{name}")} for name in series}
-    low, high, bin_no = F.col("_low"), F.col("_high"), F.col("bin_no")
-
-    entries = {name: {"value": F.col(name), **borders[name]} for name in series}
+    names = [(measure.column, stage) for measure in measures for stage in ("before", "after")]
+    series = [values for measure in measures for values in (present(measure.column), _kept(measure))]
+    values = _with_moments(rows, measures).select(*(one.alias(f"series_{i}") for i, one in enumerate(series)))
+    spans = values.agg(*(F.array(*bin_range(F.min(name), F.max(name))) for name in values.columns)).first()
+
+    span = constant(list(spans), "array<array<double>>")[F.col("series")]
+    low, high, bin_no = span[0], span[1], F.col("bin_no")
     counts = (
-        stack(_with_group_figures(values, spans, by, row_key), by, "series", entries)
-        .where(F.col("value").isNotNull())
-        .groupBy(*by, "series", histogram_bin(F.col("value"), low, high, n_bins).alias("bin_no"))
+        values.select(F.posexplode(F.array(*values.columns)).alias("series", "value"))
+        .where(F.isnotnull("value"))
+        .groupBy("series", histogram_bin(F.col("value"), low, high, n_bins).alias("bin_no"))
         .count()
     )
-    every_bin = F.explode(F.sequence(F.lit(0), F.lit(n_bins - 1)))
-    grid = stack(spans, by, "series", borders).withColumn("bin_no", every_bin)
-    return grid.join(counts, [*by, "series", "bin_no"], "left").select(
-        *by,
-        F.substring_index("series", ":", -1).alias("measure"),
-        F.substring_index("series", ":", 1).alias("stage"),
+    every_bin = [(number, *name, k) for number, name in enumerate(names) for k in range(n_bins)]
+    grid = small_table(rows.sparkSession, "series int, measure string, stage string, bin_no int", every_bin)
+    return grid.join(counts, ["series", "bin_no"], "left").select(
+        "measure",
+        "stage",
         "bin_no",
         even_edge(low, high, n_bins, bin_no).alias("low"),
         even_edge(low, high, n_bins, bin_no + 1).alias("high"),

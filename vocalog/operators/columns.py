@@ -48,6 +48,11 @@ def measure_values(rows: DataFrame, measures: Sequence[str], keep: Sequence[str]
     return rows.unpivot(list(keep), list(measures), "measure", "value").where(present("value").isNotNull())
 
 
+def union(parts: Sequence[DataFrame]) -> DataFrame:
+    """All rows, matched by column name; a column that a part lacks is null there."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+
+
 @dataclass(frozen=True)
 class Source:
     """One input of a union, with the renames that bring it to the shared column names."""
@@ -58,11 +63,10 @@ class Source:
 
 
 def union_sources(sources: Sequence[Source], name_column: str = "source") -> DataFrame:
-    """All rows of all sources, marked with their origin; a column that a source lacks is null there."""
+    """All rows of all sources, renamed and marked with their origin."""
     if not sources:
         raise ValueError("A union needs at least one source")
-    parts = [rename(one.rows, one.new_names).withColumn(name_column, F.lit(one.name)) for one in sources]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
+    return union([rename(one.rows, one.new_names).withColumn(name_column, F.lit(one.name)) for one in sources])
 
 
 def with_numeric_speaker(rows: DataFrame) -> DataFrame:

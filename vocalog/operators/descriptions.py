@@ -42,9 +42,13 @@ def describe(
     def keyed(some: DataFrame) -> DataFrame:
         return some.withColumn("prompt", prompt_text(prompts)).withColumn("request_key", key)
 
-    # Filtering on the count keeps Catalyst from copying all keyword expressions into a filter on the rows.
-    distinct = rows.groupBy(*identity, "template", "keywords").agg(F.count("keywords").alias("n")).where("n > 0")
-    requests = keyed(distinct).dropDuplicates(["request_key"]).select(
+    if vary_by:
+        asked = keyed(rows.where(F.isnotnull("keywords")))
+    else:
+        # Filtering on the count keeps Catalyst from copying all keyword expressions into a filter on the rows.
+        distinct = rows.groupBy(*splits, "template", "keywords").agg(F.count("keywords").alias("n")).where("n > 0")
+        asked = keyed(distinct).dropDuplicates(["request_key"])
+    requests = asked.select(
         *splits,
         "request_key",
         chat_messages(prompt).alias("messages"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Rows count as together if writing them as they lie gives at most this many times the fewest files.
 _TOLERATED_EXTRA_FILES = 2
+_FEW_TASKS = 3
 
 
 def spread(scanned: DataFrame, key: str) -> DataFrame:
@@ -15,13 +16,18 @@ def spread(scanned: DataFrame, key: str) -> DataFrame:
     return scanned.repartition(n_cores, key) if 2 * scanned.rdd.getNumPartitions() <= n_cores else scanned
 
 
+def _in_row_order(rows: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The writer sorts by the folder columns anyway, so restoring the rows' order comes free."""
+    return rows.sortWithinPartitions(*by, "row_no") if "row_no" in rows.columns else rows
+
+
 def gathered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Bring the rows of each output folder together. Spark splits large folders over several tasks."""
-    return rows.hint("rebalance", *by)
+    return _in_row_order(rows.hint("rebalance", *by), by)
 
 
 def gathered_if_scattered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Like `gathered`, unless the rows lie together already and keep the cores busy.
+    """Like `gathered`, unless the rows lie together already.
 
     Shards that were read from their own files do, and shuffling them would move the whole corpus for
     nothing. Finding out costs one scan of the `by` columns, so use this on rows that are cheap to compute.
@@ -30,6 +36,7 @@ def gathered_if_scattered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     n_files, n_folders, n_tasks = placed.agg(
         *(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*keys))) for keys in (placed.columns, by, ["_task"]))
     ).first()
-    together = n_files <= _TOLERATED_EXTRA_FILES * (n_folders + n_tasks)
-    busy = 2 * n_tasks > rows.sparkSession.sparkContext.defaultParallelism
-    return rows if together and busy else gathered(rows, by)
+    if n_tasks <= _FEW_TASKS < n_folders:
+        # With so little data the time goes into creating files, which all cores can share.
+        return _in_row_order(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by), by)
+    return rows if n_files <= _TOLERATED_EXTRA_FILES * (n_folders + n_tasks) else gathered(rows, by)

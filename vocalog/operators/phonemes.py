@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vocalog.functions import paths, text, wav
 from vocalog.functions.numbers import present
-from vocalog.operators.joins import Measured, lookup_join, measured
+from vocalog.operators.joins import Measured, lookup_join, measured, salted_join
 
 # Stands in for a speech duration of 0, so that a rate always exists.
 SHORTEST_DURATION = 0.01
@@ -92,17 +92,19 @@ def unknown_words(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def with_word_rate(rows: DataFrame, listing: DataFrame) -> DataFrame:
-    """Add `computed_rate`, in words per second of the row's exported file, and `audio_problem`.
+def word_rates(rows: DataFrame, listing: DataFrame) -> DataFrame:
+    """Each row's `computed_rate`, in words per second of its exported file at `path`.
 
-    The rate is 0 where the file is 'absent', 'unreadable' or without length.
+    The rate is 0 for a file without length, and for one whose `audio_problem` is 'absent' or 'unreadable'.
     """
-    files = listing.select(F.col("path").alias("_path"), wav.header_duration(F.col("header")).alias("_seconds"))
-    files = files.dropDuplicates(["_path"]).withColumn("_listed", F.lit(True))
-    located = rows.withColumn("_path", paths.exported_path(F.col("file_name")))
-    results = {
-        "computed_rate": F.coalesce(F.try_divide(text.count_tokens("text"), "_seconds"), F.lit(0.0)),
-        "audio_problem": F.when(F.isnull("_listed"), "absent").when(F.isnull("_seconds"), "unreadable"),
-    }
-    joined = lookup_join(located, files, ["_path"], spread_by="utt_id")
-    return joined.withColumns(results).drop("_path", "_seconds", "_listed")
+    files = listing.select("path", wav.header_duration(F.col("header")).alias("seconds"), F.lit(True).alias("listed"))
+    counted = rows.select(
+        "utt_id", "shard", paths.exported_path(F.col("file_name")).alias("path"), text.count_tokens("text").alias("n")
+    )
+    return salted_join(counted, files.distinct(), ["path"], spread_by="utt_id").select(
+        "utt_id",
+        "shard",
+        "path",
+        F.coalesce(F.try_divide("n", "seconds"), F.lit(0.0)).alias("computed_rate"),
+        F.when(F.isnull("listed"), "absent").when(F.isnull("seconds"), "unreadable").alias("audio_problem"),
+    )

@@ -6,7 +6,6 @@ method is a few numbers per group, and an iteration is one aggregation over cach
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
 
 import numpy as np
@@ -16,7 +15,7 @@ from pyspark.sql import functions as F
 
 from vocalog.functions.numbers import deviation, present, within
 from vocalog.measures import Measure
-from vocalog.operators.columns import stack
+from vocalog.operators.columns import stack, union
 from vocalog.operators.joins import Measured, lookup_join, row_bytes
 from vocalog.session import materialize_and_sum
 
@@ -41,7 +40,7 @@ def _iterate(
             state, active_bytes = materialize_and_sum(state, F.when(F.col("active"), row_bytes(state)))
             states.append(state)
             if not active_bytes:
-                return reduce(lambda a, b: a.unionByName(b), states).where("NOT active").drop("active")
+                return union(states).where("NOT active").drop("active")
             active = Measured(state.where("active").select(*by, *needed), active_bytes)
             state = step(lookup_join(values, active, by, "inner", spread_by="utt_id"))
     finally:

@@ -1,6 +1,7 @@
 """Speaker-level figures. A voice is low or high only compared with others of the same gender."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from vocalog.functions.numbers import hours, present
 from vocalog.measures import GENDERS, PITCH, Measure, Scheme, pitch_edges_key
 from vocalog.operators.binning import histograms
 from vocalog.operators.joins import lookup_join
-from vocalog.session import small_table
+from vocalog.session import materialize, small_table
 
 # A literal map is searched entry by entry, so longer name lists are joined instead.
 _MAX_LITERAL_NAMES = 64
@@ -57,10 +58,13 @@ def comparable(speakers: DataFrame) -> DataFrame:
     return speakers.where(F.col("gender").isin(*GENDERS) & F.col("mean_pitch").isNotNull())
 
 
-def in_both_genders(speakers: DataFrame) -> DataFrame:
-    """The comparable speakers plus a row without a value per gender, so that neither group is absent."""
-    genders = speakers.sparkSession.range(0, 1, 1, 1).select(F.explode(F.lit(list(GENDERS))).alias("gender"))
-    return comparable(speakers).unionByName(genders, allowMissingColumns=True)
+def voice_values(speakers: DataFrame) -> DataFrame:
+    """The speakers' means in one column per gender, so that each can be treated as a measure of its own."""
+    return speakers.select(*(F.when(F.col("gender") == one, F.col("mean_pitch")).alias(one) for one in GENDERS))
+
+
+def voice_measures(pitch: Measure) -> list[Measure]:
+    return [replace(pitch, column=gender, edges_key=pitch_edges_key(gender)) for gender in GENDERS]
 
 
 def pitch_label(scheme: Scheme, labels: Sequence | None = None) -> Column:
@@ -76,10 +80,10 @@ def pitch_bin(scheme: Scheme) -> Column:
     return pitch_label(scheme, range(len(scheme.edges[pitch_edges_key(GENDERS[0])]) - 1))
 
 
-def pitch_histograms(speakers: DataFrame, pitch: Measure = PITCH) -> DataFrame:
+def pitch_histograms(rows: DataFrame, pitch: Measure = PITCH) -> DataFrame:
     """The distribution of the speakers' mean pitch per gender, with and without outliers."""
-    counted = histograms(in_both_genders(speakers), [pitch], by=["gender"], row_key="speaker_id")
-    return counted.drop("measure").withColumnRenamed("n_values", "n_speakers")
+    counted = histograms(materialize(voice_values(speaker_pitch(rows))), voice_measures(pitch))
+    return counted.withColumnsRenamed({"measure": "gender", "n_values": "n_speakers"})
 
 
 def with_speaker_name(rows: DataFrame, names: Mapping[str, str], column: str = "speaker_name") -> DataFrame:

@@ -9,11 +9,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vocalog.functions.bins import label
-from vocalog.measures import GENDERS, PITCH, Measure, Scheme, pitch_edges_key
+from vocalog.measures import PITCH, Measure, Scheme, pitch_edges_key
 from vocalog.operators.binning import fit_bins
-from vocalog.operators.columns import require_columns, split_names
+from vocalog.operators.columns import require_columns, split_names, union
 from vocalog.operators.joins import lookup_join, measured
-from vocalog.operators.speakers import comparable, in_both_genders, pitch_label, speaker_pitch
+from vocalog.operators.speakers import comparable, pitch_label, speaker_pitch, voice_measures, voice_values
 from vocalog.session import materialize
 
 PITCH_INPUTS = ("speaker_id", "gender", "utterance_pitch_mean")
@@ -38,12 +38,9 @@ def _unfitted(scheme: Scheme) -> dict[Measure, int]:
     return {m: len(scheme.labels_of(m)) for m in scheme.measures if m.edges_key not in scheme.edges}
 
 
-def _pitch_bins(scheme: Scheme) -> dict[Measure, int]:
-    return {scheme.pitch: len(scheme.labels_of(PITCH))}
-
-
-def _lacks_pitch_edges(scheme: Scheme) -> bool:
-    return bool(scheme.pitch) and any(pitch_edges_key(gender) not in scheme.edges for gender in GENDERS)
+def _unfitted_voices(scheme: Scheme) -> dict[Measure, int]:
+    voices = voice_measures(scheme.pitch) if scheme.pitch else ()
+    return {m: len(scheme.labels_of(m)) for m in voices if m.edges_key not in scheme.edges}
 
 
 def _require_inputs(rows: DataFrame, scheme: Scheme) -> None:
@@ -57,16 +54,16 @@ def fit_scheme(
     leading_split: str | Sequence[str] | None = None,
     speakers: DataFrame | None = None,
 ) -> Fit:
-    """Fit the edges that the scheme lacks. Pitch is fitted on the speakers of all splits."""
+    """Fit the edges that the scheme lacks, all in the same two passes. Pitch uses the speakers of all splits."""
     _require_inputs(rows, scheme)
-    fits = {}
-    if _unfitted(scheme):
-        fits |= fit_bins(leading_rows(rows, leading_split), _unfitted(scheme)).first().asDict()
-    if _lacks_pitch_edges(scheme):
-        speakers = materialize(speaker_pitch(rows)) if speakers is None else speakers
-        by_gender = fit_bins(in_both_genders(speakers), _pitch_bins(scheme), ["gender"], "speaker_id")
-        fits |= {pitch_edges_key(gender): fit for gender, fit in by_gender.collect()}
-    fits = {key: fit for key, fit in fits.items() if key not in scheme.edges}
+    measures, voices, parts = _unfitted(scheme), _unfitted_voices(scheme), []
+    if measures:
+        parts.append(leading_rows(rows, leading_split))
+    if voices:
+        parts.append(voice_values(materialize(speaker_pitch(rows)) if speakers is None else speakers))
+    if not parts:
+        return Fit(scheme, {})
+    fits = fit_bins(union(parts), measures | voices).first().asDict()
     return Fit(
         scheme.with_edges({key: fit.edges for key, fit in fits.items()}),
         {key: fit.n_kept for key, fit in fits.items()},
@@ -91,7 +88,7 @@ def fit_and_tag(
     """Add all keywords, fitting whatever edges the scheme lacks. Also returns the completed scheme."""
     _require_inputs(rows, scheme)
     speakers = speaker_pitch(rows) if scheme.pitch else None
-    if _lacks_pitch_edges(scheme):
+    if _unfitted_voices(scheme):
         speakers = materialize(speakers)
     scheme = fit_scheme(rows, scheme, leading_split, speakers).scheme
     if scheme.pitch:
@@ -124,16 +121,16 @@ def tag_groups(
     features = [measure.edges_key for measure in scheme.measures]
     fits = measured(fit_bins(rows, _unfitted(scheme), [by], order).select(by, F.struct(*features).alias("_fits")))
     edges = fits.rows.select(by, "_fits.*").unpivot(by, features, "feature", "fit")
-    tagged = lookup_join(rows, fits, [by], spread_by=order)
 
     if scheme.pitch:
         speakers = materialize(comparable(speaker_pitch(rows, [by], order)))
-        pitch_fits = measured(fit_bins(speakers, _pitch_bins(scheme), [by, "gender"], "speaker_id"))
+        n_bins = {scheme.pitch: len(scheme.labels_of(PITCH))}
+        pitch_fits = measured(fit_bins(speakers, n_bins, [by, "gender"], "speaker_id"))
         fit = F.col(PITCH.edges_key)
         keywords = lookup_join(speakers, pitch_fits, [by, "gender"], spread_by="speaker_id").select(
             by, "speaker_id", label(F.col("mean_pitch"), fit["edges"], scheme.labels_of(PITCH)).alias("pitch")
         )
-        tagged = lookup_join(tagged.drop("pitch"), keywords, [by, "speaker_id"], spread_by=order)
+        rows = lookup_join(rows.drop("pitch"), keywords, [by, "speaker_id"], spread_by=order)
         feature = F.concat(F.lit(pitch_edges_key("")), "gender")
         edges = edges.unionByName(pitch_fits.rows.select(by, feature.alias("feature"), fit.alias("fit")))
 
@@ -141,4 +138,6 @@ def tag_groups(
         m.label_column: label(F.col(m.column), F.col("_fits")[m.edges_key]["edges"], scheme.labels_of(m))
         for m in scheme.measures
     }
+    # This join comes last, so that, if it has to shuffle, it also brings each group together for writing.
+    tagged = lookup_join(rows, fits, [by], spread_by=order)
     return tagged.withColumns(labels).drop("_fits"), edges.select(by, "feature", "fit.*")

@@ -10,12 +10,12 @@ from vocalog.operators import acoustics
 from vocalog.operators.annotation import annotate
 from vocalog.operators.audio import payloads_for_models
 from vocalog.operators.columns import require_columns
-from vocalog.operators.joins import lookup_join
+from vocalog.operators.joins import lookup_join, measured
 from vocalog.operators.layout import gathered, gathered_if_scattered
-from vocalog.operators.phonemes import with_word_rate
+from vocalog.operators.phonemes import word_rates
 from vocalog.operators.quantiles import label_by_group_quantiles
 from vocalog.operators.statistics import lacking_columns
-from vocalog.session import materialize, stage
+from vocalog.session import materialize
 from vocalog.sources.outputs import latest_run, new_run
 
 UNCHANGED = "unchanged"
@@ -75,22 +75,22 @@ def relabel_word_rate(rows: DataFrame, listing: DataFrame, folder: str) -> DataF
     """
     require_columns(rows, ["utt_id", "shard", "text", "file_name"], "The word rate")
     needs = {"word_rate": ["text", "file_name"]}
-    shards = materialize(lacking_columns(rows, needs))
-    marked = lookup_join(rows, shards.select("shard", F.col("ready").alias("_ready")), ["shard"], spread_by="utt_id")
-    rated = stage(with_word_rate(marked.where("_ready").drop("_ready"), listing))
-    labelled = label_by_group_quantiles(rated, "computed_rate", "speaking_rate", vocabulary.RATE_CLASSES, "shard")
-    labelled = labelled.drop("audio_problem")
+    skipped = measured(lacking_columns(rows, needs).where("NOT ready").select("shard", "lacking"))
+    ratable = lookup_join(rows, skipped, ["shard"], "left_anti", spread_by="utt_id")
+    rates = materialize(word_rates(ratable, listing))
+    classes = label_by_group_quantiles(rates, "computed_rate", "speaking_rate", vocabulary.RATE_CLASSES, "shard")
+    new_columns = ["computed_rate", "speaking_rate"]
+    labelled = lookup_join(
+        rows.drop(*new_columns), classes.select("utt_id", *new_columns), ["utt_id"], "inner", spread_by=None
+    )
 
-    unchanged = marked.where("NOT _ready").drop("_ready")
-    skipped = shards.where("NOT ready")
+    unchanged, reasons = lookup_join(rows, skipped, ["shard"], "left_semi", spread_by="utt_id"), skipped.rows
     earlier = latest_run(rows.sparkSession, folder)
-    if earlier and earlier.has(UNCHANGED) and skipped.isEmpty():
-        unchanged = earlier.read(UNCHANGED)
-        skipped = lacking_columns(unchanged, needs)
+    if earlier and earlier.has(UNCHANGED) and not skipped.n_bytes:
+        unchanged, reasons = earlier.read(UNCHANGED), earlier.report("skipped_shards")
     with new_run(rows.sparkSession, folder) as run:
         run.write(gathered_if_scattered(labelled, ["shard"]), by=["shard"])
         run.write(gathered_if_scattered(unchanged, ["shard"]), by=["shard"], name=UNCHANGED)
-        run.write_report("skipped_shards", skipped.select("shard", "lacking"))
-        problems = rated.where(F.isnotnull("audio_problem"))
-        run.write_report("audio_problems", problems.select("utt_id", "shard", "file_name", "audio_problem"))
+        run.write_report("skipped_shards", reasons)
+        run.write_report("audio_problems", rates.where(F.isnotnull("audio_problem")).drop("computed_rate"))
     return labelled

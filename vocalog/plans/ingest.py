@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from vocalog.functions import paths, wav
 from vocalog.operators import side_files
 from vocalog.operators.joins import salted_join
+from vocalog.operators.layout import gathered_if_scattered
 from vocalog.sources import arrow, datasets
 from vocalog.sources.outputs import new_run
 
@@ -24,7 +25,7 @@ def build_speaker_tables(
     recordings = files.withColumn("speaker_id", paths.speaker_of_recording(F.col("path"), folder))
     recordings = recordings.where(F.col("path").startswith(folder) & F.isnotnull("speaker_id"))
     parsed = side_files.parse_transcripts(transcript_lines)
-    table = side_files.with_transcripts(recordings, parsed).select(
+    table = gathered_if_scattered(side_files.with_transcripts(recordings, parsed), ["speaker_id"]).select(
         F.struct(F.col("content").alias("bytes"), "path").alias("audio"),
         "speaker_id",
         paths.base_name("path").alias("file_name"),

@@ -23,7 +23,7 @@ from vocalog.measures import (
 from vocalog.operators import binning, quantiles, refinement, speakers, tagging
 from vocalog.operators.joins import lookup_join
 from vocalog.plans import tag
-from vocalog.session import materialize, work_folder
+from vocalog.session import work_folder
 from vocalog.sources.tables import read_settings, read_table
 
 LEADING_SPLIT = "train"
@@ -119,7 +119,7 @@ def measure_histograms(spark: SparkSession, tables: str) -> DataFrame:
 
 def speaker_pitch_histograms(spark: SparkSession, tables: str) -> DataFrame:
     """The distribution of speakers' mean pitch per gender, with and without outliers."""
-    return speakers.pitch_histograms(materialize(speakers.speaker_pitch(read_table(spark, tables, "utterances"))))
+    return speakers.pitch_histograms(read_table(spark, tables, "utterances"))
 
 
 def mixed_voice_speakers(spark: SparkSession, tables: str) -> DataFrame:

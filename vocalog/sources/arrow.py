@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from vocalog.session import materialize_and_sum
+from vocalog.session import small_table
 from vocalog.sources import filesystem
 from vocalog.sources.filesystem import open_in_task
 
@@ -40,10 +40,10 @@ def _read_piece(path: str, piece: int, n_pieces: int) -> Iterator[tuple[int, pa.
 
 def read_arrow_files(spark: SparkSession, folder: str, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
     """The rows of a folder's `.arrow` files, which must share a schema, plus the columns of `PLACE`."""
-    first = filesystem.first_name_matching(spark, folder, f"*{ARROW_ENDING}")
-    if first is None:
+    sizes = filesystem.file_sizes(spark, folder, ARROW_ENDING)
+    if not sizes:
         raise FileNotFoundError(f"No Arrow file in {folder}")
-    store, inside = open_in_task(filesystem.qualified(spark, f"{folder}/{first}"))
+    store, inside = open_in_task(next(iter(sizes)))
     with store.open_input_file(inside) as source:
         own = from_arrow_schema(_open(source).schema, prefer_timestamp_ntz=True).toNullable()
     schema = own.add("_file", "string").add("_batch", "long").add("_row", "long")
@@ -55,9 +55,8 @@ def read_arrow_files(spark: SparkSession, folder: str, bytes_per_task: int = BYT
                 place = [pa.repeat(work["path"], len(rows)), pa.repeat(number, len(rows)), np.arange(len(rows))]
                 yield pa.record_batch(rows.columns + place, names=[*rows.column_names, *PLACE]).cast(arrow_schema)
 
-    files = spark.read.format("binaryFile").load(f"{filesystem.literal_pattern(folder)}/*{ARROW_ENDING}")
-    pieces = files.select("path", "length", F.ceil(F.col("length") / bytes_per_task).alias("n_pieces"))
+    files = small_table(spark, "path string, size bigint", sizes.items())
+    pieces = files.withColumn("n_pieces", F.greatest(F.ceil(F.col("size") / bytes_per_task), F.lit(1)))
     pieces = pieces.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
-    pieces, n_bytes = materialize_and_sum(pieces, F.col("length") / F.col("n_pieces"))
-    n_tasks = max(spark.sparkContext.defaultParallelism, int(n_bytes // bytes_per_task))
+    n_tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // bytes_per_task)
     return pieces.repartitionByRange(n_tasks, "path", "piece").mapInArrow(run, schema)

@@ -1,18 +1,17 @@
 """Corpora stored as Parquet: a file, a folder of shards, a folder of splits, or a job's output."""
 
 import math
-from collections.abc import Iterator, Sequence
-from urllib.parse import unquote
+from collections.abc import Iterator, Mapping, Sequence
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vocalog.operators.columns import split_names
+from vocalog.operators.columns import rename, split_names
 from vocalog.operators.joins import lookup_join
 from vocalog.operators.ranking import with_position, with_running_total
-from vocalog.session import materialize
+from vocalog.session import materialize, small_table
 from vocalog.sources import filesystem
 from vocalog.sources.filesystem import open_in_task
 from vocalog.sources.outputs import latest_run
@@ -62,11 +61,16 @@ def with_split_position(rows: DataFrame, name: str) -> DataFrame:
 
 
 def read_dataset(
-    spark: SparkSession, path: str, row_id: str | None = None, splits: str | Sequence[str] | None = None
+    spark: SparkSession,
+    path: str,
+    row_id: str | None = None,
+    splits: str | Sequence[str] | None = None,
+    new_names: Mapping[str, str] | None = None,
 ) -> DataFrame:
     """Read a corpus with the columns `corpus`, `split`, `shard`, `row_no` and, if named, a row id.
 
-    Fails if there is no Parquet file, or if one cannot be read. `splits` selects splits by name.
+    Fails if there is no Parquet file, or if one cannot be read. `splits` selects splits by name, and
+    `new_names` brings the corpus's own column names to those that the jobs expect.
     """
     reader, pattern = spark.read.option("mergeSchema", True), filesystem.literal_pattern(path)
     if filesystem.is_file(spark, path):
@@ -79,6 +83,7 @@ def read_dataset(
         rows = _with_origin(reader.parquet(f"{pattern}/*/*.parquet"), _corpus_name(path), in_split_folders=True)
     else:
         raise FileNotFoundError(f"No Parquet file in {path}")
+    rows = rename(rows, new_names or {})
     rows = with_row_id(rows, row_id) if row_id else rows
     return rows if splits is None else select_splits(rows, splits)
 
@@ -87,14 +92,6 @@ def select_splits(rows: DataFrame, splits: str | Sequence[str]) -> DataFrame:
     return rows.where(F.col("split").isin(split_names(splits)))
 
 
-def list_files(spark: SparkSession, folder: str, ending: str) -> list[str]:
-    """The qualified paths of the files directly in a folder, empty ones too."""
-    if not filesystem.first_name_matching(spark, folder, f"*{ending}"):
-        return []
-    listing = spark.read.format("binaryFile").load(f"{filesystem.literal_pattern(folder)}/*{ending}")
-    return sorted(unquote(path) for path in listing.inputFiles())
-
-
 def inspect_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each Parquet file of a folder with its `n_rows`, or with the `error` that makes it unreadable.
 
@@ -113,8 +110,8 @@ def inspect_shards(spark: SparkSession, folder: str) -> DataFrame:
         for batch in batches:
             yield pa.RecordBatch.from_pylist([inspect(path) for path in batch["path"].to_pylist()], result)
 
-    paths = list_files(spark, folder, ".parquet")
-    files = spark.createDataFrame(pa.table({"path": pa.array(paths, pa.string())}))
+    paths = filesystem.file_sizes(spark, folder, ".parquet")
+    files = small_table(spark, "path string", zip(paths))
     spread = files.repartition(math.ceil(len(paths) / _FOOTERS_PER_TASK) or 1, "path")
     inspected = spread.mapInArrow(run, "path string, n_rows bigint, error string")
     return materialize(inspected.withColumn("shard", F.substring_index("path", "/", -1)))
