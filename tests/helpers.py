@@ -8,7 +8,7 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow.parquet as pq
 
-from vocalog.session import small_table as frame
+from vocalog.session import small_table
 
 
 @contextmanager
@@ -22,6 +22,11 @@ def settings(spark, values):
             spark.conf.unset(key)
 
 
+def frame(spark, schema, rows):
+    """A DataFrame from tuples."""
+    return small_table(spark, schema, rows)
+
+
 def tuples(rows, *columns):
     """The rows as a sorted list of tuples, nulls first."""
     collected = (rows.select(*columns) if columns else rows).collect()

@@ -10,7 +10,7 @@ import pytest
 from tests.helpers import settings, tuples
 from vocalog.plans import ingest
 from vocalog.sources import arrow, datasets, files
-from vocalog.sources.outputs import latest_run
+from vocalog.sources.outputs import latest_run, new_run
 
 
 def write_parquet(path, **columns):
@@ -47,6 +47,12 @@ def test_a_folder_of_splits(spark, corpus, prefix):
     assert tuples(rows, "split", "shard") == [("dev", "dev-0.parquet"), ("train", "train-0.parquet")]
 
 
+def test_rows_of_an_output_get_distinct_ids_although_its_folders_share_file_names(spark, output):
+    with new_run(spark, output) as run:
+        run.write(spark.range(0, 6, 1, 1).selectExpr("id", "id % 3 AS speaker_id"), by=["speaker_id"])
+    assert len(set(tuples(datasets.read_dataset(spark, output, "clip_id"), "clip_id"))) == 6
+
+
 def test_a_folder_without_parquet_files(spark, corpus, output, caplog):
     (corpus / "a.csv").write_text("n")
     with pytest.raises(FileNotFoundError):

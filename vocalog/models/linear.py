@@ -65,9 +65,10 @@ def _products(rows: DataFrame, columns: Sequence[str], label: Column, unit: str)
     terms = ["1D", *(f"`{name}`" for name in columns)]
     upper = np.triu_indices(len(terms))
     sums = F.expr(f"array({', '.join(f'sum({terms[i]} * {terms[j]})' for i, j in zip(*upper))})")
+    identity = F.xxhash64(unit)
     for seed in count():
         grouped = rows.groupBy(fold_of(unit, seed).alias("fold"), label.alias("label"))
-        parts = grouped.agg(sums.alias("sums"), F.array(F.min(unit), F.max(unit)).alias("units"))
+        parts = grouped.agg(sums.alias("sums"), F.array(F.min(identity), F.max(identity)).alias("units"))
         parts = parts.take(N_FOLDS * MAX_CLASSES + 1)
         # With very few units, all may land in one fold and leave its model nothing to learn from.
         if len({part.fold for part in parts}) > 1 or len({one for part in parts for one in part.units}) < 2:

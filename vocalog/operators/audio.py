@@ -8,15 +8,42 @@ from collections.abc import Callable, Iterator, Sequence
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vocalog.functions import wav
 from vocalog.functions.wav import Sound, decode
-from vocalog.operators.joins import salted_join
+from vocalog.operators.joins import SALT, Measured, rows_per_salt, salted_join, with_salt
 from vocalog.operators.layout import spread
+from vocalog.session import materialize_and_sum
+
+# A row that picks up a recording weighs about as much as this many rows of annotations.
+_AUDIO_ROW_WEIGHT = 200
+_BYTES_PER_HASH = 32
+_MAX_FETCH_TASKS = 200_000
+
+
+def fetch_payloads(rows: DataFrame, path: Column, store: DataFrame, spread_by: str) -> DataFrame:
+    """Add `payload`, the store's content at each row's path, to rows that hold no audio yet.
+
+    The rows are light until the join, so Spark would size its tasks far too large, most of all where many
+    rows name one file. The number of tasks therefore follows from the number of rows.
+    """
+    wanted, n_rows = materialize_and_sum(rows.withColumn("_path", path), F.lit(1))
+    files = store.select(F.col("path").alias("_path"), F.col("content").alias("payload"))
+    hashes = Measured(wanted.select(F.xxhash64("_path").alias("_hash")), n_rows * _BYTES_PER_HASH)
+    if hashes.fits:
+        files = files.join(F.broadcast(hashes.rows), F.xxhash64("_path") == F.col("_hash"), "left_semi")
+
+    rows_per_task = max(1, rows_per_salt(rows) // _AUDIO_ROW_WEIGHT)
+    n_tasks = min(max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // rows_per_task), _MAX_FETCH_TASKS)
+    keys = ["_path", SALT]
+    sides = with_salt(wanted, files, ["_path"], spread_by, rows_per_task)
+    left, right = (side.repartition(n_tasks, *keys) for side in sides)
+    # Hashing the light side lets the recordings stream past without being sorted or broadcast.
+    return left.hint("shuffle_hash").join(right, keys, "left").drop(*keys)
 
 
 def payload_parts(clips: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -29,11 +56,8 @@ def payload_parts(clips: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFr
     embedded = clips.where(~needs_store).withColumns(
         {"payload": content, "source": F.when(content.isNotNull(), "bytes").otherwise("none")}
     )
-    files = store.select(F.col("path").alias("_path"), F.col("content").alias("payload"))
-    wanted = clips.where(needs_store).withColumn("_path", path)
-    fetched = salted_join(wanted, files, ["_path"], spread_by="clip_id", lookup_holds_audio=True)
-    source = F.when(F.col("payload").isNotNull(), "path").otherwise("none")
-    return embedded, fetched.drop("_path").withColumn("source", source)
+    fetched = fetch_payloads(clips.where(needs_store), path, store, spread_by="clip_id")
+    return embedded, fetched.withColumn("source", F.when(F.isnotnull("payload"), "path").otherwise("none"))
 
 
 def with_payload(clips: DataFrame, store: DataFrame) -> DataFrame:

@@ -15,11 +15,10 @@ BROADCAST_BYTES_SETTING = "spark.vocalog.broadcastBytes"
 ROWS_PER_SALT_SETTING = "spark.vocalog.rowsPerSalt"
 DEFAULT_BROADCAST_BYTES = 64 * 2**20
 DEFAULT_ROWS_PER_SALT = 200_000
+SALT = "_salt"
 
 # Keys beyond the most frequent thousand hold under 0.1% of the rows each and are joined unsalted.
 _MAX_HOT_KEYS = 1000
-# A row that picks up a recording weighs about as much as this many rows of annotations.
-_AUDIO_ROW_WEIGHT = 200
 
 
 @dataclass(frozen=True)
@@ -60,25 +59,30 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame,
-    lookup: DataFrame,
-    on: Sequence[str],
-    how: str = "left",
-    *,
-    spread_by: str,
-    lookup_holds_audio: bool = False,
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", *, spread_by: str
 ) -> DataFrame:
-    """A shuffle join that splits frequent keys, null included, and copies only their lookup rows.
+    """A shuffle join that splits frequent keys, for lookups that are about as large as the rows."""
+    left, right = with_salt(rows, lookup, on, spread_by, rows_per_salt(rows))
+    # Spark's own size estimates go by compressed files, so they are not trusted with a broadcast.
+    return _own_columns_first(rows, left.join(right.hint("merge"), [*on, SALT], how).drop(SALT))
 
-    The salt is a hash of `spread_by`, so a retried task sends every row where it went before.
+
+def rows_per_salt(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
+
+
+def with_salt(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, rows_per_part: int
+) -> tuple[DataFrame, DataFrame]:
+    """Both sides with one more join column, which cuts frequent keys, null included, into parts.
+
+    Only the lookup rows of those keys are copied. The salt is a hash of `spread_by`, so a retried task
+    sends every row where it went before.
     """
-    rows_per_salt = int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
-    if lookup_holds_audio:
-        rows_per_salt = max(1, rows_per_salt // _AUDIO_ROW_WEIGHT)
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in on))
     hot_keys = (
         rows.groupBy(key_hash.alias("_hot_key"))
-        .agg(F.ceil(F.count("*") / rows_per_salt).alias("_n_salts"))
+        .agg(F.ceil(F.count("*") / rows_per_part).alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
         .orderBy(F.desc("_n_salts"), "_hot_key")
         .limit(_MAX_HOT_KEYS)
@@ -87,17 +91,11 @@ def salted_join(
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
         marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
-        return marked.withColumn("_salt", salt).drop("_hot_key", "_n_salts")
+        return marked.withColumn(SALT, salt).drop("_hot_key", "_n_salts")
 
     left = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts))
     right = salted(lookup, F.explode(F.sequence(F.lit(0), n_salts - 1)))
-    if lookup_holds_audio:
-        # Hashing the light side lets the recordings stream past without being sorted or broadcast.
-        left = left.hint("shuffle_hash")
-    else:
-        # Spark's own size estimates go by compressed files, so they are not trusted with a broadcast.
-        right = right.hint("merge")
-    return _own_columns_first(rows, left.join(right, [*on, "_salt"], how).drop("_salt"))
+    return left, right
 
 
 def _own_columns_first(rows: DataFrame, joined: DataFrame) -> DataFrame:

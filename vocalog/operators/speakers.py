@@ -18,9 +18,9 @@ from vocalog.session import materialize, small_table
 _MAX_LITERAL_NAMES = 64
 
 
-def first_given(value: Column, order: Column | str) -> Column:
-    """Aggregate: the non-null value that comes first by `order`."""
-    return F.min_by(value, F.when(value.isNotNull(), F.col(order) if isinstance(order, str) else order))
+def first_given(value: Column, order: str) -> Column:
+    """Aggregate: the non-null value that comes first by `order`; on a tie, the lowest."""
+    return F.min(F.when(value.isNotNull(), F.struct(order, value.alias("value"))))["value"]
 
 
 def speaker_pitch(rows: DataFrame, by: Sequence[str] = (), order: str = "utt_id") -> DataFrame:

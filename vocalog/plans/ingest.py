@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from vocalog.functions import paths, wav
 from vocalog.operators import side_files
-from vocalog.operators.joins import salted_join
+from vocalog.operators.audio import fetch_payloads
 from vocalog.operators.layout import gathered_if_scattered
 from vocalog.sources import arrow, datasets
 from vocalog.sources.outputs import new_run
@@ -50,13 +50,12 @@ def import_manifests(manifest_lines: DataFrame, store: DataFrame, output: str) -
     """
     records = side_files.parse_manifests(manifest_lines)
     accepted = records.where(~F.col("rejected")).drop("line", "rejected")
-    contents = store.select(F.col("path").alias("audio_path"), "content")
-    dataset = salted_join(accepted, contents, ["audio_path"], spread_by="line_no", lookup_holds_audio=True).select(
-        F.struct(F.col("content").alias("bytes"), F.col("audio_path").alias("path")).alias("audio"),
+    dataset = fetch_payloads(accepted, F.col("audio_path"), store, spread_by="line_no").select(
+        F.struct(F.col("payload").alias("bytes"), F.col("audio_path").alias("path")).alias("audio"),
         "transcript",
         "manifest",
         "line_no",
-        F.length("content").cast("bigint").alias("n_bytes"),
+        F.length("payload").cast("bigint").alias("n_bytes"),
         F.lit(datasets.DEFAULT_SPLIT).alias("split"),
     )
     with new_run(store.sparkSession, output) as run:

@@ -18,6 +18,8 @@ from vocalog.sources.outputs import latest_run
 
 DEFAULT_SPLIT = "train"
 _FOOTERS_PER_TASK = 1000
+_SPLIT_FOLDER = "[^/]*/"
+_PARTITION_FOLDERS = "(?:[^/]*=[^/]*/)*"
 
 
 def _decoded(path: Column) -> Column:
@@ -25,13 +27,14 @@ def _decoded(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def _with_origin(rows: DataFrame, corpus: str, in_split_folders: bool = False) -> DataFrame:
-    """Fill in `corpus`, `split`, `shard` and `row_no` from where a row lies, unless it has them."""
-    shard, split = _decoded(F.col("_metadata.file_name")), F.lit(DEFAULT_SPLIT)
-    if in_split_folders:
-        split = _decoded(F.regexp_extract("_metadata.file_path", r"/(?:split=)?([^/]*)/[^/]*\z", 1))
-        # Splits often reuse file names, but a shard's name must be unique.
-        shard = F.concat_ws("-", split, shard)
+def _with_origin(rows: DataFrame, corpus: str, subfolders: str = "") -> DataFrame:
+    """Fill in `corpus`, `split`, `shard` and `row_no` from where a row lies, unless it has them.
+
+    Subfolders often reuse file names, so those that match the pattern `subfolders` are part of the shard's name.
+    """
+    place = _decoded(F.regexp_extract("_metadata.file_path", rf"/({subfolders}[^/]*)\z", 1))
+    names = F.split(F.regexp_replace(place, "[^/=]*=(?=[^/]*/)", ""), "/")
+    shard, split = F.array_join(names, "-"), names[0] if subfolders == _SPLIT_FOLDER else F.lit(DEFAULT_SPLIT)
     row_no = F.col("_metadata.row_index").cast("int")
     origin = {"corpus": F.lit(corpus), "split": split, "shard": shard, "row_no": row_no}
     placed = rows.withColumns({name: value for name, value in origin.items() if name not in rows.columns})
@@ -76,11 +79,11 @@ def read_dataset(
     if filesystem.is_file(spark, path):
         rows = _with_origin(reader.parquet(pattern), _corpus_name(path))
     elif run := latest_run(spark, path):
-        rows = _with_origin(run.read(), _corpus_name(path))
+        rows = _with_origin(run.read(), _corpus_name(path), _PARTITION_FOLDERS)
     elif filesystem.first_name_matching(spark, path, "*.parquet"):
         rows = _with_origin(reader.parquet(f"{pattern}/*.parquet"), _corpus_name(path))
     elif filesystem.first_name_matching(spark, path, "*/*.parquet"):
-        rows = _with_origin(reader.parquet(f"{pattern}/*/*.parquet"), _corpus_name(path), in_split_folders=True)
+        rows = _with_origin(reader.parquet(f"{pattern}/*/*.parquet"), _corpus_name(path), _SPLIT_FOLDER)
     else:
         raise FileNotFoundError(f"No Parquet file in {path}")
     rows = rename(rows, new_names or {})

@@ -2,7 +2,7 @@
 
 Rows arrive up to weeks late and in any order, and a watermark would silently drop such rows, so none
 is set by default. The aggregations' state grows only with speakers or hours. The two jobs that must
-remember every id should run with Spark's RocksDB state store.
+remember every id keep their state in RocksDB, off the heap, unless the session names another store.
 """
 
 from pyspark.sql import DataFrame
@@ -16,8 +16,14 @@ from vocalog.operators.request_log import hourly_health
 from vocalog.operators.speakers import first_given, pitch_label
 from vocalog.operators.statistics import measure_statistics
 from vocalog.operators.tagging import keyword, label_measures
+from vocalog.session import setting
 from vocalog.streaming.tables import AppendTable, KeyedTable, run_streams
 
+_STATE_ON_DISK = (
+    "spark.sql.streaming.stateStore.providerClass",
+    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+)
+
 
 def tag_utterances(rows: DataFrame, scheme: Scheme, output: str, every: str | None = None) -> DataFrame:
     """Append complete rows, tagged with saved edges, to `tagged` and the others to `dropped`."""
@@ -96,7 +102,8 @@ def pair_with_scores(
         .drop("scored_id", "received_at", "scored_at")
     )
     pairs = AppendTable(paired, f"{output}/pairs")
-    run_streams([pairs], every)
+    with setting(clips.sparkSession, *_STATE_ON_DISK):
+        run_streams([pairs], every)
     return pairs.read()
 
 
@@ -137,5 +144,6 @@ def ingest_recordings(files: DataFrame, output: str, folder: str = "waves/", eve
 def watch_generation(log: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep a description run's `health` per hour and backend."""
     health = KeyedTable(hourly_health(log), f"{output}/health", ["hour_start", "backend"])
-    run_streams([health], every)
+    with setting(log.sparkSession, *_STATE_ON_DISK):
+        run_streams([health], every)
     return health.read()
