@@ -1,7 +1,6 @@
 """The command line, from loose files to a described corpus. All recordings and texts are made up."""
 
 import json
-from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
@@ -190,11 +189,11 @@ def test_commands_publish_their_table(spark, command, put, tmp_path, line):
     assert not latest_run(spark, str(tmp_path / "out")).read().isEmpty()
 
 
-def test_showing_and_streaming(spark, command, tmp_path, capsys):
+def test_showing_and_streaming(command, read, capsys):
     command("show --source @/utterances.parquet --columns corpus snr --rows 2")
     command("tag-stream --source @/utterances.parquet --output ~/out")
     assert "snr: double" in capsys.readouterr().out
-    assert ("very clean",) in tuples(spark.read.parquet(str(Path(tmp_path, "out/tagged/data"))), "noise")
+    assert ("very clean",) in tuples(read("out/tagged/data"), "noise")
 
 
 @pytest.mark.parametrize("line", ["describe --source x", "describe --settings ~/job.json", "nothing"])

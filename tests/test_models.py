@@ -122,7 +122,7 @@ def test_speech_detector(spark, tables, output):
     (seconds,) = latest_run(spark, output).read().agg(F.sum("speech_duration")).first()
     assert seconds == pytest.approx(slices.predicted_speech.sum() / 50)
 
-    unlabelled = activity.slice_features(payloads_for_models(clips, store))
+    unlabelled = activity.slice_features(activity.measure_slices(payloads_for_models(clips, store)))
     detected = activity.detect_speech(unlabelled, learn.load_model(spark, output))
     assert detected.where("predicted_speech").count() == pytest.approx(slices.predicted_speech.sum(), rel=0.05)
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, settings, tuples
-from vocalog.operators import joins, layout, quantiles, ranking
+from vocalog.operators import frames, joins, layout, quantiles, ranking
 from vocalog.queries import annotation, cleaning, recordings
 
 
@@ -80,6 +80,18 @@ def test_exact_quantiles_with_ties_tight_clusters_and_huge_values(spark):
         assert [edge for measure, _, edge, _ in edges if measure == name] == pytest.approx(expected, rel=1e-13)
 
 
+def test_a_clip_with_very_many_segments_is_never_gathered(spark):
+    segments = spark.range(20_000).selectExpr(
+        "1L AS clip_id", "int(id) AS seg_no", "double(id div 2) AS seg_start", "id div 2 + 0.5D AS seg_end"
+    )
+    durations = frame(spark, "clip_id long, duration double", [(1, 10.25)])
+    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert tuples(frames.coverage(durations, segments)) == [(1, 20_000, 10_000, 5000, 10.25, 5)]
+    (speech,) = frames.speech_per_clip(segments, lambda seconds: F.floor(seconds * 10), max_frames=13).collect()
+    assert speech.speech_duration == 10_000
+    assert [tuple(one) for one in speech.stretches] == [(0, 5), (10, 13)]
+
+
 def test_only_scattered_shards_are_shuffled_before_writing(spark):
     rows = spark.range(0, 80_000, 1, 2 * spark.sparkContext.defaultParallelism + 8)
     together, scattered = rows.selectExpr("id div 100 AS shard"), rows.selectExpr("id % 800 AS shard")

@@ -54,17 +54,8 @@ def array_sample_deviation(values: Column, mean: Column) -> Column:
     return F.when(F.array_size(values) > 1, F.sqrt(squares / (F.array_size(values) - 1)))
 
 
-def frames_in_stretches(frames: Column, stretches: Column) -> Column:
-    """The noise frames that fall into sorted, disjoint stretches of time."""
-
-    def frame_at(seconds: Column) -> Column:
-        return F.floor(F.least(seconds * NOISE_FRAMES_PER_SECOND, F.array_size(frames))).cast("int")
-
-    def cut(stretch: Column) -> Column:
-        first = frame_at(stretch["start"])
-        return F.slice(frames, first + 1, frame_at(stretch["end"]) - first)
-
-    return F.when(frames.isNotNull(), F.flatten(F.transform(stretches, cut)))
+def noise_frame_at(seconds: Column) -> Column:
+    return F.floor(seconds * NOISE_FRAMES_PER_SECOND)
 
 
 def scored_frames(values: Column, partner: Column) -> Column:

@@ -1,4 +1,4 @@
-"""Arrays of time stretches, each a struct of `start` and `end` in seconds with the end excluded."""
+"""Arrays of stretches, each a struct of `start` and `end` with the end excluded."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -19,17 +19,10 @@ def merge(starts: Column, ends: Column) -> Column:
     return F.zip_with(opening, closing, stretch)
 
 
-def total_length(stretches: Column, until: Column | None = None) -> Column:
-    """The summed length of the stretches, optionally only up to a point in time; 0 for null."""
+def covers(stretches: Column, point: Column) -> Column:
+    return F.exists(stretches, lambda one: (one["start"] <= point) & (point < one["end"])).eqNullSafe(True)
 
-    def length(one: Column) -> Column:
-        if until is None:
-            return one["end"] - one["start"]
-        return F.least(one["end"], until) - F.least(one["start"], until)
 
-    return F.coalesce(F.aggregate(stretches, F.lit(0.0), lambda so_far, one: so_far + length(one)), F.lit(0.0))
-
-
-def covers(stretches: Column, seconds: Column) -> Column:
-    inside = F.exists(stretches, lambda one: (one["start"] <= seconds) & (seconds < one["end"]))
-    return F.coalesce(inside, F.lit(False))
+def cut_out(frames: Column, stretches: Column) -> Column:
+    """The elements of an array whose positions fall into disjoint stretches."""
+    return F.flatten(F.transform(stretches, lambda one: F.slice(frames, one["start"] + 1, one["end"] - one["start"])))

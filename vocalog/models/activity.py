@@ -1,7 +1,7 @@
 """A light speech detector for 20 ms slices, learned from a large detector's segments."""
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vocalog.functions.signal import decibels
@@ -15,7 +15,7 @@ SLICES_PER_SECOND = 50
 FEATURES = ("level", "below_peak", "above_floor", "previous_level", "next_level", "crossings")
 
 
-def _measure_slices(sound: Sound) -> dict:
+def _measure(sound: Sound) -> dict:
     samples, rate = sound
     borders = np.arange(len(samples) * SLICES_PER_SECOND // rate + 1) * rate // SLICES_PER_SECOND
 
@@ -26,18 +26,29 @@ def _measure_slices(sound: Sound) -> dict:
     return {"levels": decibels(slice_means(samples**2).clip(0)), "crossing_rates": slice_means(crossings)}
 
 
-def slice_features(clips: DataFrame, segments: DataFrame | None = None) -> DataFrame:
-    """One row per slice of clips with a `payload`; given segments, with the label `in_segment` too."""
-    measured = map_audio(
+def measure_slices(clips: DataFrame) -> DataFrame:
+    """For clips with a `payload`: the `levels` and `crossing_rates` of their slices."""
+    return map_audio(
         clips.select("clip_id", "payload"),
-        lambda sounds: [_measure_slices(sound) for sound in sounds],
+        lambda sounds: [_measure(sound) for sound in sounds],
         "levels array<double>, crossing_rates array<double>",
     )
+
+
+def _first_slice_from(seconds: Column) -> Column:
+    """The first slice whose middle does not lie before a point in time."""
+    nearest = F.rint(seconds * SLICES_PER_SECOND - 0.5)
+    return nearest + ((nearest + 0.5) / SLICES_PER_SECOND < seconds).cast("int")
+
+
+def slice_features(measured: DataFrame, segments: DataFrame | None = None) -> DataFrame:
+    """One row per measured slice with the `FEATURES`; given segments, with the label `in_segment` too."""
     level, number = F.col("level"), F.col("slice_no")
     labels = []
     if segments is not None:
-        measured = measured.join(speech_per_clip(segments).select("clip_id", "stretches"), "clip_id", "left")
-        labels = [covers(F.col("stretches"), (number + 0.5) / SLICES_PER_SECOND).alias("in_segment")]
+        (longest,) = measured.agg(F.max(F.array_size("levels"))).first()
+        measured = measured.join(speech_per_clip(segments, _first_slice_from, longest or 0), "clip_id", "left")
+        labels = [covers(F.col("stretches"), number).alias("in_segment")]
     ranged = measured.withColumns({"peak": F.array_max("levels"), "floor": F.array_min("levels")})
     return ranged.select("*", F.posexplode("levels").alias("slice_no", "level")).select(
         "clip_id",

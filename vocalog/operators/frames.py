@@ -3,7 +3,7 @@
 Scorers may deliver a row more than once; every operator here counts such copies once.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 from operator import and_
 
@@ -11,54 +11,63 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vocalog.functions import contours, stretches
-from vocalog.functions.numbers import quotient
+from vocalog.operators.joins import lookup_join, measured
+from vocalog.operators.ranking import with_running
 
 STEMS = 4
 VOICE_STEM = 3
 CHANNELS = 2
-_SEGMENTS_PER_BLOCK = 4096
 
 
-def speech_per_clip(segments: DataFrame) -> DataFrame:
-    """Per clip: `n_segments`, their summed length as `speech_duration`, and their union as `stretches`.
+def _distinct_segments(segments: DataFrame) -> DataFrame:
+    return segments.select("clip_id", "seg_no", "seg_start", "seg_end").distinct()
 
-    Segments are first merged in blocks of bounded size, so a clip with very many of them reaches its
-    final task as a few disjoint stretches.
+
+def speech_per_clip(segments: DataFrame, frame_at: Callable[[Column], Column], max_frames: int) -> DataFrame:
+    """Per clip: the segments' summed length as `speech_duration`, and the frames they cover as `stretches`.
+
+    Segments that start in the same frame are combined first, and frames end at `max_frames`, the length
+    of the longest track. So a clip's list is never longer than a track, however many segments it has.
     """
-    block = quotient(F.col("seg_no"), _SEGMENTS_PER_BLOCK)
-    segment = F.struct("seg_no", F.col("seg_start").alias("start"), F.col("seg_end").alias("end"))
-    merged = stretches.merge(F.col("starts"), F.col("ends")).alias("stretches")
-    blocks = (
-        segments.groupBy("clip_id", block)
-        .agg(F.sort_array(F.collect_set(segment)).alias("segments"))
-        .select(
-            "clip_id",
-            F.array_size("segments").alias("n_segments"),
-            stretches.total_length(F.col("segments")).alias("speech_duration"),
-            F.sort_array("segments.start").alias("starts"),
-            F.sort_array("segments.end").alias("ends"),
+    start, end = (F.least(frame_at(F.col(name)), F.lit(max_frames)).cast("int") for name in ("seg_start", "seg_end"))
+    clips = (
+        _distinct_segments(segments)
+        .groupBy("clip_id", start.alias("start"))
+        .agg(F.max(end).alias("end"), F.sum(F.col("seg_end") - F.col("seg_start")).alias("seconds"))
+        .groupBy("clip_id")
+        .agg(
+            F.sum("seconds").alias("speech_duration"),
+            F.sort_array(F.collect_list("start")).alias("starts"),
+            F.sort_array(F.collect_list("end")).alias("ends"),
         )
-        .select("clip_id", "n_segments", "speech_duration", merged)
     )
-    clips = blocks.groupBy("clip_id").agg(
-        F.sum("n_segments").alias("n_segments"),
-        F.sum("speech_duration").alias("speech_duration"),
-        F.sort_array(F.flatten(F.collect_list("stretches.start"))).alias("starts"),
-        F.sort_array(F.flatten(F.collect_list("stretches.end"))).alias("ends"),
-    )
-    return clips.select("clip_id", "n_segments", "speech_duration", merged)
+    merged = stretches.merge(F.col("starts"), F.col("ends"))
+    return clips.select("clip_id", "speech_duration", merged.alias("stretches"))
 
 
 def coverage(durations: DataFrame, segments: DataFrame) -> DataFrame:
-    """Compare detected speech with each clip's `duration`: how much is covered, and how much is silent."""
-    duration, union = F.col("duration"), F.col("stretches")
-    silence = F.greatest(duration - stretches.total_length(union, until=duration), F.lit(0.0))
-    return durations.join(speech_per_clip(segments), "clip_id", "left").select(
+    """Compare detected speech with each clip's `duration`: how much is covered, and how much is silent.
+
+    In the order of their starts, each segment adds to the union only what lies beyond all earlier ends.
+    """
+    clips = measured(durations.select("clip_id", F.col("duration").alias("audio_duration")))
+    start, end, duration = F.col("seg_start"), F.col("seg_end"), F.col("audio_duration")
+    ordered = with_running(_distinct_segments(segments), ["clip_id"], ["seg_start", "seg_no"], F.max, F.greatest, end)
+
+    def newly_covered(until: Column) -> Column:
+        return F.sum(F.greatest(until - F.greatest(start, "before"), F.lit(0.0)))
+
+    sums = lookup_join(ordered, clips, ["clip_id"], "inner", spread_by="seg_no").groupBy("clip_id").agg(
+        F.count("*").alias("n_segments"),
+        F.sum(end - start).alias("speech_duration"),
+        newly_covered(end).alias("covered_duration"),
+        newly_covered(F.least(end, duration)).alias("covered_audio"),
+    )
+    silence = F.greatest(duration - F.zeroifnull("covered_audio"), F.lit(0.0))
+    return clips.rows.join(sums, "clip_id", "left").select(
         "clip_id",
-        F.coalesce("n_segments", F.lit(0)).alias("n_segments"),
-        F.coalesce("speech_duration", F.lit(0.0)).alias("speech_duration"),
-        stretches.total_length(union).alias("covered_duration"),
-        duration.alias("audio_duration"),
+        *(F.zeroifnull(name).alias(name) for name in ("n_segments", "speech_duration", "covered_duration")),
+        duration,
         F.when(duration.isNotNull(), silence).alias("silence_duration"),
     )
 
@@ -95,11 +104,12 @@ def clip_measures(tracks: DataFrame, segments: DataFrame, with_quality: bool = T
         .withColumn("utterance_pitch_std", contours.array_sample_deviation(contour, mean))
     )
     scored = distinct_tracks(summarised, ["utterance_pitch_mean", "utterance_pitch_std", "snr", "c50", *scores])
+    (longest,) = tracks.agg(F.max(F.array_size(F.coalesce("snr", "c50")))).first()
     snr, c50 = F.col("speech_snr"), F.col("speech_c50")
     return (
-        scored.join(speech_per_clip(segments), "clip_id", "full")
-        .withColumn("speech_snr", contours.frames_in_stretches(F.col("snr"), F.col("stretches")))
-        .withColumn("speech_c50", contours.frames_in_stretches(F.col("c50"), F.col("stretches")))
+        scored.join(speech_per_clip(segments, contours.noise_frame_at, longest or 0), "clip_id", "full")
+        .withColumn("speech_snr", stretches.cut_out(F.col("snr"), F.col("stretches")))
+        .withColumn("speech_c50", stretches.cut_out(F.col("c50"), F.col("stretches")))
         .select(
             "clip_id",
             "utterance_pitch_mean",

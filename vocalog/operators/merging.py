@@ -5,8 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vocalog.operators.columns import require_columns, to_front
-from vocalog.operators.joins import lookup_join
+from vocalog.operators.columns import require_columns, to_front, union
+from vocalog.operators.joins import lookup_join, salted_join
 from vocalog.session import materialize
 
 POSITION = ["shard", "row_no"]
@@ -55,17 +55,15 @@ def compare_shards(first: DataFrame, second: DataFrame) -> DataFrame:
     return materialize(first.select("shard").distinct().join(others, "shard", "left").fillna({"shared": False}))
 
 
-def attach_by_position(first: DataFrame, second: DataFrame, column: str, shards: DataFrame) -> DataFrame:
+def attach_by_position(first: DataFrame, second: DataFrame, column: str, spread_by: str = "row_no") -> DataFrame:
     """Put a column of the first table in front of the second, matching rows by shard and position.
 
-    Only the given shards take part. Where one side of a shard is longer, the other's columns are null.
+    A row without a partner stays, with nulls for the other side. If positions can repeat in the second
+    table, name a column that tells such rows apart in `spread_by`.
     """
-
-    def chosen(rows: DataFrame) -> DataFrame:
-        return lookup_join(rows, shards.select("shard"), ["shard"], "left_semi", spread_by="row_no")
-
-    joined = chosen(second.drop(column)).join(chosen(first.select(*POSITION, column)), POSITION, "full")
-    return to_front(joined, column)
+    names = first.select(*POSITION, column)
+    surplus = names.join(second.select(*POSITION).distinct(), POSITION, "left_anti")
+    return to_front(union([salted_join(second.drop(column), names, POSITION, spread_by=spread_by), surplus]), column)
 
 
 def _version() -> Column:

@@ -1,6 +1,6 @@
 """Order within groups, without ever sorting a whole group in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,12 +8,19 @@ from pyspark.sql import functions as F
 from vocalog.session import materialize
 
 
-def with_running_total(rows: DataFrame, by: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
-    """Add `weight_before`, the weight of the group's earlier rows, and `group_weight`.
+def with_running(
+    rows: DataFrame,
+    by: Sequence[str],
+    order: Sequence[str],
+    aggregate: Callable[[Column], Column],
+    combine: Callable[[Column, Column], Column],
+    value: Column,
+) -> DataFrame:
+    """Add the aggregate of a value over the group's rows `before` this one, and over the whole group as `overall`.
 
     The rows are cut into ranges of similar size, so a large group spans many of them. Each range is
-    summed on its own and then shifted by the totals of the ranges before it. Range borders come from
-    a sample, so the assignment is materialized before anything relies on it.
+    aggregated on its own and then combined with the ranges before it; either part may be null. Range
+    borders come from a sample, so the assignment is materialized before anything relies on it.
     """
     ranged = materialize(
         rows.repartitionByRange(*by, *order).withColumn(
@@ -21,21 +28,22 @@ def with_running_total(rows: DataFrame, by: Sequence[str], order: Sequence[str],
         )
     )
     group = Window.partitionBy(*(F.col("_range")[key] for key in by))
+    earlier_ranges = group.orderBy("_range._number").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_rows = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    of_ranges = aggregate(F.col("_part"))
     offsets = (
         ranged.groupBy("_range")
-        .agg(F.sum(weight).alias("_weight"))
-        .select(
-            "_range",
-            (F.sum("_weight").over(group.orderBy("_range._number")) - F.col("_weight")).alias("_offset"),
-            F.sum("_weight").over(group).alias("group_weight"),
-        )
-    )
-    so_far = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    return (
-        ranged.join(offsets, "_range")
-        .withColumn("weight_before", F.col("_offset") + F.sum(weight).over(so_far) - weight)
-        .drop("_range", "_offset")
+        .agg(aggregate(value).alias("_part"))
+        .select("_range", of_ranges.over(earlier_ranges).alias("_offset"), of_ranges.over(group).alias("overall"))
     )
+    before = combine(F.col("_offset"), aggregate(value).over(earlier_rows))
+    return ranged.join(offsets, "_range").withColumn("before", before).drop("_range", "_offset")
+
+
+def with_running_total(rows: DataFrame, by: Sequence[str], order: Sequence[str], weight: Column) -> DataFrame:
+    """Add `weight_before`, the weight of the group's earlier rows, and `group_weight`."""
+    summed = with_running(rows, by, order, F.sum, lambda a, b: F.zeroifnull(a) + F.zeroifnull(b), weight)
+    return summed.withColumnsRenamed({"before": "weight_before", "overall": "group_weight"})
 
 
 def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:

@@ -76,12 +76,10 @@ def keyword_audit(log: DataFrame) -> DataFrame:
     )
 
 
-def hourly_health(log: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
-    """Requests, retries, failures and latency per hour and backend. Works on streams too."""
+def hourly_health(requests: DataFrame, max_attempts: int = MAX_ATTEMPTS) -> DataFrame:
+    """Requests, retries, failures and latency per hour and backend, for a log or stream without copies."""
     ok, attempt = F.col("status") == "ok", F.col("attempt")
-    requests = log.select("request_id", "sent_at", "backend", "status", "attempt", "latency_ms")
-    hourly = requests.dropDuplicates(["request_id"]).groupBy(F.window("sent_at", "1 hour"), "backend")
-    figures = hourly.agg(
+    figures = requests.groupBy(F.window("sent_at", "1 hour"), "backend").agg(
         F.count("*").alias("n_requests"),
         F.count_if(ok).alias("n_ok"),
         F.count_if(attempt > 1).alias("n_retries"),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocalog.operators import merging, side_files
-from vocalog.operators.joins import lookup_join
+from vocalog.operators.joins import lookup_join, measured
 from vocalog.operators.layout import gathered, gathered_if_scattered
 from vocalog.operators.shard_names import plan_renames
 from vocalog.plans.strict import fail_on_any
@@ -18,20 +18,25 @@ _WEEK_SECONDS = 7 * 24 * 3600
 _FIRST_MONDAY = 4 * 24 * 3600
 
 
-def attach_file_names(first: DataFrame, second: DataFrame, output: str, column: str = "file_name") -> DataFrame:
+def attach_file_names(
+    first: DataFrame, second: DataFrame, output: str, column: str = "file_name", spread_by: str = "row_no"
+) -> DataFrame:
     """Copy a column into the shards of the second table by row position. Reports `absent_shards`.
 
     `output` may be the second table's folder: its shards without a partner are then still there, with
     a null in the new column. Returns the shards that were matched.
     """
     shards = merging.compare_shards(first, second)
-    shared = shards.where("shared").select("shard")
-    attached = merging.attach_by_position(first, second, column, shared)
-    unmatched = lookup_join(second, shared, ["shard"], "left_anti", spread_by="row_no")
+    shared = measured(shards.where("shared").select("shard"))
+
+    def in_shared_shards(rows: DataFrame) -> DataFrame:
+        return lookup_join(rows, shared, ["shard"], "left_semi", spread_by="row_no")
+
+    attached = merging.attach_by_position(in_shared_shards(first), second, column, spread_by)
     with new_run(first.sparkSession, output) as run:
-        run.write(gathered(attached.unionByName(unmatched, allowMissingColumns=True), ["shard"]), by=["shard"])
+        run.write(gathered(attached, ["shard"]), by=["shard"])
         run.write_report("absent_shards", shards.where("NOT shared").select("shard"))
-    return attached
+    return in_shared_shards(run.read())
 
 
 def merge_with_metadata(

@@ -76,7 +76,8 @@ def learn_pesq(rows: DataFrame, output: str) -> DataFrame:
 
 def learn_speech_detector(clips: DataFrame, store: DataFrame, segments: DataFrame, output: str) -> DataFrame:
     """Predict speech for every 20 ms of audio. The run's table holds each clip's speech duration."""
-    slices = stage(activity.slice_features(payloads_for_models(clips, store), segments))
+    measured = materialize(activity.measure_slices(payloads_for_models(clips, store)))
+    slices = stage(activity.slice_features(measured, segments))
     model = activity.fit_detector(slices)
     predictions = activity.detect_speech(slices, model, held_out=True)
     with new_run(clips.sparkSession, output) as run:

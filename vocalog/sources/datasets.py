@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from vocalog.operators.columns import rename, split_names
 from vocalog.operators.joins import lookup_join
 from vocalog.operators.ranking import with_position, with_running_total
-from vocalog.session import materialize, small_table
+from vocalog.session import materialize, setting, small_table
 from vocalog.sources import filesystem
 from vocalog.sources.filesystem import open_in_task
 from vocalog.sources.outputs import latest_run
@@ -41,6 +41,12 @@ def _with_origin(rows: DataFrame, corpus: str, subfolders: str = "") -> DataFram
     return placed.withColumnRenamed("si-sdr", "si_sdr")
 
 
+def _read_files(spark: SparkSession, *patterns: str) -> DataFrame:
+    """Shards may differ in their columns. The setting spares Spark a futile, noisy search for a stream's log."""
+    with setting(spark, "spark.sql.streaming.fileStreamSink.ignoreMetadata", "true"):
+        return spark.read.option("mergeSchema", True).parquet(*patterns)
+
+
 def _corpus_name(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet")
 
@@ -75,15 +81,18 @@ def read_dataset(
     Fails if there is no Parquet file, or if one cannot be read. `splits` selects splits by name, and
     `new_names` brings the corpus's own column names to those that the jobs expect.
     """
-    reader, pattern = spark.read.option("mergeSchema", True), filesystem.literal_pattern(path)
+    pattern, corpus = filesystem.literal_pattern(path), _corpus_name(path)
     if filesystem.is_file(spark, path):
-        rows = _with_origin(reader.parquet(pattern), _corpus_name(path))
+        rows = _with_origin(_read_files(spark, pattern), corpus)
     elif run := latest_run(spark, path):
-        rows = _with_origin(run.read(), _corpus_name(path), _PARTITION_FOLDERS)
-    elif filesystem.first_name_matching(spark, path, "*.parquet"):
-        rows = _with_origin(reader.parquet(f"{pattern}/*.parquet"), _corpus_name(path))
-    elif filesystem.first_name_matching(spark, path, "*/*.parquet"):
-        rows = _with_origin(reader.parquet(f"{pattern}/*/*.parquet"), _corpus_name(path), _SPLIT_FOLDER)
+        rows = _with_origin(run.read(), corpus, _PARTITION_FOLDERS)
+    elif filesystem.exists(spark, f"{path}/_spark_metadata"):
+        # A stream wrote this folder, and only its log tells which files count.
+        rows = _with_origin(spark.read.parquet(path), corpus, _PARTITION_FOLDERS)
+    elif filesystem.any_matching(spark, path, "*.parquet"):
+        rows = _with_origin(_read_files(spark, f"{pattern}/*.parquet"), corpus)
+    elif filesystem.any_matching(spark, path, "*/*.parquet"):
+        rows = _with_origin(_read_files(spark, f"{pattern}/*/*.parquet"), corpus, _SPLIT_FOLDER)
     else:
         raise FileNotFoundError(f"No Parquet file in {path}")
     rows = rename(rows, new_names or {})
@@ -130,5 +139,5 @@ def read_readable_shards(spark: SparkSession, folder: str, row_id: str) -> tuple
     patterns = [filesystem.literal_pattern(row.path) for row in readable.toLocalIterator()]
     if not patterns:
         raise FileNotFoundError(f"No readable Parquet file in {folder}")
-    rows = _with_origin(spark.read.option("mergeSchema", True).parquet(*patterns), _corpus_name(folder))
+    rows = _with_origin(_read_files(spark, *patterns), _corpus_name(folder))
     return with_row_id(rows, row_id), unreadable

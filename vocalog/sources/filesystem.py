@@ -43,9 +43,8 @@ def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in _matches(spark, folder, pattern))
 
 
-def first_name_matching(spark: SparkSession, folder: str, pattern: str) -> str | None:
-    found = _matches(spark, folder, pattern)
-    return found[0].getPath().getName() if len(found) else None
+def any_matching(spark: SparkSession, folder: str, pattern: str) -> bool:
+    return len(_matches(spark, folder, pattern)) > 0
 
 
 def create_marker(spark: SparkSession, path: str) -> bool:

@@ -17,7 +17,7 @@ from vocalog.operators.speakers import first_given, pitch_label
 from vocalog.operators.statistics import measure_statistics
 from vocalog.operators.tagging import keyword, label_measures
 from vocalog.session import setting
-from vocalog.streaming.tables import AppendTable, KeyedTable, run_streams
+from vocalog.streaming.tables import AppendTable, KeyedTable, run_streams, without_copies
 
 _STATE_ON_DISK = (
     "spark.sql.streaming.stateStore.providerClass",
@@ -95,7 +95,7 @@ def pair_with_scores(
     in_time = F.expr(f"scored_at >= received_at AND scored_at <= received_at + INTERVAL {max_wait_hours + 1} HOURS")
     wait = F.unix_micros("scored_at") - F.unix_micros("received_at")
     paired = (
-        clips.join(scores.dropDuplicates(["scored_id", "scored_at"]), F.expr("clip_id = scored_id") & in_time)
+        clips.join(without_copies(scores, ["scored_id", "scored_at"]), F.expr("clip_id = scored_id") & in_time)
         # Intervals follow the session's clock changes, so the exact limit is applied to instants.
         .where(wait <= max_wait_hours * 3600 * 10**6)
         .withColumn("wait_seconds", quotient(wait, 10**6))
@@ -143,7 +143,9 @@ def ingest_recordings(files: DataFrame, output: str, folder: str = "waves/", eve
 
 def watch_generation(log: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep a description run's `health` per hour and backend."""
-    health = KeyedTable(hourly_health(log), f"{output}/health", ["hour_start", "backend"])
+    needed = log.select("request_id", "sent_at", "backend", "status", "attempt", "latency_ms")
+    figures = hourly_health(without_copies(needed, ["request_id"]))
+    health = KeyedTable(figures, f"{output}/health", ["hour_start", "backend"])
     with setting(log.sparkSession, *_STATE_ON_DISK):
         run_streams([health], every)
     return health.read()

@@ -1,8 +1,9 @@
 """Streams from files into tables. Each table keeps its stream's progress, so a restart goes on from it."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -26,6 +27,20 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     return reader.parquet(pattern)
 
 
+def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Let each row through once, however far apart its copies arrive.
+
+    Unlike a batch job, a stream shuffles every copy to the task that remembers its key. So copies that
+    lie together are dropped before the shuffle.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield from pa.table(batch).group_by(batch.column_names, use_threads=False).aggregate([]).to_batches()
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates(list(key))
+
+
 @dataclass(frozen=True)
 class AppendTable:
     """A table that takes every row of a stream exactly once."""
