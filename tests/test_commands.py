@@ -189,11 +189,28 @@ def test_commands_publish_their_table(spark, command, put, tmp_path, line):
     assert not latest_run(spark, str(tmp_path / "out")).read().isEmpty()
 
 
-def test_showing_and_streaming(command, read, capsys):
+def test_showing(command, capsys):
     command("show --source @/utterances.parquet --columns corpus snr --rows 2")
-    command("tag-stream --source @/utterances.parquet --output ~/out")
     assert "snr: double" in capsys.readouterr().out
-    assert ("very clean",) in tuples(read("out/tagged/data"), "noise")
+
+
+@pytest.mark.parametrize(
+    ("line", "table", "column"),
+    [
+        ("watch-tags --source @/utterances.parquet", "tagged", "noise"),
+        ("watch-noise --source @/utterances.parquet", "counts", "n_rows"),
+        ("watch-pitch --source @/utterances.parquet", "speakers", "pitch"),
+        ("watch-measures --source @/utterances.parquet", "statistics", "std"),
+        ("watch-scores --clips @/clips.parquet --scores @/clip_tracks.parquet", "pairs", "wait_seconds"),
+        ("watch-recordings --waves ~/waves", "totals", "seconds"),
+        ("watch-generation --log @/llm_replies.parquet", "health", "n_retries"),
+    ],
+)
+def test_the_tables_of_streams_can_be_read_as_sources(command, read, put, line, table, column):
+    put("waves/7/a.wav", recording(100))
+    command(f"{line} --output ~/out")
+    rows = read(f"out/{table}/data")
+    assert "batch_id" not in rows.columns and not rows.dropna(subset=column).isEmpty()
 
 
 @pytest.mark.parametrize("line", ["describe --source x", "describe --settings ~/job.json", "nothing"])

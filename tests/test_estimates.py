@@ -1,5 +1,7 @@
 """Iterative and approximate statistics, against brute force in numpy."""
 
+from dataclasses import replace
+
 import numpy as np
 import pandas as pd
 import pytest
@@ -7,7 +9,7 @@ import pytest
 from tests.comparison import close
 from tests.helpers import frame, tuples
 from vocalog import vocabulary
-from vocalog.measures import ROW_COLUMNS
+from vocalog.measures import NOISE, ROW_COLUMNS
 from vocalog.operators import refinement
 from vocalog.plans import tag
 from vocalog.queries import statistics, tagging
@@ -45,6 +47,13 @@ def test_clipping_until_stable(spark, folder, rows):
     assert_rows(tagging.sigma_clip_until_stable(spark, folder), expected)
 
 
+def test_a_clipped_value_never_returns(spark, shuffle_joins):
+    values = [5.0, 6.0, 8.0, 9.0, 21.0, 25.0, 29.0, 29.0]
+    rows = frame(spark, "utt_id long, corpus string, snr double", [(i, "a", value) for i, value in enumerate(values)])
+    clipped = refinement.clip_until_stable(rows, [replace(NOISE, tolerance=1.1)], ["corpus"])
+    assert tuples(clipped, "n_rounds", "n_kept", "low", "high") == [(4, 2, 8.0, 9.0)]
+
+
 def test_edges_by_centres(spark, folder, rows):
     expected = []
     for measure, n in {"c50": 5, "utterance_pitch_std": 5, "si_sdr": 6, "pesq": 6}.items():

@@ -101,3 +101,7 @@ def test_on_odd_rows_without_broadcasts(spark, odd, shuffle_joins, query):
     expected = run_sql(odd, STATEMENTS[query])
     assert len(expected) > 0
     assert_same(query(spark, odd), expected)
+
+
+def test_odd_texts_with_a_broadcast_lexicon(spark, odd):
+    assert_same(annotation.phonemize_transcripts(spark, odd), run_sql(odd, annotation_sql.PHONEMIZED_TRANSCRIPTS))

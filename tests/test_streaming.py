@@ -1,5 +1,7 @@
 """Streams that get their files in many batches, out of order, and with a stop in between."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -12,6 +14,7 @@ from tests.helpers import tuples, wav_bytes
 from vocalog.queries import streams_sql
 from vocalog.sources import schemas
 from vocalog.sources.files import read_audio_files
+from vocalog.sources.outputs import read_changes
 from vocalog.sources.tables import read_settings, read_table
 from vocalog.streaming import jobs
 from vocalog.streaming.tables import AppendTable, KeyedTable, read_stream, run_streams
@@ -33,7 +36,8 @@ def deliver(spark, odd, tmp_path):
         rows, inbox = pq.read_table(f"{odd}/{name}.parquet"), tmp_path / name
         inbox.mkdir(exist_ok=True)
         for third in thirds:
-            pq.write_table(rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3], inbox / f"{third}.parquet")
+            pq.write_table(rows[len(rows) * third // 3 : len(rows) * (third + 1) // 3], inbox / ".draft")
+            (inbox / ".draft").rename(inbox / f"{third}.parquet")
         return read_stream(spark, str(inbox), SCHEMAS[name], files_per_batch=1)
 
     return put
@@ -111,3 +115,27 @@ def test_recordings_can_come_from_a_real_folder(spark, tmp_path, output):
     assert tuples(totals.drop("last_modified")) == [("07", 1, 1, 0.5)]
     stored = spark.read.parquet(f"{output}/recordings/data")
     assert tuples(stored, "status", "audio.path") == [("readable", "07/a.wav"), ("unreadable", "07/b.wav")]
+
+
+def test_a_running_job_picks_up_files_that_arrive_later(spark, deliver, odd, output):
+    expected = run_sql(odd, streams_sql.SPEAKER_TOTALS)
+    n_files = sum(row["n_readable"] + row["n_unreadable"] for row in expected.to_pylist())
+
+    def wait_until_counted(at_least):
+        for _ in range(240):
+            if any(Path(output, "totals", "data").glob("part-*")):
+                totals = read_changes(spark, f"{output}/totals/data").collect()
+                if sum(row.n_readable + row.n_unreadable for row in totals) >= at_least:
+                    return
+            time.sleep(0.5)
+
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(jobs.ingest_recordings, deliver("audio_files", 2), output, every="1 second")
+        try:
+            wait_until_counted(1)
+            deliver("audio_files", 0, 1)
+            wait_until_counted(n_files)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert_same(job.result(), expected)

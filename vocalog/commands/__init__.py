@@ -1,6 +1,6 @@
 """The jobs as commands: they take paths and plain values, read the inputs, and run a plan."""
 
-from vocalog.commands import cleaning, combining, describing, inspecting, recordings, tagging
+from vocalog.commands import cleaning, combining, describing, inspecting, recordings, tagging, watching
 
 COMMANDS = (
     recordings.build_speaker_tables,
@@ -23,7 +23,6 @@ COMMANDS = (
     combining.upsert,
     tagging.tag,
     tagging.tag_shards,
-    tagging.tag_stream,
     tagging.fit_edges,
     tagging.retag,
     tagging.relabel_word_rate,
@@ -33,6 +32,13 @@ COMMANDS = (
     describing.write_prompts,
     describing.collect_answers,
     describing.resume,
+    watching.watch_tags,
+    watching.watch_noise,
+    watching.watch_pitch,
+    watching.watch_measures,
+    watching.watch_scores,
+    watching.watch_recordings,
+    watching.watch_generation,
     inspecting.show,
     inspecting.count_rows,
     inspecting.count_values,

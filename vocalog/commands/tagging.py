@@ -11,10 +11,7 @@ from pyspark.sql import SparkSession
 from vocalog.commands.inputs import load_listing, load_scheme
 from vocalog.plans import annotate
 from vocalog.plans import tag as plans
-from vocalog.sources import schemas
 from vocalog.sources.datasets import read_dataset
-from vocalog.streaming import jobs
-from vocalog.streaming.tables import read_stream
 
 
 def tag(
@@ -54,14 +51,6 @@ def tag_shards(
     job(read_dataset(spark, source, "utt_id", new_names=new_names), scheme, output)
 
 
-def tag_stream(
-    spark: SparkSession, source: str, output: str, labels: str = "v2", edges: str = "v2", every: str | None = None
-) -> None:
-    """Clean and tag the shards that arrive in a folder; with `every` (like '1 minute'), keep watching it."""
-    scheme = load_scheme(spark, labels, edges, pitch=False)
-    jobs.tag_utterances(read_stream(spark, source, schemas.UTTERANCES), scheme, output, every)
-
-
 def fit_edges(
     spark: SparkSession,
     sources: Sequence[str],

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from vocalog.measures import Scheme
 from vocalog.operators.generation import Generation, generate
 from vocalog.operators.joins import lookup_join
-from vocalog.operators.prompts import PromptSettings, chat_messages, prompt_text, verdict, with_keywords
+from vocalog.operators.prompts import PromptSettings, chat_messages, only_fillable, prompt_text, verdict, with_keywords
 
 
 def _with_verdict(keywords: Column, names: list[str], scheme: Scheme) -> Column:
@@ -42,12 +42,8 @@ def describe(
     def keyed(some: DataFrame) -> DataFrame:
         return some.withColumn("prompt", prompt_text(prompts)).withColumn("request_key", key)
 
-    if vary_by:
-        asked = keyed(rows.where(F.isnotnull("keywords")))
-    else:
-        # Filtering on the count keeps Catalyst from copying all keyword expressions into a filter on the rows.
-        distinct = rows.groupBy(*splits, "template", "keywords").agg(F.count("keywords").alias("n")).where("n > 0")
-        asked = keyed(distinct).dropDuplicates(["request_key"])
+    fillable = only_fillable(rows).select(*identity, "template", "keywords")
+    asked = keyed(fillable) if vary_by else keyed(fillable.distinct()).dropDuplicates(["request_key"])
     requests = asked.select(
         *splits,
         "request_key",

@@ -119,6 +119,15 @@ def with_keywords(tagged: DataFrame, settings: PromptSettings) -> DataFrame:
     )
 
 
+def only_fillable(rows: DataFrame) -> DataFrame:
+    """The rows that have `keywords`.
+
+    Catalyst would copy every keyword expression into a filter, and the generated method would grow too long
+    for the JVM to compile. Exploding an array of one element or none does the same several times faster.
+    """
+    return rows.withColumn("keywords", F.explode(F.when(F.isnotnull("keywords"), F.array("keywords"))))
+
+
 def prompt_text(settings: PromptSettings) -> Column:
     """The prompt for `template` and `keywords`. It is put together once, so values are never refilled."""
 
@@ -153,16 +162,12 @@ def verdict(scheme: Scheme, noise: Column, room: Column) -> Column:
 def prompt_counts(tagged: DataFrame, settings: PromptSettings) -> DataFrame:
     """How many rows and speakers share each prompt. Texts are built only after rows have been counted."""
     per_speaker = (
-        with_keywords(tagged, settings)
+        only_fillable(with_keywords(tagged, settings))
         .groupBy("template", "keywords", "speaker_id")
-        .agg(F.count("keywords").alias("n_rows"), F.min("utt_id").alias("first_utt_id"))
+        .agg(F.count("*").alias("n_rows"), F.min("utt_id").alias("first_utt_id"))
     )
-    return (
-        per_speaker.where(F.col("n_rows") > 0)
-        .groupBy("template", prompt_text(settings).alias("prompt"))
-        .agg(
-            F.sum("n_rows").alias("n_rows"),
-            F.count_distinct("speaker_id").alias("n_speakers"),
-            F.min("first_utt_id").alias("first_utt_id"),
-        )
+    return per_speaker.groupBy("template", prompt_text(settings).alias("prompt")).agg(
+        F.sum("n_rows").alias("n_rows"),
+        F.count_distinct("speaker_id").alias("n_speakers"),
+        F.min("first_utt_id").alias("first_utt_id"),
     )

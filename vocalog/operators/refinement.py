@@ -66,7 +66,8 @@ def clip_until_stable(rows: DataFrame, measures: Sequence[Measure], by: Sequence
 
     current, following = F.col("current"), F.col("following")
     carried_out = following["n_kept"] > 0
-    next_figures = figures(F.when(survives(value, current), value)).alias("following")
+    still_there = value.between(current["low"], current["high"])
+    next_figures = figures(F.when(still_there & survives(value, current), value)).alias("following")
     next_state = [
         *keys,
         "n_values",

@@ -12,7 +12,7 @@ from vocalog.operators import checkpoints, request_log
 from vocalog.operators.descriptions import describe
 from vocalog.operators.generation import Generation
 from vocalog.operators.layout import gathered, gathered_if_scattered
-from vocalog.operators.prompts import PromptSettings, chat_messages, with_prompts
+from vocalog.operators.prompts import PromptSettings, chat_messages, only_fillable, prompt_text, with_prompts
 from vocalog.operators.shard_names import with_file_speaker
 from vocalog.sources.outputs import new_run, progress_folder
 
@@ -22,9 +22,8 @@ ROWS_PER_STEP = 32
 def write_prompts(tagged: DataFrame, prompts: PromptSettings, output: str) -> DataFrame:
     """Write each prompt as a chat, for a batch run elsewhere. Returns the rows with their prompts."""
     prompted = with_prompts(tagged, prompts)
-    chats = prompted.where(F.isnotnull("keywords")).select("utt_id", chat_messages(F.col("prompt")).alias("messages"))
     with new_run(tagged.sparkSession, output) as run:
-        run.write(chats)
+        run.write(only_fillable(prompted).select("utt_id", chat_messages(prompt_text(prompts)).alias("messages")))
     return prompted.drop("keywords")
 
 

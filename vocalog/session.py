@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 
 import pyarrow as pa
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Spark's default is a legacy type that other Parquet readers take for a time without a zone.
-PORTABLE_TIMESTAMPS = ("spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+PORTABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 def start_session(name: str = "vocalog") -> SparkSession:
@@ -26,15 +26,15 @@ def start_session(name: str = "vocalog") -> SparkSession:
 
 
 @contextmanager
-def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    """Apply a setting for the length of a block, unless the session has made its own choice."""
-    unset = spark.conf.get(key, None) is None
-    if unset:
-        spark.conf.set(key, value)
+def defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply settings for the length of a block, except those for which the session has made its own choice."""
+    unset = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, settings[key])
     try:
         yield
     finally:
-        if unset:
+        for key in unset:
             spark.conf.unset(key)
 
 

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from vocalog.operators.columns import rename, split_names
 from vocalog.operators.joins import lookup_join
 from vocalog.operators.ranking import with_position, with_running_total
-from vocalog.session import materialize, setting, small_table
+from vocalog.session import defaults, materialize, small_table
 from vocalog.sources import filesystem
 from vocalog.sources.filesystem import open_in_task
-from vocalog.sources.outputs import latest_run
+from vocalog.sources.outputs import CHANGES_LAYOUT_FILE, latest_run, read_changes
 
 DEFAULT_SPLIT = "train"
 _FOOTERS_PER_TASK = 1000
@@ -43,7 +43,7 @@ def _with_origin(rows: DataFrame, corpus: str, subfolders: str = "") -> DataFram
 
 def _read_files(spark: SparkSession, *patterns: str) -> DataFrame:
     """Shards may differ in their columns. The setting spares Spark a futile, noisy search for a stream's log."""
-    with setting(spark, "spark.sql.streaming.fileStreamSink.ignoreMetadata", "true"):
+    with defaults(spark, {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}):
         return spark.read.option("mergeSchema", True).parquet(*patterns)
 
 
@@ -84,6 +84,9 @@ def read_dataset(
     pattern, corpus = filesystem.literal_pattern(path), _corpus_name(path)
     if filesystem.is_file(spark, path):
         rows = _with_origin(_read_files(spark, pattern), corpus)
+    elif filesystem.exists(spark, f"{path}/{CHANGES_LAYOUT_FILE}"):
+        # A stream's running figures are no corpus, so they get no origin.
+        rows = read_changes(spark, path)
     elif run := latest_run(spark, path):
         rows = _with_origin(run.read(), corpus, _PARTITION_FOLDERS)
     elif filesystem.exists(spark, f"{path}/_spark_metadata"):

@@ -19,12 +19,14 @@ from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vocalog.session import PORTABLE_TIMESTAMPS, setting
+from vocalog.session import PORTABLE_TIMESTAMPS, defaults
 from vocalog.sources import filesystem
 
 DATA = "data"
+CHANGES_LAYOUT_FILE = "_changes.json"
 _RUN_PATTERN = "run-[0-9]*"
 _LAYOUT_FILE = "_layout.json"
 
@@ -38,7 +40,7 @@ class Run:
 
     def write(self, rows: DataFrame, by: Sequence[str] = (), name: str = DATA) -> None:
         """Write a table as Parquet, with one folder for each value of the `by` columns, without a shuffle."""
-        with setting(self.spark, *PORTABLE_TIMESTAMPS):
+        with defaults(self.spark, PORTABLE_TIMESTAMPS):
             rows.write.partitionBy(*by).parquet(f"{self.path}/{name}")
         self.write_json(f"{name}/{_LAYOUT_FILE}", {"schema": rows.schema.jsonValue(), "by": list(by)})
 
@@ -104,6 +106,14 @@ def read_runs(runs: Sequence[Run], name: str = DATA) -> DataFrame:
     return as_written(rows, schema.names, layout["by"])
 
 
+def read_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The current row of each key, from a folder to which a stream appends changed rows with their `batch_id`."""
+    layout = filesystem.read_json(spark, f"{folder}/{CHANGES_LAYOUT_FILE}")
+    changes = spark.read.schema(StructType.fromJson(layout["schema"]).add("batch_id", "long")).parquet(folder)
+    latest = F.max_by(F.struct(*changes.drop("batch_id").columns), "batch_id").alias("row")
+    return changes.groupBy(*layout["key"]).agg(latest).select("row.*")
+
+
 def as_written(rows: DataFrame, columns: Sequence[str], by: Sequence[str]) -> DataFrame:
     """Undo what folders do to their columns: they move to the end, and empty text turns into null."""
     return rows.fillna("", list(by)).selectExpr(*(f"`{column}`" for column in columns))

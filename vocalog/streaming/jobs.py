@@ -16,13 +16,11 @@ from vocalog.operators.request_log import hourly_health
 from vocalog.operators.speakers import first_given, pitch_label
 from vocalog.operators.statistics import measure_statistics
 from vocalog.operators.tagging import keyword, label_measures
-from vocalog.session import setting
+from vocalog.session import defaults
 from vocalog.streaming.tables import AppendTable, KeyedTable, run_streams, without_copies
 
-_STATE_ON_DISK = (
-    "spark.sql.streaming.stateStore.providerClass",
-    "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-)
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_ON_DISK = {"spark.sql.streaming.stateStore.providerClass": _ROCKS_DB}
 
 
 def tag_utterances(rows: DataFrame, scheme: Scheme, output: str, every: str | None = None) -> DataFrame:
@@ -102,7 +100,7 @@ def pair_with_scores(
         .drop("scored_id", "received_at", "scored_at")
     )
     pairs = AppendTable(paired, f"{output}/pairs")
-    with setting(clips.sparkSession, *_STATE_ON_DISK):
+    with defaults(clips.sparkSession, _STATE_ON_DISK):
         run_streams([pairs], every)
     return pairs.read()
 
@@ -146,6 +144,6 @@ def watch_generation(log: DataFrame, output: str, every: str | None = None) -> D
     needed = log.select("request_id", "sent_at", "backend", "status", "attempt", "latency_ms")
     figures = hourly_health(without_copies(needed, ["request_id"]))
     health = KeyedTable(figures, f"{output}/health", ["hour_start", "backend"])
-    with setting(log.sparkSession, *_STATE_ON_DISK):
+    with defaults(log.sparkSession, _STATE_ON_DISK):
         run_streams([health], every)
     return health.read()

@@ -8,9 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vocalog.session import PORTABLE_TIMESTAMPS, setting
+from vocalog.session import PORTABLE_TIMESTAMPS, defaults
 from vocalog.sources import filesystem
-from vocalog.sources.outputs import as_written
+from vocalog.sources.outputs import CHANGES_LAYOUT_FILE, as_written, read_changes
 
 _POLL_SECONDS = 1
 
@@ -81,15 +81,14 @@ class KeyedTable:
             stamped = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             stamped.write.parquet(f"{self.folder}/data", mode="append")
 
-        filesystem.create_marker(self.rows.sparkSession, f"{self.folder}/data/_STARTED")
+        spark, layout = self.rows.sparkSession, f"{self.folder}/data/{CHANGES_LAYOUT_FILE}"
+        if not filesystem.exists(spark, layout):
+            filesystem.write_json(spark, layout, {"schema": self.rows.schema.jsonValue(), "key": list(self.key)})
         updates = self.rows.writeStream.outputMode("update").foreachBatch(append)
         return updates.option("checkpointLocation", f"{self.folder}/progress")
 
     def read(self) -> DataFrame:
-        schema = f"{self.rows.schema.toDDL()}, batch_id bigint"
-        changes = self.rows.sparkSession.read.schema(schema).parquet(f"{self.folder}/data")
-        latest = F.max_by(F.struct(*self.rows.columns), "batch_id").alias("row")
-        return changes.groupBy(*self.key).agg(latest).select("row.*")
+        return read_changes(self.rows.sparkSession, f"{self.folder}/data")
 
 
 Table = AppendTable | KeyedTable
@@ -104,7 +103,7 @@ def run_streams(tables: Sequence[Table], every: str | None = None, then: Callabl
     queries = []
 
     def start(table: Table) -> None:
-        with setting(table.rows.sparkSession, *PORTABLE_TIMESTAMPS):
+        with defaults(table.rows.sparkSession, PORTABLE_TIMESTAMPS):
             queries.append(table.writer().trigger(**trigger).start())
 
     def wait() -> None:
