@@ -47,6 +47,13 @@ def test_clipping_until_stable(spark, folder, rows):
     assert_rows(tagging.sigma_clip_until_stable(spark, folder), expected)
 
 
+def test_clipping_stops_before_it_would_remove_everything(spark):
+    values = [("flat", 0.1)] * 3 + [("single", 2.0)] + [("spiked", 5.0)] * 30 + [("spiked", 900.0)]
+    rows = frame(spark, "utt_id long, corpus string, snr double", [(i, *row) for i, row in enumerate(values)])
+    clipped = refinement.clip_until_stable(rows, [NOISE], ["corpus"])
+    assert tuples(clipped, "corpus", "n_rounds", "n_kept") == [("flat", 0, 3), ("single", 0, 1), ("spiked", 1, 30)]
+
+
 def test_a_clipped_value_never_returns(spark, shuffle_joins):
     values = [5.0, 6.0, 8.0, 9.0, 21.0, 25.0, 29.0, 29.0]
     rows = frame(spark, "utt_id long, corpus string, snr double", [(i, "a", value) for i, value in enumerate(values)])

@@ -1,4 +1,4 @@
-"""Expressions over a clip's frame arrays. They work inside the row, so frames are never shuffled."""
+"""Expressions over a clip's frame arrays. They work inside the row, so frames need not become rows."""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F

@@ -1,7 +1,7 @@
 """Finding, checking and processing the audio of clips.
 
 A clip's payload is `audio.bytes` or else the content of the store's file at `audio.path`. Audio is by
-far the heaviest column, so embedded audio never goes through a shuffle here.
+far the heaviest column, so embedded audio is shuffled only if there is too little of it to use all cores.
 """
 
 from collections.abc import Callable, Iterator, Sequence

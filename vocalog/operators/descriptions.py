@@ -51,5 +51,5 @@ def describe(
         _with_verdict(F.col("keywords"), rows.schema["keywords"].dataType.names, scheme).alias("keywords"),
     )
     answers = generate(requests, generation, progress, splits).drop(*splits)
-    row_key = next(name for name in (vary_by, "utt_id", "clip_id", "row_no") if name in rows.columns)
+    row_key = next((name for name in (vary_by, "utt_id", "clip_id", "row_no") if name in rows.columns), None)
     return lookup_join(keyed(rows), answers, ["request_key"], spread_by=row_key).drop("request_key", "keywords")

@@ -13,6 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vocalog.functions.literals import constant
 from vocalog.functions.numbers import deviation, present, within
 from vocalog.measures import Measure
 from vocalog.operators.columns import stack, union
@@ -51,45 +52,32 @@ def clip_until_stable(rows: DataFrame, measures: Sequence[Measure], by: Sequence
     """Remove outliers again and again, stopping before a pass that would remove nothing or everything."""
     entries = {m.column: {"tolerance": F.lit(float(m.tolerance)), "value": present(m.column)} for m in measures}
     values = stack(rows, [*by, "utt_id"], "measure", entries).where(F.col("value").isNotNull())
-    keys = [*by, "measure"]
-    value, tolerance = F.col("value"), F.col("tolerance")
+    keys, value = [*by, "measure"], F.col("value")
+    figures = {"n_kept": F.count, "low": F.min, "high": F.max, "mean": F.avg, "std": deviation}
 
-    def figures(kept: Column) -> Column:
-        named = {"n_kept": F.count, "low": F.min, "high": F.max, "mean": F.avg, "std": deviation}
-        return F.struct(*(aggregate(kept).alias(name) for name, aggregate in named.items()))
+    def survives(candidate: str) -> Column:
+        return within(F.col(candidate), F.col("mean"), F.col("std"), F.col("tolerance"))
 
-    def survives(candidate: Column, of: Column) -> Column:
-        return within(candidate, of["mean"], of["std"], tolerance)
-
-    def has_outliers(of: Column) -> Column:
-        return ~(survives(of["low"], of) & survives(of["high"], of))
-
-    current, following = F.col("current"), F.col("following")
-    carried_out = following["n_kept"] > 0
-    still_there = value.between(current["low"], current["high"])
-    next_figures = figures(F.when(still_there & survives(value, current), value)).alias("following")
+    has_outliers = ~(survives("low") & survives("high"))
+    kept = F.when(value.between(F.col("low"), F.col("high")) & survives("value"), value)
+    carried_out = F.count(kept) > 0
     next_state = [
-        *keys,
-        "n_values",
-        (F.col("n_rounds") + carried_out.cast("int")).alias("n_rounds"),
-        F.when(carried_out, following).otherwise(current).alias("current"),
-        (carried_out & has_outliers(following)).alias("active"),
+        carried_out.alias("active"),
+        F.first("n_values").alias("n_values"),
+        (F.first("n_rounds") + carried_out.cast("int")).alias("n_rounds"),
+        *(F.when(carried_out, of(kept)).otherwise(F.first(name)).alias(name) for name, of in figures.items()),
     ]
-    needed = ["n_values", "n_rounds", "current"]
 
     def step(joined: DataFrame) -> DataFrame:
-        return joined.groupBy(*keys, "tolerance", *needed).agg(next_figures).select(*next_state)
-
-    start = values.groupBy(*keys, "tolerance").agg(figures(value).alias("current"))
-    start = start.select(
-        *keys,
-        current["n_kept"].alias("n_values"),
-        F.lit(0).alias("n_rounds"),
-        current,
-        has_outliers(current).alias("active"),
+        return joined.groupBy(*keys, "tolerance").agg(*next_state).withColumn("active", F.col("active") & has_outliers)
+
+    start = (
+        values.groupBy(*keys, "tolerance")
+        .agg(*(of(value).alias(name) for name, of in figures.items()))
+        .withColumns({"n_values": F.col("n_kept"), "n_rounds": F.lit(0), "active": has_outliers})
     )
-    final = _iterate(values, start, keys, needed, step)
-    return final.select(*keys, "n_rounds", "n_values", "current.*").drop("std")
+    final = _iterate(values, start, keys, ["n_values", "n_rounds", *figures], step)
+    return final.select(*keys, "n_rounds", "n_values", "n_kept", "low", "high", "mean")
 
 
 @dataclass(frozen=True)
@@ -108,49 +96,46 @@ class Centres:
 
 def fit_centres(rows: DataFrame, n_bins: Mapping[str, int], n_iterations: int = 20) -> dict[str, Centres]:
     """One-dimensional k-means for several columns at once, starting from equally wide bins."""
-    values = rows.select(*(present(column).alias(column) for column in n_bins)).persist()
+    columns, value = list(n_bins), F.col("value")
+    numbered = rows.select(F.posexplode(F.array(*map(present, columns))).alias("number", "value"))
+    values = numbered.where(value.isNotNull()).persist()
     try:
-        spans = values.agg(*(F.array(F.min(c), F.max(c)).alias(c) for c in n_bins)).first().asDict()
-        fits = {
-            column: Centres(low, high, tuple(low + (k + 0.5) * (high - low) / n for k in range(n)))
-            for (column, (low, high)), n in zip(spans.items(), n_bins.values())
-            if low is not None
-        }
-        moving = dict(fits)
+        fits = {}
+        for number, low, high in values.groupBy("number").agg(F.min(value), F.max(value)).collect():
+            n = n_bins[columns[number]]
+            fits[number] = Centres(low, high, tuple(low + (k + 0.5) * (high - low) / n for k in range(n)))
+        nearest = _nearest_centre(value, F.col("centres"), max(n_bins.values()))
         for _ in range(n_iterations):
-            if not moving:
+            before, fits = fits, _move_centres(values, nearest, fits)
+            if fits == before:
                 break
-            moved = _move_centres(values, moving)
-            moving = {column: fit for column, fit in moved.items() if fit.centres != fits[column].centres}
-            fits |= moved
-        return fits
+        return {columns[number]: fits[number] for number in sorted(fits)}
     finally:
         values.unpersist()
 
 
-def _nearest_centre(column: str, centres: Sequence[float]) -> str:
-    """SQL for the number of the nearest of rising centres; ties go to the lowest."""
-    distinct = sorted(set(centres))
-    cases = [
-        f"WHEN abs(`{column}` - {a!r}D) <= abs(`{column}` - {b!r}D) THEN {centres.index(a)}"
-        for a, b in pairwise(distinct)
-    ]
-    return f"CASE WHEN `{column}` IS NULL THEN NULL {' '.join(cases)} ELSE {centres.index(distinct[-1])} END"
+def _nearest_centre(value: Column, centres: Column, max_centres: int) -> Column:
+    """The nearest in an array of distinct, rising centres; ties go to the lower."""
 
+    def if_no_later_is_nearer(here: Column, following: Column) -> Column:
+        return F.when(following.isNull() | (F.abs(value - here) <= F.abs(value - following)), here)
 
-def _move_centres(values: DataFrame, fits: Mapping[str, Centres]) -> dict[str, Centres]:
-    assigned = ", ".join(
-        f"named_struct('measure', {number}, 'bin_no', {_nearest_centre(column, fit.centres)}, 'value', `{column}`)"
-        for number, (column, fit) in enumerate(fits.items())
-    )
-    bins = values.selectExpr(f"inline(array({assigned}))").groupBy("measure", "bin_no")
-    found = {(number, k): (mean, n) for number, k, mean, n in bins.agg(F.avg("value"), F.count("value")).collect()}
+    return F.coalesce(*(if_no_later_is_nearer(F.get(centres, k), F.get(centres, k + 1)) for k in range(max_centres)))
+
+
+def _move_centres(values: DataFrame, nearest: Column, fits: Mapping[int, Centres]) -> dict[int, Centres]:
+    """One iteration. The centres are passed as data, so all iterations share the same compiled code."""
+    distinct = [sorted(set(fits[i].centres)) if i in fits else [] for i in range(max(fits, default=0) + 1)]
+    located = values.withColumn("centres", constant(distinct, "array<array<double>>")[F.col("number")])
+    bins = located.groupBy("number", nearest).agg(F.avg("value"), F.count("value")).collect()
+    found = {(number, centre): (mean, count) for number, centre, mean, count in bins}
     moved = {}
-    for number, (column, fit) in enumerate(fits.items()):
-        means, counts = zip(*(found.get((number, k), (centre, 0)) for k, centre in enumerate(fit.centres)))
+    for number, fit in fits.items():
+        # Of equal centres only the first gets the values.
+        means, counts = zip(*(found.pop((number, centre), (centre, 0)) for centre in fit.centres))
         # A mean can leave the span only by rounding; a constant column must keep its centres equal.
         centres = tuple(min(max(mean, fit.minimum), fit.maximum) for mean in means)
-        moved[column] = Centres(fit.minimum, fit.maximum, centres, counts)
+        moved[number] = Centres(fit.minimum, fit.maximum, centres, counts)
     return moved
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from vocalog.session import PORTABLE_TIMESTAMPS, defaults
+from vocalog.session import PORTABLE_TIMESTAMPS, defaults, is_local
 from vocalog.sources import filesystem
 from vocalog.sources.outputs import CHANGES_LAYOUT_FILE, as_written, read_changes
 
@@ -103,7 +103,10 @@ def run_streams(tables: Sequence[Table], every: str | None = None, then: Callabl
     queries = []
 
     def start(table: Table) -> None:
-        with defaults(table.rows.sparkSession, PORTABLE_TIMESTAMPS):
+        spark = table.rows.sparkSession
+        # State partitions are never coalesced, and Spark's default of 200 is far too many for one machine.
+        one_per_core = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+        with defaults(spark, PORTABLE_TIMESTAMPS | (one_per_core if is_local(spark) else {})):
             queries.append(table.writer().trigger(**trigger).start())
 
     def wait() -> None:
