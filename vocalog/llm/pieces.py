@@ -57,9 +57,9 @@ class Vocabulary:
         spelled = np.frombuffer(b"\xff".join(piece.encode() for piece in self.ids), np.uint8)
         self._inseparable[spelled[:-1], spelled[1:]] = True
 
-    def unknown_ids(self, character: str) -> list[int]:
-        """What stands for a character that is no piece."""
-        return [self.byte_ids[value] for value in character.encode()] if self.byte_ids else [self.library.unk_id()]
+    def unknown_ids(self, unknown: str) -> list[int]:
+        """What stands for characters that are no piece."""
+        return [self.byte_ids[value] for value in unknown.encode()] if self.byte_ids else [self.library.unk_id()]
 
     def segments(self, texts: list[str]) -> tuple[list[str], np.ndarray, np.ndarray]:
         """Normalise texts and cut them wherever no piece can reach across, which is about at every word.

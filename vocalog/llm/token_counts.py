@@ -1,6 +1,7 @@
 """Token counts under a unigram vocabulary, by a Viterbi search that never builds the tokens."""
 
 import math
+from itertools import groupby
 
 import ahocorasick
 import numpy as np
@@ -50,9 +51,14 @@ class UnigramCounter:
         return [np.diff(np.append(0, counts[sequence].cumsum())[borders])]
 
     def _count(self, segment: str) -> int:
+        """Every path goes through the characters that no piece has, so the runs between them are independent."""
+        if self._alphabet.issuperset(segment):
+            return self._best_path_length(segment)
+        runs = [(known, "".join(run)) for known, run in groupby(segment, self._alphabet.__contains__)]
+        return sum(self._count(run) if known else len(self.vocabulary.unknown_ids(run)) for known, run in runs)
+
+    def _best_path_length(self, segment: str) -> int:
         """Matches come by rising end and, for one end, longest first, so only a better score displaces a path."""
-        if segment[0] not in self._alphabet:
-            return len(self.vocabulary.unknown_ids(segment))
         # Both lists are indexed by a path's last character, so the empty path has index -1.
         best, n_tokens = [-math.inf] * len(segment) + [0.0], [0] * (len(segment) + 1)
         for last, (length, score, added) in self._matcher.iter(segment):
