@@ -99,12 +99,6 @@ def test_mixed_voices(spark, folder, rows):
     assert_rows(tagging.mixed_voice_speakers(spark, folder), two_voices(rows))
 
 
-def test_prolific_speakers_are_split_without_being_gathered(spark, odd):
-    voices = refinement.split_voices(read_table(spark, odd, "utterances"), max_gathered=15)
-    assert_rows(voices, two_voices(pd.read_parquet(f"{odd}/utterances.parquet")))
-    assert {n_low + n_high > 15 for n_low, n_high in tuples(voices, "n_low", "n_high")} == {True, False}
-
-
 def assert_near_quantile(values, estimate, share, error):
     assert (values < estimate).sum() <= len(values) * (share + error) + 1
     assert (values <= estimate).sum() >= len(values) * (share - error) - 1

@@ -17,9 +17,6 @@ DEFAULT_BROADCAST_BYTES = 64 * 2**20
 DEFAULT_ROWS_PER_SALT = 200_000
 SALT = "_salt"
 
-# Keys beyond the most frequent thousand hold under 0.1% of the rows each and are joined unsalted.
-_MAX_HOT_KEYS = 1000
-
 
 @dataclass(frozen=True)
 class Measured:
@@ -40,7 +37,12 @@ def measured(rows: DataFrame) -> Measured:
 
 
 def lookup_join(
-    rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "left", *, spread_by: str | None
+    rows: DataFrame,
+    lookup: DataFrame | Measured,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: Column | str | None,
 ) -> DataFrame:
     """Attach a table with one row per key. `how` is left, inner, left_semi or left_anti.
 
@@ -59,10 +61,10 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", *, spread_by: str
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", *, spread_by: Column | str
 ) -> DataFrame:
     """A shuffle join that splits frequent keys, for lookups that are about as large as the rows."""
-    left, right = with_salt(rows, lookup, on, spread_by, rows_per_salt(rows))
+    left, right = _with_salt(rows, lookup, on, spread_by)
     # Spark's own size estimates go by compressed files, so they are not trusted with a broadcast.
     return _own_columns_first(rows, left.join(right.hint("merge"), [*on, SALT], how).drop(SALT))
 
@@ -71,26 +73,28 @@ def rows_per_salt(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(ROWS_PER_SALT_SETTING, str(DEFAULT_ROWS_PER_SALT)))
 
 
-def with_salt(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: str, rows_per_part: int
+def _with_salt(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column | str
 ) -> tuple[DataFrame, DataFrame]:
-    """Both sides with one more join column, which cuts frequent keys, null included, into parts.
+    """Both sides with one more join column, which cuts every frequent key, null included, into parts.
 
     Only the lookup rows of those keys are copied. The salt is a hash of `spread_by`, so a retried task
-    sends every row where it went before.
+    sends every row where it went before. Should even the list of frequent keys be too long to broadcast,
+    it is joined as a stored table, which lets adaptive execution split their partitions.
     """
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in on))
-    hot_keys = (
+    hot_keys = measured(
         rows.groupBy(key_hash.alias("_hot_key"))
-        .agg(F.ceil(F.count("*") / rows_per_part).alias("_n_salts"))
+        .agg(F.ceil(F.count("*") / rows_per_salt(rows)).alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
-        .orderBy(F.desc("_n_salts"), "_hot_key")
-        .limit(_MAX_HOT_KEYS)
     )
+    if not hot_keys.n_bytes:
+        return rows.withColumn(SALT, F.lit(0)), lookup.withColumn(SALT, F.lit(0))
+    listed = hot_keys.rows.hint("broadcast" if hot_keys.fits else "merge")
     n_salts = F.coalesce("_n_salts", F.lit(1))
 
     def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(F.broadcast(hot_keys), key_hash == F.col("_hot_key"), "left")
+        marked = side.join(listed, key_hash == F.col("_hot_key"), "left")
         return marked.withColumn(SALT, salt).drop("_hot_key", "_n_salts")
 
     left = salted(rows, F.pmod(F.xxhash64(spread_by), n_salts))

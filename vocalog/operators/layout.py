@@ -36,7 +36,6 @@ def gathered_if_scattered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     n_files, n_folders, n_tasks = placed.agg(
         *(F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(*keys))) for keys in (placed.columns, by, ["_task"]))
     ).first()
-    if n_tasks <= _FEW_TASKS < n_folders:
-        # With so little data the time goes into creating files, which all cores can share.
-        return _in_row_order(rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *by), by)
-    return rows if n_files <= _TOLERATED_EXTRA_FILES * (n_folders + n_tasks) else gathered(rows, by)
+    # A few tasks with many folders would spend their time creating files, which all cores can share.
+    crowded = n_tasks <= _FEW_TASKS < n_folders
+    return gathered(rows, by) if crowded or n_files > _TOLERATED_EXTRA_FILES * (n_folders + n_tasks) else rows

@@ -8,8 +8,6 @@ from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,9 +18,6 @@ from vocalog.operators.columns import stack, union
 from vocalog.operators.joins import Measured, lookup_join, row_bytes
 from vocalog.session import materialize_and_sum
 
-# Speakers with more values than this are never gathered in one task.
-MAX_GATHERED_VALUES = 100_000
-
 
 def _iterate(
     values: DataFrame,
@@ -139,31 +134,8 @@ def _move_centres(values: DataFrame, nearest: Column, fits: Mapping[int, Centres
     return moved
 
 
-_VOICES_TYPE = "struct<low_pitch: double, high_pitch: double, n_low: bigint, n_high: bigint>"
-
-
-def _two_means(pitch: np.ndarray) -> dict:
-    ordered = np.sort(pitch)
-    low, high, n_low = ordered[0], ordered[-1], 0
-    while (nearer_low := int(np.count_nonzero(abs(ordered - low) <= abs(ordered - high)))) != n_low:
-        n_low = nearer_low
-        low, high = min(ordered[:n_low].mean(), ordered[n_low - 1]), max(ordered[n_low:].mean(), ordered[n_low])
-    return {"low_pitch": low, "high_pitch": high, "n_low": n_low, "n_high": len(ordered) - n_low}
-
-
-def _split_gathered(values: DataFrame) -> DataFrame:
-    """Two-means for speakers with few values: one shuffle, then all iterations inside the task."""
-
-    @F.arrow_udf(_VOICES_TYPE)
-    def two_means(lists: pa.Array) -> pa.Array:
-        return pa.array([_two_means(one.values.to_numpy()) for one in lists])
-
-    gathered = values.groupBy("speaker_id").agg(F.collect_list("value").alias("values"))
-    return gathered.select("speaker_id", two_means("values").alias("voices")).select("speaker_id", "voices.*")
-
-
-def _split_spread(values: DataFrame, speakers: DataFrame) -> DataFrame:
-    """Two-means for prolific speakers: their values stay spread out, and each iteration aggregates."""
+def _two_means(values: DataFrame, speakers: DataFrame) -> DataFrame:
+    """The values stay spread out, and each iteration aggregates those of the speakers that have not settled."""
     value = F.col("value")
     is_low = F.abs(value - F.col("low_pitch")) <= F.abs(value - F.col("high_pitch"))
     low, high = F.when(is_low, value), F.when(~is_low, value)
@@ -181,9 +153,7 @@ def _split_spread(values: DataFrame, speakers: DataFrame) -> DataFrame:
     return _iterate(values, start, ["speaker_id"], needed, lambda rows: rows.groupBy("speaker_id").agg(*figures))
 
 
-def split_voices(
-    rows: DataFrame, min_values: int = 10, min_ratio: float = 1.5, max_gathered: int = MAX_GATHERED_VALUES
-) -> DataFrame:
+def split_voices(rows: DataFrame, min_values: int = 10, min_ratio: float = 1.5) -> DataFrame:
     """Divide each speaker's pitch values into a low and a high voice.
 
     A speaker is `mixed` if the voices lie `min_ratio` apart and each has a fifth of the values.
@@ -196,16 +166,7 @@ def split_voices(
         .agg(F.count("*").alias("n"), F.min("value").alias("lowest"), F.max("value").alias("highest"))
         .where((F.col("n") >= min_values) & (F.col("lowest") < F.col("highest")))
     )
-    prolific = F.col("n") > max_gathered
-    speakers, n_prolific = materialize_and_sum(speakers, prolific.cast("int"))
-
-    def values_of(chosen: Column) -> DataFrame:
-        ids = speakers.where(chosen).select("speaker_id")
-        return lookup_join(values, ids, ["speaker_id"], "left_semi", spread_by="utt_id")
-
-    voices = _split_gathered(values_of(~prolific))
-    if n_prolific:
-        voices = voices.unionByName(_split_spread(values_of(prolific), speakers.where(prolific)))
+    voices = _two_means(values, speakers)
     n_low, n_high = F.col("n_low"), F.col("n_high")
     apart = F.col("high_pitch") >= F.col("low_pitch") * min_ratio
     return voices.withColumn("mixed", apart & (F.least(n_low, n_high) * 5 >= n_low + n_high))

@@ -11,11 +11,10 @@ from vocalog.functions.literals import constant
 from vocalog.functions.numbers import hours, present
 from vocalog.measures import GENDERS, PITCH, Measure, Scheme, pitch_edges_key
 from vocalog.operators.binning import histograms
-from vocalog.operators.joins import lookup_join
+from vocalog.operators.joins import Measured, lookup_join
 from vocalog.session import materialize, small_table
 
-# A literal map is searched entry by entry, so longer name lists are joined instead.
-_MAX_LITERAL_NAMES = 64
+_ENTRY_BYTES = 24
 
 
 def first_given(value: Column, order: str) -> Column:
@@ -86,15 +85,15 @@ def pitch_histograms(rows: DataFrame, pitch: Measure = PITCH) -> DataFrame:
     return counted.withColumnsRenamed({"measure": "gender", "n_values": "n_speakers"})
 
 
-def with_speaker_name(rows: DataFrame, names: Mapping[str, str], column: str = "speaker_name") -> DataFrame:
-    """Look up `speaker_id`, as text, in a map of names. An empty name counts as none."""
-    known = {str(speaker): name for speaker, name in names.items() if name}
-    speaker = F.col("speaker_id").cast("string")
-    if len(known) <= _MAX_LITERAL_NAMES:
-        return rows.withColumn(column, F.try_element_at(constant(known, "map<string, string>"), speaker))
-    lookup = small_table(rows.sparkSession, f"_named string, {column} string", known.items())
-    spread_by = "utt_id" if "utt_id" in rows.columns else None
-    keyed = rows.drop(column).withColumn("_named", speaker)
+def with_speaker_name(
+    rows: DataFrame, names: Mapping[str, str], column: str = "speaker_name", speaker_column: str = "speaker_id"
+) -> DataFrame:
+    """Look up the speaker, as text, in a map of names. An empty name counts as none."""
+    known = [(str(speaker), name) for speaker, name in names.items() if name]
+    n_bytes = sum(len(text.encode()) + _ENTRY_BYTES for entry in known for text in entry)
+    lookup = Measured(small_table(rows.sparkSession, f"_named string, {column} string", known), n_bytes)
+    spread_by = next((name for name in ("utt_id", "row_no") if name in rows.columns), None)
+    keyed = rows.drop(column).withColumn("_named", F.col(speaker_column).cast("string"))
     return lookup_join(keyed, lookup, ["_named"], spread_by=spread_by).drop("_named")
 
 

@@ -1,14 +1,13 @@
 """A tables folder: one Parquet table per kind of input, named `<table>.parquet`."""
 
 import json
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 
 from vocalog.measures import Scheme
-
-MAX_SETTINGS_FILES = 1000
+from vocalog.operators.prompts import DEFAULT_TEMPLATES
 
 
 def table_path(tables: str, name: str) -> str:
@@ -44,10 +43,9 @@ class SettingsFiles:
         return {name: text for name, text in self.contents.items() if name.startswith("prompt_")}
 
 
-def read_settings(spark: SparkSession, tables: str) -> SettingsFiles:
-    """Load the table `config_files`, which holds one small hand-written file per row."""
+def read_settings(spark: SparkSession, tables: str, versions: Iterable[str] = ("v1", "v2")) -> SettingsFiles:
+    """Load names, templates and the labels and edges of some `versions` from the table `config_files`."""
+    versioned = [f"{kind}_{version}.json" for version in versions for kind in ("labels", "edges")]
     files = spark.read.schema("file_name string, content string").parquet(table_path(tables, "config_files"))
-    rows = files.take(MAX_SETTINGS_FILES + 1)
-    if len(rows) > MAX_SETTINGS_FILES:
-        raise ValueError(f"config_files holds more than {MAX_SETTINGS_FILES} files; it is meant for settings")
-    return SettingsFiles(dict(rows))
+    wanted = files.where(files["file_name"].isin("speaker_names.json", *DEFAULT_TEMPLATES, *versioned))
+    return SettingsFiles(dict(wanted.collect()))
