@@ -5,8 +5,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, settings, tuples
-from vocalog.operators import frames, joins, layout, quantiles, ranking
+from vocalog.operators import audio, frames, joins, layout, merging, quantiles, ranking, side_files
 from vocalog.queries import annotation, cleaning, recordings
+from vocalog.sources.tables import read_tables
 
 
 def plan_of(rows, capsys):
@@ -14,6 +15,18 @@ def plan_of(rows, capsys):
     return capsys.readouterr().out
 
 
+def exchanges_of(rows, data_type):
+    """The shuffles and broadcasts that carry a column of some type."""
+
+    def below(step):
+        children = step.children()
+        return [step, *(one for k in range(children.size()) for one in below(children.apply(k)))]
+
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": False}):
+        steps = below(rows.select("*")._jdf.queryExecution().executedPlan())
+    return [step for step in steps if "Exchange" in step.nodeName() and data_type in step.schema().catalogString()]
+
+
 def largest_share(rows):
     sizes = [count for _, count in rows.groupBy(F.spark_partition_id()).count().collect()]
     return max(sizes) / sum(sizes)
@@ -42,6 +55,14 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark, lopsided, lookup, shuffl
         assert largest_share(joins.lookup_join(lopsided, lookup, ["key"], spread_by="id")) < 1 / 6
 
 
+@pytest.mark.parametrize("broadcast_bytes", [10**6, -1])
+def test_every_one_of_very_many_hot_keys_is_split(spark, lookup, broadcast_bytes):
+    rows = spark.range(60_000).selectExpr("id", "id % 1500 AS key")
+    with settings(spark, {joins.ROWS_PER_SALT_SETTING: 5, joins.BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        salted, _ = joins._with_salt(rows, lookup, ["key"], "id")
+    assert salted.groupBy("key").agg(F.count_distinct(joins.SALT).alias("n")).where("n > 4").count() == 1500
+
+
 def test_a_lookup_is_broadcast_only_while_its_real_size_fits(spark, lopsided, lookup, capsys):
     with settings(spark, {joins.BROADCAST_BYTES_SETTING: 100_000}):
         small = joins.lookup_join(lopsided, lookup, ["key"], spread_by="id")
@@ -99,11 +120,27 @@ def test_only_scattered_shards_are_shuffled_before_writing(spark):
     assert layout.gathered_if_scattered(scattered, ["shard"]) is not scattered
 
 
-def test_checking_audio_shuffles_none_of_it(spark, tables, shuffle_joins, capsys):
-    steps = plan_of(recordings.audio_durations(spark, tables), capsys).split("\n\n")[1:]
-    exchanges = [step for step in steps if "Exchange" in step]
-    assert exchanges and not any("content#" in step or "audio#" in step for step in exchanges)
-    assert sum("ArrowEvalPython" in step for step in steps) == 2
+def test_checking_audio_shuffles_none_of_it_and_needs_no_python(spark, tables, shuffle_joins, capsys):
+    durations = recordings.audio_durations(spark, tables)
+    assert exchanges_of(durations, "bigint") and not exchanges_of(durations, "binary")
+    assert "Python" not in plan_of(durations, capsys)
+
+
+def test_lookups_too_large_to_broadcast_come_to_the_audio(spark, tables, shuffle_joins, capsys):
+    clips, tracks, files, lines = read_tables(spark, tables, "clips", "clip_tracks", "audio_files", "text_lines")
+    merged = merging.merge_metadata(clips, tracks, "clip_id", "sample_id", ["shard", "row_no"])
+    gendered = side_files.with_gender(clips, side_files.parse_roster(lines, side_files.PIPED_ROSTER))
+    transcribed = side_files.with_transcripts(files, side_files.parse_transcripts(lines))
+    assert not any("Exchange" in plan_of(rows, capsys) for rows in (merged, gendered, transcribed))
+    assert len(exchanges_of(merging.attach_by_position(clips, tracks, "corpus", "clip_id"), "array<float>")) == 1
+
+
+def test_only_named_files_leave_a_store_of_any_size(spark, tables, shuffle_joins):
+    clips, files = read_tables(spark, tables, "clips", "audio_files")
+    _, fetched = audio.payload_parts(clips, files)
+    (shuffle,) = exchanges_of(fetched, "payload:binary")
+    n_wanted = fetched.join(files, F.col("audio.path") == files["path"], "left_semi").count()
+    assert shuffle.child().execute().count() == n_wanted < files.count()
 
 
 def test_phonemes_need_no_shuffle_with_a_lexicon_of_usual_size(spark, tables, capsys):

@@ -3,15 +3,18 @@
 import io
 import struct
 import wave
+from collections.abc import Sequence
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 FULL_SCALE = 32768
 PLAIN_HEADER_BYTES = 44
+LAYOUT = "struct<sample_rate: int, channels: int, n_frames: bigint>"
+
+_USUAL_CHUNKS = 4
 
 
 class Layout(NamedTuple):
@@ -28,18 +31,18 @@ class Sound(NamedTuple):
     sample_rate: int
 
 
-def read_layout(content: bytes | None) -> Layout | None:
-    """Walk the chunks of a RIFF file. None unless it has a 16-bit PCM format and all of its data."""
+def read_layout(content: Sequence[int] | None) -> Layout | None:
+    """Walk the chunks of a RIFF file, slicing out only their headers. None unless it is 16-bit PCM and complete."""
     if content is None or content[:4] != b"RIFF" or content[8:12] != b"WAVE":
         return None
     offset, rate, channels = 12, 0, 0
     while offset + 8 <= len(content):
-        name, size = struct.unpack_from("<4sI", content, offset)
+        name, size = struct.unpack("<4sI", content[offset : offset + 8])
         offset += 8
         if offset + size > len(content):
             return None
         if name == b"fmt " and size >= 16:
-            encoding, channels, rate, _, _, bits = struct.unpack_from("<HHiIHH", content, offset)
+            encoding, channels, rate, _, _, bits = struct.unpack("<HHiIHH", content[offset : offset + 16])
             if (encoding, bits) != (1, 16):
                 return None
         elif name == b"data":
@@ -68,18 +71,37 @@ def encode(sound: Sound) -> bytes:
     return content.getvalue()
 
 
-def wav_layout(content: Column) -> Column:
-    """A struct of sample_rate, channels and n_frames; null unless the content is a readable WAV."""
-
-    @F.arrow_udf("struct<sample_rate: int, channels: int, n_frames: bigint>")
-    def layouts(contents: pa.Array) -> pa.Array:
-        found = (read_layout(content.as_py()) for content in contents)
-        fields = [("sample_rate", pa.int32()), ("channels", pa.int32()), ("n_frames", pa.int64())]
-        return pa.array([layout and layout[:3] for layout in found], pa.struct(fields))
-
-    # Otherwise Catalyst copies the call into every filter on its result, and the audio crosses
-    # into Python once per copy.
-    return layouts.asNondeterministic()(content)
+def wav_layout(column: str) -> Column:
+    """The `LAYOUT` of a binary column; null unless it is a readable WAV. The recording never leaves the JVM."""
+
+    def piece(offset: str, size: int) -> str:
+        return f"substring({column}, {offset} + 1, {size})"
+
+    def number(offset: int, size: int) -> str:
+        big_endian = ", ".join(piece(f"walk.at + {offset + k}", 1) for k in reversed(range(size)))
+        return f"bigint(conv(hex(concat({big_endian})), 16, 10))"
+
+    def state(at: str, rate: str = "walk.rate", channels: str = "walk.channels", n_bytes: str = "NULL") -> str:
+        fields = {"at": at, "rate": rate, "channels": channels, "n_bytes": n_bytes}
+        return f"named_struct({', '.join(f'{name!r}, bigint({value})' for name, value in fields.items())})"
+
+    name, size = piece("walk.at", 4), number(4, 4)
+    following = f"walk.at + 8 + ({size} + 1) div 2 * 2"
+    step = f"""(walk, turn) -> CASE
+        WHEN walk.at IS NULL THEN walk
+        WHEN walk.at + 8 > length({column}) OR walk.at + 8 + {size} > length({column}) THEN {state("NULL")}
+        WHEN {name} = binary('data') THEN {state("NULL", n_bytes=size)}
+        WHEN {name} != binary('fmt ') OR {size} < 16 THEN {state(following)}
+        WHEN {number(8, 2)} = 1 AND {number(22, 2)} = 16 THEN {state(following, number(12, 4), number(10, 2))}
+        ELSE {state("NULL")} END"""
+    is_wave = f"{piece('0', 4)} = binary('RIFF') AND {piece('8', 4)} = binary('WAVE')"
+    layout = """done -> if(
+        done.n_bytes IS NOT NULL AND done.channels > 0 AND try_cast(done.rate AS int) > 0,
+        struct(done.rate, done.channels, done.n_bytes div (2 * done.channels)), NULL)"""
+    # Only a file that a few steps do not finish is given as many as it has room for chunks.
+    more_steps = f"array_repeat(0, if(early.at IS NULL, 0, int(length({column}) div 8)))"
+    start, rest = state(f"if({is_wave}, 12, NULL)", "0", "0"), f"aggregate({more_steps}, early, {step}, {layout})"
+    return F.expr(f"aggregate(array_repeat(0, {_USUAL_CHUNKS}), {start}, {step}, early -> {rest})").cast(LAYOUT)
 
 
 def duration(layout: Column) -> Column:

@@ -1,7 +1,8 @@
 """Finding, checking and processing the audio of clips.
 
-A clip's payload is `audio.bytes` or else the content of the store's file at `audio.path`. Audio is by
-far the heaviest column, so embedded audio is shuffled only if there is too little of it to use all cores.
+A clip's payload is `audio.bytes` or else the content of the store's file at `audio.path`. A store is a
+folder of real files or a table of `path` and `content`. Audio is by far the heaviest column, so embedded
+audio is shuffled only if there is too little of it to use all cores.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -15,38 +16,44 @@ from pyspark.sql.types import StructType
 
 from vocalog.functions import wav
 from vocalog.functions.wav import Sound, decode
-from vocalog.operators.joins import SALT, Measured, rows_per_salt, salted_join, with_salt
+from vocalog.operators.in_place import join_in_place
+from vocalog.operators.joins import SALT, lookup_join, measured, rows_per_salt
 from vocalog.operators.layout import spread
 from vocalog.session import materialize_and_sum
+from vocalog.sources.files import Folder
+
+Store = DataFrame | Folder
 
 # A row that picks up a recording weighs about as much as this many rows of annotations.
 _AUDIO_ROW_WEIGHT = 200
-_BYTES_PER_HASH = 32
-_MAX_FETCH_TASKS = 200_000
 
 
-def fetch_payloads(rows: DataFrame, path: Column, store: DataFrame, spread_by: str) -> DataFrame:
+def fetch_payloads(rows: DataFrame, path: Column, store: Store, spread_by: Column | str) -> DataFrame:
     """Add `payload`, the store's content at each row's path, to rows that hold no audio yet.
 
-    The rows are light until the join, so Spark would size its tasks far too large, most of all where many
-    rows name one file. The number of tasks therefore follows from the number of rows.
+    Files in a folder are opened by the task that needs them. Of a table, only the recordings that some row
+    names are shuffled. The rows are light until then, so Spark would size its tasks far too large, most of all
+    where many rows name one file. The number of tasks therefore follows from the number of rows.
     """
     wanted, n_rows = materialize_and_sum(rows.withColumn("_path", path), F.lit(1))
-    files = store.select(F.col("path").alias("_path"), F.col("content").alias("payload"))
-    hashes = Measured(wanted.select(F.xxhash64("_path").alias("_hash")), n_rows * _BYTES_PER_HASH)
-    if hashes.fits:
-        files = files.join(F.broadcast(hashes.rows), F.xxhash64("_path") == F.col("_hash"), "left_semi")
-
     rows_per_task = max(1, rows_per_salt(rows) // _AUDIO_ROW_WEIGHT)
-    n_tasks = min(max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // rows_per_task), _MAX_FETCH_TASKS)
+    n_tasks = max(rows.sparkSession.sparkContext.defaultParallelism, n_rows // rows_per_task)
+    if isinstance(store, Folder):
+        return wanted.repartition(n_tasks, spread_by).withColumn("payload", store.content(F.col("_path"))).drop("_path")
+
+    demand = measured(wanted.groupBy("_path").agg(F.ceil(F.count("*") / rows_per_task).alias("_n_copies")))
+    copy = F.explode(F.sequence(F.lit(0), F.col("_n_copies") - 1))
+    named = join_in_place(store.withColumn("_path", F.col("path")), demand, ["_path"], "inner")
+    files = named.select("_path", copy.alias(SALT), F.col("content").alias("payload"))
+    own_copy = F.pmod(F.xxhash64(spread_by), F.coalesce("_n_copies", F.lit(n_tasks)))
+    askers = lookup_join(wanted, demand, ["_path"], spread_by=spread_by).withColumn(SALT, own_copy).drop("_n_copies")
     keys = ["_path", SALT]
-    sides = with_salt(wanted, files, ["_path"], spread_by, rows_per_task)
-    left, right = (side.repartition(n_tasks, *keys) for side in sides)
+    left, right = (side.repartition(n_tasks, *keys) for side in (askers, files))
     # Hashing the light side lets the recordings stream past without being sorted or broadcast.
     return left.hint("shuffle_hash").join(right, keys, "left").drop(*keys)
 
 
-def payload_parts(clips: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFrame]:
+def payload_parts(clips: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """The clips with `payload` and its `source` ('bytes', 'path' or 'none'), in two parts.
 
     The first needs nothing from the store and is still where it was read. Only the second is joined.
@@ -60,43 +67,44 @@ def payload_parts(clips: DataFrame, store: DataFrame) -> tuple[DataFrame, DataFr
     return embedded, fetched.withColumn("source", F.when(F.isnotnull("payload"), "path").otherwise("none"))
 
 
-def with_payload(clips: DataFrame, store: DataFrame) -> DataFrame:
+def with_payload(clips: DataFrame, store: Store) -> DataFrame:
     embedded, fetched = payload_parts(clips, store)
     return embedded.unionByName(fetched)
 
 
-def payloads_for_models(clips: DataFrame, store: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def payloads_for_models(clips: DataFrame, store: Store, keep: Sequence[str] = ()) -> DataFrame:
     """Just `clip_id`, the `keep` columns and `payload`, laid out for costly work on every clip."""
     return with_payload(spread(clips.select("clip_id", *keep, "audio"), "clip_id"), store).drop("audio", "source")
 
 
-def inspect_audio(clips: DataFrame, store: DataFrame, empty_is_absent: bool = False) -> DataFrame:
+def inspect_audio(clips: DataFrame, store: Store, empty_is_absent: bool = False) -> DataFrame:
     """Replace `audio` by its `source`, `status`, `sample_rate`, `channels`, `n_frames` and `duration`.
 
-    Both sides are reduced to their layout before the join, so no audio is shuffled. With
+    Of real files only headers are read, and tables are reduced to layouts before they are joined. With
     `empty_is_absent`, empty bytes fall back to the path and an empty path counts as none.
     """
     content, path = F.col("audio.bytes"), F.col("audio.path")
     shortest = 1 if empty_is_absent else 0
     source = F.when(F.length(content) >= shortest, "bytes").when(F.length(path) >= shortest, "path")
-    own = clips.withColumns({"source": source.otherwise("none"), "_path": path, "_own": wav.wav_layout(content)})
-    files = store.select(
-        F.col("path").alias("_path"), wav.wav_layout(F.col("content")).alias("_stored"), F.lit(True).alias("_found")
-    )
+    own = clips.withColumns({"source": source.otherwise("none"), "_own": wav.wav_layout("audio.bytes")})
     source = F.col("source")
-    layout = F.when(source == "bytes", F.col("_own")).when(source == "path", F.col("_stored"))
+    own = own.withColumn("_path", F.when(source == "path", path)).drop("audio")
+    if isinstance(store, Folder):
+        located = own.withColumn("_file", store.layout(F.col("_path")))
+    else:
+        file = F.struct(wav.wav_layout("content").alias("layout"))
+        files = store.select(F.col("path").alias("_path"), file.alias("_file"))
+        located = lookup_join(own, files, ["_path"], spread_by="clip_id")
+    layout = F.when(source == "bytes", F.col("_own")).otherwise(F.col("_file.layout"))
     status = (
         F.when(source == "none", "no_audio")
-        .when((source == "path") & F.isnull("_found"), "file_absent")
+        .when((source == "path") & F.isnull("_file"), "file_absent")
         .when(layout.isNotNull(), "ok")
         .otherwise("unreadable")
     )
     figures = {name: layout[name] for name in ("sample_rate", "channels", "n_frames")}
-    return (
-        salted_join(own.drop("audio"), files, ["_path"], spread_by="clip_id")
-        .withColumns({"status": status, **figures, "duration": wav.duration(layout)})
-        .drop("_path", "_own", "_stored", "_found")
-    )
+    inspected = located.withColumns({"status": status, **figures, "duration": wav.duration(layout)})
+    return inspected.drop("_path", "_own", "_file")
 
 
 def map_audio(

@@ -1,0 +1,73 @@
+"""Joining onto rows that are too heavy to move, such as recordings: the lookup comes to where they are read."""
+
+from collections.abc import Iterator, Sequence
+from functools import lru_cache
+
+import pyarrow as pa
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+
+from vocalog.operators.joins import Measured, lookup_join, measured, salted_join
+from vocalog.session import PORTABLE_TIMESTAMPS, defaults, work_folder
+from vocalog.sources.filesystem import open_in_task, parquet_origin, qualified
+
+_BLOCK_ROWS = 2**16
+
+
+def join_in_place(
+    rows: DataFrame, lookup: DataFrame | Measured, on: Sequence[str], how: str = "left", spread_by: str | None = None
+) -> DataFrame:
+    """Attach a table of any size with one row per key, by a left or inner join that never shuffles `rows`.
+
+    A lookup that fits is broadcast. A larger one is joined with just the keys, and the matches are stored by the block
+    of the input that asked for them; the task that reads a block then reads its matches. Only rows that show no trace
+    of where they lie, neither a Parquet file nor `shard` and `row_no`, go through `lookup_join` with `spread_by`.
+    """
+    lookup = lookup if isinstance(lookup, Measured) else measured(lookup)
+    block = None if lookup.fits else _block_of(rows)
+    if block is None:
+        return lookup_join(rows, lookup, on, how, spread_by=spread_by)
+    added = [f"`{name}`" for name in lookup.rows.columns if name not in on]
+    key = F.to_json(F.struct(*on))
+    asked = rows.select(block.alias("_block"), *on).distinct()
+    found = lookup.rows.select(*on, F.struct(F.lit(True).alias("_found"), *added).alias("_match"))
+    matches = salted_join(asked, found, on, spread_by="_block")
+    stored = matches.select(F.col("_block").alias("block"), key.alias("key"), F.col("_match").alias("match"))
+    joined = rows.withColumn("_match", _stored_match(stored, block, key))
+    joined = joined if how == "left" else joined.where(F.isnotnull("_match"))
+    return joined.selectExpr(*(f"`{name}`" for name in rows.columns), *(f"_match.{name}" for name in added))
+
+
+def _block_of(rows: DataFrame) -> Column | None:
+    if (origin := parquet_origin(rows)) is not None:
+        return F.xxhash64(origin["file_path"], F.floor(origin["row_index"] / _BLOCK_ROWS))
+    if {"shard", "row_no"} <= set(rows.columns):
+        return F.xxhash64("shard", F.floor(F.col("row_no") / _BLOCK_ROWS))
+    return None
+
+
+def _stored_match(matches: DataFrame, block: Column, key: Column) -> Column:
+    """Write the matches to the shared folder, and return the column that reads a row's own."""
+    spark = matches.sparkSession
+    folder = qualified(spark, work_folder(spark, "matches"))
+    with defaults(spark, PORTABLE_TIMESTAMPS):
+        matches.hint("rebalance", "block").write.partitionBy("block").parquet(folder)
+    schema = to_arrow_schema(matches.drop("block").schema.toNullable())
+
+    @F.arrow_udf(matches.schema["match"].dataType.toNullable())
+    def read(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        store, root = open_in_task(folder)
+
+        @lru_cache(maxsize=2)
+        def of_block(number: int) -> pa.Table:
+            return pq.read_table(f"{root}/block={number}", filesystem=store, schema=schema, partitioning=None)
+
+        for blocks, keys in batches:
+            known = pa.concat_tables(map(of_block, blocks.unique().to_pylist()))
+            yield known["match"].take(pc.index_in(keys, known["key"])).combine_chunks()
+
+    # Otherwise Catalyst copies the call into the filter on its result.
+    return read.asNondeterministic()(block, key)

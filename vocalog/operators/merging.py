@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vocalog.operators.columns import require_columns, to_front, union
-from vocalog.operators.joins import lookup_join, salted_join
+from vocalog.operators.in_place import join_in_place
 from vocalog.session import materialize
 
 POSITION = ["shard", "row_no"]
@@ -19,7 +19,7 @@ def merge_metadata(
     """The pairs of a dataset row and its metadata row that agree in `id_column`.
 
     The metadata's id stays as `metadata_<id_column>`. Its other columns must not clash with the
-    dataset's; list those that do in `drop`.
+    dataset's; list those that do in `drop`. The dataset, with its audio, stays where it is read.
     """
     require_columns(metadata, [key, id_column, *drop], "Merging metadata")
     require_columns(dataset, [key, id_column], "Merging metadata")
@@ -28,7 +28,7 @@ def merge_metadata(
     clashes = sorted(set(extra.columns) & set(dataset.columns) - {key})
     if clashes:
         raise ValueError(f"Both sides have the columns {clashes}; drop them from the metadata")
-    pairs = lookup_join(dataset, extra, [key], "inner", spread_by=None)
+    pairs = join_in_place(dataset, extra, [key], "inner")
     return pairs.where(F.col(id_column).eqNullSafe(F.col(other_id)))
 
 
@@ -55,15 +55,16 @@ def compare_shards(first: DataFrame, second: DataFrame) -> DataFrame:
     return materialize(first.select("shard").distinct().join(others, "shard", "left").fillna({"shared": False}))
 
 
-def attach_by_position(first: DataFrame, second: DataFrame, column: str, spread_by: str = "row_no") -> DataFrame:
+def attach_by_position(first: DataFrame, second: DataFrame, column: str, once_per: str | None = None) -> DataFrame:
     """Put a column of the first table in front of the second, matching rows by shard and position.
 
-    A row without a partner stays, with nulls for the other side. If positions can repeat in the second
-    table, name a column that tells such rows apart in `spread_by`.
+    A row without a partner stays, with nulls for the other side. If the second table repeats whole rows,
+    name their id in `once_per` to keep one of each. Only that shuffles the second table's other columns.
     """
     names = first.select(*POSITION, column)
     surplus = names.join(second.select(*POSITION).distinct(), POSITION, "left_anti")
-    return to_front(union([salted_join(second.drop(column), names, POSITION, spread_by=spread_by), surplus]), column)
+    attached = join_in_place(second.drop(column), names, POSITION)
+    return to_front(union([attached.dropDuplicates([once_per]) if once_per else attached, surplus]), column)
 
 
 def _version() -> Column:

@@ -7,10 +7,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vocalog.functions import paths, text
-from vocalog.operators.joins import lookup_join
+from vocalog.operators.in_place import join_in_place
+from vocalog.operators.joins import lookup_join, measured
 
 _CSV_FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
-_CSV_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})?\z"
+_CSV_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
 
 
 def in_folder(files: DataFrame, folder: str) -> DataFrame:
@@ -52,7 +53,7 @@ def with_transcripts(recordings: DataFrame, parsed: DataFrame) -> DataFrame:
     transcripts = current_transcripts(parsed).select("recording_id", F.col("text").alias("transcription"))
     keyed = recordings.withColumn("recording_id", recording_id("path"))
     return (
-        lookup_join(keyed, transcripts, ["recording_id"], spread_by="path")
+        join_in_place(keyed, transcripts, ["recording_id"], spread_by="path")
         .withColumn("transcription", F.coalesce("transcription", F.lit("")))
         .withColumn("transcription_normalised", F.lower("transcription"))
         .drop("recording_id")
@@ -66,29 +67,41 @@ def audit_transcripts(lines: DataFrame, files: DataFrame) -> DataFrame:
     recorded = recorded.distinct().withColumn("recorded", F.lit(True))
     last_lines = current_transcripts(parsed).drop("text").join(recorded, "recording_id", "left")
     status = F.when(_place() != F.col("place"), "overridden").when(F.col("recorded"), "used")
-    return lookup_join(parsed, last_lines, ["recording_id"], spread_by="line_no").select(
+    return lookup_join(parsed, last_lines, ["recording_id"], spread_by=_place()).select(
         "path", "line_no", "recording_id", "text", F.coalesce("problem", status, F.lit("unmatched")).alias("status")
     )
 
 
-def parse_manifests(lines: DataFrame) -> DataFrame:
-    """Read CSV lines of `audio_path` and `transcript`; broken quoting or extra fields mean `rejected`.
+def parse_manifests(lines: DataFrame, audio_column: str | None = None, text_column: str | None = None) -> DataFrame:
+    """Read CSV lines as `audio_path` and `transcript`; broken quoting or extra fields mean `rejected`.
 
-    Spark's CSV reader repairs broken quotes and cannot tell line numbers, so a pattern does the work.
+    Without column names a record is these two fields. With them, each file's header tells where they stand
+    among any number of fields. Spark's CSV reader repairs broken quotes and cannot tell line numbers, so a
+    pattern does the work.
     """
 
-    def field(number: int) -> Column:
-        raw = F.regexp_extract("line", _CSV_RECORD, number)
-        unquoted = F.replace(F.substr(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-        return text.empty_to_null(F.when(raw.startswith('"'), unquoted).otherwise(raw))
-
-    return lines.where((F.col("line_no") > 1) & (F.col("line") != "")).select(
+    def unquoted(raw: Column) -> Column:
+        inner = F.replace(F.substr(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
+        return text.empty_to_null(F.when(raw.startswith('"'), inner).otherwise(raw))
+
+    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(f",{_CSV_FIELD}")), unquoted)
+    records = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    if audio_column or text_column:
+        names = {"audio_at": audio_column or "audio", "text_at": text_column or "transcript"}
+        places = ((F.array_position(fields, name) - 1).cast("int").alias(place) for place, name in names.items())
+        headers = measured(lines.where("line_no = 1").select("path", F.size(fields).alias("n_fields"), *places))
+        if lacking := headers.rows.where("audio_at < 0 OR text_at < 0").first():
+            raise ValueError(f"The manifest {lacking.path} needs the columns {list(names.values())}")
+        records = lookup_join(records, headers, ["path"], "inner", spread_by="line_no")
+    else:
+        records = records.withColumns({"n_fields": F.lit(2), "audio_at": F.lit(0), "text_at": F.lit(1)})
+    return records.withColumn("fields", fields).select(
         F.col("path").alias("manifest"),
         "line_no",
         "line",
-        field(1).alias("audio_path"),
-        field(2).alias("transcript"),
-        (~F.col("line").rlike(_CSV_RECORD)).alias("rejected"),
+        F.get("fields", "audio_at").alias("audio_path"),
+        F.get("fields", "text_at").alias("transcript"),
+        (~F.col("line").rlike(_CSV_RECORD) | (F.size("fields") > F.col("n_fields"))).alias("rejected"),
     )
 
 
@@ -121,12 +134,12 @@ def parse_roster(lines: DataFrame, layout: RosterFormat) -> DataFrame:
     )
 
 
-def with_gender(rows: DataFrame, roster: DataFrame, row_key: str) -> DataFrame:
+def with_gender(rows: DataFrame, roster: DataFrame) -> DataFrame:
     """Set `gender` from each speaker's last roster line, comparing speakers as whole numbers."""
     listed = roster.where(F.col("speaker").isNotNull())
     genders = listed.groupBy(F.col("speaker").alias("_speaker")).agg(F.max_by("gender", _place()).alias("gender"))
     keyed = rows.drop("gender").withColumn("_speaker", text.whole_number(F.col("speaker_id")))
-    return lookup_join(keyed, genders, ["_speaker"], spread_by=row_key).drop("_speaker")
+    return join_in_place(keyed, genders, ["_speaker"]).drop("_speaker")
 
 
 def bad_sample_ids(lines: DataFrame, marker: str = "bad_sample") -> DataFrame:

@@ -7,31 +7,39 @@ from pyspark.sql import functions as F
 
 from vocalog.functions import paths, wav
 from vocalog.operators import side_files
-from vocalog.operators.audio import fetch_payloads
+from vocalog.operators.audio import Store, fetch_payloads
 from vocalog.operators.layout import gathered_if_scattered
 from vocalog.sources import arrow, datasets
+from vocalog.sources.files import Folder
 from vocalog.sources.outputs import new_run
 
 logger = logging.getLogger(__name__)
 
 
 def build_speaker_tables(
-    files: DataFrame, transcript_lines: DataFrame, output: str, folder: str = "waves/"
+    files: DataFrame, transcript_lines: DataFrame, output: str, folder: str = "waves/", root: Folder | None = None
 ) -> DataFrame:
     """Write one table per speaker from the WAV files under `<folder><speaker>/` and their transcripts.
 
-    Reports `malformed_lines` and `unreadable_recordings`. The audio is read once.
+    Reports `malformed_lines` and `unreadable_recordings`. The audio is read once. If `files` lists
+    real files under `root`, they are opened last, after their names have been joined and brought together.
     """
     recordings = files.withColumn("speaker_id", paths.speaker_of_recording(F.col("path"), folder))
     recordings = recordings.where(F.col("path").startswith(folder) & F.isnotnull("speaker_id"))
     parsed = side_files.parse_transcripts(transcript_lines)
-    table = gathered_if_scattered(side_files.with_transcripts(recordings, parsed), ["speaker_id"]).select(
+    if root:
+        n_tasks = max(recordings.rdd.getNumPartitions(), 1)
+        listed = side_files.with_transcripts(recordings.drop("content"), parsed)
+        filled = listed.repartitionByRange(n_tasks, "path").withColumn("content", root.content(F.col("path")))
+    else:
+        filled = gathered_if_scattered(side_files.with_transcripts(recordings, parsed), ["speaker_id"])
+    table = filled.select(
         F.struct(F.col("content").alias("bytes"), "path").alias("audio"),
         "speaker_id",
         paths.base_name("path").alias("file_name"),
         "transcription",
         "transcription_normalised",
-        wav.wav_layout(F.col("content"))["n_frames"].alias("n_frames"),
+        wav.wav_layout("content")["n_frames"].alias("n_frames"),
     )
     with new_run(files.sparkSession, output) as run:
         run.write(table.where(F.isnotnull("n_frames")), by=["speaker_id"])
@@ -43,14 +51,16 @@ def build_speaker_tables(
     return written
 
 
-def import_manifests(manifest_lines: DataFrame, store: DataFrame, output: str) -> DataFrame:
+def import_manifests(
+    lines: DataFrame, store: Store, output: str, audio_column: str | None = None, text_column: str | None = None
+) -> DataFrame:
     """Write the records of CSV manifests as the split 'train', with their audio embedded.
 
     Reports `rejected_lines`, and `dead_paths` for records that stay without audio.
     """
-    records = side_files.parse_manifests(manifest_lines)
+    records = side_files.parse_manifests(lines, audio_column, text_column)
     accepted = records.where(~F.col("rejected")).drop("line", "rejected")
-    dataset = fetch_payloads(accepted, F.col("audio_path"), store, spread_by="line_no").select(
+    dataset = fetch_payloads(accepted, F.col("audio_path"), store, spread_by=F.struct("manifest", "line_no")).select(
         F.struct(F.col("payload").alias("bytes"), F.col("audio_path").alias("path")).alias("audio"),
         "transcript",
         "manifest",
@@ -58,7 +68,7 @@ def import_manifests(manifest_lines: DataFrame, store: DataFrame, output: str) -
         F.length("payload").cast("bigint").alias("n_bytes"),
         F.lit(datasets.DEFAULT_SPLIT).alias("split"),
     )
-    with new_run(store.sparkSession, output) as run:
+    with new_run(lines.sparkSession, output) as run:
         run.write(dataset, by=["split"])
         written = run.read()
         run.write_report("rejected_lines", records.where("rejected").select("manifest", "line_no", "line"))

@@ -1,19 +1,86 @@
 """Plain files in and out: text files as numbered lines, and audio files with their content."""
 
-import uuid
-from collections.abc import Iterator
+import re
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from functools import cache
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import DataType
 
 from vocalog.functions import paths, wav
 from vocalog.operators.ranking import with_position
 from vocalog.sources import filesystem
-from vocalog.sources.filesystem import open_in_task
+from vocalog.sources.filesystem import open_in_task, write_whole
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
-_STORES_WITH_ATOMIC_WRITES = ("s3", "gcs", "abfs")
+_STORE_PREFIX = re.compile(r"file:(?://)?(?=/)|[a-z][a-z0-9+.-]*://[^/]*")
+
+
+@dataclass(frozen=True)
+class Folder:
+    """Real files that tasks open by name, so that nothing is listed, joined or read in vain.
+
+    Relative paths start at `root`, absolute ones lie on the same store, and URIs stand for themselves.
+    """
+
+    root: str
+
+    @classmethod
+    def at(cls, spark: SparkSession, root: str) -> "Folder":
+        return cls(filesystem.qualified(spark, root).rstrip("/"))
+
+    def content(self, path: Column, max_bytes: int | None = None) -> Column:
+        """The bytes of each file, or just its first ones; null where there is no such file."""
+        return self._read(path, lambda file: file.read(max_bytes), "binary")
+
+    def layout(self, path: Column) -> Column:
+        """A struct with the WAV `layout` of each file, read from its chunk headers; null where there is no file."""
+
+        def read(file: pa.NativeFile) -> tuple:
+            layout = wav.read_layout(_FileBytes(file))
+            return (layout and layout[:3],)
+
+        return self._read(path, read, f"struct<layout: {wav.LAYOUT}>")
+
+    def _read(self, path: Column, read: Callable[[pa.NativeFile], object], result: str) -> Column:
+        root, result_type = self.root, to_arrow_type(DataType.fromDDL(result))
+        own_store = _STORE_PREFIX.match(f"{root}/")[0]
+
+        @F.arrow_udf(result)
+        def read_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            connect = cache(open_in_task)
+
+            def read_one(name: str) -> object:
+                if not _STORE_PREFIX.match(name):
+                    name = own_store + name if name.startswith("/") else f"{root}/{name}"
+                prefix = _STORE_PREFIX.match(name)[0]
+                store, top = connect(f"{prefix}/")
+                if not store.get_file_info(inside := top.rstrip("/") + name.removeprefix(prefix)).is_file:
+                    return None
+                with store.open_input_file(inside) as file:
+                    return read(file)
+
+            for names in batches:
+                yield pa.array([read_one(name) if name else None for name in names.to_pylist()], result_type)
+
+        # Otherwise Catalyst copies the call into every filter on its result, and files are read once per copy.
+        return read_all.asNondeterministic()(path)
+
+
+@dataclass(frozen=True)
+class _FileBytes:
+    file: pa.NativeFile
+
+    def __len__(self) -> int:
+        return self.file.size()
+
+    def __getitem__(self, span: slice) -> bytes:
+        start, stop, _ = span.indices(len(self))
+        return self.file.read_at(stop - start, start)
 
 
 def read_lines(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
@@ -45,12 +112,12 @@ def read_audio_files(spark: SparkSession, root: str, stream: bool = False) -> Da
 
 
 def list_audio_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of an export folder as `path`, `size_bytes` and `header`; only the last opens them."""
+    """The files of an export folder as `path`, `size_bytes` and `header`; the last reads 44 bytes of each."""
     files = spark.read.format("binaryFile").load(filesystem.literal_pattern(folder))
     return files.select(
         F.concat(F.lit(paths.AUDIO_FOLDER), paths.base_name("path")).alias("path"),
         F.col("length").alias("size_bytes"),
-        F.substring("content", 1, wav.PLAIN_HEADER_BYTES).alias("header"),
+        Folder.at(spark, folder).content(paths.base_name("path"), wav.PLAIN_HEADER_BYTES).alias("header"),
     )
 
 
@@ -76,7 +143,6 @@ def write_files(rows: DataFrame, folder: str, name: Column, content: Column, res
     @F.arrow_udf("bigint")
     def write(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         store, root = open_in_task(target)
-        draft = None if store.type_name in _STORES_WITH_ATOMIC_WRITES else f"{root}/.{uuid.uuid4().hex}.part"
         known_folders = set()
 
         def put(file_name: str, data: pa.Buffer) -> int:
@@ -86,10 +152,7 @@ def write_files(rows: DataFrame, folder: str, name: Column, content: Column, res
             if (parent := path.rsplit("/", 1)[0]) not in known_folders:
                 store.create_dir(parent)
                 known_folders.add(parent)
-            with store.open_output_stream(draft or path, compression=None) as stream:
-                stream.write(data)
-            if draft:
-                store.move(draft, path)
+            write_whole(store, path, data)
             return data.size
 
         for names, contents in batches:

@@ -1,11 +1,16 @@
 """Single files and folders on whatever store Spark can reach. Nothing here deletes or overwrites."""
 
 import json
+import uuid
 from typing import Any
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession
+
+_STORES_WITH_ATOMIC_WRITES = ("s3", "gcs", "abfs")
 
 
 def _locate(spark: SparkSession, path: str):
@@ -43,6 +48,15 @@ def names_matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return sorted(status.getPath().getName() for status in _matches(spark, folder, pattern))
 
 
+def versions_matching(spark: SparkSession, folder: str, pattern: str) -> dict[str, list[int]]:
+    """The size and time of last change of each match, by its path from the folder."""
+    depth = pattern.count("/") + 1
+    return {
+        "/".join(status.getPath().toString().split("/")[-depth:]): [status.getLen(), status.getModificationTime()]
+        for status in _matches(spark, folder, pattern)
+    }
+
+
 def any_matching(spark: SparkSession, folder: str, pattern: str) -> bool:
     return len(_matches(spark, folder, pattern)) > 0
 
@@ -84,6 +98,25 @@ def open_in_task(path: str) -> tuple[arrow_fs.FileSystem, str]:
     return arrow_fs.FileSystem.from_uri(f"{scheme}:{quote(rest, safe='/:@')}")
 
 
+def write_whole(store: arrow_fs.FileSystem, path: str, content: pa.Buffer) -> None:
+    """Write a file from inside a task so that it appears whole or not at all."""
+    direct = store.type_name in _STORES_WITH_ATOMIC_WRITES
+    draft = path if direct else f"{path.rsplit('/', 1)[0]}/.{uuid.uuid4().hex}.part"
+    with store.open_output_stream(draft, compression=None) as stream:
+        stream.write(content)
+    if not direct:
+        store.move(draft, path)
+
+
+def parquet_origin(rows: DataFrame) -> Column | None:
+    """Spark's hidden column on each row's file and position, if the rows come straight from one Parquet table."""
+    try:
+        origin = rows.metadataColumn("_metadata")
+        return origin if "row_index" in rows.select(origin).schema[0].dataType.names else None
+    except AnalysisException:
+        return None
+
+
 def file_sizes(spark: SparkSession, folder: str, ending: str) -> dict[str, int]:
     """The qualified paths and sizes of the files directly in a folder, empty ones too, in order."""
     prefix = qualified(spark, folder).rstrip("/")
