@@ -7,11 +7,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, mono_signals, tone, tuples, wav_bytes
-from vocalog.functions import signal
+from vocalog.functions import signal, wav
 from vocalog.functions.wav import Sound
 from vocalog.operators import acoustics, audio, frames
 from vocalog.plans import export
 from vocalog.queries import annotation
+from vocalog.sources.files import Folder, list_audio_folder
 from vocalog.sources.outputs import latest_run
 from vocalog.sources.tables import read_table
 
@@ -29,13 +30,6 @@ def clips_of(spark, *signals, rate=16000):
     return frame(spark, "clip_id long, payload binary", [(i, wav_bytes(one, rate)) for i, one in enumerate(signals)])
 
 
-def spoken(noise, decay_seconds=0.001):
-    """Half a second of tone between two pauses, with hiss and an echo that dies away."""
-    time = np.arange(24000) / 16000
-    envelope = (time >= 0.5) * np.exp(-np.maximum(time - 1, 0) / decay_seconds)
-    return tone(200, 1.5) * envelope + np.random.default_rng(0).normal(0, noise, len(time))
-
-
 def test_levels(spark, folder):
     expected = {
         clip_id: pytest.approx((rms(mono), abs(mono).max()))
@@ -91,65 +85,52 @@ def test_prepared_waveforms(spark, folder, output):
         assert rate != 16000 or np.array_equal(waveform, mono[:240000])
 
 
-def test_pitch_of_tones_and_of_noise(spark):
-    pitches = [45, 110, 237, 900]
-    voices = [tone(hertz, 0.5, 22050) + tone(2 * hertz, 0.5, 22050, 4000) for hertz in pitches]
-    hiss = np.random.default_rng(0).normal(0, 2000, 11025)
-    *voiced, unvoiced = sorted(acoustics.estimate_pitch(clips_of(spark, *voices, hiss, rate=22050)).collect())
-    for row, hertz in zip(voiced, pitches, strict=True):
-        assert row.pitch[5:-5] == pytest.approx([hertz] * 40, rel=0.01)
-        assert min(row.periodicity[5:-5]) > 0.9
-    assert max(unvoiced.periodicity) < 0.065
-
-
-def test_noise_reverberation_and_speech_segments(spark):
-    clips = clips_of(spark, spoken(10), spoken(400), spoken(10, 0.1))
-    clean, noisy, roomy = sorted(acoustics.estimate_noise(clips).collect())
-    assert [tuple(segment) for segment in noisy.segments] == [pytest.approx((0.5, 1.0), abs=0.03)]
-    assert clean.snr[45] == pytest.approx(20 * math.log10(8000 / math.sqrt(2) / 10), abs=2)
-    assert noisy.snr[45] == pytest.approx(20 * math.log10(8000 / math.sqrt(2) / 400), abs=2)
-    assert roomy.c50[45] < 15 < 50 < clean.c50[45]
-
-
-def test_quality_falls_with_noise_and_ignores_all_after_15_seconds(spark):
-    quiet = np.tile(spoken(10), 10)
-    clips = clips_of(spark, quiet, np.r_[quiet, spoken(4000)], spoken(2000))
-    clean, longer, noisy = (row[1:] for row in tuples(acoustics.estimate_quality(clips)))
-    assert clean == longer
-    assert all(worse < better for worse, better in zip(noisy, clean))
-
-
-def test_stems_add_up_and_the_voice_is_cleaner_than_the_mixture(spark):
-    voice, clicks = tone(300, 1), (np.arange(16000) % 4000 == 2000) * 20000.0
-    mixture = np.trunc(voice + clicks + tone(6000, 1, amplitude=3000))
-    (mixed,) = frames.mix_stems(acoustics.separate_sources(clips_of(spark, mixture))).collect()
-    assert np.add(mixed.vocals, mixed.others) == pytest.approx(mixture / 32768, abs=1e-6)
-    assert rms(np.array(mixed.vocals) * 32768 - voice) < 0.25 * rms(mixture - voice)
-
-
-def test_a_model_of_ones_own_gets_audio_at_16_khz(spark):
-    def load():
+def test_models_get_audio_at_16_khz_and_the_quality_model_only_15_seconds(spark):
+    def pitch():
         return lambda sound: {"pitch": [float(sound.sample_rate)], "periodicity": [float(len(sound.samples))]}
 
-    assert tuples(acoustics.estimate_pitch(clips_of(spark, [0] * 80, rate=8000), load)) == [(0, [16000], [160])]
-
-
-@pytest.mark.parametrize(
-    "query",
-    [
-        annotation.estimate_pitch_frames,
-        annotation.estimate_noise_and_reverb_frames,
-        annotation.estimate_speech_quality,
-        annotation.separate_audio_sources,
-    ],
-)
-def test_estimators_cover_every_readable_clip_however_odd(spark, odd, query):
-    assert {row.clip_id for row in query(spark, odd).collect()} == set(mono_signals(odd))
-
-
-def test_estimators_roughly_agree_with_the_stored_model_output(spark, tables):
-    estimated, stored = annotation.annotate_raw_audio(spark, tables), annotation.annotate_clips(spark, tables)
-    both = estimated.join(stored, "clip_id")
-    for column, tolerance in {"utterance_pitch_mean": 0.1, "speech_duration": 0.2}.items():
-        (error,) = both.agg(F.median(F.abs(F.try_divide(estimated[column], stored[column]) - 1))).first()
-        assert error < tolerance
+    def quality():
+        return lambda sound: {"stoi": 0.5, "sdr": float(len(sound.samples)), "pesq": 2.0}
+
+    scored = acoustics.score_clips(clips_of(spark, [0] * 160_000, rate=8000), acoustics.Models(pitch, None, quality))
+    assert tuples(scored) == [(0, [16000], [320_000], 0.5, 240_000, 2)]
+    with pytest.raises(ValueError, match="at least one model"):
+        acoustics.score_clips(clips_of(spark), acoustics.Models())
+
+
+def test_flagged_frames_become_segments_that_cover_just_those_frames(spark):
+    def noise():
+        flags = [True, False, False, True, True, False]
+        return lambda sound: {"snr": [1.0, 99.0, 99.0, 2.0, 6.0, 99.0], "c50": [1.0] * 6, "speech": flags}
+
+    scored = acoustics.score_clips(clips_of(spark, [0]), acoustics.Models(noise=noise))
+    (row,) = frames.clip_measures(scored, acoustics.segment_rows(scored)).collect()
+    assert row.asDict() == {"clip_id": 0, "snr": 3, "c50": 1, "speech_duration": pytest.approx(3 * 270 / 16000)}
+
+
+def test_columns_and_files_show_the_same_layout_as_the_decoder(spark, tmp_path):
+    plain, note = wav_bytes(range(10), 8000, 2), b"LIST\x03\0\0\0abc\0"
+    # Made-up damage: every cut, and every byte of the header overwritten.
+    contents = [plain[:size] for size in range(len(plain) + 1)]
+    contents += [plain[:k] + bytes([value]) + plain[k + 1 :] for k in range(44) for value in (0, 255)]
+    contents += [wav_bytes(range(6), before_data=note * n) for n in (1, 2, 3, 50)]
+    for k, content in enumerate(contents):
+        (tmp_path / str(k)).write_bytes(content)
+    rows = frame(spark, "name string, content binary", [(str(k), content) for k, content in enumerate(contents)])
+    expected = [layout and layout[:3] for layout in map(wav.read_layout, contents)]
+    both = rows.select(wav.wav_layout("content"), Folder.at(spark, str(tmp_path)).layout(F.col("name"))["layout"])
+    assert both.collect() == list(zip(expected, expected))
+
+
+def test_only_the_headers_of_real_files_are_read(spark, tmp_path):
+    """The file is far larger than a Spark column can hold, though it takes no room on disk."""
+    size = 3 * 2**30
+    with open(tmp_path / "long.wav", "wb") as file:
+        file.write(wav_bytes([])[:40] + size.to_bytes(4, "little"))
+        file.truncate(44 + size)
+    (header,) = tuples(list_audio_folder(spark, str(tmp_path)), wav.header_duration(F.col("header")))
+    paths = ["long.wav", f"{tmp_path}/long.wav", f"file://{tmp_path}/long.wav", "gone.wav", ".", None]
+    clips = frame(spark, "clip_id long, audio struct<bytes: binary, path: string>", enumerate((None, p) for p in paths))
+    inspected = tuples(audio.inspect_audio(clips, Folder.at(spark, str(tmp_path))), "clip_id", "status", "duration")
+    assert header == (size / 32000,)
+    assert [row[1:] for row in inspected] == [("ok", *header)] * 3 + [("file_absent", None)] * 2 + [("no_audio", None)]

@@ -1,21 +1,12 @@
-"""Light signal-processing estimators for one recording.
-
-They need no trained weights and are the defaults of the scoring jobs. They are baselines: pass a
-neural model with the same outputs where its accuracy is needed.
-"""
+"""Resampling one recording, and its levels."""
 
 import math
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 
-from vocalog.functions.contours import NOISE_FRAMES_PER_SECOND, PITCH_HOP_SECONDS
 from vocalog.functions.wav import FULL_SCALE, Sound
 
-LOWEST_PITCH, HIGHEST_PITCH = 30.0, 1000.0
 _ROUNDING_NOISE = 1 / (12 * FULL_SCALE**2)
-_FRAMES_PER_BLOCK = 512
-_VOICE_RANGE_DB = 25
 
 
 def resampled_length(sound: Sound, rate: int) -> int:
@@ -39,12 +30,6 @@ def resample(sound: Sound, rate: int, max_seconds: int | None = None) -> Sound:
     return Sound(stretched[start : start + length] * (len(stretched) / len(padded)), rate)
 
 
-def frames(samples: np.ndarray, hop: int, width: int) -> np.ndarray:
-    """One window per whole hop, centred half a hop into it."""
-    padded = np.pad(samples, ((width - hop) // 2, width))
-    return sliding_window_view(padded, width)[::hop][: len(samples) // hop]
-
-
 def decibels(power: np.ndarray) -> np.ndarray:
     return 10 * np.log10(power + _ROUNDING_NOISE)
 
@@ -53,86 +38,3 @@ def levels(sound: Sound) -> dict | None:
     """Root mean square and peak; None without samples."""
     samples = sound.samples
     return {"rms": math.sqrt(np.mean(samples**2)), "peak": float(abs(samples).max())} if len(samples) else None
-
-
-def _periods(windows: np.ndarray, shortest: int, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each window's period in samples and its clarity, by McLeod and Wyvill's normalised difference."""
-    windows = (windows - windows.mean(axis=1, keepdims=True)).astype("f4")
-    width, lags = windows.shape[1], np.arange(shortest - 1, longest + 2)
-    products = np.fft.irfft(abs(np.fft.rfft(windows, 64 * math.ceil((width + longest + 2) / 64))) ** 2)[:, lags]
-    energy = np.cumsum(windows**2, axis=1)
-    match = 2 * products / (energy[:, width - 1 - lags] + energy[:, -1:] - energy[:, lags - 1] + 1e-12)
-    before, here, after = match[:, :-2], match[:, 1:-1], match[:, 2:]
-    peaks = np.where((here > before) & (here >= after), here, 0).clip(0)
-    best = np.arange(len(windows)), (peaks >= 0.9 * peaks.max(axis=1, keepdims=True)).argmax(axis=1)
-    shift = (after[best] - before[best]) / np.maximum(2 * (2 * here[best] - before[best] - after[best]), 1e-12)
-    return shortest + best[1] + shift.clip(-0.5, 0.5), peaks[best]
-
-
-def track_pitch(sound: Sound) -> dict:
-    """`pitch` in Hz and `periodicity` for every 10 ms.
-
-    Noise reaches a clarity of 0.5, which maps to 0. Frames far below the loudest count as unvoiced too,
-    since the mains hum in a pause is perfectly periodic.
-    """
-    rate, hop = sound.sample_rate, round(sound.sample_rate * PITCH_HOP_SECONDS)
-    windows = frames(sound.samples, hop, round(rate * 0.064))
-    blocks = np.array_split(windows, len(windows) // _FRAMES_PER_BLOCK + 1)
-    period, clarity = np.hstack([_periods(b, int(rate / HIGHEST_PITCH), int(rate / LOWEST_PITCH)) for b in blocks])
-    level = decibels(frames(sound.samples, hop, 2 * hop).var(axis=1))
-    audible = level > level.max(initial=-math.inf) - _VOICE_RANGE_DB
-    return {
-        "pitch": (rate / period).clip(LOWEST_PITCH, HIGHEST_PITCH).astype("f4"),
-        "periodicity": ((2 * clarity - 1).clip(0, 1) * audible).astype("f4"),
-    }
-
-
-def track_noise(sound: Sound) -> dict:
-    """Frame-level `snr` over the quietest frames, `c50` from the steepest decay, and `speech` flags."""
-    hop = round(sound.sample_rate / NOISE_FRAMES_PER_SECOND)
-    level = decibels(frames(sound.samples, hop, hop).var(axis=1))
-    if not len(level):
-        return {"snr": [], "c50": [], "speech": []}
-    snr = level - np.percentile(level, 5)
-    # Sound cannot fade faster than the room lets it, and an exponential decay fixes the clarity index.
-    fall_in_50_ms = np.max(-np.diff(level), initial=0.5) * NOISE_FRAMES_PER_SECOND * 0.05
-    c50 = 10 * np.log10(10 ** (min(fall_in_50_ms, 60) / 10) - 1)
-    return {"snr": snr.astype("f4"), "c50": np.full(len(snr), c50, "f4"), "speech": snr > max(6, snr.max() / 2)}
-
-
-def score_quality(sound: Sound) -> dict:
-    """Rough stand-ins on the scales of `stoi`, `sdr` and `pesq`, all from the noise floor of each band."""
-    width = round(sound.sample_rate * 0.032)
-    windows = frames(sound.samples, width // 2, width)
-    if len(windows) < 2:
-        return {}
-    power = abs(np.fft.rfft(windows * np.hanning(width))) ** 2 / width
-    band_starts = np.round(np.geomspace(90, 4000, 13) * width / sound.sample_rate).astype(int)
-    bands = np.add.reduceat(power, band_starts, axis=1)[:, :-1]
-    signal, noise = bands.mean(axis=0), np.percentile(bands, 10, axis=0)
-    sdr = float(decibels(signal.sum()) - decibels(noise.sum()))
-    audibility = float(np.mean((decibels(signal) - decibels(noise)).clip(0, 30)) / 30)
-    return {"stoi": 1 - (1 - audibility) ** 2, "sdr": sdr, "pesq": 1 + 3.5 / (1 + math.exp((18 - sdr) / 6))}
-
-
-def separate_stems(sound: Sound) -> dict:
-    """Four `stems` that add up to the signal: percussive, bass, other and voice.
-
-    Median filters tell sustained from percussive sound (FitzGerald, 2010); the voice is the sustained
-    part within the speech band.
-    """
-    hop, n = 2 ** max(2, round(math.log2(sound.sample_rate * 0.016))), len(sound.samples)
-    window = np.hanning(2 * hop + 1)[:-1]
-    spectrum = np.fft.rfft(sliding_window_view(np.pad(sound.samples, (hop, 2 * hop)), 2 * hop)[::hop] * window)
-
-    def smoothed(power: np.ndarray) -> np.ndarray:
-        return np.sort(sliding_window_view(np.pad(power, ((0, 0), (4, 4)), "edge"), 9, axis=1))[..., 4]
-
-    power = (abs(spectrum) ** 2).astype("f4")
-    over_time, over_frequency = smoothed(power.T).T, smoothed(power)
-    sustained = over_time / (over_time + over_frequency + 1e-20)
-    hertz = np.fft.rfftfreq(2 * hop, 1 / sound.sample_rate)
-    bands = hertz < 60, hertz > 4000, (hertz >= 60) & (hertz <= 4000)
-    pieces = np.fft.irfft(spectrum * np.stack([1 - sustained, *(sustained * band for band in bands)]))
-    stems = (pieces[:, :-1, hop:] + pieces[:, 1:, :hop]).reshape(4, -1)[:, :n]
-    return {"stems": list(stems.astype("f4"))}

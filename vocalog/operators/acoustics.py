@@ -1,11 +1,11 @@
 """Running acoustic models over all audio.
 
-Every operator takes clips with a `payload` and a `load_model` function. That runs once per task and
-returns the model: a function from a `Sound` to a dict of outputs. The defaults are the weight-free
-estimators of `functions.signal`.
+The operators take clips with a `payload`, and leave out those whose audio cannot be read. Models are the
+user's own: a loader runs once per task and returns a function from a `Sound` to a dict of outputs.
 """
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -23,18 +23,32 @@ QUALITY_SECONDS = 15
 Model = Callable[[Sound], dict]
 ModelLoader = Callable[[], Model]
 
-_PITCH_OUTPUTS = "pitch array<float>, periodicity array<float>"
-_NOISE_OUTPUTS = "snr array<float>, c50 array<float>, speech array<boolean>"
-_QUALITY_OUTPUTS = "stoi double, sdr double, pesq double"
+_OUTPUTS = {
+    "pitch": "pitch array<float>, periodicity array<float>",
+    "noise": "snr array<float>, c50 array<float>, speech array<boolean>",
+    "quality": "stoi double, sdr double, pesq double",
+}
 
 
-def _run_model(
-    clips: DataFrame, load_model: ModelLoader, outputs: str, max_seconds: int | None = None
-) -> DataFrame:
-    def measure(sounds: Sequence[Sound], model: Model) -> list[dict]:
-        return [model(signal.resample(sound, MODEL_RATE, max_seconds)) for sound in sounds]
+@dataclass(frozen=True)
+class Models:
+    """The loaders of those models that are to run. All get mono audio at 16 kHz.
+
+    `pitch` gives `pitch` and `periodicity` every 10 ms. `noise` gives `snr`, `c50` and the flag `speech` for every
+    270 samples. `quality` gives `stoi`, `sdr` and `pesq`, and gets the first 15 seconds.
+    """
+
+    pitch: ModelLoader | None = None
+    noise: ModelLoader | None = None
+    quality: ModelLoader | None = None
 
-    return map_audio(clips, measure, outputs, setup=load_model)
+    @property
+    def loaders(self) -> dict[str, ModelLoader]:
+        return {kind: load for kind, load in vars(self).items() if load}
+
+    @property
+    def identity(self) -> dict[str, str]:
+        return {kind: f"{load.__module__}:{getattr(load, '__qualname__', load)}" for kind, load in self.loaders.items()}
 
 
 def _speech_as_segments(scored: DataFrame) -> DataFrame:
@@ -51,36 +65,25 @@ def _speech_as_segments(scored: DataFrame) -> DataFrame:
     return scored.withColumn("segments", F.zip_with(borders(-1, 0), borders(1, 1), stretch)).drop("speech")
 
 
-def estimate_pitch(clips: DataFrame, load_model: ModelLoader | None = None) -> DataFrame:
-    """Add `pitch` and `periodicity`, one value per 10 ms."""
-    return _run_model(clips, load_model or (lambda: signal.track_pitch), _PITCH_OUTPUTS)
-
-
-def estimate_noise(clips: DataFrame, load_model: ModelLoader | None = None) -> DataFrame:
-    """Add frame-level `snr` and `c50`, and the `segments` that hold speech."""
-    return _speech_as_segments(_run_model(clips, load_model or (lambda: signal.track_noise), _NOISE_OUTPUTS))
+def score_clips(clips: DataFrame, models: Models) -> DataFrame:
+    """Add the outputs of all models, with `speech` as `segments`, from one read, decoding and resampling."""
+    loaders = models.loaders
+    if not loaders:
+        raise ValueError("Scoring needs at least one model")
 
+    def score(sound: Sound, loaded: dict[str, Model]) -> dict:
+        whole, outputs = signal.resample(sound, MODEL_RATE), {}
+        for kind, model in loaded.items():
+            outputs |= model(signal.resample(whole, MODEL_RATE, QUALITY_SECONDS) if kind == "quality" else whole)
+        return outputs
 
-def estimate_quality(clips: DataFrame, load_model: ModelLoader | None = None) -> DataFrame:
-    """Add `stoi`, `sdr` and `pesq` for the first 15 seconds, which is what quality models take in."""
-    return _run_model(clips, load_model or (lambda: signal.score_quality), _QUALITY_OUTPUTS, QUALITY_SECONDS)
-
-
-def score_clips(
-    clips: DataFrame,
-    load_pitch: ModelLoader | None = None,
-    load_noise: ModelLoader | None = None,
-    load_quality: ModelLoader | None = None,
-) -> DataFrame:
-    """All three estimates from a single read, decode and resampling of the audio."""
-
-    def load_all() -> Model:
-        pitch = load_pitch() if load_pitch else signal.track_pitch
-        noise = load_noise() if load_noise else signal.track_noise
-        quality = load_quality() if load_quality else signal.score_quality
-        return lambda sound: pitch(sound) | noise(sound) | quality(signal.resample(sound, MODEL_RATE, QUALITY_SECONDS))
-
-    return _speech_as_segments(_run_model(clips, load_all, f"{_PITCH_OUTPUTS}, {_NOISE_OUTPUTS}, {_QUALITY_OUTPUTS}"))
+    scored = map_audio(
+        clips,
+        lambda sounds, model: [score(sound, model) for sound in sounds],
+        ", ".join(_OUTPUTS[kind] for kind in loaders),
+        setup=lambda: {kind: load() for kind, load in loaders.items()},
+    )
+    return _speech_as_segments(scored) if models.noise else scored
 
 
 def segment_rows(scored: DataFrame) -> DataFrame:
@@ -89,19 +92,17 @@ def segment_rows(scored: DataFrame) -> DataFrame:
     return numbered.selectExpr("clip_id", "seg_no", "segment.start AS seg_start", "segment.end AS seg_end")
 
 
-def separate_sources(clips: DataFrame, load_model: ModelLoader | None = None) -> DataFrame:
+def separate_sources(clips: DataFrame, load_model: ModelLoader) -> DataFrame:
     """Four stems per clip at its own rate, as the rows that `frames.mix_stems` reads; stem 3 is the voice.
 
-    The model works on the mono signal, so both channels of a stem are the same.
+    The model gives `stems` for the mono signal, so both channels of a stem are the same.
     """
 
     def measure(sounds: Sequence[Sound], model: Model) -> list[dict]:
         return [model(one) | {"sample_rate": one.sample_rate, "n_samples": len(one.samples)} for one in sounds]
 
     outputs = "sample_rate int, n_samples int, stems array<array<float>>"
-    separated = map_audio(
-        clips.select("clip_id", "payload"), measure, outputs, setup=load_model or (lambda: signal.separate_stems)
-    )
+    separated = map_audio(clips.select("clip_id", "payload"), measure, outputs, setup=load_model)
     return (
         separated.select("clip_id", "sample_rate", "n_samples", F.posexplode("stems").alias("stem", "samples"))
         .withColumn("channel", F.explode(F.lit(list(range(CHANNELS)))))

@@ -3,34 +3,46 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vocalog.operators.audio import Store, inspect_audio
 from vocalog.operators.columns import rename, require_columns
 from vocalog.operators.frames import clip_measures
-from vocalog.operators.phonemes import rate_over_speech, with_phonemes
+from vocalog.operators.phonemes import rate_over_audio, rate_over_speech, with_phonemes
 
 
 def annotate(
     clips: DataFrame,
-    tracks: DataFrame,
-    segments: DataFrame,
+    tracks: DataFrame | None,
+    segments: DataFrame | None,
     lexicon: DataFrame,
     *,
+    store: Store | None = None,
     audio_column: str = "audio",
     text_column: str = "text",
     with_quality: bool = True,
 ) -> DataFrame:
-    """One row per clip with pitch, noise, reverberation, speaking rate and, if wanted, quality scores.
+    """One row per clip with its speaking rate, and the pitch, noise, reverberation and quality that `tracks` hold.
 
-    The text column is renamed to `text` and the audio is dropped, so it is never read. Other columns
-    stay, except measures from an earlier annotation. A statistic without frames is null.
+    The text column is renamed to `text` and the audio is dropped. Other columns stay, except measures from an
+    earlier annotation. A statistic without frames is null. With `segments` the rate is over the time of speech and
+    the audio is never read. Without, it is over the `duration` of the recording, for which the `store` is needed,
+    and `audio_status` tells why a clip has none.
     """
     require_columns(clips, ["clip_id"], "Annotation")
     named = rename(clips, {audio_column: "audio", text_column: "text"})
-    measures = clip_measures(tracks, segments, with_quality)
-    bare = named.drop("audio", *(name for name in measures.columns if name != "clip_id"))
-    return (
-        with_phonemes(bare, lexicon, "clip_id")
-        .drop("n_words", "n_unknown")
-        .join(measures, "clip_id", "left")
-        .withColumn("speech_duration", F.coalesce("speech_duration", F.lit(0.0)))
-        .withColumn("speaking_rate", rate_over_speech("phonemes", "speech_duration"))
-    )
+    parts = []
+    if tracks is not None or segments is not None:
+        tracks = named.select("clip_id").limit(0) if tracks is None else tracks
+        parts.append(clip_measures(tracks, segments, with_quality))
+    if segments is None:
+        if store is None:
+            raise ValueError("Annotating without voice segments needs the store of the recordings")
+        lengths = inspect_audio(named.select("clip_id", "audio"), store)
+        parts.append(lengths.select("clip_id", F.col("status").alias("audio_status"), "duration"))
+    bare = named.drop("audio", *(name for part in parts for name in part.columns if name != "clip_id"))
+    rows = with_phonemes(bare, lexicon, "clip_id").drop("n_words", "n_unknown")
+    for part in parts:
+        rows = rows.join(part, "clip_id", "left")
+    if segments is None:
+        return rows.withColumn("speaking_rate", rate_over_audio("phonemes", "duration"))
+    timed = rows.withColumn("speech_duration", F.coalesce("speech_duration", F.lit(0.0)))
+    return timed.withColumn("speaking_rate", rate_over_speech("phonemes", "speech_duration"))

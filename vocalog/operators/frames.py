@@ -5,6 +5,7 @@ Scorers may deliver a row more than once; every operator here counts such copies
 
 from collections.abc import Callable, Sequence
 from functools import reduce
+from itertools import permutations
 from operator import and_
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ STEMS = 4
 VOICE_STEM = 3
 CHANNELS = 2
 
+_SCORES = {"stoi": "stoi", "sdr": "si_sdr", "pesq": "pesq"}
+
 
 def _distinct_segments(segments: DataFrame) -> DataFrame:
     return segments.select("clip_id", "seg_no", "seg_start", "seg_end").distinct()
@@ -93,33 +96,35 @@ def pitch_frames(tracks: DataFrame, threshold: float = contours.VOICED_PERIODICI
     )
 
 
-def clip_measures(tracks: DataFrame, segments: DataFrame, with_quality: bool = True) -> DataFrame:
-    """Pitch, noise, reverberation, speech time and quality scores of every clip that a model has seen."""
-    scores = {"stoi": "stoi", "sdr": "si_sdr", "pesq": "pesq"} if with_quality else {}
+def clip_measures(tracks: DataFrame, segments: DataFrame | None, with_quality: bool = True) -> DataFrame:
+    """Pitch, noise, reverberation, speech time and quality scores, as far as the models' output has them.
+
+    Noise and reverberation are averaged over the `segments`, or over the whole clip if that is None.
+    """
     contour, mean = F.col("contour"), F.col("utterance_pitch_mean")
-    # The pitch arrays shrink to two numbers before anything is shuffled.
-    summarised = (
-        tracks.withColumn("contour", contours.bridge_unvoiced(F.col("pitch"), F.col("periodicity")))
-        .withColumn("utterance_pitch_mean", contours.array_mean(contour))
-        .withColumn("utterance_pitch_std", contours.array_sample_deviation(contour, mean))
-    )
-    scored = distinct_tracks(summarised, ["utterance_pitch_mean", "utterance_pitch_std", "snr", "c50", *scores])
-    (longest,) = tracks.agg(F.max(F.array_size(F.coalesce("snr", "c50")))).first()
-    snr, c50 = F.col("speech_snr"), F.col("speech_c50")
-    return (
-        scored.join(speech_per_clip(segments, contours.noise_frame_at, longest or 0), "clip_id", "full")
-        .withColumn("speech_snr", stretches.cut_out(F.col("snr"), F.col("stretches")))
-        .withColumn("speech_c50", stretches.cut_out(F.col("c50"), F.col("stretches")))
-        .select(
-            "clip_id",
-            "utterance_pitch_mean",
-            "utterance_pitch_std",
-            contours.array_mean(contours.scored_frames(snr, c50)).alias("snr"),
-            contours.array_mean(contours.scored_frames(c50, snr)).alias("c50"),
-            "speech_duration",
-            *(F.col(name).alias(new_name) for name, new_name in scores.items()),
+    pitch = ["utterance_pitch_mean", "utterance_pitch_std"] if "pitch" in tracks.columns else []
+    noise = ["snr", "c50"] if "snr" in tracks.columns else []
+    speech = [] if segments is None else ["speech_duration"]
+    scores = {name: new_name for name, new_name in _SCORES.items() if with_quality and name in tracks.columns}
+    if pitch:
+        # The pitch arrays shrink to two numbers before anything is shuffled.
+        tracks = (
+            tracks.withColumn("contour", contours.bridge_unvoiced(F.col("pitch"), F.col("periodicity")))
+            .withColumn("utterance_pitch_mean", contours.array_mean(contour))
+            .withColumn("utterance_pitch_std", contours.array_sample_deviation(contour, mean))
         )
-    )
+    frames = {name: f"{name}_frames" for name in noise}
+    scored = distinct_tracks(tracks, [*pitch, *noise, *scores]).withColumnsRenamed(frames)
+    if speech:
+        (longest,) = tracks.agg(F.max(F.array_size(F.coalesce(*noise)))).first() if noise else (0,)
+        scored = scored.join(speech_per_clip(segments, contours.noise_frame_at, longest or 0), "clip_id", "full")
+        scored = scored.withColumns({one: stretches.cut_out(F.col(one), F.col("stretches")) for one in frames.values()})
+    means = [
+        contours.array_mean(contours.scored_frames(F.col(frames[name]), F.col(frames[partner]))).alias(name)
+        for name, partner in permutations(noise, 2)
+    ]
+    renamed = [F.col(name).alias(new_name) for name, new_name in scores.items()]
+    return scored.select("clip_id", *pitch, *means, *speech, *renamed)
 
 
 def mix_stems(stems: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from vocalog import vocabulary
 from vocalog.operators import acoustics
 from vocalog.operators.annotation import annotate
-from vocalog.operators.audio import payloads_for_models
+from vocalog.operators.audio import Store, payloads_for_models
 from vocalog.operators.columns import require_columns
 from vocalog.operators.joins import lookup_join, measured
 from vocalog.operators.layout import gathered, gathered_if_scattered
@@ -16,51 +16,58 @@ from vocalog.operators.phonemes import word_rates
 from vocalog.operators.quantiles import label_by_group_quantiles
 from vocalog.operators.statistics import lacking_columns
 from vocalog.session import materialize
-from vocalog.sources.outputs import latest_run, new_run
+from vocalog.sources.outputs import new_run
 
-UNCHANGED = "unchanged"
+ModelOutput = tuple[DataFrame | None, DataFrame | None]
 
 
-def score_audio(
-    clips: DataFrame, store: DataFrame, output: str, **model_loaders: acoustics.ModelLoader | None
-) -> tuple[DataFrame, DataFrame]:
-    """Run the pitch, noise and quality models and return the tracks and segments that annotation reads.
+def require_measures(tracks: DataFrame | None, models: acoustics.Models) -> None:
+    if tracks is None and not models.loaders:
+        raise ValueError("Pitch, noise and quality come from your own models: give their tracks, or the models to run")
 
-    The keyword arguments are those of `acoustics.score_clips`. Reports `unreadable_clips`.
-    """
-    payloads = payloads_for_models(clips, store, ["shard", "row_no"])
+
+def score_audio(clips: DataFrame, store: Store, models: acoustics.Models, output: str) -> ModelOutput:
+    """Run the models and return their tracks and, from a noise model, segments. Reports `unreadable_clips`."""
     with new_run(clips.sparkSession, output) as run:
-        run.write(acoustics.score_clips(payloads, **model_loaders))
+        run.write(acoustics.score_clips(payloads_for_models(clips, store), models))
         scored = run.read()
         run.write_report("unreadable_clips", clips.select("clip_id").join(scored, "clip_id", "left_anti"))
-    return scored.drop("segments"), acoustics.segment_rows(scored)
+    return scored.drop("segments"), acoustics.segment_rows(scored) if models.noise else None
 
 
 def model_output(
-    clips: DataFrame, store: DataFrame, tracks: DataFrame | None, segments: DataFrame | None, output: str
-) -> tuple[DataFrame, DataFrame]:
-    """The given tracks and segments, or else those of the built-in estimators, kept in `<output>/scores`."""
-    if (tracks is None) != (segments is None):
-        raise ValueError("tracks and segments must be given together")
-    return score_audio(clips, store, f"{output}/scores") if tracks is None else (tracks, segments)
+    clips: DataFrame,
+    store: Store | None,
+    tracks: DataFrame | None,
+    segments: DataFrame | None,
+    models: acoustics.Models,
+    output: str,
+) -> ModelOutput:
+    """The given tracks and segments, or else those of the models, which are kept in `<output>/scores`."""
+    if not models.loaders:
+        return tracks, segments
+    if tracks is not None:
+        raise ValueError("Give either stored tracks or models to run")
+    tracks, detected = score_audio(clips, store, models, f"{output}/scores")
+    return tracks, detected if segments is None else segments
 
 
 def annotate_corpus(
     clips: DataFrame,
-    tracks: DataFrame,
-    segments: DataFrame,
+    tracks: DataFrame | None,
+    segments: DataFrame | None,
     lexicon: DataFrame,
     output: str,
     *,
+    store: Store | None = None,
     by: Literal["shard", "split"] = "shard",
     audio_column: str = "audio",
     text_column: str = "text",
     with_quality: bool = True,
 ) -> DataFrame:
     """Write the annotated clips, without audio, with one output per shard or per split."""
-    annotated = annotate(
-        clips, tracks, segments, lexicon, audio_column=audio_column, text_column=text_column, with_quality=with_quality
-    )
+    columns = {"audio_column": audio_column, "text_column": text_column}
+    annotated = annotate(clips, tracks, segments, lexicon, store=store, with_quality=with_quality, **columns)
     with new_run(clips.sparkSession, output) as run:
         run.write(gathered(annotated, [by]), by=[by])
     return run.read()
@@ -69,9 +76,9 @@ def annotate_corpus(
 def relabel_word_rate(rows: DataFrame, listing: DataFrame, folder: str) -> DataFrame:
     """Replace `speaking_rate` by seven classes of words per second, equally filled within each shard.
 
-    `folder` may be the one that the rows come from. Shards without any text or file name cannot be
-    rated. They keep their numeric rate, so they go to the run's table `unchanged` and are reported as
-    `skipped_shards`. Absent and unreadable files are reported as `audio_problems`.
+    `folder` may be the one that the rows come from, and its new run has every row. Shards without any text or
+    file name cannot be rated. They keep their rate, spelled as text if it is a number, and are reported as
+    `skipped_shards`. Absent and unreadable files are reported as `audio_problems`. Returns the rated rows.
     """
     require_columns(rows, ["utt_id", "shard", "text", "file_name"], "The word rate")
     needs = {"word_rate": ["text", "file_name"]}
@@ -79,18 +86,12 @@ def relabel_word_rate(rows: DataFrame, listing: DataFrame, folder: str) -> DataF
     ratable = lookup_join(rows, skipped, ["shard"], "left_anti", spread_by="utt_id")
     rates = materialize(word_rates(ratable, listing))
     classes = label_by_group_quantiles(rates, "computed_rate", "speaking_rate", vocabulary.RATE_CLASSES, "shard")
-    new_columns = ["computed_rate", "speaking_rate"]
-    labelled = lookup_join(
-        rows.drop(*new_columns), classes.select("utt_id", *new_columns), ["utt_id"], "inner", spread_by=None
-    )
-
-    unchanged, reasons = lookup_join(rows, skipped, ["shard"], "left_semi", spread_by="utt_id"), skipped.rows
-    earlier = latest_run(rows.sparkSession, folder)
-    if earlier and earlier.has(UNCHANGED) and not skipped.n_bytes:
-        unchanged, reasons = earlier.read(UNCHANGED), earlier.report("skipped_shards")
+    new = classes.select("utt_id", "computed_rate", F.col("speaking_rate").alias("_class"))
+    old = F.col("speaking_rate").cast("string") if "speaking_rate" in rows.columns else F.lit(None)
+    joined = lookup_join(rows.drop("computed_rate"), new, ["utt_id"], spread_by=None)
+    updated = joined.withColumn("speaking_rate", F.coalesce("_class", old)).drop("_class")
     with new_run(rows.sparkSession, folder) as run:
-        run.write(gathered_if_scattered(labelled, ["shard"]), by=["shard"])
-        run.write(gathered_if_scattered(unchanged, ["shard"]), by=["shard"], name=UNCHANGED)
-        run.write_report("skipped_shards", reasons)
+        run.write(gathered_if_scattered(updated, ["shard"]), by=["shard"])
+        run.write_report("skipped_shards", skipped.rows)
         run.write_report("audio_problems", rates.where(F.isnotnull("audio_problem")).drop("computed_rate"))
-    return labelled
+    return updated.where(F.isnotnull("computed_rate"))

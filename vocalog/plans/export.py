@@ -10,19 +10,20 @@ from vocalog.operators.joins import lookup_join
 from vocalog.operators.layout import gathered
 from vocalog.operators.ranking import first_rows
 from vocalog.sources.files import write_files
-from vocalog.sources.outputs import new_run
+from vocalog.sources.outputs import complete_runs, new_run
 
 PREVIEW_ROWS = 10
 _NEEDED = ("clip_id", "shard", "row_no", "audio")
 
 
 def export_audio(
-    clips: DataFrame, store: DataFrame, output: str, unreadable_shards: DataFrame | None = None
+    clips: DataFrame, store: audio.Store, output: str, unreadable_shards: DataFrame | None = None
 ) -> DataFrame:
     """Write each clip's payload to `audio_outputs/` and the shards again with `file_name` in front.
 
     The shards also get `source`, `n_bytes` and `sha256`. Files and shards are written in one pass, into
-    the run's own folder, so no file of an earlier run is among them. Reports `rows_without_audio`.
+    the run's own folder, so no file of an earlier run is among them. `summary.json` names that folder, from
+    which the file names count, and the `superseded_runs`, whose files can go. Reports `rows_without_audio`.
     """
     require_columns(clips, _NEEDED, "Exporting audio")
     payload = F.col("payload")
@@ -39,12 +40,14 @@ def export_audio(
         written = run.read()
         silent = written.where(F.col("source") == "none")
         run.write_report("rows_without_audio", silent.select("clip_id", "shard", "row_no"))
+        superseded = [earlier.path for earlier in complete_runs(clips.sparkSession, output)]
+        run.write_json("summary.json", {"folder": run.path, "superseded_runs": superseded})
         if unreadable_shards is not None:
             run.write_report("unreadable_shards", unreadable_shards)
     return written
 
 
-def export_preview(clips: DataFrame, store: DataFrame, output: str, n_rows: int = PREVIEW_ROWS) -> DataFrame:
+def export_preview(clips: DataFrame, store: audio.Store, output: str, n_rows: int = PREVIEW_ROWS) -> DataFrame:
     """Write the first clips of each shard under their original names to `preview/<shard>/`.
 
     Of several clips with one name the last that has a payload is `written`.
@@ -70,7 +73,7 @@ def export_preview(clips: DataFrame, store: DataFrame, output: str, n_rows: int
 
 def prepare_waveforms(
     clips: DataFrame,
-    store: DataFrame,
+    store: audio.Store,
     output: str,
     rate: int = acoustics.MODEL_RATE,
     max_seconds: int = acoustics.QUALITY_SECONDS,
@@ -84,6 +87,15 @@ def prepare_waveforms(
     return written
 
 
+def separate_stems(clips: DataFrame, store: audio.Store, load_model: acoustics.ModelLoader, output: str) -> DataFrame:
+    """Write the stems into which a model separates each clip. Reports `unreadable_clips`."""
+    with new_run(clips.sparkSession, output) as run:
+        run.write(acoustics.separate_sources(audio.payloads_for_models(clips, store), load_model))
+        stems = run.read()
+        run.write_report("unreadable_clips", clips.select("clip_id").join(stems, "clip_id", "left_anti"))
+    return stems
+
+
 def split_vocals(stems: DataFrame, output: str) -> DataFrame:
     """Write `vocals` and `others` as audio columns and return them as samples. Reports `incomplete_clips`."""
     mixed = frames.mix_stems(stems)
