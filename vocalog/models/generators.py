@@ -1,62 +1,21 @@
-"""Text generators: fixed rules, and language models behind HTTP endpoints."""
+"""Language models behind HTTP endpoints as text generators."""
 
 import json
 import urllib.request
 from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
 
-from vocalog.operators.generation import Generation, Generator, Request
+from vocalog.operators.generation import Generation, Generator, Request, Sampling
 
 _TIMEOUT_SECONDS = 120
 
 
-@dataclass(frozen=True)
-class Sampling:
-    """How a language model picks its words; a temperature of 0 always takes the likeliest."""
-
-    temperature: float = 0.6
-    max_new_tokens: int = 256
-
-
-def caption(keywords: Mapping[str, str]) -> str:
-    """A plain description that names every given keyword verbatim and adds none."""
-
-    def listing(*names: str) -> str:
-        return " and ".join(keywords[name] for name in names if name in keywords)
-
-    speaker = f"The {keywords['gender']} speaker" if "gender" in keywords else "The speaker"
-    accent = f" with a distinct {keywords['accent']} accent" if keywords.get("accent") else ""
-    sentences = [f"{keywords.get('speaker_name', speaker)} is talking{accent}."]
-    if delivery := listing("pitch", "speaking_rate", "speech_monotony"):
-        sentences.append(f"The speech can be summed up as {delivery}.")
-    if sound := listing("reverberation", "noise", "sdr_noise", "pesq_speech_quality"):
-        sentences.append(f"The audio comes across as {sound}.")
-    if "verdict" in keywords:
-        sentences.append(f"All in all it is a {keywords['verdict']}.")
-    return " ".join(sentences)
-
-
-def load_rule_based() -> Generator:
-    return lambda requests: [caption(request.keywords) for request in requests]
-
-
-# Rules cost next to nothing, so they run in large chunks.
-RULE_BASED = Generation(load_rule_based, batch_size=1024, chunk_rows=100_000)
-
-
 def post_json(url: str, body: Mapping) -> Mapping:
     request = urllib.request.Request(url, json.dumps(body).encode(), {"Content-Type": "application/json"})
     with urllib.request.urlopen(request, timeout=_TIMEOUT_SECONDS) as response:
         return json.load(response)
 
 
-def dry_run(url: str, body: Mapping) -> Mapping:
-    """A `post` that sends nothing, for rehearsing a run's chunks and output before endpoints are paid for."""
-    note = f"Dry run: {len(json.dumps(body))} bytes for {url}"
-    return {"choices": [{"message": {"role": "assistant", "content": note}}]}
-
-
 def through_endpoints(
     urls: Sequence[str],
     model: str,
@@ -65,7 +24,7 @@ def through_endpoints(
     requests_per_task: int = 20,
     post: Callable[[str, Mapping], Mapping] = post_json,
 ) -> Generation:
-    """Generation by chat-completion endpoints, one request per row, in chunks of 1000.
+    """Generation by chat-completion endpoints, one request per row.
 
     Requests are spread over the endpoints by their keys, and a retry moves on to the next endpoint.
     The whole cluster keeps at most `max_parallel_requests` open. Replace `post` to add credentials.
@@ -80,14 +39,16 @@ def through_endpoints(
             body = {
                 "model": model,
                 "messages": request.messages,
-                "temperature": sampling.temperature,
-                "max_tokens": sampling.max_new_tokens,
+                "temperature": request.sampling.temperature,
+                "max_tokens": request.sampling.max_new_tokens,
             }
             attempts[request.key] += 1
             url = urls[(int.from_bytes(request.key) + attempts[request.key]) % len(urls)]
-            return post(url, body)["choices"][0]["message"]["content"]
+            text = post(url, body)["choices"][0]["message"]["content"]
+            del attempts[request.key]
+            return text
 
         return lambda requests: [ask(request) for request in requests]
 
     threads = min(requests_per_task, max_parallel_requests)
-    return Generation(load, batch_size=1, threads=threads, chunks_per_save=max_parallel_requests // threads)
+    return Generation(load, model, sampling, batch_size=1, threads=threads, max_tasks=max_parallel_requests // threads)

@@ -1,55 +1,81 @@
 """From tagged rows to rows with a description in natural language."""
 
+import hashlib
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from vocalog.functions.literals import constant
 from vocalog.measures import Scheme
-from vocalog.operators.generation import Generation, generate
+from vocalog.operators.captions import Rules
+from vocalog.operators.generation import Generation, generate, saved_answers
 from vocalog.operators.joins import lookup_join
-from vocalog.operators.prompts import PromptSettings, chat_messages, only_fillable, prompt_text, verdict, with_keywords
-
+from vocalog.operators.prompts import (
+    DEFAULT_TEMPLATES,
+    PromptSettings,
+    chat_messages,
+    only_fillable,
+    prompt_text,
+    verdict,
+    with_keywords,
+)
 
-def _with_verdict(keywords: Column, names: list[str], scheme: Scheme) -> Column:
-    if not {"sdr_noise", "reverberation"} <= set(names):
-        return keywords
-    return keywords.withField("verdict", verdict(scheme, keywords["sdr_noise"], keywords["reverberation"]))
+Writer = Rules | Generation
 
 
 def describe(
     tagged: DataFrame,
     prompts: PromptSettings,
-    generation: Generation,
+    writer: Writer,
     progress: str,
     scheme: Scheme = Scheme(),
+    *,
     vary_by: str | None = None,
+    saved_by: Sequence[str] = ("split",),
     only_where: Column | None = None,
+    only_saved: bool = False,
 ) -> DataFrame:
-    """Add `template`, `prompt` and `text_description`, which is null where there is no prompt.
+    """Add `text_description`, which is null where there is no prompt or the row fails `only_where`.
 
-    A corpus has few distinct prompts compared with its rows, so each is answered once per split and
-    the answer is shared. To give every row its own sample instead, name the row id in `vary_by`.
-    Finished work in the folder `progress` is reused as long as its prompt is still the same. Rows
-    that fail `only_where` are treated as having no prompt.
+    A corpus has few distinct prompts compared with its rows, so each is answered once per value of the `saved_by`
+    columns and the answer is shared. To give every row its own sample instead, name the row id in `vary_by`.
+    A generator's finished work in the folder `progress` is reused as long as prompt and generator are the same; with
+    `only_saved` it is asked nothing new.
     """
-    splits = ["split"] if "split" in tagged.columns else []
-    identity = [*splits, *filter(None, [vary_by])]
     rows = with_keywords(tagged.drop("text_description"), prompts)
     if only_where is not None:
         rows = rows.withColumn("keywords", F.when(only_where, F.col("keywords")))
-    prompt = F.col("prompt")
-    key = F.when(prompt.isNotNull(), F.unhex(F.sha2(F.concat_ws("\0", *identity, prompt), 256)))
-
-    def keyed(some: DataFrame) -> DataFrame:
-        return some.withColumn("prompt", prompt_text(prompts)).withColumn("request_key", key)
-
-    fillable = only_fillable(rows).select(*identity, "template", "keywords")
-    asked = keyed(fillable) if vary_by else keyed(fillable.distinct()).dropDuplicates(["request_key"])
-    requests = asked.select(
-        *splits,
-        "request_key",
-        chat_messages(prompt).alias("messages"),
-        _with_verdict(F.col("keywords"), rows.schema["keywords"].dataType.names, scheme).alias("keywords"),
+    values = {name: F.col("keywords")[name] for name in rows.schema["keywords"].dataType.names}
+    if {"sdr_noise", "reverberation"} <= set(values):
+        values["verdict"] = verdict(scheme, values["sdr_noise"], values["reverberation"])
+    if isinstance(writer, Rules):
+        text = F.when(F.isnotnull("keywords"), writer.caption(values, vary_by))
+        return rows.withColumn("text_description", text).drop("template", "keywords")
+
+    saved_by = [name for name in saved_by if name in rows.columns]
+    identity = [*saved_by, *filter(None, [vary_by]), "template", "keywords"]
+    key = _request_key(identity, prompts, writer)
+    asked = only_fillable(rows).select(*identity)
+    requests = (asked if vary_by else asked.distinct()).select(
+        *saved_by,
+        key.alias("request_key"),
+        chat_messages(prompt_text(prompts)).alias("messages"),
+        F.struct(*(value.alias(name) for name, value in values.items())).alias("keywords"),
     )
-    answers = generate(requests, generation, progress, splits).drop(*splits)
+    if not only_saved:
+        generate(requests, writer, progress, saved_by)
+    answers = saved_answers(rows.sparkSession, progress)
     row_key = next((name for name in (vary_by, "utt_id", "clip_id", "row_no") if name in rows.columns), None)
-    return lookup_join(keyed(rows), answers, ["request_key"], spread_by=row_key).drop("request_key", "keywords")
+    keyed = rows.withColumn("request_key", key).drop("template", "keywords")
+    return lookup_join(keyed, answers, ["request_key"], spread_by=row_key).drop("request_key")
+
+
+def _request_key(identity: Sequence[str], prompts: PromptSettings, generation: Generation) -> Column:
+    """A digest of the short keywords and of the template's digest, so that no row has to spell out its prompt."""
+    digests = {
+        name: hashlib.sha256(repr((prompts.text_of(name), prompts.stand_in, generation.identity)).encode()).hexdigest()
+        for name in DEFAULT_TEMPLATES
+    }
+    wording = constant(digests, "map<string, string>")[F.col("template")]
+    return F.when(F.isnotnull("keywords"), F.unhex(F.sha2(F.concat(wording, F.to_json(F.struct(*identity))), 256)))

@@ -1,6 +1,10 @@
-"""Sending prompts to a text generator so that a stopped run loses little and repeats nothing.
+"""Sending prompts to a text generator so that a stopped run loses little and repeats nothing that was saved.
 
-Answers are saved in waves. A restart joins the requests with what is saved and sends only the rest.
+Each task saves its answers as it goes, in files that appear whole or not at all:
+
+    <progress>/split=train/<key of the first request>.parquet
+
+A restart joins the requests with what is saved and sends only the rest.
 """
 
 import math
@@ -8,24 +12,35 @@ import time
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
-from functools import partial
-from itertools import batched, chain
+from functools import cache, partial
+from itertools import batched, groupby
 from typing import NamedTuple
+from urllib.parse import quote
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vocalog.session import materialize_and_sum, stage
-from vocalog.sources.outputs import complete_runs, new_run, read_runs
+from vocalog.session import materialize_and_sum
+from vocalog.sources.filesystem import literal_pattern, open_in_task, qualified, write_whole
+
+
+@dataclass(frozen=True)
+class Sampling:
+    """How a generator picks its words; a temperature of 0 always takes the likeliest."""
+
+    temperature: float = 0.6
+    max_new_tokens: int = 256
 
 
 class Request(NamedTuple):
-    """What a generator is asked: chat messages, the values filled into them, and a key to seed sampling."""
+    """What a generator is asked: chat messages, the values filled into them, and a key to seed its sampling."""
 
     key: bytes
     messages: Sequence[Mapping[str, str]]
     keywords: Mapping[str, str]
+    sampling: Sampling
 
 
 Generator = Callable[[Sequence[Request]], Sequence[str]]
@@ -35,24 +50,97 @@ Generator = Callable[[Sequence[Request]], Sequence[str]]
 class Generation:
     """A text generator and the way it is called.
 
-    `load` runs once in each task and returns the generator, which answers `batch_size` requests at a
-    time. A task gets about `chunk_rows` requests and keeps `threads` batches in flight. Progress is
-    saved after every `chunks_per_save` chunks, so at most `threads * chunks_per_save` batches are ever
-    open at once.
+    `load` runs once in each task and returns the generator, which answers `batch_size` requests at a time. Saved
+    answers are reused only under the same `name` and `sampling`. There is a task for each `chunk_rows` requests, up to
+    `max_tasks`, and it keeps `threads` batches in flight. It saves after `save_every` batches or a chunk, whichever is
+    less, and also when the generator fails for good.
     """
 
     load: Callable[[], Generator]
+    name: str = ""
+    sampling: Sampling = Sampling()
     batch_size: int = 32
+    save_every: int = 500
     chunk_rows: int = 1000
-    chunks_per_save: int = 500
+    max_tasks: int | None = None
     threads: int = 1
     attempts: int = 5
     retry_delay_seconds: float = 5.0
 
+    def __post_init__(self) -> None:
+        if min(self.batch_size, self.save_every, self.chunk_rows, self.threads, self.attempts) < 1:
+            raise ValueError("batch_size, save_every, chunk_rows, threads and attempts must be at least 1")
+
+    @property
+    def identity(self) -> str:
+        return f"{self.name} {self.sampling}"
+
+
+def saved_answers(spark: SparkSession, progress: str) -> DataFrame:
+    """The `request_key` and `text_description` of every answer in a progress folder."""
+    reader = spark.read.schema("request_key binary, text_description string")
+    saved = reader.parquet(literal_pattern(progress), recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    return saved.groupBy("request_key").agg(F.min("text_description").alias("text_description"))
+
 
-def _request(row: Mapping) -> Request:
-    keywords = {name: value for name, value in row["keywords"].items() if value is not None}
-    return Request(row["request_key"], row["messages"], keywords)
+def generate(requests: DataFrame, generation: Generation, progress: str, saved_by: Sequence[str] = ()) -> None:
+    """Answer the requests of `request_key`, `messages` and `keywords` that are not among the `saved_answers` yet.
+
+    The existing folder `progress` gets a subfolder for each value of the `saved_by` columns.
+    """
+    spark, n_before = requests.sparkSession, math.inf
+    order = [*saved_by, "request_key"]
+    while True:
+        unanswered = requests.join(saved_answers(spark, progress), "request_key", "left_anti")
+        requests, n_pending = materialize_and_sum(unanswered, F.lit(1))
+        if not n_pending:
+            return
+        if n_pending >= n_before:
+            raise RuntimeError(f"Saved answers do not show up in {progress}; all executors must share that folder")
+        n_tasks = min(math.ceil(n_pending / generation.chunk_rows), generation.max_tasks or n_pending)
+        chunks = requests.repartitionByRange(n_tasks, *order).sortWithinPartitions(*order)
+        work = partial(_answer_and_save, generation, qualified(spark, progress), saved_by)
+        chunks.mapInArrow(work, "n_answered long").count()
+        n_before = n_pending
+
+
+def _answer_and_save(
+    generation: Generation, progress: str, saved_by: Sequence[str], batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    store, root = open_in_task(progress)
+    load = cache(generation.load)
+
+    def folder_of(row: Mapping) -> str:
+        return "/".join([root, *(f"{name}={quote(str(row[name]), safe=' ')}" for name in saved_by)])
+
+    def request(row: Mapping) -> Request:
+        keywords = {name: value for name, value in row["keywords"].items() if value is not None}
+        return Request(row["request_key"], row["messages"], keywords, generation.sampling)
+
+    def finish(chunk: Sequence[Request], folder: str, pool: ThreadPoolExecutor) -> int:
+        # An earlier attempt of this task named its files the same way.
+        while chunk and store.get_file_info(path := f"{folder}/{chunk[0].key.hex()}.parquet").is_file:
+            saved = set(pq.read_table(path, filesystem=store, partitioning=None)["request_key"].to_pylist())
+            chunk = [one for one in chunk if one.key not in saved]
+        if not chunk:
+            return 0
+        texts = []
+        try:
+            for replies in pool.map(partial(_ask, load(), generation), batched(chunk, generation.batch_size)):
+                texts += replies
+        finally:
+            if texts:
+                content, keys = pa.BufferOutputStream(), [one.key for one in chunk[: len(texts)]]
+                pq.write_table(pa.table({"request_key": keys, "text_description": texts}), content)
+                store.create_dir(folder)
+                write_whole(store, path, content.getvalue())
+        return len(texts)
+
+    rows_per_save = min(generation.batch_size * generation.save_every, generation.chunk_rows)
+    with ThreadPoolExecutor(generation.threads) as pool:
+        for folder, rows in groupby((row for batch in batches for row in batch.to_pylist()), folder_of):
+            for chunk in batched(map(request, rows), rows_per_save):
+                yield pa.record_batch({"n_answered": [finish(chunk, folder, pool)]})
 
 
 def _ask(generator: Generator, generation: Generation, requests: Sequence[Request]) -> Sequence[str]:
@@ -66,44 +154,3 @@ def _ask(generator: Generator, generation: Generation, requests: Sequence[Reques
             if attempt == generation.attempts:
                 raise RuntimeError(f"The generator failed {attempt} times: {error}") from error
             time.sleep(generation.retry_delay_seconds)
-    raise ValueError("attempts must be at least 1")
-
-
-def _answer(requests: DataFrame, keys: Sequence[str], generation: Generation) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        generator = None
-        with ThreadPoolExecutor(generation.threads) as pool:
-            for batch in batches:
-                generator = generator or generation.load()
-                asked = batched(map(_request, batch.to_pylist()), generation.batch_size)
-                replies = pool.map(partial(_ask, generator, generation), asked)
-                texts = pa.array(chain.from_iterable(replies), pa.string())
-                yield batch.select(keys).append_column("text_description", texts)
-
-    schema = requests.select(*keys).withColumn("text_description", F.lit(None).cast("string")).schema
-    return requests.select(*keys, "messages", "keywords").mapInArrow(run, schema)
-
-
-def generate(requests: DataFrame, generation: Generation, progress: str, saved_by: Sequence[str] = ()) -> DataFrame:
-    """Answer requests of `request_key`, `messages` and `keywords`, saving to the folder `progress`.
-
-    Returns every answer saved there: the `saved_by` columns, `request_key` and `text_description`.
-    """
-    spark = requests.sparkSession
-    keys = [*saved_by, "request_key"]
-    saves = complete_runs(spark, progress)
-    if saves:
-        requests = requests.join(read_runs(saves).select("request_key"), "request_key", "left_anti")
-    pending, n_pending = materialize_and_sum(requests, F.lit(1))
-
-    n_chunks = math.ceil(n_pending / generation.chunk_rows)
-    n_waves = max(math.ceil(n_chunks / generation.chunks_per_save), 0 if saves else 1)
-    pending = pending.withColumn("wave", F.pmod(F.xxhash64("request_key"), F.lit(max(n_waves, 1))))
-    if n_waves > 1:
-        pending = stage(pending.hint("rebalance", "wave"), partition_by=("wave",))
-    for wave in range(n_waves):
-        chunks = pending.where(F.col("wave") == wave).repartition(math.ceil(n_chunks / n_waves) or 1, "request_key")
-        with new_run(spark, progress) as save:
-            save.write(_answer(chunks, keys, generation), by=saved_by)
-        saves.append(save)
-    return read_runs(saves)

@@ -22,7 +22,11 @@ _VOICE = "Voice: [gender], [pitch].\n"
 _NAME = "The speaker is called [speaker_name]; use that name.\n"
 _DELIVERY = "Delivery: [speaking_rate], [speech_monotony].\n"
 _OLD_SOUND = "Room: [reverberation]. Background: [noise].\nCaption:"
-_NEW_SOUND = "Room: [reverberation]. Background: [sdr_noise].\nCaption:"
+_NEW_SOUND = (
+    "Room: [reverberation]. Background: [sdr_noise].\n"
+    f"A very noisy background in a very distant-sounding room makes a {vocabulary.POOR_VERDICT}, and a very clear one "
+    f"in a very close-sounding room a {vocabulary.GOOD_VERDICT}. Say so in these two cases, and in no other.\nCaption:"
+)
 DEFAULT_TEMPLATES = {
     "prompt_legacy.txt": _TASK + _VOICE + _DELIVERY + _OLD_SOUND,
     "prompt_legacy_named.txt": _TASK + _NAME + _DELIVERY + _OLD_SOUND,
@@ -47,7 +51,7 @@ class PromptSettings:
     """Which templates apply and where names come from.
 
     A speaker's name comes from at most one of: `speaker_name` for a `single_speaker` corpus, the map
-    `speaker_names` by speaker id, or the column `name_column`. Rows with a name get the named template.
+    `speaker_names` by `speaker_column`, or the column `name_column`. Rows with a name get the named template.
     Otherwise the new templates mention a known accent, if `accent_column` is set. A row that lacks a
     value gets no prompt, unless there is a `stand_in` to write in its place.
     """
@@ -60,6 +64,7 @@ class PromptSettings:
     name_column: str | None = None
     accent_column: str | None = None
     stand_in: str | None = None
+    speaker_column: str = "speaker_id"
 
     def __post_init__(self) -> None:
         if self.single_speaker != (self.speaker_name is not None):
@@ -102,8 +107,8 @@ def with_keywords(tagged: DataFrame, settings: PromptSettings) -> DataFrame:
     sources["speaker_name"] = "_name"
 
     if settings.speaker_names is not None:
-        require_columns(tagged, [*needed, "speaker_id"], "The prompt")
-        named = with_speaker_name(tagged, settings.speaker_names, "_name")
+        require_columns(tagged, [*needed, settings.speaker_column], "The prompt")
+        named = with_speaker_name(tagged, settings.speaker_names, "_name", settings.speaker_column)
     else:
         require_columns(tagged, [*needed, *filter(None, [settings.name_column])], "The prompt")
         name = F.col(settings.name_column) if settings.name_column else F.lit(settings.speaker_name)

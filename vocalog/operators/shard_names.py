@@ -1,30 +1,32 @@
 """Shards that hold one speaker each and carry the speaker's number and name in their file name."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vocalog.functions.paths import SHARD_ENDING, shard_pieces
 
 
-def plan_renames(rows: DataFrame) -> DataFrame:
-    """Per shard, its name in the form `<number>_<name>` and whether another shard would get it too.
-
-    Names of three or more pieces, like `<name>_voice_<number>`, are turned around; others stay.
-    """
-    pieces = shard_pieces(F.col("shard"))
-    renamed = F.array_size(pieces) >= 3
+def numbered_name(shard: Column) -> Column:
+    """Turn a name of three or more pieces, like `<name>_voice_<number>`, into `<number>_<name>`; others stay."""
+    pieces = shard_pieces(shard)
     turned = F.concat(F.element_at(pieces, -1), F.lit("_"), pieces[0], F.lit(SHARD_ENDING))
+    return F.when(F.array_size(pieces) >= 3, turned).otherwise(shard)
+
+
+def plan_renames(rows: DataFrame) -> DataFrame:
+    """Per shard, its `numbered_name` and whether another shard would get it too."""
+    renamed = F.array_size(shard_pieces(F.col("shard"))) >= 3
     shards = (
         rows.groupBy("shard")
         .agg(F.count("*").alias("n_rows"))
-        .withColumns({"new_name": F.when(renamed, turned).otherwise(F.col("shard")), "renamed": renamed})
+        .withColumns({"new_name": numbered_name(F.col("shard")), "renamed": renamed})
     )
     claims = shards.groupBy("new_name").agg((F.count("*") > 1).alias("collides"))
     return shards.join(claims, "new_name").select("shard", "new_name", "renamed", "collides", "n_rows")
 
 
-def with_file_speaker(rows: DataFrame) -> DataFrame:
-    """Add `file_speaker_id`, `speaker_name` and `folder`; null unless the shard is `<number>_<name>`."""
-    pieces = shard_pieces(F.col("shard"))
+def with_file_speaker(rows: DataFrame, name: Column) -> DataFrame:
+    """Add `file_speaker_id`, `speaker_name` and `folder`; null unless the shard's `name` is `<number>_<name>`."""
+    pieces = shard_pieces(name)
     pair = F.when(F.array_size(pieces) == 2, pieces)
     return rows.withColumns({"file_speaker_id": pair[0], "speaker_name": pair[1], "folder": F.array_join(pair, "_")})

@@ -1,16 +1,15 @@
-"""Jobs that build prompts and descriptions. Generation progress is kept in `<output>/progress`."""
+"""Jobs that build prompts and descriptions. A generator's progress is kept in `<output>/progress`."""
 
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vocalog.measures import Scheme
-from vocalog.models.generators import RULE_BASED
 from vocalog.operators import checkpoints, request_log
-from vocalog.operators.descriptions import describe
-from vocalog.operators.generation import Generation
+from vocalog.operators.captions import Rules
+from vocalog.operators.descriptions import Writer, describe
 from vocalog.operators.layout import gathered, gathered_if_scattered
 from vocalog.operators.prompts import PromptSettings, chat_messages, only_fillable, prompt_text, with_prompts
 from vocalog.operators.shard_names import with_file_speaker
@@ -31,44 +30,50 @@ def describe_corpus(
     tagged: DataFrame,
     prompts: PromptSettings,
     output: str,
-    generation: Generation = RULE_BASED,
+    writer: Writer = Rules(),
     *,
     scheme: Scheme = Scheme(),
     by: Sequence[str] = ("split",),
     vary_by: str | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
-    """Write the corpus with descriptions. A restart skips finished work unless `overwrite` is set."""
+    """Write the corpus with descriptions and return it. A restart skips saved work unless `overwrite` is set."""
     spark = tagged.sparkSession
-    described = describe(tagged, prompts, generation, progress_folder(spark, output, overwrite), scheme, vary_by)
-    table = described.drop("template", "prompt")
+    described = describe(tagged, prompts, writer, progress_folder(spark, output, overwrite), scheme, vary_by=vary_by)
     with new_run(spark, output) as run:
-        run.write(gathered_if_scattered(table, by) if "shard" in by else table, by=by)
-    return described
+        run.write(gathered_if_scattered(described, by) if "shard" in by else described, by=by)
+    return run.read()
+
+
+def by_file_speaker(prompts: PromptSettings) -> PromptSettings:
+    return replace(prompts, name_column="speaker_name")
 
 
 def describe_speaker_shards(
     tagged: DataFrame,
     prompts: PromptSettings,
     output: str,
-    generation: Generation = RULE_BASED,
+    writer: Writer = Rules(),
     *,
     scheme: Scheme = Scheme(),
+    name: Column | None = None,
+    vary_by: str | None = None,
     overwrite: bool = False,
 ) -> DataFrame:
     """Describe shards named `<number>_<name>` under that name, all in one job, into a folder each.
 
-    Shards with other names are left out and reported as `misnamed_shards`.
+    `name` stands in for the shard's own. Progress is saved per speaker. Shards with other names are left out
+    and reported as `misnamed_shards`.
     """
     spark = tagged.sparkSession
-    named = with_file_speaker(tagged)
-    progress = progress_folder(spark, output, overwrite)
-    prompts = replace(prompts, name_column="speaker_name")
-    described = describe(named.where(F.isnotnull("folder")), prompts, generation, progress, scheme)
+    named = with_file_speaker(tagged, F.col("shard") if name is None else name)
+    fitting, progress = named.where(F.isnotnull("folder")), progress_folder(spark, output, overwrite)
+    options = {"vary_by": vary_by, "saved_by": ["folder"]}
+    described = describe(fitting, by_file_speaker(prompts), writer, progress, scheme, **options)
     with new_run(spark, output) as run:
-        run.write(gathered_if_scattered(described.drop("template", "prompt"), ["folder"]), by=["folder", "split"])
+        run.write(gathered_if_scattered(described, ["folder"]), by=["folder", "split"])
         run.write_report("misnamed_shards", named.where(F.isnull("folder")).select("shard").distinct())
-    return described
+    return run.read()
 
 
 def collect_answers(rows: DataFrame, log: DataFrame, output: str) -> DataFrame:
@@ -86,27 +91,45 @@ def resume_descriptions(
     checkpoint_files: DataFrame,
     prompts: PromptSettings,
     output: str,
-    generation: Generation = RULE_BASED,
+    writer: Writer = Rules(),
     *,
     scheme: Scheme = Scheme(),
+    vary_by: str | None = None,
 ) -> DataFrame:
     """Restore the texts of each shard's latest sound checkpoint and generate only the others.
 
-    New texts are saved as rows in the progress folder, not as one growing list per shard, and the run's
-    table `latest_steps` tells how far each shard is. Reports `damaged_checkpoints`.
+    A generator's texts are saved under their shard as they come, and a restart reads them. The run's table
+    `latest_steps` tells how far each shard is; `saved_steps` tells it after a stop. Reports `damaged_checkpoints`.
     """
-    spark = tagged.sparkSession
-    restored = checkpoints.with_restored_texts(tagged, checkpoint_files)
-    restored = restored.withColumn("restored", F.isnotnull("restored_text"))
-    progress = progress_folder(spark, output)
-    described = (
-        describe(restored, prompts, generation, progress, scheme, only_where=~F.col("restored"))
-        .withColumn("text_description", F.coalesce("restored_text", "text_description"))
-        .drop("template", "prompt")
-    )
-    steps = tagged.groupBy("shard").agg(F.ceil((F.max("row_no") + 1) / ROWS_PER_STEP).alias("step"))
-    with new_run(spark, output) as run:
+    described = _resumed(tagged, checkpoint_files, prompts, output, writer, scheme=scheme, vary_by=vary_by)
+    with new_run(tagged.sparkSession, output) as run:
         run.write(gathered(described, ["shard"]), by=["shard"])
-        run.write(steps, name="latest_steps")
+        written = run.read()
+        run.write(_steps(written), name="latest_steps")
         run.write_report("damaged_checkpoints", checkpoints.damaged(checkpoint_files))
-    return described
+    return written
+
+
+def saved_steps(
+    tagged: DataFrame, checkpoint_files: DataFrame, prompts: PromptSettings, output: str, writer: Writer, **options
+) -> DataFrame:
+    """How far each shard is by its checkpoints and what `resume_descriptions` has saved, given the same arguments."""
+    return _steps(_resumed(tagged, checkpoint_files, prompts, output, writer, only_saved=True, **options))
+
+
+def _resumed(
+    tagged: DataFrame, checkpoint_files: DataFrame, prompts: PromptSettings, output: str, writer: Writer, **options
+) -> DataFrame:
+    restored = checkpoints.with_restored_texts(tagged, checkpoint_files)
+    restored = restored.withColumn("restored", F.isnotnull("restored_text"))
+    progress = progress_folder(tagged.sparkSession, output)
+    rows = describe(restored, prompts, writer, progress, saved_by=["shard"], only_where=~F.col("restored"), **options)
+    return rows.withColumn("text_description", F.coalesce("restored_text", "text_description"))
+
+
+def _steps(described: DataFrame) -> DataFrame:
+    """Per shard, the last `step` up to which every row has a text, and the numbers of rows and of texts."""
+    first_gap = F.min(F.when(F.isnull("text_description"), F.col("row_no")))
+    step = F.coalesce(F.floor(first_gap / ROWS_PER_STEP), F.ceil((F.max("row_no") + 1) / ROWS_PER_STEP))
+    counts = F.count("*").alias("n_rows"), F.count("text_description").alias("n_texts")
+    return described.groupBy("shard").agg(step.alias("step"), *counts)
