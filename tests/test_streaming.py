@@ -72,7 +72,9 @@ def test_either_side_of_a_pair_may_come_first(deliver, odd, output, clips_first,
         clips = deliver("clips", *[2, 1, 0] * clips_now)
         scores = deliver("clip_tracks", *[0, 1, 2] * (not clips_now))
         pairs = jobs.pair_with_scores(clips, scores, output, max_disorder=max_disorder)
-    assert_same(pairs, run_sql(odd, streams_sql.SCORED_CLIPS))
+    expected = run_sql(odd, streams_sql.SCORED_CLIPS)
+    assert_same(pairs.select(*expected.column_names), expected)
+    assert set(clips.columns) - set(pairs.columns) == {"audio", "received_at"}
 
 
 def test_rows_that_are_left_out_go_to_side_tables(spark, deliver, odd, scheme, output):
@@ -84,10 +86,18 @@ def test_rows_that_are_left_out_go_to_side_tables(spark, deliver, odd, scheme, o
     assert_same(spark.read.parquet(f"{output}/late/data"), late.toArrow())
 
 
-def test_a_batch_that_was_written_but_not_acknowledged_counts_once(deliver, output):
+def test_readers_of_a_keyed_table_touch_only_its_last_epoch(spark, deliver, odd, output):
+    counts = KeyedTable(deliver("utterances", 0, 1, 2).groupBy("shard").count(), output, ["shard"], batches_per_epoch=2)
+    run_streams([counts])
+    assert {name.split("/")[-2] for name in counts.read().inputFiles()} == {"epoch-2"}
+    assert tuples(counts.read()) == tuples(read_table(spark, odd, "utterances").groupBy("shard").count())
+
+
+@pytest.mark.parametrize("epoch", [1, 50])
+def test_a_batch_that_was_written_but_not_acknowledged_counts_once(deliver, output, epoch):
     stream = deliver("utterances", 0, 1)
     counts = stream.groupBy("corpus").count()
-    tables = [AppendTable(stream, f"{output}/rows"), KeyedTable(counts, f"{output}/counts", ["corpus"])]
+    tables = [AppendTable(stream, f"{output}/rows"), KeyedTable(counts, f"{output}/counts", ["corpus"], epoch)]
     run_streams(tables)
     before = [table.read().toArrow() for table in tables]
     for table in tables:
@@ -123,7 +133,7 @@ def test_a_running_job_picks_up_files_that_arrive_later(spark, deliver, odd, out
 
     def wait_until_counted(at_least):
         for _ in range(240):
-            if any(Path(output, "totals", "data").glob("part-*")):
+            if any(Path(output, "totals", "data").glob("*/part-*")):
                 totals = read_changes(spark, f"{output}/totals/data").collect()
                 if sum(row.n_readable + row.n_unreadable for row in totals) >= at_least:
                     return

@@ -1,49 +1,72 @@
 """Commands that follow a folder. They take in what is there and stop, or keep going `every` interval."""
 
-from pyspark.sql import SparkSession
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession
 
 from vocalog.commands.inputs import load_scheme
-from vocalog.sources import schemas
 from vocalog.sources.files import read_audio_files
 from vocalog.streaming import jobs
-from vocalog.streaming.tables import read_stream
+from vocalog.streaming.tables import read_shard_stream
+
+
+@dataclass(frozen=True)
+class Watch:
+    """Arriving shards are read with the columns of those that are there at the start, or with a DDL `schema`."""
+
+    schema: str | None = None
+    new_names: dict[str, str] | None = None
+    every: str | None = None
+
+    def rows(self, spark: SparkSession, folder: str) -> DataFrame:
+        return read_shard_stream(spark, folder, self.schema, self.new_names)
 
 
 def watch_tags(
-    spark: SparkSession, source: str, output: str, labels: str = "v2", edges: str = "v2", every: str | None = None
+    spark: SparkSession,
+    source: str,
+    output: str,
+    labels: str = "v2",
+    edges: str = "v2",
+    quality: bool = True,
+    watch: Watch = Watch(),
 ) -> None:
-    """Clean and tag annotated shards as they arrive."""
-    scheme = load_scheme(spark, labels, edges, pitch=False)
-    jobs.tag_utterances(read_stream(spark, source, schemas.UTTERANCES), scheme, output, every)
+    """Clean and tag annotated shards as they arrive, keeping all their columns."""
+    scheme = load_scheme(spark, labels, edges, pitch=False, quality=quality)
+    jobs.tag_utterances(watch.rows(spark, source), scheme, output, watch.every)
 
 
 def watch_noise(
-    spark: SparkSession, source: str, output: str, labels: str = "v2", edges: str = "v2", every: str | None = None
+    spark: SparkSession, source: str, output: str, labels: str = "v2", edges: str = "v2", watch: Watch = Watch()
 ) -> None:
-    """Count noise keywords per corpus and hour as annotated shards arrive."""
-    scheme = load_scheme(spark, labels, edges)
-    jobs.count_noise_labels(read_stream(spark, source, schemas.UTTERANCES), scheme, output, every=every)
+    """Count noise keywords per corpus and hour of `annotated_at` as annotated shards arrive."""
+    jobs.count_noise_labels(watch.rows(spark, source), load_scheme(spark, labels, edges), output, every=watch.every)
 
 
 def watch_pitch(
-    spark: SparkSession, source: str, output: str, labels: str = "v2", edges: str = "v2", every: str | None = None
+    spark: SparkSession, source: str, output: str, labels: str = "v2", edges: str = "v2", watch: Watch = Watch()
 ) -> None:
     """Keep every speaker's mean pitch and its keyword current."""
-    scheme = load_scheme(spark, labels, edges)
-    jobs.track_speaker_pitch(read_stream(spark, source, schemas.UTTERANCES), scheme, output, every)
+    jobs.track_speaker_pitch(watch.rows(spark, source), load_scheme(spark, labels, edges), output, watch.every)
 
 
-def watch_measures(spark: SparkSession, source: str, output: str, every: str | None = None) -> None:
+def watch_measures(spark: SparkSession, source: str, output: str, watch: Watch = Watch()) -> None:
     """Keep running statistics of every measure per corpus."""
-    jobs.track_measures(read_stream(spark, source, schemas.UTTERANCES), output, every)
+    jobs.track_measures(watch.rows(spark, source), output, watch.every)
 
 
 def watch_scores(
-    spark: SparkSession, clips: str, scores: str, output: str, max_disorder: str | None = None, every: str | None = None
+    spark: SparkSession,
+    clips: str,
+    scores: str,
+    output: str,
+    scores_schema: str | None = None,
+    max_disorder: str | None = None,
+    watch: Watch = Watch(),
 ) -> None:
     """Pair arriving clips with the quality scores that a separate scorer delivers."""
-    streams = read_stream(spark, clips, schemas.CLIPS), read_stream(spark, scores, schemas.CLIP_SCORES)
-    jobs.pair_with_scores(*streams, output, max_disorder=max_disorder, every=every)
+    streams = watch.rows(spark, clips), read_shard_stream(spark, scores, scores_schema)
+    jobs.pair_with_scores(*streams, output, max_disorder=max_disorder, every=watch.every)
 
 
 def watch_recordings(spark: SparkSession, waves: str, output: str, every: str | None = None) -> None:
@@ -51,6 +74,6 @@ def watch_recordings(spark: SparkSession, waves: str, output: str, every: str |
     jobs.ingest_recordings(read_audio_files(spark, waves, stream=True), output, folder="", every=every)
 
 
-def watch_generation(spark: SparkSession, log: str, output: str, every: str | None = None) -> None:
+def watch_generation(spark: SparkSession, log: str, output: str, watch: Watch = Watch()) -> None:
     """Follow a description run's throughput, retries and failures in its request log."""
-    jobs.watch_generation(read_stream(spark, log, schemas.REQUEST_LOG), output, every)
+    jobs.watch_generation(watch.rows(spark, log), output, watch.every)

@@ -11,15 +11,18 @@ from vocalog.operators.layout import gathered, gathered_if_scattered
 from vocalog.operators.shard_names import plan_renames
 from vocalog.plans.strict import fail_on_any
 from vocalog.session import materialize
-from vocalog.sources.outputs import complete_runs, new_run, read_runs
+from vocalog.sources.outputs import new_run, read_runs, runs_since
 
+DELIVERIES_PER_SNAPSHOT = 8
+
+_SNAPSHOT_FILE = "snapshot.json"
 _WEEK_SECONDS = 7 * 24 * 3600
 # 1970-01-05 was the first Monday of the Unix epoch.
 _FIRST_MONDAY = 4 * 24 * 3600
 
 
 def attach_file_names(
-    first: DataFrame, second: DataFrame, output: str, column: str = "file_name", spread_by: str = "row_no"
+    first: DataFrame, second: DataFrame, output: str, column: str = "file_name", once_per: str | None = None
 ) -> DataFrame:
     """Copy a column into the shards of the second table by row position. Reports `absent_shards`.
 
@@ -32,7 +35,7 @@ def attach_file_names(
     def in_shared_shards(rows: DataFrame) -> DataFrame:
         return lookup_join(rows, shared, ["shard"], "left_semi", spread_by="row_no")
 
-    attached = merging.attach_by_position(in_shared_shards(first), second, column, spread_by)
+    attached = merging.attach_by_position(in_shared_shards(first), second, column, once_per)
     with new_run(first.sparkSession, output) as run:
         run.write(gathered(attached, ["shard"]), by=["shard"])
         run.write_report("absent_shards", shards.where("NOT shared").select("shard"))
@@ -71,7 +74,6 @@ def add_gender(
     layout: side_files.RosterFormat,
     output: str,
     *,
-    row_key: str = "clip_id",
     strict: bool = False,
 ) -> DataFrame:
     """Write the corpus by split with each speaker's `gender` from rosters. Reports `skipped_lines`.
@@ -80,7 +82,7 @@ def add_gender(
     """
     roster = side_files.parse_roster(roster_lines, layout)
     skipped = roster.where(F.isnull("speaker")).select("path", "line_no", "line")
-    gendered = side_files.with_gender(rows, roster, row_key)
+    gendered = side_files.with_gender(rows, roster)
     if strict:
         if not layout.bad_lines_expected:
             fail_on_any(skipped, "The roster has bad lines")
@@ -106,22 +108,29 @@ def rename_speaker_shards(rows: DataFrame, output: str) -> DataFrame:
     return renames
 
 
-def apply_delivery(delivery: DataFrame, table: str) -> None:
+def apply_delivery(delivery: DataFrame, table: str, deliveries_per_snapshot: int = DELIVERIES_PER_SNAPSHOT) -> None:
     """Merge a delivery of annotations into a stored table. Reports its `rows_without_id`.
 
-    Only rows that win over the stored version are added, as one more run, so a delivery never rewrites
-    the table, a stop leaves it as it was, and applying a delivery twice adds nothing.
+    Only rows that win over the stored version are added, as one more run, so a stop leaves the table as it
+    was, and applying a delivery twice adds nothing. Once `deliveries_per_snapshot` runs have piled up, the next
+    one holds the whole current table instead, and the runs before it are never read again.
     """
     spark = delivery.sparkSession
-    applied = complete_runs(spark, table)
+    applied = runs_since(spark, table, _SNAPSHOT_FILE)
+    stored = read_runs(applied) if applied else None
+    winners = merging.newer_versions(delivery, stored)
     with new_run(spark, table) as run:
-        run.write(merging.newer_versions(delivery, read_runs(applied) if applied else None))
+        if len(applied) < deliveries_per_snapshot:
+            run.write(winners)
+        else:
+            run.write(merging.latest_versions(stored.unionByName(winners, allowMissingColumns=True)))
+            run.write_json(_SNAPSHOT_FILE, {"replaces": [earlier.name for earlier in applied]})
         run.write_report("rows_without_id", delivery.where(F.isnull("sample_id")))
 
 
 def current_annotations(spark: SparkSession, table: str) -> DataFrame:
     """The latest version of every sample in a table that `apply_delivery` keeps."""
-    applied = complete_runs(spark, table)
+    applied = runs_since(spark, table, _SNAPSHOT_FILE)
     if not applied:
         raise FileNotFoundError(f"No delivery has been applied to {table}")
     return merging.latest_versions(read_runs(applied))

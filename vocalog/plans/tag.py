@@ -11,9 +11,8 @@ from vocalog.functions.numbers import present
 from vocalog.measures import ROW_COLUMNS, SPEAKING_RATE, Measure, Scheme
 from vocalog.operators import quantiles, refinement, tagging
 from vocalog.operators.columns import Source, stack, union_sources
-from vocalog.operators.joins import lookup_join
+from vocalog.operators.joins import lookup_join, measured
 from vocalog.operators.layout import gathered_if_scattered
-from vocalog.operators.merging import POSITION
 from vocalog.session import small_table
 from vocalog.sources.datasets import with_row_id
 from vocalog.sources.outputs import complete_runs, latest_run, new_run, read_runs
@@ -21,27 +20,35 @@ from vocalog.sources.outputs import complete_runs, latest_run, new_run, read_run
 EDGES_FILE = "edges.json"
 # Where a table that is to be retagged keeps the number that the speaking rate keyword replaces.
 RATE_NUMBER = "phonemes_per_second"
+_PLACE = ("corpus", "shard", "row_no")
 
 Splits = str | Sequence[str] | None
 
 
 def tag_table(
-    rows: DataFrame, scheme: Scheme, output: str, by: Sequence[str] = ("shard",), leading_split: Splits = None
+    rows: DataFrame,
+    scheme: Scheme,
+    output: str,
+    by: Sequence[str] = ("shard",),
+    leading_split: Splits = None,
+    reports: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     """Tag with common bins, fitting only those that the scheme lacks, and write one output per `by`."""
     tagged, scheme = tagging.fit_and_tag(rows, scheme, leading_split)
     with new_run(rows.sparkSession, output) as run:
         run.write(gathered_if_scattered(tagged, by) if "shard" in by else tagged, by=by)
         run.write_json(EDGES_FILE, scheme.edges)
+        for name, report in (reports or {}).items():
+            run.write_report(name, report)
     return tagged
 
 
-def unite(corpora: Sequence[DataFrame]) -> DataFrame:
+def unite(corpora: Sequence[DataFrame], row_id: str = "utt_id") -> DataFrame:
     """All rows with the number of their corpus as `_input`. Unless all have ids, they get new ones in order."""
     united = union_sources([Source(number, rows) for number, rows in enumerate(corpora)], "_input")
-    if all("utt_id" in rows.columns for rows in corpora):
+    if all(row_id in rows.columns for rows in corpora):
         return united
-    return with_row_id(united.drop("utt_id"), "utt_id", ["_input"])
+    return with_row_id(united.drop(row_id), row_id, ["_input"])
 
 
 def tag_corpora(
@@ -107,27 +114,33 @@ def add_and_retag(new_rows: DataFrame, scheme: Scheme, table: str) -> DataFrame:
     """Add rows to a tagged table, refit the bins on all of it, and update the keywords.
 
     Returns the changes to rows that were there before: their place, `measure`, `old_label`, `new_label`.
-    Rows whose place (shard and position) is taken are not added again. The table keeps every measure's
-    number, so retagging is a projection and needs no join. Pitch belongs to speakers and is left out.
+    A row is left out, and reported in `skipped_rows`, only if the table has one of the same corpus, shard and
+    position with the same measures. The table keeps every measure's number, so retagging is a projection and
+    needs no join. Pitch belongs to speakers and is left out.
     """
     spark, scheme = new_rows.sparkSession, scheme.without_pitch()
     added = new_rows.withColumn(RATE_NUMBER, F.col(SPEAKING_RATE.column))
     old_labels = {f"_old_{m.label_column}": F.col(m.label_column) for m in scheme.measures}
     if earlier := latest_run(spark, table):
         stored = earlier.read().withColumns(old_labels).withColumn(SPEAKING_RATE.column, F.col(RATE_NUMBER))
-        taken = stored.select(*POSITION).join(added, POSITION, "left_semi")
-        added = lookup_join(added, taken, POSITION, "left_anti", spread_by=None)
+        identity = F.struct(*_PLACE, *(m.column for m in scheme.measures)).alias("_identity")
+        offered = added.select("*", identity)
+        known = measured(stored.select(identity).join(offered, "_identity", "left_semi").distinct())
+        added = lookup_join(offered, known, ["_identity"], "left_anti", spread_by=None).drop("_identity")
+        skipped = known.rows.select("_identity.*")
     else:
-        stored = added.limit(0).withColumns({name: F.lit(None).cast("string") for name in old_labels})
+        skipped = added.limit(0)
+        stored = skipped.withColumns({name: F.lit(None).cast("string") for name in old_labels})
     tagged, scheme = tagging.fit_and_tag(stored.drop(*old_labels).unionByName(added, allowMissingColumns=True), scheme)
     with new_run(spark, table) as run:
         run.write(tagged, by=["split"])
         run.write_json(EDGES_FILE, scheme.edges)
+        run.write_report("skipped_rows", skipped.select(*_PLACE))
     entries = {
         m.column: {"old_label": F.col(f"_old_{m.label_column}"), "new_label": tagging.keyword(m, scheme)}
         for m in scheme.measures
     }
-    place = [name for name in ("utt_id", *POSITION) if name in stored.columns]
+    place = [name for name in ("utt_id", *_PLACE) if name in stored.columns]
     return stack(stored, place, "measure", entries).where(F.col("old_label") != F.col("new_label"))
 
 
@@ -144,8 +157,8 @@ def update_quantile_summaries(rows: DataFrame, table: str, percents: Sequence[in
     spark = rows.sparkSession
     stored = complete_runs(spark, table)
     if stored:
-        summarised = read_runs(stored).select("shard").distinct()
-        rows = lookup_join(rows, summarised, ["shard"], "left_anti", spread_by="row_no")
+        summarised = read_runs(stored).select("corpus", "shard").distinct()
+        rows = lookup_join(rows, summarised, ["corpus", "shard"], "left_anti", spread_by="row_no")
     with new_run(spark, table) as run:
         run.write(quantiles.shard_summaries(rows, ROW_COLUMNS, ["corpus", "shard"]))
     return quantiles.quantiles_from_summaries(read_runs([*stored, run]), ["corpus"], percents)

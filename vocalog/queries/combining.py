@@ -16,8 +16,8 @@ SPEAKER_CORPUS = "studiovoices"
 def attach_file_names(spark: SparkSession, tables: str) -> DataFrame:
     """The scorer's rows with the file name of the clip at the same position of the same shard."""
     clips = read_table(spark, tables, "clips").withColumn("file_name", F.col("audio.path"))
-    scored = read_table(spark, tables, "clip_tracks").dropDuplicates(["clip_id"])
-    attached = combine.attach_file_names(clips, scored, work_folder(spark, "attached"), spread_by="clip_id")
+    scored = read_table(spark, tables, "clip_tracks")
+    attached = combine.attach_file_names(clips, scored, work_folder(spark, "attached"), once_per="clip_id")
     return attached.selectExpr("file_name", "shard", "row_no", "clip_id AS scored_clip_id", "sample_id", "pesq")
 
 

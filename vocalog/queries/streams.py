@@ -41,7 +41,8 @@ def stream_pair_clips_with_scores(spark: SparkSession, tables: str) -> DataFrame
     """Clips with the quality scores that a separate scorer delivered within a day."""
     clips = read_stream(spark, table_path(tables, "clips"), schemas.CLIPS)
     scores = read_stream(spark, table_path(tables, "clip_tracks"), schemas.CLIP_SCORES)
-    return jobs.pair_with_scores(clips, scores, work_folder(spark, "stream"))
+    pairs = jobs.pair_with_scores(clips, scores, work_folder(spark, "stream"))
+    return pairs.select("clip_id", "corpus", "transcription", "stoi", "si_sdr", "pesq", "wait_seconds")
 
 
 def stream_ingest_recordings(spark: SparkSession, tables: str) -> DataFrame:

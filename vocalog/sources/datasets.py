@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vocalog.operators.columns import rename, split_names
+from vocalog.operators.columns import rename, split_names, union
 from vocalog.operators.joins import lookup_join
 from vocalog.operators.ranking import with_position, with_running_total
 from vocalog.session import defaults, materialize, small_table
@@ -27,7 +27,7 @@ def _decoded(path: Column) -> Column:
     return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
 
 
-def _with_origin(rows: DataFrame, corpus: str, subfolders: str = "") -> DataFrame:
+def with_origin(rows: DataFrame, corpus: str, subfolders: str = "") -> DataFrame:
     """Fill in `corpus`, `split`, `shard` and `row_no` from where a row lies, unless it has them.
 
     Subfolders often reuse file names, so those that match the pattern `subfolders` are part of the shard's name.
@@ -47,7 +47,7 @@ def _read_files(spark: SparkSession, *patterns: str) -> DataFrame:
         return spark.read.option("mergeSchema", True).parquet(*patterns)
 
 
-def _corpus_name(path: str) -> str:
+def corpus_name(path: str) -> str:
     return path.rstrip("/").rsplit("/", 1)[-1].removesuffix(".parquet")
 
 
@@ -69,6 +69,21 @@ def with_split_position(rows: DataFrame, name: str) -> DataFrame:
     return joined.withColumn(name, F.struct("split", position)).drop("weight_before")
 
 
+def _with_later_shards(rows: DataFrame, folder: str, names: Sequence[str]) -> DataFrame:
+    """Add the plain shards that came after a folder's run, in place of the run's rows of the same shard.
+
+    A column that is text on one side, like a rate that has become a keyword, is text on both. Row ids that only
+    the run has are dropped, so that all rows can be numbered together.
+    """
+    files = _read_files(rows.sparkSession, *(filesystem.literal_pattern(f"{folder}/{name}") for name in names))
+    later = with_origin(files, corpus_name(folder), _SPLIT_FOLDER if "/" in names[0] else "")
+    kept = lookup_join(rows, later.select("shard").distinct(), ["shard"], "left_anti", spread_by="row_no")
+    sides = [kept.drop(*{"utt_id", "clip_id"}.difference(later.columns)), later]
+    texts = {name for side in sides for name, kind in side.dtypes if kind == "string"}
+    as_text = [{name: F.col(f"`{name}`").cast("string") for name in texts.intersection(side.columns)} for side in sides]
+    return union([side.withColumns(casts) for side, casts in zip(sides, as_text)])
+
+
 def read_dataset(
     spark: SparkSession,
     path: str,
@@ -81,21 +96,23 @@ def read_dataset(
     Fails if there is no Parquet file, or if one cannot be read. `splits` selects splits by name, and
     `new_names` brings the corpus's own column names to those that the jobs expect.
     """
-    pattern, corpus = filesystem.literal_pattern(path), _corpus_name(path)
+    pattern, corpus = filesystem.literal_pattern(path), corpus_name(path)
     if filesystem.is_file(spark, path):
-        rows = _with_origin(_read_files(spark, pattern), corpus)
+        rows = with_origin(_read_files(spark, pattern), corpus)
     elif filesystem.exists(spark, f"{path}/{CHANGES_LAYOUT_FILE}"):
         # A stream's running figures are no corpus, so they get no origin.
         rows = read_changes(spark, path)
     elif run := latest_run(spark, path):
-        rows = _with_origin(run.read(), corpus, _PARTITION_FOLDERS)
+        rows = with_origin(run.read(), corpus, _PARTITION_FOLDERS)
+        if later := run.later_shards():
+            rows = _with_later_shards(rows, path, later)
     elif filesystem.exists(spark, f"{path}/_spark_metadata"):
         # A stream wrote this folder, and only its log tells which files count.
-        rows = _with_origin(spark.read.parquet(path), corpus, _PARTITION_FOLDERS)
+        rows = with_origin(spark.read.parquet(path), corpus, _PARTITION_FOLDERS)
     elif filesystem.any_matching(spark, path, "*.parquet"):
-        rows = _with_origin(_read_files(spark, f"{pattern}/*.parquet"), corpus)
+        rows = with_origin(_read_files(spark, f"{pattern}/*.parquet"), corpus)
     elif filesystem.any_matching(spark, path, "*/*.parquet"):
-        rows = _with_origin(_read_files(spark, f"{pattern}/*/*.parquet"), corpus, _SPLIT_FOLDER)
+        rows = with_origin(_read_files(spark, f"{pattern}/*/*.parquet"), corpus, _SPLIT_FOLDER)
     else:
         raise FileNotFoundError(f"No Parquet file in {path}")
     rows = rename(rows, new_names or {})
@@ -142,5 +159,5 @@ def read_readable_shards(spark: SparkSession, folder: str, row_id: str) -> tuple
     patterns = [filesystem.literal_pattern(row.path) for row in readable.toLocalIterator()]
     if not patterns:
         raise FileNotFoundError(f"No readable Parquet file in {folder}")
-    rows = _with_origin(_read_files(spark, *patterns), _corpus_name(folder))
+    rows = with_origin(_read_files(spark, *patterns), corpus_name(folder))
     return with_row_id(rows, row_id), unreadable

@@ -8,7 +8,8 @@ run of its output folder and then marks the run as complete:
     <output>/run-000002/_COMPLETE
 
 Readers take the latest complete run. So a rerun replaces all of a job's results at once, a job can
-write to the folder it reads from, and a stopped job leaves the last good state in place.
+write to the folder it reads from, and a stopped job leaves the last good state in place. A run stands
+for the plain shards that its folder held when it began; shards that come or change later are read beside it.
 """
 
 from __future__ import annotations
@@ -27,8 +28,10 @@ from vocalog.sources import filesystem
 
 DATA = "data"
 CHANGES_LAYOUT_FILE = "_changes.json"
+EPOCH_MARK = "_EPOCH-"
 _RUN_PATTERN = "run-[0-9]*"
 _LAYOUT_FILE = "_layout.json"
+_REPLACED_FILE = "_replaced_shards.json"
 
 
 @dataclass(frozen=True)
@@ -38,6 +41,16 @@ class Run:
     spark: SparkSession
     path: str
 
+    @property
+    def name(self) -> str:
+        return self.path.rsplit("/", 1)[1]
+
+    def later_shards(self) -> list[str]:
+        """The plain shards of the output folder, by their path from it, that have come or changed since the run."""
+        replaced = self.read_json(_REPLACED_FILE) if self.has(_REPLACED_FILE) else {}
+        shards = _plain_shards(self.spark, self.path.rsplit("/", 1)[0])
+        return sorted(name for name, version in shards.items() if replaced.get(name) != version)
+
     def write(self, rows: DataFrame, by: Sequence[str] = (), name: str = DATA) -> None:
         """Write a table as Parquet, with one folder for each value of the `by` columns, without a shuffle."""
         with defaults(self.spark, PORTABLE_TIMESTAMPS):
@@ -63,6 +76,11 @@ class Run:
         return filesystem.read_json(self.spark, f"{self.path}/{name}")
 
 
+def _plain_shards(spark: SparkSession, folder: str) -> dict[str, list[int]]:
+    direct = filesystem.versions_matching(spark, folder, "*.parquet")
+    return direct or filesystem.versions_matching(spark, folder, "*/*.parquet")
+
+
 def _all_runs(spark: SparkSession, output: str) -> list[Run]:
     return [Run(spark, f"{output}/{name}") for name in filesystem.names_matching(spark, output, _RUN_PATTERN)]
 
@@ -78,6 +96,8 @@ def _claim_run(spark: SparkSession, output: str) -> Run:
 def new_run(spark: SparkSession, output: str) -> Iterator[Run]:
     """Start the next run of an output folder. Readers see it only if the block ends without error."""
     run = _claim_run(spark, output)
+    if shards := _plain_shards(spark, output):
+        run.write_json(_REPLACED_FILE, shards)
     yield run
     filesystem.create_marker(spark, f"{run.path}/_COMPLETE")
 
@@ -87,6 +107,17 @@ def complete_runs(spark: SparkSession, output: str) -> list[Run]:
     return [run for run in _all_runs(spark, output) if run.has("_COMPLETE")]
 
 
+def runs_since(spark: SparkSession, output: str, mark: str) -> list[Run]:
+    """The finished runs from the last one that has the file `mark` on, oldest first; all if none has it."""
+    runs = []
+    for run in reversed(_all_runs(spark, output)):
+        if run.has("_COMPLETE"):
+            runs.append(run)
+            if run.has(mark):
+                break
+    return runs[::-1]
+
+
 def latest_run(spark: SparkSession, output: str) -> Run | None:
     return next((run for run in reversed(_all_runs(spark, output)) if run.has("_COMPLETE")), None)
 
@@ -106,10 +137,18 @@ def read_runs(runs: Sequence[Run], name: str = DATA) -> DataFrame:
     return as_written(rows, schema.names, layout["by"])
 
 
+def current_epoch(spark: SparkSession, folder: str) -> int:
+    """The last subfolder of a change log that began with all rows of the one before, and so is enough to read."""
+    marks = filesystem.names_matching(spark, folder, f"{EPOCH_MARK}*")
+    return max((int(mark.removeprefix(EPOCH_MARK)) for mark in marks), default=0)
+
+
 def read_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The current row of each key, from a folder to which a stream appends changed rows with their `batch_id`."""
     layout = filesystem.read_json(spark, f"{folder}/{CHANGES_LAYOUT_FILE}")
-    changes = spark.read.schema(StructType.fromJson(layout["schema"]).add("batch_id", "long")).parquet(folder)
+    epoch = f"{folder}/epoch-{current_epoch(spark, folder)}"
+    reader = spark.read.schema(StructType.fromJson(layout["schema"]).add("batch_id", "long"))
+    changes = reader.parquet(filesystem.literal_pattern(epoch if filesystem.exists(spark, epoch) else folder))
     latest = F.max_by(F.struct(*changes.drop("batch_id").columns), "batch_id").alias("row")
     return changes.groupBy(*layout["key"]).agg(latest).select("row.*")
 

@@ -12,10 +12,11 @@ from vocalog.functions import paths, wav
 from vocalog.functions.numbers import present, quotient, total
 from vocalog.measures import NOISE, ROW_COLUMNS, Scheme
 from vocalog.operators.cleaning import is_complete
+from vocalog.operators.columns import require_columns
 from vocalog.operators.request_log import hourly_health
 from vocalog.operators.speakers import first_given, pitch_label
 from vocalog.operators.statistics import measure_statistics
-from vocalog.operators.tagging import keyword, label_measures
+from vocalog.operators.tagging import PITCH_INPUTS, keyword, label_measures
 from vocalog.session import defaults
 from vocalog.streaming.tables import AppendTable, KeyedTable, run_streams, without_copies
 
@@ -25,6 +26,7 @@ _STATE_ON_DISK = {"spark.sql.streaming.stateStore.providerClass": _ROCKS_DB}
 
 def tag_utterances(rows: DataFrame, scheme: Scheme, output: str, every: str | None = None) -> DataFrame:
     """Append complete rows, tagged with saved edges, to `tagged` and the others to `dropped`."""
+    require_columns(rows, ["split", *(measure.column for measure in scheme.measures)], "Tagging")
     complete = is_complete(rows)
     tagged = AppendTable(label_measures(rows.where(complete), scheme), f"{output}/tagged", by=["split"])
     run_streams([tagged, AppendTable(rows.where(~complete), f"{output}/dropped")], every)
@@ -34,8 +36,10 @@ def tag_utterances(rows: DataFrame, scheme: Scheme, output: str, every: str | No
 def count_noise_labels(
     rows: DataFrame, scheme: Scheme, output: str, max_delay_hours: int = 2, every: str | None = None
 ) -> DataFrame:
-    """Keep `counts` of noise keywords per hour and corpus. Rows received too late go to `late`."""
-    late = F.unix_micros("received_at") - F.unix_micros("annotated_at") > max_delay_hours * 3600 * 10**6
+    """Keep `counts` of noise keywords per hour and corpus. Rows received too late, or without times, go to `late`."""
+    require_columns(rows, ["corpus", NOISE.column, "annotated_at", "received_at"], "Counting noise keywords")
+    delay = F.unix_micros("received_at") - F.unix_micros("annotated_at")
+    late = F.coalesce(delay > max_delay_hours * 3600 * 10**6, F.lit(True))
     counted = (
         rows.where(~late & F.isnotnull(NOISE.column))
         .groupBy(F.window("annotated_at", "1 hour"), "corpus", keyword(NOISE, scheme).alias("noise"))
@@ -49,12 +53,15 @@ def count_noise_labels(
 
 def track_speaker_pitch(rows: DataFrame, scheme: Scheme, output: str, every: str | None = None) -> DataFrame:
     """Keep each speaker's gender, mean pitch and pitch keyword in `speakers`."""
+    order = ["utt_id"] if "utt_id" in rows.columns else ["shard", "row_no"]
+    require_columns(rows, [*PITCH_INPUTS, *order], "Tracking pitch")
     pitch = present("utterance_pitch_mean")
     figures = (
         rows.where(F.isnotnull("speaker_id"))
+        .withColumn("_order", F.struct(*order))
         .groupBy("speaker_id")
         .agg(
-            first_given(F.col("gender"), "utt_id").alias("gender"),
+            first_given(F.col("gender"), "_order").alias("gender"),
             F.count(pitch).alias("n_values"),
             F.avg(pitch).alias("mean_pitch"),
         )
@@ -65,8 +72,10 @@ def track_speaker_pitch(rows: DataFrame, scheme: Scheme, output: str, every: str
 
 
 def track_measures(rows: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Keep the running `statistics` of every measure per corpus."""
-    figures = measure_statistics(rows, ROW_COLUMNS, ["corpus"])
+    """Keep the running `statistics` per corpus of every measure that the rows have."""
+    measures = [name for name in ROW_COLUMNS if name in rows.columns]
+    require_columns(rows, ["corpus", *(measures or ROW_COLUMNS)], "Tracking measures")
+    figures = measure_statistics(rows, measures, ["corpus"])
     statistics = KeyedTable(figures, f"{output}/statistics", ["corpus", "measure"])
     run_streams([statistics], every)
     return statistics.read()
@@ -85,7 +94,9 @@ def pair_with_scores(
     If neither stream is ever out of order by more than `max_disorder` (such as '30 days'), saying so
     lets Spark forget older rows.
     """
-    clips = clips.select("clip_id", "corpus", "transcription", "received_at")
+    require_columns(clips, ["clip_id", "received_at"], "Pairing clips")
+    require_columns(scores, ["clip_id", "stoi", "sdr", "pesq", "scored_at"], "Pairing scores")
+    clips = clips.drop("audio", "stoi", "si_sdr", "pesq", "scored_at")
     scores = scores.selectExpr("clip_id AS scored_id", "stoi", "sdr AS si_sdr", "pesq", "scored_at")
     if max_disorder:
         clips = clips.withWatermark("received_at", max_disorder)
@@ -115,7 +126,7 @@ def ingest_recordings(files: DataFrame, output: str, folder: str = "waves/", eve
     arrived = (
         files.withColumn("speaker_id", paths.speaker_of_recording(F.col("path"), folder))
         .where(F.col("path").startswith(folder) & F.isnotnull("speaker_id"))
-        .withColumn("layout", wav.wav_layout(F.col("content")))
+        .withColumn("layout", wav.wav_layout("content"))
         .select(
             F.struct(F.col("content").alias("bytes"), "path").alias("audio"),
             "modified_at",
@@ -141,8 +152,9 @@ def ingest_recordings(files: DataFrame, output: str, folder: str = "waves/", eve
 
 def watch_generation(log: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Keep a description run's `health` per hour and backend."""
-    needed = log.select("request_id", "sent_at", "backend", "status", "attempt", "latency_ms")
-    figures = hourly_health(without_copies(needed, ["request_id"]))
+    needed = ["request_id", "sent_at", "backend", "status", "attempt", "latency_ms"]
+    require_columns(log, needed, "Watching generation")
+    figures = hourly_health(without_copies(log.select(*needed), ["request_id"]))
     health = KeyedTable(figures, f"{output}/health", ["hour_start", "backend"])
     with defaults(log.sparkSession, _STATE_ON_DISK):
         run_streams([health], every)

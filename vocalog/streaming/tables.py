@@ -1,21 +1,26 @@
 """Streams from files into tables. Each table keeps its stream's progress, so a restart goes on from it."""
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from vocalog.operators.columns import rename
 from vocalog.session import PORTABLE_TIMESTAMPS, defaults, is_local
 from vocalog.sources import filesystem
-from vocalog.sources.outputs import CHANGES_LAYOUT_FILE, as_written, read_changes
+from vocalog.sources.datasets import corpus_name, with_origin
+from vocalog.sources.outputs import CHANGES_LAYOUT_FILE, EPOCH_MARK, as_written, current_epoch, read_changes
 
 _POLL_SECONDS = 1
 
 
-def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: int | None = None) -> DataFrame:
+def read_stream(
+    spark: SparkSession, path: str, schema: str | StructType, files_per_batch: int | None = None
+) -> DataFrame:
     """The Parquet files at a path, which may be a folder or a single file, as they arrive."""
     reader = spark.readStream.schema(schema)
     if files_per_batch:
@@ -27,6 +32,22 @@ def read_stream(spark: SparkSession, path: str, schema: str, files_per_batch: in
     return reader.parquet(pattern)
 
 
+def read_shard_stream(
+    spark: SparkSession, path: str, schema: str | None = None, new_names: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Arriving shards with all their columns: those of `schema`, or else of the shards that are there already.
+
+    Like `read_dataset`, it renames columns and adds the rows' origin. A row that does not say when it was
+    `received_at` gets the time of its file.
+    """
+    if schema is None and not (filesystem.is_file(spark, path) or filesystem.any_matching(spark, path, "[^_.]*")):
+        raise FileNotFoundError(f"{path} holds no shard yet whose columns could be taken; give a schema")
+    columns = schema or spark.read.option("mergeSchema", True).parquet(filesystem.literal_pattern(path)).schema
+    rows = with_origin(rename(read_stream(spark, path, columns), new_names or {}), corpus_name(path))
+    arrival = F.col("_metadata.file_modification_time")
+    return rows if "received_at" in rows.columns else rows.withColumn("received_at", arrival)
+
+
 def without_copies(stream: DataFrame, key: Sequence[str]) -> DataFrame:
     """Let each row through once, however far apart its copies arrive.
 
@@ -69,19 +90,31 @@ class KeyedTable:
     """A table with the current row for each key of a streaming aggregation.
 
     A batch appends only the rows that it changed, and reading takes each key's latest. A batch that is
-    replayed after a stop writes the same rows again, which changes nothing.
+    replayed after a stop writes the same rows again, which changes nothing. Every `batches_per_epoch`
+    batches the current rows are carried into a new subfolder, and readers no longer touch the older ones.
     """
 
     rows: DataFrame
     folder: str
     key: Sequence[str]
+    batches_per_epoch: int = 50
 
     def writer(self) -> DataStreamWriter:
-        def append(changes: DataFrame, batch_id: int) -> None:
-            stamped = changes.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            stamped.write.parquet(f"{self.folder}/data", mode="append")
+        spark, data = self.rows.sparkSession, f"{self.folder}/data"
+
+        def write(rows: DataFrame, batch_id: int, epoch: int) -> None:
+            stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+            stamped.write.parquet(f"{data}/epoch-{epoch}", mode="append")
 
-        spark, layout = self.rows.sparkSession, f"{self.folder}/data/{CHANGES_LAYOUT_FILE}"
+        def append(changes: DataFrame, batch_id: int) -> None:
+            epoch = current_epoch(spark, data)
+            if batch_id >= epoch + self.batches_per_epoch:
+                epoch = batch_id
+                write(read_changes(changes.sparkSession, data), batch_id - 1, epoch)
+                filesystem.create_marker(spark, f"{data}/{EPOCH_MARK}{epoch}")
+            write(changes, batch_id, epoch)
+
+        layout = f"{data}/{CHANGES_LAYOUT_FILE}"
         if not filesystem.exists(spark, layout):
             filesystem.write_json(spark, layout, {"schema": self.rows.schema.jsonValue(), "key": list(self.key)})
         updates = self.rows.writeStream.outputMode("update").foreachBatch(append)
