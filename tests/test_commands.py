@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 
 from tests.helpers import tone, tuples, wav_bytes
 from vocalog import cli
+from vocalog.commands.inputs import WriterOptions
 from vocalog.sources.datasets import read_dataset
 from vocalog.sources.outputs import latest_run
 
@@ -18,6 +19,37 @@ def shouting():
     return lambda requests: [request.messages[0]["content"].upper() for request in requests]
 
 
+def reporting():
+    return lambda requests: [f"{len(requests)} at {one.sampling.temperature} {one.key.hex()}" for one in requests]
+
+
+def pitch_model():
+    """The recordings last a second, so the number of the strongest frequency is its pitch."""
+    return lambda sound: {"pitch": [float(abs(np.fft.rfft(sound.samples)).argmax())] * 2, "periodicity": [1.0] * 2}
+
+
+def noise_model():
+    return lambda sound: {"snr": [40.0] * 59, "c50": [55.0] * 59, "speech": [12 <= k < 47 for k in range(59)]}
+
+
+def quality_model():
+    return lambda sound: {"stoi": 0.9, "sdr": 20.0, "pesq": 3.0}
+
+
+def separator():
+    return lambda sound: {"stems": [(sound.samples / 4).tolist()] * 4}
+
+
+MODELS = "--lexicon @/lexicon.parquet " + " ".join(
+    f"--{kind}-model tests.test_commands:{kind}_model" for kind in ("pitch", "noise", "quality")
+)
+MEASURES = {"snr": 50.0, "c50": 58.0, "speaking_rate": 12.5, "utterance_pitch_std": 30.0, "si-sdr": 20.0, "pesq": 3.0}
+
+
+def annotated(n_rows, **columns):
+    return {name: [value] * n_rows for name, value in (MEASURES | columns).items()}
+
+
 @pytest.fixture
 def command(spark, tmp_path, odd):
     """Run a command line in which `~` stands for the test's folder and `@` for the tables folder."""
@@ -59,7 +91,7 @@ def raw(put):
 def test_step_by_step_from_raw_shards_to_descriptions(spark, command, read, put, raw, tmp_path):
     put("rosters/a.tsv", "READER\tGENDER\tSUBSET\n1\tF\ttrain\tAda\n2\tM\ttrain\tBo\n")
     command("export-audio --source ~/raw --output ~/exported")
-    command("annotate --source ~/exported --lexicon @/lexicon.parquet --output ~/annotated")
+    command(f"annotate --source ~/exported {MODELS} --output ~/annotated")
     command("attach-file-names --first ~/exported --second ~/annotated --output ~/annotated")
     command("list-orphans --source ~/annotated --audio-folder ~/exported/run-000001/audio_outputs --output ~/orphans")
     command("drop-incomplete --source ~/annotated --output ~/work --columns snr c50")
@@ -79,15 +111,130 @@ def test_step_by_step_from_raw_shards_to_descriptions(spark, command, read, put,
 
 def test_one_command_describes_a_voice(command, read, raw, tmp_path):
     for _ in range(2):
-        command("describe-voice --source ~/raw --speaker-name Cy --lexicon @/lexicon.parquet --output ~/voice")
+        command(f"describe-voice --source ~/raw --speaker-name Cy {MODELS} --output ~/voice")
     assert ["Cy" in text for (text,) in tuples(read("voice/described"), "text_description")] == [True] * 4
     assert not list(tmp_path.glob("voice/*/run-000002"))
 
 
+@pytest.mark.parametrize(
+    ("line", "message"),
+    [
+        ("annotate --lexicon @/lexicon.parquet", "your own models"),
+        ("describe-voice --lexicon @/lexicon.parquet --speaker-name Cy", "your own models"),
+        ("split-vocals", "separator is needed"),
+    ],
+)
+def test_no_measure_is_made_up_without_a_model(command, raw, tmp_path, line, message):
+    with pytest.raises(ValueError, match=message):
+        command(f"{line} --source ~/raw --output ~/out")
+    assert not (tmp_path / "out").exists()
+
+
+def test_audio_is_read_at_its_own_path_and_rated_without_segments(command, read, put, tmp_path):
+    put("elsewhere/a.wav", recording(100))
+    put("raw/b.wav", wav_bytes([0] * 8000))
+    audio = [{"bytes": None, "path": path} for path in (f"{tmp_path}/elsewhere/a.wav", "b.wav", "gone.wav")]
+    put("raw/0.parquet", {"audio": [*audio, {"bytes": b"junk", "path": None}], "text": ["123"] * 4})
+    command("annotate --source ~/raw --lexicon @/lexicon.parquet --rate-only --output ~/annotated")
+    command("export-audio --source ~/raw --output ~/exported")
+    expected = [(0, "ok", 3), (1, "ok", 6), (2, "file_absent", None), (3, "unreadable", None)]
+    assert tuples(read("annotated"), "row_no", "audio_status", "speaking_rate") == expected
+    assert tuples(read("exported"), "row_no", "n_bytes") == [(0, 32044), (1, 16044), (2, None), (3, 4)]
+
+
+def test_manifests_with_named_columns_are_tagged_as_far_as_models_go(spark, command, read, put, tmp_path):
+    put("waves/a.wav", recording(100))
+    put("lists/junk.wav", "junk")
+    put("lists/m.csv", f'id,words,file\n1,"1,2",{tmp_path}/waves/a.wav\n2,3,junk.wav\n3,4,gone.wav\n4,5,6,7\n')
+    line = "tag-manifests --manifests ~/lists/m.csv --lexicon @/lexicon.parquet --audio-column file --output ~/out"
+    command(f"{line} --text-column words --quality-model tests.test_commands:quality_model")
+    assert tuples(read("out/tagged"), "line_no", "split", "phoneme_rate", "speaking_rate", "sdr_noise") == [
+        (2, "train", 3, "very slowly", "noisy"),
+        (3, "train", None, None, None),
+        (4, "train", None, None, None),
+    ]
+    imported, tagged = (latest_run(spark, f"{tmp_path}/out/{stage}") for stage in ("imported", "tagged"))
+    reports = tagged.report("unreadable_recordings"), tagged.report("dead_paths"), imported.report("rejected_lines")
+    assert [tuples(report, "line_no") for report in reports] == [[(3,)], [(4,)], [(5,)]]
+
+    put("tracks.parquet", {"audio_path": ["junk.wav"], "snr": [[10.0, 0.0, 30.0]], "c50": [[1.0, 0.0, 1.0]]})
+    command(f"{line} --text-column words --tracks ~/tracks.parquet")
+    assert tuples(read("out/tagged").dropna(subset="noise"), "line_no", "snr") == [(3, 20)]
+    with pytest.raises(ValueError, match="needs the columns"):
+        command(line)
+
+
+def test_corpora_are_described_by_a_speaker_column_of_ones_choice(command, read, put, tmp_path):
+    for corpus, pitches in (("books", [100, 150]), ("talks", [200])):
+        columns = {"id": pitches, "reader": pitches, "text": ["ab"] * len(pitches), "gender": ["male"] * len(pitches)}
+        put(f"{corpus}/0.parquet", {"audio": [{"bytes": recording(one), "path": ""} for one in pitches], **columns})
+    put("names.json", '{"150": "Bo"}')
+    options = "--speaker-column reader --speaker-names ~/names.json"
+    command(f"describe-corpora --sources ~/books ~/talks {MODELS} --id-column id {options} --output ~/out")
+    command(f"describe --source ~/out/merged {options} --output ~/again")
+    assert tuples(read("out/merged"), "corpus", "id", "pitch", "audio.bytes") == [
+        ("books", 100, "very low-pitch", recording(100)),
+        ("books", 150, "moderate pitch", recording(150)),
+        ("talks", 200, "very high-pitch", recording(200)),
+    ]
+    assert [text.split()[0] for _, text in tuples(read("again"), "id", "text_description")] == ["The", "Bo", "The"]
+    assert tuples(read("again"), "id", "text_description") == tuples(read("out/merged"), "id", "text_description")
+    assert json.loads((tmp_path / "out/tagged/run-000001/edges.json").read_text())["pitch_bins_male"][::7] == [100, 200]
+
+
+def test_a_speaker_folder_asks_the_generator_for_every_row(command, read, put, tmp_path):
+    put("audio/a.wav", recording(100))
+    for shard in ("Ada_voice_1", "1_Ada", "nameless"):
+        put(f"shards/{shard}.parquet", annotated(3, text="a b", file_name="a.wav"))
+    texts = "--generator tests.test_commands:reporting --batch-size 2 --save-every 1 --temperature 0.2"
+    command(f"describe-speaker-folder --source ~/shards --audio-folder ~/audio {texts} --output ~/out")
+    rows = set(tuples(read("out/described"), "folder", "text_description"))
+    assert [(folder, text[:8]) for folder, text in rows] == [("1_Ada", "2 at 0.2")] * 6
+    assert len(list(tmp_path.glob("out/described/progress/*/folder=1_Ada/*.parquet"))) == 3
+
+
+@pytest.mark.parametrize("name", ["describe", "describe-speakers", "describe-voice", "describe-corpora", "resume"])
+def test_all_describing_commands_take_the_same_writer_options(name):
+    line = f"{name} --endpoints a b --model m --temperature 0 --save-every 7 --per-row"
+    given = vars(cli.build_parser().parse_args(line.split()))
+    del given["command"]
+    writer = WriterOptions(**given).writer()
+    assert (writer.name, writer.sampling.temperature, writer.save_every, given["per_row"]) == ("m", 0, 7, True)
+
+
+def test_relabelling_a_folder_keeps_skipped_new_and_replaced_shards(command, read, put):
+    put("audio/a.wav", recording(100))
+    put("work/rated.parquet", annotated(2, text="a b", file_name="a.wav"))
+    put("work/skipped.parquet", annotated(1))
+    command("relabel-word-rate --folder ~/work --audio-folder ~/audio")
+    assert tuples(read("work"), "computed_rate", "speaking_rate") == [(None, "12.5")] + [(2, "very slowly")] * 2
+    put("work/new.parquet", annotated(2, text="a b c", file_name="a.wav"))
+    put("work/rated.parquet", annotated(1, text="a", file_name="a.wav"))
+    assert read("work").count() == 4
+    command("relabel-word-rate --folder ~/work --audio-folder ~/audio")
+    assert tuples(read("work"), "computed_rate") == [(None,), (1,), (3,), (3,)]
+
+
+def test_watching_keeps_the_columns_of_real_shards_and_names_absent_ones(command, read, put, tmp_path):
+    put("inbox/a.parquet", annotated(2, phonemes="ab", reader=7, gender="male", utterance_pitch_mean=90.0))
+    command("watch-tags --source ~/inbox --output ~/out")
+    command('watch-pitch --source ~/inbox --output ~/out --new-names {"reader":"speaker_id"}')
+    tagged = tuples(read("out/tagged/data"), "shard", "row_no", "phonemes", "sdr_noise")
+    assert tagged == [("a.parquet", k, "ab", "noisy") for k in range(2)]
+    assert tuples(read("out/speakers/data"), "speaker_id", "n_values") == [(7, 2)]
+    with pytest.raises(ValueError, match="annotated_at"):
+        command("watch-noise --source ~/inbox --output ~/out")
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(FileNotFoundError, match="give a schema"):
+        command("watch-measures --source ~/empty --output ~/out")
+    command("watch-measures --source ~/empty --output ~/out --schema `snr`double")
+    assert read("out/statistics/data").isEmpty()
+
+
 def test_audio_commands(command, read, raw, tmp_path):
     command("export-preview --source ~/raw --output ~/preview --rows 1")
     command("prepare-waveforms --source ~/raw --output ~/waveforms --rate 8000")
-    command("split-vocals --source ~/raw --output ~/vocals")
+    command("split-vocals --source ~/raw --separator tests.test_commands:separator --output ~/vocals")
     command("check-audio --source ~/raw --output ~/checked")
     assert sorted(path.name for path in tmp_path.glob("preview/*/preview/*/*")) == ["100.wav", "200.wav"]
     assert tuples(read("waveforms"), "n_samples") == [(8000,)] * 4

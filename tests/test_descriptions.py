@@ -1,9 +1,13 @@
 """Describing: what the texts must contain, and how runs survive failures. All chats here are made up."""
 
+import json
 import threading
 import time
+from collections import defaultdict
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -11,11 +15,12 @@ from pyspark.sql import functions as F
 from tests.comparison import assert_same, run_sql
 from tests.helpers import frame, tuples
 from vocalog import vocabulary
-from vocalog.models.generators import Sampling, through_endpoints
-from vocalog.operators import checkpoints, prompts, speakers
-from vocalog.operators.generation import Generation, Request
+from vocalog.models.generators import through_endpoints
+from vocalog.operators import checkpoints, descriptions, generation, prompts, speakers
+from vocalog.operators.captions import Rules
+from vocalog.operators.generation import Generation, Sampling
 from vocalog.operators.prompts import PromptSettings
-from vocalog.plans import describe, learn
+from vocalog.plans import describe
 from vocalog.queries import describing, describing_sql
 from vocalog.sources.outputs import latest_run
 from vocalog.sources.tables import read_settings, read_table
@@ -82,6 +87,41 @@ def test_raw_clips_end_up_described(spark, folder):
         assert text is None if prompt is None else text and prompt not in text
 
 
+def test_corpora_end_up_described_with_their_audio(spark, folder):
+    described = describing.describe_corpora_from_scratch(spark, folder)
+    assert_fixed_columns(described, folder, describing_sql.DESCRIBED_CORPORA)
+    texts = dict(tuples(described, "clip_id", "text_description"))
+    for row in run_sql(folder, describing_sql.DESCRIBED_CORPORA).to_pylist():
+        text = texts[row["clip_id"]]
+        assert (text is None) == (row["prompt"] is None)
+        assert text is None or all((row[name] or "") in text for name in ("verdict", "speaker_name"))
+
+
+def test_every_row_of_the_speaker_shards_is_sampled_anew(spark, folder):
+    described, texts = describing.speaker_shards_to_descriptions(spark, folder), defaultdict(list)
+    assert_fixed_columns(described, folder, describing_sql.RELABELLED_SPEAKER_PROMPTS)
+    for name, prompt, text in tuples(described, "speaker_name", "prompt", "text_description"):
+        assert text is None if prompt is None else name in text and prompt not in text
+        texts[prompt].append(text)
+    varied = [len(set(own)) > 1 for prompt, own in texts.items() if prompt and len(own) >= 5]
+    assert 2 * sum(varied) >= len(varied)
+
+
+@pytest.mark.parametrize(("rules", "vary_by", "n_texts"), [(Rules(), None, 1), (Rules(0), "id", 1), (Rules(), "id", 3)])
+def test_rules_are_a_plain_projection_that_samples_only_when_asked(spark, capsys, rules, vary_by, n_texts):
+    rows = spark.range(100).withColumn("gender", F.lit("male"))
+    described = descriptions.describe(rows, GENDER_ONLY, rules, "unused", vary_by=vary_by)
+    texts = set(tuples(described, "text_description"))
+    assert len(texts) == n_texts and ("The male speaker is talking.",) in texts
+    described.explain()
+    assert not {"Exchange", "MapInArrow", "ArrowEvalPython"} & set(capsys.readouterr().out.split())
+
+
+def test_the_new_templates_state_the_verdict_rule():
+    for name, template in prompts.DEFAULT_TEMPLATES.items():
+        assert all((verdict in template) == name.startswith("prompt_new") for verdict in VERDICTS)
+
+
 def test_resuming_gives_every_row_a_text(spark, folder):
     resumed = describing.resume_from_checkpoints(spark, folder)
     assert_fixed_columns(resumed, folder, describing_sql.RESTORED_TEXTS)
@@ -100,7 +140,18 @@ def test_restored_rows_never_reach_the_generator(spark, tagged, output):
     assert tuples(run.read(), "row_no", "text_description") == [(0, "a"), (1, "b"), (2, "SAY G2"), (3, "SAY G3")]
     assert asked.value == 2
     assert tuples(run.report("damaged_checkpoints"), "step") == [(2,)]
-    assert tuples(run.read("latest_steps")) == [("s", 1)]
+    assert tuples(run.read("latest_steps")) == [("s", 1, 4, 4)]
+
+
+def test_the_steps_of_a_stopped_run_are_those_that_were_saved(spark, output):
+    rows = spark.range(200).selectExpr("if(id < 100, 'a', 'b') AS shard", "int(id % 100) AS row_no", "id AS gender")
+    checkpoint = "b", "checkpoint-2.json", json.dumps(["old"] * 64)
+    files = frame(spark, "shard string, file_name string, content string", [checkpoint])
+    writer = echoing(spark.sparkContext.accumulator(0), failing_on="Say 199", batch_size=100)
+    with pytest.raises(PySparkException, match="the model is gone"):
+        describe.resume_descriptions(rows, files, GENDER_ONLY, output, writer)
+    steps = describe.saved_steps(rows, files, GENDER_ONLY, output, writer)
+    assert tuples(steps, "shard", "step", "n_texts") == [("a", 4, 100), ("b", 2, 64)]
 
 
 @pytest.mark.parametrize(
@@ -111,31 +162,58 @@ def test_the_number_of_checkpoints_to_keep(spark, odd, limit, kept):
     assert tuples(listed.where("keep AND shard = 'big.parquet'"), "step") == list(zip(kept))
 
 
-def test_a_stopped_run_goes_on_without_repeating_saved_work(spark, tagged, output):
-    tagged = tagged.withColumn("gender", F.concat("gender", "split"))
-    asked, waves = spark.sparkContext.accumulator(0), {"chunk_rows": 10, "chunks_per_save": 1}
-    whole = tuples(describe.describe_corpus(tagged, GENDER_ONLY, f"{output}/whole", echoing(asked, **waves)))
-    last_save = latest_run(spark, f"{output}/whole/progress/run-000001").read()
-    late_prompt = last_save.first().text_description.capitalize()
+def test_at_default_settings_a_stopped_run_repeats_no_saved_work(spark, output):
+    tagged = spark.range(6000).selectExpr("id AS utt_id", "if(id % 3 = 0, 'dev', 'train') AS split", "id AS gender")
+
+    def tiring():
+        answered = []
+
+        def generator(requests):
+            answered.extend(requests)
+            if len(answered) > 640:
+                raise ConnectionError("the model is gone")
+            return [request.messages[0]["content"].upper() for request in requests]
+
+        return generator
 
     with pytest.raises(PySparkException, match="the model is gone"):
-        describe.describe_corpus(tagged, GENDER_ONLY, output, echoing(asked, late_prompt, **waves))
-    assert latest_run(spark, output) is None
+        describe.describe_corpus(tagged, GENDER_ONLY, output, Generation(tiring, retry_delay_seconds=0))
+    while spark.sparkContext.statusTracker().getActiveStageIds():
+        time.sleep(0.1)
+    n_saved = generation.saved_answers(spark, f"{output}/progress").count()
+    assert n_saved > 600 and latest_run(spark, output) is None
 
     asked = spark.sparkContext.accumulator(0)
-    assert tuples(describe.describe_corpus(tagged, GENDER_ONLY, output, echoing(asked, **waves))) == whole
-    assert 0 < asked.value < 40
-    assert latest_run(spark, output).read().columns == [*tagged.columns, "text_description"]
+    described = describe.describe_corpus(tagged, GENDER_ONLY, output, echoing(asked))
+    assert 0 < asked.value <= 6000 - n_saved
+    assert tuples(described) == [(*row, f"SAY {row[2]}") for row in tuples(tagged)]
+    assert {path.name for path in Path(output).glob("progress/*/split=*")} == {"split=dev", "split=train"}
+
+
+def test_a_task_saves_at_its_interval_and_a_second_attempt_skips_that(spark, tmp_path):
+    rows = [{"request_key": bytes([k]), "messages": [{"content": f"{k}"}], "keywords": {"a": "b"}} for k in range(10)]
+    asked = spark.sparkContext.accumulator(0)
+
+    def attempt(failing_on):
+        writer = echoing(asked, failing_on, batch_size=2, save_every=2)
+        return list(generation._answer_and_save(writer, f"file:{tmp_path}", [], [pa.RecordBatch.from_pylist(rows)]))
+
+    with pytest.raises(RuntimeError):
+        attempt("7")
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["00.parquet", "04.parquet"]
+    attempt(None)
+    assert asked.value == generation.saved_answers(spark, str(tmp_path)).count() == 10
 
 
-def test_saved_answers_are_reused_unless_overwritten_or_the_prompt_changed(spark, tagged, output):
-    def requests_made(settings, overwrite=False):
+def test_saved_answers_are_reused_unless_overwritten_or_prompt_or_generator_changed(spark, tagged, output):
+    def requests_made(settings, overwrite=False, **options):
         asked = spark.sparkContext.accumulator(0)
-        describe.describe_corpus(tagged, settings, output, echoing(asked), overwrite=overwrite)
+        describe.describe_corpus(tagged, settings, output, echoing(asked, **options), overwrite=overwrite)
         return asked.value
 
     assert [requests_made(GENDER_ONLY), requests_made(GENDER_ONLY), requests_made(GENDER_ONLY, True)] == [40, 0, 40]
     assert requests_made(PromptSettings(templates={"prompt_new.txt": "Name [gender]"})) == 40
+    assert requests_made(GENDER_ONLY, name="another") == requests_made(GENDER_ONLY, sampling=Sampling(0)) == 40
 
 
 @pytest.mark.parametrize(("vary_by", "n_requests"), [(None, 2), ("utt_id", 41)])
@@ -153,8 +231,8 @@ def test_a_failing_request_is_tried_five_times(tagged, output, n_failures):
         return lambda requests: next(replies)
 
     def run():
-        generation = Generation(load, retry_delay_seconds=0)
-        return describe.describe_corpus(tagged.where("utt_id = 1"), GENDER_ONLY, output, generation)
+        writer = Generation(load, retry_delay_seconds=0)
+        return describe.describe_corpus(tagged.where("utt_id = 1"), GENDER_ONLY, output, writer)
 
     if n_failures < 5:
         assert run().first().text_description == "at last"
@@ -175,39 +253,14 @@ def test_endpoints_get_chats_with_a_bound_on_open_requests(tagged, output):
         open_requests.remove(threading.get_ident())
         return {"choices": [{"message": {"content": reply}}]}
 
-    generation = through_endpoints(["dead", "alive"], "m", max_parallel_requests=3, post=post)
-    generation = replace(generation, retry_delay_seconds=0)
-    described = describe.describe_corpus(tagged, GENDER_ONLY, output, generation).dropna()
-    for prompt, text in tuples(described, "prompt", "text_description"):
+    writer = through_endpoints(["dead", "alive"], "m", max_parallel_requests=3, post=post)
+    described = describe.describe_corpus(tagged, GENDER_ONLY, output, replace(writer, retry_delay_seconds=0)).dropna()
+    for prompt, text in tuples(prompts.with_prompts(described, GENDER_ONLY), "prompt", "text_description"):
         n_open, body = text.split("|")
         messages = [{"role": "user", "content": prompt}]
         assert int(n_open) <= 3
         assert body == str({"model": "m", "messages": messages, "temperature": 0.6, "max_tokens": 256})
-    assert (generation.chunk_rows, generation.threads * generation.chunks_per_save) == (1000, 3)
-
-
-def test_without_endpoints_the_run_is_marked_as_dry(spark, odd):
-    for row in describing.generate_descriptions_endpoint(spark, odd).collect():
-        assert row.dry_run and (row.text_description or "Dry run").startswith("Dry run")
-        assert (row.text_description is None) == (row.prompt is None)
-
-
-def test_the_caption_model_varies_wording_but_not_facts(spark, tables):
-    labels = {label for labels in read_settings(spark, tables).scheme("v2").labels.values() for label in labels}
-    rows = tuples(describing.generate_descriptions_local_model(spark, tables).dropna(), "prompt", "text_description")
-    for prompt, text in rows:
-        assert {one for one in labels if one in text.lower()} == {one for one in labels if one in prompt}
-    assert len(set(rows)) > len(dict(rows))
-
-
-def test_the_caption_model_is_repeatable_and_keeps_to_its_length(spark, tables, output):
-    log, scheme = read_table(spark, tables, "llm_replies"), read_settings(spark, tables).scheme("v2")
-    requests = [Request(bytes([i]), [], {"gender": "male", "pitch": "deep voice"}) for i in range(30)]
-    short = learn.learn_captions(log, scheme, output, Sampling(max_new_tokens=4)).load()
-    greedy = learn.learn_captions(log, scheme, output, Sampling(temperature=0)).load()
-    assert short(requests) == short(requests)
-    assert {len(text.split()) for text in short(requests)} == {4}
-    assert len(set(greedy(requests))) == 1
+    assert (writer.chunk_rows, writer.threads * writer.max_tasks) == (1000, 3)
 
 
 def test_prompts_are_written_as_chats(spark, tagged, output):

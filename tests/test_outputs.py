@@ -19,7 +19,7 @@ from vocalog.operators.columns import Source, union_sources
 from vocalog.operators.generation import Generation
 from vocalog.operators.prompts import PromptSettings
 from vocalog.operators.side_files import in_folder
-from vocalog.plans import annotate, clean, combine, describe, export, ingest, tag, voice
+from vocalog.plans import annotate, clean, combine, describe, export, ingest, recipes, tag
 from vocalog.plans.strict import DataError
 from vocalog.queries import combining_sql
 from vocalog.sources.datasets import read_dataset
@@ -91,6 +91,7 @@ def test_exported_files_match_their_rows_and_a_rerun_has_no_stale_ones(table, ou
         assert run().report("rows_without_audio").count() == clips.count() - len(on_disk)
         assert exported.columns[0] == "file_name"
         assert_same(exported.select(*clips.columns), clips.toArrow())
+    assert run().read_json("summary.json") == {"folder": run().path, "superseded_runs": [f"{output}/run-000001"]}
 
 
 def test_file_names_cannot_lead_out_of_the_output(table, output):
@@ -133,7 +134,9 @@ def test_relabelling_in_place_twice_gives_the_same_shards(spark, table, output,
         reasons = dict(tuples(run().report("skipped_shards")))
         assert reasons == {"nameless.parquet": "file_name", "no text.parquet": "text"}
     skipped = table("utterances").where("shard IN ('nameless.parquet', 'no text.parquet')")
-    assert_same(run().read("unchanged"), skipped.toArrow())
+    unrated = read_dataset(spark, output).where("computed_rate IS NULL").drop("computed_rate")
+    assert_same(unrated.withColumn("speaking_rate", F.col("speaking_rate").cast("double")), skipped.toArrow())
+    assert read_dataset(spark, output).count() == table("utterances").count()
     assert_same(run().read(), complete_runs(spark, output)[1].read().toArrow())
     assert set(tuples(run().report("audio_problems"), "audio_problem")) == {("absent",), ("unreadable",)}
 
@@ -236,6 +239,14 @@ def test_deliveries_may_come_in_any_order_twice_or_break_off(spark, table, odd,
     assert_same(combine.current_annotations(spark, output).select(*expected.column_names), expected)
 
 
+def test_a_delivery_reads_no_run_before_the_last_snapshot(spark, table, odd, output):
+    for part in range(5):
+        combine.apply_delivery(table("utterances").where(f"row_no % 5 = {part}"), output, deliveries_per_snapshot=3)
+    current, expected = combine.current_annotations(spark, output), run_sql(odd, combining_sql.CURRENT_ANNOTATIONS)
+    assert {name.split("/")[-3] for name in current.inputFiles()} == {"run-000004", "run-000005"}
+    assert_same(current.select(*expected.column_names), expected)
+
+
 def test_corpora_share_bins_but_keep_their_own_columns(spark, table, output):
     rows = table("utterances")
     corpora = [rows.where("corpus = 'books'").drop("text"), rows.where("corpus != 'books'")]
@@ -291,6 +302,14 @@ def test_retagging_equals_tagging_everything_at_once(table, output, run):
     assert_same(run().read().drop(tag.RATE_NUMBER), tagging.tag(rows, scheme).toArrow())
 
 
+def test_retagging_skips_only_rows_that_it_has_already(table, output, run):
+    first, scheme = table("utterances").where("shard = 'big.parquet'"), Scheme().only(*BASIC_MEASURES)
+    namesakes = first.withColumn("corpus", F.lit("other")), first.withColumn("snr", F.lit(-1.25))
+    for rows in (first, first.union(namesakes[0]).union(namesakes[1])):
+        tag.add_and_retag(rows, scheme, output)
+    assert run().read().count() == 3 * first.count() == 3 * run().report("skipped_rows").count()
+
+
 def test_each_speaker_gets_a_folder(spark, table, odd, output, run):
     rows = tagging.tag(table("utterances").where("corpus = 'studiovoices'"), read_settings(spark, odd).scheme("v2"))
     describe.describe_speaker_shards(rows, PromptSettings(), output)
@@ -304,14 +323,28 @@ def test_failed_rows_are_reported(table, output, run):
     assert tuples(run().report("failed_rows"), "utt_id") == tuples(collected.where("state = 'failed'"), "utt_id") != []
 
 
-def test_the_whole_chain_restarts_at_the_stage_that_failed(spark, table, odd, output):
-    inputs = [table(name) for name in ("clips", "audio_files", "clip_tracks", "voice_segments", "lexicon")]
-    inputs += [read_settings(spark, odd).scheme("v2"), PromptSettings(single_speaker=True, speaker_name="Ada"), output]
+def test_the_whole_chain_redoes_just_the_stages_that_failed_or_whose_inputs_changed(spark, table, odd, output):
+    inputs = [table(name) for name in ("lexicon", "audio_files", "clip_tracks", "voice_segments")]
+    measuring, scheme = recipes.Measuring(*inputs, text_column="transcription"), read_settings(spark, odd).scheme("v2")
+
+    def describe_as(name, clips, **options):
+        prompts = PromptSettings(single_speaker=True, speaker_name=name)
+        return recipes.describe_voice(clips, measuring, scheme, prompts, output, **options)
+
+    def n_runs():
+        stages = "exported", "annotated", "cleaned", "tagged", "described"
+        return [len(complete_runs(spark, f"{output}/{stage}")) for stage in stages]
+
+    some = table("clips").where("clip_id < 9")
     with pytest.raises(PySparkException, match="generator failed"):
-        voice.describe_voice(*inputs, Generation(lambda: lambda requests: [], attempts=1), "transcription")
-    described = voice.describe_voice(*inputs, text_column="transcription")
-    for stage in ("exported", "annotated", "cleaned", "tagged", "described"):
-        assert len(complete_runs(spark, f"{output}/{stage}")) == 1
+        describe_as("Ada", some, writer=Generation(lambda: lambda requests: [], attempts=1))
+    for name in ("Ada", "Bob", "Bob"):
+        texts = tuples(describe_as(name, some).dropna(subset="text_description"), "text_description")
+        assert texts and all(text.startswith(name) for (text,) in texts)
+    assert n_runs() == [1, 1, 1, 1, 2]
+
+    described = describe_as("Bob", table("clips"))
+    assert n_runs() == [2, 2, 2, 2, 3]
     dropped = latest_run(spark, f"{output}/cleaned").report("dropped_rows")
     assert "file_name" in dropped.columns
-    assert described.select("clip_id").distinct().count() == described.count() == inputs[0].count() - dropped.count()
+    assert len(set(tuples(described, "clip_id"))) == described.count() == table("clips").count() - dropped.count()

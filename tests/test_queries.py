@@ -43,6 +43,7 @@ STATEMENTS = {
     annotation.speaking_rate_from_audio: annotation_sql.RATES_OVER_AUDIO,
     annotation.relabel_word_rate: annotation_sql.WORD_RATE_CLASSES,
     annotation.unknown_words: annotation_sql.UNKNOWN_WORDS,
+    annotation.manifests_to_tagged_dataset: annotation_sql.TAGGED_MANIFEST_RECORDS,
     recordings.build_speaker_tables: recordings_sql.SPEAKER_TABLES,
     recordings.transcript_line_audit: recordings_sql.TRANSCRIPT_LINE_STATUS,
     recordings.import_csv_manifests: recordings_sql.MANIFEST_RECORDS,

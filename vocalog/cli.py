@@ -1,12 +1,14 @@
 """The command line: `python -m vocalog <command> [options]`, or `<command> --settings job.json`.
 
-Every function in `commands.COMMANDS` is a command, and its parameters are the options.
+Every function in `commands.COMMANDS` is a command, and its parameters are the options. A parameter whose
+type is a dataclass stands for that class's fields, so that several commands can share a group of options.
 """
 
 import argparse
 import inspect
 import json
 from collections.abc import Callable, Sequence
+from dataclasses import fields, is_dataclass
 from pathlib import Path
 from types import NoneType, UnionType
 from typing import Any, Literal, get_args, get_origin
@@ -18,7 +20,14 @@ from vocalog.session import start_session
 
 
 def _options_of(command: Callable) -> list[inspect.Parameter]:
-    return list(inspect.signature(command).parameters.values())[1:]
+    own = [option for option in inspect.signature(command).parameters.values() if option.name != "spark"]
+    grouped = [option for group in _groups_of(command).values() for option in _options_of(group)]
+    return [option for option in own if not is_dataclass(option.annotation)] + grouped
+
+
+def _groups_of(command: Callable) -> dict[str, type]:
+    options = inspect.signature(command).parameters.values()
+    return {option.name: option.annotation for option in options if is_dataclass(option.annotation)}
 
 
 def _flag(name: str) -> str:
@@ -44,7 +53,7 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="vocalog", description="Annotate, tag and describe speech corpora.")
     subparsers = parser.add_subparsers(required=True, metavar="command")
     for command in COMMANDS:
-        text = inspect.getdoc(command)
+        text = "\n\n".join(map(inspect.getdoc, [command, *_groups_of(command).values()]))
         subparser = subparsers.add_parser(
             command.__name__.replace("_", "-"),
             help=text.splitlines()[0],
@@ -70,4 +79,6 @@ def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = No
         parser.error(f"unknown settings: {', '.join(unknown)}")
     if absent := [_flag(one.name) for one in options if one.default is one.empty and one.name not in given]:
         parser.error(f"required options are missing: {', '.join(absent)}")
+    for name, group in _groups_of(command).items():
+        given[name] = group(**{field.name: given.pop(field.name) for field in fields(group) if field.name in given})
     command(spark or start_session(), **given)

@@ -11,6 +11,7 @@ COMMANDS = (
     recordings.prepare_waveforms,
     recordings.split_vocals,
     recordings.annotate,
+    recordings.tag_manifests,
     cleaning.drop_incomplete,
     cleaning.list_orphans,
     cleaning.remove_bad_samples,
@@ -29,6 +30,8 @@ COMMANDS = (
     describing.describe,
     describing.describe_speakers,
     describing.describe_voice,
+    describing.describe_corpora,
+    describing.describe_speaker_folder,
     describing.write_prompts,
     describing.collect_answers,
     describing.resume,

@@ -5,7 +5,7 @@ from typing import Literal
 
 from pyspark.sql import SparkSession
 
-from vocalog.operators import side_files
+from vocalog.commands.inputs import ROSTER_FORMATS
 from vocalog.operators.columns import Source, union_sources
 from vocalog.plans import combine
 from vocalog.sources.datasets import read_dataset, with_split_position
@@ -60,9 +60,8 @@ def add_gender(
     strict: bool = False,
 ) -> None:
     """Add each speaker's gender from roster files."""
-    roster_format = {"piped": side_files.PIPED_ROSTER, "tabbed": side_files.TABBED_ROSTER}[layout]
     rows, lines = read_dataset(spark, source), read_lines(spark, rosters)
-    combine.add_gender(rows, lines, roster_format, output, row_key="row_no", strict=strict)
+    combine.add_gender(rows, lines, ROSTER_FORMATS[layout], output, strict=strict)
 
 
 def rename_speaker_shards(spark: SparkSession, source: str, output: str) -> None:

@@ -1,113 +1,146 @@
 """Commands that describe tagged corpora. `labels` names the keywords that the corpus was tagged with."""
 
 from collections.abc import Sequence
-from pkgutil import resolve_name
+from typing import Literal
 
 from pyspark.sql import SparkSession
 
-from vocalog.commands.inputs import load_scheme, load_store, load_tables, load_templates
-from vocalog.models.generators import RULE_BASED, Sampling, through_endpoints
-from vocalog.operators.generation import Generation
+from vocalog.commands.inputs import (
+    ROSTER_FORMATS,
+    MeasureOptions,
+    WriterOptions,
+    load_listing,
+    load_scheme,
+    load_templates,
+)
 from vocalog.operators.prompts import PromptSettings
 from vocalog.operators.ranking import first_rows
+from vocalog.operators.side_files import parse_roster
 from vocalog.plans import describe as plans
-from vocalog.plans import voice
+from vocalog.plans import recipes
+from vocalog.plans.tag import unite
 from vocalog.sources import filesystem
 from vocalog.sources.datasets import read_dataset
-from vocalog.sources.files import read_checkpoint_files
-
-
-def _generation(generator: str | None) -> Generation:
-    """The rule-based generator, or what `module:name` points to: a `Generation` or its `load` function."""
-    chosen = resolve_name(generator) if generator else RULE_BASED
-    return chosen if isinstance(chosen, Generation) else Generation(chosen)
+from vocalog.sources.files import read_checkpoint_files, read_lines
 
 
 def describe(
     spark: SparkSession,
     source: str,
     output: str,
+    texts: WriterOptions = WriterOptions(),
     labels: str = "v2",
     templates: str | None = None,
     legacy: bool = False,
     single_speaker: bool = False,
     speaker_name: str | None = None,
     speaker_names: str | None = None,
+    speaker_column: str = "speaker_id",
     accent_column: str | None = None,
     splits: str | None = None,
     max_rows: int | None = None,
-    generator: str | None = None,
-    endpoints: Sequence[str] = (),
-    model: str = "default",
-    temperature: float = Sampling.temperature,
-    max_new_tokens: int = Sampling.max_new_tokens,
-    max_parallel_requests: int = 500,
-    per_row: bool = False,
     overwrite: bool = False,
 ) -> None:
     """Give every tagged row a description. A restart goes on where the last run stopped.
 
-    Texts come from fixed rules, from your own `generator` (`module:name`), or from chat-completion
-    `endpoints`. Equal prompts share one text unless `per_row` is set. `splits` (like 'train+dev') and
-    `max_rows` per split make a trial run.
+    `splits` (like 'train+dev') and `max_rows` per split make a trial run.
     """
-    if generator and endpoints:
-        raise ValueError("Give either a generator or endpoints")
     prompts = PromptSettings(
         legacy=legacy,
         templates=load_templates(spark, templates),
         single_speaker=single_speaker,
         speaker_name=speaker_name,
         speaker_names=filesystem.read_json(spark, speaker_names) if speaker_names else None,
+        speaker_column=speaker_column,
         accent_column=accent_column,
     )
-    generation = _generation(generator)
-    if endpoints:
-        generation = through_endpoints(endpoints, model, Sampling(temperature, max_new_tokens), max_parallel_requests)
-    rows = read_dataset(spark, source, "utt_id", splits)
+    writer, rows = texts.writer(), read_dataset(spark, source, "utt_id", splits)
     if max_rows is not None:
         rows = first_rows(rows, ["split"], ["utt_id"], max_rows).drop("position")
-    scheme, vary_by = load_scheme(spark, labels), "utt_id" if per_row else None
-    plans.describe_corpus(rows, prompts, output, generation, scheme=scheme, vary_by=vary_by, overwrite=overwrite)
+    plans.describe_corpus(rows, prompts, output, writer, overwrite=overwrite, **_wording(spark, labels, texts))
 
 
 def describe_speakers(
     spark: SparkSession,
     source: str,
     output: str,
+    texts: WriterOptions = WriterOptions(),
     labels: str = "v2",
     templates: str | None = None,
     legacy: bool = False,
-    generator: str | None = None,
     overwrite: bool = False,
 ) -> None:
     """Describe shards named `<number>_<name>` under each speaker's name, into one folder per speaker."""
-    rows, prompts = read_dataset(spark, source), PromptSettings(legacy, load_templates(spark, templates))
-    scheme = load_scheme(spark, labels)
-    plans.describe_speaker_shards(rows, prompts, output, _generation(generator), scheme=scheme, overwrite=overwrite)
+    rows, prompts = read_dataset(spark, source, "utt_id"), PromptSettings(legacy, load_templates(spark, templates))
+    options = _wording(spark, labels, texts)
+    plans.describe_speaker_shards(rows, prompts, output, texts.writer(), overwrite=overwrite, **options)
 
 
 def describe_voice(
     spark: SparkSession,
     source: str,
     speaker_name: str,
-    lexicon: str,
     output: str,
-    tracks: str | None = None,
-    segments: str | None = None,
-    audio_store: str | None = None,
+    measures: MeasureOptions,
+    texts: WriterOptions = WriterOptions(),
     text_column: str = "text",
     labels: str = "v2",
     edges: str = "v2",
     templates: str | None = None,
-    generator: str | None = None,
 ) -> None:
     """Export, annotate, clean, tag and describe the raw clips of one named voice."""
-    clips, store = read_dataset(spark, source, "clip_id"), load_store(spark, audio_store)
+    clips, measuring = read_dataset(spark, source, "clip_id"), measures.load(spark, source, text_column)
     scheme = load_scheme(spark, labels, edges)
     prompts = PromptSettings(templates=load_templates(spark, templates), single_speaker=True, speaker_name=speaker_name)
-    inputs = (clips, store, *load_tables(spark, tracks, segments, lexicon))
-    voice.describe_voice(*inputs, scheme, prompts, output, _generation(generator), text_column)
+    recipes.describe_voice(clips, measuring, scheme, prompts, output, texts.writer(), bool(texts.per_row))
+
+
+def describe_corpora(
+    spark: SparkSession,
+    sources: Sequence[str],
+    output: str,
+    measures: MeasureOptions,
+    texts: WriterOptions = WriterOptions(),
+    rosters: str | None = None,
+    roster_layout: Literal["piped", "tabbed"] = "piped",
+    text_column: str = "text",
+    id_column: str = "sample_id",
+    speaker_column: str = "speaker_id",
+    speaker_names: str | None = None,
+    labels: str = "v2",
+    leading_split: str = "train",
+    templates: str | None = None,
+) -> None:
+    """Take raw corpora of many speakers through every step, with common bins, to described corpora with audio.
+
+    Gender comes from `rosters`, or else from the corpora's own column.
+    """
+    clips = unite([read_dataset(spark, source) for source in sources], "clip_id").drop("_input")
+    roster = parse_roster(read_lines(spark, rosters), ROSTER_FORMATS[roster_layout]) if rosters else None
+    prompts = PromptSettings(
+        templates=load_templates(spark, templates),
+        speaker_names=filesystem.read_json(spark, speaker_names) if speaker_names else None,
+        speaker_column=speaker_column,
+    )
+    measuring, scheme = measures.load(spark, sources[0], text_column), load_scheme(spark, labels)
+    options = {"per_row": bool(texts.per_row), "leading_split": leading_split, "id_column": id_column}
+    recipes.describe_corpora(clips, roster, measuring, scheme, prompts, output, texts.writer(), **options)
+
+
+def describe_speaker_folder(
+    spark: SparkSession,
+    source: str,
+    audio_folder: str,
+    output: str,
+    texts: WriterOptions = WriterOptions(),
+    labels: str = "v2",
+    edges: str = "v2",
+    templates: str | None = None,
+) -> None:
+    """Clean, tag, relabel by word rate and describe annotated shards of one speaker each, by default per row."""
+    rows, listing = read_dataset(spark, source, "utt_id"), load_listing(spark, audio_folder)
+    scheme, prompts = load_scheme(spark, labels, edges), PromptSettings(templates=load_templates(spark, templates))
+    recipes.describe_speaker_folder(rows, listing, scheme, prompts, output, texts.writer(), texts.per_row is not False)
 
 
 def write_prompts(
@@ -117,11 +150,13 @@ def write_prompts(
     templates: str | None = None,
     legacy: bool = False,
     speaker_names: str | None = None,
+    speaker_column: str = "speaker_id",
     accent_column: str | None = None,
 ) -> None:
     """Write every tagged row's prompt as a chat, for a batch run elsewhere."""
     names = filesystem.read_json(spark, speaker_names) if speaker_names else None
-    prompts = PromptSettings(legacy, load_templates(spark, templates), speaker_names=names, accent_column=accent_column)
+    columns = {"speaker_column": speaker_column, "accent_column": accent_column}
+    prompts = PromptSettings(legacy, load_templates(spark, templates), speaker_names=names, **columns)
     plans.write_prompts(read_dataset(spark, source, "utt_id"), prompts, output)
 
 
@@ -135,12 +170,23 @@ def resume(
     source: str,
     checkpoints: str,
     output: str,
+    texts: WriterOptions = WriterOptions(),
     labels: str = "v2",
     templates: str | None = None,
     legacy: bool = False,
-    generator: str | None = None,
+    status: bool = False,
 ) -> None:
-    """Finish runs that left `<shard>/checkpoint-<step>.json` files, generating only the missing texts."""
-    rows, files = read_dataset(spark, source), read_checkpoint_files(spark, checkpoints)
+    """Finish runs that left `<shard>/checkpoint-<step>.json` files, generating only the missing texts.
+
+    With `status`, nothing is generated and the progress of unfinished shards is shown.
+    """
+    rows, files = read_dataset(spark, source, "utt_id"), read_checkpoint_files(spark, checkpoints)
     prompts = PromptSettings(legacy, load_templates(spark, templates), stand_in="unknown")
-    plans.resume_descriptions(rows, files, prompts, output, _generation(generator), scheme=load_scheme(spark, labels))
+    job = plans.saved_steps if status else plans.resume_descriptions
+    result = job(rows, files, prompts, output, texts.writer(), **_wording(spark, labels, texts))
+    if status:
+        result.where("n_texts < n_rows").orderBy("shard").show(truncate=False)
+
+
+def _wording(spark: SparkSession, labels: str, texts: WriterOptions) -> dict:
+    return {"scheme": load_scheme(spark, labels), "vary_by": "utt_id" if texts.per_row else None}

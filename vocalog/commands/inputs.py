@@ -1,23 +1,93 @@
 """Inputs that several commands take."""
 
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
+from pkgutil import resolve_name
+
 from pyspark.sql import DataFrame, SparkSession
 
 from vocalog import vocabulary
 from vocalog.measures import Scheme
+from vocalog.models.generators import through_endpoints
+from vocalog.operators import side_files
+from vocalog.operators.acoustics import Models
+from vocalog.operators.audio import Store
+from vocalog.operators.captions import Rules
+from vocalog.operators.descriptions import Writer
+from vocalog.operators.generation import Generation, Sampling
 from vocalog.operators.prompts import DEFAULT_TEMPLATES
-from vocalog.session import small_table
-from vocalog.sources import files, filesystem, schemas
+from vocalog.plans.recipes import Measuring
+from vocalog.sources import files, filesystem
+
+ROSTER_FORMATS = {"piped": side_files.PIPED_ROSTER, "tabbed": side_files.TABBED_ROSTER}
+
+
+@dataclass(frozen=True)
+class WriterOptions:
+    """Texts come from fixed rules, from your own `generator`, or from chat-completion `endpoints`.
+
+    A generator is `module:name` of a `Generation` or of its `load` function. Unless that or the options say
+    otherwise, it samples 256 tokens at a temperature of 0.6, gets batches of 32, and saves every 500 batches or
+    1000 texts. With `per_row` every row is sampled anew; without, equal prompts share one text.
+    """
+
+    generator: str | None = None
+    endpoints: Sequence[str] = ()
+    model: str = "default"
+    max_parallel_requests: int = 500
+    temperature: float | None = None
+    max_new_tokens: int | None = None
+    batch_size: int | None = None
+    save_every: int | None = None
+    per_row: bool | None = None
+
+    def writer(self) -> Writer:
+        if self.generator and self.endpoints:
+            raise ValueError("Give either a generator or endpoints")
+        if self.endpoints:
+            chosen = through_endpoints(self.endpoints, self.model, Sampling(), self.max_parallel_requests)
+        elif self.generator:
+            chosen = resolve_name(self.generator)
+            chosen = chosen if isinstance(chosen, Generation) else Generation(chosen)
+        else:
+            return Rules(**self._given("temperature"))
+        sampling = replace(chosen.sampling, **self._given("temperature", "max_new_tokens"))
+        name = chosen.name or self.generator
+        return replace(chosen, name=name, sampling=sampling, **self._given("batch_size", "save_every"))
+
+    def _given(self, *names: str) -> dict:
+        return {name: value for name in names if (value := getattr(self, name)) is not None}
+
+
+@dataclass(frozen=True)
+class MeasureOptions:
+    """Measures come from Parquet tables of `tracks` and `segments`, or from model loaders given as `module:name`."""
+
+    lexicon: str
+    tracks: str | None = None
+    segments: str | None = None
+    pitch_model: str | None = None
+    noise_model: str | None = None
+    quality_model: str | None = None
+    audio_store: str | None = None
+
+    def load(self, spark: SparkSession, source: str, text_column: str = "text") -> Measuring:
+        lexicon, tracks, segments = load_tables(spark, self.lexicon, self.tracks, self.segments)
+        loaders = (name and resolve_name(name) for name in (self.pitch_model, self.noise_model, self.quality_model))
+        store = load_store(spark, self.audio_store, source)
+        return Measuring(lexicon, store, tracks, segments, Models(*loaders), text_column)
 
 
 def load_tables(spark: SparkSession, *locations: str | None) -> list[DataFrame | None]:
     return [spark.read.parquet(location) if location else None for location in locations]
 
 
-def load_store(spark: SparkSession, location: str | None) -> DataFrame:
-    """The files that audio paths point to: a folder tree, a `.parquet` table of them, or none at all."""
+def load_store(spark: SparkSession, location: str | None, source: str) -> Store:
+    """Where audio paths lead: a `.parquet` table of files, or real files, by default from the source's folder."""
     if location is None:
-        return small_table(spark, schemas.AUDIO_FILES, [])
-    return spark.read.parquet(location) if location.endswith(".parquet") else files.read_audio_files(spark, location)
+        beside = filesystem.qualified(spark, source)
+        return files.Folder.at(spark, beside.rsplit("/", 1)[0] if filesystem.is_file(spark, source) else beside)
+    return spark.read.parquet(location) if location.endswith(".parquet") else files.Folder.at(spark, location)
 
 
 def load_listing(spark: SparkSession, location: str) -> DataFrame:

@@ -46,7 +46,7 @@ def count_values(spark: SparkSession, source: str, columns: Sequence[str], outpu
 def check_audio(spark: SparkSession, source: str, audio_store: str | None = None, output: str | None = None) -> None:
     """Tell whether each clip's audio can be decoded, and its rate and duration."""
     clips = read_dataset(spark, source, "clip_id").select("clip_id", "shard", "row_no", "audio")
-    _show_or_write(audio.inspect_audio(clips, load_store(spark, audio_store), empty_is_absent=True), output)
+    _show_or_write(audio.inspect_audio(clips, load_store(spark, audio_store, source), empty_is_absent=True), output)
 
 
 def check_columns(

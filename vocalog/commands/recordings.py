@@ -1,28 +1,59 @@
-"""Commands that handle audio."""
+"""Commands that handle audio.
 
+A clip without bytes is read at its own path. Relative paths count from `audio_store`, by default the source's folder.
+"""
+
+from pkgutil import resolve_name
 from typing import Literal
 
 from pyspark.sql import SparkSession
 
-from vocalog.commands.inputs import load_store, load_tables
+from vocalog.commands.inputs import MeasureOptions, load_scheme, load_store
 from vocalog.operators import acoustics
-from vocalog.operators.audio import payloads_for_models
 from vocalog.operators.columns import rename
-from vocalog.plans import export, ingest
-from vocalog.plans.annotate import annotate_corpus, model_output
-from vocalog.session import stage
+from vocalog.operators.side_files import parse_manifests
+from vocalog.plans import export, ingest, recipes
+from vocalog.plans.annotate import annotate_corpus, model_output, require_measures
 from vocalog.sources.datasets import read_dataset, read_readable_shards
-from vocalog.sources.files import read_audio_files, read_lines
+from vocalog.sources.files import Folder, read_audio_files, read_lines
+from vocalog.sources.outputs import latest_run
 
 
 def build_speaker_tables(spark: SparkSession, waves: str, transcripts: str, output: str) -> None:
     """Build one table per speaker from a tree of `<speaker>/.../*.wav` and transcript files."""
-    ingest.build_speaker_tables(read_audio_files(spark, waves), read_lines(spark, transcripts), output, folder="")
+    files, lines = read_audio_files(spark, waves), read_lines(spark, transcripts)
+    ingest.build_speaker_tables(files, lines, output, folder="", root=Folder.at(spark, waves))
+
 
+def import_manifests(
+    spark: SparkSession,
+    manifests: str,
+    output: str,
+    audio_store: str | None = None,
+    audio_column: str | None = None,
+    text_column: str | None = None,
+) -> None:
+    """Turn CSV files of audio paths and transcripts into a dataset with embedded audio.
 
-def import_manifests(spark: SparkSession, manifests: str, audio_store: str, output: str) -> None:
-    """Turn CSV files with the columns audio and transcript into a dataset with embedded audio."""
-    ingest.import_manifests(read_lines(spark, manifests, "*.csv"), load_store(spark, audio_store), output)
+    They are a file's two columns, unless their names are given.
+    """
+    lines, store = read_lines(spark, manifests, "*.csv"), load_store(spark, audio_store, manifests)
+    ingest.import_manifests(lines, store, output, audio_column, text_column)
+
+
+def tag_manifests(
+    spark: SparkSession,
+    manifests: str,
+    output: str,
+    measures: MeasureOptions,
+    audio_column: str | None = None,
+    text_column: str | None = None,
+    labels: str = "v2",
+    edges: str = "v2",
+) -> None:
+    """Annotate and tag the recordings that CSV files name. The speaking rate needs no model; other measures do."""
+    records = parse_manifests(read_lines(spark, manifests, "*.csv"), audio_column, text_column)
+    recipes.tag_manifests(records, measures.load(spark, manifests), load_scheme(spark, labels, edges), output)
 
 
 def convert(spark: SparkSession, source: str, output: str) -> None:
@@ -33,14 +64,16 @@ def convert(spark: SparkSession, source: str, output: str) -> None:
 def export_audio(spark: SparkSession, source: str, output: str, audio_store: str | None = None) -> None:
     """Write every clip's audio to a WAV file and add the file's name to the shards."""
     clips, unreadable = read_readable_shards(spark, source, "clip_id")
-    export.export_audio(clips, load_store(spark, audio_store), output, unreadable)
+    export.export_audio(clips, load_store(spark, audio_store, source), output, unreadable)
+    print(f"File names count from {latest_run(spark, output).path}")
 
 
 def export_preview(
     spark: SparkSession, source: str, output: str, audio_store: str | None = None, rows: int = export.PREVIEW_ROWS
 ) -> None:
     """Write the first clips of every shard as WAV files, for listening."""
-    export.export_preview(read_dataset(spark, source, "clip_id"), load_store(spark, audio_store), output, rows)
+    clips = read_dataset(spark, source, "clip_id")
+    export.export_preview(clips, load_store(spark, audio_store, source), output, rows)
 
 
 def prepare_waveforms(
@@ -53,38 +86,44 @@ def prepare_waveforms(
 ) -> None:
     """Bring all audio to mono at one rate and cut it to a length."""
     clips = read_dataset(spark, source, "clip_id")
-    export.prepare_waveforms(clips, load_store(spark, audio_store), output, rate, max_seconds)
+    export.prepare_waveforms(clips, load_store(spark, audio_store, source), output, rate, max_seconds)
 
 
-def split_vocals(spark: SparkSession, source: str, output: str, audio_store: str | None = None) -> None:
+def split_vocals(
+    spark: SparkSession, source: str, output: str, separator: str | None = None, audio_store: str | None = None
+) -> None:
     """Write a vocals track and a track of everything else for every clip.
 
-    The source is a separator's table of stems, or clips, which then go through the built-in separator.
+    The source is a table of stems, or clips for the model loader `separator` (`module:name`) to take apart.
     """
     stems = read_dataset(spark, source, "clip_id")
-    if "stem" not in stems.columns:
-        stems = stage(acoustics.separate_sources(payloads_for_models(stems, load_store(spark, audio_store))))
+    if separator:
+        store = load_store(spark, audio_store, source)
+        stems = export.separate_stems(stems, store, resolve_name(separator), f"{output}/stems")
+    elif "stem" not in stems.columns:
+        raise ValueError("The source holds no stems, so a separator is needed")
     export.split_vocals(stems, output)
 
 
 def annotate(
     spark: SparkSession,
     source: str,
-    lexicon: str,
     output: str,
-    tracks: str | None = None,
-    segments: str | None = None,
-    audio_store: str | None = None,
+    measures: MeasureOptions,
     audio_column: str = "audio",
     text_column: str = "text",
     quality: bool = True,
+    rate_only: bool = False,
     by: Literal["shard", "split"] = "shard",
 ) -> None:
     """Add pitch, noise, reverberation, speaking rate and quality scores to raw clips.
 
-    The source is a folder of shards or of splits. Without the tracks and segments of your own models,
-    the built-in estimators run over the audio first.
+    The source is a folder of shards or of splits. Give the tracks of your models or the models themselves,
+    unless you want the `rate_only`. Without voice segments, the rate is over the whole length of the audio.
     """
     clips = rename(read_dataset(spark, source, "clip_id"), {audio_column: "audio", text_column: "text"})
-    scores = model_output(clips, load_store(spark, audio_store), *load_tables(spark, tracks, segments), output)
-    annotate_corpus(clips, *scores, spark.read.parquet(lexicon), output, by=by, with_quality=quality)
+    given = measures.load(spark, source)
+    if not rate_only:
+        require_measures(given.tracks, given.models)
+    scores = model_output(clips, given.store, given.tracks, given.segments, given.models, output)
+    annotate_corpus(clips, *scores, given.lexicon, output, store=given.store, by=by, with_quality=quality)

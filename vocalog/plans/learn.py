@@ -9,16 +9,12 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vocalog.measures import Scheme
-from vocalog.models import activity, captions, pronunciation, quality, speakers
-from vocalog.models.generators import Sampling
-from vocalog.models.linear import LinearModel
+from vocalog.models import activity, pronunciation, quality, speakers
+from vocalog.models.linear import MAX_CLASSES, LinearModel
 from vocalog.operators.audio import payloads_for_models
-from vocalog.operators.generation import Generation
 from vocalog.operators.phonemes import distinct_words, preferred_pronunciations
 from vocalog.session import materialize, stage
-from vocalog.sources.filesystem import qualified
-from vocalog.sources.outputs import DATA, latest_run, new_run
+from vocalog.sources.outputs import latest_run, new_run
 
 MODEL_FILE = "model.json"
 
@@ -30,9 +26,9 @@ def load_model[T](spark: SparkSession, output: str, kind: type[T] = LinearModel)
     return kind(**run.read_json(MODEL_FILE))
 
 
-def learn_gender(rows: DataFrame, output: str) -> DataFrame:
-    """Predict the gender of every speaker with a pitch. Reports `accuracy`."""
-    features = materialize(speakers.voice_features(rows).where("has_pitch"))
+def learn_gender(rows: DataFrame, output: str, plausible: speakers.Ranges = speakers.PLAUSIBLE) -> DataFrame:
+    """Predict the gender of every speaker with a pitch, from their `plausible` values. Reports `accuracy`."""
+    features = materialize(speakers.voice_features(rows, plausible).where("has_pitch"))
     model = speakers.fit_speaker_classifier(features, "known_gender")
     predictions = speakers.predict_gender(features, model, held_out=True)
     with new_run(rows.sparkSession, output) as run:
@@ -42,10 +38,12 @@ def learn_gender(rows: DataFrame, output: str) -> DataFrame:
     return run.read()
 
 
-def learn_accents(rows: DataFrame, output: str) -> DataFrame:
-    """Predict every speaker's accent. Reports `accuracy` per accent."""
-    features = materialize(speakers.voice_features(rows))
-    model = speakers.fit_speaker_classifier(features, "known_accent")
+def learn_accents(
+    rows: DataFrame, output: str, plausible: speakers.Ranges = speakers.PLAUSIBLE, max_accents: int = MAX_CLASSES
+) -> DataFrame:
+    """Predict every speaker's accent, from their `plausible` values. Reports `accuracy` per accent."""
+    features = materialize(speakers.voice_features(rows, plausible))
+    model = speakers.fit_speaker_classifier(features, "known_accent", max_accents)
     predictions = speakers.predict_accent(features, model, held_out=True)
     with new_run(rows.sparkSession, output) as run:
         run.write_json(MODEL_FILE, asdict(model))
@@ -64,12 +62,13 @@ def learn_voice_types(rows: DataFrame, output: str, n_types: int = 8) -> DataFra
     return run.read()
 
 
-def learn_pesq(rows: DataFrame, output: str) -> DataFrame:
+def learn_pesq(rows: DataFrame, output: str, ranges: quality.Ranges = quality.INPUT_RANGES) -> DataFrame:
     """Predict perceived quality for every row with noise and reverberation. Reports the `error`."""
-    model = quality.fit_pesq(rows)
+    model = quality.fit_pesq(rows, ranges)
     with new_run(rows.sparkSession, output) as run:
         run.write_json(MODEL_FILE, asdict(model))
-        run.write(quality.predict_pesq(rows, model, held_out=True).select("utt_id", "pesq", "predicted_pesq"))
+        predictions = quality.predict_pesq(rows, model, held_out=True, ranges=ranges)
+        run.write(predictions.select("utt_id", "pesq", "predicted_pesq"))
         run.write_report("error", quality.prediction_error(run.read()))
     return run.read()
 
@@ -86,13 +85,6 @@ def learn_speech_detector(clips: DataFrame, store: DataFrame, segments: DataFram
     return predictions.select("clip_id", "slice_no", "in_segment", "predicted_speech")
 
 
-def learn_captions(log: DataFrame, scheme: Scheme, output: str, sampling: Sampling = Sampling()) -> Generation:
-    """Save a small language model of a request log's answers, and return a generator that loads it."""
-    with new_run(log.sparkSession, output) as run:
-        run.write(captions.count_trigrams(log, scheme))
-    return captions.from_trigrams(qualified(log.sparkSession, f"{run.path}/{DATA}"), sampling)
-
-
 def learn_pronunciations(rows: DataFrame, lexicon: DataFrame, output: str) -> DataFrame:
     """Pronounce every word of the transcripts.
 

@@ -3,10 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vocalog.operators import acoustics, audio, frames, phonemes
-from vocalog.plans import annotate
+from vocalog.operators import acoustics, audio, frames, phonemes, side_files
+from vocalog.plans import annotate, recipes
 from vocalog.session import work_folder
-from vocalog.sources.tables import read_table, read_tables
+from vocalog.sources.tables import read_settings, read_table, read_tables
 
 MEASURED = (
     "utterance_pitch_mean", "utterance_pitch_std", "snr", "c50", "speech_duration",
@@ -25,17 +25,6 @@ def annotate_clips(spark: SparkSession, tables: str) -> DataFrame:
     return annotated.select("clip_id", "shard", "text", *MEASURED)
 
 
-def annotate_raw_audio(spark: SparkSession, tables: str) -> DataFrame:
-    """The same measures from nothing but the audio, by the built-in estimators."""
-    clips, store, lexicon = read_tables(spark, tables, "clips", "audio_files", "lexicon")
-    tracks, segments = annotate.score_audio(clips, store, work_folder(spark, "scored"))
-    output = work_folder(spark, "annotated")
-    annotated = annotate.annotate_corpus(
-        clips, tracks, segments, lexicon, output, by="split", text_column="transcription"
-    )
-    return annotated.select("clip_id", "shard", "text", *MEASURED)
-
-
 def interpolate_unvoiced_pitch(spark: SparkSession, tables: str) -> DataFrame:
     """Timed pitch contours with their unvoiced stretches bridged."""
     return frames.pitch_frames(read_table(spark, tables, "clip_tracks"))
@@ -79,21 +68,11 @@ def map_audio_batches(spark: SparkSession, tables: str) -> DataFrame:
     return acoustics.audible_levels(_payloads(spark, tables, "speaker_id"))
 
 
-def estimate_pitch_frames(spark: SparkSession, tables: str) -> DataFrame:
-    """Pitch and periodicity every 10 ms, by the built-in estimator."""
-    return acoustics.estimate_pitch(_payloads(spark, tables))
-
-
-def estimate_noise_and_reverb_frames(spark: SparkSession, tables: str) -> DataFrame:
-    """Speech segments and frame-level noise and reverberation, by the built-in estimator."""
-    return acoustics.estimate_noise(_payloads(spark, tables))
-
-
-def estimate_speech_quality(spark: SparkSession, tables: str) -> DataFrame:
-    """Intelligibility, distortion and perceived quality of each clip, by the built-in estimator."""
-    return acoustics.estimate_quality(_payloads(spark, tables))
-
-
-def separate_audio_sources(spark: SparkSession, tables: str) -> DataFrame:
-    """A voice stem and three others for each clip, by the built-in separator."""
-    return acoustics.separate_sources(_payloads(spark, tables))
+def manifests_to_tagged_dataset(spark: SparkSession, tables: str) -> DataFrame:
+    """The recordings that the CSV manifests name, each with its phoneme rate over the whole audio and its keyword."""
+    lines, store, lexicon = read_tables(spark, tables, "text_lines", "audio_files", "lexicon")
+    records = side_files.parse_manifests(side_files.in_folder(lines, "manifests/"))
+    scheme = read_settings(spark, tables).scheme("v2")
+    tagged = recipes.tag_manifests(records, recipes.Measuring(lexicon, store), scheme, work_folder(spark, "manifests"))
+    figures = F.col("audio_status").alias("status"), "duration", "phonemes", "phoneme_rate", "speaking_rate"
+    return tagged.select("manifest", "line_no", "audio_path", "text", *figures)

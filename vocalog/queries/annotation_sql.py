@@ -1,6 +1,7 @@
 """The results of `queries.annotation` as DuckDB SQL."""
 
 from vocalog.queries import sql_parts as parts
+from vocalog.queries.recordings_sql import MANIFEST_RECORDS
 
 _DURATIONS = parts.readable_wavs(parts.PAYLOADS, "clip_id", "payload")
 
@@ -101,3 +102,21 @@ FROM (SELECT utt_id, speaker_id, unnest(regexp_extract_all(lower(text), '\p{L}+'
 ANTI JOIN lexicon USING (word)
 GROUP BY word
 """
+
+_RECORDS = f"(SELECT *, manifest || ':' || line_no AS record FROM ({MANIFEST_RECORDS}))"
+_RATE_KEYWORD = parts.label(
+    "phoneme_rate", parts.saved_edges("v2", "speaking_rate"), parts.saved_labels("v2", "speaker_rate_bins")
+)
+
+TAGGED_MANIFEST_RECORDS = f"""
+SELECT *, {_RATE_KEYWORD} AS speaking_rate
+FROM (
+    SELECT manifest, line_no, audio_path, transcript AS text,
+           CASE WHEN audio_path IS NULL THEN 'no_audio' WHEN f.path IS NULL THEN 'file_absent'
+                WHEN duration IS NULL THEN 'unreadable' ELSE 'ok' END AS status,
+           duration, phonemes, length(phonemes) / nullif(duration, 0) AS phoneme_rate
+    FROM {_RECORDS} JOIN ({parts.spelled(_RECORDS, "record", "transcript")}) USING (record)
+    LEFT JOIN audio_files f ON f.path = audio_path
+    LEFT JOIN ({parts.readable_wavs("FROM audio_files", "path", "content")}) w ON w.path = audio_path
+)
+"""

@@ -1,23 +1,20 @@
 """Prompts, descriptions, and the state of description runs."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocalog import vocabulary
 from vocalog.measures import Scheme
-from vocalog.models.generators import dry_run, through_endpoints
-from vocalog.operators import checkpoints, prompts, request_log, tagging
+from vocalog.operators import checkpoints, prompts, request_log, side_files, tagging
 from vocalog.operators.prompts import PromptSettings
 from vocalog.operators.ranking import first_rows
-from vocalog.plans import describe, learn, voice
+from vocalog.plans import describe, recipes
 from vocalog.queries.combining import SPEAKER_CORPUS
 from vocalog.session import work_folder
 from vocalog.sources.datasets import select_splits
 from vocalog.sources.tables import read_settings, read_table, read_tables
 
 VOICE_NAME = "Velmira"
-ENDPOINTS_SETTING = "spark.vocalog.endpoints"
-MODEL_SETTING = "spark.vocalog.endpointModel"
 
 
 def _tagged(spark: SparkSession, tables: str, legacy: bool = False) -> tuple[DataFrame, PromptSettings, Scheme]:
@@ -28,6 +25,10 @@ def _tagged(spark: SparkSession, tables: str, legacy: bool = False) -> tuple[Dat
     return tagging.tag(read_table(spark, tables, "utterances"), scheme), settings, scheme
 
 
+def _verdict(scheme: Scheme) -> Column:
+    return prompts.verdict(scheme, F.col("sdr_noise"), F.col("reverberation")).alias("verdict")
+
+
 def build_prompts(spark: SparkSession, tables: str) -> DataFrame:
     """Each utterance's prompt, with a name for known speakers and an accent where identified."""
     tagged, settings, _ = _tagged(spark, tables)
@@ -50,29 +51,23 @@ def describe_utterances(spark: SparkSession, tables: str) -> DataFrame:
     """A rule-based description of every utterance, with a verdict on very poor and very good recordings."""
     tagged, settings, scheme = _tagged(spark, tables)
     described = describe.describe_corpus(tagged, settings, work_folder(spark, "described"), scheme=scheme)
-    verdict = prompts.verdict(scheme, F.col("sdr_noise"), F.col("reverberation"))
-    return described.select("utt_id", "split", "template", verdict.alias("verdict"), "text_description")
-
-
-def generate_descriptions_local_model(spark: SparkSession, tables: str) -> DataFrame:
-    """A sampled description of every utterance, by a small language model learned from the request log."""
-    tagged, settings, scheme = _tagged(spark, tables)
-    generation = learn.learn_captions(read_table(spark, tables, "llm_replies"), scheme, work_folder(spark, "captions"))
-    output = work_folder(spark, "described")
-    described = describe.describe_corpus(tagged, settings, output, generation, scheme=scheme, vary_by="utt_id")
-    return described.select("utt_id", "split", "prompt", "text_description")
+    prompted = prompts.with_keywords(described, settings)
+    return prompted.select("utt_id", "split", "template", _verdict(scheme), "text_description")
 
 
-def generate_descriptions_endpoint(spark: SparkSession, tables: str) -> DataFrame:
-    """Descriptions from the endpoints in `spark.vocalog.endpoints`; a dry run that sends nothing without any."""
-    tagged, settings, scheme = _tagged(spark, tables)
-    urls, model = spark.conf.get(ENDPOINTS_SETTING, None), spark.conf.get(MODEL_SETTING, "default")
-    if urls:
-        generation = through_endpoints(urls.split(","), model)
-    else:
-        generation = through_endpoints(["no endpoint"], model, post=dry_run)
-    described = describe.describe_corpus(tagged, settings, work_folder(spark, "described"), generation, scheme=scheme)
-    return described.select("utt_id", "split", "prompt", "text_description", F.lit(not urls).alias("dry_run"))
+def describe_corpora_from_scratch(spark: SparkSession, tables: str) -> DataFrame:
+    """All raw corpora taken through gender, measures, cleaning, common bins and descriptions, with their audio."""
+    files = read_settings(spark, tables)
+    scheme = files.scheme("v2", saved_edges=False)
+    settings = PromptSettings(templates=files.templates, speaker_names=files.speaker_names)
+    clips, lines, lexicon = read_tables(spark, tables, "clips", "text_lines", "lexicon")
+    roster = side_files.parse_roster(side_files.in_folder(lines, "rosters_piped/"), side_files.PIPED_ROSTER)
+    tracks, segments = read_tables(spark, tables, "clip_tracks", "voice_segments")
+    measuring = recipes.Measuring(lexicon, tracks=tracks, segments=segments, text_column="transcription")
+    merged = recipes.describe_corpora(clips, roster, measuring, scheme, settings, work_folder(spark, "corpora"))
+    texts = "template", "prompt", _verdict(scheme), "text_description", F.sha2("audio.bytes", 256).alias("sha256")
+    labels = "gender", *scheme.label_columns
+    return prompts.with_prompts(merged, settings).select("clip_id", "corpus", "split", *labels, *texts)
 
 
 def describe_speaker_files(spark: SparkSession, tables: str) -> DataFrame:
@@ -82,7 +77,19 @@ def describe_speaker_files(spark: SparkSession, tables: str) -> DataFrame:
     tagged = tagging.tag(read_table(spark, tables, "utterances").where(F.col("corpus") == SPEAKER_CORPUS), scheme)
     settings, output = PromptSettings(templates=files.templates), work_folder(spark, "described")
     described = describe.describe_speaker_shards(tagged, settings, output, scheme=scheme)
-    return described.select("utt_id", "file_speaker_id", "speaker_name", "folder", "prompt", "text_description")
+    prompted = prompts.with_prompts(described, describe.by_file_speaker(settings))
+    return prompted.select("utt_id", "file_speaker_id", "speaker_name", "folder", "prompt", "text_description")
+
+
+def speaker_shards_to_descriptions(spark: SparkSession, tables: str) -> DataFrame:
+    """The per-speaker shards cleaned, tagged and relabelled by word rate, with a text sampled for every row."""
+    files = read_settings(spark, tables)
+    rows, listing = read_tables(spark, tables, "utterances", "wav_listing")
+    shards, settings = rows.where(F.col("corpus") == SPEAKER_CORPUS), PromptSettings(templates=files.templates)
+    output = work_folder(spark, "speakers")
+    described = recipes.describe_speaker_folder(shards, listing, files.scheme("v2"), settings, output)
+    prompted = prompts.with_prompts(described, describe.by_file_speaker(settings))
+    return prompted.select("utt_id", "folder", "speaker_name", "speaking_rate", "prompt", "text_description")
 
 
 def raw_clips_to_descriptions(spark: SparkSession, tables: str) -> DataFrame:
@@ -90,10 +97,11 @@ def raw_clips_to_descriptions(spark: SparkSession, tables: str) -> DataFrame:
     files = read_settings(spark, tables)
     scheme = files.scheme("v2").without_pitch()
     settings = PromptSettings(templates=files.templates, single_speaker=True, speaker_name=VOICE_NAME)
-    inputs = read_tables(spark, tables, "clips", "audio_files", "clip_tracks", "voice_segments", "lexicon")
-    output = work_folder(spark, "voice")
-    described = voice.describe_voice(*inputs, scheme, settings, output, text_column="transcription")
-    return described.select("file_name", "clip_id", *scheme.label_columns, "prompt", "text_description")
+    clips, *inputs = read_tables(spark, tables, "clips", "lexicon", "audio_files", "clip_tracks", "voice_segments")
+    measuring = recipes.Measuring(*inputs, text_column="transcription")
+    described = recipes.describe_voice(clips, measuring, scheme, settings, work_folder(spark, "voice"))
+    prompted = prompts.with_prompts(described, settings)
+    return prompted.select("file_name", "clip_id", *scheme.label_columns, "prompt", "text_description")
 
 
 def resume_from_checkpoints(spark: SparkSession, tables: str) -> DataFrame:

@@ -4,7 +4,9 @@ The wording of generated texts is open, so the statements for jobs that generate
 """
 
 from vocalog.queries import sql_parts as parts
-from vocalog.queries.annotation_sql import ANNOTATED_CLIPS
+from vocalog.queries.annotation_sql import ANNOTATED_CLIPS, WORD_RATE_CLASSES
+from vocalog.queries.combining_sql import PIPED_ROSTER_GENDERS, SPEAKER_SHARD_NAMES
+from vocalog.queries.tagging_sql import TAGGED_CORPORA
 
 _NAMED = ("speaker_name", "speaking_rate", "noise", "reverberation", "speech_monotony")
 _QUALITY = ("sdr_noise", "pesq_speech_quality")
@@ -43,6 +45,14 @@ def _with_named_prompt(rows: str) -> str:
     FROM (SELECT *, {parts.settings_file("prompt_new_named.txt")} AS content FROM ({rows}))"""
 
 
+def _with_verdict(rows: str) -> str:
+    return f"""
+    SELECT *, CASE WHEN sdr_noise = noises[2] AND reverberation = rooms[1] THEN 'very poor recording'
+                   WHEN sdr_noise = noises[-1] AND reverberation = rooms[-1] THEN 'very good recording' END AS verdict
+    FROM (SELECT *, {parts.saved_labels("v2", "sdr_bins")} AS noises,
+                 {parts.saved_labels("v2", "reverberation_bins")} AS rooms FROM ({rows}))"""
+
+
 _NEW_PROMPTS = _prompts(
     "v2",
     _NAMED + _QUALITY,
@@ -60,12 +70,31 @@ SELECT template, prompt, count(*) AS n_rows, count(DISTINCT speaker_id) AS n_spe
 FROM ({_NEW_PROMPTS}) WHERE prompt IS NOT NULL GROUP BY template, prompt
 """
 
-PROMPTS_WITH_VERDICTS = f"""
-SELECT *, CASE WHEN sdr_noise = noises[2] AND reverberation = rooms[1] THEN 'very poor recording'
-               WHEN sdr_noise = noises[-1] AND reverberation = rooms[-1] THEN 'very good recording' END AS verdict
-FROM (SELECT *, {parts.saved_labels("v2", "sdr_bins")} AS noises,
-             {parts.saved_labels("v2", "reverberation_bins")} AS rooms FROM ({_NEW_PROMPTS}))
-"""
+PROMPTS_WITH_VERDICTS = _with_verdict(_NEW_PROMPTS)
+
+# The next two statements put other rows in the place of `utterances`, and then reuse statements about that table.
+DESCRIBED_CORPORA = _with_verdict(f"""
+WITH utterances AS MATERIALIZED (
+    SELECT *, clip_id AS utt_id FROM ({ANNOTATED_CLIPS}) JOIN ({PIPED_ROSTER_GENDERS}) USING (clip_id)
+    JOIN (SELECT clip_id, corpus, received_at, sha256(audio.bytes) AS sha256 FROM clips) USING (clip_id)
+    WHERE {parts.COMPLETE}
+)
+SELECT *, {_filled((*_NAMED, *_QUALITY, "gender", "pitch"))} AS prompt
+FROM (
+    SELECT *, name AS speaker_name, IF(name IS NULL, 'prompt_new.txt', 'prompt_new_named.txt') AS template
+    FROM ({TAGGED_CORPORA}) JOIN (SELECT utt_id, clip_id, speaker_id, gender, sha256 FROM utterances) USING (utt_id)
+    LEFT JOIN ({parts.SPEAKER_NAMES}) USING (speaker_id)
+) JOIN config_files ON file_name = template
+""")
+
+RELABELLED_SPEAKER_PROMPTS = _with_named_prompt(f"""
+WITH utterances AS MATERIALIZED (FROM main.utterances WHERE corpus = 'studiovoices' AND {parts.COMPLETE})
+SELECT * REPLACE (coalesce(word_rate, speaking_rate) AS speaking_rate),
+       new_name[:-9] AS folder, split_part(folder, '_', 2) AS speaker_name
+FROM (SELECT utt_id, shard, {parts.saved_keywords("v2")} FROM utterances u) JOIN ({SPEAKER_SHARD_NAMES}) USING (shard)
+LEFT JOIN (SELECT utt_id, speaking_rate AS word_rate FROM ({WORD_RATE_CLASSES})) USING (utt_id)
+WHERE len(string_split(new_name, '_')) = 2
+""")
 
 SPEAKER_FILE_PROMPTS = _with_named_prompt(f"""
 SELECT utt_id, shard[:-9] AS folder, split_part(folder, '_', 1) AS file_speaker_id,
