@@ -35,6 +35,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def tables():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.exit("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01", returncode=2)
     return os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
 
 
