@@ -60,7 +60,9 @@ def probability(score: Column, scores: Column) -> Column:
     return F.exp(score - best) / F.aggregate(F.array_compact(scores), F.lit(0.0), lambda s, x: s + F.exp(x - best))
 
 
-def _products(rows: DataFrame, columns: Sequence[str], label: Column, unit: str) -> tuple[list, np.ndarray, int]:
+def _products(
+    rows: DataFrame, columns: Sequence[str], label: Column, unit: str, max_classes: int = 1
+) -> tuple[list, np.ndarray, int]:
     """The classes, the sums of products of (1, columns) per fold and class, and the seed of the folds."""
     terms = ["1D", *(f"`{name}`" for name in columns)]
     upper = np.triu_indices(len(terms))
@@ -69,13 +71,13 @@ def _products(rows: DataFrame, columns: Sequence[str], label: Column, unit: str)
     for seed in count():
         grouped = rows.groupBy(fold_of(unit, seed).alias("fold"), label.alias("label"))
         parts = grouped.agg(sums.alias("sums"), F.array(F.min(identity), F.max(identity)).alias("units"))
-        parts = parts.take(N_FOLDS * MAX_CLASSES + 1)
+        parts = parts.take(N_FOLDS * max_classes + 1)
         # With very few units, all may land in one fold and leave its model nothing to learn from.
         if len({part.fold for part in parts}) > 1 or len({one for part in parts for one in part.units}) < 2:
             break
     classes = sorted({part.label for part in parts})
-    if len(classes) > MAX_CLASSES:
-        raise ValueError(f"More than {MAX_CLASSES} classes; the column looks like free text")
+    if len(classes) > max_classes:
+        raise ValueError(f"More than {max_classes} classes; raise max_classes unless the column is free text")
     products = np.zeros((N_FOLDS, len(classes), len(terms), len(terms)))
     for part in parts:
         square = products[part.fold, classes.index(part.label)]
@@ -103,9 +105,17 @@ def fit_regression(rows: DataFrame, features: Sequence[str], target: str, unit:
 
 
 def fit_classifier(
-    rows: DataFrame, features: Sequence[str], target: str, unit: str, balanced: bool = False
+    rows: DataFrame,
+    features: Sequence[str],
+    target: str,
+    unit: str,
+    balanced: bool = False,
+    max_classes: int = MAX_CLASSES,
 ) -> LinearModel:
-    """Linear discriminant analysis on the rows whose target is not null; `balanced` ignores class sizes."""
+    """Linear discriminant analysis on the rows whose target is not null; `balanced` ignores class sizes.
+
+    The model holds weights for every class, so the fit fails beyond `max_classes`.
+    """
 
     def solve(by_class: np.ndarray) -> list:
         sizes = by_class[:, 0, 0]
@@ -119,5 +129,5 @@ def fit_classifier(
             weights.append([float(prior - slopes @ mean / 2), *slopes.tolist()] if size else None)
         return weights
 
-    classes, products, seed = _products(rows.where(F.isnotnull(target)), features, F.col(target), unit)
+    classes, products, seed = _products(rows.where(F.isnotnull(target)), features, F.col(target), unit, max_classes)
     return LinearModel(list(features), classes, _per_fold(products, solve), seed)

@@ -1,5 +1,7 @@
 """Perceived quality from noise and reverberation, for rows that the quality model never saw."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,19 +10,22 @@ from vocalog.models.linear import LinearModel, fit_regression
 from vocalog.operators.cleaning import is_complete
 
 LOWEST_PESQ, HIGHEST_PESQ = 1.0, 4.6
-_SNR_RANGE, _C50_RANGE = (-10.0, 90.0), (0.0, 60.0)
+# In decibels, the spans beyond which more or less noise and reverberation no longer change perceived quality.
+INPUT_RANGES = {"snr": (-10.0, 90.0), "c50": (0.0, 60.0)}
 _DEGREE = 3
 
+Ranges = Mapping[str, tuple[float, float]]
+
 
 def _clamp(value: Column, low: float, high: float) -> Column:
     return F.least(F.greatest(value, F.lit(low)), F.lit(high))
 
 
-def _terms() -> dict[str, Column]:
+def _terms(ranges: Ranges) -> dict[str, Column]:
     """The monomials of both inputs, each clamped and scaled to -1..1 so that outliers cannot dominate."""
     snr, c50 = (
         (_clamp(F.col(name), low, high) - (low + high) / 2) / ((high - low) / 2)
-        for name, (low, high) in (("snr", _SNR_RANGE), ("c50", _C50_RANGE))
+        for name, (low, high) in (("snr", ranges["snr"]), ("c50", ranges["c50"]))
     )
     powers = [(i, j) for i in range(_DEGREE + 1) for j in range(_DEGREE + 1 - i) if i + j]
     return {f"_term_{i}_{j}": snr**i * c50**j for i, j in powers}
@@ -31,15 +36,17 @@ def predictable(rows: DataFrame) -> DataFrame:
     return rows.where(is_complete(rows, ["snr", "c50"])).withColumn("pesq", present("pesq"))
 
 
-def fit_pesq(rows: DataFrame) -> LinearModel:
-    """A polynomial fit. Rows of a shard resemble each other, so whole shards are held out."""
-    terms = _terms()
+def fit_pesq(rows: DataFrame, ranges: Ranges = INPUT_RANGES) -> LinearModel:
+    """A polynomial in the inputs, clamped to their `ranges`. Rows of a shard are alike, so shards are held out."""
+    terms = _terms(ranges)
     return fit_regression(predictable(rows).withColumns(terms), list(terms), "pesq", "shard")
 
 
-def predict_pesq(rows: DataFrame, model: LinearModel, held_out: bool = False) -> DataFrame:
+def predict_pesq(
+    rows: DataFrame, model: LinearModel, held_out: bool = False, ranges: Ranges = INPUT_RANGES
+) -> DataFrame:
     """Add `predicted_pesq` to the rows that have both inputs; the middle of the scale if untrained."""
-    terms = _terms()
+    terms = _terms(ranges)
     estimate = F.coalesce(model.scores("shard" if held_out else None)[0], F.lit((LOWEST_PESQ + HIGHEST_PESQ) / 2))
     scored = predictable(rows).withColumns(terms)
     return scored.withColumn("predicted_pesq", _clamp(estimate, LOWEST_PESQ, HIGHEST_PESQ)).drop(*terms)

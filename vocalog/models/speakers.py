@@ -1,5 +1,7 @@
 """Gender, accent and voice type of speakers, learned from their pitch and pace."""
 
+import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.clustering import KMeans
@@ -11,17 +13,20 @@ from vocalog import vocabulary
 from vocalog.functions.literals import constant
 from vocalog.functions.numbers import deviation, present
 from vocalog.measures import GENDERS
-from vocalog.models.linear import LinearModel, fit_classifier, probability
+from vocalog.models.linear import MAX_CLASSES, LinearModel, fit_classifier, probability
 from vocalog.operators.speakers import first_given
 
-# Lowest plausible, typical and highest plausible value of each voice measure. Values outside the range
-# are measuring errors and are ignored; a speaker without any value counts as typical.
+Ranges = Mapping[str, tuple[float, float]]
+
+# The typical value of each voice measure, which stands in for a speaker without any.
 VOICE_MEASURES = {
-    "utterance_pitch_mean": (30.0, 160.0, 1000.0),
-    "utterance_pitch_std": (1.0, 35.0, 400.0),
-    "speaking_rate": (2.0, 13.0, 40.0),
-    "speech_duration": (0.2, 5.0, 60.0),
+    "utterance_pitch_mean": 160.0,
+    "utterance_pitch_std": 35.0,
+    "speaking_rate": 13.0,
+    "speech_duration": 5.0,
 }
+# What no voice can leave, so that values outside are measuring errors.
+PLAUSIBLE = {"utterance_pitch_mean": (30.0, 1000.0), "utterance_pitch_std": (1.0, 400.0), "speaking_rate": (2.0, 40.0)}
 VOICE_MEANS = {
     "mean_pitch": "utterance_pitch_mean",
     "mean_pitch_std": "utterance_pitch_std",
@@ -29,11 +34,14 @@ VOICE_MEANS = {
 }
 
 
-def voice_features(rows: DataFrame) -> DataFrame:
-    """Per speaker: the mean logarithm of each voice measure, `known_gender`, `known_accent`, `has_pitch`."""
+def voice_features(rows: DataFrame, plausible: Ranges = PLAUSIBLE) -> DataFrame:
+    """Per speaker: the mean logarithm of each voice measure, `known_gender`, `known_accent`, `has_pitch`.
+
+    Values outside a measure's `plausible` range are ignored. A measure without a range keeps all positive values.
+    """
     sums, means = [], []
-    for name, (lowest, typical, highest) in VOICE_MEASURES.items():
-        logarithm = F.log(F.when(F.col(name).between(lowest, highest), F.col(name)))
+    for name, typical in VOICE_MEASURES.items():
+        logarithm = F.log(F.when(F.col(name).between(*plausible.get(name, (0.0, math.inf))), F.col(name)))
         sums += [F.sum(logarithm).alias(f"sum_{name}"), F.count(logarithm).alias(f"n_{name}")]
         mean = F.try_divide(F.sum(f"sum_{name}"), F.sum(f"n_{name}"))
         means.append(F.coalesce(mean, F.log(F.lit(typical))).alias(name))
@@ -51,8 +59,8 @@ def voice_features(rows: DataFrame) -> DataFrame:
     )
 
 
-def fit_speaker_classifier(features: DataFrame, target: str) -> LinearModel:
-    return fit_classifier(features, list(VOICE_MEASURES), target, "speaker_id")
+def fit_speaker_classifier(features: DataFrame, target: str, max_classes: int = MAX_CLASSES) -> LinearModel:
+    return fit_classifier(features, list(VOICE_MEASURES), target, "speaker_id", max_classes=max_classes)
 
 
 def predict_gender(features: DataFrame, model: LinearModel, held_out: bool = False) -> DataFrame:
