@@ -19,9 +19,9 @@ PORTABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICRO
 def start_session(name: str = "vocalog") -> SparkSession:
     """Join or start a session. Master, memory and partition counts are left to spark-submit."""
     spark = SparkSession.builder.appName(name).config("spark.ui.enabled", "false").getOrCreate()
-    # Spark's default of 4096 rows per batch would hold gigabytes of audio in every task.
-    batch_rows = "spark.sql.parquet.columnarReaderBatchSize"
-    spark.conf.set(batch_rows, spark.conf.get(batch_rows, "256"))
+    # Spark's defaults of thousands of rows per batch would hold gigabytes of audio in every task.
+    for batch_rows in ("spark.sql.parquet.columnarReaderBatchSize", "spark.sql.execution.arrow.maxRecordsPerBatch"):
+        spark.conf.set(batch_rows, spark.conf.get(batch_rows, "256"))
     return spark
 
 
