@@ -9,6 +9,7 @@ the operators in `vocalog.llm` describe, further columns pass through to the las
 import argparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from vocalog.llm.encoding import encode
 from vocalog.llm.exact_dedup import drop_exact_duplicates
@@ -42,8 +43,9 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row of `doc_id`, `n_tokens` and `ids` for every row of the mix."""
-    return encode(docs, read_model(TOKENIZER))
+    """For every row of the mix: `doc_id`, `n_tokens`, `ids`, and a digest of the text that the ids decode to."""
+    encoded = encode(docs, read_model(TOKENIZER), with_decoded=True)
+    return encoded.withColumn("decoded_sha256", F.sha2("decoded", 256)).drop("decoded")
 
 
 STAGES = [
