@@ -109,6 +109,8 @@ def test_a_clip_with_very_many_segments_is_never_gathered(spark):
     with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         assert tuples(frames.coverage(durations, segments)) == [(1, 20_000, 10_000, 5000, 10.25, 5)]
     (speech,) = frames.speech_per_clip(segments, lambda seconds: F.floor(seconds * 10), max_frames=13).collect()
+    track = frame(spark, "clip_id long, snr array<float>, c50 array<float>", [(1, [1.0] * 29 + [9.0] * 31, None)])
+    assert tuples(frames.clip_measures(track, segments)) == [(1, 38 / 30, None, 10_000)]
     assert speech.speech_duration == 10_000
     assert [tuple(one) for one in speech.stretches] == [(0, 5), (10, 13)]
 

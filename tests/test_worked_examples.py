@@ -172,8 +172,8 @@ def test_prompt_counts(spark, given):
 
 def test_outliers_depend_on_each_measures_tolerance(spark, given):
     """One value among 14 equal ones lies the root of 14, or 3.74, deviations out: beyond 3.5 and within 4."""
-    values = [0] * 14 + [15, 900]
-    utterances = {"snr": values, "c50": values, "speaking_rate": [7] + [None] * 15, "split": ["pretrain"] * 15 + ["dev"]}
+    values, splits = [0] * 14 + [15, 900], ["pretrain"] * 15 + ["dev"]
+    utterances = {"snr": values, "c50": values, "speaking_rate": [7] + [None] * 15, "split": splits}
     expected = [(0, "speaking_rate", 7, None), (14, "snr", 15, math.sqrt(14))]
     assert_rows(tagging.sigma_outliers(spark, given(utterances=utterances)), expected)
 

@@ -115,16 +115,37 @@ def clip_measures(tracks: DataFrame, segments: DataFrame | None, with_quality: b
         )
     frames = {name: f"{name}_frames" for name in noise}
     scored = distinct_tracks(tracks, [*pitch, *noise, *scores]).withColumnsRenamed(frames)
-    if speech:
-        (longest,) = tracks.agg(F.max(F.array_size(F.coalesce(*noise)))).first() if noise else (0,)
-        scored = scored.join(speech_per_clip(segments, contours.noise_frame_at, longest or 0), "clip_id", "full")
-        scored = scored.withColumns({one: stretches.cut_out(F.col(one), F.col("stretches")) for one in frames.values()})
+    if speech and noise:
+        scored = _cut_to_speech(scored, segments, list(frames.values()))
     means = [
         contours.array_mean(contours.scored_frames(F.col(frames[name]), F.col(frames[partner]))).alias(name)
         for name, partner in permutations(noise, 2)
     ]
     renamed = [F.col(name).alias(new_name) for name, new_name in scores.items()]
-    return scored.select("clip_id", *pitch, *means, *speech, *renamed)
+    figures = scored.select("clip_id", *pitch, *means, *renamed)
+    if speech:
+        seconds = F.sum(F.col("seg_end") - F.col("seg_start")).alias("speech_duration")
+        figures = figures.join(_distinct_segments(segments).groupBy("clip_id").agg(seconds), "clip_id", "full")
+    return figures.select("clip_id", *pitch, *noise, *speech, *scores.values())
+
+
+def _cut_to_speech(scored: DataFrame, segments: DataFrame, tracks: Sequence[str]) -> DataFrame:
+    """Keep the frames of the `tracks` columns that some segment covers.
+
+    Segments that start in the same frame are combined first, and those beyond the clip's own track are left out.
+    So a clip's list of them is never longer than its track, however many it has.
+    """
+    start, end = (contours.noise_frame_at(F.col(name)) for name in ("seg_start", "seg_end"))
+    spans = segments.groupBy("clip_id", start.alias("start")).agg(F.max(end).alias("end"))
+    n_frames = F.greatest(*map(F.array_size, tracks))
+    starts, ends = (
+        F.sort_array(F.collect_list(F.when(F.col("start") < n_frames, F.least(name, n_frames).cast("int")))).alias(name)
+        for name in ("start", "end")
+    )
+    own = [F.first(name).alias(name) for name in scored.columns if name != "clip_id"]
+    gathered = scored.join(spans, "clip_id", "left").groupBy("clip_id").agg(*own, starts, ends)
+    merged = gathered.withColumn("stretches", stretches.merge(F.col("start"), F.col("end")))
+    return merged.withColumns({name: stretches.cut_out(F.col(name), F.col("stretches")) for name in tracks})
 
 
 def mix_stems(stems: DataFrame) -> DataFrame:
