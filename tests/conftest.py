@@ -12,6 +12,11 @@ from vocalog.operators.joins import BROADCAST_BYTES_SETTING, ROWS_PER_SALT_SETTI
 # Functions that tests hand to executors travel with their tasks, like those of the library.
 cloudpickle.register_pickle_by_value(tests)
 
+# The tests run thousands of tiny jobs, whose time goes into compiling code and creating files.
+QUICK_JVM = (
+    "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC -Djdk.lang.Process.launchMechanism=vfork"
+)
+
 
 @pytest.fixture(scope="session")
 def spark():
@@ -19,6 +24,7 @@ def spark():
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
+        .config("spark.driver.extraJavaOptions", QUICK_JVM)
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
