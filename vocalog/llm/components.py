@@ -2,39 +2,41 @@
 
 import math
 from collections.abc import Iterable, Iterator
-from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from vocalog.llm.hashing import scramble
 from vocalog.session import stage
 
 LINKS_PER_TASK = 500_000
 
 
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
-    """For each `node` of the links `a`-`b` (longs, not null) its `component`, which is named after some member.
+    """For each `node` of the links `a`-`b` (longs, not null) its `component`, the lowest node connected to it.
 
     Each task unites the nodes of about `links_per_task` links. They are dealt by ranges of both ends, so the links of
     a hub span many tasks. A node that got different roots in different tasks links these roots in the next, smaller
-    graph. Roots are picked in a new random order each time, which shrinks long chains by a constant factor too.
+    graph. `links` is read more than once, so it should be a stored table.
     """
-    a, b = F.col("a"), F.col("b")
-    links = stage(links.where(a != b).distinct())
-    levels = []
+    a, b, root = F.col("a"), F.col("b"), F.col("root")
+    # A node has at most one root from each task.
+    by_root = Window.partitionBy("node").orderBy(root)
+    links, levels = links.where(a != b), []
     while n_links := links.count():
         both_ways = links.select(F.inline(F.array(F.struct(a, b), F.struct(b.alias("a"), a.alias("b")))))
         dealt = both_ways.repartitionByRange(math.ceil(n_links / links_per_task), a, b)
-        roots = stage(dealt.mapInArrow(partial(_local_roots, seed=len(levels)), "node long, root long"))
-        levels.append(stage(roots.groupBy("node").agg(F.min("root").alias("component"))))
-        disputed = roots.join(levels[-1], "node").select(F.col("root").alias("a"), F.col("component").alias("b"))
-        links = stage(disputed.where(a != b).distinct())
+        roots = stage(
+            dealt.mapInArrow(_local_roots, "node long, root long")
+            .withColumns({"component": F.first(root).over(by_root), "before": F.lag(root).over(by_root)})
+            .where(~root.eqNullSafe(F.col("before")))
+        )
+        levels.append(roots.where(root == F.col("component")).select("node", "component"))
+        links = roots.select(root.alias("a"), F.col("component").alias("b")).where(a != b).distinct()
     components = levels.pop() if levels else links.toDF("node", "component")
     for level in reversed(levels):
-        components = stage(merge_components(level, components))
+        components = merge_components(level, components)
     return components
 
 
@@ -45,13 +47,9 @@ def merge_components(rows: DataFrame, mergers: DataFrame) -> DataFrame:
     return merged.withColumn("component", F.coalesce("merged", "component")).select(rows.columns)
 
 
-def _local_roots(batches: Iterable[pa.RecordBatch], seed: int) -> Iterator[pa.RecordBatch]:
-    ends = [np.stack([batch["a"], batch["b"]], axis=1) for batch in batches]
-    if ends:
-        ends = np.concatenate(ends)
-        order = scramble(scramble(ends.view(np.uint64)) + seed)
-        _, first, numbered = np.unique(order, return_index=True, return_inverse=True)
-        nodes = ends.ravel()[first]
+def _local_roots(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if ends := [np.stack([batch["a"], batch["b"]], axis=1) for batch in batches]:
+        nodes, numbered = np.unique(np.concatenate(ends), return_inverse=True)
         yield pa.record_batch({"node": nodes, "root": nodes[_union_find(numbered.reshape(-1, 2), len(nodes))]})
 
 

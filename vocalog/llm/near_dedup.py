@@ -63,11 +63,12 @@ def near_duplicates(docs: DataFrame, search: NearDuplicateSearch = NearDuplicate
         .agg(F.min(F.struct("row_key", "n_bytes", "bands")).alias("first"))
         .select(F.monotonically_increasing_id().alias("node"), "fingerprint", "first.*")
     )
-    own = nodes.select("fingerprint", "row_key", F.col("node").alias("component"))
-    labelled = stage(merge_components(own, _components(nodes, texts, search)))
-    keepers = stage(labelled.groupBy("component").agg(F.min("row_key").alias("keeper")))
+    linked = _components(nodes, texts, search)
+    firsts = stage(linked.groupBy("component").agg(F.min("row_key").alias("first")))
+    keepers = nodes.join(linked.join(firsts, "component").select("node", "first"), "node", "left")
+    keepers = keepers.select("fingerprint", F.coalesce("first", "row_key").alias("keeper"))
     keeper = F.coalesce("keeper", "row_key")
-    return sketches.join(labelled.join(keepers, "component").drop("row_key"), "fingerprint", "left").select(
+    return sketches.join(keepers, "fingerprint", "left").select(
         "row_key.doc_id",
         "n_shingles",
         keeper["doc_id"].alias("component_id"),
@@ -92,20 +93,20 @@ def _sketch(texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
 
 
 def _components(nodes: DataFrame, texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
-    """The `component` of each `node` that shares a bucket. Only the texts of these nodes travel to tiles."""
+    """Each `node` that shares a bucket, with `row_key` and `component`. Only the texts of these travel to tiles."""
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
     members = stage(entries.join(stage(buckets.where(F.col("size") > 1).drop("size")), "bucket"))
     stars = members.select(F.col("node").alias("a"), F.col("anchor").alias("b"))
     neighbourhoods = connected_components(stars, search.links_per_task).withColumnRenamed("component", "neighbourhood")
-    candidates = stage(nodes.join(neighbourhoods, "node"))
-    contents = stage(candidates.join(texts, "row_key").select("node", "bands", "text").dropDuplicates(["node"]))
-    placed = _in_blocks(candidates.select("node", "n_bytes", "neighbourhood"), "neighbourhood", "node", search)
+    candidates = stage(nodes.join(neighbourhoods, "node").join(texts, "row_key").dropDuplicates(["node"]))
+    contents = candidates.select("node", "bands", "text")
+    placed = _in_blocks(candidates.drop("fingerprint", "bands", "text"), "neighbourhood", "node", search)
 
     def connect(visits: DataFrame) -> DataFrame:
         tiles = visits.distinct().join(contents, "node").groupBy("tile")
         links = tiles.applyInArrow(lambda tile: _spanning_links(tile, search), "a long, b long")
-        return connected_components(links, search.links_per_task)
+        return connected_components(stage(links), search.links_per_task)
 
     visitor = F.explode(F.array("node", "anchor")).alias("node")
     visits = members.join(placed, "node").select(visitor, F.col("block").alias("tile"))
@@ -140,13 +141,13 @@ def _visits_between_components(members: DataFrame, search: NearDuplicateSearch)
     A large component is a side with blocks of its own, which never meet each other. Small components share the blocks
     of a mixed side, so a few strays beside a huge group cost that group one more visit per block of strays.
     """
-    nodes = stage(members.drop("bucket").distinct())
+    nodes = members.drop("bucket").distinct()
     by_component = _in_blocks(nodes, "component", "node", search)
     large = by_component.where("is_cut").withColumn("side", F.col("component"))
     small = by_component.where(~F.col("is_cut")).select(nodes.columns)
     mixed = _in_blocks(small, "neighbourhood", "component", search).withColumn("side", F.lit(_MIXED))
     seated = stage(members.select("bucket", "node").join(large.unionByName(mixed), "node"))
-    hosts = stage(seated.select("bucket", F.col("side").alias("host_side"), F.col("block").alias("host")).distinct())
+    hosts = seated.select("bucket", F.col("side").alias("host_side"), F.col("block").alias("host")).distinct()
     invitations = (
         hosts.select("bucket", F.col("host_side").alias("side"))
         .distinct()
@@ -158,7 +159,7 @@ def _visits_between_components(members: DataFrame, search: NearDuplicateSearch)
 
 
 def _spanning_links(tile: pa.Table, search: NearDuplicateSearch) -> pa.Table:
-    """Confirmed links between the components of a tile: enough to connect all that can be, and no more."""
+    """Unite the components of a tile by confirmed links, and tie each to the lowest one that it has joined."""
     sets = [shingle_set(text, search.shingle_words) for text in tile["text"].to_pylist()]
     sizes = np.array([len(shingles) for shingles in sets])
     bands = tile["bands"].combine_chunks().flatten().to_numpy().reshape(len(sets), -1)
@@ -168,7 +169,6 @@ def _spanning_links(tile: pa.Table, search: NearDuplicateSearch) -> pa.Table:
     common = [own[counts[own] > 1] for own in np.split(numbers, sizes.cumsum()[:-1])]
     n_common = np.array([len(own) for own in common])
     marked = np.zeros(len(counts), bool)
-    links = []
     for node in range(len(sets) - 1):
         others = node + 1 + np.flatnonzero(component[node + 1 :] != component[node])
         others = others[search.is_link(np.minimum(n_common[others], n_common[node]), sizes[others] + sizes[node])]
@@ -179,7 +179,7 @@ def _spanning_links(tile: pa.Table, search: NearDuplicateSearch) -> pa.Table:
         hits = marked[np.concatenate([common[other] for other in others])]
         marked[common[node]] = False
         shared = np.add.reduceat(hits, n_common[others].cumsum() - n_common[others], dtype=np.int64)
-        joined = np.unique(component[others[search.is_link(shared, sizes[others] + sizes[node])]])
-        links += [(component[node], other) for other in joined]
-        component[np.isin(component, joined)] = component[node]
-    return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), names=["a", "b"])
+        joined = component[np.append(others[search.is_link(shared, sizes[others] + sizes[node])], node)]
+        component[np.isin(component, joined)] = joined.min()
+    links = np.unique([tile["component"].to_numpy(), component], axis=1)
+    return pa.table(list(links[:, links[0] != links[1]]), names=["a", "b"])
