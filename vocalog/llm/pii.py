@@ -6,7 +6,6 @@ from itertools import batched
 
 import numpy as np
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from vocalog.llm import semi_markov
 from vocalog.llm.batches import map_texts

@@ -15,14 +15,15 @@ WITH RECURSIVE worded AS (
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS words
     FROM documents
-), shingled AS (
-    SELECT doc_id, list_distinct(
-        [array_to_string(words[k:k + 4], ' ') FOR k IN generate_series(1, greatest(len(words) - 4, sign(len(words))))]
-    ) AS shingles
-    FROM worded
-), members AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM shingled
-), links AS (
+), runs AS (
+    SELECT doc_id, k, n_words, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY k ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    ) AS shingle
+    FROM (SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS k FROM worded)
+), members AS MATERIALIZED (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size
+    FROM (SELECT DISTINCT doc_id, shingle FROM runs WHERE k <= greatest(n_words - 4, 1))
+), links AS MATERIALIZED (
     SELECT a.doc_id AS a, b.doc_id AS b
     FROM members a JOIN members b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size
@@ -32,6 +33,7 @@ WITH RECURSIVE worded AS (
     UNION
     SELECT links.b, origin FROM reached JOIN links ON links.a = reached.doc_id
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id, doc_id = component_id AS kept
-FROM shingled JOIN (SELECT doc_id, min(origin) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
+SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, doc_id = component_id AS kept
+FROM (SELECT doc_id, min(origin) AS component_id FROM reached GROUP BY doc_id)
+LEFT JOIN (SELECT DISTINCT doc_id, size FROM members) USING (doc_id)
 """
