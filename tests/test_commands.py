@@ -160,6 +160,9 @@ def test_manifests_with_named_columns_are_tagged_as_far_as_models_go(spark, comm
     put("tracks.parquet", {"audio_path": ["junk.wav"], "snr": [[10.0, 0.0, 30.0]], "c50": [[1.0, 0.0, 1.0]]})
     command(f"{line} --text-column words --tracks ~/tracks.parquet")
     assert tuples(read("out/tagged").dropna(subset="noise"), "line_no", "snr") == [(3, 20)]
+    put("segments.parquet", {"audio_path": ["junk.wav"], "seg_no": [0], "seg_start": [0.02], "seg_end": [0.52]})
+    command(f"{line} --text-column words --tracks ~/tracks.parquet --segments ~/segments.parquet")
+    assert tuples(read("out/tagged").dropna(subset="noise"), "snr", "phoneme_rate") == [(30, 2)]
     with pytest.raises(ValueError, match="needs the columns"):
         command(line)
 

@@ -5,6 +5,8 @@ from pathlib import Path
 from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from vocalog.operators.columns import Source, union_sources
 from vocalog.operators.generation import Generation
 from vocalog.operators.prompts import PromptSettings
 from vocalog.operators.side_files import in_folder
-from vocalog.plans import annotate, clean, combine, describe, export, ingest, recipes, tag
+from vocalog.plans import annotate, clean, combine, describe, export, ingest, recipes, stages, tag
 from vocalog.plans.strict import DataError
 from vocalog.queries import combining_sql
 from vocalog.sources.datasets import read_dataset
@@ -332,8 +334,8 @@ def test_the_whole_chain_redoes_just_the_stages_that_failed_or_whose_inputs_chan
         return recipes.describe_voice(clips, measuring, scheme, prompts, output, **options)
 
     def n_runs():
-        stages = "exported", "annotated", "cleaned", "tagged", "described"
-        return [len(complete_runs(spark, f"{output}/{stage}")) for stage in stages]
+        names = "exported", "annotated", "cleaned", "tagged", "described"
+        return [len(complete_runs(spark, f"{output}/{name}")) for name in names]
 
     some = table("clips").where("clip_id < 9")
     with pytest.raises(PySparkException, match="generator failed"):
@@ -348,3 +350,22 @@ def test_the_whole_chain_redoes_just_the_stages_that_failed_or_whose_inputs_chan
     dropped = latest_run(spark, f"{output}/cleaned").report("dropped_rows")
     assert "file_name" in dropped.columns
     assert len(set(tuples(described, "clip_id"))) == described.count() == table("clips").count() - dropped.count()
+
+
+def test_a_stage_is_redone_when_only_the_audio_has_changed(spark, tmp_path, output):
+    def copy(rows, folder):
+        with new_run(spark, folder) as run:
+            run.write(rows)
+
+    for content in (b"old", b"newer"):
+        pq.write_table(pa.table({"clip_id": [1], "audio": [content]}), tmp_path / "a [1]%.parquet")
+        clips = read_dataset(spark, str(tmp_path), "utt_id")
+        assert stages.run_stages(clips, [stages.Stage("copied", copy)], output).first().audio == content
+
+
+def test_audio_is_not_merged_back_onto_rows_of_another_sample(spark, table, output, monkeypatch):
+    described = table("clips").drop("audio").withColumn("sample_id", F.lit("changed"))
+    monkeypatch.setattr(recipes, "run_stages", lambda clips, chain, folder: chain[-1].run(described, folder))
+    measuring = recipes.Measuring(table("lexicon"), tracks=table("clip_tracks"))
+    with pytest.raises(DataError, match="id_differs"):
+        recipes.describe_corpora(table("clips"), None, measuring, Scheme(), PromptSettings(), output)

@@ -36,8 +36,7 @@ def annotate(
     if segments is None:
         if store is None:
             raise ValueError("Annotating without voice segments needs the store of the recordings")
-        lengths = inspect_audio(named.select("clip_id", "audio"), store)
-        parts.append(lengths.select("clip_id", F.col("status").alias("audio_status"), "duration"))
+        parts.append(audio_lengths(named, store))
     bare = named.drop("audio", *(name for part in parts for name in part.columns if name != "clip_id"))
     rows = with_phonemes(bare, lexicon, "clip_id").drop("n_words", "n_unknown")
     for part in parts:
@@ -46,3 +45,8 @@ def annotate(
         return rows.withColumn("speaking_rate", rate_over_audio("phonemes", "duration"))
     timed = rows.withColumn("speech_duration", F.coalesce("speech_duration", F.lit(0.0)))
     return timed.withColumn("speaking_rate", rate_over_speech("phonemes", "speech_duration"))
+
+
+def audio_lengths(clips: DataFrame, store: Store) -> DataFrame:
+    inspected = inspect_audio(clips.select("clip_id", "audio"), store)
+    return inspected.select("clip_id", F.col("status").alias("audio_status"), "duration")

@@ -1,18 +1,20 @@
 """Joining onto rows that are too heavy to move, such as recordings: the lookup comes to where they are read."""
 
 from collections.abc import Iterator, Sequence
+from contextlib import suppress
 from functools import lru_cache
 
 import pyarrow as pa
 import pyarrow.compute as pc
 import pyarrow.parquet as pq
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from vocalog.operators.joins import Measured, lookup_join, measured, salted_join
 from vocalog.session import PORTABLE_TIMESTAMPS, defaults, work_folder
-from vocalog.sources.filesystem import open_in_task, parquet_origin, qualified
+from vocalog.sources.filesystem import open_in_task, qualified
 
 _BLOCK_ROWS = 2**16
 
@@ -42,8 +44,10 @@ def join_in_place(
 
 
 def _block_of(rows: DataFrame) -> Column | None:
-    if (origin := parquet_origin(rows)) is not None:
-        return F.xxhash64(origin["file_path"], F.floor(origin["row_index"] / _BLOCK_ROWS))
+    with suppress(AnalysisException):
+        origin = rows.metadataColumn("_metadata")
+        if "row_index" in rows.select(origin).schema[0].dataType.names:
+            return F.xxhash64(origin["file_path"], F.floor(origin["row_index"] / _BLOCK_ROWS))
     if {"shard", "row_no"} <= set(rows.columns):
         return F.xxhash64("shard", F.floor(F.col("row_no") / _BLOCK_ROWS))
     return None

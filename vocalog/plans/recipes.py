@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from vocalog.measures import Scheme
 from vocalog.operators import merging, side_files
 from vocalog.operators.acoustics import Models
+from vocalog.operators.annotation import audio_lengths
 from vocalog.operators.audio import Store
 from vocalog.operators.captions import Rules
 from vocalog.operators.columns import require_columns
@@ -101,8 +102,8 @@ def describe_corpora(
     def merge_audio(described: DataFrame, folder: str) -> None:
         violations = merging.merge_violations(clips, described, "clip_id", id_column)
         fail_on_any(violations.where(F.col("problem") != "no_metadata"), "Clips and descriptions disagree")
-        audio = clips.select("clip_id", id_column, "audio", *{"speaker_id"}.intersection(clips.columns))
-        drop = ["utt_id", "speaker_id"]
+        own = [name for name in ("shard", "row_no", "speaker_id") if name in clips.columns]
+        audio, drop = clips.select("clip_id", id_column, "audio", *own), ["utt_id", "speaker_id", *own]
         merged = merging.merge_metadata(audio, described, "clip_id", id_column, drop).drop(f"metadata_{id_column}")
         with new_run(clips.sparkSession, folder) as run:
             run.write(merged, by=["corpus", "split"])
@@ -175,6 +176,8 @@ def tag_manifests(records: DataFrame, measuring: Measuring, scheme: Scheme, outp
             run.write_report("rejected_lines", records.where("rejected").select("manifest", "line_no", "line"))
 
     def tag_what_is_there(rows: DataFrame, folder: str) -> None:
+        if measuring.segments is not None:
+            rows = rows.join(audio_lengths(clips, measuring.store), "clip_id")
         measured = scheme.only(*(measure for measure in scheme.measures if measure.column in rows.columns))
         reports = {
             name: rows.where(F.col("audio_status") == status).select("manifest", "line_no", "audio_path")

@@ -3,12 +3,13 @@
 import hashlib
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType
 
-from vocalog.sources.filesystem import create_marker, parquet_origin
+from vocalog.sources.filesystem import create_marker, literal_pattern
 from vocalog.sources.outputs import latest_run
 
 
@@ -41,13 +42,18 @@ def run_stages(rows: DataFrame, stages: Sequence[Stage], output: str) -> DataFra
 
 
 def _fingerprint(value: object) -> object:
-    """Settings stand for themselves and tables are hashed; audio and frames by the size and age of their files."""
+    """Settings stand for themselves and tables are hashed; stored audio and frames by the size and age of the files."""
     if not isinstance(value, DataFrame):
         return getattr(value, "identity", value)
     plain = [f for f in value.schema if isinstance(f.dataType, AtomicType) and not isinstance(f.dataType, BinaryType)]
-    parts = [F.col(f"`{field.name}`") for field in plain]
-    if heavy := [F.col(f"`{field.name}`") for field in value.schema if field not in plain]:
-        file = parquet_origin(value)
-        parts += [F.to_json(F.struct(*heavy))] if file is None else [file["file_size"], file["file_modification_time"]]
-    hashes = value.select(F.xxhash64(*parts).cast("decimal(20)").alias("hash"))
-    return value.dtypes, hashes.agg(F.sum("hash")).first()[0]
+    files = value.inputFiles() if len(plain) < len(value.columns) else []
+    if not files:
+        return value.dtypes, _hash_of(value)
+    listed = value.sparkSession.read.format("binaryFile").load([literal_pattern(unquote(file)) for file in files])
+    light = value.select(*(f"`{field.name}`" for field in plain))
+    return value.dtypes, _hash_of(light), _hash_of(listed.select("length", "modificationTime"))
+
+
+def _hash_of(rows: DataFrame) -> object:
+    columns = (F.to_json(f"`{name}`") if "map<" in kind else F.col(f"`{name}`") for name, kind in rows.dtypes)
+    return rows.select(F.xxhash64(*columns).cast("decimal(20)").alias("hash")).agg(F.sum("hash")).first()[0]

@@ -138,17 +138,20 @@ def read_runs(runs: Sequence[Run], name: str = DATA) -> DataFrame:
 
 
 def current_epoch(spark: SparkSession, folder: str) -> int:
-    """The last subfolder of a change log that began with all rows of the one before, and so is enough to read."""
+    """The batch at which a change log last carried all its rows into a new subfolder, or 0."""
     marks = filesystem.names_matching(spark, folder, f"{EPOCH_MARK}*")
     return max((int(mark.removeprefix(EPOCH_MARK)) for mark in marks), default=0)
 
 
+def epoch_folder(folder: str, epoch: int) -> str:
+    return f"{folder}/epoch-{epoch}" if epoch else folder
+
+
 def read_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The current row of each key, from a folder to which a stream appends changed rows with their `batch_id`."""
     layout = filesystem.read_json(spark, f"{folder}/{CHANGES_LAYOUT_FILE}")
-    epoch = f"{folder}/epoch-{current_epoch(spark, folder)}"
     reader = spark.read.schema(StructType.fromJson(layout["schema"]).add("batch_id", "long"))
-    changes = reader.parquet(filesystem.literal_pattern(epoch if filesystem.exists(spark, epoch) else folder))
+    changes = reader.parquet(filesystem.literal_pattern(epoch_folder(folder, current_epoch(spark, folder))))
     latest = F.max_by(F.struct(*changes.drop("batch_id").columns), "batch_id").alias("row")
     return changes.groupBy(*layout["key"]).agg(latest).select("row.*")
 

@@ -58,7 +58,7 @@ def track_speaker_pitch(rows: DataFrame, scheme: Scheme, output: str, every: str
     pitch = present("utterance_pitch_mean")
     figures = (
         rows.where(F.isnotnull("speaker_id"))
-        .withColumn("_order", F.struct(*order))
+        .withColumn("_order", F.struct(*order) if len(order) > 1 else F.col("utt_id"))
         .groupBy("speaker_id")
         .agg(
             first_given(F.col("gender"), "_order").alias("gender"),

@@ -13,7 +13,14 @@ from vocalog.operators.columns import rename
 from vocalog.session import PORTABLE_TIMESTAMPS, defaults, is_local
 from vocalog.sources import filesystem
 from vocalog.sources.datasets import corpus_name, with_origin
-from vocalog.sources.outputs import CHANGES_LAYOUT_FILE, EPOCH_MARK, as_written, current_epoch, read_changes
+from vocalog.sources.outputs import (
+    CHANGES_LAYOUT_FILE,
+    EPOCH_MARK,
+    as_written,
+    current_epoch,
+    epoch_folder,
+    read_changes,
+)
 
 _POLL_SECONDS = 1
 
@@ -104,7 +111,7 @@ class KeyedTable:
 
         def write(rows: DataFrame, batch_id: int, epoch: int) -> None:
             stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-            stamped.write.parquet(f"{data}/epoch-{epoch}", mode="append")
+            stamped.write.parquet(epoch_folder(data, epoch), mode="append")
 
         def append(changes: DataFrame, batch_id: int) -> None:
             epoch = current_epoch(spark, data)
