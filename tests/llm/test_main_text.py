@@ -68,6 +68,9 @@ def test_odd_pages(extract):
         ),
         '<article>a<script>"</p>"</script><!-- b --><style>c</style><i hidden>d</i>e<div>f</div>g': "ae\nf\ng",
         "</p></div><![odd]><article><p>1 < 2</b></p></article><p": "1 < 2",
+        f"<ARTICLE title='a>b'><svg/>a&#{'0' * 5000}66;&#{'9' * 5000};<script>c": "aB\ufffd",
+        "<article>a" + '<a b="' * 100_000: "a",
+        "<article>a" + "<!--" * 100_000: "a",
         "<article>" + "<div>" * 3000 + "deep": "deep",
         "<article>" + f"<p>{FIRST}" * 3000: "\n".join([FIRST] * 3000),
     }

@@ -4,7 +4,7 @@ import math
 import re
 from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
+from html import unescape
 
 # HTML elements by the part that they play.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
@@ -32,6 +32,19 @@ _CONTENT_WORDS = frozenset("article body content entry main post story text".spl
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
 _NOT_DISPLAYED = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
+# As in browsers, whatever is left open runs to the end of the page, so nothing is scanned twice. The standard
+# library's parser takes quadratic time on such pages and fails on some others.
+_MARKUP = re.compile(
+    r"""< (?: !-- .*? (?:-->|\Z)
+            | (?P<code>script|style) (?=[\s>]) .*? (?: </(?P=code) [^>]*+ >? | \Z)
+            | (?P<end>/?) (?P<tag>[a-z][^\s/>]*+) (?P<attributes> (?: =\s*+"[^"]*+"? | =\s*+'[^']*+'? | [^>] )*+ ) >?
+            | [!?/] [^>]*+ >? )""",
+    re.VERBOSE | re.DOTALL | re.IGNORECASE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?""")
+# Eight digits are already beyond Unicode, and thousands would be refused as a number.
+_NUMERIC_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
+
 MARKUP_FEATURES = ("landmark", "in_landmark", "off_landmark", "furniture", "in_furniture", "content_name")
 SHAPE_FEATURES = ("bias", "is_text", "length", "link_share", "page_share", "prose", "heading", "headline")
 
@@ -58,10 +71,7 @@ class Node:
 def parse(html: str) -> list[Node]:
     """The nodes of a page in order, the root first. Any text parses, however broken or deep."""
     builder = _TreeBuilder()
-    # Browsers take marked sections for comments, while the standard parser refuses unknown ones.
-    builder.feed(html.replace("<![", "<!-["))
-    builder.close()
-    builder.end_text()
+    builder.read(html)
     nodes = builder.nodes
     for node in reversed(nodes[1:]):
         parent = nodes[node.parent]
@@ -105,25 +115,37 @@ def features(nodes: list[Node]) -> list[tuple]:
     ]
 
 
-class _TreeBuilder(HTMLParser):
+class _TreeBuilder:
     def __init__(self) -> None:
-        super().__init__()
         self.nodes = [Node(0, 0, "html")]
         # For each open element: its tag, the node that its text belongs to, and whether that text is invisible.
         self._open = [("", 0, False)]
         self._n_open = Counter()
         self._parts, self._n_link_chars = [], 0
 
-    def handle_starttag(self, tag: str, attrs: list) -> None:
+    def read(self, html: str) -> None:
+        position = 0
+        for markup in _MARKUP.finditer(html):
+            self._add_text(html[position : markup.start()])
+            position = markup.end()
+            if tag := markup["tag"]:
+                if not markup["end"]:
+                    self._start(tag.lower(), markup["attributes"])
+                if markup["end"] or markup["attributes"].endswith("/"):
+                    self._end(tag.lower())
+        self._add_text(html[position:])
+        self._end_text()
+
+    def _start(self, tag: str, listed: str) -> None:
         if tag in _BLOCKS:
-            self.end_text()
+            self._end_text()
             while (block := self.nodes[self._open[-1][1]].tag) == "p" or block in _ENDS.get(tag, ()):
                 self._close(block)
         if tag in _VOID:
-            self.handle_data(" " * (tag == "br"))
+            self._add_text(" " * (tag == "br"))
             return
         _, owner, invisible = self._open[-1]
-        attributes = {name: value or "" for name, value in attrs}
+        attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(listed)}
         hidden = attributes and ("hidden" in attributes or _NOT_DISPLAYED.search(attributes.get("style", "")))
         if tag in _BLOCKS:
             self.nodes.append(self._element(tag, attributes, owner))
@@ -131,18 +153,19 @@ class _TreeBuilder(HTMLParser):
         self._open.append((tag, owner, invisible or tag in _INVISIBLE or bool(hidden)))
         self._n_open[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end(self, tag: str) -> None:
         if tag in _BLOCKS:
-            self.end_text()
+            self._end_text()
         if self._n_open[tag]:
             self._close(tag)
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1][2]:
+    def _add_text(self, data: str) -> None:
+        if data and not self._open[-1][2]:
+            data = unescape(_NUMERIC_REFERENCE.sub(r"&#\1", data))
             self._parts.append(data)
             self._n_link_chars += len(data) if self._n_open["a"] else 0
 
-    def end_text(self) -> None:
+    def _end_text(self) -> None:
         if self._parts and (text := " ".join("".join(self._parts).split())):
             owner = self._open[-1][1]
             n_link_chars = min(self._n_link_chars, len(text))
@@ -154,7 +177,7 @@ class _TreeBuilder(HTMLParser):
         closed = None
         while closed != tag:
             if self._open[-1][0] in _BLOCKS:
-                self.end_text()
+                self._end_text()
             closed = self._open.pop()[0]
             self._n_open[closed] -= 1
 
