@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vocalog.llm.documents import keyed, let, row_key, text_of, words
+from vocalog.llm.documents import join_rows, let, row_key, text_of, words
 from vocalog.operators.joins import lookup_join
 from vocalog.operators.ranking import with_position
 from vocalog.session import materialize, stage
@@ -26,7 +26,7 @@ def mix(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
     """The mix itself: each row, with all its columns, as many times as `plan_mix` says."""
     chosen = choose_copies(_sizes(docs), weights, **options).where(F.col("copies") > 0)
     copy = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return keyed(docs, "source").join(chosen, "row_key").select("row", copy).select("row.*")
+    return join_rows(docs, chosen, "inner", "source").select("row", copy).select("row.*")
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:

@@ -5,7 +5,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vocalog.llm.documents import WHITE_SPACE, keyed, let, row_key, text_of, words
+from vocalog.llm.documents import WHITE_SPACE, join_rows, let, row_key, text_of, words
 from vocalog.llm.robust import McdEstimator, chi_square_quantile
 from vocalog.operators.joins import lookup_join
 from vocalog.session import stage
@@ -59,7 +59,7 @@ def judge_quality(
 def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns. Repeated rows stay or go together."""
     rejected = stage(judge_quality(docs, **options).where(~F.col("kept")).select("row_key").distinct())
-    return keyed(docs, "lang", "source").join(rejected, "row_key", "left_anti").select("row.*")
+    return join_rows(docs, rejected, "left_anti", "lang", "source").select("row.*")
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
