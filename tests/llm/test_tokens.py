@@ -88,6 +88,14 @@ def test_a_model_of_another_type_fails_the_check(spark):
         encoding.encode(documents(spark, [(1, "ab")]), unigram).collect()
 
 
+def test_a_wrong_merge_is_caught_in_a_text_that_is_not_checked_whole():
+    codec = encoding.MergeCodec(small_model(UNIGRAM, {"▁": -1, "a": -1, "b": -1, "▁ab": -1}))
+    for agreeing in (["a", "b"], ["a"], [""]):
+        codec.encode(agreeing)
+    with pytest.raises(ValueError, match="differ from sentencepiece"):
+        codec.encode(["a", "b", "ab"])
+
+
 def unigram_counts(model, texts):
     library = library_of(model)
     ordinary = [k for k in range(len(library)) if not library.is_control(k)]

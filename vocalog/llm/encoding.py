@@ -7,6 +7,7 @@ from heapq import heapify, heappop, heappush
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +16,9 @@ from vocalog.llm.documents import text_of
 from vocalog.llm.pieces import SPACE_MARK, Memo, Vocabulary
 
 _STRAY_BYTE = re.compile("[\udc80-\udcff]")
+# Protobuf fields that, appended to a model, turn off its normaliser's add_dummy_prefix and remove_extra_whitespaces.
+_KEEP_SPACES_AS_THEY_ARE = bytes([0x1A, 4, 0x18, 0, 0x20, 0])
+_IDS_DIFFER = "The ids differ from sentencepiece's. Is this a merge model without user-defined pieces?"
 
 
 def encode(
@@ -23,8 +27,11 @@ def encode(
     """One row per input row: `doc_id`, `n_tokens` and the `ids` of the whole text, between begin and end id.
 
     `ids` is an array, or if `packed` the bytes of little-endian unsigned 32-bit integers. `with_decoded` adds the text
-    that the ids stand for as `decoded`. Of every batch, the first and then each `check_every`-th text also goes through
-    the sentencepiece library (1 checks all), and any difference fails the job; a model of another type does too.
+    that the ids stand for as `decoded`.
+
+    Batch by batch, the sentencepiece library confirms the ids of every segment that is merged, and so every id that is
+    returned. To confirm cutting and decoding too, it gets a batch's first and then each `check_every`-th text whole
+    (1 checks all). Any difference fails the job; a model of another type does too.
 
     Null is the empty text, which has just the two ids. Nothing is shuffled, so repeated rows and null ids come back as
     they are and no rows give no rows.
@@ -73,6 +80,7 @@ class MergeCodec:
         self.library = library = vocabulary.library
         self._costs = {piece: -score for piece, score in vocabulary.scores.items()}
         self._known = Memo(self._merge)
+        self._segment_library = sentencepiece.SentencePieceProcessor(model_proto=model + _KEEP_SPACES_AS_THEY_ARE)
         self._begin, self._end = ([k] if k >= 0 else [] for k in (library.bos_id(), library.eos_id()))
         surfaces = {k: piece.replace(SPACE_MARK, " ").encode() for piece, k in vocabulary.ids.items()}
         surfaces |= {k: bytes([value]) for value, k in enumerate(vocabulary.byte_ids or [])}
@@ -81,10 +89,14 @@ class MergeCodec:
         self._adds_space = library.normalize("a").startswith(SPACE_MARK)
 
     def encode(self, texts: list[str]) -> pa.BinaryArray:
-        """The packed ids of each text. A segment that came before is not merged again."""
+        """The packed ids of each text. A segment that came before is neither merged nor checked again."""
         segments, sequence, borders = self.vocabulary.segments(texts)
-        merged = pa.array(map(self._known.__getitem__, segments), pa.binary())
-        bodies = pc.binary_join(pa.ListArray.from_arrays(borders, merged.take(sequence)), b"")
+        fresh = [k for k, segment in enumerate(segments) if segment not in self._known]
+        merged = list(map(self._known.__getitem__, segments))
+        expected = self._segment_library.encode([segments[k] for k in fresh], num_threads=1)
+        if [merged[k] for k in fresh] != list(map(_pack, expected)):
+            raise ValueError(_IDS_DIFFER)
+        bodies = pc.binary_join(pa.ListArray.from_arrays(borders, pa.array(merged, pa.binary()).take(sequence)), b"")
         return pc.binary_join_element_wise(_pack(self._begin), bodies, _pack(self._end), b"")
 
     def decode(self, ids: pa.ListArray) -> list[str]:
@@ -96,7 +108,7 @@ class MergeCodec:
     def check(self, texts: list[str], ids: np.ndarray, decoded: list[str]) -> None:
         expected = self.library.encode(texts, add_bos=bool(self._begin), add_eos=bool(self._end), num_threads=1)
         if [row.tolist() for row in ids] != expected:
-            raise ValueError("The ids differ from sentencepiece's. Is this a merge model without user-defined pieces?")
+            raise ValueError(_IDS_DIFFER)
         if decoded and decoded != [self.library.decode(row) for row in expected]:
             raise ValueError("The decoded texts differ from sentencepiece's")
 
