@@ -32,13 +32,13 @@ def test_the_sample_documents(spark, tables):
 def test_odd_rows_stay_apart_although_all_hashes_collide(spark, bucket_bytes):
     rows = ODD_ROWS + SPACED
     found = exact_dedup.exact_duplicates(documents(spark, rows), None, bucket_bytes, lambda text: F.length(text) * 0)
-    assert Counter(tuples(found.drop("row_key"))) == Counter(expected_rows(rows))
+    assert Counter(tuples(found.drop("row_key", "place"))) == Counter(expected_rows(rows))
 
 
 def test_overfull_buckets_split_and_a_hot_text_is_spread_over_pages(spark, output):
     rows = [(k, prose(k if k % 3 else 0, 10)) for k in range(900)]
     found = exact_dedup.exact_duplicates(documents(spark, rows), output, bucket_bytes=4000)
-    assert Counter(tuples(found.drop("row_key"))) == Counter(expected_rows(rows))
+    assert Counter(tuples(found.drop("row_key", "place"))) == Counter(expected_rows(rows))
 
     slots = tuples(spark.read.parquet(f"{output}/directory"), "slot", "bucket", "local_depth")
     assert [slot for slot, _, _ in slots] == list(range(2 ** max(depth for _, _, depth in slots)))

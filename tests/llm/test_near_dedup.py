@@ -37,7 +37,7 @@ def expected_rows(rows):
 
 def assert_all_links_found(spark, rows, **options):
     found = near_dedup.near_duplicates(documents(spark, rows), near_dedup.NearDuplicateSearch(**options))
-    assert Counter(tuples(found.drop("row_key"))) == Counter(expected_rows(rows))
+    assert Counter(tuples(found.drop("row_key", "place"))) == Counter(expected_rows(rows))
 
 
 def edited(text, n_edits, seed):

@@ -1,12 +1,10 @@
-"""Expressions over documents, and the way from an operator's verdicts back to whole rows."""
+"""Expressions over documents that all operators share."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vocalog.session import stage
-
 WHITE_SPACE = r"\x20\x09-\x0D"
 
 
@@ -30,23 +28,3 @@ def row_key(*other_content: str) -> Column:
     doc_id = F.col("doc_id").cast("long")
     content = F.xxhash64(text_of(), *other_content)
     return F.struct(doc_id.isNull().alias("no_id"), doc_id.alias("doc_id"), content.alias("content")).alias("row_key")
-
-
-def join_rows(docs: DataFrame, verdicts: DataFrame, how: str, *other_content: str) -> DataFrame:
-    """Join on `row_key`, with each document packed into `row`, where its column names can clash with nothing.
-
-    Verdicts grow with the corpus, so they are never broadcast. Hashing them lets the texts stream past unsorted.
-    """
-    packed = docs.select(row_key(*other_content), F.struct("*").alias("row"))
-    return packed.join(verdicts.hint("shuffle_hash"), "row_key", how)
-
-
-def kept_once(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
-    """The rows whose `row_key` is `kept`. Of rows that are equal in id and text, one is returned."""
-    counted = verdicts.groupBy("row_key", "kept").count()
-    exceptions = stage(counted.where(~F.col("kept") | (F.col("count") > 1)))
-    rows = join_rows(docs, exceptions, "left_anti")
-    repeated = exceptions.where("kept")
-    if not repeated.isEmpty():
-        rows = rows.unionByName(join_rows(docs, repeated, "left_semi").dropDuplicates(["row_key"]))
-    return rows.select("row.*")

@@ -11,7 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from vocalog.llm.documents import WHITE_SPACE, kept_once, row_key, text_of
+from vocalog.llm.documents import WHITE_SPACE, row_key, text_of
+from vocalog.llm.places import place_of, stored, take_kept_once, with_mark
 from vocalog.operators.joins import lookup_join
 from vocalog.session import materialize_and_sum, stage, work_folder
 
@@ -41,21 +42,25 @@ def exact_duplicates(
     bucket_bytes: int = BUCKET_BYTES,
     hash_function: Callable[[Column], Column] = F.xxhash64,
 ) -> DataFrame:
-    """One row per input row: `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256` and `row_key`.
+    """One row per input row: `doc_id`, `keep_id`, `group_size`, `kept`, `text_sha256`, `row_key` and `place`.
 
     Texts are equal if their bytes are, once each run of white space is one space; null is the empty text. The 64-bit
     `hash_function` only says where to look, so collisions cost time but never join different texts. The smallest id
     of a group is kept, and a null id only if there is no other. Rows equal in id and text each count in `group_size`
     and share their verdict. No rows give no rows.
 
-    The index is written to the new folder `index_path`, by default one in the shared folder. Texts are shuffled once.
+    The index is written to the new folder `index_path`, by default one in the shared folder. Only texts that share
+    their key with another are shuffled, once.
     """
     index_path = index_path or work_folder(docs.sparkSession, "hash-index")
-    texts = docs.select(row_key(), _normalised(text_of()).alias("text"))
+    docs = stored(docs.select("doc_id", "text"))
+    texts = docs.select(row_key(), place_of(docs), _normalised(text_of()).alias("text"))
     texts = texts.withColumn("key", F.shiftrightunsigned(hash_function(F.col("text")).cast("long"), 64 - KEY_BITS))
-    directory = grow_directory(texts, bucket_bytes)
+    sizes = texts.select("key", "place", (F.octet_length("text") + _ENTRY_BYTES).alias("n_bytes"))
+    sizes, n_bytes = materialize_and_sum(sizes, F.col("n_bytes"))
+    directory = grow_directory(sizes, n_bytes, bucket_bytes)
     directory.slots.write.parquet(f"{index_path}/directory")
-    chained = _chain(_deal(texts, directory))
+    chained = _chain(_deal(_entries(texts, sizes), directory))
     chained.write.parquet(f"{index_path}/entries")
     entries = docs.sparkSession.read.schema(chained.schema).parquet(f"{index_path}/entries")
     return _merge_pages(entries).select(
@@ -65,21 +70,21 @@ def exact_duplicates(
         (F.col("row_key") == F.col("keeper")).alias("kept"),
         "text_sha256",
         "row_key",
+        "place",
     )
 
 
 def drop_exact_duplicates(docs: DataFrame, **options) -> DataFrame:
     """One row, with all its columns, of each group that `exact_duplicates` finds."""
-    return kept_once(docs, exact_duplicates(docs, **options))
+    docs = stored(docs)
+    return take_kept_once(docs, exact_duplicates(docs, **options))
 
 
-def grow_directory(texts: DataFrame, bucket_bytes: int) -> Directory:
+def grow_directory(sizes: DataFrame, n_bytes: int, bucket_bytes: int) -> Directory:
     """Double the directory while a bucket is overfull. That bucket splits; the others get two slots each."""
-    sizes = texts.select("key", (F.octet_length("text") + _ENTRY_BYTES).alias("n_bytes"))
-    sizes, n_bytes = materialize_and_sum(sizes, F.col("n_bytes"))
     # All buckets of a shallower directory would split anyway.
     initial_depth = math.ceil(math.log2(max(n_bytes / (bucket_bytes * _INITIAL_FILL), 1)))
-    slots = texts.sparkSession.range(2**initial_depth).toDF("slot").withColumn("local_depth", F.lit(initial_depth))
+    slots = sizes.sparkSession.range(2**initial_depth).toDF("slot").withColumn("local_depth", F.lit(initial_depth))
     slot = F.col("slot")
     splits = F.when((F.col("n_bytes") > bucket_bytes) & F.col("keys_differ"), 1).otherwise(0)
     for depth in range(initial_depth, initial_depth + _DOUBLINGS + 1):
@@ -110,6 +115,14 @@ def _bucket(depth: int) -> Column:
     return F.col("slot") - F.col("slot") % F.pow(2, depth - F.col("local_depth")).cast("long")
 
 
+def _entries(texts: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Add `text_sha256`. A text that is alone under its key is compared with nothing, so its bytes stay behind."""
+    any_place = F.struct(*(F.min(f"place.{part}").alias(part) for part in ("block", "position"))).alias("place")
+    by_key = sizes.groupBy("key").agg(any_place, F.count("*").alias("n_texts"))
+    marked = with_mark(texts.withColumn("text_sha256", F.sha2("text", 256)), by_key, F.col("n_texts") == 1)
+    return marked.withColumn("text", F.when(F.col("mark") == 1, "").otherwise(F.col("text"))).drop("mark")
+
+
 def _deal(texts: DataFrame, directory: Directory) -> DataFrame:
     """Send each text to the task that owns its bucket's key range. Overflow pages go to the following tasks."""
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
@@ -137,9 +150,10 @@ def _chain(dealt: DataFrame) -> DataFrame:
         "key",
         "page",
         "row_key",
+        "place",
         F.first("row_key").over(whole).alias("keeper"),
         F.count("*").over(whole).alias("group_size"),
-        F.sha2("text", 256).alias("text_sha256"),
+        "text_sha256",
         overflow.alias("overflow"),
         F.when(overflow & (F.row_number().over(same_text) == 1), F.col("text")).alias("link_text"),
         F.dense_rank().over(Window.partitionBy(*same_key).orderBy("text")).alias("link"),

@@ -5,28 +5,30 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vocalog.llm.documents import join_rows, let, row_key, text_of, words
+from vocalog.llm.documents import let, row_key, text_of, words
+from vocalog.llm.places import place_of, stored, take_rows
 from vocalog.operators.joins import lookup_join
 from vocalog.operators.ranking import with_position
 from vocalog.session import materialize, stage
 
+MAX_COPIES = 2
+
 
 def plan_mix(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
-    """One row per input row: `doc_id`, `size` in words, `source_size`, `target`, `copies` and words `taken`.
+    """One row per input row: `doc_id`, `size` in words, `source_size`, `target`, `copies`, words `taken` and `place`.
 
     `weights` has one row per `source` with its `weight`; `choose_copies` explains the rest and takes the options.
     """
     sizes = stage(_sizes(docs))
     plan = sizes.join(choose_copies(sizes, weights, **options), "row_key")
-    taken = F.col("copies") * F.col("size")
-    return plan.select("row_key.doc_id", "source", "size", "source_size", "target", "copies", taken.alias("taken"))
+    taken = (F.col("copies") * F.col("size")).alias("taken")
+    return plan.select("row_key.doc_id", "source", "size", "source_size", "target", "copies", taken, "place")
 
 
-def mix(docs: DataFrame, weights: DataFrame, **options) -> DataFrame:
+def mix(docs: DataFrame, weights: DataFrame, max_copies: int = MAX_COPIES, **options) -> DataFrame:
     """The mix itself: each row, with all its columns, as many times as `plan_mix` says."""
-    chosen = choose_copies(_sizes(docs), weights, **options).where(F.col("copies") > 0)
-    copy = F.explode(F.sequence(F.lit(1), F.col("copies")))
-    return join_rows(docs, chosen, "inner", "source").select("row", copy).select("row.*")
+    docs = stored(docs)
+    return take_rows(docs, plan_mix(docs, weights, max_copies=max_copies, **options), "copies", max_copies)
 
 
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
@@ -37,7 +39,12 @@ def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
 
 
 def choose_copies(
-    sizes: DataFrame, weights: DataFrame, budget: float = 1.5, max_copies: int = 2, seed: int = 0, fan_in: int = 256
+    sizes: DataFrame,
+    weights: DataFrame,
+    budget: float = 1.5,
+    max_copies: int = MAX_COPIES,
+    seed: int = 0,
+    fan_in: int = 256,
 ) -> DataFrame:
     """For each distinct `row_key` of a table with `source` and `size`: `source_size`, `target` and `copies`.
 
@@ -69,7 +76,7 @@ def choose_copies(
 
 
 def _sizes(docs: DataFrame) -> DataFrame:
-    return docs.select(row_key("source"), "source", F.size(words(text_of())).cast("long").alias("size"))
+    return docs.select(row_key("source"), place_of(docs), "source", F.size(words(text_of())).cast("long").alias("size"))
 
 
 def _words_per_weight(sources: DataFrame, ceiling: Column, budget: float) -> float:

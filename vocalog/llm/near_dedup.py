@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from vocalog.llm.batches import map_texts
 from vocalog.llm.components import LINKS_PER_TASK, connected_components, merge_components
-from vocalog.llm.documents import kept_once, row_key, text_of
+from vocalog.llm.documents import row_key, text_of
+from vocalog.llm.places import place_of, stored, take_kept_once, with_mark
 from vocalog.llm.superminhash import band_keys, shingle_set, signatures
 from vocalog.operators.joins import lookup_join
 from vocalog.session import stage
@@ -49,18 +50,19 @@ class NearDuplicateSearch:
 
 
 def near_duplicates(docs: DataFrame, search: NearDuplicateSearch = NearDuplicateSearch()) -> DataFrame:
-    """One row per input row: `doc_id`, `n_shingles`, `component_id`, `kept` and `row_key`.
+    """One row per input row: `doc_id`, `n_shingles`, `component_id`, `kept`, `row_key` and `place`.
 
     A component is all documents that links connect. Its smallest id names it and is kept, a null id only if there is
     no other. Texts with fewer words than a shingle have one shingle; those without words, null too, have none and stay
     alone. Rows equal in id and text share their verdict. No rows give no rows.
     """
-    texts = docs.select(row_key(), text_of().cast("binary").alias("text"))
+    docs = stored(docs.select("doc_id", "text"))
+    texts = docs.select(row_key(), place_of(docs), text_of().cast("binary").alias("text"))
     sketches = stage(_sketch(texts, search))
     nodes = stage(
         sketches.where(F.col("n_shingles") > 0)
         .groupBy("fingerprint")
-        .agg(F.min(F.struct("row_key", "n_bytes", "bands")).alias("first"))
+        .agg(F.min(F.struct("row_key", "place", "n_bytes", "bands")).alias("first"))
         .select(F.monotonically_increasing_id().alias("node"), "fingerprint", "first.*")
     )
     linked = _components(nodes, texts, search)
@@ -74,12 +76,14 @@ def near_duplicates(docs: DataFrame, search: NearDuplicateSearch = NearDuplicate
         keeper["doc_id"].alias("component_id"),
         (keeper == F.col("row_key")).alias("kept"),
         "row_key",
+        "place",
     )
 
 
 def drop_near_duplicates(docs: DataFrame, search: NearDuplicateSearch = NearDuplicateSearch()) -> DataFrame:
     """One row, with all its columns, of each component that `near_duplicates` finds."""
-    return kept_once(docs, near_duplicates(docs, search))
+    docs = stored(docs)
+    return take_kept_once(docs, near_duplicates(docs, search))
 
 
 def _sketch(texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
@@ -93,13 +97,15 @@ def _sketch(texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
 
 
 def _components(nodes: DataFrame, texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
-    """Each `node` that shares a bucket, with `row_key` and `component`. Only the texts of these travel to tiles."""
+    """Each `node` that shares a bucket, with `row_key` and `component`. Only the texts of these are shuffled."""
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
     members = stage(entries.join(stage(buckets.where(F.col("size") > 1).drop("size")), "bucket"))
     stars = members.select(F.col("node").alias("a"), F.col("anchor").alias("b"))
     neighbourhoods = connected_components(stars, search.links_per_task).withColumnRenamed("component", "neighbourhood")
-    candidates = stage(nodes.join(neighbourhoods, "node").join(texts, "row_key").dropDuplicates(["node"]))
+    wanted = nodes.join(neighbourhoods, "node")
+    wanted_texts = with_mark(texts, wanted, F.lit(1)).where("mark = 1").select("place", "text")
+    candidates = stage(wanted.join(wanted_texts, "place"))
     contents = candidates.select("node", "bands", "text")
     placed = _in_blocks(candidates.drop("fingerprint", "bands", "text"), "neighbourhood", "node", search)
 

@@ -5,7 +5,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vocalog.llm.documents import WHITE_SPACE, join_rows, let, row_key, text_of, words
+from vocalog.llm.documents import WHITE_SPACE, let, row_key, text_of, words
+from vocalog.llm.places import place_of, stored, take_rows
 from vocalog.llm.robust import McdEstimator, chi_square_quantile
 from vocalog.operators.joins import lookup_join
 from vocalog.session import stage
@@ -58,18 +59,19 @@ def judge_quality(
 
 def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
     """The rows that `judge_quality` keeps, with all their columns. Repeated rows stay or go together."""
-    rejected = stage(judge_quality(docs, **options).where(~F.col("kept")).select("row_key").distinct())
-    return join_rows(docs, rejected, "left_anti", "lang", "source").select("row.*")
+    docs = stored(docs)
+    return take_rows(docs, judge_quality(docs, **options))
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """Counts over each whole text, beside `row_key`, `lang` and `source`.
+    """Counts over each whole text, beside `row_key`, `place`, `lang` and `source`.
 
     `word_chars` counts the characters in words, `n_lines` the lines with a word, `n_dup_lines` those equal to an
     earlier one, and `n_repeat_words` the words inside a run of five that occurs more than once.
     """
     text = F.col("text")
-    parts = docs.select(row_key("lang", "source"), "lang", "source", text_of().alias("text")).withColumns(
+    texts = docs.select(row_key("lang", "source"), place_of(docs), "lang", "source", text_of().alias("text"))
+    parts = texts.withColumns(
         {"words": words(text), "lines": F.filter(F.split(text, "\n"), lambda line: line.rlike(f"[^{WHITE_SPACE}]"))}
     )
     counts = {
@@ -82,7 +84,7 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": let(F.col("words"), _repeated_words),
     }
-    return parts.select("row_key", "lang", "source", *(n.cast("long").alias(name) for name, n in counts.items()))
+    return parts.select(*texts.drop("text").columns, *(n.cast("long").alias(name) for name, n in counts.items()))
 
 
 def _repeated_words(tokens: Column) -> Column:

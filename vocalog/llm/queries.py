@@ -32,7 +32,7 @@ def quality_verdicts(spark: SparkSession, tables: str) -> DataFrame:
 
 def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
     """For each document, the one that stays of those with the same text up to white space."""
-    return exact_duplicates(read_table(spark, tables, "documents")).drop("row_key")
+    return exact_duplicates(read_table(spark, tables, "documents")).drop("row_key", "place")
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
@@ -63,7 +63,7 @@ def declared_licences(spark: SparkSession, tables: str) -> DataFrame:
 
 def near_copies(spark: SparkSession, tables: str) -> DataFrame:
     """For each document, the one that stays of those connected to it by a shingle similarity of 75%."""
-    return near_duplicates(read_table(spark, tables, "documents")).drop("row_key")
+    return near_duplicates(read_table(spark, tables, "documents")).drop("row_key", "place")
 
 
 def token_round_trips(spark: SparkSession, tables: str) -> DataFrame:
