@@ -33,6 +33,12 @@ def test_counts_equal_a_plain_count(spark):
     assert found == [(number, *counts_of(text)) for number, text in enumerate(texts)]
 
 
+def test_windows_that_only_share_a_hash_are_no_repeats(spark):
+    """Among this many different windows, about ten pairs agree in the 32 bits by which they are sorted."""
+    text = " ".join(f"w{k}" for k in [*range(300_000), *range(7)])
+    assert tuples(quality.text_statistics(documents(spark, [(0, text)])), "n_repeat_words") == [(14,)]
+
+
 def test_outliers_are_judged_within_their_own_group_and_copies_cannot_outvote(spark):
     def piped(seed):
         return prose(seed).replace(" ", " | ")

@@ -15,7 +15,10 @@ def text_of(column: str = "text") -> Column:
 
 def words(text: Column) -> Column:
     """The runs of characters between ASCII white space."""
-    return F.regexp_extract_all(text, F.lit(f"[^{WHITE_SPACE}]+"), 0)
+    # The JVM splits at one plain character without its regular expression engine, which is much slower.
+    for space in "\t\n\v\f\r":
+        text = F.replace(text, F.lit(space), F.lit(" "))
+    return F.array_remove(F.split(text, " "), "")
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:

@@ -1,6 +1,6 @@
 """Quality rules: fixed limits first, then outliers among the documents of the same language and source."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,6 +15,8 @@ MIN_WORDS = 10
 MAX_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
 
+_START_BITS = 32
+
 # For each transformed statistic, a difference that ordinary short texts show by chance.
 RESOLUTIONS = {
     "word_length": 0.1,
@@ -88,27 +90,44 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def _repeated_words(tokens: Column) -> Column:
+    """Windows with different hashes differ, so only those that share a hash are spelled out and compared."""
     n_windows = F.size(tokens) - (WINDOW_WORDS - 1)
-    starts = F.sequence(F.lit(0), n_windows - 1)
 
     def window(start: Column) -> list[Column]:
         return [tokens[start + offset] for offset in range(WINDOW_WORDS)]
 
-    def starts_of_repeats(ordered: Column) -> Column:
-        def has_twin(entry: Column, k: Column) -> Column:
-            return (entry["text"] == F.get(ordered, k - 1)["text"]) | (entry["text"] == F.get(ordered, k + 1)["text"])
+    def suspects(hashes: Column) -> Column:
+        # Half of the hash above the start makes one number, which sorts much faster than a struct.
+        packed = F.transform(hashes, lambda value, start: F.shiftleft(value, _START_BITS) + start)
+        shared = _with_twins(packed, lambda entry: F.shiftright(entry, _START_BITS))
+        return F.transform(shared, lambda entry: entry.bitwiseAND(2**_START_BITS - 1).cast("int"))
 
-        return F.sort_array(F.filter(ordered, has_twin)["start"])
+    def confirmed(starts: Column) -> Column:
+        spelled = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("at")))
+        return F.sort_array(_with_twins(spelled, lambda entry: entry["text"])["at"])
 
     def words_covered(repeats: Column) -> Column:
         own = F.transform(repeats, lambda start, k: F.least(F.get(repeats, k + 1) - start, F.lit(WINDOW_WORDS)))
         return F.aggregate(own, F.lit(0), lambda total, n: total + n)
 
-    hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    entries = F.transform(starts, lambda at: F.struct(F.concat_ws(" ", *window(at)).alias("text"), at.alias("start")))
-    # Windows with different hashes differ, so most texts are done without sorting their windows.
-    no_repeats = (n_windows < 2) | (F.size(F.array_distinct(hashes)) == n_windows)
-    return F.when(no_repeats, 0).otherwise(let(let(F.sort_array(entries), starts_of_repeats), words_covered))
+    def count(hashes: Column) -> Column:
+        all_differ = F.size(F.array_distinct(hashes)) == n_windows
+        return F.when(all_differ, 0).otherwise(let(confirmed(suspects(hashes)), words_covered))
+
+    window_hashes = F.transform(F.sequence(F.lit(0), n_windows - 1), lambda start: F.xxhash64(*window(start)))
+    return F.when(n_windows < 2, 0).otherwise(let(window_hashes, count))
+
+
+def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
+    """The entries whose `key` another one has too. Entries must sort by that key first."""
+
+    def twinned(ordered: Column) -> Column:
+        def has_twin(entry: Column, k: Column) -> Column:
+            return (key(entry) == key(F.get(ordered, k - 1))) | (key(entry) == key(F.get(ordered, k + 1)))
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(entries), twinned)
 
 
 def _transformed_statistics() -> dict[str, Column]:
