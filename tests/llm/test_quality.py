@@ -54,6 +54,24 @@ def test_outliers_are_judged_within_their_own_group_and_copies_cannot_outvote(sp
     assert rejected == [(row[0], False) for row in junk] + [(302, True), (303, True)]
 
 
+def test_different_texts_with_equal_statistics_each_count(spark):
+    words = split_words(prose(0))
+    alike = [" ".join(random.Random(k).sample(words, len(words))) for k in range(100)]
+    junk = [prose(k).upper().replace(" ", " | ") for k in range(1, 9)]
+    verdicts = quality.judge_quality(documents(spark, enumerate(alike + junk)))
+    assert tuples(verdicts.where("NOT kept"), "doc_id", "base_failed") == [(k, False) for k in range(100, 108)]
+
+
+def test_a_weight_counts_like_as_many_rows(spark):
+    draw = np.random.default_rng(3)
+    cells = list(zip((np.round(draw.normal(size=(20, 2)) * 1024) / 1024).tolist(), draw.integers(1, 30, 20).tolist()))
+    rows = [(0, point, n) for point, n in cells] + [(1, point, 1) for point, n in cells for _ in range(n)]
+    table = frame(spark, "`group` int, point array<double>, weight long", rows)
+    weighted, repeated = robust.McdEstimator([0.01, 0.01]).fit(table).collect()
+    assert weighted.centre == pytest.approx(repeated.centre)
+    assert weighted.precision == pytest.approx(repeated.precision)
+
+
 def test_odd_rows_each_get_a_verdict(spark):
     verdicts = quality.judge_quality(documents(spark, ODD_ROWS))
     expected = [(doc_id, len(split_words(text)) >= 10) for doc_id, text, *_ in ODD_ROWS]

@@ -37,8 +37,8 @@ def judge_quality(
     others give each language and source a robust centre and scatter of the statistics named in `resolutions`, and
     are rejected if their Mahalanobis `distance` lies in the upper `tail` of its chi-square distribution.
 
-    Null is a language or source like any other. Equal vectors count once in a fit, so copies and repeated rows cannot
-    outvote other texts, and they share their verdict. A group with no more vectors than statistics plus one has no
+    Null is a language or source like any other. Every distinct text counts once in a fit, so copies and repeated rows
+    cannot outvote other texts, and they share their verdict. A group with no more texts than statistics plus one has no
     outliers; `distance` is null where the whole group fails the base rules. No rows give no rows.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
@@ -49,12 +49,13 @@ def judge_quality(
     placed = statistics.withColumns({"group": F.struct("lang", "source"), "point": point})
 
     estimator = McdEstimator(list(resolutions.values()), support)
-    fits = estimator.fit(stage(placed.where(~F.col("base_failed")).select("group", "point").distinct()))
+    cells = placed.where(~F.col("base_failed")).groupBy("group", "point")
+    fits = estimator.fit(stage(cells.agg(F.count_distinct("text_hash").alias("weight"))))
     limit = chi_square_quantile(1 - tail, len(resolutions)) ** 0.5
     distance = F.when(F.col("centre").isNotNull(), F.round(F.sqrt(estimator.squared_distance), 6))
     return (
         lookup_join(placed, fits, ["group"], spread_by="row_key")
-        .select("row_key.doc_id", *statistics.columns, distance.alias("distance"))
+        .select("row_key.doc_id", *statistics.drop("text_hash").columns, distance.alias("distance"))
         .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
     )
 
@@ -66,7 +67,7 @@ def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
-    """Counts over each whole text, beside `row_key`, `place`, `lang` and `source`.
+    """Counts over each whole text, beside `row_key`, `place`, `lang`, `source` and `text_hash`.
 
     `word_chars` counts the characters in words, `n_lines` the lines with a word, `n_dup_lines` those equal to an
     earlier one, and `n_repeat_words` the words inside a run of five that occurs more than once.
@@ -86,7 +87,8 @@ def text_statistics(docs: DataFrame) -> DataFrame:
         "n_dup_lines": F.size("lines") - F.size(F.array_distinct("lines")),
         "n_repeat_words": let(F.col("words"), _repeated_words),
     }
-    return parts.select(*texts.drop("text").columns, *(n.cast("long").alias(name) for name, n in counts.items()))
+    carried = *texts.drop("text").columns, F.xxhash64(text).alias("text_hash")
+    return parts.select(*carried, *(n.cast("long").alias(name) for name, n in counts.items()))
 
 
 def _repeated_words(tokens: Column) -> Column:

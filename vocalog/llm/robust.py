@@ -36,7 +36,7 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 
 @dataclass(frozen=True)
 class McdEstimator:
-    """Fits tables of `group` and `point` (an array of doubles).
+    """Fits tables of `group`, `point` (an array of doubles) and optionally `weight`, the times that a point counts.
 
     `resolutions` has a standard deviation per coordinate that is added to every scatter, so a coordinate that is
     constant in a group leaves the scatter invertible. `support` is the share of a group that the fit must cover.
@@ -64,6 +64,7 @@ class McdEstimator:
         The search starts twice, from all points and from a ball around the medians, and the smaller determinant wins.
         Coordinates should be rounded, since an exact median counts distinct values.
         """
+        points = points if "weight" in points.columns else points.withColumn("weight", F.lit(1))
         entrants = points.withColumn("start", F.explode(F.lit(["all", "medians"])))
         fits = measured(self._starts(points))
         for _ in range(self.max_steps):
@@ -75,9 +76,9 @@ class McdEstimator:
 
     def _starts(self, points: DataFrame) -> DataFrame:
         size = len(self.resolutions)
-        means = [F.avg(value).alias(name) for name, value in self._moments.items()]
+        means = [(total / F.sum("weight")).alias(name) for name, total in self._moments.items()]
         of_all = points.groupBy("group").agg(*means).select("group", *self._estimate)
-        medians = F.array(*(F.median(F.col("point")[i]) for i in range(size)))
+        medians = F.array(*(F.percentile(F.col("point")[i], 0.5, F.col("weight")) for i in range(size)))
         ball = [(i == j) / self.resolutions[i] ** 2 for i, j in product(range(size), repeat=2)]
         of_medians = points.groupBy("group").agg(medians.alias("centre"), F.lit(ball).alias("precision"))
         return (
@@ -94,17 +95,17 @@ class McdEstimator:
             lookup_join(entrants, fits, ["group", "start"], "inner", spread_by="point")
             .withColumn("last_log_det", F.col("log_det"))
             .groupBy(*fit, shell)
-            .agg(F.count("*").alias("n"), *(F.sum(value).alias(name) for name, value in self._moments.items()))
+            .agg(F.sum("weight").alias("n"), *(total.alias(name) for name, total in self._moments.items()))
         )
         total = F.sum("n").over(Window.partitionBy(*fit))
         nearer = F.sum("n").over(Window.partitionBy(*fit).orderBy("shell")) - F.col("n")
         covered = F.greatest(F.ceil(total * self.support), F.floor((total + len(self.resolutions) + 1) / 2))
-        weight = F.col("weight")
+        part = F.col("part")
         return (
-            shells.withColumn("weight", F.least((covered - nearer) / F.col("n"), F.lit(1.0)))
-            .where(weight > 0)
+            shells.withColumn("part", F.least((covered - nearer) / F.col("n"), F.lit(1.0)))
+            .where(part > 0)
             .groupBy(*fit)
-            .agg(*((F.sum(weight * F.col(name)) / F.sum(weight * F.col("n"))).alias(name) for name in self._moments))
+            .agg(*((F.sum(part * F.col(name)) / F.sum(part * F.col("n"))).alias(name) for name in self._moments))
             .select(*fit, *self._estimate)
             .select(*fit, "centre", "inverse.*")
         )
@@ -115,9 +116,11 @@ class McdEstimator:
 
     @cached_property
     def _moments(self) -> dict[str, Column]:
+        """The weighted sums of the coordinates and of their products."""
         point = F.col("point")
         firsts = {f"m_{i}": point[i] for i in range(len(self.resolutions))}
-        return firsts | {f"m_{i}_{j}": point[i] * point[j] for i, j in self._pairs}
+        seconds = {f"m_{i}_{j}": point[i] * point[j] for i, j in self._pairs}
+        return {name: F.sum(F.col("weight") * value) for name, value in (firsts | seconds).items()}
 
     @cached_property
     def _estimate(self) -> tuple[Column, Column]:
