@@ -88,6 +88,32 @@ def test_the_model_adds_what_patterns_miss_at_the_end_of_any_text(spark, model):
     assert [span.kind for span in row.pattern_spans] == ["ip"]
 
 
+def test_entities_without_digits_or_plain_capitalised_pairs_are_found(spark, model):
+    names = ["John Q. Murlon", "Mary O'Hanjel", "JOHN KIMSO", "Łukasz Verna", "Иван Мурлонов", "Μαρία Κιμλου"]
+    cases = [("", "person", name) for name in names] + [("password=", "secret", "correcthorsebattery")]
+    texts = [f"so verba {lead}{entity} and then kimlon" for lead, _, entity in cases]
+    found = sorted(pii.find_personal_data(documents(spark, enumerate(texts)), model).collect())
+    spelled = [[(kind, text[start:end]) for kind, start, end in row.spans] for row, text in zip(found, texts)]
+    assert spelled == [[case[1:]] for case in cases]
+
+
+def test_the_bound_loses_nothing_against_scoring_every_segment(model):
+    def unpruned(text):
+        (some,) = pii_features.segments([text])
+        first, further = np.nonzero(some.valid.T)
+        _, tokens, characters = some.places(first, first + further)
+        bounds = [token.span() for token in re.finditer(r"[^\W_]+|[^ \t]", text)]
+        every = [[a, b] for k, (a, _) in enumerate(bounds) for _, b in bounds[k : k + pii_features.MAX_TOKENS]]
+        assert characters.tolist() == every
+        scores = model.scores(some.features(first, first + further))
+        rows, kinds = np.nonzero(semi_markov.is_viable(scores, model.transitions))
+        chosen = semi_markov.best_segments(tokens[rows], kinds, scores[rows, kinds], model.transitions)
+        return [(model.kinds[kinds[k]], *every[rows[k]]) for k in chosen]
+
+    texts = ["", " \t", "\t ! "] + [pii_examples.plant(prose(seed, 20))[0] for seed in range(300)]
+    assert model.spans_of_all(texts, [()] * len(texts)) == list(map(unpruned, texts))
+
+
 def test_cutting_a_text_into_portions_changes_nothing(model, monkeypatch):
     text = " ".join(pii_examples.plant(prose(seed, 3))[0] for seed in range(40))
     whole = model.spans(text)

@@ -2,6 +2,7 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
@@ -10,7 +11,7 @@ from pyspark.sql import DataFrame
 from vocalog.llm import semi_markov
 from vocalog.llm.batches import map_texts
 from vocalog.llm.documents import text_of
-from vocalog.llm.pii_features import CUE, N_FEATURES, candidates
+from vocalog.llm.pii_features import N_FEATURES, N_ORDER_FEATURES, Segments, segments
 from vocalog.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from vocalog.llm.training import descend, fit_in_shards, hash_sample
 
@@ -18,6 +19,9 @@ KINDS = (*PATTERN_KINDS, "person", "address", "national_id", "account", "secret"
 SPANS = "array<struct<kind: string, start: long, end: long>>"
 TRAINING_EXAMPLES = 8000
 
+# Keeps a bound on a sum of single-precision weights above that sum, however it is rounded.
+_ROUNDING = 1e-3
+
 
 @dataclass(frozen=True)
 class SpanModel:
@@ -35,21 +39,45 @@ class SpanModel:
 
     def spans(self, text: str, taken: Sequence[tuple[str, int, int]] = ()) -> list[tuple[str, int, int]]:
         """The entities of the best labelling of the whole text that touches none of the spans already `taken`."""
-        is_taken = np.zeros(len(text) + 1, bool)
-        for _, start, end in taken:
-            is_taken[start + 1 : end + 1] = True
-        taken_before = is_taken.cumsum()
-        viable = []
-        for some in candidates(text):
-            scores = self.scores(some.features)
-            is_free = np.diff(taken_before[some.characters]) == 0
-            rows, kinds = np.nonzero(semi_markov.is_viable(scores, self.transitions) & is_free)
-            viable.append((some.tokens[rows], kinds, scores[rows, kinds], some.characters[rows]))
-        if not viable:
-            return []
-        tokens, kinds, scores, characters = map(np.concatenate, zip(*viable))
-        chosen = semi_markov.best_segments(tokens, kinds, scores, self.transitions)
-        return [(self.kinds[kinds[k]], *characters[k].tolist()) for k in chosen]
+        return self.spans_of_all([text], [taken])[0]
+
+    def spans_of_all(self, texts: Sequence[str], taken: Sequence[Sequence[tuple[str, int, int]]]) -> list[list]:
+        """The `spans` of each text, which do not depend on the other texts."""
+        found = [[] for _ in texts]
+        if not texts:
+            return found
+        owners, tokens, characters, kinds, scores = map(np.concatenate, zip(*map(self._viable, segments(texts))))
+        by_text = np.lexsort((tokens[:, 0], owners))
+        numbers, starts = np.unique(owners[by_text], return_index=True)
+        for number, own in zip(numbers, np.split(by_text, starts[1:])):
+            is_taken = np.zeros(len(texts[number]) + 1, bool)
+            for _, start, end in taken[number]:
+                is_taken[start + 1 : end + 1] = True
+            free = own[np.diff(is_taken.cumsum()[characters[own]])[:, 0] == 0]
+            chosen = free[semi_markov.best_segments(tokens[free], kinds[free], scores[free], self.transitions)]
+            found[number] = [(self.kinds[kinds[k]], *characters[k].tolist()) for k in chosen]
+        return found
+
+    @cached_property
+    def _floor(self) -> np.ndarray:
+        """By kind, the score below which not even the largest weights for order and neighbours make a segment pay."""
+        best_order = N_ORDER_FEATURES * self.weights[:N_FEATURES].max(axis=0)
+        return -(best_order + semi_markov.greatest_gains(self.transitions) + _ROUNDING)
+
+    def _viable(self, some: Segments) -> tuple[np.ndarray, ...]:
+        """The places, kinds and scores of all typed segments that can be part of a best labelling."""
+        shared = self.scores(some.contents).take(some.content_of, axis=0)
+        shared += self.scores(some.opening)
+        closing = self.scores(some.closing)
+        for further, row in enumerate(shared):
+            row += closing[further : further + len(row)]
+        hopeful = np.zeros_like(some.valid)
+        hopeful.flat[np.flatnonzero(shared > np.tile(self._floor, (shared.shape[1], 1))) // len(self.kinds)] = True
+        further, first = np.nonzero(hopeful & some.valid)
+        last = first + further
+        scores = shared[further, first] + self.scores(some.order(first, last))
+        rows, kinds = np.nonzero(semi_markov.is_viable(scores, self.transitions))
+        return *some.places(first[rows], last[rows]), kinds, scores[rows, kinds]
 
 
 def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
@@ -62,14 +90,10 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
     """
     kinds = (*PATTERN_KINDS, *model.kinds)
 
-    def scan(text: str) -> tuple[list, list]:
-        if not CUE.search(text):
-            return [], []
-        fixed = pattern_spans(text)
-        return fixed, sorted(fixed + model.spans(text, fixed), key=lambda span: (kinds.index(span[0]), span[1]))
-
     def scan_all(texts: list[str]) -> list[list]:
-        return [list(column) for column in zip(*map(scan, texts))]
+        fixed = list(map(pattern_spans, texts))
+        both = (own + added for own, added in zip(fixed, model.spans_of_all(texts, fixed)))
+        return [fixed, [sorted(spans, key=lambda span: (kinds.index(span[0]), span[1])) for spans in both]]
 
     texts = docs.select("doc_id", text_of().alias("text"))
     return map_texts(texts, lambda: scan_all, f"pattern_spans {SPANS}, spans {SPANS}")
@@ -80,7 +104,7 @@ def fit_span_model(
 ) -> SpanModel:
     """Maximise the likelihood of the `spans` of about `max_examples` sentences or short passages in `text`.
 
-    Null spans mean none. Spans of other kinds, or that are no candidates (see `pii_features`), teach nothing. Without
+    Null spans mean none. Spans of other kinds, or that are no segments (see `pii_features`), teach nothing. Without
     examples the model finds nothing.
     """
     kinds = tuple(kinds)
@@ -98,8 +122,7 @@ def fit_span_model(
         return slope
 
     def fit(examples: list[dict]) -> np.ndarray:
-        usable = [example for example in examples if CUE.search(example["text"])]
-        batches = [batch for some in batched(usable, 64) if len((batch := _Batch.of(some, kinds)).tokens)]
+        batches = [batch for some in batched(examples, 64) if len((batch := _Batch.of(some, kinds)).tokens)]
         return descend(np.zeros(shape, np.float32), batches, gradient, epochs, rate=0.3, pull=0.01)
 
     examples = hash_sample(labelled.select(text_of().alias("text"), "spans"), max_examples)
@@ -108,7 +131,7 @@ def fit_span_model(
 
 @dataclass(frozen=True)
 class _Batch:
-    """The candidates of some examples, which (candidate, kind) are `gold`, and how often gold kinds meet."""
+    """The segments of some examples, which (segment, kind) are `gold`, and how often gold kinds meet."""
 
     sequences: np.ndarray
     tokens: np.ndarray
@@ -119,14 +142,16 @@ class _Batch:
     @classmethod
     def of(cls, examples: Sequence[dict], kinds: tuple[str, ...]) -> "_Batch":
         parts = []
+        for some in segments([example["text"] for example in examples]):
+            further, first = np.nonzero(some.valid)
+            parts.append((*some.places(first, first + further), some.features(first, first + further)))
+        sequences, tokens, characters, features = map(np.concatenate, zip(*parts))
+        gold = np.zeros((len(tokens), len(kinds)), bool)
         for number, example in enumerate(examples):
-            for some in candidates(example["text"]):
-                gold = np.zeros((len(some.tokens), len(kinds)), bool)
-                for span in filter(None, example["spans"] or []):
-                    matches = (some.characters == (span["start"], span["end"])).all(axis=1)
-                    gold[matches] = [kind == span["kind"] for kind in kinds]
-                parts.append((np.full(len(gold), number), some.tokens, some.features, gold))
-        sequences, tokens, features, gold = map(np.concatenate, zip(*parts))
+            own = np.flatnonzero(sequences == number)
+            for span in filter(None, example["spans"] or []):
+                matches = (characters[own] == (span["start"], span["end"])).all(axis=1)
+                gold[own[matches]] = [kind == span["kind"] for kind in kinds]
         rows = np.flatnonzero(gold.any(axis=1))
         touch = (sequences[rows, None] == sequences[rows]) & (tokens[rows, 1:] == tokens[rows, 0])
         return cls(sequences, tokens, features, gold, gold[rows].T @ touch.astype(int) @ gold[rows])

@@ -19,7 +19,8 @@ _SNIPPET_CHARS = 70
 _CARRIER_DOCUMENTS = 2000
 
 # Ways to write each kind, with the entity in «». {d4} stands for four digits, {h}, {U} and {w} likewise for
-# hexadecimal digits, capitals or digits, and any letters or digits; other names are lists below or words of the text.
+# hexadecimal digits, capitals or digits, and any letters or digits, and {A} for capitals; other names are lists below
+# or words of the text.
 _FORMS = {
     "email": (
         "«{word}.{word}@{word}.{tld}»|«{word}.{d2}@{word}{d1}.{word}.{tld}»|«{word}@{word}.{tld}»|"
@@ -31,11 +32,17 @@ _FORMS = {
         "«+1 ({d3}) {d3}-{d4}»|«+{d2} {d2} {d4} {d4}»|«({d3}) {d3}-{d4}»|«{d3}-{d3}-{d4}»|«{d3}.{d3}.{d4}»|"
         "{call} «0{d2} {d4} {d4}»|{call} «0{d1} {d2} {d2} {d2} {d2}»|{call} «{d3}-{d3}-{d4}»"
     ),
-    "person": "«{given} {Word}»|«{given} {Word}»|«{given} {given} {Word}»|{title} {Word}»|{title} {given} {Word}»",
+    "person": (
+        "«{given} {Word}»|«{given} {Word}»|«{given} {given} {Word}»|{title} {Word}»|{title} {given} {Word}»|"
+        "«{given} {A1}. {Word}»|«{given} O'{Word}»|«{GIVEN} {WORD}»"
+    ),
     "address": "«{d3} {Word} {street}»|«{d2} {Word} {Word} {street}»|«{d4} {Word} {street}»|at «{d2} {Word} {street}»",
     "national_id": "«{d3}-{d2}-{d4}»|SSN «{d3}-{d2}-{d4}»|SSN: «{d9}»|passport «{U2}{d7}»",
     "account": "«{country}{d20}»|«{country}{d2} {d4} {d4} {d4} {d4} {d2}»|IBAN «{country}{d2} {U4} {d4} {d4} {d2}»",
-    "secret": '{key} = "«{h40}»"|{key} = "«{h32}»"|{key}: «{w32}»|{key}=«{w24}»|«AKIA{U16}»|«ghp_{w36}»|Bearer «{w40}»',
+    "secret": (
+        '{key} = "«{h40}»"|{key} = "«{h32}»"|{key}: «{w32}»|{key}=«{w24}»|«AKIA{U16}»|«ghp_{w36}»|Bearer «{w40}»|'
+        "{key}=«{word}{word}{word}»"
+    ),
 }
 # Things that resemble personal data and are none.
 _LOOK_ALIKES = (
@@ -43,7 +50,7 @@ _LOOK_ALIKES = (
     "${d3}.{d2}|{d1},{d3},{d3}|{d2}%|order {d8}|{not_card}|{not_card}|ISBN 978-{d1}-{d4}-{d4}-{d1}|commit {h40}|"
     "{U2} {U2}-{U2} {d1}.{d1}.|@{word}|{d3} {word}|{Word} {Word}|{Word} {Word} {Word} {Word}|{echo}|{echo}|"
     "the {Word} {Word}, {Word} {d1}|{Word} {Word} {Word}, {word} {d1}.|{WORD}{WORD}{WORD}{WORD}|"
-    "{Word} {Word}|{Word} {Word}|{Word}. {Word} {Word}|{Word}. {echo}"
+    "{Word} {Word}|{Word} {Word}|{Word}. {Word} {Word}|{Word}. {echo}|{WORD} {WORD}|{word}={word}"
 )
 # What the names in braces stand for.
 _LISTS = {
@@ -56,10 +63,11 @@ _LISTS = {
     "given": (
         "Alice Ana Anna Carlos Carmen Charles Claire Daniel David Elena Emily Emma Hans James Jane Jean Jennifer John "
         "José Juan Julia Klaus Laura Linda Lucas Maria Marie Mary Michael Mohammed Olivia Paul Peter Pierre Robert "
-        "Sarah Sophie Thomas Wei William"
+        "Sarah Sophie Thomas Wei William Łukasz Анна Иван Γιώργος Μαρία"
     ),
 }
 _ALPHABETS = {
+    "A": string.ascii_uppercase,
     "d": string.digits,
     "h": "0123456789abcdef",
     "U": string.ascii_uppercase + string.digits,
@@ -92,7 +100,7 @@ def plant(snippet: str) -> tuple[str, list[tuple[str, int, int]]]:
     parts = [(None, word) for word in snippet.split(" ") if not re.search("[0-9@«»]|^AKIA", word)]
     words = re.findall(r"[^\W\d_]{2,12}", snippet) or ["word"]
     for _ in range(dice.choice((1, 2))):
-        kind = dice.choice([*_FORMS, "person", "secret", *[None] * 10])
+        kind = dice.choice([*_FORMS, *["person"] * 3, "secret", *[None] * 10])
         form = dice.choice(_FORMS.get(kind, _LOOK_ALIKES).split("|"))
         written = re.sub(r"\{(\w+)\}", lambda field: _fill(field[1], words, dice), form)
         parts.insert(dice.randint(0, len(parts)), (kind, written + dice.choice(["", "", "", ".", ",", "!", ".\n"])))
@@ -107,6 +115,8 @@ def plant(snippet: str) -> tuple[str, list[tuple[str, int, int]]]:
 def _fill(field: str, words: list[str], dice: random.Random) -> str:
     if field in _LISTS:
         return dice.choice(_LISTS[field].split())
+    if field.lower() in _LISTS:
+        return _fill(field.lower(), words, dice).upper()
     if field[1:].isdigit():
         return "".join(dice.choices(_ALPHABETS[field[0]], k=int(field[1:])))
     word, digits = dice.choice(words), "".join(dice.choices(string.digits, k=15))

@@ -1,146 +1,179 @@
-"""The candidate segments of a text, and their whole-span features.
+"""The segments of texts, and their whole-span features.
 
-A token is a run of letters and digits, or any other single sign but a blank. A candidate has at most `MAX_TOKENS` of
-them, opens with a letter, digit, plus or bracket, closes with a letter or digit, and holds a cue.
+A token is a run of letters and digits, or any other single sign but a blank. Every run of up to `MAX_TOKENS` tokens of
+a text is a segment.
 """
 
 import re
 import zlib
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
+from itertools import accumulate, chain, count
+from operator import itemgetter
 
 import numpy as np
+import pandas as pd
+from numpy.lib.stride_tricks import sliding_window_view
 
-from vocalog.llm.hashing import hash_rows, scramble
+from vocalog.llm.hashing import GOLDEN, hash_rows
 from vocalog.llm.pii_patterns import luhn_sum
 
 MAX_TOKENS = 16
 N_FEATURES = 2**16
+N_ORDER_FEATURES = 3
 
-# The opening class lets the search skip lower-case text quickly.
-CUE = re.compile(
-    r"""[0-9@\[(A-ZÀ-Þ] (?:
-        (?<=[0-9@]) [0-9]*+                                            # a number or an at sign
-      | (?<=[\[(]) at[\])]                                             # a disguised at sign
-      | (?<=\b[A-ZÀ-Þ]) (?:
-            [a-zß-ÿ]++ (?=[ ][A-ZÀ-Þ][a-zß-ÿ])                         # two capitalised words
-          | (?: (?<=M)(?:rs?|s) | (?<=D)r | (?<=P)rof ) (?=\.[ ]\w)    # a title
-          | [A-Z]{15}                                                  # a long run of capitals
-        )
-    )""",
-    re.VERBOSE,
-)
-_TOKEN = re.compile(r"[^\W_]+|[^ \t]")
+_BLANKS_AND_TOKEN = re.compile(r"[ \t]*+(?:[^\W_]+|[^ \t])")
 _DIGITS = re.compile("[0-9]+")
 _HEX = re.compile("[0-9a-fA-F]+")
 # Token classes: digits, lower case, capitalised, capitals, hexadecimal, mixed, and the signs that matter.
 _CLASSES = "daTUhm.,:-@/()+\n\"'=_[]"
 _CONTEXT = 3
+_COUNT_BITS = 6
 _STARTS_AT_ONCE = 2048
 
 
-@dataclass(frozen=True)
-class Candidates:
-    """Segments in order of start: their first and one past their last `tokens` and `characters`, and `features`."""
-
-    tokens: np.ndarray
-    characters: np.ndarray
-    features: np.ndarray
-
-
-def candidates(text: str) -> Iterator[Candidates]:
-    """All candidates of a whole text, in portions of bounded size."""
-    cues = [match.start() for match in CUE.finditer(text)]
-    if not cues:
-        return
-    bounds = np.fromiter((edge for token in _TOKEN.finditer(text) for edge in token.span()), np.int64).reshape(-1, 2)
-    is_cue = np.zeros(len(bounds), bool)
-    is_cue[np.searchsorted(bounds[:, 0], cues, "right") - 1] = True
-    starts = np.flatnonzero(np.convolve(is_cue, np.ones(MAX_TOKENS, bool))[MAX_TOKENS - 1 :])
-    for first in range(0, len(starts), _STARTS_AT_ONCE):
-        yield _describe(text, bounds, is_cue, starts[first : first + _STARTS_AT_ONCE])
+class Segments:
+    """The segments that start in one stretch of tokens, as a grid with a row per length and a column per start.
+
+    Features that many segments share are held once: `opening` by first token, `closing` by last token, and `contents`
+    by what a segment is made of, with the grid `content_of` pointing into it. Cells that reach beyond their text are
+    not `valid`. By token, `owner` is the number of its text, `position` its number there, and `characters` its bounds.
+    """
+
+    def __init__(self, traits: np.ndarray, owner: np.ndarray, position: np.ndarray, ends: np.ndarray) -> None:
+        """`traits` has a row per trait, and `_CONTEXT` more tokens on either side than the other arrays."""
+        word, shape, kind, digits, letters, luhn, shifted_luhn, size, blanks = traits
+        spaced = ((blanks > 0) | (size == 0) | (np.roll(size, 1) == 0)).astype(np.uint64)
+        self._word, self._shape, self._kind, self._spaced = word, shape, kind, spaced
+        self._n_starts = len(owner) - MAX_TOKENS + 1
+
+        def at(values: np.ndarray, offset: int = 0) -> np.ndarray:
+            return values[_CONTEXT + offset :][: len(owner)]
+
+        self.owner, self.position = owner, position
+        self.characters = np.stack([ends - at(size).astype(np.int64), ends], axis=1)
+        self.valid = self._total(size == 0) == 0
+        self.opening = _features(
+            "opening",
+            [at(word)],
+            [at(shape)],
+            [at(word, -1)],
+            [at(word, -2)],
+            [at(word, -3)],
+            [at(kind, -1), at(spaced), at(spaced, -1)],
+            [at(kind, -2), at(kind, -1), at(spaced), at(kind)],
+        )[: self._n_starts]
+        self.closing = _features(
+            "closing",
+            [at(word)],
+            [((at(word) == at(word, -1)) | (at(word) == at(word, 1))).astype(np.uint64)],
+            [at(shape)],
+            [at(word, 1)],
+            [at(kind, 1), at(spaced, 1), at(spaced, 2)],
+            [at(kind), at(kind, 1), at(spaced, 1), at(kind, 2)],
+        )
+        self.content_of, self.contents = self._contents(digits, letters, luhn, shifted_luhn)
+
+    def order(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The `N_ORDER_FEATURES` that depend on the order of all tokens, for the segments from `first` to `last`."""
+        first, last = first + _CONTEXT, last + _CONTEXT
+        powers, inverses = (np.full(len(self._word), pow(GOLDEN, k, 2**64), np.uint64).cumprod() for k in (1, -1))
+
+        def sequence(values: np.ndarray) -> np.ndarray:
+            rolling = (hash_rows([values, self._spaced]) * powers).cumsum()
+            return (rolling[last] - rolling[first]) * inverses[first] + values[first]
+
+        shapes = sequence(self._shape)
+        return _features("order", [shapes], [sequence(self._kind)], [shapes, self._word[first]])
+
+    def features(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """All features of the segments from `first` to `last`."""
+        contents = self.contents[self.content_of[last - first, first]]
+        return np.hstack([contents, self.opening[first], self.closing[last], self.order(first, last)])
+
+    def places(self, first: np.ndarray, last: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The segments' texts, and their first and one past their last tokens and characters there."""
+        tokens = np.stack([self.position[first], self.position[last] + 1], axis=1)
+        return self.owner[first], tokens, np.stack([self.characters[first, 0], self.characters[last, 1]], axis=1)
+
+    def _final(self, values: np.ndarray) -> np.ndarray:
+        return sliding_window_view(values[_CONTEXT:-_CONTEXT], self._n_starts)
+
+    def _total(self, values: np.ndarray) -> np.ndarray:
+        running = values.cumsum(dtype=np.int32)
+        return self._final(running) - running[_CONTEXT - 1 :][: self._n_starts]
+
+    def _contents(
+        self, digits: np.ndarray, letters: np.ndarray, luhn: np.ndarray, shifted_luhn: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        n_digits, n_letters = np.minimum(self._total(digits), 30), np.minimum(self._total(letters), 3)
+        is_card_number = (n_digits >= 13) & (n_digits <= 19) & (n_letters == 0)
+        if is_card_number.any():
+            odd = digits.cumsum() % 2 == 1
+            sums = self._total(np.where(odd, luhn, shifted_luhn)), self._total(np.where(odd, shifted_luhn, luhn))
+            is_card_number &= np.where(self._final(odd), *sums) % 10 == 0
+        spaces = self._total(self._spaced)
+        counts = np.arange(MAX_TOKENS, dtype=np.int32)[:, None], n_digits, n_letters, is_card_number, spaces - spaces[0]
+        shifts = range(0, len(counts) * _COUNT_BITS, _COUNT_BITS)
+        packed = np.stack(list(accumulate(self._final(self._kind << shifts.stop), np.bitwise_or))).view(np.int64)
+        packed |= sum(values << np.int32(shift) for values, shift in zip(counts, shifts))
+        content_of, distinct = pd.factorize(packed.ravel().view(np.uint64))
+        kinds = distinct >> shifts.stop
+        n_tokens, n_digits, n_letters, is_card_number, n_spaces = (distinct >> k & 2**_COUNT_BITS - 1 for k in shifts)
+        return content_of.reshape(packed.shape), _features(
+            "contents",
+            [n_tokens],
+            [kinds],
+            [kinds, n_tokens],
+            [n_digits, n_letters],
+            [is_card_number],
+            [is_card_number, n_digits],
+            [n_spaces, kinds],
+        )
 
 
-def _token_traits(token: str) -> tuple[int, ...]:
-    """Hashes of word and shape, the class as a bit, digits, other letters, and two Luhn sums: as is and shifted."""
-    digits = "".join(_DIGITS.findall(token))
-    if not token.isalnum():
-        kind, size = token, 0
-    elif token.isalpha():
+def segments(texts: Sequence[str]) -> Iterator[Segments]:
+    """All segments of the whole texts, in portions of bounded size. Empty tokens keep the texts apart."""
+    numbers, gap = defaultdict(count(1).__next__, {"": 0}), [""] * _CONTEXT
+    found = (map(itemgetter(0), _BLANKS_AND_TOKEN.finditer(text.rstrip(" \t"))) for text in texts)
+    coded = [np.fromiter(map(numbers.__getitem__, chain(tokens, gap)), np.int32) for tokens in found]
+    origins = np.cumsum([_CONTEXT, *map(len, coded)])
+    codes = np.concatenate([np.zeros(_CONTEXT, np.int32), *coded, np.zeros(MAX_TOKENS + _CONTEXT, np.int32)])
+    traits = np.array(list(map(_token_traits, numbers)), np.uint64)
+    ends = np.fromiter(map(len, numbers), np.int64)[codes].cumsum()
+    for start in range(_CONTEXT, origins[-1], _STARTS_AT_ONCE):
+        stop = min(start + _STARTS_AT_ONCE, origins[-1]) + MAX_TOKENS - 1
+        places = np.arange(start, stop)
+        owner = np.searchsorted(origins, places, "right") - 1
+        around = traits.take(codes[start - _CONTEXT : stop + _CONTEXT], axis=0).T.copy()
+        yield Segments(around, owner, places - origins[owner], ends[places] - ends[origins[owner] - 1])
+
+
+def _token_traits(written: str) -> tuple[int, ...]:
+    """Hashes of word and shape, class bit, digits, other letters, Luhn sums as is and shifted, size, blanks before."""
+    token = written.lstrip(" \t")
+    if not token:
+        return (0,) * 9
+    digits, luhn = "", (0, 0)
+    word = token.lower() if len(token) < 16 else token[:4] + "*"
+    if token.isalpha():
         kind, size = "T" if token.istitle() else "U" if token.isupper() else "a", min(len(token) // 16, 2)
-    elif digits == token:
-        kind, size = "d", min(len(token), 20)
+    elif not token.isalnum():
+        kind, size = token, 0
     else:
-        kind, size = "h" if _HEX.fullmatch(token) else "m", min(len(token) // 8, 4)
-    word = _DIGITS.sub("0", token.lower()) if len(token) < 16 else _DIGITS.sub("0", token[:4]) + "*"
-    luhn = (luhn_sum(digits), luhn_sum(digits + "0")) if kind == "d" and size < 20 else (0, 0)
+        digits, word = "".join(_DIGITS.findall(token)), _DIGITS.sub("0", word)
+        if digits == token:
+            kind, size = "d", min(len(token), 20)
+            luhn = (luhn_sum(digits), luhn_sum(digits + "0")) if size < 20 else luhn
+        else:
+            kind, size = "h" if _HEX.fullmatch(token) else "m", min(len(token) // 8, 4)
     n_letters = len(token) - len(digits) if token.isalnum() else 0
-    hashes = (zlib.crc32(name.encode()) for name in (word, f"{kind}{size}"))
-    return *hashes, 2 << _CLASSES.find(kind) + 1, len(digits), n_letters, *luhn
-
-
-def _describe(text: str, bounds: np.ndarray, is_cue: np.ndarray, starts: np.ndarray) -> Candidates:
-    """Lay out a row of tokens from each start. Running sums along it then describe the spans of all lengths."""
-    places = starts[:, None] + np.arange(-_CONTEXT, MAX_TOKENS + _CONTEXT)
-    exists = (places >= 0) & (places < len(bounds))
-    places = places.clip(0, len(bounds) - 1)
-    needed, layout = np.unique(places, return_inverse=True)
-    traits = np.array([_token_traits(text[start:end]) for start, end in bounds[needed].tolist()], np.uint64)
-    word, shape, kind, digits, letters, luhn, shifted_luhn = traits.T[:, layout.reshape(places.shape)] * exists
-    spaced = ((bounds[places, 0] != bounds[places - 1, 1]) | ~exists).astype(np.uint64)
-
-    inside = np.s_[:, _CONTEXT : _CONTEXT + MAX_TOKENS]
-    is_word = (digits + letters > 0)[inside]
-    opens = is_word[:, 0] | np.array([text[start] in "+(" for start in bounds[starts, 0].tolist()])
-    row, last = np.nonzero(opens[:, None] & is_word & np.logical_or.accumulate(is_cue[places[inside]], axis=1))
-
-    def first(values: np.ndarray, offset: int = 0) -> np.ndarray:
-        return values[row, _CONTEXT + offset]
-
-    def final(values: np.ndarray, offset: int = 0) -> np.ndarray:
-        return values[row, _CONTEXT + last + offset]
-
-    def total(values: np.ndarray) -> np.ndarray:
-        return values[inside].cumsum(axis=1, dtype=np.uint64)[row, last]
-
-    def sequence(values: np.ndarray) -> np.ndarray:
-        position = np.arange(places.shape[1], dtype=np.uint64)
-        return total(hash_rows([values, spaced | (position == _CONTEXT), position]))
-
-    n_tokens, n_digits, n_letters = last.astype(np.uint64), np.minimum(total(digits), 30), total(letters)
-    kinds = np.bitwise_or.accumulate(kind[inside], axis=1)[row, last]
-    odd = digits.cumsum(axis=1) % 2 == 1
-    checksum = np.where(final(odd), total(np.where(odd, luhn, shifted_luhn)), total(np.where(odd, shifted_luhn, luhn)))
-    is_card_number = ((checksum % 10 == 0) & (n_digits >= 13) & (n_digits <= 19) & (n_letters == 0)).astype(np.uint64)
-    templates = [
-        [n_tokens],
-        [kinds],
-        [sequence(shape)],
-        [sequence(kind)],
-        [sequence(shape), first(word)],
-        [kinds, n_tokens],
-        [n_digits, np.minimum(n_letters, 3)],
-        [is_card_number],
-        [is_card_number, n_digits],
-        [total(spaced) - first(spaced), kinds],
-        [first(word)],
-        [final(word)],
-        [((final(word) == final(word, -1)) | (final(word) == final(word, 1))).astype(np.uint64)],
-        [first(shape)],
-        [final(shape)],
-        [first(word, -1)],
-        [first(word, -2)],
-        [first(word, -3)],
-        [final(word, 1)],
-        [first(kind, -1), first(spaced), first(spaced, -1)],
-        [first(kind, -2), first(kind, -1), first(spaced), first(kind)],
-        [final(kind, 1), final(spaced, 1), final(spaced, 2)],
-        [final(kind), final(kind, 1), final(spaced, 1), final(kind, 2)],
-    ]
-    hashed = np.stack([hash_rows(parts) for parts in templates], axis=1) + np.arange(len(templates), dtype=np.uint64)
-    begin, end = starts[row], starts[row] + last
-    return Candidates(
-        np.stack([begin, end + 1], axis=1),
-        np.stack([bounds[begin, 0], bounds[end, 1]], axis=1),
-        (scramble(hashed) % N_FEATURES).astype(np.int32),
-    )
+    hashes = zlib.crc32(word.encode()), zlib.crc32(f"{kind}{size}".encode())
+    return *hashes, 2 << _CLASSES.find(kind) + 1, len(digits), n_letters, *luhn, len(token), len(written) - len(token)
+
+
+def _features(family: str, *templates: list[np.ndarray]) -> np.ndarray:
+    """A column of weight rows per template."""
+    seeds = np.arange(len(templates), dtype=np.uint64)[:, None] + zlib.crc32(family.encode())
+    hashed = [hash_rows([seed, *parts]) for seed, parts in zip(hash_rows([seeds]), templates)]
+    return (np.stack(hashed, axis=1) % N_FEATURES).astype(np.int32)

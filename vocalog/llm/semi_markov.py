@@ -11,8 +11,13 @@ import numpy as np
 
 def is_viable(scores: np.ndarray, transitions: np.ndarray) -> np.ndarray:
     """Which (segment, type) can be part of a best labelling. Outside tokens in place of any other score no less."""
+    return scores + greatest_gains(transitions) > 0
+
+
+def greatest_gains(transitions: np.ndarray) -> np.ndarray:
+    """By type, the most that the transitions into and out of a segment can add to its score."""
     gains = transitions.clip(min=0)
-    return scores + gains.max(axis=0) + gains.max(axis=1) > 0
+    return gains.max(axis=0) + gains.max(axis=1)
 
 
 def best_segments(spans: np.ndarray, types: np.ndarray, scores: np.ndarray, transitions: np.ndarray) -> list[int]:
