@@ -57,6 +57,19 @@ def test_trees_keep_to_their_bound_and_still_code_every_byte(spark):
         language.fit_languages(docs, max_nodes=1)
 
 
+def test_code_lengths_stay_exact_beyond_the_bound(spark, monkeypatch):
+    monkeypatch.setattr(language, "_NODES_PER_BUCKET", 200)
+    models = language.fit_languages(documents(spark, TRAINING), max_nodes=300)
+    texts = ["abra", "abra", "abracadabra!", "漢 cad é\x00", prose(3), prose(4)]
+    docs = documents(spark, [(None, text) for text in [None, *texts]])
+    empty, *found = language.identify_languages(docs, models).orderBy("bits").collect()
+    training = {lang: [text for _, text, own in TRAINING if own == lang] for lang in "ab"}
+    expected = sorted(sorted((plain_bits(training[lang], text, 3), lang) for lang in "ab") for text in texts)
+    assert empty.lang_pred == "und"
+    for row, ((least, lang), (other, _)) in zip(found, expected, strict=True):
+        assert (row.lang_pred, row.bits, row.score) == pytest.approx((lang, least, 1 / (1 + 2 ** (least - other))))
+
+
 def test_odd_rows_ties_and_nothing_to_learn_from(spark):
     docs = documents(spark, [*ODD_ROWS, (11, "12 + 3 😀")])
     twins = language.fit_languages(documents(spark, [(1, "same", "y"), (2, "same", "x")]))

@@ -3,6 +3,7 @@
 A gram is a byte together with the bytes before it, its context, packed into one integer with the newest byte lowest.
 """
 
+import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
@@ -10,11 +11,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vocalog.llm.batches import BATCH_BYTES, map_texts, small_batches
 from vocalog.llm.documents import text_of
+from vocalog.operators.joins import lookup_join
 from vocalog.session import stage
 
 UNDETERMINED = "und"
@@ -22,6 +24,7 @@ UNDETERMINED = "und"
 # No UTF-8 text has this byte, so it can stand for what lies before a text's start.
 _START = 0xFF
 _COUNTS_PER_FLUSH = 2**20
+_NODES_PER_BUCKET = 2**18
 
 
 @dataclass(frozen=True)
@@ -43,37 +46,44 @@ class Level:
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """A frozen context tree per language, as its levels from the empty context down."""
+    """A frozen context tree per language, as its levels from the empty context down.
+
+    If the `trees` hold only the commoner contexts, `nodes` is the table of the whole trees.
+    """
 
     order: int
     trees: dict[str, list[Level]]
+    nodes: DataFrame | None = None
 
 
 def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = 2_000_000) -> LanguageModels:
     """Count the bytes of every whole `text` after contexts of up to `order` bytes, for each `lang`.
 
-    Rows without a language or text teach nothing, and repeated rows count again. The languages get equal shares of
-    `max_nodes`, which bounds what is collected and sent to tasks. A tree beyond its share loses its rarest nodes, whose
-    bytes are then coded in shorter contexts.
+    Rows without a language or text teach nothing, and repeated rows count again. `max_nodes` bounds what is collected
+    and sent to tasks, and changes no result: beyond it, the rarer contexts are looked up in a table.
     """
     if not 0 <= order <= 6:
         raise ValueError("The order must be between 0 and 6")
     labelled = docs.where(F.col("lang").isNotNull()).select("lang", text_of().cast("binary").alias("text"))
     partial_counts = labelled.mapInArrow(lambda batches: _count(batches, order), "lang string, gram long, n long")
-    suffixes = F.array(*(F.col("gram").bitwiseAND(_mask(depth)) for depth in range(order + 1)))
     total = F.sum("n").alias("n")
     longest = partial_counts.groupBy("lang", "gram").agg(total)
-    nodes = longest.select("lang", "n", F.posexplode(suffixes).alias("depth", "gram"))
-    nodes = stage(nodes.groupBy("lang", "depth", "gram").agg(total)).withColumn("class", F.floor(F.log2("n") * 4))
-
-    languages = nodes.select("lang").distinct().count()
-    commoner = F.sum("count").over(Window.partitionBy("lang").orderBy(F.desc("class")))
-    classes = nodes.groupBy("lang", "class").count().withColumn("fits", commoner * languages <= max_nodes)
-    kept = nodes.join(classes.where("fits"), ["lang", "class"], "left_semi").toArrow().to_pandas()
-    trees = {lang: _tree(own) for lang, own in kept.sort_values("gram").groupby("lang")}
-    if len(trees) < languages:
-        raise ValueError(f"max_nodes is too small for {languages} languages")
-    return LanguageModels(order, trees)
+    nodes = stage(longest.select("lang", "n", _suffixes(order)).groupBy("lang", "depth", "gram").agg(total))
+    if nodes.count() <= max_nodes:
+        return LanguageModels(order, _trees(nodes.toArrow().to_pandas()))
+
+    # A context is kept with all its bytes in all languages. Its shorter forms are no rarer, so they are kept too.
+    nodes = nodes.withColumn("context", F.shiftright("gram", 8))
+    contexts = nodes.groupBy("depth", "context").agg(
+        F.floor(F.log2(F.sum("n")) * 4).alias("class"), F.count("*").alias("size")
+    )
+    commoner = F.sum("size").over(Window.orderBy(F.desc("class")))
+    classes = contexts.groupBy("class").agg(F.sum("size").alias("size")).withColumn("fits", commoner <= max_nodes)
+    common = contexts.join(classes.where("fits"), "class", "left_semi")
+    trees = _trees(nodes.join(common, ["depth", "context"], "left_semi").drop("context").toArrow().to_pandas())
+    if not trees:
+        raise ValueError("max_nodes is too small for the single bytes of all languages")
+    return LanguageModels(order, trees, nodes)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -81,7 +91,7 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     The language with the shortest code wins, the first by name among equals. `score` is its probability if all were
     equally likely beforehand. Null texts, texts without a letter, and all texts if no language was learned, get `und`,
-    0 and null. Nothing is shuffled, so repeated rows and null ids come back as they are and no rows give no rows.
+    0 and null. No text is shuffled. Repeated rows and null ids come back as they are and no rows give no rows.
     """
     names = np.array(list(models.trees) or [UNDETERMINED])
 
@@ -93,13 +103,19 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
     decidable = text_of().rlike(r"\p{L}") & F.lit(bool(models.trees))
     texts = docs.select("doc_id", decidable.alias("decidable"), text_of().cast("binary").alias("text"))
     otherwise = {"lang_pred": UNDETERMINED, "score": 0.0, "bits": None}
-    return map_texts(texts, lambda: predict, "lang_pred string, score double, bits double").select(
+    if models.nodes is None:
+        predictions = map_texts(texts, lambda: predict, "lang_pred string, score double, bits double")
+    else:
+        predictions = _predict_with_table(texts, models)
+    return predictions.select(
         "doc_id", *(F.when(F.col("decidable"), F.col(name)).otherwise(v).alias(name) for name, v in otherwise.items())
     )
 
 
 def code_lengths(texts: list[bytes], models: LanguageModels) -> np.ndarray:
     """The bits of each text (columns) in each language (rows). A gram costs the same wherever it stands."""
+    if models.nodes is not None:
+        raise ValueError("These trees lie partly in a table, which only identify_languages reads")
     bits = np.zeros((len(models.trees), len(texts)))
     for grams, lengths in _grams(texts, models.order):
         sequence, distinct = pd.factorize(grams, sort=True)
@@ -110,6 +126,63 @@ def code_lengths(texts: list[bytes], models: LanguageModels) -> np.ndarray:
     return bits
 
 
+def _predict_with_table(texts: DataFrame, models: LanguageModels) -> DataFrame:
+    """Code the grams whose whole context is in the trees where they are read, and the others by a join."""
+    order, trees = models.order, models.trees
+    deepest = (level.contexts for tree in trees.values() for level in tree[order:])
+    common = np.unique(np.concatenate([[-1], *deepest]))
+
+    def code_common(some: list[bytes]) -> list[list]:
+        bits, missed = np.zeros((len(trees), len(some))), [[np.zeros(0, np.int64)] for _ in some]
+        for grams, lengths in _grams(some, order):
+            sequence, distinct = pd.factorize(grams, sort=True)
+            _, is_common = _find(common, distinct >> 8)
+            present = np.flatnonzero(lengths)
+            starts = (lengths.cumsum() - lengths)[present]
+            for row, tree in zip(bits, trees.values()):
+                row[present] += np.add.reduceat((_gram_bits(distinct, tree) * is_common)[sequence], starts)
+            for number, own in zip(present, np.split(sequence, starts[1:])):
+                missed[number].append(distinct[own[~is_common[own]]])
+        return [bits.T.tolist(), list(map(np.concatenate, missed))]
+
+    coded = map_texts(texts, lambda: code_common, "common array<double>, missed array<long>")
+    coded = stage(coded.withColumn("row", F.monotonically_increasing_id()))
+    missed = coded.select("row", F.explode("missed").alias("gram"))
+    costs = lookup_join(missed, _table_bits(missed.select("gram").distinct(), models), ["gram"], spread_by="row")
+    # Decimals add up exactly, so the sums do not depend on the order of rows.
+    sums = (F.sum(F.col("bits")[k].cast("decimal(18, 15)")).cast("double") for k in range(len(trees)))
+    rare = costs.groupBy("row").agg(F.array(*sums).alias("rare"))
+    lengths = F.coalesce(F.zip_with("common", "rare", lambda first, second: first + second), "common")
+    totals = coded.join(rare, "row", "left").select(*texts.drop("text").columns, lengths.alias("lengths"))
+    least = F.col("bits")
+    odds = F.aggregate("lengths", F.lit(0.0), lambda total, bits: total + F.pow(2.0, least - bits))
+    best = F.element_at(F.lit(list(trees)), F.array_position("lengths", least).cast("int"))
+    return totals.withColumn("bits", F.array_min("lengths")).withColumns({"lang_pred": best, "score": 1 / odds})
+
+
+def _table_bits(grams: DataFrame, models: LanguageModels) -> DataFrame:
+    """Each `gram` with its `bits` by language. A bucket of grams gets the nodes of all their contexts."""
+
+    def code(asked: pa.Table, nodes: pa.Table) -> pa.Table:
+        bits = [_gram_bits(asked["gram"].to_numpy(), tree) for tree in _trees(nodes.to_pandas()).values()]
+        return pa.table({"gram": asked["gram"], "bits": list(np.stack(bits, axis=1))})
+
+    grams, context = stage(grams), F.shiftright("gram", 8)
+    n_buckets = math.ceil(max(grams.count() * len(models.trees), models.nodes.count()) / _NODES_PER_BUCKET)
+    bucket = F.pmod(F.xxhash64(context), F.lit(n_buckets))
+    suffixes = grams.select(bucket.alias("asker"), "gram").select("asker", _suffixes(models.order))
+    contexts = stage(suffixes.select("asker", "depth", context.alias("context")).distinct())
+    needed = contexts.join(models.nodes.hint("merge"), ["depth", "context"]).groupBy("asker")
+    asked = grams.withColumn("bucket", bucket).groupBy("bucket")
+    return asked.cogroup(needed).applyInArrow(code, "gram long, bits array<double>")
+
+
+def _suffixes(order: int) -> Column:
+    """A row of `depth` and `gram` for each length of a gram's context."""
+    suffixes = F.array(*(F.col("gram").bitwiseAND(_mask(depth)) for depth in range(order + 1)))
+    return F.posexplode(suffixes).alias("depth", "gram")
+
+
 def _mask(depth: int) -> int:
     return 256 ** (depth + 1) - 1
 
@@ -147,6 +220,10 @@ def _count(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
         yield from summed(waiting)
 
 
+def _trees(nodes: pd.DataFrame) -> dict[str, list[Level]]:
+    return {lang: _tree(own) for lang, own in nodes.sort_values("gram").groupby("lang")}
+
+
 def _tree(nodes: pd.DataFrame) -> list[Level]:
     levels = []
     for depth, own in nodes.groupby("depth"):
