@@ -36,6 +36,21 @@ def test_notices_in_any_dress_and_odd_rows(spark):
     assert scan_licences(docs.limit(0)).isEmpty()
 
 
+def test_notices_inside_longer_sentences(spark):
+    cases = {
+        "This software is licensed under the MIT License.": ["MIT"],
+        "Copyright 2020 Acme Corp, all rights reserved.": ["All-Rights-Reserved"],
+        "All of our tools are released under the GNU General Public License, version 3, as of today.": ["GPL-3.0"],
+        "The code is available under the ISC License and the text is licensed under CC BY 4.0": ["CC-BY-4.0", "ISC"],
+        "Licensed under the GNU General Public License v3": ["GPL-3.0"],
+        "Released under the GNU General Public License v3. Parts of it were once released under the GNU General Public"
+        " License by others.": ["GPL", "GPL-3.0"],
+        "As we said, this work is licensed under the Fishing License of the county.": [],
+    }
+    found = tuples(scan_licences(documents(spark, enumerate(cases))), "doc_id", "licences")
+    assert found == list(enumerate(cases.values()))
+
+
 @pytest.mark.parametrize("percent", [40, 80, 100])
 def test_pruning_loses_no_match(spark, percent):
     dice = random.Random(percent)
@@ -44,10 +59,29 @@ def test_pruning_loses_no_match(spark, percent):
     edits = product(templates, range(4), range(4))
     texts = [" ".join(text.split()[n_cut:] + dice.choices(words, k=n_added)) for (_, text), n_cut, n_added in edits]
 
+    def matches(tokens, name, template):
+        own, other = set(pairwise(tokens)), set(pairwise(template.split()))
+        rank = -2 * len(own & other) / (len(own) + len(other))
+        return [(rank, name, own & other)] if -rank >= percent / 100 else []
+
     def best(text):
-        own, others = set(pairwise(text.split())), [(name, set(pairwise(t.split()))) for name, t in templates]
-        rank, name = min((-2 * len(own & other) / (len(own) + len(other)), name) for name, other in others)
-        return (name, -rank) if -rank >= percent / 100 else (None, None)
+        tokens = text.split()
+        whole = sorted(match for template in templates for match in matches(tokens, *template))[:1]
+        windows = []
+        for (name, template), start in product(templates, range(len(tokens))):
+            wording = template.split()
+            own = tokens[start : start + len(wording)]
+            if (len(own), own[0], own[-1]) == (len(wording), wording[0], wording[-1]):
+                places = set(range(start, start + len(own)))
+                windows += [((-len(both), rank, name), places, both) for rank, _, both in matches(own, name, template)]
+        standing = [
+            order[1:]
+            for order, places, both in windows
+            if not any(rival < order and places & others for rival, others, _ in windows)
+            and not any(both < shared for *_, shared in whole)
+        ]
+        rank, name = min(standing + [match[:2] for match in whole], default=(None, None))
+        return name, rank and -rank
 
     found = tuples(scan_licences(documents(spark, enumerate(texts)), templates, percent), "doc_id", "licence", "dice")
     assert found == [(k, *best(text)) for k, text in enumerate(texts)]

@@ -1,7 +1,7 @@
 """Licence scans: passages are compared with templates by the Dice coefficient of their word bigrams."""
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
@@ -13,6 +13,7 @@ from vocalog.llm.licence_templates import builtin_templates
 
 # Texts are cut into sentences, into lines, and into paragraphs at lines without a letter or digit.
 _PASSAGE_ENDS = (r"[.!?]\s", r"\n", r"\n[^\p{L}\p{N}\n]*+\n")
+_MATCHES = "array<struct<rank: double, licence: string, shared: array<string>, start: int, end: int>>"
 
 
 def scan_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, percent: int = 80) -> DataFrame:
@@ -23,6 +24,10 @@ def scan_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] | None =
     "licence" do not count. Ties go to the first licence by name. Without a match, as for null and empty texts,
     `licence` and `dice` are null and `licences` is empty.
 
+    Notices inside longer passages are found by comparing windows of each template's own length. A window must open
+    and close with the template's words, or a lead-in followed by any name would pass for a licence. It gives way to an
+    overlapping window, or a matched passage around it, that spells out more of a notice, such as the version.
+
     The scan is one projection, so repeated rows and null ids come back as they are and no rows give no rows.
     """
     if not 0 < percent <= 100:
@@ -35,6 +40,7 @@ def scan_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] | None =
         [{"licence": name, "bigrams": sorted(map(" ".join, bigrams))} for name, bigrams in pairs],
         "array<struct<licence: string, bigrams: array<string>>>",
     )
+    wordings = [(name, _template_words(text)) for name, text in templates]
     key_words = constant(sorted({w for _, bigrams in pairs for w in _key_words(bigrams, percent)}), "array<string>")
 
     def best_match(tokens: Column) -> Column:
@@ -42,9 +48,14 @@ def scan_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] | None =
         return F.when(F.arrays_overlap(tokens, key_words), match)
 
     text = text_of()
-    passages = F.array_distinct(F.concat(F.array(text), *(F.split(text, end) for end in _PASSAGE_ENDS)))
-    candidates = F.when(F.arrays_overlap(_words(text), key_words), passages).otherwise(F.array())
-    matches = F.array_compact(F.transform(candidates, lambda passage: let(_words(passage), best_match)))
+    cuts = F.array_distinct(F.array(F.array(text), *(F.split(text, end) for end in _PASSAGE_ENDS)))
+
+    def all_matches(tokens: Column) -> Column:
+        whole = F.flatten(F.transform(cuts, lambda passages: _passage_matches(passages, best_match)))
+        both = let(whole, lambda matched: _with_windows(matched, _window_matches(tokens, wordings, percent)))
+        return F.when(F.arrays_overlap(tokens, key_words), both).otherwise(F.array())
+
+    matches = let(_words(text), all_matches)
     best = F.array_min("matches")
     return docs.select("doc_id", matches.alias("matches")).select(
         "doc_id",
@@ -64,8 +75,86 @@ def _bigrams(tokens: Column) -> Column:
     return F.array_distinct(F.array_compact(with_next))
 
 
+def _template_words(text: str) -> list[str]:
+    return re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
+
+
 def _template_bigrams(text: str) -> set[tuple[str, str]]:
-    return set(pairwise(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))))
+    return set(pairwise(_template_words(text)))
+
+
+def _passage_matches(passages: Column, best_match: Callable[[Column], Column]) -> Column:
+    """The matches of the passages that make up a text, with their `start` and `end` among its words."""
+
+    def step(state: Column, tokens: Column) -> Column:
+        end = state["end"] + F.size(tokens)
+
+        def with_match(match: Column) -> Column:
+            placed = match.withField("start", state["end"]).withField("end", end)
+            return F.when(match.isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(placed)))
+
+        return F.struct(end.alias("end"), let(best_match(tokens), with_match).alias("found"))
+
+    nothing = F.struct(F.lit(0), F.array()).cast(f"struct<end: int, found: {_MATCHES}>")
+    return F.aggregate(F.transform(passages, _words), nothing, step)["found"]
+
+
+def _window_matches(tokens: Column, wordings: Sequence[tuple[str, list[str]]], percent: int) -> Column:
+    """The windows that match a template of their own length, and that no overlapping one beats."""
+    openings = sorted({words[0] for _, words in wordings})
+    entries = {opening: [] for opening in openings}
+    for name, words in wordings:
+        bigrams = sorted(set(map(" ".join, pairwise(words))))
+        entries[words[0]].append({"licence": name, "size": len(words), "last": words[-1], "bigrams": bigrams})
+    entry_type = "struct<licence: string, size: int, last: string, bigrams: array<string>>"
+    catalogue = constant([[], *entries.values()], f"array<array<{entry_type}>>")
+
+    def from_word(word: Column, start: Column) -> Column:
+        def match(template: Column) -> Column:
+            def scored(bigrams: Column) -> Column:
+                shared = F.array_intersect(bigrams, template["bigrams"])
+                n_both = F.size(bigrams) + F.size(template["bigrams"])
+                entry = F.struct(
+                    (-2 * F.size(shared) / n_both).alias("rank"),
+                    template["licence"].alias("licence"),
+                    shared.alias("shared"),
+                    start.alias("start"),
+                    (start + template["size"]).alias("end"),
+                )
+                return F.when(200 * F.size(shared) >= percent * n_both, entry)
+
+            return let(let(F.slice(tokens, start + 1, template["size"]), _bigrams), scored)
+
+        opened = catalogue[F.array_position(constant(openings, "array<string>"), word).cast("int")]
+        return F.transform(F.filter(opened, lambda one: F.get(tokens, start + one["size"] - 1) == one["last"]), match)
+
+    def precedence(window: Column) -> Column:
+        return F.struct((-F.size(window["shared"])).alias("size"), window["rank"], window["licence"])
+
+    def beats(other: Column, own: Column) -> Column:
+        return (other["start"] < own["end"]) & (own["start"] < other["end"]) & (precedence(other) < precedence(own))
+
+    reach = max((len(words) for _, words in wordings), default=0)
+
+    def unbeaten(by_start: Column) -> Column:
+        def stands(own: Column) -> Column:
+            near = F.flatten(F.slice(by_start, F.greatest(own["start"] - reach, F.lit(0)) + 1, 2 * reach))
+            return ~F.exists(near, lambda other: other.isNotNull() & beats(other, own))
+
+        return F.filter(F.array_compact(F.flatten(by_start)), stands)
+
+    return let(F.transform(tokens, from_word), unbeaten)
+
+
+def _with_windows(passages: Column, windows: Column) -> Column:
+    """The matches of passages, and those of windows that are not just a part of what a passage around them matched."""
+
+    def is_part(window: Column, passage: Column) -> Column:
+        is_inside = (passage["start"] <= window["start"]) & (window["end"] <= passage["end"])
+        is_less = F.size(window["shared"]) < F.size(passage["shared"])
+        return is_inside & is_less & (F.size(F.array_except(window["shared"], passage["shared"])) == 0)
+
+    return F.concat(passages, F.filter(windows, lambda own: ~F.exists(passages, lambda one: is_part(own, one))))
 
 
 def _key_words(bigrams: set[tuple[str, str]], percent: int) -> list[str]:
@@ -78,18 +167,18 @@ def _key_words(bigrams: set[tuple[str, str]], percent: int) -> list[str]:
 
 
 def _best_template(bigrams: Column, catalogue: Column, percent: int) -> Column:
-    """The best match as `rank`, which is the negated coefficient, and `licence`; null if there is none."""
+    """The best match as `rank` (the negated coefficient), `licence` and the `shared` bigrams; null if there is none."""
 
     def reaches(shared: Column, template: Column) -> Column:
         return 200 * shared.cast("long") >= percent * (F.size(bigrams).cast("long") + F.size(template["bigrams"]))
 
     def match(template: Column) -> Column:
         def scored(shared: Column) -> Column:
-            dice = 2 * shared / (F.size(bigrams) + F.size(template["bigrams"]))
-            entry = F.struct((-dice).alias("rank"), template["licence"].alias("licence"))
-            return F.when(reaches(shared, template), entry)
+            dice = 2 * F.size(shared) / (F.size(bigrams) + F.size(template["bigrams"]))
+            entry = F.struct((-dice).alias("rank"), template["licence"].alias("licence"), shared.alias("shared"))
+            return F.when(reaches(F.size(shared), template), entry)
 
-        return let(F.size(F.array_intersect(bigrams, template["bigrams"])), scored)
+        return let(F.array_intersect(bigrams, template["bigrams"]), scored)
 
     # Two sets share at most the smaller one, which rules out templates of too different a size.
     sized = F.filter(catalogue, lambda entry: reaches(F.least(F.size(bigrams), F.size(entry["bigrams"])), entry))
