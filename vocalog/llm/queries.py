@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from vocalog.llm.documents import words
 from vocalog.llm.encoding import encode
 from vocalog.llm.exact_dedup import exact_duplicates
 from vocalog.llm.language import fit_languages, identify_languages
@@ -15,6 +16,7 @@ from vocalog.llm.pii import find_personal_data, fit_span_model
 from vocalog.llm.pii_examples import surrogate_examples
 from vocalog.llm.pii_patterns import PATTERN_KINDS
 from vocalog.llm.quality import judge_quality
+from vocalog.llm.substring_dedup import remove_repeated_passages
 from vocalog.llm.token_counts import count_tokens
 from vocalog.session import stage
 from vocalog.sources.tables import read_table
@@ -91,3 +93,10 @@ def source_mix(spark: SparkSession, tables: str) -> DataFrame:
     docs = read_table(spark, tables, "documents")
     plan = plan_mix(docs, cyclic_weights(docs, SOURCE_WEIGHTS))
     return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "copies")
+
+
+def repeated_passages(spark: SparkSession, tables: str) -> DataFrame:
+    """The words that each document loses to runs of 50 that an earlier one holds, and a digest of those it keeps."""
+    cut = remove_repeated_passages(read_table(spark, tables, "documents"))
+    digest = F.sha2(F.array_join(words(F.col("text")), " "), 256)
+    return cut.select("doc_id", "n_words", "n_removed", digest.alias("kept_sha256"))

@@ -1,4 +1,4 @@
-"""DuckDB SQL that states the results of the two deduplication queries, by brute force."""
+"""DuckDB SQL that states the results of the deduplication queries, by brute force."""
 
 EXACT_COPIES = r"""
 WITH normalised AS (
@@ -37,3 +37,22 @@ SELECT doc_id, coalesce(size, 0) AS n_shingles, component_id, doc_id = component
 FROM (SELECT doc_id, min(origin) AS component_id FROM reached GROUP BY doc_id)
 LEFT JOIN (SELECT DISTINCT doc_id, size FROM members) USING (doc_id)
 """
+
+REPEATED_PASSAGES = r"""
+WITH worded AS MATERIALIZED (
+    SELECT doc_id, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS k
+    FROM (SELECT doc_id, regexp_extract_all(coalesce(text, ''), '[^\x20\x09-\x0D]+') AS words FROM documents)
+), windows AS (
+    SELECT *, sha256(string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY k ROWS BETWEEN CURRENT ROW AND 49 FOLLOWING
+    )) AS words
+    FROM worded
+), judged AS (
+    SELECT *, k + 49 <= n_words AND min(doc_id) OVER (PARTITION BY words) < doc_id AS repeated FROM windows
+), covered AS (
+    SELECT *, bool_or(repeated) OVER (PARTITION BY doc_id ORDER BY k ROWS 49 PRECEDING) AS removed FROM judged
+)
+SELECT doc_id, count(k) AS n_words, count(*) FILTER (removed) AS n_removed,
+       sha256(coalesce(string_agg(word, ' ' ORDER BY k) FILTER (NOT removed), '')) AS kept_sha256
+FROM documents LEFT JOIN covered USING (doc_id) GROUP BY doc_id
+"""
