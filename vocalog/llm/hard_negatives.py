@@ -108,7 +108,8 @@ def _search(
         other_blocks = F.explode(F.sequence(F.lit(0), F.ceil(f"{other}s") - 1))
         sized = lookup_join(side, pools, ["pool"], "inner", spread_by="id")
         placed = sized.select(*side.columns, own_block.alias(own), other_blocks.alias(other))
-        return placed.repartition(n_tasks, *_TILE).groupBy(*_TILE)
+        # Both sides stem from one table, and a cogroup refuses columns that it cannot tell apart.
+        return placed.toDF(*placed.columns).repartition(n_tasks, *_TILE).groupBy(*_TILE)
 
     def answer(block: pa.Table, asking: pa.Table) -> pa.Table:
         return pa.table(list(_best_of_block(block, asking, k)), names=_MATCH)
