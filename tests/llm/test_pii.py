@@ -114,6 +114,16 @@ def test_the_bound_loses_nothing_against_scoring_every_segment(model):
     assert model.spans_of_all(texts, [()] * len(texts)) == list(map(unpruned, texts))
 
 
+def test_tokens_as_arrays_equal_tokens_one_by_one():
+    dice = random.Random(0)
+    text = "".join(dice.choices([*"aabABéÉя中09٣½  \t\n._😀", "x" * 14], k=5000)) + " "
+    tokens = list(re.finditer(r"[^\W_]+|[^ \t]", text))
+    traits, ends = pii_features._tokens(text)
+    expected = np.array([(*pii_features._token_traits(one[0]), text[one.start() - 1] in " \t") for one in tokens]).T
+    assert ends.tolist() == [one.end() for one in tokens] and np.array_equal(traits[1:], expected[1:])
+    assert len(set(traits[0])) == len(set(expected[0])) == len(set(zip(traits[0], expected[0])))
+
+
 def test_cutting_a_text_into_portions_changes_nothing(model, monkeypatch):
     text = " ".join(pii_examples.plant(prose(seed, 3))[0] for seed in range(40))
     whole = model.spans(text)

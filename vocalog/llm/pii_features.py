@@ -6,10 +6,9 @@ a text is a segment.
 
 import re
 import zlib
-from collections import defaultdict
 from collections.abc import Iterator, Sequence
-from itertools import accumulate, chain, count
-from operator import itemgetter
+from functools import cache
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -22,7 +21,6 @@ MAX_TOKENS = 16
 N_FEATURES = 2**16
 N_ORDER_FEATURES = 3
 
-_BLANKS_AND_TOKEN = re.compile(r"[ \t]*+(?:[^\W_]+|[^ \t])")
 _DIGITS = re.compile("[0-9]+")
 _HEX = re.compile("[0-9a-fA-F]+")
 # Token classes: digits, lower case, capitalised, capitals, hexadecimal, mixed, and the signs that matter.
@@ -30,6 +28,8 @@ _CLASSES = "daTUhm.,:-@/()+\n\"'=_[]"
 _CONTEXT = 3
 _COUNT_BITS = 6
 _STARTS_AT_ONCE = 2048
+_LONG_WORD = 16
+_BLANK, _IN_WORDS, _NO_LETTER, _UPPER, _LOWER = 1, 2, 4, 8, 16
 
 
 class Segments:
@@ -134,30 +134,62 @@ class Segments:
 
 def segments(texts: Sequence[str]) -> Iterator[Segments]:
     """All segments of the whole texts, in portions of bounded size. Empty tokens keep the texts apart."""
-    numbers, gap = defaultdict(count(1).__next__, {"": 0}), [""] * _CONTEXT
-    found = (map(itemgetter(0), _BLANKS_AND_TOKEN.finditer(text.rstrip(" \t"))) for text in texts)
-    coded = [np.fromiter(map(numbers.__getitem__, chain(tokens, gap)), np.int32) for tokens in found]
-    origins = np.cumsum([_CONTEXT, *map(len, coded)])
-    codes = np.concatenate([np.zeros(_CONTEXT, np.int32), *coded, np.zeros(MAX_TOKENS + _CONTEXT, np.int32)])
-    traits = np.array(list(map(_token_traits, numbers)), np.uint64)
-    ends = np.fromiter(map(len, numbers), np.int64)[codes].cumsum()
+    traits, ends = _tokens(" ".join(texts) + " ")
+    offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
+    owners, firsts = np.searchsorted(offsets, ends) - 1, np.searchsorted(ends, offsets)
+    origins = firsts + _CONTEXT * np.arange(1, len(offsets) + 1)
+    slots = np.arange(len(ends)) + _CONTEXT * (owners + 1)
+    padded = np.zeros((len(traits) + 1, origins[-1] + MAX_TOKENS + _CONTEXT), np.uint32)
+    padded[:-1, slots], padded[-1, slots] = traits, ends - offsets[owners]
     for start in range(_CONTEXT, origins[-1], _STARTS_AT_ONCE):
         stop = min(start + _STARTS_AT_ONCE, origins[-1]) + MAX_TOKENS - 1
         places = np.arange(start, stop)
         owner = np.searchsorted(origins, places, "right") - 1
-        around = traits.take(codes[start - _CONTEXT : stop + _CONTEXT], axis=0).T.copy()
-        yield Segments(around, owner, places - origins[owner], ends[places] - ends[origins[owner] - 1])
+        around = padded[:-1, start - _CONTEXT : stop + _CONTEXT].astype(np.uint64)
+        yield Segments(around, owner, places - origins[owner], padded[-1, start:stop].astype(np.int64))
 
 
-def _token_traits(written: str) -> tuple[int, ...]:
-    """Hashes of word and shape, class bit, digits, other letters, Luhn sums as is and shifted, size, blanks before."""
-    token = written.lstrip(" \t")
-    if not token:
-        return (0,) * 9
+def _tokens(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """For a text that ends in a blank: its tokens' `_token_traits` and blanks before, a row each, and their ends.
+
+    Nearly all tokens are short words or single signs, and those are handled as arrays of code points.
+    """
+    codes = np.frombuffer(text.encode("utf-32-le"), np.int32)
+    present = np.bincount(codes) > 0
+    signs, numbers = list(map(chr, np.flatnonzero(present))), (present.cumsum(dtype=np.int32) - 1).take(codes)
+    flags = np.array(list(map(_sign_flags, signs)), np.uint8).take(numbers)
+    goes_on, written = flags & np.roll(flags, 1) & _IN_WORDS > 0, flags != _BLANK
+    starts, ends = np.flatnonzero(written & ~goes_on), np.flatnonzero(written & ~np.roll(goes_on, -1)) + 1
+
+    first, rest = flags[starts], np.bitwise_or.reduceat(flags * goes_on, starts)
+    is_word, is_title = first & _IN_WORDS > 0, first & ~rest & _UPPER > 0
+    case = np.where(is_title, 0, np.where((first | rest) & (_UPPER | _LOWER) == _UPPER, 1, 2))
+    models = np.array([(*_token_traits(token), 0) for token in (*signs, "Aa", "AA", "aa")], np.uint32)
+    traits = models.T.take(np.where(is_word, len(signs) + case, numbers[starts]), axis=1)
+    powers, inverses = (np.full(len(codes), pow(GOLDEN, k, 2**32), np.uint32).cumprod(dtype=np.uint32) for k in (1, -1))
+    traits[0] = np.add.reduceat(models[:, 0].take(numbers) * powers, starts, dtype=np.uint32) * inverses[starts]
+    traits[4], traits[7], traits[8] = (ends - starts) * is_word, ends - starts, ~written[starts - 1]
+
+    rare = np.flatnonzero(((first | rest) & _NO_LETTER > 0) | (ends - starts >= _LONG_WORD))
+    bounds, described = zip(starts[rare].tolist(), ends[rare].tolist()), cache(_token_traits)
+    traits[:-1, rare] = np.reshape([described(text[start:end]) for start, end in bounds], (-1, len(traits) - 1)).T
+    return traits, ends
+
+
+def _sign_flags(sign: str) -> int:
+    if not sign.isalnum():
+        return _BLANK * (sign in " \t")
+    return _IN_WORDS | _NO_LETTER * (not sign.isalpha()) | _UPPER * sign.istitle() | _LOWER * sign.islower()
+
+
+def _token_traits(token: str) -> tuple[int, ...]:
+    """Hashes of word and shape, class bit, digits, other letters, Luhn sums as is and shifted, and size."""
+    if token in (" ", "\t"):
+        return (0,) * 8
     digits, luhn = "", (0, 0)
-    word = token.lower() if len(token) < 16 else token[:4] + "*"
+    word = token.lower() if len(token) < _LONG_WORD else token[:4] + "*"
     if token.isalpha():
-        kind, size = "T" if token.istitle() else "U" if token.isupper() else "a", min(len(token) // 16, 2)
+        kind, size = "T" if token.istitle() else "U" if token.isupper() else "a", min(len(token) // _LONG_WORD, 2)
     elif not token.isalnum():
         kind, size = token, 0
     else:
@@ -169,7 +201,7 @@ def _token_traits(written: str) -> tuple[int, ...]:
             kind, size = "h" if _HEX.fullmatch(token) else "m", min(len(token) // 8, 4)
     n_letters = len(token) - len(digits) if token.isalnum() else 0
     hashes = zlib.crc32(word.encode()), zlib.crc32(f"{kind}{size}".encode())
-    return *hashes, 2 << _CLASSES.find(kind) + 1, len(digits), n_letters, *luhn, len(token), len(written) - len(token)
+    return *hashes, 2 << _CLASSES.find(kind) + 1, len(digits), n_letters, *luhn, len(token)
 
 
 def _features(family: str, *templates: list[np.ndarray]) -> np.ndarray:
