@@ -1,14 +1,17 @@
 """Licence scans on made-up notices, and their pruning against a comparison with every template."""
 
 import random
+import re
+import time
 from collections import Counter
-from itertools import pairwise, product
+from itertools import pairwise
 
 import pytest
 
 from tests.helpers import records, tuples
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from vocalog.llm import queries
+from vocalog.llm.licence_templates import Template
 from vocalog.llm.licences import scan_licences
 
 WRAPPED_HEADER = """# Copyright 2001 Nobody
@@ -51,40 +54,69 @@ def test_notices_inside_longer_sentences(spark):
     assert found == list(enumerate(cases.values()))
 
 
+def test_only_the_licence_that_is_named_is_found(spark):
+    cases = {
+        "This project is licensed under the EUPL.": [],
+        "This project is licensed under the WTFPL.": [],
+        "This project is licensed under the LGPLv3.": ["LGPL-3.0"],
+        "This project is licensed under the AGPLv3.": ["AGPL-3.0"],
+        "This project is licensed under the\nApache License, Version 2.0.": ["Apache-2.0"],
+        "Licensed under the GNU General Public License,\nversion 3.": ["GPL-3.0"],
+        "SPDX-License-Identifier: LGPL-2.0": ["LGPL-2.0"],
+        "// SPDX-License-Identifier: (MIT OR Apache-2.0) AND ISC\nthis or GPL": ["Apache-2.0", "ISC", "MIT"],
+        "MIT License\n\nCopyright 2001 Nobody": ["MIT"],
+        "Name: tool\nLicense: MIT": ["MIT"],
+        "Some say that the MIT License is too short.": [],
+    }
+    found = tuples(scan_licences(documents(spark, enumerate(cases))), "doc_id", "licences")
+    assert found == list(enumerate(cases.values()))
+
+
+def test_time_grows_in_proportion_to_the_notices(spark):
+    def seconds(n_notices):
+        scan = scan_licences(documents(spark, [(0, "All rights reserved.\n" * n_notices)]))
+        start = time.perf_counter()
+        assert scan.first().licences == ["All-Rights-Reserved"]
+        return time.perf_counter() - start
+
+    assert seconds(2000) * 60 > seconds(32_000)
+
+
 @pytest.mark.parametrize("percent", [40, 80, 100])
-def test_pruning_loses_no_match(spark, percent):
+def test_pruning_loses_no_match_in_texts_of_several_passages(spark, percent):
     dice = random.Random(percent)
     words = [letter * size for letter in "abc" for size in (1, 2, 3)]
-    templates = [(f"L{k}", " ".join(dice.choices(words, k=dice.randint(2, 14)))) for k in range(12)]
-    edits = product(templates, range(4), range(4))
-    texts = [" ".join(text.split()[n_cut:] + dice.choices(words, k=n_added)) for (_, text), n_cut, n_added in edits]
-
-    def matches(tokens, name, template):
-        own, other = set(pairwise(tokens)), set(pairwise(template.split()))
-        rank = -2 * len(own & other) / (len(own) + len(other))
-        return [(rank, name, own & other)] if -rank >= percent / 100 else []
-
-    def best(text):
-        tokens = text.split()
-        whole = sorted(match for template in templates for match in matches(tokens, *template))[:1]
-        windows = []
-        for (name, template), start in product(templates, range(len(tokens))):
-            wording = template.split()
-            own = tokens[start : start + len(wording)]
-            if (len(own), own[0], own[-1]) == (len(wording), wording[0], wording[-1]):
-                places = set(range(start, start + len(own)))
-                windows += [((-len(both), rank, name), places, both) for rank, _, both in matches(own, name, template)]
-        standing = [
-            order[1:]
-            for order, places, both in windows
-            if not any(rival < order and places & others for rival, others, _ in windows)
-            and not any(both < shared for *_, shared in whole)
-        ]
-        rank, name = min(standing + [match[:2] for match in whole], default=(None, None))
-        return name, rank and -rank
-
-    found = tuples(scan_licences(documents(spark, enumerate(texts)), templates, percent), "doc_id", "licence", "dice")
-    assert found == [(k, *best(text)) for k, text in enumerate(texts)]
+    wordings = [dice.choices(words, k=dice.randint(2, 14)) for _ in range(12)]
+    names = [wording[dice.randrange(len(wording)) :][: dice.randint(1, 3)] for wording in wordings]
+    templates = [Template(f"L{k}", " ".join(wordings[k]), " ".join(names[k]), k % 3 == 0) for k in range(12)]
+
+    def edited():
+        own = dice.choice(wordings)[dice.choice([0, 0, 1, 3]) :] + dice.choices(words, k=dice.choice([0, 0, 1, 3]))
+        return " ".join(own) + dice.choice([" ", ", ", ". ", "\n", "\n#\n"])
+
+    def by_brute_force(text):
+        tokens, gaps, found = re.findall("[a-c]+", text), re.split("[a-c]+", text), {}
+        for start, k in ((start, k) for start in range(len(tokens)) for k in range(12)):
+            wording, name, end = wordings[k], names[k], start + len(names[k])
+            if tokens[start:end] != name:
+                continue
+            reach = 2 * max(len(other) for other, its in zip(wordings, names) if its == name)
+            origin = start - min(i for i in range(len(wording)) if wording[i : i + len(name)] == name)
+            spans = [] if templates[k].stands_alone else [(origin, origin + len(wording))]
+            for mark in (". ", "\n", "\n#\n"):
+                borders = [start - reach, end + reach, *(i for i, gap in enumerate(gaps) if mark in gap)]
+                spans.append((max(i for i in borders if i <= start), min(i for i in borders if i >= end)))
+            for first, last in spans:
+                own, other = set(pairwise(tokens[max(first, 0) : last])), set(pairwise(wording))
+                if 200 * len(own & other) >= percent * (len(own) + len(other)):
+                    match = -len(name), -2 * len(own & other) / (len(own) + len(other)), f"L{k}"
+                    found[start] = min(found.get(start, match), match)
+        rank, licence = min((match[1:] for match in found.values()), default=(None, None))
+        return licence, rank and -rank, sorted({match[2] for match in found.values()})
+
+    texts = ["".join(edited() for _ in range(dice.randint(1, 5))) for _ in range(200)]
+    found = tuples(scan_licences(documents(spark, enumerate(texts)), templates, percent))
+    assert found == [(k, *by_brute_force(text)) for k, text in enumerate(texts)]
 
 
 def test_the_sample_documents(spark, tables):

@@ -1,6 +1,20 @@
 """The built-in licence templates: one-line notices made by rule, and the standard wording of common licences."""
 
 from itertools import product
+from typing import NamedTuple
+
+
+class Template(NamedTuple):
+    """A `wording` that declares a licence. Its `name` is the run of its words that tells it from other licences.
+
+    One that `stands_alone`, like a heading, would be a mere mention inside a sentence.
+    """
+
+    licence: str
+    wording: str
+    name: str
+    stands_alone: bool = False
+
 
 # Ways to introduce a licence's name.
 _LEAD_INS = (
@@ -10,6 +24,7 @@ _LEAD_INS = (
     "Available under",
     "This work is licensed under",
     "This project is licensed under",
+    "Licensed under the terms of",
 )
 
 # SPDX identifiers, or family names where a notice gives no version, and how notices spell them.
@@ -21,12 +36,13 @@ _NAMES = {
     "BSD-3-Clause": ("the BSD 3-Clause License",),
     "MPL-2.0": ("the Mozilla Public License, Version 2.0", "the Mozilla Public License 2.0"),
     "GPL": ("the GNU General Public License",),
-    "GPL-2.0": ("the GNU General Public License, version 2", "the GNU General Public License v2.0", "the GPLv2"),
-    "GPL-3.0": ("the GNU General Public License, version 3", "the GNU General Public License v3.0", "the GPLv3"),
+    "GPL-2.0": ("the GNU General Public License, version 2", "the GNU General Public License v2", "the GPLv2"),
+    "GPL-3.0": ("the GNU General Public License, version 3", "the GNU General Public License v3", "the GPLv3"),
     "LGPL": ("the GNU Lesser General Public License",),
-    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1",),
-    "LGPL-3.0": ("the GNU Lesser General Public License, version 3",),
-    "AGPL-3.0": ("the GNU Affero General Public License, version 3",),
+    "LGPL-2.0": ("the GNU Library General Public License, version 2",),
+    "LGPL-2.1": ("the GNU Lesser General Public License, version 2.1", "the LGPLv2.1"),
+    "LGPL-3.0": ("the GNU Lesser General Public License, version 3", "the LGPLv3"),
+    "AGPL-3.0": ("the GNU Affero General Public License, version 3", "the AGPLv3"),
     "CC0-1.0": ("CC0 1.0", "CC0 1.0 Universal"),
     "Unlicense": ("the Unlicense",),
 }
@@ -56,29 +72,40 @@ _UNLICENSE = "This is free and unencumbered software released into the public do
 _GNU = """This program is free software: you can redistribute it and/or modify it under the terms of the GNU {kind}
 General Public License as published by the Free Software Foundation, either version {version} of the License, or (at
 your option) any later version."""
+_GNU_VARIANTS = {
+    "GPL-2.0": ("", "2"),
+    "GPL-3.0": ("", "3"),
+    "LGPL-2.1": ("Lesser", "2.1"),
+    "LGPL-3.0": ("Lesser", "3"),
+    "AGPL-3.0": ("Affero", "3"),
+}
 _BSD = """Redistribution and use in source and binary forms, with or without modification, are permitted provided that
 the following conditions are met:"""
 
 
-def builtin_templates() -> list[tuple[str, str]]:
-    """Pairs of a licence and a text that declares it."""
-    names = dict(_NAMES)
+def builtin_templates() -> list[Template]:
+    spellings = dict(_NAMES)
     for (short, long), (version, scope) in product(_COMMONS.items(), [("3.0", "Unported"), ("4.0", "International")]):
         spelled_out = f"a Creative Commons {long} {version} {scope} License"
-        names[f"CC-{short}-{version}"] = (f"CC {short} {version}", spelled_out)
-    return [
-        *((licence, f"{lead} {name}") for licence in names for name in names[licence] for lead in _LEAD_INS),
-        *((licence, f"SPDX-License-Identifier: {licence}") for licence in names),
-        ("All-Rights-Reserved", "All rights reserved."),
-        ("MIT", _MIT),
-        ("ISC", _ISC),
-        ("Apache-2.0", _APACHE),
-        ("BSD", _BSD),
-        ("MPL-2.0", _MOZILLA),
-        ("Unlicense", _UNLICENSE),
-        ("GPL-2.0", _GNU.format(kind="", version="2")),
-        ("GPL-3.0", _GNU.format(kind="", version="3")),
-        ("LGPL-2.1", _GNU.format(kind="Lesser", version="2.1")),
-        ("LGPL-3.0", _GNU.format(kind="Lesser", version="3")),
-        ("AGPL-3.0", _GNU.format(kind="Affero", version="3")),
+        spellings[f"CC-{short}-{version}"] = (f"CC {short} {version}", spelled_out)
+    templates = [
+        Template("All-Rights-Reserved", "All rights reserved.", "rights reserved"),
+        Template("MIT", _MIT, "hereby granted, free of charge"),
+        Template("ISC", _ISC, "fee is hereby granted"),
+        Template("Apache-2.0", _APACHE, "Apache License, Version 2.0"),
+        Template("BSD", _BSD, "Redistribution and use in source and binary forms"),
+        Template("MPL-2.0", _MOZILLA, "Mozilla Public License, v. 2.0"),
+        Template("Unlicense", _UNLICENSE, "unencumbered software"),
     ]
+    for licence, (kind, version) in _GNU_VARIANTS.items():
+        wording = _GNU.format(kind=kind, version=version)
+        templates.append(Template(licence, wording, wording[wording.index("GNU") : wording.index(" the License, or")]))
+    for licence, own in spellings.items():
+        templates.append(Template(licence, f"SPDX-License-Identifier: {licence}", f"Identifier: {licence}"))
+        templates.append(Template(licence, f"License: {licence}", f"License: {licence}", stands_alone=True))
+        for spelling in own:
+            name = spelling.removeprefix("the ").removeprefix("a ")
+            headings = [f"The {name}", f"License: {name}", *[name] * (" " in name)]
+            templates += [Template(licence, f"{lead} {spelling}", name) for lead in _LEAD_INS]
+            templates += [Template(licence, heading, name, stands_alone=True) for heading in headings]
+    return templates

@@ -1,61 +1,69 @@
-"""Licence scans: passages are compared with templates by the Dice coefficient of their word bigrams."""
+"""Licence scans: the text around each licence's name is compared with templates by the Dice coefficient of bigrams."""
 
 import re
-from collections.abc import Callable, Sequence
+from collections import defaultdict
+from collections.abc import Sequence
+from functools import reduce
 from itertools import pairwise
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vocalog.functions.literals import constant
 from vocalog.llm.documents import let, text_of
-from vocalog.llm.licence_templates import builtin_templates
+from vocalog.llm.licence_templates import Template, builtin_templates
 
-# Texts are cut into sentences, into lines, and into paragraphs at lines without a letter or digit.
-_PASSAGE_ENDS = (r"[.!?]\s", r"\n", r"\n[^\p{L}\p{N}\n]*+\n")
-_MATCHES = "array<struct<rank: double, licence: string, shared: array<string>, start: int, end: int>>"
+_WORD = r"[\p{L}\p{N}]+"
+# What ends a sentence, a line and a paragraph when it stands between two words.
+_PASSAGE_ENDS = (r"[.!?]\s", r"\n", r"\n[^\n]*+\n")
+# An operator in an SPDX expression, with the licence before it.
+_SPDX_OPERATOR = r"(spdx-license-identifier:|\G(?!\A))([ (]*+[\w.+-]++(?: with [\w.+-]++)?\)*+) ++(?:or|and)\b"
+_TEMPLATE = "struct<licence: string, bigrams: array<string>, before: int, after: int, stands_alone: boolean>"
+_NAMES = f"array<array<struct<words: array<string>, reach: int, templates: array<{_TEMPLATE}>>>>"
 
 
-def scan_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] | None = None, percent: int = 80) -> DataFrame:
+def scan_licences(docs: DataFrame, templates: Sequence[Template] | None = None, percent: int = 80) -> DataFrame:
     """One row per input row: `doc_id`, the best `licence` with its `dice`, and all `licences` found, sorted.
 
-    Each sentence, line and paragraph, and the text as a whole, takes the most similar of the `templates`, pairs of
-    licence and wording, if the Dice coefficient reaches `percent`. Case, punctuation, comment signs and the spelling of
-    "licence" do not count. Ties go to the first licence by name. Without a match, as for null and empty texts,
-    `licence` and `dice` are null and `licences` is empty.
+    Notices differ from each other in little but a name, so a template counts only where its name stands word for word.
+    There it is compared with the sentence, the line and the paragraph around the name, and, unless it has to stand
+    alone, with the words that its own wording would cover. A passage is followed for at most twice the length of the
+    name's longest template on either side. Of the templates whose Dice coefficient reaches `percent` at one place, that
+    with the longest name wins, so that a version beats its family. Then the higher coefficient wins, and then the first
+    licence by name. Case, punctuation, comment signs and the spelling of "licence" do not count.
 
-    Notices inside longer passages are found by comparing windows of each template's own length. A window must open
-    and close with the template's words, or a lead-in followed by any name would pass for a licence. It gives way to an
-    overlapping window, or a matched passage around it, that spells out more of a notice, such as the version.
-
-    The scan is one projection, so repeated rows and null ids come back as they are and no rows give no rows.
+    Without a match, as for null and empty texts, `licence` and `dice` are null and `licences` is empty. The scan is one
+    projection of `doc_id` and `text`, so repeated rows and null ids come back as they are, other columns may have any
+    name, and no rows give no rows. Time and memory grow in proportion to a text.
     """
     if not 0 < percent <= 100:
         raise ValueError("percent must be above 0 and at most 100")
-    templates = builtin_templates() if templates is None else templates
-    pairs = [(name, _template_bigrams(text)) for name, text in templates]
-    if not all(bigrams for _, bigrams in pairs):
-        raise ValueError("Every template needs at least two words")
-    catalogue = constant(
-        [{"licence": name, "bigrams": sorted(map(" ".join, bigrams))} for name, bigrams in pairs],
-        "array<struct<licence: string, bigrams: array<string>>>",
-    )
-    wordings = [(name, _template_words(text)) for name, text in templates]
-    key_words = constant(sorted({w for _, bigrams in pairs for w in _key_words(bigrams, percent)}), "array<string>")
+    by_opening = _names_by_opening(builtin_templates() if templates is None else templates)
+    catalogue = constant(list(by_opening), "array<string>"), constant([[], *by_opening.values()], _NAMES)
+    key_words = sorted({max(name["words"], key=len) for group in by_opening.values() for name in group})
+
+    def in_words(tokens: Column, gaps: Column, openings: Column, names: Column) -> Column:
+        def best_at(word: Column, start: Column) -> Column:
+            def stands_here(name: Column) -> Column:
+                return _run(tokens, start, start + F.size(name["words"])) == name["words"]
 
-    def best_match(tokens: Column) -> Column:
-        match = let(_bigrams(tokens), lambda bigrams: _best_template(bigrams, catalogue, percent))
-        return F.when(F.arrays_overlap(tokens, key_words), match)
+            found = F.filter(names[F.array_position(openings, word).cast("int")], stands_here)
+            return F.array_min(F.transform(found, lambda name: _best_template(tokens, gaps, start, name, percent)))
 
-    text = text_of()
-    cuts = F.array_distinct(F.array(F.array(text), *(F.split(text, end) for end in _PASSAGE_ENDS)))
+        return F.array_compact(F.transform(tokens, best_at))["match"]
 
-    def all_matches(tokens: Column) -> Column:
-        whole = F.flatten(F.transform(cuts, lambda passages: _passage_matches(passages, best_match)))
-        both = let(whole, lambda matched: _with_windows(matched, _window_matches(tokens, wordings, percent)))
-        return F.when(F.arrays_overlap(tokens, key_words), both).otherwise(F.array())
+    def in_text(folded: Column) -> Column:
+        def in_spelled_out(text: Column) -> Column:
+            parts = F.struct(F.regexp_extract_all(text, F.lit(_WORD), 0), F.split(text, _WORD), *catalogue)
+            return let(parts, lambda bound: in_words(*(bound[f"col{k}"] for k in range(1, 5))))
 
-    matches = let(_words(text), all_matches)
+        may_name_one = reduce(or_, map(folded.contains, key_words), F.lit(False))
+        spelled_out = F.regexp_replace(folded, _SPDX_OPERATOR, "$1$2 spdx-license-identifier:")
+        text = F.when(folded.contains("spdx"), spelled_out).otherwise(folded)
+        return F.when(may_name_one, let(text, in_spelled_out)).otherwise(F.array())
+
+    matches = let(F.replace(F.lower(text_of()), F.lit("licenc"), F.lit("licens")), in_text)
     best = F.array_min("matches")
     return docs.select("doc_id", matches.alias("matches")).select(
         "doc_id",
@@ -65,121 +73,71 @@ def scan_licences(docs: DataFrame, templates: Sequence[tuple[str, str]] | None =
     )
 
 
-def _words(text: Column) -> Column:
-    folded = F.replace(F.lower(text), F.lit("licenc"), F.lit("licens"))
-    return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{N}]+"), 0)
-
-
-def _bigrams(tokens: Column) -> Column:
-    with_next = F.transform(tokens, lambda word, k: F.concat(word, F.lit(" "), F.get(tokens, k + 1)))
-    return F.array_distinct(F.array_compact(with_next))
-
-
-def _template_words(text: str) -> list[str]:
-    return re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens"))
-
-
-def _template_bigrams(text: str) -> set[tuple[str, str]]:
-    return set(pairwise(_template_words(text)))
-
+def _names_by_opening(templates: Sequence[Template]) -> dict[str, list[dict]]:
+    """The templates grouped by their name, and the names by their first word."""
 
-def _passage_matches(passages: Column, best_match: Callable[[Column], Column]) -> Column:
-    """The matches of the passages that make up a text, with their `start` and `end` among its words."""
+    def words_of(text: str) -> tuple[str, ...]:
+        return tuple(re.findall(r"[^\W_]+", text.lower().replace("licenc", "licens")))
 
-    def step(state: Column, tokens: Column) -> Column:
-        end = state["end"] + F.size(tokens)
+    by_name, by_opening = defaultdict(list), defaultdict(list)
+    for template in templates:
+        words, name = words_of(template.wording), words_of(template.name)
+        before = next((k for k in range(len(words)) if words[k : k + len(name)] == name), None)
+        if len(words) < 2 or not name or before is None:
+            raise ValueError(f"A template needs at least two words, with its name among them, unlike {template}")
+        bigrams, after = sorted(set(map(" ".join, pairwise(words)))), len(words) - before - len(name)
+        by_name[name].append(template._asdict() | {"bigrams": bigrams, "before": before, "after": after})
+    for name, own in by_name.items():
+        longest = len(name) + max(template["before"] + template["after"] for template in own)
+        by_opening[name[0]].append({"words": name, "reach": 2 * longest, "templates": own})
+    return by_opening
 
-        def with_match(match: Column) -> Column:
-            placed = match.withField("start", state["end"]).withField("end", end)
-            return F.when(match.isNull(), state["found"]).otherwise(F.concat(state["found"], F.array(placed)))
 
-        return F.struct(end.alias("end"), let(best_match(tokens), with_match).alias("found"))
+def _run(tokens: Column, start: Column, end: Column) -> Column:
+    """The words from `start` to before `end`, with nulls beyond the text."""
+    return F.transform(F.sequence(start, end - 1), lambda k: F.get(tokens, k))
 
-    nothing = F.struct(F.lit(0), F.array()).cast(f"struct<end: int, found: {_MATCHES}>")
-    return F.aggregate(F.transform(passages, _words), nothing, step)["found"]
 
+def _bigrams(tokens: Column, start: Column, end: Column) -> Column:
+    def bigram(k: Column) -> Column:
+        return F.when(k > start, F.concat(F.get(tokens, k - 1), F.lit(" "), F.get(tokens, k)))
 
-def _window_matches(tokens: Column, wordings: Sequence[tuple[str, list[str]]], percent: int) -> Column:
-    """The windows that match a template of their own length, and that no overlapping one beats."""
-    openings = sorted({words[0] for _, words in wordings})
-    entries = {opening: [] for opening in openings}
-    for name, words in wordings:
-        bigrams = sorted(set(map(" ".join, pairwise(words))))
-        entries[words[0]].append({"licence": name, "size": len(words), "last": words[-1], "bigrams": bigrams})
-    entry_type = "struct<licence: string, size: int, last: string, bigrams: array<string>>"
-    catalogue = constant([[], *entries.values()], f"array<array<{entry_type}>>")
+    return F.array_distinct(F.array_compact(F.transform(F.sequence(start, end - 1), bigram)))
 
-    def from_word(word: Column, start: Column) -> Column:
-        def match(template: Column) -> Column:
-            def scored(bigrams: Column) -> Column:
-                shared = F.array_intersect(bigrams, template["bigrams"])
-                n_both = F.size(bigrams) + F.size(template["bigrams"])
-                entry = F.struct(
-                    (-2 * F.size(shared) / n_both).alias("rank"),
-                    template["licence"].alias("licence"),
-                    shared.alias("shared"),
-                    start.alias("start"),
-                    (start + template["size"]).alias("end"),
-                )
-                return F.when(200 * F.size(shared) >= percent * n_both, entry)
 
-            return let(let(F.slice(tokens, start + 1, template["size"]), _bigrams), scored)
+def _best_template(tokens: Column, gaps: Column, start: Column, name: Column, percent: int) -> Column:
+    """For a name at `start`, its negated length and its best `match` of `rank`, the negated coefficient, and `licence`.
 
-        opened = catalogue[F.array_position(constant(openings, "array<string>"), word).cast("int")]
-        return F.transform(F.filter(opened, lambda one: F.get(tokens, start + one["size"] - 1) == one["last"]), match)
-
-    def precedence(window: Column) -> Column:
-        return F.struct((-F.size(window["shared"])).alias("size"), window["rank"], window["licence"])
-
-    def beats(other: Column, own: Column) -> Column:
-        return (other["start"] < own["end"]) & (own["start"] < other["end"]) & (precedence(other) < precedence(own))
-
-    reach = max((len(words) for _, words in wordings), default=0)
-
-    def unbeaten(by_start: Column) -> Column:
-        def stands(own: Column) -> Column:
-            near = F.flatten(F.slice(by_start, F.greatest(own["start"] - reach, F.lit(0)) + 1, 2 * reach))
-            return ~F.exists(near, lambda other: other.isNotNull() & beats(other, own))
-
-        return F.filter(F.array_compact(F.flatten(by_start)), stands)
-
-    return let(F.transform(tokens, from_word), unbeaten)
-
-
-def _with_windows(passages: Column, windows: Column) -> Column:
-    """The matches of passages, and those of windows that are not just a part of what a passage around them matched."""
-
-    def is_part(window: Column, passage: Column) -> Column:
-        is_inside = (passage["start"] <= window["start"]) & (window["end"] <= passage["end"])
-        is_less = F.size(window["shared"]) < F.size(passage["shared"])
-        return is_inside & is_less & (F.size(F.array_except(window["shared"], passage["shared"])) == 0)
-
-    return F.concat(passages, F.filter(windows, lambda own: ~F.exists(passages, lambda one: is_part(own, one))))
+    Null if there is none. `gaps` holds what stands before each word.
+    """
+    end = start + F.size(name["words"])
 
+    def passage(passage_end: str) -> Column:
+        def border(near: Column, far: Column) -> Column:
+            borders = F.filter(F.sequence(near, far), lambda k: F.get(gaps, k).rlike(passage_end))
+            return F.coalesce(F.get(borders, 0), far)
 
-def _key_words(bigrams: set[tuple[str, str]], percent: int) -> list[str]:
-    """The longest words of a template, as many as it takes that no passage can match without one of them."""
-    chosen, rest = [], bigrams
-    while 200 * len(rest) >= percent * (len(rest) + len(bigrams)):
-        chosen.append(max((word for pair in rest for word in pair), key=lambda word: (len(word), word)))
-        rest = {pair for pair in rest if chosen[-1] not in pair}
-    return chosen
+        borders = F.array(border(start, start - name["reach"]), border(end, end + name["reach"]))
+        return let(borders, lambda both: _bigrams(tokens, both[0], both[1]))
 
+    def best_of(passages: Column, template: Column) -> Column:
+        def n_both(own: Column) -> Column:
+            return F.size(own) + F.size(template["bigrams"])
 
-def _best_template(bigrams: Column, catalogue: Column, percent: int) -> Column:
-    """The best match as `rank` (the negated coefficient), `licence` and the `shared` bigrams; null if there is none."""
+        def match(own: Column) -> Column:
+            def scored(n_shared: Column) -> Column:
+                found = F.struct((-2 * n_shared / n_both(own)).alias("rank"), template["licence"].alias("licence"))
+                return F.when(200 * n_shared >= percent * n_both(own), F.struct(start - end, found.alias("match")))
 
-    def reaches(shared: Column, template: Column) -> Column:
-        return 200 * shared.cast("long") >= percent * (F.size(bigrams).cast("long") + F.size(template["bigrams"]))
+            return let(F.size(F.array_intersect(own, template["bigrams"])), scored)
 
-    def match(template: Column) -> Column:
-        def scored(shared: Column) -> Column:
-            dice = 2 * F.size(shared) / (F.size(bigrams) + F.size(template["bigrams"]))
-            entry = F.struct((-dice).alias("rank"), template["licence"].alias("licence"), shared.alias("shared"))
-            return F.when(reaches(F.size(shared), template), entry)
+        def is_of_similar_size(own: Column) -> Column:
+            # Two sets share at most the smaller one.
+            return 200 * F.least(F.size(own), F.size(template["bigrams"])) >= percent * n_both(own)
 
-        return let(F.array_intersect(bigrams, template["bigrams"]), scored)
+        window = _bigrams(tokens, start - template["before"], end + template["after"])
+        candidates = F.when(template["stands_alone"], passages).otherwise(F.array_append(passages, window))
+        return F.array_min(F.transform(F.filter(candidates, is_of_similar_size), match))
 
-    # Two sets share at most the smaller one, which rules out templates of too different a size.
-    sized = F.filter(catalogue, lambda entry: reaches(F.least(F.size(bigrams), F.size(entry["bigrams"])), entry))
-    return F.array_min(F.transform(sized, match))
+    around = F.array_distinct(F.array(*map(passage, _PASSAGE_ENDS)))
+    return let(around, lambda passages: F.array_min(F.transform(name["templates"], lambda one: best_of(passages, one))))
