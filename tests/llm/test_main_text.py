@@ -9,7 +9,7 @@ import pytest
 
 from tests.helpers import frame, records, tuples
 from tests.llm.corpora import prose
-from vocalog.llm import dom, main_text, queries
+from vocalog.llm import dom, main_text, page_examples, queries
 from vocalog.sources.tables import read_table
 
 FIRST, SECOND, OTHER = prose(1, 40), prose(2, 30), prose(3, 35)
@@ -28,12 +28,26 @@ LAYOUTS = {
     "unnamed": f'<div>{MENU}</div><div>{STORY}</div><div><a href="/">Imprint</a> 2020</div>',
     "framed": f'<form><div class="with-sidebar"><article>{STORY}</article><nav>{MENU}</nav></div></form>',
 }
+BOTH = f"<p>{FIRST}</p><p>{SECOND}</p>"
+MISLEADING = {
+    f'<div class="content has-sidebar">{BOTH}</div>': "",
+    f'<article class="post has-comments"><h2>Title</h2>{BOTH}</article>': "Title\n",
+    f'<form><div id="content">{BOTH}</div></form>': "",
+    f'<article class="post tag-social-media"><h1>Title</h1>{BOTH}</article>': "Title\n",
+    f'<article><h1>Title</h1><div class="builder-widget-container">{BOTH}</div></article>': "Title\n",
+    f'<main><article>{BOTH}</article><section id="discussion"><p>{OTHER}</section><div><a>Buy now</a></div></main>': "",
+    f'<main><article><h1>Title</h1>{BOTH}</article><section id="talk"><p>{OTHER}</section></main>': "Title\n",
+    f'<article><h1>Title</h1>{BOTH}</article><div id="comments">{f"<p>{OTHER}" * 200}</div>': "Title\n",
+}
 
 
 @pytest.fixture(scope="module")
-def extract(spark, tables):
-    weights = main_text.fit_extractor(main_text.label_by_landmarks(read_table(spark, tables, "pages")))
+def weights(spark, tables):
+    return main_text.fit_extractor(page_examples.surrogate_pages(read_table(spark, tables, "pages")))
+
 
+@pytest.fixture(scope="module")
+def extract(spark, weights):
     def run(sources, weights=weights):
         rows = [(k, None, source, "own", "own") for k, source in enumerate(sources)]
         pages = frame(spark, "page_id long, url string, html string, text string, main string", rows)
@@ -58,6 +72,25 @@ def test_layouts_that_training_never_showed(extract):
     assert dict(zip(LAYOUTS, extract(LAYOUTS.values()))) == dict.fromkeys(LAYOUTS, story)
 
 
+def test_misleading_names_lose_no_article_and_unknown_ones_add_nothing(extract):
+    for above, below in [("", ""), (f"<nav>{MENU}</nav>", "<footer>All of 2020</footer>")]:
+        found = extract(f"{above}{source}{below}" for source in MISLEADING)
+        assert found == [f"{title}{FIRST}\n{SECOND}" for title in MISLEADING.values()]
+
+
+def test_on_held_out_pages_training_beats_the_prior_and_a_rule(extract):
+    def by_landmarks(source):
+        nodes = dom.parse(source)
+        inside = {k for first, node in enumerate(nodes) if node.landmark for k in range(first, node.end)}
+        signed = {k for first, node in enumerate(nodes) if node.sign for k in range(first, node.end)}
+        return "\n".join(node.text for k, node in enumerate(nodes) if node.text and k in inside - signed)
+
+    sources, wanted = zip(*(page_examples.lay_out(prose(seed).split(), seed) for seed in range(400)))
+    results = extract(sources), extract(sources, main_text.PRIOR_WEIGHTS), map(by_landmarks, sources)
+    trained, prior, rule = (np.mean([ours == true for ours, true in zip(found, wanted)]) for found in results)
+    assert trained > max(0.7, prior + 0.1, rule + 0.1)
+
+
 def test_odd_pages(extract):
     cases = {
         None: "",
@@ -91,6 +124,6 @@ def test_marginals_equal_a_sum_over_all_labellings():
     weights = np.random.default_rng(0).normal(size=main_text.PRIOR_WEIGHTS.shape)
     states = np.array(list(product([False, True], repeat=len(forest.parents))))
     above = states[:, forest.parents]
-    events = np.stack([states, states & ~above, ~states & above], axis=1)
+    events = np.stack([states, states & ~above], axis=1)
     likelihoods = np.exp((events * (weights @ forest.features.T)).sum(axis=(1, 2)))
     assert main_text.marginals(weights, forest) == pytest.approx(np.average(events, axis=0, weights=likelihoods))

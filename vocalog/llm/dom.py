@@ -6,6 +6,8 @@ from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
+import numpy as np
+
 # HTML elements by the part that they play.
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = frozenset("p blockquote pre".split())
@@ -25,8 +27,9 @@ _ENDS["tr"] = {"tr", "td", "th"}
 # Words in classes, ids and roles that usually name something other than the article, or the article itself.
 _FURNITURE_WORDS = frozenset(
     "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share sharing sidebar signup social sponsor sponsored subscribe widget".split()
+    "contentinfo cookie cookies discussion footer header masthead menu modal nav navbar navigation newsletter notice "
+    "pagination popup promo related replies reply responses share sharing sidebar signup social sponsor sponsored "
+    "subscribe widget".split()
 )
 _CONTENT_WORDS = frozenset("article body content entry main post story text".split())
 _NAME_WORD = re.compile("[A-Z]?[a-z]+|[A-Z]+")
@@ -45,13 +48,22 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"?|'[^']*+'?|\S*+))?"
 # Eight digits are already beyond Unicode, and thousands would be refused as a number.
 _NUMERIC_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
-MARKUP_FEATURES = ("landmark", "in_landmark", "off_landmark", "furniture", "in_furniture", "content_name")
-SHAPE_FEATURES = ("bias", "is_text", "length", "link_share", "page_share", "prose", "heading", "headline")
+# How an element can suggest that it is no part of the article. A name leads if it opens a class, an id or a role.
+SIGNS = ("furniture_tag", "form", "leading_name", "other_name")
+# A sign may mean little on an element that holds the page's headline, or its bulk, the longest run of paragraphs.
+HOLDINGS = ("", "_with_bulk", "_with_headline")
+FEATURES = (
+    *(sign + holding for sign in SIGNS for holding in HOLDINGS),
+    *(f"below_{sign}{holding}" for sign in SIGNS for holding in HOLDINGS[:2]),
+    *"landmark in_article in_main off_article off_main content_name".split(),
+    *"holds_headline holds_bulk in_bulk in_core before_headline between".split(),
+    *"bias is_text length link_share link_in_prose page_share prose heading".split(),
+)
 
 
 @dataclass(slots=True)
 class Node:
-    """An element, or with the tag "" a block of text. Sizes include all descendants."""
+    """An element, or with the tag "" a block of text. Sizes include all descendants, which end before node `end`."""
 
     parent: int
     depth: int
@@ -59,60 +71,119 @@ class Node:
     text: str = ""
     n_chars: int = 0
     n_link_chars: int = 0
-    landmark: bool = False
-    furniture: bool = False
+    end: int = 0
+    landmark: str = ""
+    sign: str = ""
     content_name: bool = False
-    has_headline: bool = False
-    has_landmark: bool = False
-    in_landmark: bool = False
-    in_furniture: bool = False
 
 
 def parse(html: str) -> list[Node]:
-    """The nodes of a page in order, the root first. Any text parses, however broken or deep."""
+    """The nodes of a page in order, the root first. Any text parses, however broken or deep.
+
+    Elements without text are left out, and so are unmarked wrappers that fill their parent, so mere nesting changes
+    nothing.
+    """
     builder = _TreeBuilder()
     builder.read(html)
-    nodes = builder.nodes
-    for node in reversed(nodes[1:]):
-        parent = nodes[node.parent]
-        # A frame around the article, such as <div class="with-sidebar">, is no furniture whatever its name.
-        node.furniture &= not (node.has_landmark and node.has_headline)
-        node.landmark &= not node.furniture
-        parent.n_chars += node.n_chars
-        parent.n_link_chars += node.n_link_chars
-        parent.has_headline |= node.has_headline
-        parent.has_landmark |= node.has_landmark and not node.furniture
-    for node in nodes[1:]:
-        parent = nodes[node.parent]
-        node.in_furniture = node.furniture or parent.in_furniture
-        node.landmark &= not node.in_furniture
-        node.in_landmark = (node.landmark or parent.in_landmark) and not node.in_furniture
+    found = builder.nodes
+    for node in reversed(found[1:]):
+        found[node.parent].n_chars += node.n_chars
+        found[node.parent].n_link_chars += node.n_link_chars
+    nodes, numbers = found[:1], [0]
+    for node in found[1:]:
+        is_wrapper = node.tag in _CONTAINERS and not (node.sign or node.landmark or node.content_name)
+        if not node.n_chars or (is_wrapper and node.n_chars == found[node.parent].n_chars):
+            numbers.append(numbers[node.parent])
+            continue
+        node.parent = numbers[node.parent]
+        node.depth = nodes[node.parent].depth + 1
+        numbers.append(len(nodes))
+        nodes.append(node)
+    for number, node in reversed(list(enumerate(nodes))):
+        node.end = node.end or number + 1
+        nodes[node.parent].end = nodes[node.parent].end or node.end
     return nodes
 
 
-def features(nodes: list[Node]) -> list[tuple]:
-    """For each node its `MARKUP_FEATURES` and `SHAPE_FEATURES`."""
-    root = nodes[0]
-    plain_chars = max(root.n_chars - root.n_link_chars, 1)
-    return [
+def features(nodes: list[Node]) -> np.ndarray:
+    """A row of `FEATURES` for each node. None of them rules a node in or out; that is left to their weights."""
+    headline, bulk = _headline(nodes), _bulk(nodes)
+    above_headline, above_bulk = _path_to(nodes, headline) if headline else [], _path_to(nodes, bulk)
+    core = max(set(above_bulk).intersection(above_headline), default=bulk)
+    holdings = dict.fromkeys(above_bulk, HOLDINGS[1]) | dict.fromkeys(above_headline, HOLDINGS[2])
+    rows = np.zeros((len(FEATURES), len(nodes)))
+    column, covered = dict(zip(FEATURES, rows)), Counter()
+
+    def mark_subtree(feature: str, start: int, end: int) -> None:
+        column[feature][max(start, covered[feature]) : end] = 1
+        covered[feature] = max(end, covered[feature])
+
+    for number, node in enumerate(nodes):
+        if node.sign:
+            feature = node.sign + holdings.get(number, "")
+            column[feature][number] = 1
+            if f"below_{feature}" in column:
+                mark_subtree(f"below_{feature}", number + 1, node.end)
+        if node.landmark and number in holdings:
+            column["landmark"][number] = 1
+            mark_subtree(f"in_{node.landmark}", number, node.end)
+    for landmark in _LANDMARKS:
+        if covered[f"in_{landmark}"]:
+            column[f"off_{landmark}"][:] = 1 - column[f"in_{landmark}"]
+            column[f"off_{landmark}"][list(holdings)] = 0
+    column["holds_headline"][above_headline] = column["holds_bulk"][above_bulk] = 1
+    mark_subtree("in_bulk", bulk, nodes[bulk].end)
+    mark_subtree("in_core", core, nodes[core].end)
+    mark_subtree("before_headline", 0, headline)
+    mark_subtree("between", headline or bulk, nodes[bulk].end)
+    column["content_name"][:] = [node.content_name for node in nodes]
+
+    plain_chars = max(nodes[0].n_chars - nodes[0].n_link_chars, 1)
+    rows.T[:, FEATURES.index("bias") :] = [
         (
-            node.landmark,
-            node.in_landmark,
-            root.has_landmark and not node.in_landmark,
-            node.furniture,
-            node.in_furniture,
-            node.content_name and not node.in_furniture,
             1,
             not node.tag,
             math.log(min(node.n_chars, 1000) / 40) if node.text else 0,
-            node.n_link_chars / node.n_chars if node.n_link_chars and not node.in_landmark else 0,
+            node.n_link_chars / (node.n_chars or 1),
+            node.n_link_chars / node.n_chars if (node.tag or nodes[node.parent].tag) in _PROSE else 0,
             (node.n_chars - node.n_link_chars) / plain_chars,
             node.tag in _PROSE,
             node.tag in _HEADINGS,
-            node.tag == "h1",
         )
         for node in nodes
     ]
+    column["link_share"] -= column["link_in_prose"]
+    return rows.T
+
+
+def _path_to(nodes: list[Node], number: int) -> list[int]:
+    path = [number]
+    while path[-1]:
+        path.append(nodes[path[-1]].parent)
+    return path
+
+
+def _headline(nodes: list[Node]) -> int:
+    """The likeliest title: the text of a large heading, if possible in an article and under no sign. 0 without one."""
+    ranks, article_end = {}, 0
+    for number, node in enumerate(nodes):
+        article_end = max(article_end, node.end * (node.landmark == "article"))
+        if node.text and (heading := nodes[node.parent]).tag in ("h1", "h2"):
+            around = nodes[heading.parent]
+            if heading.tag == "h1" or not around.sign or around.n_chars == node.n_chars:
+                ranks[number] = number < article_end, not around.sign, heading.tag == "h1"
+    return max(ranks, key=ranks.get, default=0)
+
+
+def _bulk(nodes: list[Node]) -> int:
+    """The element with the most text, links aside, in its own paragraphs."""
+    sizes = Counter()
+    for node in nodes:
+        if node.text:
+            block = nodes[node.parent]
+            holder = block.parent if block.tag in _PROSE or block.tag in _HEADINGS else node.parent
+            sizes[holder] += node.n_chars - node.n_link_chars
+    return max(sizes, key=sizes.get, default=0)
 
 
 class _TreeBuilder:
@@ -182,14 +253,14 @@ class _TreeBuilder:
             self._n_open[closed] -= 1
 
     def _element(self, tag: str, attributes: dict[str, str], parent: int) -> Node:
-        node = Node(parent, self.nodes[parent].depth + 1, tag, has_headline=tag == "h1")
-        signs = {tag} & _FURNITURE
+        node = Node(parent, self.nodes[parent].depth + 1, tag)
+        node.landmark = next((kind for kind in (tag, attributes.get("role")) if kind in _LANDMARKS), "")
         if attributes and tag != "body":
-            names = " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-            words = {word.lower() for word in _NAME_WORD.findall(names)}
-            signs |= words & _FURNITURE_WORDS
-            node.content_name = not _CONTENT_WORDS.isdisjoint(words)
-        # The header of an article holds its headline.
-        node.furniture = bool(signs - {"header"} if self._n_open["article"] else signs)
-        node.landmark = node.has_landmark = tag in _LANDMARKS or attributes.get("role") in _LANDMARKS
+            listed = " ".join(attributes.get(name, "") for name in ("class", "id", "role")).split()
+            names = [[word.lower() for word in _NAME_WORD.findall(name)] for name in listed]
+            node.content_name = any(_CONTENT_WORDS.intersection(words) for words in names)
+            if suspect := [words for words in names if _FURNITURE_WORDS.intersection(words)]:
+                node.sign = "leading_name" if any(words[0] in _FURNITURE_WORDS for words in suspect) else "other_name"
+        if tag in _FURNITURE:
+            node.sign = "form" if tag == "form" else "furniture_tag"
         return node

@@ -1,10 +1,11 @@
 """The main text of web pages, by a conditional random field over each page's tree.
 
-Every node is boilerplate or content. Three rows of weights score a node's features: for being content, for being
-content under a boilerplate parent (entering), and for being boilerplate under a content parent (leaving).
+A node is content if it is or holds a block of the main text, and else boilerplate. Two rows of weights score a node's
+features: for being content, and for being content under a boilerplate parent (entering). Boilerplate under a content
+parent costs nothing, so no number of unwanted children can outvote the element that holds an article.
 """
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from itertools import batched
 
 import numpy as np
@@ -16,26 +17,15 @@ from vocalog.llm.batches import map_texts
 from vocalog.llm.documents import text_of
 from vocalog.llm.training import descend, fit_in_shards, hash_sample
 
-TRAINING_PAGES = 1000
+TRAINING_PAGES = 3000
 
 # The mean of the prior as (content, entering, leaving). It decides where the labelled pages show nothing.
 _PRIOR = {
-    "landmark": (3, 6, -3),
-    "in_landmark": (2.5, 0, 0),
-    "off_landmark": (-2.5, 0, 0),
-    "furniture": (-4, -3, 8),
-    "in_furniture": (-5, 0, 0),
-    "content_name": (1, 3, -1),
-    "bias": (-0.3, -3, -3),
-    "is_text": (0, -2, -2),
-    "length": (0.8, 0, 0),
-    "link_share": (-3, 0, 0),
-    "page_share": (1, 2, 0),
-    "prose": (1, 0, 0),
-    "heading": (0.5, 0, 0),
-    "headline": (2, 1, 0),
+    **dict.fromkeys((*dom.SIGNS, *(f"below_{sign}" for sign in dom.SIGNS), "link_share"), (-2, 0)),
+    **dict.fromkeys(("in_article", "in_main", "in_bulk"), (2, 0)),
+    "bias": (-1, -6),
 }
-PRIOR_WEIGHTS = np.array([_PRIOR[name] for name in dom.MARKUP_FEATURES + dom.SHAPE_FEATURES], float).T
+PRIOR_WEIGHTS = np.array([_PRIOR.get(name, (0, 0)) for name in dom.FEATURES], float).T
 
 
 @dataclass(frozen=True)
@@ -51,7 +41,7 @@ class Forest:
         sizes = np.array([len(tree) for tree in trees])
         parents, depths = np.array([(node.parent, node.depth) for tree in trees for node in tree]).T
         levels = np.split(np.argsort(depths, kind="stable"), np.bincount(depths).cumsum())[1:-1]
-        features = np.array([row for tree in trees for row in dom.features(tree)], float)
+        features = np.concatenate([dom.features(tree) for tree in trees])
         return cls(features, parents + np.repeat(sizes.cumsum() - sizes, sizes), levels)
 
 
@@ -60,8 +50,9 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
 
     The text is the blocks that are more likely content than not, in page order and one per line, with character
     references decoded and white space, <br> included, reduced to single spaces. It is empty for null or empty html and
-    where no block qualifies. Nothing is shuffled, so repeated rows and null ids or addresses come back as they are and
-    no rows give no rows.
+    where no block qualifies; a block at exactly even odds does not. Nothing is shuffled, so repeated rows and null ids
+    or addresses come back as they are, other columns may have any name, and no rows give no rows. A task holds about a
+    megabyte of pages, or one longer page, with some 500 bytes for each of their nodes.
     """
 
     def extract(batch: list[str]) -> list[list[str]]:
@@ -74,21 +65,10 @@ def extract_main_text(pages: DataFrame, weights: np.ndarray) -> DataFrame:
     return extracted.withColumnRenamed("main", "text").withColumn("n_chars", F.length("text").cast("long"))
 
 
-def label_by_landmarks(pages: DataFrame, max_pages: int = TRAINING_PAGES) -> DataFrame:
-    """Labelled pages for a crawl that has none: of about `max_pages`, those that mark their <article> or <main>."""
-
-    def label(batch: list[str]) -> list[list[str]]:
-        return [batch, [_joined(tree, [node.in_landmark for node in tree]) for tree in map(dom.parse, batch)]]
-
-    sample = hash_sample(pages.select(text_of("html").alias("text")), max_pages)
-    return map_texts(sample, lambda: label, "html string, main_text string").where(F.col("main_text") != "")
-
-
-def fit_extractor(labelled: DataFrame, max_pages: int = TRAINING_PAGES, epochs: int = 20) -> np.ndarray:
+def fit_extractor(labelled: DataFrame, max_pages: int = TRAINING_PAGES, epochs: int = 40) -> np.ndarray:
     """The weights that make the `main_text` of about `max_pages` pages most likely, given their `html`.
 
-    A main text has one block per line; null marks a page without content. Each page is learned twice, once with its
-    semantic tags and names hidden, so that the weights also serve pages that lack them. No pages give the prior.
+    A main text has one block per line; null marks a page without content. No pages give the prior.
     """
 
     def fit(examples: list[dict]) -> np.ndarray:
@@ -97,31 +77,30 @@ def fit_extractor(labelled: DataFrame, max_pages: int = TRAINING_PAGES, epochs:
             trees = [dom.parse(example["html"]) for example in some]
             forest = Forest.of(trees)
             states = np.concatenate([_states(tree, example["main_text"]) for tree, example in zip(trees, some)])
-            observed = np.array([states, states & ~states[forest.parents], ~states & states[forest.parents]])
-            is_shape = np.arange(forest.features.shape[1]) >= len(dom.MARKUP_FEATURES)
-            batches += [(forest, observed), (replace(forest, features=forest.features * is_shape), observed)]
-        return descend(PRIOR_WEIGHTS, batches, _gradient, epochs, rate=0.2, pull=0.01)
+            observed = np.array([states, states & ~states[forest.parents]])
+            batches.append((forest, observed))
+        return descend(PRIOR_WEIGHTS, batches, _gradient, epochs, rate=0.5, pull=1e-5)
 
     pairs = labelled.select(text_of("html").alias("html"), text_of("main_text").alias("main_text"))
     return fit_in_shards(hash_sample(pairs, max_pages), PRIOR_WEIGHTS, fit)
 
 
 def marginals(weights: np.ndarray, forest: Forest) -> np.ndarray:
-    """For each node the exact probabilities of being content, of entering and of leaving, by sum-product.
+    """For each node the exact probabilities of being content and of entering, by sum-product.
 
     With two states, a message is one number: the log odds of content.
     """
-    odds, entering, leaving = weights @ forest.features.T
+    odds, entering = weights @ forest.features.T
     upward = np.zeros_like(odds)
     for nodes in reversed(forest.levels):
-        upward[nodes] = np.logaddexp(leaving[nodes], odds[nodes]) - np.logaddexp(0, entering[nodes] + odds[nodes])
+        upward[nodes] = np.logaddexp(0, odds[nodes]) - np.logaddexp(0, entering[nodes] + odds[nodes])
         np.add.at(odds, forest.parents[nodes], upward[nodes])
-    result = np.zeros((3, len(odds)))
+    result = np.zeros((2, len(odds)))
     for nodes in forest.levels:
         below, above = odds[nodes], odds[forest.parents[nodes]] - upward[nodes]
-        enters, leaves = entering[nodes] + below, above + leaving[nodes]
-        content, boilerplate = np.logaddexp(enters, above + below), np.logaddexp(0, leaves)
-        result[1:, nodes] = np.exp(np.array([enters, leaves]) - np.logaddexp(content, boilerplate))
+        enters = entering[nodes] + below
+        content, boilerplate = np.logaddexp(enters, above + below), np.logaddexp(0, above)
+        result[1, nodes] = np.exp(enters - np.logaddexp(content, boilerplate))
         odds[nodes] = content - boilerplate
     result[0] = np.exp(-np.logaddexp(0, -odds))
     return result
@@ -137,7 +116,7 @@ def _joined(tree: list[dom.Node], chosen) -> str:
 
 
 def _states(tree: list[dom.Node], main_text: str) -> np.ndarray:
-    """Content are the blocks that spell the main text, and the elements over them up to the one that holds them all."""
+    """Content are the blocks that spell the main text, and all elements over them."""
     lines = [" ".join(line.split()) for line in reversed(main_text.split("\n"))]
     texts = {node.text for node in tree}
     awaited = [line for line in lines if line and line in texts]
@@ -147,5 +126,4 @@ def _states(tree: list[dom.Node], main_text: str) -> np.ndarray:
             n_blocks[k] = bool(awaited.pop())
     for k in range(len(tree) - 1, 0, -1):
         n_blocks[tree[k].parent] += n_blocks[k]
-    holder = max(k for k, node in enumerate(tree) if node.tag and n_blocks[k] == n_blocks[0])
-    return (n_blocks > 0) & (np.arange(len(tree)) >= holder)
+    return n_blocks > 0

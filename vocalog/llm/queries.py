@@ -8,9 +8,10 @@ from vocalog.llm.encoding import encode
 from vocalog.llm.exact_dedup import exact_duplicates
 from vocalog.llm.language import fit_languages, identify_languages
 from vocalog.llm.licences import scan_licences
-from vocalog.llm.main_text import extract_main_text, fit_extractor, label_by_landmarks
+from vocalog.llm.main_text import extract_main_text, fit_extractor
 from vocalog.llm.mixing import cyclic_weights, plan_mix
 from vocalog.llm.near_dedup import near_duplicates
+from vocalog.llm.page_examples import surrogate_pages
 from vocalog.llm.pieces import read_model
 from vocalog.llm.pii import find_personal_data, fit_span_model
 from vocalog.llm.pii_examples import surrogate_examples
@@ -38,9 +39,9 @@ def exact_copies(spark: SparkSession, tables: str) -> DataFrame:
 
 
 def page_texts(spark: SparkSession, tables: str) -> DataFrame:
-    """The article of each page, by a model fitted on a sample of the pages that mark theirs."""
+    """The article of each page, by a model fitted on the pages' own words in many layouts."""
     pages = read_table(spark, tables, "pages")
-    return extract_main_text(pages, fit_extractor(stage(label_by_landmarks(pages))))
+    return extract_main_text(pages, fit_extractor(stage(surrogate_pages(pages))))
 
 
 def personal_data(spark: SparkSession, tables: str) -> DataFrame:
