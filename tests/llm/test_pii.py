@@ -97,6 +97,18 @@ def test_entities_without_digits_or_plain_capitalised_pairs_are_found(spark, mod
     assert spelled == [[case[1:]] for case in cases]
 
 
+def test_names_that_training_never_saw(model):
+    names = ["Oskar Lindqvist", "Priya Raman", "Tunde Adeyemi", "Noor Haddad", "Yuki Tanaka", "Ingrid Solberg"]
+    for name in names:
+        assert model.spans(f"My name is {name} and I live here.") == [("person", 11, 11 + len(name))]
+
+
+def test_documentation_of_code_holds_no_secrets_or_mail_addresses(model):
+    texts = list(pytest.importorskip("pydoc_data.topics").topics.values())
+    kinds = Counter(kind for spans in model.spans_of_all(texts, [()] * len(texts)) for kind, *_ in spans)
+    assert kinds["secret"] + kinds["email"] <= 3 and kinds.total() < sum(map(len, texts)) / 8000
+
+
 def test_the_bound_loses_nothing_against_scoring_every_segment(model):
     def unpruned(text):
         (some,) = pii_features.segments([text])

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from vocalog.llm import semi_markov
 from vocalog.llm.batches import map_texts
 from vocalog.llm.documents import text_of
-from vocalog.llm.pii_features import N_FEATURES, N_ORDER_FEATURES, Segments, segments
+from vocalog.llm.pii_features import MAX_TOKENS, N_FEATURES, N_ORDER_FEATURES, Segments, segments
 from vocalog.llm.pii_patterns import PATTERN_KINDS, pattern_spans
 from vocalog.llm.training import descend, fit_in_shards, hash_sample
 
@@ -29,6 +29,7 @@ class SpanModel:
 
     kinds: tuple[str, ...]
     weights: np.ndarray
+    max_tokens: int = MAX_TOKENS
 
     @property
     def transitions(self) -> np.ndarray:
@@ -46,7 +47,8 @@ class SpanModel:
         found = [[] for _ in texts]
         if not texts:
             return found
-        owners, tokens, characters, kinds, scores = map(np.concatenate, zip(*map(self._viable, segments(texts))))
+        viable = map(self._viable, segments(texts, self.max_tokens))
+        owners, tokens, characters, kinds, scores = map(np.concatenate, zip(*viable))
         by_text = np.lexsort((tokens[:, 0], owners))
         numbers, starts = np.unique(owners[by_text], return_index=True)
         for number, own in zip(numbers, np.split(by_text, starts[1:])):
@@ -85,8 +87,9 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
     A span is `kind`, `start` and `end` (code points, end excluded); both arrays are sorted by kind, in the order of the
     patterns and then of the model, and by start. The model's spans overlap neither each other nor a pattern's. Null and
-    empty texts have no spans. Nothing is shuffled, so repeated rows and null ids come back as they are and no rows give
-    no rows.
+    empty texts have no spans. Of equally good labellings, the one that ends first wins. Nothing is shuffled, so
+    repeated rows and null ids come back as they are, other columns may have any name, and no rows give no rows. A task
+    holds about a megabyte of texts, or one longer text, with some 50 bytes for each character.
     """
     kinds = (*PATTERN_KINDS, *model.kinds)
 
@@ -100,12 +103,16 @@ def find_personal_data(docs: DataFrame, model: SpanModel) -> DataFrame:
 
 
 def fit_span_model(
-    labelled: DataFrame, kinds: Sequence[str] = KINDS, max_examples: int = TRAINING_EXAMPLES, epochs: int = 3
+    labelled: DataFrame,
+    kinds: Sequence[str] = KINDS,
+    max_examples: int = TRAINING_EXAMPLES,
+    epochs: int = 3,
+    max_tokens: int = MAX_TOKENS,
 ) -> SpanModel:
     """Maximise the likelihood of the `spans` of about `max_examples` sentences or short passages in `text`.
 
-    Null spans mean none. Spans of other kinds, or that are no segments (see `pii_features`), teach nothing. Without
-    examples the model finds nothing.
+    An entity has at most `max_tokens` tokens (see `pii_features`). Null spans mean none. Spans that are longer, cut a
+    token or are of another kind teach nothing. Without examples the model finds nothing.
     """
     kinds = tuple(kinds)
     shape = N_FEATURES + len(kinds), len(kinds)
@@ -122,11 +129,11 @@ def fit_span_model(
         return slope
 
     def fit(examples: list[dict]) -> np.ndarray:
-        batches = [batch for some in batched(examples, 64) if len((batch := _Batch.of(some, kinds)).tokens)]
+        batches = [batch for some in batched(examples, 64) if len((batch := _Batch.of(some, kinds, max_tokens)).tokens)]
         return descend(np.zeros(shape, np.float32), batches, gradient, epochs, rate=0.3, pull=0.01)
 
     examples = hash_sample(labelled.select(text_of().alias("text"), "spans"), max_examples)
-    return SpanModel(kinds, fit_in_shards(examples, np.zeros(shape), fit).astype(np.float32))
+    return SpanModel(kinds, fit_in_shards(examples, np.zeros(shape), fit).astype(np.float32), max_tokens)
 
 
 @dataclass(frozen=True)
@@ -140,9 +147,9 @@ class _Batch:
     meetings: np.ndarray
 
     @classmethod
-    def of(cls, examples: Sequence[dict], kinds: tuple[str, ...]) -> "_Batch":
+    def of(cls, examples: Sequence[dict], kinds: tuple[str, ...], max_tokens: int) -> "_Batch":
         parts = []
-        for some in segments([example["text"] for example in examples]):
+        for some in segments([example["text"] for example in examples], max_tokens):
             further, first = np.nonzero(some.valid)
             parts.append((*some.places(first, first + further), some.features(first, first + further)))
         sequences, tokens, characters, features = map(np.concatenate, zip(*parts))

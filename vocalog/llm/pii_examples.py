@@ -15,9 +15,6 @@ from vocalog.llm.pii_patterns import luhn_sum
 from vocalog.llm.training import hash_sample
 from vocalog.session import stage
 
-_SNIPPET_CHARS = 70
-_CARRIER_DOCUMENTS = 2000
-
 # Ways to write each kind, with the entity in «». {d4} stands for four digits, {h}, {U} and {w} likewise for
 # hexadecimal digits, capitals or digits, and any letters or digits, and {A} for capitals; other names are lists below
 # or words of the text.
@@ -34,7 +31,8 @@ _FORMS = {
     ),
     "person": (
         "«{given} {Word}»|«{given} {Word}»|«{given} {given} {Word}»|{title} {Word}»|{title} {given} {Word}»|"
-        "«{given} {A1}. {Word}»|«{given} O'{Word}»|«{GIVEN} {WORD}»"
+        "«{given} {A1}. {Word}»|«{given} O'{Word}»|«{GIVEN} {WORD}»|"
+        "{whose} name is «{Word} {Word}»|{greeting} «{Word} {Word}»|{made} by «{Word} {Word}»"
     ),
     "address": "«{d3} {Word} {street}»|«{d2} {Word} {Word} {street}»|«{d4} {Word} {street}»|at «{d2} {Word} {street}»",
     "national_id": "«{d3}-{d2}-{d4}»|SSN «{d3}-{d2}-{d4}»|SSN: «{d9}»|passport «{U2}{d7}»",
@@ -50,13 +48,23 @@ _LOOK_ALIKES = (
     "${d3}.{d2}|{d1},{d3},{d3}|{d2}%|order {d8}|{not_card}|{not_card}|ISBN 978-{d1}-{d4}-{d4}-{d1}|commit {h40}|"
     "{U2} {U2}-{U2} {d1}.{d1}.|@{word}|{d3} {word}|{Word} {Word}|{Word} {Word} {Word} {Word}|{echo}|{echo}|"
     "the {Word} {Word}, {Word} {d1}|{Word} {Word} {Word}, {word} {d1}.|{WORD}{WORD}{WORD}{WORD}|"
-    "{Word} {Word}|{Word} {Word}|{Word}. {Word} {Word}|{Word}. {echo}|{WORD} {WORD}|{word}={word}"
+    "{Word} {Word}|{Word} {Word}|{Word}. {Word} {Word}|{Word}. {echo}|{WORD} {WORD}|{word}={word}|{h16}|id {h24}"
+)
+# Source code and its documentation, which have the quotes, brackets and dots of secrets and addresses.
+_CODE = (
+    '"{word}"|"{sign}"|"{word}()"|"{Word}{Word}{Word}"|"__{word}__"|{word} = "{word}"|{word}.{word}|({word}.{word}())|'
+    '{word}({word}, {d1})|{word}[{d1}:{d2}]|{word}_{word}={word}|{word} {sign} {word}|{word}: {Word}{Word}{Word}|'
+    '{key} "{sign}"|{key} {word}|{word}.{word}({word}).{word}|[{word}] ({word})|{word}{word}{word}|0x{h8}'
 )
 # What the names in braces stand for.
 _LISTS = {
     "tld": "com org net edu de fr es io",
     "call": "call phone: tel. Tel: mobile fax",
     "title": "«Mr. «Mrs. «Ms. «Dr. «Prof. «Herr «Frau «Madame «Señor",
+    "whose": "My my His Her Their",
+    "greeting": "Dear Hello Regards, Sincerely, Name: Author: Signed:",
+    "made": "written Written signed reviewed posted",
+    "sign": "+ - * / == -> ** % < >= := ...",
     "street": "Street St Avenue Ave Road Rd Lane Drive Boulevard",
     "country": "DE FR ES GB NL IT",
     "key": "token TOKEN api_key API_KEY secret password access_token",
@@ -75,17 +83,19 @@ _ALPHABETS = {
 }
 
 
-def surrogate_examples(docs: DataFrame, n_examples: int = TRAINING_EXAMPLES) -> DataFrame:
-    """About `n_examples` rows of `text` and `spans`, from snippets of a sample of the documents.
+def surrogate_examples(
+    docs: DataFrame, n_examples: int = TRAINING_EXAMPLES, n_documents: int = 2000, snippet_chars: int = 70
+) -> DataFrame:
+    """About `n_examples` rows of `text` and `spans`, each from `snippet_chars` characters of one of `n_documents`.
 
     The same documents give the same rows. Words of the snippets that might be personal data themselves are left out.
     """
-    carriers = stage(hash_sample(docs.select(text_of().alias("text")), _CARRIER_DOCUMENTS))
+    carriers = stage(hash_sample(docs.select(text_of().alias("text")), n_documents))
     turn = F.explode(F.sequence(F.lit(1), F.lit(math.ceil(n_examples / max(carriers.count(), 1)))))
     seeded = carriers.select("text", F.xxhash64("text").alias("seed"), turn.alias("turn"))
     seed = F.xxhash64("seed", "turn")
-    offset = F.pmod(seed, F.greatest(F.length("text") - _SNIPPET_CHARS, F.lit(1))).cast("int")
-    snippets = seeded.select(F.concat_ws(" ", seed, F.substring("text", offset + 1, _SNIPPET_CHARS)).alias("text"))
+    offset = F.pmod(seed, F.greatest(F.length("text") - snippet_chars, F.lit(1))).cast("int")
+    snippets = seeded.select(F.concat_ws(" ", seed, F.substring("text", offset + 1, snippet_chars)).alias("text"))
     planted = map_texts(snippets, lambda: _plant_all, f"sentence string, spans {SPANS}")
     return planted.withColumnRenamed("sentence", "text")
 
@@ -95,13 +105,13 @@ def _plant_all(snippets: list[str]) -> list[list]:
 
 
 def plant(snippet: str) -> tuple[str, list[tuple[str, int, int]]]:
-    """A snippet with one or two entities or look-alikes between its words, and the spans of the entities."""
+    """A snippet with up to three entities or look-alikes between its words, and the spans of the entities."""
     dice = random.Random(snippet)
     parts = [(None, word) for word in snippet.split(" ") if not re.search("[0-9@«»]|^AKIA", word)]
     words = re.findall(r"[^\W\d_]{2,12}", snippet) or ["word"]
-    for _ in range(dice.choice((1, 2))):
-        kind = dice.choice([*_FORMS, *["person"] * 3, "secret", *[None] * 10])
-        form = dice.choice(_FORMS.get(kind, _LOOK_ALIKES).split("|"))
+    for _ in range(dice.choice((1, 2, 3))):
+        kind = dice.choice([*_FORMS, *["person"] * 5, "secret", *[None] * 15])
+        form = dice.choice(_FORMS.get(kind, dice.choice([_LOOK_ALIKES, _LOOK_ALIKES, _CODE])).split("|"))
         written = re.sub(r"\{(\w+)\}", lambda field: _fill(field[1], words, dice), form)
         parts.insert(dice.randint(0, len(parts)), (kind, written + dice.choice(["", "", "", ".", ",", "!", ".\n"])))
     text, spans = "", []

@@ -1,6 +1,6 @@
 """The segments of texts, and their whole-span features.
 
-A token is a run of letters and digits, or any other single sign but a blank. Every run of up to `MAX_TOKENS` tokens of
+A token is a run of letters and digits, or any other single sign but a blank. Every run of up to `max_tokens` tokens of
 a text is a segment.
 """
 
@@ -40,12 +40,14 @@ class Segments:
     not `valid`. By token, `owner` is the number of its text, `position` its number there, and `characters` its bounds.
     """
 
-    def __init__(self, traits: np.ndarray, owner: np.ndarray, position: np.ndarray, ends: np.ndarray) -> None:
+    def __init__(
+        self, traits: np.ndarray, owner: np.ndarray, position: np.ndarray, ends: np.ndarray, max_tokens: int
+    ) -> None:
         """`traits` has a row per trait, and `_CONTEXT` more tokens on either side than the other arrays."""
         word, shape, kind, digits, letters, luhn, shifted_luhn, size, blanks = traits
         spaced = ((blanks > 0) | (size == 0) | (np.roll(size, 1) == 0)).astype(np.uint64)
         self._word, self._shape, self._kind, self._spaced = word, shape, kind, spaced
-        self._n_starts = len(owner) - MAX_TOKENS + 1
+        self._n_starts = len(owner) - max_tokens + 1
 
         def at(values: np.ndarray, offset: int = 0) -> np.ndarray:
             return values[_CONTEXT + offset :][: len(owner)]
@@ -113,7 +115,8 @@ class Segments:
             sums = self._total(np.where(odd, luhn, shifted_luhn)), self._total(np.where(odd, shifted_luhn, luhn))
             is_card_number &= np.where(self._final(odd), *sums) % 10 == 0
         spaces = self._total(self._spaced)
-        counts = np.arange(MAX_TOKENS, dtype=np.int32)[:, None], n_digits, n_letters, is_card_number, spaces - spaces[0]
+        further = np.arange(len(spaces), dtype=np.int32)[:, None]
+        counts = further, n_digits, n_letters, is_card_number, spaces - spaces[0]
         shifts = range(0, len(counts) * _COUNT_BITS, _COUNT_BITS)
         packed = np.stack(list(accumulate(self._final(self._kind << shifts.stop), np.bitwise_or))).view(np.int64)
         packed |= sum(values << np.int32(shift) for values, shift in zip(counts, shifts))
@@ -132,21 +135,23 @@ class Segments:
         )
 
 
-def segments(texts: Sequence[str]) -> Iterator[Segments]:
+def segments(texts: Sequence[str], max_tokens: int = MAX_TOKENS) -> Iterator[Segments]:
     """All segments of the whole texts, in portions of bounded size. Empty tokens keep the texts apart."""
+    if not 0 < max_tokens <= 2**_COUNT_BITS:
+        raise ValueError(f"max_tokens must be from 1 to {2**_COUNT_BITS}")
     traits, ends = _tokens(" ".join(texts) + " ")
     offsets = np.cumsum([0, *(len(text) + 1 for text in texts)])
     owners, firsts = np.searchsorted(offsets, ends) - 1, np.searchsorted(ends, offsets)
     origins = firsts + _CONTEXT * np.arange(1, len(offsets) + 1)
     slots = np.arange(len(ends)) + _CONTEXT * (owners + 1)
-    padded = np.zeros((len(traits) + 1, origins[-1] + MAX_TOKENS + _CONTEXT), np.uint32)
+    padded = np.zeros((len(traits) + 1, origins[-1] + max_tokens + _CONTEXT), np.uint32)
     padded[:-1, slots], padded[-1, slots] = traits, ends - offsets[owners]
     for start in range(_CONTEXT, origins[-1], _STARTS_AT_ONCE):
-        stop = min(start + _STARTS_AT_ONCE, origins[-1]) + MAX_TOKENS - 1
+        stop = min(start + _STARTS_AT_ONCE, origins[-1]) + max_tokens - 1
         places = np.arange(start, stop)
         owner = np.searchsorted(origins, places, "right") - 1
         around = padded[:-1, start - _CONTEXT : stop + _CONTEXT].astype(np.uint64)
-        yield Segments(around, owner, places - origins[owner], padded[-1, start:stop].astype(np.int64))
+        yield Segments(around, owner, places - origins[owner], padded[-1, start:stop].astype(np.int64), max_tokens)
 
 
 def _tokens(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +194,8 @@ def _token_traits(token: str) -> tuple[int, ...]:
     digits, luhn = "", (0, 0)
     word = token.lower() if len(token) < _LONG_WORD else token[:4] + "*"
     if token.isalpha():
-        kind, size = "T" if token.istitle() else "U" if token.isupper() else "a", min(len(token) // _LONG_WORD, 2)
+        is_title = token[0].istitle() and not any(map(str.istitle, token[1:]))
+        kind, size = "T" if is_title else "U" if token.isupper() else "a", min(len(token) // _LONG_WORD, 2)
     elif not token.isalnum():
         kind, size = token, 0
     else:
