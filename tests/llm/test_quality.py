@@ -1,6 +1,7 @@
 """Quality rules against plain Python, and the robust fit against a search of all subsets."""
 
 import random
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -62,12 +63,42 @@ def test_different_texts_with_equal_statistics_each_count(spark):
     assert tuples(verdicts.where("NOT kept"), "doc_id", "base_failed") == [(k, False) for k in range(100, 108)]
 
 
+def test_a_text_that_only_breaks_a_correlation_is_rejected_as_by_a_plain_fit(spark):
+    def styled(seed, capitals, digits):
+        dice = random.Random(seed)
+        signs = [sign.upper() if dice.random() < capitals else sign for sign in prose(seed, 300)]
+        return "".join("7" if sign != " " and dice.random() < digits else sign for sign in signs)
+
+    levels = np.linspace(0.05, 0.4, 200)
+    texts = [*(styled(k, level, level) for k, level in enumerate(levels)), styled(200, 0.08, 0.38)]
+    words, chars, capitals, others = (
+        np.array([len(re.findall(kind, text)) for text in texts]) for kind in (r"\S+", r"\S", "[A-Z]", "[7.]")
+    )
+    points = np.c_[np.log((chars + 1) / (words + 1)), np.arcsin(np.sqrt(np.c_[capitals, others] / chars[:, None]))]
+    ridge = np.mean(1 / chars) * np.array([1, 0.25, 0.25]) * 36 / len(texts) + 2.0**-20
+    widening, core = 0.75 / robust.chi_square_cdf(robust.chi_square_quantile(0.75, 6), 8), points
+    for _ in range(30):
+        offsets, scatter = points - core.mean(axis=0), np.cov(core.T, bias=True) * widening + np.diag(ridge)
+        distances = np.sqrt((offsets @ np.linalg.inv(scatter) * offsets).sum(axis=1))
+        core = points[np.argsort(distances)[:151]]
+
+    assert ((points[:-1].min(axis=0) < points[-1]) & (points[-1] < points[:-1].max(axis=0))).all()
+    verdicts = quality.judge_quality(documents(spark, enumerate(texts)))
+    _, kept, found = zip(*tuples(verdicts, "doc_id", "kept", "distance"))
+    assert list(kept) == (distances**2 <= 6 / 0.02).tolist() == [True] * 200 + [False]
+    assert found[-1] == pytest.approx(distances[-1], rel=0.15)
+
+
+def fit_in_the_plane(points):
+    return robust.McdEstimator(2).fit(points, points.selectExpr("`group`", "array(1e-4, 1e-4) AS ridge").distinct())
+
+
 def test_a_weight_counts_like_as_many_rows(spark):
     draw = np.random.default_rng(3)
     cells = list(zip((np.round(draw.normal(size=(20, 2)) * 1024) / 1024).tolist(), draw.integers(1, 30, 20).tolist()))
     rows = [(0, point, n) for point, n in cells] + [(1, point, 1) for point, n in cells for _ in range(n)]
     table = frame(spark, "`group` int, point array<double>, weight long", rows)
-    weighted, repeated = robust.McdEstimator([0.01, 0.01]).fit(table).collect()
+    weighted, repeated = fit_in_the_plane(table).collect()
     assert weighted.centre == pytest.approx(repeated.centre)
     assert weighted.precision == pytest.approx(repeated.precision)
 
@@ -83,7 +114,7 @@ def test_the_fit_finds_the_subset_with_the_smallest_determinant(spark, shuffle_j
     cloud = draw.normal(size=(12, 2)) @ [[2, 1], [0, 0.5]]
     points = np.round(np.r_[cloud, draw.normal([9, -9], 0.1, (4, 2))] * 1024) / 1024
     table = frame(spark, "`group` int, point array<double>", [(0, list(point)) for point in points])
-    (fit,) = robust.McdEstimator([0.01, 0.01]).fit(table).collect()
+    (fit,) = fit_in_the_plane(table).collect()
     best = np.array(min(combinations(points, 12), key=lambda some: np.linalg.det(np.cov(np.array(some).T))))
     # Of a normal distribution in two dimensions, the inner three quarters hold this share of the variance.
     retained = 1 - (1 + np.log(4)) / 4
@@ -102,4 +133,4 @@ def test_verdicts_agree_with_the_quality_labels(spark, tables):
     verdicts = queries.quality_verdicts(spark, tables).join(read_table(spark, tables, "labels"), "doc_id")
     outcomes = Counter(tuples(verdicts.where("NOT base_failed"), "quality", "kept"))
     assert outcomes[1, False] <= 0.01 * outcomes[1, True]
-    assert outcomes[0, False] > outcomes[0, True]
+    assert outcomes[0, False] >= 3 * outcomes[0, True]

@@ -1,13 +1,13 @@
 """Quality rules: fixed limits first, then outliers among the documents of the same language and source."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vocalog.llm.documents import WHITE_SPACE, let, row_key, text_of, words
 from vocalog.llm.places import place_of, stored, take_rows
-from vocalog.llm.robust import McdEstimator, chi_square_quantile
+from vocalog.llm.robust import McdEstimator
 from vocalog.operators.joins import lookup_join
 from vocalog.session import stage
 
@@ -16,42 +16,33 @@ MAX_REPEATED_PERCENT = 20
 WINDOW_WORDS = 5
 
 _START_BITS = 32
+# Statistics are rounded to multiples of this, which add up exactly, so the fits do not depend on the order of rows.
+_GRID = 1 / 1024
 
-# For each transformed statistic, a difference that ordinary short texts show by chance.
-RESOLUTIONS = {
-    "word_length": 0.1,
-    "symbols": 0.035,
-    "capitals": 0.07,
-    "non_letters": 0.12,
-    "repeated_lines": 0.17,
-    "repeated_words": 0.15,
-}
 
-
-def judge_quality(
-    docs: DataFrame, resolutions: Mapping[str, float] = RESOLUTIONS, support: float = 0.75, tail: float = 1e-4
-) -> DataFrame:
+def judge_quality(docs: DataFrame, support: float = 0.75, tail: float = 0.02, max_steps: int = 30) -> DataFrame:
     """One row per input row with its `text_statistics`, `base_failed`, `distance` and `kept`.
 
     A document fails the base rules with under 10 words (null and empty texts too) or over 20% of them repeated. The
-    others give each language and source a robust centre and scatter of the statistics named in `resolutions`, and
-    are rejected if their Mahalanobis `distance` lies in the upper `tail` of its chi-square distribution.
+    others give each language and source a robust centre and scatter of six statistics, from the `support` share of its
+    texts. Their tails are far heavier than normal ones, so the limit on the Mahalanobis `distance` is Chebyshev's: no
+    distribution with that centre and scatter has more than the share `tail` beyond it. A text at the limit is kept.
 
     Null is a language or source like any other. Every distinct text counts once in a fit, so copies and repeated rows
     cannot outvote other texts, and they share their verdict. A group with no more texts than statistics plus one has no
-    outliers; `distance` is null where the whole group fails the base rules. No rows give no rows.
+    outliers; `distance` is null where the whole group fails the base rules. Other columns are not read, and no rows
+    give no rows. A task holds one text with its words at a time.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     statistics = stage(text_statistics(docs)).withColumn("base_failed", failed)
-    transformed = _transformed_statistics()
-    # Multiples of 1/1024 add up exactly, so the fits do not depend on the order of rows.
-    point = F.array(*(F.rint(transformed[name] * 1024) / 1024 for name in resolutions))
+    values, chances = zip(*_transformed_statistics())
+    point = F.array(*(F.rint(value / _GRID) * _GRID for value in values))
     placed = statistics.withColumns({"group": F.struct("lang", "source"), "point": point})
 
-    estimator = McdEstimator(list(resolutions.values()), support)
-    cells = placed.where(~F.col("base_failed")).groupBy("group", "point")
-    fits = estimator.fit(stage(cells.agg(F.count_distinct("text_hash").alias("weight"))))
-    limit = chi_square_quantile(1 - tail, len(resolutions)) ** 0.5
+    estimator = McdEstimator(len(values), support, max_steps)
+    figures = F.count_distinct("text_hash").alias("weight"), F.max(F.array(*chances)).alias("chance")
+    cells = stage(placed.where(~F.col("base_failed")).groupBy("group", "point").agg(*figures))
+    fits, limit = estimator.fit(cells, _ridges(cells, len(values))), (len(values) / tail) ** 0.5
     distance = F.when(F.col("centre").isNotNull(), F.round(F.sqrt(estimator.squared_distance), 6))
     return (
         lookup_join(placed, fits, ["group"], spread_by="row_key")
@@ -132,17 +123,39 @@ def _with_twins(entries: Column, key: Callable[[Column], Column]) -> Column:
     return let(F.sort_array(entries), twinned)
 
 
-def _transformed_statistics() -> dict[str, Column]:
-    """A logarithm for the ratio and arcsine roots for the shares, whose spread then hardly depends on their level."""
+def _transformed_statistics() -> list[tuple[Column, Column]]:
+    """Each statistic, and about the variance that chance alone gives it in a text of this length.
 
-    def share(part: str, whole: str) -> Column:
-        return F.asin(F.sqrt(F.col(part) / F.greatest(F.col(whole), F.lit(1))))
+    The ratio gets a logarithm and the shares get arcsine roots, so that their spread hardly depends on their level.
+    """
 
-    return {
-        "word_length": F.log((F.col("word_chars") + 1) / (F.col("n_words") + 1)),
-        "symbols": share("n_symbols", "word_chars"),
-        "capitals": share("n_capitals", "word_chars"),
-        "non_letters": share("n_non_letters", "word_chars"),
-        "repeated_lines": share("n_dup_lines", "n_lines"),
-        "repeated_words": share("n_repeat_words", "n_words"),
-    }
+    def share(part: str, whole: str, unit: int = 1) -> tuple[Column, Column]:
+        n = F.greatest(F.col(whole), F.lit(1))
+        return F.asin(F.sqrt(F.col(part) / n)), unit / (4 * n)
+
+    return [
+        (F.log((F.col("word_chars") + 1) / (F.col("n_words") + 1)), 1 / (F.col("word_chars") + 1)),
+        share("n_symbols", "word_chars"),
+        share("n_capitals", "word_chars"),
+        share("n_non_letters", "word_chars"),
+        share("n_dup_lines", "n_lines"),
+        share("n_repeat_words", "n_words", unit=WINDOW_WORDS),
+    ]
+
+
+def _ridges(cells: DataFrame, size: int) -> DataFrame:
+    """What stands in for the variance where a group cannot show its own: a part of what chance would give.
+
+    That part is the share of its texts in which the statistic is 0, like symbols in prose, and is larger in a group
+    with few texts for the entries of a scatter. For a statistic that varies in a large group it vanishes.
+    """
+    n_texts = F.sum("weight")
+
+    def mean(value: Column) -> Column:
+        return F.sum(F.col("weight") * value.cast("double")) / n_texts
+
+    def ridge(k: int) -> Column:
+        part = F.greatest(mean(F.col("point")[k] == 0), F.least(size**2 / n_texts, F.lit(1.0)))
+        return mean(F.col("chance")[k]) * part + _GRID**2
+
+    return cells.groupBy("group").agg(F.array(*map(ridge, range(size))).alias("ridge"))

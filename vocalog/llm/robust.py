@@ -4,8 +4,8 @@ Concentration steps (Rousseeuw and Van Driessen, 1999) refit centre and scatter
 fit, which lowers the determinant. Every step is one pre-aggregated pass over all points, whatever a group's size.
 """
 
+import logging
 import math
-from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import cached_property, reduce
 from itertools import combinations_with_replacement, product
@@ -15,6 +15,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vocalog.operators.joins import Measured, lookup_join, measured
+from vocalog.session import materialize
+
+logger = logging.getLogger(__name__)
 
 # Points whose squared distances differ by less than about 3% lie in one shell and count as tied.
 _SHELLS_PER_E = 32
@@ -36,60 +39,63 @@ def chi_square_quantile(share: float, degrees: int) -> float:
 
 @dataclass(frozen=True)
 class McdEstimator:
-    """Fits tables of `group`, `point` (an array of doubles) and optionally `weight`, the times that a point counts.
+    """Fits tables of `group`, `point` (an array of `size` doubles) and optionally `weight`, the times that it counts.
 
-    `resolutions` has a standard deviation per coordinate that is added to every scatter, so a coordinate that is
-    constant in a group leaves the scatter invertible. `support` is the share of a group that the fit must cover.
+    `support` is the share of a group that the fit must cover. Fits that still improve after `max_steps` are logged.
     """
 
-    resolutions: Sequence[float]
+    size: int
     support: float = 0.75
     max_steps: int = 30
 
     def __post_init__(self) -> None:
-        if not 0.5 <= self.support < 1 or min(self.resolutions) <= 0:
-            raise ValueError("The support must be at least 0.5 and under 1, and resolutions must be positive")
+        if not 0.5 <= self.support < 1 or self.max_steps < 1:
+            raise ValueError("The support must be at least 0.5 and under 1, and max_steps at least 1")
 
     @cached_property
     def squared_distance(self) -> Column:
         """The squared Mahalanobis distance of `point` from `centre` under `precision`."""
-        size = len(self.resolutions)
+        size = self.size
         offsets = [F.col("point")[i] - F.col("centre")[i] for i in range(size)]
         terms = (offsets[i] * offsets[j] * F.col("precision")[i * size + j] * (1 + (i < j)) for i, j in self._pairs)
         return F.greatest(reduce(add, terms), F.lit(0.0))
 
-    def fit(self, points: DataFrame) -> DataFrame:
+    def fit(self, points: DataFrame, ridges: DataFrame) -> DataFrame:
         """One row per `group` with `centre`, `precision` (the inverse scatter, row by row) and `log_det`.
 
+        `ridges` has for each `group` a positive `ridge` per coordinate, which is added to its variance.
         The search starts twice, from all points and from a ball around the medians, and the smaller determinant wins.
         Coordinates should be rounded, since an exact median counts distinct values.
         """
         points = points if "weight" in points.columns else points.withColumn("weight", F.lit(1))
         entrants = points.withColumn("start", F.explode(F.lit(["all", "medians"])))
-        fits = measured(self._starts(points))
+        fits = measured(self._starts(points, ridges))
         for _ in range(self.max_steps):
             fits = measured(self._concentrate(entrants, fits))
-            if fits.rows.where(F.col("last_log_det") - F.col("log_det") > _SETTLED_LOG_DET).isEmpty():
+            unsettled = fits.rows.where(F.col("last_log_det") - F.col("log_det") > _SETTLED_LOG_DET)
+            if unsettled.isEmpty():
                 break
+        else:
+            logger.warning("%d fits have not settled after %d steps", unsettled.count(), self.max_steps)
         best = F.min_by(F.struct("centre", "precision", "log_det"), F.struct(F.round("log_det", 9), "start"))
         return fits.rows.groupBy("group").agg(best.alias("best")).select("group", "best.*")
 
-    def _starts(self, points: DataFrame) -> DataFrame:
-        size = len(self.resolutions)
+    def _starts(self, points: DataFrame, ridges: DataFrame) -> DataFrame:
+        size = self.size
         means = [(total / F.sum("weight")).alias(name) for name, total in self._moments.items()]
-        of_all = points.groupBy("group").agg(*means).select("group", *self._estimate)
         medians = F.array(*(F.percentile(F.col("point")[i], 0.5, F.col("weight")) for i in range(size)))
-        ball = [(i == j) / self.resolutions[i] ** 2 for i, j in product(range(size), repeat=2)]
-        of_medians = points.groupBy("group").agg(medians.alias("centre"), F.lit(ball).alias("precision"))
+        groups = materialize(points.groupBy("group").agg(*means, medians.alias("medians")).join(ridges, "group"))
+        ball = F.array(*(int(i == j) / F.col("ridge")[i] for i, j in product(range(size), repeat=2)))
         return (
-            of_all.select("group", "centre", "inverse.precision", F.lit("all").alias("start"))
-            .unionByName(of_medians.withColumn("start", F.lit("medians")))
+            groups.select("group", "ridge", *self._estimate)
+            .select("group", "ridge", "centre", "inverse.precision", F.lit("all").alias("start"))
+            .union(groups.select("group", "ridge", "medians", ball, F.lit("medians")))
             .withColumn("log_det", F.lit(math.inf))
         )
 
     def _concentrate(self, entrants: DataFrame, fits: Measured) -> DataFrame:
         """Refit on the nearest points. They are summed by shell, and the outermost shell counts in part."""
-        fit = ["group", "start", "last_log_det"]
+        fit = ["group", "start", "ridge", "last_log_det"]
         shell = F.floor(F.log(self.squared_distance + 1e-3) * _SHELLS_PER_E).alias("shell")
         shells = (
             lookup_join(entrants, fits, ["group", "start"], "inner", spread_by="point")
@@ -99,7 +105,7 @@ class McdEstimator:
         )
         total = F.sum("n").over(Window.partitionBy(*fit))
         nearer = F.sum("n").over(Window.partitionBy(*fit).orderBy("shell")) - F.col("n")
-        covered = F.greatest(F.ceil(total * self.support), F.floor((total + len(self.resolutions) + 1) / 2))
+        covered = F.greatest(F.ceil(total * self.support), F.floor((total + self.size + 1) / 2))
         part = F.col("part")
         return (
             shells.withColumn("part", F.least((covered - nearer) / F.col("n"), F.lit(1.0)))
@@ -112,24 +118,24 @@ class McdEstimator:
 
     @cached_property
     def _pairs(self) -> list[tuple[int, int]]:
-        return list(combinations_with_replacement(range(len(self.resolutions)), 2))
+        return list(combinations_with_replacement(range(self.size), 2))
 
     @cached_property
     def _moments(self) -> dict[str, Column]:
         """The weighted sums of the coordinates and of their products."""
         point = F.col("point")
-        firsts = {f"m_{i}": point[i] for i in range(len(self.resolutions))}
+        firsts = {f"m_{i}": point[i] for i in range(self.size)}
         seconds = {f"m_{i}_{j}": point[i] * point[j] for i, j in self._pairs}
         return {name: F.sum(F.col("weight") * value) for name, value in (firsts | seconds).items()}
 
     @cached_property
     def _estimate(self) -> tuple[Column, Column]:
         """`centre` and `inverse` from mean moments, widened by what trimming takes from a normal distribution."""
-        size = len(self.resolutions)
+        size = self.size
         widening = self.support / chi_square_cdf(chi_square_quantile(self.support, size), size + 2)
         means = [F.col(f"m_{i}") for i in range(size)]
         cells = {
-            (i, j): (F.col(f"m_{i}_{j}") - means[i] * means[j]) * widening + (i == j) * self.resolutions[i] ** 2
+            (i, j): (F.col(f"m_{i}_{j}") - means[i] * means[j]) * widening + (F.col("ridge")[i] if i == j else 0)
             for i, j in self._pairs
         }
         scatter = F.array(*(cells[min(pair), max(pair)] for pair in product(range(size), repeat=2)))
