@@ -4,6 +4,7 @@ import io
 import struct
 import wave
 from contextlib import contextmanager
+from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -48,6 +49,28 @@ def wav_bytes(pcm, rate=16000, channels=1, bits=16, encoding=1, before_data=b"")
     return b"RIFF" + struct.pack("<I", len(body)) + body
 
 
+def encoded_wav(signal, encoding, extensible=False, rate=16000, channels=1):
+    """A signal between -1 and 1 in an encoding like 'pcm24' or 'float32', with a note before it as tools write one."""
+    code, bits = (3, int(encoding[5:])) if encoding.startswith("float") else (1, int(encoding[3:]))
+    width = bits // 8
+    if code == 3:
+        data = np.asarray(signal, f"<f{width}").tobytes()
+    else:
+        levels = (int(x * 2 ** (bits - 1)) + 128 * (bits == 8) for x in signal)
+        data = b"".join(level.to_bytes(width, "little", signed=bits > 8) for level in levels)
+    sizes = channels, rate, rate * channels * width, channels * width, bits
+    layout = struct.pack("<HHIIHH", 0xFFFE if extensible else code, *sizes)
+    layout += struct.pack("<HHIH14x", 22, bits, 0, code) * extensible
+    chunks = [(b"fmt ", layout), (b"LIST", b"INFOa"), (b"data", data)]
+    body = b"".join(name + struct.pack("<I", len(part)) + part + b"\0" * (len(part) % 2) for name, part in chunks)
+    return b"RIFF" + struct.pack("<I", len(body) + 4) + b"WAVE" + body
+
+
+def file_states(folder):
+    """The time of last change of every file below a folder."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def tone(hertz, seconds, rate=16000, amplitude=8000):
     return amplitude * np.sin(2 * np.pi * hertz * np.arange(round(seconds * rate)) / rate)
 

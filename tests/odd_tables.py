@@ -154,6 +154,7 @@ SIDE_FILES = {
     "manifests/m.csv": [
         "audio,transcript", "store/0.wav,plain", "store/0.wav,plain", '"f,""q""","a, ""b"""', "", " ", ",", '"",""',
         "store/15.wav", "gone.wav, back\\slash ", "a,b,c", 'a,"open', '"a"b,c', "store/10.wav,",
+        'store/0.wav,6" of "plain" text',
     ],
     "rosters_piped/a.txt": [
         "1 | M", " 01 | M | x | 1 | t", "2|F|x|1|t", "2|M|x|1|t|extra", "3", "4 | m", "; x | M", "0|M",

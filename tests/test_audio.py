@@ -10,9 +10,10 @@ from tests.helpers import frame, mono_signals, tone, tuples, wav_bytes
 from vocalog.functions import signal, wav
 from vocalog.functions.wav import Sound
 from vocalog.operators import acoustics, audio, frames
-from vocalog.plans import export
+from vocalog.operators.batching import FIGURES, Model, clip_by_clip
+from vocalog.plans import export, inventory
 from vocalog.queries import annotation
-from vocalog.sources.files import Folder, list_audio_folder
+from vocalog.sources.files import Folder
 from vocalog.sources.outputs import latest_run
 from vocalog.sources.tables import read_table
 
@@ -85,25 +86,23 @@ def test_prepared_waveforms(spark, folder, output):
         assert rate != 16000 or np.array_equal(waveform, mono[:240000])
 
 
-def test_models_get_audio_at_16_khz_and_the_quality_model_only_15_seconds(spark):
-    def pitch():
-        return lambda sound: {"pitch": [float(sound.sample_rate)], "periodicity": [float(len(sound.samples))]}
+def model_of(measure):
+    return Model("made up", lambda device: clip_by_clip(measure))
 
-    def quality():
-        return lambda sound: {"stoi": 0.5, "sdr": float(len(sound.samples)), "pesq": 2.0}
 
-    scored = acoustics.score_clips(clips_of(spark, [0] * 160_000, rate=8000), acoustics.Models(pitch, None, quality))
-    assert tuples(scored) == [(0, [16000], [320_000], 0.5, 240_000, 2)]
+def test_models_get_audio_at_16_khz_and_the_quality_model_only_15_seconds(spark):
+    pitch = model_of(lambda sound: {"pitch": [float(sound.sample_rate)], "periodicity": [float(len(sound.samples))]})
+    quality = model_of(lambda sound: {"stoi": 0.5, "sdr": float(len(sound.samples)), "pesq": 2.0})
+    scored, _ = acoustics.score_clips(clips_of(spark, [0] * 160_000, rate=8000), acoustics.Models(pitch, None, quality))
+    assert tuples(scored.drop(*FIGURES)) == [(0, [16000], [320_000], 0.5, 240_000, 2)]
     with pytest.raises(ValueError, match="at least one model"):
         acoustics.score_clips(clips_of(spark), acoustics.Models())
 
 
 def test_flagged_frames_become_segments_that_cover_just_those_frames(spark):
-    def noise():
-        flags = [True, False, False, True, True, False]
-        return lambda sound: {"snr": [1.0, 99.0, 99.0, 2.0, 6.0, 99.0], "c50": [1.0] * 6, "speech": flags}
-
-    scored = acoustics.score_clips(clips_of(spark, [0]), acoustics.Models(noise=noise))
+    flags = [True, False, False, True, True, False]
+    noise = model_of(lambda sound: {"snr": [1.0, 99.0, 99.0, 2.0, 6.0, 99.0], "c50": [1.0] * 6, "speech": flags})
+    scored, _ = acoustics.score_clips(clips_of(spark, [0]), acoustics.Models(noise=noise))
     (row,) = frames.clip_measures(scored, acoustics.segment_rows(scored)).collect()
     assert row.asDict() == {"clip_id": 0, "snr": 3, "c50": 1, "speech_duration": pytest.approx(3 * 270 / 16000)}
 
@@ -128,7 +127,7 @@ def test_only_the_headers_of_real_files_are_read(spark, tmp_path):
     with open(tmp_path / "long.wav", "wb") as file:
         file.write(wav_bytes([])[:40] + size.to_bytes(4, "little"))
         file.truncate(44 + size)
-    (header,) = tuples(list_audio_folder(spark, str(tmp_path)), wav.header_duration(F.col("header")))
+    (header,) = tuples(inventory.list_exported_audio(spark, str(tmp_path)), "seconds")
     paths = ["long.wav", f"{tmp_path}/long.wav", f"file://{tmp_path}/long.wav", "gone.wav", ".", None]
     clips = frame(spark, "clip_id long, audio struct<bytes: binary, path: string>", enumerate((None, p) for p in paths))
     inspected = tuples(audio.inspect_audio(clips, Folder.at(spark, str(tmp_path))), "clip_id", "status", "duration")

@@ -8,9 +8,10 @@ import pyarrow.parquet as pq
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from tests.helpers import tone, tuples, wav_bytes
+from tests.helpers import encoded_wav, tone, tuples, wav_bytes
 from vocalog import cli
 from vocalog.commands.inputs import WriterOptions
+from vocalog.operators.batching import clip_by_clip
 from vocalog.sources.datasets import read_dataset
 from vocalog.sources.outputs import latest_run
 
@@ -23,21 +24,27 @@ def reporting():
     return lambda requests: [f"{len(requests)} at {one.sampling.temperature} {one.key.hex()}" for one in requests]
 
 
-def pitch_model():
+def pitch_model(device):
     """The recordings last a second, so the number of the strongest frequency is its pitch."""
-    return lambda sound: {"pitch": [float(abs(np.fft.rfft(sound.samples)).argmax())] * 2, "periodicity": [1.0] * 2}
 
+    def track(batch):
+        strongest = abs(np.fft.rfft(batch.samples[:, 0])).argmax(axis=1)
+        return [{"pitch": [float(hertz)] * 2, "periodicity": [1.0] * 2} for hertz in strongest]
 
-def noise_model():
-    return lambda sound: {"snr": [40.0] * 59, "c50": [55.0] * 59, "speech": [12 <= k < 47 for k in range(59)]}
+    return track
 
 
-def quality_model():
-    return lambda sound: {"stoi": 0.9, "sdr": 20.0, "pesq": 3.0}
+def noise_model(device):
+    speech = [12 <= k < 47 for k in range(59)]
+    return clip_by_clip(lambda sound: {"snr": [40.0] * 59, "c50": [55.0] * 59, "speech": speech})
 
 
-def separator():
-    return lambda sound: {"stems": [(sound.samples / 4).tolist()] * 4}
+def quality_model(device):
+    return clip_by_clip(lambda sound: {"stoi": 0.9, "sdr": 20.0, "pesq": 3.0})
+
+
+def separator(device):
+    return lambda batch: np.stack([batch.samples / 4] * 4, axis=1)
 
 
 MODELS = "--lexicon @/lexicon.parquet " + " ".join(
@@ -206,7 +213,7 @@ def test_all_describing_commands_take_the_same_writer_options(name):
 
 
 def test_relabelling_a_folder_keeps_skipped_new_and_replaced_shards(command, read, put):
-    put("audio/a.wav", recording(100))
+    put("audio/a.wav", encoded_wav([0.0] * 100, "pcm24", extensible=True, rate=100))
     put("work/rated.parquet", annotated(2, text="a b", file_name="a.wav"))
     put("work/skipped.parquet", annotated(1))
     command("relabel-word-rate --folder ~/work --audio-folder ~/audio")
@@ -237,11 +244,11 @@ def test_watching_keeps_the_columns_of_real_shards_and_names_absent_ones(command
 def test_audio_commands(command, read, raw, tmp_path):
     command("export-preview --source ~/raw --output ~/preview --rows 1")
     command("prepare-waveforms --source ~/raw --output ~/waveforms --rate 8000")
-    command("split-vocals --source ~/raw --separator tests.test_commands:separator --output ~/vocals")
+    command("separate --source ~/raw --devices a b --separator tests.test_commands:separator --output ~/vocals")
     command("check-audio --source ~/raw --output ~/checked")
     assert sorted(path.name for path in tmp_path.glob("preview/*/preview/*/*")) == ["100.wav", "200.wav"]
     assert tuples(read("waveforms"), "n_samples") == [(8000,)] * 4
-    assert tuples(read("vocals"), "n_samples") == [(16000,)] * 4
+    assert tuples(read("vocals"), "n_samples") == [(44100,)] * 4
     assert tuples(read("checked"), "status", "duration") == [("ok", 1.0)] * 4 + [("unreadable", None)]
 
 
@@ -368,3 +375,42 @@ def test_wrong_options_are_refused(command, put, line):
     put("job.json", '{"source": "x", "output": "y", "typo": 1}')
     with pytest.raises(SystemExit):
         command(line)
+
+
+def test_a_recipe_notices_a_named_file_that_appears(command, read, put):
+    put("lists/m.csv", 'audio,transcript\nlate.wav,"two\nlines"\n')
+    for status in ("file_absent", "ok"):
+        command("tag-manifests --manifests ~/lists/m.csv --lexicon @/lexicon.parquet --output ~/out")
+        assert tuples(read("out/tagged"), "text", "audio_status") == [("two\nlines", status)]
+        put("lists/late.wav", recording(100))
+
+
+def test_refreshing_after_a_shard_is_added_in_front(spark, command, read, put, raw, tmp_path):
+    command(f"refresh --source ~/raw --speaker-name Cy {MODELS} --output ~/voice")
+    put("raw/0.parquet", {"audio": [{"bytes": recording(150), "path": "x"}], "text": ["ab"], "speaker_id": ["3"]})
+    command(f"refresh --source ~/raw --speaker-name Cy {MODELS} --output ~/voice")
+    assert tuples(read("voice").where("change != 'unchanged'"), "shard", "utterance_pitch_mean") == [("0.parquet", 150)]
+    assert set(latest_run(spark, f"{tmp_path}/voice").read_json("summary.json")["n_computed"].values()) == {1}
+
+
+def test_commands_that_update_a_stored_corpus(command, read, put, raw):
+    put("scores/a.parquet", {"clip_id": [0, 1], "pesq": [1.0, 2.0]})
+    command("transcode --source ~/raw --output ~/plain")
+    command("withdraw-speakers --folder ~/plain --speakers 1")
+    command("remove-rows --folder ~/scores --where pesq=1")
+    command('set-values --folder ~/scores --values {"pesq":"pesq+1"}')
+    command("store-audio --source ~/plain --table ~/table")
+    command("merge-set --metadata ~/scores --table ~/table --name scores --strict")
+    assert tuples(read("table"), "speaker_id", "scores", "pesq") == [("2", "absent", None), ("2", "merged", 3)]
+
+
+def test_commands_for_loose_files(command, read, put):
+    put("waves/7/a.wav", recording(100))
+    put("lists/m.csv", "audio,transcript\n7/a.wav,one two\n")
+    command("take-inventory --root ~/waves --output ~/stock")
+    command("measure-recordings --root ~/waves --transcripts ~/lists/m.csv --output ~/measured")
+    command("import-manifests --manifests ~/lists --no-embed-audio --output ~/records")
+    command("convert-mixed --source ~/lists --output ~/converted")
+    assert tuples(read("stock"), "folder", "n_wav") == [("", 1), ("7", 1)]
+    assert tuples(read("measured"), "path", "word_rate") == [("7/a.wav", 2)]
+    assert tuples(read("records"), "audio_path", "transcript") == tuples(read("converted"), "audio", "transcript")

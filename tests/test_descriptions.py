@@ -50,7 +50,7 @@ def echoing(asked, failing_on=None, **options):
         asked.add(len(texts))
         return [text.upper() for text in texts]
 
-    return Generation(lambda: generator, retry_delay_seconds=0, **options)
+    return Generation(lambda: generator, retry_delay_seconds=0, **{"name": "shouting"} | options)
 
 
 def assert_fixed_columns(result, folder, sql):
@@ -177,7 +177,7 @@ def test_at_default_settings_a_stopped_run_repeats_no_saved_work(spark, output):
         return generator
 
     with pytest.raises(PySparkException, match="the model is gone"):
-        describe.describe_corpus(tagged, GENDER_ONLY, output, Generation(tiring, retry_delay_seconds=0))
+        describe.describe_corpus(tagged, GENDER_ONLY, output, Generation(tiring, "shouting", retry_delay_seconds=0))
     while spark.sparkContext.statusTracker().getActiveStageIds():
         time.sleep(0.1)
     n_saved = generation.saved_answers(spark, f"{output}/progress").count()
@@ -231,7 +231,7 @@ def test_a_failing_request_is_tried_five_times(tagged, output, n_failures):
         return lambda requests: next(replies)
 
     def run():
-        writer = Generation(load, retry_delay_seconds=0)
+        writer = Generation(load, "shouting", retry_delay_seconds=0)
         return describe.describe_corpus(tagged.where("utt_id = 1"), GENDER_ONLY, output, writer)
 
     if n_failures < 5:

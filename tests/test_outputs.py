@@ -23,9 +23,10 @@ from vocalog.operators.prompts import PromptSettings
 from vocalog.operators.side_files import in_folder
 from vocalog.plans import annotate, clean, combine, describe, export, ingest, recipes, stages, tag
 from vocalog.plans.strict import DataError
-from vocalog.queries import combining_sql
+from vocalog.queries import annotation_sql, combining_sql
 from vocalog.sources.datasets import read_dataset
 from vocalog.sources.outputs import complete_runs, latest_run, new_run
+from vocalog.sources.shards import ShardFolder
 from vocalog.sources.tables import read_settings, read_table
 
 UNWANTED_METADATA = ["shard", "row_no", "pitch", "periodicity", "snr", "c50"]
@@ -128,18 +129,23 @@ def test_annotation_renames_drops_audio_and_can_leave_out_quality(table, output,
     assert not {"audio", "pesq"} & set(run().read().columns)
 
 
-def test_relabelling_in_place_twice_gives_the_same_shards(spark, table, output, run):
+def test_relabelling_in_place_twice_gives_the_same_shards(spark, table, odd, output, run):
     with new_run(spark, output) as first:
         first.write(table("utterances"), by=["shard"])
+    states = []
     for _ in range(2):
-        annotate.relabel_word_rate(read_dataset(spark, output), table("wav_listing"), output)
+        annotate.relabel_word_rate(spark, output, table("wav_listing"))
         reasons = dict(tuples(run().report("skipped_shards")))
         assert reasons == {"nameless.parquet": "file_name", "no text.parquet": "text"}
+        states.append(tuples(ShardFolder.open(spark, output).files, "shard", "version", "path"))
+    assert states[0] == states[1]
+    assert all(path.startswith("run-000001/") == (shard in reasons) for shard, _, path in states[0])
     skipped = table("utterances").where("shard IN ('nameless.parquet', 'no text.parquet')")
-    unrated = read_dataset(spark, output).where("computed_rate IS NULL").drop("computed_rate")
+    current = read_dataset(spark, output)
+    unrated = current.where("computed_rate IS NULL").select(*skipped.columns)
     assert_same(unrated.withColumn("speaking_rate", F.col("speaking_rate").cast("double")), skipped.toArrow())
-    assert read_dataset(spark, output).count() == table("utterances").count()
-    assert_same(run().read(), complete_runs(spark, output)[1].read().toArrow())
+    rated = current.dropna(subset="computed_rate").select("utt_id", "shard", "computed_rate", "speaking_rate")
+    assert_same(rated, run_sql(odd, annotation_sql.WORD_RATE_CLASSES))
     assert set(tuples(run().report("audio_problems"), "audio_problem")) == {("absent",), ("unreadable",)}
 
 
@@ -339,7 +345,7 @@ def test_the_whole_chain_redoes_just_the_stages_that_failed_or_whose_inputs_chan
 
     some = table("clips").where("clip_id < 9")
     with pytest.raises(PySparkException, match="generator failed"):
-        describe_as("Ada", some, writer=Generation(lambda: lambda requests: [], attempts=1))
+        describe_as("Ada", some, writer=Generation(lambda: lambda requests: [], "mute", attempts=1))
     for name in ("Ada", "Bob", "Bob"):
         texts = tuples(describe_as(name, some).dropna(subset="text_description"), "text_description")
         assert texts and all(text.startswith(name) for (text,) in texts)

@@ -61,6 +61,7 @@ STATEMENTS = {
     cleaning.required_columns_check: cleaning_sql.LACKING_COLUMNS,
     combining.attach_file_names: combining_sql.ATTACHED_FILE_NAMES,
     combining.merge_audio_with_metadata: combining_sql.MERGED_CLIPS,
+    combining.merge_into_audio_store: combining_sql.STORED_AUDIO_WITH_SETS,
     combining.merge_violations: combining_sql.MERGE_VIOLATIONS,
     combining.add_gender_from_piped_roster: combining_sql.PIPED_ROSTER_GENDERS,
     combining.add_gender_from_tabbed_roster: combining_sql.TABBED_ROSTER_GENDERS,
@@ -83,6 +84,7 @@ STATEMENTS = {
     statistics.speaker_profiles: statistics_sql.SPEAKER_PROFILES,
     streams.stream_tag_utterances: streams_sql.TAGGED_COMPLETE_ROWS,
     streams.stream_hourly_label_counts: streams_sql.HOURLY_NOISE_COUNTS,
+    streams.stream_closed_hour_totals: streams_sql.CLOSED_HOUR_TOTALS,
     streams.stream_speaker_pitch: streams_sql.CURRENT_SPEAKER_PITCH,
     streams.stream_measure_stats: streams_sql.MEASURE_STATISTICS,
     streams.stream_pair_clips_with_scores: streams_sql.SCORED_CLIPS,

@@ -128,21 +128,31 @@ def test_checking_audio_shuffles_none_of_it_and_needs_no_python(spark, tables, s
     assert "Python" not in plan_of(durations, capsys)
 
 
-def test_lookups_too_large_to_broadcast_come_to_the_audio(spark, tables, shuffle_joins, capsys):
+def test_audio_crosses_one_shuffle_to_meet_a_lookup_too_large_to_broadcast(spark, tables, shuffle_joins, capsys):
     clips, tracks, files, lines = read_tables(spark, tables, "clips", "clip_tracks", "audio_files", "text_lines")
-    merged = merging.merge_metadata(clips, tracks, "clip_id", "sample_id", ["shard", "row_no"])
-    gendered = side_files.with_gender(clips, side_files.parse_roster(lines, side_files.PIPED_ROSTER))
-    transcribed = side_files.with_transcripts(files, side_files.parse_transcripts(lines))
-    assert not any("Exchange" in plan_of(rows, capsys) for rows in (merged, gendered, transcribed))
-    assert len(exchanges_of(merging.attach_by_position(clips, tracks, "corpus", "clip_id"), "array<float>")) == 1
-
-
-def test_only_named_files_leave_a_store_of_any_size(spark, tables, shuffle_joins):
+    roster, transcripts = side_files.parse_roster(lines, side_files.PIPED_ROSTER), side_files.parse_transcripts(lines)
+    # Room for the list of hot keys, but for none of the lookups.
+    with settings(spark, {joins.BROADCAST_BYTES_SETTING: 200, joins.ROWS_PER_SALT_SETTING: 15}):
+        joined = [
+            merging.merge_metadata(clips, tracks, "clip_id", "sample_id", ["shard", "row_no"]),
+            merging.attach_by_position(tracks, clips, "pesq", "clip_id"),
+            side_files.with_gender(clips, roster),
+            side_files.with_transcripts(files, transcripts),
+        ]
+    assert [len(exchanges_of(rows, "binary")) for rows in joined] == [1] * 4
+    assert not any("Python" in plan_of(rows, capsys) for rows in joined)
+
+
+def test_only_named_files_leave_a_store_and_any_store_is_shuffled_once(spark, tables):
     clips, files = read_tables(spark, tables, "clips", "audio_files")
     _, fetched = audio.payload_parts(clips, files)
     (shuffle,) = exchanges_of(fetched, "payload:binary")
-    n_wanted = fetched.join(files, F.col("audio.path") == files["path"], "left_semi").count()
+    n_wanted = files.join(fetched, F.col("audio.path") == F.col("path"), "left_semi").count()
     assert shuffle.child().execute().count() == n_wanted < files.count()
+    with settings(spark, {joins.BROADCAST_BYTES_SETTING: -1}):
+        _, unfiltered = audio.payload_parts(clips, files)
+    assert len(exchanges_of(unfiltered, "payload:binary")) == 1 and not exchanges_of(unfiltered, "content:binary")
+    assert tuples(unfiltered, "clip_id", "payload") == tuples(fetched, "clip_id", "payload")
 
 
 def test_phonemes_need_no_shuffle_with_a_lexicon_of_usual_size(spark, tables, capsys):

@@ -2,6 +2,7 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,7 +11,7 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.comparison import assert_same, run_sql
-from tests.helpers import tuples, wav_bytes
+from tests.helpers import frame, tuples, wav_bytes
 from vocalog.queries import streams_sql
 from vocalog.sources import schemas
 from vocalog.sources.files import read_audio_files
@@ -149,3 +150,25 @@ def test_a_running_job_picks_up_files_that_arrive_later(spark, deliver, odd, out
             for query in spark.streams.active:
                 query.stop()
     assert_same(job.result(), expected)
+
+
+def test_hours_are_published_once_as_they_close_and_their_state_is_freed(spark, tmp_path):
+    schema = "annotated_at timestamp, received_at timestamp, corpus string, snr double, c50 double, speech_duration int"
+    start, output = datetime(2025, 3, 1, tzinfo=UTC), str(tmp_path / "hours")
+
+    def receive(*minutes, snr=1.0):
+        """Restart the job with rows annotated and received at some minutes. Returns all totals and the open hours."""
+        rows = [(*(start + timedelta(minutes=minute) for minute in times), "a", snr, 1.0, 2) for times in minutes]
+        frame(spark, schema, rows).coalesce(1).write.parquet(str(tmp_path / "inbox"), mode="append")
+        totals = jobs.close_hours(read_stream(spark, str(tmp_path / "inbox"), schema), output, wait_hours=1)
+        state = spark.read.format("statestore").load(f"{output}/totals/progress")
+
+        def hour(column):
+            return (F.unix_seconds(column) - start.timestamp()) / 3600
+
+        figures = "n_rows", "n_incomplete", "speech_seconds", "n_late"
+        return tuples(totals, hour("hour_start"), *figures), tuples(state, hour("key.window.start"))
+
+    assert receive((10, 20), (500, 30), (59, 119), snr=None) == ([], [(0,), (1,)])
+    assert receive((0, 119), (59, 120), (70, 120)) == ([(0, 4, 3, 8, 0)], [(1,), (2,)])
+    assert receive((-900, 121), (600, 600)) == ([(0, 4, 3, 8, 0), (1, 1, 0, 2, 0), (2, 0, 0, 0, 2)], [(10,)])

@@ -1,14 +1,19 @@
 """The jobs as commands: they take paths and plain values, read the inputs, and run a plan."""
 
-from vocalog.commands import cleaning, combining, describing, inspecting, recordings, tagging, watching
+from vocalog.commands import cleaning, combining, describing, inspecting, recordings, tagging, updating, watching
 
 COMMANDS = (
     recordings.build_speaker_tables,
     recordings.import_manifests,
     recordings.convert,
+    recordings.convert_mixed,
+    recordings.take_inventory,
+    recordings.measure_recordings,
+    recordings.transcode,
     recordings.export_audio,
     recordings.export_preview,
     recordings.prepare_waveforms,
+    recordings.separate,
     recordings.split_vocals,
     recordings.annotate,
     recordings.tag_manifests,
@@ -35,8 +40,15 @@ COMMANDS = (
     describing.write_prompts,
     describing.collect_answers,
     describing.resume,
+    updating.refresh,
+    updating.store_audio,
+    updating.merge_set,
+    updating.remove_rows,
+    updating.withdraw_speakers,
+    updating.set_values,
     watching.watch_tags,
     watching.watch_noise,
+    watching.watch_hours,
     watching.watch_pitch,
     watching.watch_measures,
     watching.watch_scores,

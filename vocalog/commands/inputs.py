@@ -12,10 +12,12 @@ from vocalog.models.generators import through_endpoints
 from vocalog.operators import side_files
 from vocalog.operators.acoustics import Models
 from vocalog.operators.audio import Store
+from vocalog.operators.batching import Batching, Model
 from vocalog.operators.captions import Rules
 from vocalog.operators.descriptions import Writer
 from vocalog.operators.generation import Generation, Sampling
 from vocalog.operators.prompts import DEFAULT_TEMPLATES
+from vocalog.plans.inventory import list_exported_audio
 from vocalog.plans.recipes import Measuring
 from vocalog.sources import files, filesystem
 
@@ -48,12 +50,11 @@ class WriterOptions:
             chosen = through_endpoints(self.endpoints, self.model, Sampling(), self.max_parallel_requests)
         elif self.generator:
             chosen = resolve_name(self.generator)
-            chosen = chosen if isinstance(chosen, Generation) else Generation(chosen)
+            chosen = chosen if isinstance(chosen, Generation) else Generation(chosen, self.generator)
         else:
             return Rules(**self._given("temperature"))
         sampling = replace(chosen.sampling, **self._given("temperature", "max_new_tokens"))
-        name = chosen.name or self.generator
-        return replace(chosen, name=name, sampling=sampling, **self._given("batch_size", "save_every"))
+        return replace(chosen, sampling=sampling, **self._given("batch_size", "save_every"))
 
     def _given(self, *names: str) -> dict:
         return {name: value for name in names if (value := getattr(self, name)) is not None}
@@ -61,7 +62,11 @@ class WriterOptions:
 
 @dataclass(frozen=True)
 class MeasureOptions:
-    """Measures come from Parquet tables of `tracks` and `segments`, or from model loaders given as `module:name`."""
+    """Measures come from Parquet tables of `tracks` and `segments`, or from your own models.
+
+    A model is `module:name` of a `Model` or of its `load` function. Tasks take the `devices` in turn, and a batch
+    holds up to `batch_samples` samples with its padding.
+    """
 
     lexicon: str
     tracks: str | None = None
@@ -70,12 +75,21 @@ class MeasureOptions:
     noise_model: str | None = None
     quality_model: str | None = None
     audio_store: str | None = None
+    devices: Sequence[str] = Batching.devices
+    batch_samples: int = Batching.max_samples
 
     def load(self, spark: SparkSession, source: str, text_column: str = "text") -> Measuring:
         lexicon, tracks, segments = load_tables(spark, self.lexicon, self.tracks, self.segments)
-        loaders = (name and resolve_name(name) for name in (self.pitch_model, self.noise_model, self.quality_model))
+        models = (name and load_model(name) for name in (self.pitch_model, self.noise_model, self.quality_model))
+        batching = replace(Models.batching, devices=self.devices, max_samples=self.batch_samples)
         store = load_store(spark, self.audio_store, source)
-        return Measuring(lexicon, store, tracks, segments, Models(*loaders), text_column)
+        return Measuring(lexicon, store, tracks, segments, Models(*models, batching), text_column)
+
+
+def load_model(name: str) -> Model:
+    """The `Model` at `module:name`. A bare loader is known by that address."""
+    found = resolve_name(name)
+    return found if isinstance(found, Model) else Model(name, found)
 
 
 def load_tables(spark: SparkSession, *locations: str | None) -> list[DataFrame | None]:
@@ -92,7 +106,7 @@ def load_store(spark: SparkSession, location: str | None, source: str) -> Store:
 
 def load_listing(spark: SparkSession, location: str) -> DataFrame:
     """The exported audio files: their folder, or a `.parquet` table that lists it."""
-    return spark.read.parquet(location) if location.endswith(".parquet") else files.list_audio_folder(spark, location)
+    return spark.read.parquet(location) if location.endswith(".parquet") else list_exported_audio(spark, location)
 
 
 def load_scheme(

@@ -3,20 +3,23 @@
 A clip without bytes is read at its own path. Relative paths count from `audio_store`, by default the source's folder.
 """
 
+from collections.abc import Sequence
+from dataclasses import replace
 from pkgutil import resolve_name
 from typing import Literal
 
 from pyspark.sql import SparkSession
 
-from vocalog.commands.inputs import MeasureOptions, load_scheme, load_store
+from vocalog.commands.inputs import MeasureOptions, load_model, load_scheme, load_store
 from vocalog.operators import acoustics
 from vocalog.operators.columns import rename
 from vocalog.operators.side_files import parse_manifests
-from vocalog.plans import export, ingest, recipes
+from vocalog.plans import export, inference, ingest, inventory, recipes
 from vocalog.plans.annotate import annotate_corpus, model_output, require_measures
 from vocalog.sources.datasets import read_dataset, read_readable_shards
 from vocalog.sources.files import Folder, read_audio_files, read_lines
 from vocalog.sources.outputs import latest_run
+from vocalog.sources.records import PIECE_BYTES, read_csv_records
 
 
 def build_speaker_tables(spark: SparkSession, waves: str, transcripts: str, output: str) -> None:
@@ -32,13 +35,19 @@ def import_manifests(
     audio_store: str | None = None,
     audio_column: str | None = None,
     text_column: str | None = None,
+    embed_audio: bool = True,
+    piece_bytes: int = PIECE_BYTES,
 ) -> None:
-    """Turn CSV files of audio paths and transcripts into a dataset with embedded audio.
+    """Turn CSV files of audio paths and transcripts into a dataset, by default with the audio embedded.
 
-    They are a file's two columns, unless their names are given.
+    They are a file's two columns, unless their names are given. Quoted transcripts may run over several lines, and
+    tasks still share a large file in pieces of `piece_bytes`.
     """
-    lines, store = read_lines(spark, manifests, "*.csv"), load_store(spark, audio_store, manifests)
-    ingest.import_manifests(lines, store, output, audio_column, text_column)
+    records = read_csv_records(spark, manifests, piece_bytes)
+    if embed_audio:
+        ingest.import_manifests(records, load_store(spark, audio_store, manifests), output, audio_column, text_column)
+    else:
+        ingest.store_manifest_records(records, output, audio_column, text_column)
 
 
 def tag_manifests(
@@ -52,7 +61,7 @@ def tag_manifests(
     edges: str = "v2",
 ) -> None:
     """Annotate and tag the recordings that CSV files name. The speaking rate needs no model; other measures do."""
-    records = parse_manifests(read_lines(spark, manifests, "*.csv"), audio_column, text_column)
+    records = parse_manifests(read_csv_records(spark, manifests), audio_column, text_column)
     recipes.tag_manifests(records, measures.load(spark, manifests), load_scheme(spark, labels, edges), output)
 
 
@@ -61,6 +70,40 @@ def convert(spark: SparkSession, source: str, output: str) -> None:
     ingest.convert_to_parquet(spark, source, output)
 
 
+def convert_mixed(spark: SparkSession, source: str, output: str, piece_bytes: int = PIECE_BYTES) -> None:
+    """Convert a folder of CSV, JSON and ORC shards to Parquet under one schema, setting corrupt records aside."""
+    ingest.convert_mixed_shards(spark, source, output, piece_bytes)
+
+
+def take_inventory(spark: SparkSession, root: str, output: str) -> None:
+    """Count the files, WAV files, empty files and bytes under every folder of a tree, and list all files."""
+    inventory.take_inventory(spark, root, output)
+
+
+def measure_recordings(
+    spark: SparkSession, root: str, transcripts: str, output: str, decoder: str | None = None
+) -> None:
+    """Give format, duration, level and word rate of the recordings in a folder tree.
+
+    `transcripts` is a CSV file of paths from the root and texts, or a dataset with `file_name` and `text`. `decoder`
+    is `module:name` of a function from the bytes of any file that is not a WAV to a `Sound`.
+    """
+    if transcripts.endswith(".csv"):
+        records = parse_manifests(read_csv_records(spark, transcripts))
+        texts = records.where("NOT rejected").selectExpr("audio_path AS path", "transcript AS text")
+    else:
+        texts = read_dataset(spark, transcripts).selectExpr("file_name AS path", "text")
+    inventory.measure_recordings(root, texts, output, decoder and resolve_name(decoder))
+
+
+def transcode(
+    spark: SparkSession, source: str, output: str, decoder: str | None = None, audio_store: str | None = None
+) -> None:
+    """Embed all audio as 16-bit PCM WAV. `decoder` is `module:name` of a function that reads your other formats."""
+    clips, store = read_dataset(spark, source, "clip_id"), load_store(spark, audio_store, source)
+    export.transcode(clips, store, output, decoder and resolve_name(decoder))
+
+
 def export_audio(spark: SparkSession, source: str, output: str, audio_store: str | None = None) -> None:
     """Write every clip's audio to a WAV file and add the file's name to the shards."""
     clips, unreadable = read_readable_shards(spark, source, "clip_id")
@@ -89,19 +132,34 @@ def prepare_waveforms(
     export.prepare_waveforms(clips, load_store(spark, audio_store, source), output, rate, max_seconds)
 
 
-def split_vocals(
-    spark: SparkSession, source: str, output: str, separator: str | None = None, audio_store: str | None = None
+def separate(
+    spark: SparkSession,
+    source: str,
+    separator: str,
+    output: str,
+    audio_store: str | None = None,
+    audio_column: str = "audio",
+    rate: int = acoustics.SEPARATOR_BATCHING.rate,
+    channels: int = acoustics.SEPARATOR_BATCHING.channels,
+    batch_size: int = acoustics.SEPARATOR_BATCHING.max_clips,
+    downmix: bool = True,
+    devices: Sequence[str] = acoustics.SEPARATOR_BATCHING.devices,
 ) -> None:
-    """Write a vocals track and a track of everything else for every clip.
+    """Take every clip apart with your `separator` (`module:name`), and write its vocals and all else as WAV files.
 
-    The source is a table of stems, or clips for the model loader `separator` (`module:name`) to take apart.
+    Without `downmix`, recordings that have as many channels as the separator keep them.
     """
+    options = {"rate": rate, "channels": channels, "max_clips": batch_size, "downmix": downmix, "devices": devices}
+    clips, store = read_dataset(spark, source, "clip_id"), load_store(spark, audio_store, source)
+    batching = replace(acoustics.SEPARATOR_BATCHING, **options)
+    inference.separate_tracks(clips, store, load_model(separator), output, batching, audio_column)
+
+
+def split_vocals(spark: SparkSession, source: str, output: str) -> None:
+    """Mix a table of stored stems down to a vocals track and a track of everything else for every clip."""
     stems = read_dataset(spark, source, "clip_id")
-    if separator:
-        store = load_store(spark, audio_store, source)
-        stems = export.separate_stems(stems, store, resolve_name(separator), f"{output}/stems")
-    elif "stem" not in stems.columns:
-        raise ValueError("The source holds no stems, so a separator is needed")
+    if "stem" not in stems.columns:
+        raise ValueError("The source holds no stems, so a separator is needed: see the command separate")
     export.split_vocals(stems, output)
 
 

@@ -78,4 +78,4 @@ def retag(spark: SparkSession, source: str, table: str, labels: str = "v1", qual
 
 def relabel_word_rate(spark: SparkSession, folder: str, audio_folder: str) -> None:
     """Relabel the speaking rate of a working folder's shards by words per second of their audio files."""
-    annotate.relabel_word_rate(read_dataset(spark, folder, "utt_id"), load_listing(spark, audio_folder), folder)
+    annotate.relabel_word_rate(spark, folder, load_listing(spark, audio_folder))

@@ -43,6 +43,11 @@ def watch_noise(
     jobs.count_noise_labels(watch.rows(spark, source), load_scheme(spark, labels, edges), output, every=watch.every)
 
 
+def watch_hours(spark: SparkSession, source: str, output: str, wait_hours: int = 2, watch: Watch = Watch()) -> None:
+    """Publish each hour's totals per corpus once, `wait_hours` after its end, and count the rows that come later."""
+    jobs.close_hours(watch.rows(spark, source), output, wait_hours, watch.every)
+
+
 def watch_pitch(
     spark: SparkSession, source: str, output: str, labels: str = "v2", edges: str = "v2", watch: Watch = Watch()
 ) -> None:

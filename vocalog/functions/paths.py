@@ -11,6 +11,16 @@ def base_name(path: Column | str) -> Column:
     return F.substring_index(path, "/", -1)
 
 
+def parent(path: Column | str) -> Column:
+    """The folder of a relative path, which is empty for a bare name."""
+    return F.regexp_extract(path, r"(?s)\A(.*)/", 1)
+
+
+def unescaped(path: Column) -> Column:
+    """Spark writes and reports paths with percent escapes, but a plus sign in them is just a plus sign."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+
+
 def without_ending(name: Column, ending: str) -> Column:
     return F.when(name.endswith(ending), F.left(name, F.length(name) - len(ending))).otherwise(name)
 

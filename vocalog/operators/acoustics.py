@@ -1,27 +1,27 @@
 """Running acoustic models over all audio.
 
-The operators take clips with a `payload`, and leave out those whose audio cannot be read. Models are the
-user's own: a loader runs once per task and returns a function from a `Sound` to a dict of outputs.
+The operators take clips with a `payload`, and leave out those whose audio cannot be read. Models are the user's own and
+get padded batches; see `batching`.
 """
 
-from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vocalog.functions import signal
+from vocalog.functions import signal, wav
 from vocalog.functions.contours import NOISE_FRAMES_PER_SECOND
 from vocalog.functions.stretches import stretch
 from vocalog.functions.wav import Sound
 from vocalog.operators.audio import map_audio
-from vocalog.operators.frames import CHANNELS
+from vocalog.operators.batching import Batch, Batched, Batching, Model, map_batches
 
 MODEL_RATE = 16000
 QUALITY_SECONDS = 15
-
-Model = Callable[[Sound], dict]
-ModelLoader = Callable[[], Model]
+TRACKS = ("vocals", "others")
+# Separators are trained on stereo music. A batch holds up to eight clips of a minute.
+SEPARATOR_BATCHING = Batching(rate=44100, channels=2, max_samples=8 * 60 * 44100, max_clips=8)
 
 _OUTPUTS = {
     "pitch": "pitch array<float>, periodicity array<float>",
@@ -32,23 +32,25 @@ _OUTPUTS = {
 
 @dataclass(frozen=True)
 class Models:
-    """The loaders of those models that are to run. All get mono audio at 16 kHz.
+    """The models that are to run. All get batches of mono audio at 16 kHz and return a dict for each clip.
 
     `pitch` gives `pitch` and `periodicity` every 10 ms. `noise` gives `snr`, `c50` and the flag `speech` for every
-    270 samples. `quality` gives `stoi`, `sdr` and `pesq`, and gets the first 15 seconds.
+    270 samples. Neither may return frames of the padding. `quality` gives `stoi`, `sdr` and `pesq`, and gets the first
+    15 seconds.
     """
 
-    pitch: ModelLoader | None = None
-    noise: ModelLoader | None = None
-    quality: ModelLoader | None = None
+    pitch: Model | None = None
+    noise: Model | None = None
+    quality: Model | None = None
+    batching: Batching = Batching(MODEL_RATE)
 
     @property
-    def loaders(self) -> dict[str, ModelLoader]:
-        return {kind: load for kind, load in vars(self).items() if load}
+    def given(self) -> dict[str, Model]:
+        return {kind: model for kind in _OUTPUTS if (model := getattr(self, kind))}
 
     @property
     def identity(self) -> dict[str, str]:
-        return {kind: f"{load.__module__}:{getattr(load, '__qualname__', load)}" for kind, load in self.loaders.items()}
+        return {kind: model.name for kind, model in self.given.items()}
 
 
 def _speech_as_segments(scored: DataFrame) -> DataFrame:
@@ -65,25 +67,24 @@ def _speech_as_segments(scored: DataFrame) -> DataFrame:
     return scored.withColumn("segments", F.zip_with(borders(-1, 0), borders(1, 1), stretch)).drop("speech")
 
 
-def score_clips(clips: DataFrame, models: Models) -> DataFrame:
-    """Add the outputs of all models, with `speech` as `segments`, from one read, decoding and resampling."""
-    loaders = models.loaders
-    if not loaders:
+def score_clips(clips: DataFrame, models: Models) -> Batched:
+    """Add the outputs of all models, with `speech` as `segments`, from one decoding and resampling."""
+    given = models.given
+    if not given:
         raise ValueError("Scoring needs at least one model")
 
-    def score(sound: Sound, loaded: dict[str, Model]) -> dict:
-        whole, outputs = signal.resample(sound, MODEL_RATE), {}
-        for kind, model in loaded.items():
-            outputs |= model(signal.resample(whole, MODEL_RATE, QUALITY_SECONDS) if kind == "quality" else whole)
-        return outputs
+    def load_all(device: str):
+        loaded = {kind: model.load(device) for kind, model in given.items()}
 
-    scored = map_audio(
-        clips,
-        lambda sounds, model: [score(sound, model) for sound in sounds],
-        ", ".join(_OUTPUTS[kind] for kind in loaders),
-        setup=lambda: {kind: load() for kind, load in loaders.items()},
-    )
-    return _speech_as_segments(scored) if models.noise else scored
+        def score(batch: Batch) -> list[dict]:
+            outputs = [run(batch.cut(QUALITY_SECONDS) if kind == "quality" else batch) for kind, run in loaded.items()]
+            return [{name: own[name] for own in of_clip for name in own} for of_clip in zip(*outputs, strict=True)]
+
+        return score
+
+    schema = ", ".join(_OUTPUTS[kind] for kind in given)
+    scored, left_out = map_batches(clips, Model(repr(models.identity), load_all), schema, models.batching)
+    return Batched(_speech_as_segments(scored) if models.noise else scored, left_out)
 
 
 def segment_rows(scored: DataFrame) -> DataFrame:
@@ -92,22 +93,46 @@ def segment_rows(scored: DataFrame) -> DataFrame:
     return numbered.selectExpr("clip_id", "seg_no", "segment.start AS seg_start", "segment.end AS seg_end")
 
 
-def separate_sources(clips: DataFrame, load_model: ModelLoader) -> DataFrame:
-    """Four stems per clip at its own rate, as the rows that `frames.mix_stems` reads; stem 3 is the voice.
+def separate_vocals(clips: DataFrame, separator: Model, batching: Batching = SEPARATOR_BATCHING) -> Batched:
+    """Add the audio columns `vocals` and `others` as mono 16-bit WAV, with the level of each as `<track>_rms`.
 
-    The model gives `stems` for the mono signal, so both channels of a stem are the same.
+    The separator returns an array by clip, stem, channel and time. Its last stem is the voice, and the others are added
+    up. The stems are mixed down in the task that computed them, so they never cross into the JVM.
     """
 
-    def measure(sounds: Sequence[Sound], model: Model) -> list[dict]:
-        return [model(one) | {"sample_rate": one.sample_rate, "n_samples": len(one.samples)} for one in sounds]
+    def mixed(stems: np.ndarray, n_samples: int) -> dict:
+        tracks = {}
+        for name, channels in zip(TRACKS, (stems[-1], stems[:-1].sum(axis=0))):
+            content = wav.encode(Sound(channels[:, :n_samples].mean(axis=0), batching.rate))
+            tracks |= {name: content, f"{name}_rms": signal.levels(wav.decode(content))["rms"]}
+        return tracks
 
-    outputs = "sample_rate int, n_samples int, stems array<array<float>>"
-    separated = map_audio(clips.select("clip_id", "payload"), measure, outputs, setup=load_model)
-    return (
-        separated.select("clip_id", "sample_rate", "n_samples", F.posexplode("stems").alias("stem", "samples"))
-        .withColumn("channel", F.explode(F.lit(list(range(CHANNELS)))))
-        .select("clip_id", "stem", "channel", "sample_rate", "n_samples", "samples")
-    )
+    def load(device: str):
+        separate = separator.load(device)
+
+        def run(batch: Batch) -> list[dict]:
+            stems = np.asarray(separate(batch))
+            if stems.ndim != 4 or len(stems) != len(batch.lengths) or stems.shape[-1] < batch.lengths.max():
+                raise ValueError(f"The separator made stems of the shape {stems.shape} from {batch.samples.shape}")
+            return list(map(mixed, stems, batch.lengths))
+
+        return run
+
+    schema = ", ".join(f"{name} binary, {name}_rms double" for name in TRACKS)
+    rows, left_out = map_batches(clips, Model(separator.name, load), schema, batching)
+    names = {name: F.concat(F.lit(f"{name}/"), F.col("clip_id").cast("string"), F.lit(".wav")) for name in TRACKS}
+    audio = {name: F.struct(F.col(name).alias("bytes"), names[name].alias("path")) for name in TRACKS}
+    return Batched(rows.withColumns(audio), left_out)
+
+
+def level_meter(device: str):
+    """The loader of a model without weights: each clip's `rms`, to which the zeros of the padding add nothing."""
+
+    def measure(batch: Batch) -> list[dict]:
+        energies = np.square(batch.samples, dtype=float).mean(axis=1).sum(axis=1)
+        return [{"rms": level} for level in np.sqrt(energies / batch.lengths)]
+
+    return measure
 
 
 def prepare_waveforms(clips: DataFrame, rate: int = MODEL_RATE, max_seconds: int = QUALITY_SECONDS) -> DataFrame:

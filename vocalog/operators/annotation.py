@@ -1,5 +1,7 @@
 """Annotating clips with the continuous measures that tagging turns into keywords."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -29,19 +31,38 @@ def annotate(
     """
     require_columns(clips, ["clip_id"], "Annotation")
     named = rename(clips, {audio_column: "audio", text_column: "text"})
+    parts = acoustic_measures(named, tracks, segments, store, with_quality)
+    bare = named.drop("audio", *(name for part in parts for name in part.columns if name != "clip_id"))
+    spelled = with_phonemes(bare, lexicon, "clip_id").drop("n_words", "n_unknown")
+    return with_speaking_rate(with_measures(spelled, parts), over_speech=segments is not None)
+
+
+def acoustic_measures(
+    clips: DataFrame,
+    tracks: DataFrame | None,
+    segments: DataFrame | None,
+    store: Store | None,
+    with_quality: bool = True,
+) -> list[DataFrame]:
+    """Tables by `clip_id` of all that annotation takes from the sound and not from the transcript."""
     parts = []
     if tracks is not None or segments is not None:
-        tracks = named.select("clip_id").limit(0) if tracks is None else tracks
+        tracks = clips.select("clip_id").limit(0) if tracks is None else tracks
         parts.append(clip_measures(tracks, segments, with_quality))
     if segments is None:
         if store is None:
             raise ValueError("Annotating without voice segments needs the store of the recordings")
-        parts.append(audio_lengths(named, store))
-    bare = named.drop("audio", *(name for part in parts for name in part.columns if name != "clip_id"))
-    rows = with_phonemes(bare, lexicon, "clip_id").drop("n_words", "n_unknown")
-    for part in parts:
-        rows = rows.join(part, "clip_id", "left")
-    if segments is None:
+        parts.append(audio_lengths(clips, store))
+    return parts
+
+
+def with_measures(rows: DataFrame, parts: list[DataFrame]) -> DataFrame:
+    return reduce(lambda joined, part: joined.join(part, "clip_id", "left"), parts, rows)
+
+
+def with_speaking_rate(rows: DataFrame, over_speech: bool) -> DataFrame:
+    """Add the phonemes per second of `speech_duration`, which is 0 where null, or else of the whole `duration`."""
+    if not over_speech:
         return rows.withColumn("speaking_rate", rate_over_audio("phonemes", "duration"))
     timed = rows.withColumn("speech_duration", F.coalesce("speech_duration", F.lit(0.0)))
     return timed.withColumn("speaking_rate", rate_over_speech("phonemes", "speech_duration"))

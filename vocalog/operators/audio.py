@@ -2,7 +2,10 @@
 
 A clip's payload is `audio.bytes` or else the content of the store's file at `audio.path`. A store is a
 folder of real files or a table of `path` and `content`. Audio is by far the heaviest column, so embedded
-audio is shuffled only if there is too little of it to use all cores.
+audio is shuffled here only if there is too little of it to use all cores.
+
+With a folder, a WAV may have any of the `wav.ENCODINGS`. Tables are held to plain 16-bit PCM, to which `transcoded`
+brings every other format.
 """
 
 from collections.abc import Callable, Iterator, Sequence
@@ -15,9 +18,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from vocalog.functions import wav
-from vocalog.functions.wav import Sound, decode
-from vocalog.operators.in_place import join_in_place
-from vocalog.operators.joins import SALT, lookup_join, measured, rows_per_salt
+from vocalog.functions.wav import Decoder, Sound, decode
+from vocalog.operators.changes import digest
+from vocalog.operators.joins import SALT, Measured, lookup_join, measured, rows_per_salt
 from vocalog.operators.layout import spread
 from vocalog.session import materialize_and_sum
 from vocalog.sources.files import Folder
@@ -31,9 +34,9 @@ _AUDIO_ROW_WEIGHT = 200
 def fetch_payloads(rows: DataFrame, path: Column, store: Store, spread_by: Column | str) -> DataFrame:
     """Add `payload`, the store's content at each row's path, to rows that hold no audio yet.
 
-    Files in a folder are opened by the task that needs them. Of a table, only the recordings that some row
-    names are shuffled. The rows are light until then, so Spark would size its tasks far too large, most of all
-    where many rows name one file. The number of tasks therefore follows from the number of rows.
+    Files in a folder are opened by the task that needs them. A table is shuffled once, and without the
+    recordings that no row names if those names can be broadcast. The rows are light until then, so Spark would size
+    its tasks far too large, most of all where many rows name one file. So the number of rows sets that of tasks.
     """
     wanted, n_rows = materialize_and_sum(rows.withColumn("_path", path), F.lit(1))
     rows_per_task = max(1, rows_per_salt(rows) // _AUDIO_ROW_WEIGHT)
@@ -42,8 +45,12 @@ def fetch_payloads(rows: DataFrame, path: Column, store: Store, spread_by: Colum
         return wanted.repartition(n_tasks, spread_by).withColumn("payload", store.content(F.col("_path"))).drop("_path")
 
     demand = measured(wanted.groupBy("_path").agg(F.ceil(F.count("*") / rows_per_task).alias("_n_copies")))
-    copy = F.explode(F.sequence(F.lit(0), F.col("_n_copies") - 1))
-    named = join_in_place(store.withColumn("_path", F.col("path")), demand, ["_path"], "inner")
+    copy = F.explode(F.sequence(F.lit(0), F.coalesce("_n_copies", F.lit(1)) - 1))
+    offered = store.select(F.col("path").alias("_path"), "content")
+    if demand.fits:
+        named = lookup_join(offered, demand, ["_path"], "inner", spread_by=None)
+    else:
+        named = _with_copies_of_hot_files(offered, measured(demand.rows.where("_n_copies > 1")))
     files = named.select("_path", copy.alias(SALT), F.col("content").alias("payload"))
     own_copy = F.pmod(F.xxhash64(spread_by), F.coalesce("_n_copies", F.lit(n_tasks)))
     askers = lookup_join(wanted, demand, ["_path"], spread_by=spread_by).withColumn(SALT, own_copy).drop("_n_copies")
@@ -53,6 +60,12 @@ def fetch_payloads(rows: DataFrame, path: Column, store: Store, spread_by: Colum
     return left.hint("shuffle_hash").join(right, keys, "left").drop(*keys)
 
 
+def _with_copies_of_hot_files(files: DataFrame, hot: Measured) -> DataFrame:
+    if not hot.n_bytes:
+        return files.withColumn("_n_copies", F.lit(1).cast("long"))
+    return lookup_join(files, hot, ["_path"], spread_by=None)
+
+
 def payload_parts(clips: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
     """The clips with `payload` and its `source` ('bytes', 'path' or 'none'), in two parts.
 
@@ -73,8 +86,55 @@ def with_payload(clips: DataFrame, store: Store) -> DataFrame:
 
 
 def payloads_for_models(clips: DataFrame, store: Store, keep: Sequence[str] = ()) -> DataFrame:
-    """Just `clip_id`, the `keep` columns and `payload`, laid out for costly work on every clip."""
-    return with_payload(spread(clips.select("clip_id", *keep, "audio"), "clip_id"), store).drop("audio", "source")
+    """Just `clip_id`, the `keep` columns and `payload` of the readable clips, laid out for costly work on each."""
+    shared_out = spread(clips.select("clip_id", *keep, "audio"), "clip_id")
+    return payloads_with_layouts(shared_out, store, keep).where(F.isnotnull("layout")).drop("layout")
+
+
+def payloads_with_layouts(clips: DataFrame, store: Store, keep: Sequence[str] = ()) -> DataFrame:
+    """Just `clip_id`, the `keep` columns, `payload`, and its `layout` if it is readable."""
+    rows = with_payload(clips.select("clip_id", *keep, "audio"), store).drop("audio", "source")
+    # Exploding an array of one keeps Catalyst from copying the long expression into every filter on its result.
+    return rows.withColumn("layout", F.explode_outer(F.array(layout_in(store, "payload"))))
+
+
+def layout_in(store: Store | None, column: str) -> Column:
+    """The WAV layout of a binary column, if the store admits its encoding."""
+    return wav.wav_layout(column, pcm16_only=not isinstance(store, Folder))
+
+
+def transcoded(clips: DataFrame, store: Store, decoder: Decoder | None = None) -> DataFrame:
+    """Embed each clip's payload as plain 16-bit PCM, and tell the `audio_status`: 'ok', 'transcoded' or 'unreadable'.
+
+    Other WAV encodings, and other formats that the `decoder` can read, become mono at their own rate. Payloads that are
+    plain already or cannot be read stay byte for byte, and the first of these never leave the JVM.
+    """
+
+    @F.arrow_udf("binary")
+    def as_pcm16(contents: pa.Array) -> pa.Array:
+        sounds = (decode(content.as_py(), decoder) for content in contents)
+        return pa.array([sound and wav.encode(sound) for sound in sounds], pa.binary())
+
+    rows = with_payload(clips, store).withColumn("_plain", F.isnotnull(wav.wav_layout("payload", pcm16_only=True)))
+    converted = rows.withColumn("_new", as_pcm16(F.when(~F.col("_plain"), F.col("payload"))))
+    status = F.when(F.col("_plain"), "ok").when(F.isnotnull("_new"), "transcoded").otherwise("unreadable")
+    audio = F.col("audio").withField("bytes", F.coalesce("_new", "payload"))
+    return converted.withColumns({"audio": audio, "audio_status": status}).drop("payload", "_plain", "_new")
+
+
+def with_audio_version(clips: DataFrame, store: Store, result: str) -> DataFrame:
+    """Replace `audio` by a digest that changes with the payload, also when a named file appears or goes.
+
+    Real files are not opened: they count as changed with their size or time. No audio is shuffled.
+    """
+    content, path = F.col("audio.bytes"), F.col("audio.path")
+    own = clips.withColumns({result: digest(content), "_path": F.when(content.isNull(), path)}).drop("audio")
+    if isinstance(store, Folder):
+        located = own.withColumn("_file", store.version(F.col("_path")))
+    else:
+        files = store.select(F.col("path").alias("_path"), digest("content").alias("_file"))
+        located = lookup_join(own, files, ["_path"], spread_by="clip_id")
+    return located.withColumn(result, digest(result, "_path", "_file")).drop("_path", "_file")
 
 
 def inspect_audio(clips: DataFrame, store: Store, empty_is_absent: bool = False) -> DataFrame:
@@ -86,13 +146,13 @@ def inspect_audio(clips: DataFrame, store: Store, empty_is_absent: bool = False)
     content, path = F.col("audio.bytes"), F.col("audio.path")
     shortest = 1 if empty_is_absent else 0
     source = F.when(F.length(content) >= shortest, "bytes").when(F.length(path) >= shortest, "path")
-    own = clips.withColumns({"source": source.otherwise("none"), "_own": wav.wav_layout("audio.bytes")})
+    own = clips.withColumns({"source": source.otherwise("none"), "_own": layout_in(store, "audio.bytes")})
     source = F.col("source")
     own = own.withColumn("_path", F.when(source == "path", path)).drop("audio")
     if isinstance(store, Folder):
         located = own.withColumn("_file", store.layout(F.col("_path")))
     else:
-        file = F.struct(wav.wav_layout("content").alias("layout"))
+        file = F.struct(layout_in(store, "content").alias("layout"))
         files = store.select(F.col("path").alias("_path"), file.alias("_file"))
         located = lookup_join(own, files, ["_path"], spread_by="clip_id")
     layout = F.when(source == "bytes", F.col("_own")).otherwise(F.col("_file.layout"))

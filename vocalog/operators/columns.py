@@ -10,6 +10,11 @@ from pyspark.sql import functions as F
 from vocalog.functions.numbers import present
 
 
+def quoted(name: str) -> str:
+    """A column's name in a form in which dots and other signs mean nothing."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def require_columns(rows: DataFrame, needed: Iterable[str], purpose: str) -> None:
     """Fail before any work is done, naming every absent column."""
     absent = sorted(set(needed) - set(rows.columns))
@@ -53,6 +58,13 @@ def union(parts: Sequence[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
+def union_preferring_text(parts: Sequence[DataFrame]) -> DataFrame:
+    """Like `union`, but a column that is text in any part, like a rate that has become a keyword, is text in all."""
+    texts = {name for part in parts for name, kind in part.dtypes if kind == "string"}
+    casts = [{name: F.col(quoted(name)).cast("string") for name in texts.intersection(part.columns)} for part in parts]
+    return union([part.withColumns(own) for part, own in zip(parts, casts)])
+
+
 @dataclass(frozen=True)
 class Source:
     """One input of a union, with the renames that bring it to the shared column names."""

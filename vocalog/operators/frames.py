@@ -26,6 +26,12 @@ def _distinct_segments(segments: DataFrame) -> DataFrame:
     return segments.select("clip_id", "seg_no", "seg_start", "seg_end").distinct()
 
 
+def speech_durations(segments: DataFrame) -> DataFrame:
+    """Per clip, the summed length of its segments as `speech_duration`; overlaps count twice."""
+    seconds = F.sum(F.col("seg_end") - F.col("seg_start")).alias("speech_duration")
+    return _distinct_segments(segments).groupBy("clip_id").agg(seconds)
+
+
 def speech_per_clip(segments: DataFrame, frame_at: Callable[[Column], Column], max_frames: int) -> DataFrame:
     """Per clip: the segments' summed length as `speech_duration`, and the frames they cover as `stretches`.
 
@@ -124,8 +130,7 @@ def clip_measures(tracks: DataFrame, segments: DataFrame | None, with_quality: b
     renamed = [F.col(name).alias(new_name) for name, new_name in scores.items()]
     figures = scored.select("clip_id", *pitch, *means, *renamed)
     if speech:
-        seconds = F.sum(F.col("seg_end") - F.col("seg_start")).alias("speech_duration")
-        figures = figures.join(_distinct_segments(segments).groupBy("clip_id").agg(seconds), "clip_id", "full")
+        figures = figures.join(speech_durations(segments), "clip_id", "full")
     return figures.select("clip_id", *pitch, *noise, *speech, *scores.values())
 
 

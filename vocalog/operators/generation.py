@@ -57,7 +57,7 @@ class Generation:
     """
 
     load: Callable[[], Generator]
-    name: str = ""
+    name: str
     sampling: Sampling = Sampling()
     batch_size: int = 32
     save_every: int = 500
@@ -68,6 +68,8 @@ class Generation:
     retry_delay_seconds: float = 5.0
 
     def __post_init__(self) -> None:
+        if not self.name:
+            raise ValueError("A generator needs a name, by which its saved answers are recognised")
         if min(self.batch_size, self.save_every, self.chunk_rows, self.threads, self.attempts) < 1:
             raise ValueError("batch_size, save_every, chunk_rows, threads and attempts must be at least 1")
 

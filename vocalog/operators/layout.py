@@ -26,6 +26,11 @@ def gathered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return _in_row_order(rows.hint("rebalance", *by), by)
 
 
+def in_order(rows: DataFrame, by: str, position: str) -> DataFrame:
+    """Lay rows out so that the files of each output folder, taken by name, hold them in order of `position`."""
+    return rows.repartitionByRange(by, position).sortWithinPartitions(by, position)
+
+
 def gathered_if_scattered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     """Like `gathered`, unless the rows lie together already.
 

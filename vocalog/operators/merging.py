@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vocalog.operators.columns import require_columns, to_front, union
-from vocalog.operators.in_place import join_in_place
+from vocalog.operators.joins import lookup_join
 from vocalog.session import materialize
 
 POSITION = ["shard", "row_no"]
@@ -19,7 +19,8 @@ def merge_metadata(
     """The pairs of a dataset row and its metadata row that agree in `id_column`.
 
     The metadata's id stays as `metadata_<id_column>`. Its other columns must not clash with the
-    dataset's; list those that do in `drop`. The dataset, with its audio, stays where it is read.
+    dataset's; list those that do in `drop`. Metadata that is too large to broadcast costs one shuffle of the
+    audio; `plans.audio_store` avoids that where a corpus is merged more than once.
     """
     require_columns(metadata, [key, id_column, *drop], "Merging metadata")
     require_columns(dataset, [key, id_column], "Merging metadata")
@@ -28,7 +29,7 @@ def merge_metadata(
     clashes = sorted(set(extra.columns) & set(dataset.columns) - {key})
     if clashes:
         raise ValueError(f"Both sides have the columns {clashes}; drop them from the metadata")
-    pairs = join_in_place(dataset, extra, [key], "inner")
+    pairs = lookup_join(dataset, extra, [key], "inner", spread_by=None)
     return pairs.where(F.col(id_column).eqNullSafe(F.col(other_id)))
 
 
@@ -59,12 +60,14 @@ def attach_by_position(first: DataFrame, second: DataFrame, column: str, once_pe
     """Put a column of the first table in front of the second, matching rows by shard and position.
 
     A row without a partner stays, with nulls for the other side. If the second table repeats whole rows,
-    name their id in `once_per` to keep one of each. Only that shuffles the second table's other columns.
+    name their id in `once_per` to keep one of each.
     """
     names = first.select(*POSITION, column)
     surplus = names.join(second.select(*POSITION).distinct(), POSITION, "left_anti")
-    attached = join_in_place(second.drop(column), names, POSITION)
-    return to_front(union([attached.dropDuplicates([once_per]) if once_per else attached, surplus]), column)
+    attached = lookup_join(second.drop(column), names, POSITION, spread_by=None)
+    # Copies share their position, so they are together already if the join had to shuffle.
+    single = attached.dropDuplicates([*POSITION, once_per]) if once_per else attached
+    return to_front(union([single, surplus]), column)
 
 
 def _version() -> Column:

@@ -95,9 +95,11 @@ def unknown_words(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
 def word_rates(rows: DataFrame, listing: DataFrame) -> DataFrame:
     """Each row's `computed_rate`, in words per second of its exported file at `path`.
 
-    The rate is 0 for a file without length, and for one whose `audio_problem` is 'absent' or 'unreadable'.
+    The rate is 0 for a file without length, and for one whose `audio_problem` is 'absent' or 'unreadable'. The
+    listing has each file's `seconds`, or else its plain `header`.
     """
-    files = listing.select("path", wav.header_duration(F.col("header")).alias("seconds"), F.lit(True).alias("listed"))
+    seconds = F.col("seconds") if "seconds" in listing.columns else wav.header_duration(F.col("header"))
+    files = listing.select("path", seconds.alias("seconds"), F.lit(True).alias("listed"))
     counted = rows.select(
         "utt_id", "shard", paths.exported_path(F.col("file_name")).alias("path"), text.count_tokens("text").alias("n")
     )

@@ -6,13 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from vocalog.functions import paths, text
-from vocalog.operators.in_place import join_in_place
+from vocalog.functions import csv, paths, text
+from vocalog.operators.changes import row_digest
 from vocalog.operators.joins import lookup_join, measured
 
-_CSV_FIELD = r'("(?:[^"]++|"")*+"|[^",]*+)'
-_CSV_RECORD = rf"\A{_CSV_FIELD}(?:,{_CSV_FIELD})*+\z"
-
 
 def in_folder(files: DataFrame, folder: str) -> DataFrame:
     return files.where(F.col("path").startswith(folder))
@@ -53,7 +50,7 @@ def with_transcripts(recordings: DataFrame, parsed: DataFrame) -> DataFrame:
     transcripts = current_transcripts(parsed).select("recording_id", F.col("text").alias("transcription"))
     keyed = recordings.withColumn("recording_id", recording_id("path"))
     return (
-        join_in_place(keyed, transcripts, ["recording_id"], spread_by="path")
+        lookup_join(keyed, transcripts, ["recording_id"], spread_by="path")
         .withColumn("transcription", F.coalesce("transcription", F.lit("")))
         .withColumn("transcription_normalised", F.lower("transcription"))
         .drop("recording_id")
@@ -73,36 +70,36 @@ def audit_transcripts(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def parse_manifests(lines: DataFrame, audio_column: str | None = None, text_column: str | None = None) -> DataFrame:
-    """Read CSV lines as `audio_path` and `transcript`; broken quoting or extra fields mean `rejected`.
+    """Read CSV records as `audio_path` and `transcript`. One that has a `problem` is `rejected`.
 
-    Without column names a record is these two fields. With them, each file's header tells where they stand
-    among any number of fields. Spark's CSV reader repairs broken quotes and cannot tell line numbers, so a
-    pattern does the work.
+    The problem is 'broken_quoting' or 'surplus_fields'. `lines` are single lines, or records with their `record_no`
+    from `sources.records`. Without column names a record is these two fields. With them, each file's header tells
+    where they stand among any number of fields.
     """
-
-    def unquoted(raw: Column) -> Column:
-        inner = F.replace(F.substr(raw, F.lit(2), F.length(raw) - 2), F.lit('""'), F.lit('"'))
-        return text.empty_to_null(F.when(raw.startswith('"'), inner).otherwise(raw))
-
-    fields = F.transform(F.regexp_extract_all(F.concat(F.lit(","), "line"), F.lit(f",{_CSV_FIELD}")), unquoted)
-    records = lines.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    fields, numbered = csv.fields("line"), ["record_no"] if "record_no" in lines.columns else []
+    is_header = F.col("record_no") == 0 if numbered else F.col("line_no") <= 1
+    records = lines.where(~is_header & (F.col("line") != ""))
     if audio_column or text_column:
         names = {"audio_at": audio_column or "audio", "text_at": text_column or "transcript"}
         places = ((F.array_position(fields, name) - 1).cast("int").alias(place) for place, name in names.items())
-        headers = measured(lines.where("line_no = 1").select("path", F.size(fields).alias("n_fields"), *places))
+        headers = measured(lines.where(is_header).select("path", F.size(fields).alias("n_fields"), *places))
         if lacking := headers.rows.where("audio_at < 0 OR text_at < 0").first():
             raise ValueError(f"The manifest {lacking.path} needs the columns {list(names.values())}")
         records = lookup_join(records, headers, ["path"], "inner", spread_by="line_no")
     else:
         records = records.withColumns({"n_fields": F.lit(2), "audio_at": F.lit(0), "text_at": F.lit(1)})
-    return records.withColumn("fields", fields).select(
+    surplus = F.size("fields") > F.col("n_fields")
+    problem = F.when(~csv.well_quoted("line"), "broken_quoting").when(surplus, "surplus_fields")
+    parsed = records.withColumn("fields", fields).select(
         F.col("path").alias("manifest"),
+        *numbered,
         "line_no",
         "line",
         F.get("fields", "audio_at").alias("audio_path"),
         F.get("fields", "text_at").alias("transcript"),
-        (~F.col("line").rlike(_CSV_RECORD) | (F.size("fields") > F.col("n_fields"))).alias("rejected"),
+        problem.alias("problem"),
     )
+    return parsed.withColumn("rejected", F.isnotnull("problem"))
 
 
 @dataclass(frozen=True)
@@ -139,7 +136,7 @@ def with_gender(rows: DataFrame, roster: DataFrame) -> DataFrame:
     listed = roster.where(F.col("speaker").isNotNull())
     genders = listed.groupBy(F.col("speaker").alias("_speaker")).agg(F.max_by("gender", _place()).alias("gender"))
     keyed = rows.drop("gender").withColumn("_speaker", text.whole_number(F.col("speaker_id")))
-    return join_in_place(keyed, genders, ["_speaker"]).drop("_speaker")
+    return lookup_join(keyed, genders, ["_speaker"], spread_by=row_digest(keyed.drop("audio"))).drop("_speaker")
 
 
 def bad_sample_ids(lines: DataFrame, marker: str = "bad_sample") -> DataFrame:

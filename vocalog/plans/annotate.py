@@ -2,39 +2,33 @@
 
 from typing import Literal
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocalog import vocabulary
 from vocalog.operators import acoustics
 from vocalog.operators.annotation import annotate
-from vocalog.operators.audio import Store, payloads_for_models
+from vocalog.operators.audio import Store
 from vocalog.operators.columns import require_columns
 from vocalog.operators.joins import lookup_join, measured
 from vocalog.operators.layout import gathered, gathered_if_scattered
 from vocalog.operators.phonemes import word_rates
 from vocalog.operators.quantiles import label_by_group_quantiles
 from vocalog.operators.statistics import lacking_columns
+from vocalog.plans import update
+from vocalog.plans.inference import score_audio
 from vocalog.session import materialize
 from vocalog.sources.outputs import new_run
+from vocalog.sources.shards import PLACE
 
 ModelOutput = tuple[DataFrame | None, DataFrame | None]
 
 
 def require_measures(tracks: DataFrame | None, models: acoustics.Models) -> None:
-    if tracks is None and not models.loaders:
+    if tracks is None and not models.given:
         raise ValueError("Pitch, noise and quality come from your own models: give their tracks, or the models to run")
 
 
-def score_audio(clips: DataFrame, store: Store, models: acoustics.Models, output: str) -> ModelOutput:
-    """Run the models and return their tracks and, from a noise model, segments. Reports `unreadable_clips`."""
-    with new_run(clips.sparkSession, output) as run:
-        run.write(acoustics.score_clips(payloads_for_models(clips, store), models))
-        scored = run.read()
-        run.write_report("unreadable_clips", clips.select("clip_id").join(scored, "clip_id", "left_anti"))
-    return scored.drop("segments"), acoustics.segment_rows(scored) if models.noise else None
-
-
 def model_output(
     clips: DataFrame,
     store: Store | None,
@@ -44,7 +38,7 @@ def model_output(
     output: str,
 ) -> ModelOutput:
     """The given tracks and segments, or else those of the models, which are kept in `<output>/scores`."""
-    if not models.loaders:
+    if not models.given:
         return tracks, segments
     if tracks is not None:
         raise ValueError("Give either stored tracks or models to run")
@@ -73,25 +67,41 @@ def annotate_corpus(
     return run.read()
 
 
-def relabel_word_rate(rows: DataFrame, listing: DataFrame, folder: str) -> DataFrame:
-    """Replace `speaking_rate` by seven classes of words per second, equally filled within each shard.
+def relabel_word_rate(spark: SparkSession, folder: str, listing: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """In a folder's shards, replace `speaking_rate` by seven equally filled classes of words per second.
 
-    `folder` may be the one that the rows come from, and its new run has every row. Shards without any text or
-    file name cannot be rated. They keep their rate, spelled as text if it is a number, and are reported as
-    `skipped_shards`. Absent and unreadable files are reported as `audio_problems`. Returns the rated rows.
+    The number is added as `computed_rate`. Shards without any text or file name cannot be rated, are not touched and
+    are reported as `skipped_shards`. Nor is a shard written whose rates are right already. Absent and unreadable files
+    are reported as `audio_problems`. Returns `shard`, both rates and the columns `keep` of the rated rows.
     """
-    require_columns(rows, ["utt_id", "shard", "text", "file_name"], "The word rate")
+    shards = update.open_shards(spark, folder)
+    rows = shards.read()
+    absent = {name: F.lit(None).cast("string") for name in ("text", "file_name", *keep) if name not in rows.columns}
+    keyed = rows.withColumns(absent).withColumn("utt_id", F.struct(PLACE, *keep))
+    classes, reports = _word_rate_classes(keyed, listing)
+    classes, rates = materialize(classes), ["computed_rate", "speaking_rate"]
+    update.assign(shards, classes.select(f"utt_id.{PLACE}", F.struct(*rates).alias(update.VALUES)), reports)
+    return classes.select(*(f"utt_id.{name}" for name in keep), "shard", *rates)
+
+
+def write_word_rates(tagged: DataFrame, listing: DataFrame, output: str) -> DataFrame:
+    """`relabel_word_rate` as a step in a chain: writes all tagged rows, those of skipped shards with their keyword."""
+    require_columns(tagged, ["utt_id", "shard", "text", "file_name", "speaking_rate"], "The word rate")
+    classes, reports = _word_rate_classes(tagged, listing)
+    new = classes.select("utt_id", "computed_rate", F.col("speaking_rate").alias("_class"))
+    joined = lookup_join(tagged.drop("computed_rate"), new, ["utt_id"], spread_by=None)
+    updated = joined.withColumn("speaking_rate", F.coalesce("_class", "speaking_rate")).drop("_class")
+    with new_run(tagged.sparkSession, output) as run:
+        run.write(gathered_if_scattered(updated, ["shard"]), by=["shard"])
+        for name, report in reports.items():
+            run.write_report(name, report)
+    return run.read()
+
+
+def _word_rate_classes(rows: DataFrame, listing: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     needs = {"word_rate": ["text", "file_name"]}
     skipped = measured(lacking_columns(rows, needs).where("NOT ready").select("shard", "lacking"))
-    ratable = lookup_join(rows, skipped, ["shard"], "left_anti", spread_by="utt_id")
-    rates = materialize(word_rates(ratable, listing))
+    rates = materialize(word_rates(lookup_join(rows, skipped, ["shard"], "left_anti", spread_by="utt_id"), listing))
     classes = label_by_group_quantiles(rates, "computed_rate", "speaking_rate", vocabulary.RATE_CLASSES, "shard")
-    new = classes.select("utt_id", "computed_rate", F.col("speaking_rate").alias("_class"))
-    old = F.col("speaking_rate").cast("string") if "speaking_rate" in rows.columns else F.lit(None)
-    joined = lookup_join(rows.drop("computed_rate"), new, ["utt_id"], spread_by=None)
-    updated = joined.withColumn("speaking_rate", F.coalesce("_class", old)).drop("_class")
-    with new_run(rows.sparkSession, folder) as run:
-        run.write(gathered_if_scattered(updated, ["shard"]), by=["shard"])
-        run.write_report("skipped_shards", skipped.rows)
-        run.write_report("audio_problems", rates.where(F.isnotnull("audio_problem")).drop("computed_rate"))
-    return updated.where(F.isnotnull("computed_rate"))
+    problems = rates.where(F.isnotnull("audio_problem")).select("shard", "path", "audio_problem")
+    return classes, {"skipped_shards": skipped.rows, "audio_problems": problems}

@@ -1,41 +1,55 @@
 """Writing audio out: as WAV files, as prepared waveforms, or as separated tracks."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from vocalog.functions import paths
+from vocalog.functions.wav import Decoder
 from vocalog.operators import acoustics, audio, frames
 from vocalog.operators.columns import require_columns, to_front
 from vocalog.operators.joins import lookup_join
-from vocalog.operators.layout import gathered
+from vocalog.operators.layout import gathered, gathered_if_scattered
 from vocalog.operators.ranking import first_rows
-from vocalog.sources.files import write_files
-from vocalog.sources.outputs import complete_runs, new_run
+from vocalog.sources.outputs import Run, complete_runs, new_run
+from vocalog.sources.sink import write_files
 
 PREVIEW_ROWS = 10
 _NEEDED = ("clip_id", "shard", "row_no", "audio")
 
 
+def _exported(payload: Column) -> dict[str, Column]:
+    name = F.when(payload.isNotNull(), paths.exported_name(F.col("shard"), F.col("row_no"))).otherwise("")
+    return {"file_name": name, "sha256": F.sha2(payload, 256)}
+
+
+def write_audio_files(clips: DataFrame, store: audio.Store, run: Run) -> DataFrame:
+    """Write each clip's payload to `audio_outputs/` in a run, and return the list that is stored there as `files`.
+
+    It has `clip_id`, `file_name`, which is empty without a payload, `source`, `sha256` and `n_bytes`.
+    """
+    payload = F.col("payload")
+    named = audio.with_payload(clips.select(*_NEEDED), store).withColumns(_exported(payload))
+    listed = ["clip_id", "file_name", "source", "sha256"]
+    return write_files(named, F.col("file_name"), payload, run.path, f"{run.path}/files", listed)
+
+
 def export_audio(
     clips: DataFrame, store: audio.Store, output: str, unreadable_shards: DataFrame | None = None
 ) -> DataFrame:
     """Write each clip's payload to `audio_outputs/` and the shards again with `file_name` in front.
 
-    The shards also get `source`, `n_bytes` and `sha256`. Files and shards are written in one pass, into
+    The shards also get `source`, `n_bytes` and `sha256`. Files and shards are written into
     the run's own folder, so no file of an earlier run is among them. `summary.json` names that folder, from
     which the file names count, and the `superseded_runs`, whose files can go. Reports `rows_without_audio`.
     """
     require_columns(clips, _NEEDED, "Exporting audio")
-    payload = F.col("payload")
-    name = F.when(payload.isNotNull(), paths.exported_name(F.col("shard"), F.col("row_no"))).otherwise("")
+    content = F.col("audio.bytes")
+    own = _exported(content) | {"source": F.lit("bytes"), "n_bytes": F.length(content).cast("bigint")}
     with new_run(clips.sparkSession, output) as run:
-
-        def exported(part: DataFrame) -> DataFrame:
-            named = part.withColumns({"file_name": name, "sha256": F.sha2(payload, 256)})
-            return write_files(named, run.path, F.col("file_name"), payload, "n_bytes").drop("payload")
-
-        embedded, fetched = map(exported, audio.payload_parts(clips, store))
-        shards = embedded.unionByName(gathered(fetched, ["shard"]))
+        files = write_audio_files(clips, store, run)
+        # Rows that hold their audio know what was written, so only the light ones have to meet the list.
+        light = clips.where(content.isNull()).drop(*own).join(files.where("source != 'bytes'"), "clip_id")
+        shards = clips.where(content.isNotNull()).withColumns(own).unionByName(gathered(light, ["shard"]))
         run.write(to_front(shards, "file_name"), by=["shard"])
         written = run.read()
         silent = written.where(F.col("source") == "none")
@@ -62,12 +76,13 @@ def export_preview(clips: DataFrame, store: audio.Store, output: str, n_rows: in
         audio.with_payload(chosen.where(row_no <= F.col("last_row")), store)
         .withColumn("file_name", paths.preview_name(F.col("audio.path"), row_no))
         .select("clip_id", "shard", "row_no", "file_name", "payload")
-        .withColumns({"n_bytes": F.length(payload).cast("bigint"), "written": row_no.eqNullSafe(last_namesake)})
+        .withColumns({"_size": F.length(payload).cast("bigint"), "_last": row_no.eqNullSafe(last_namesake)})
     )
     target = F.concat_ws("/", F.lit("preview"), paths.without_ending(F.col("shard"), paths.SHARD_ENDING), "file_name")
+    content, names = F.when(F.col("_last"), payload), ["clip_id", "shard", "row_no", "file_name"]
     with new_run(clips.sparkSession, output) as run:
-        stored = write_files(listed, run.path, target, F.when(F.col("written"), payload), "_stored")
-        run.write(stored.withColumn("written", F.isnotnull("_stored")).drop("payload", "_stored"))
+        files = write_files(listed, target, content, run.path, f"{run.path}/files", [*names, "_size"])
+        run.write(files.select(*names, F.col("_size").alias("n_bytes"), F.isnotnull("n_bytes").alias("written")))
     return run.read()
 
 
@@ -87,13 +102,13 @@ def prepare_waveforms(
     return written
 
 
-def separate_stems(clips: DataFrame, store: audio.Store, load_model: acoustics.ModelLoader, output: str) -> DataFrame:
-    """Write the stems into which a model separates each clip. Reports `unreadable_clips`."""
+def transcode(clips: DataFrame, store: audio.Store, output: str, decoder: Decoder | None = None) -> DataFrame:
+    """Write the shards with their audio embedded as 16-bit PCM, which every job reads. Reports `unreadable_clips`."""
     with new_run(clips.sparkSession, output) as run:
-        run.write(acoustics.separate_sources(audio.payloads_for_models(clips, store), load_model))
-        stems = run.read()
-        run.write_report("unreadable_clips", clips.select("clip_id").join(stems, "clip_id", "left_anti"))
-    return stems
+        run.write(audio.transcoded(gathered_if_scattered(clips, ["shard"]), store, decoder), by=["shard"])
+        unreadable = run.read().where("audio_status = 'unreadable'")
+        run.write_report("unreadable_clips", unreadable.select("clip_id", "shard", "row_no", "source"))
+    return run.read()
 
 
 def split_vocals(stems: DataFrame, output: str) -> DataFrame:

@@ -5,16 +5,22 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vocalog.functions import paths, wav
+from vocalog.functions import paths
 from vocalog.operators import side_files
-from vocalog.operators.audio import Store, fetch_payloads
-from vocalog.operators.layout import gathered_if_scattered
+from vocalog.operators.audio import Store, fetch_payloads, layout_in
+from vocalog.operators.layout import gathered_if_scattered, in_order
+from vocalog.plans.strict import fail_on_any
+from vocalog.session import stage
 from vocalog.sources import arrow, datasets
 from vocalog.sources.files import Folder
+from vocalog.sources.mixed import read_mixed_shards
 from vocalog.sources.outputs import new_run
+from vocalog.sources.records import PIECE_BYTES
 
 logger = logging.getLogger(__name__)
 
+_PLACE = ("shard", "record_no")
+
 
 def build_speaker_tables(
     files: DataFrame, transcript_lines: DataFrame, output: str, folder: str = "waves/", root: Folder | None = None
@@ -39,7 +45,7 @@ def build_speaker_tables(
         paths.base_name("path").alias("file_name"),
         "transcription",
         "transcription_normalised",
-        wav.wav_layout("content")["n_frames"].alias("n_frames"),
+        layout_in(root, "content")["n_frames"].alias("n_frames"),
     )
     with new_run(files.sparkSession, output) as run:
         run.write(table.where(F.isnotnull("n_frames")), by=["speaker_id"])
@@ -59,7 +65,7 @@ def import_manifests(
     Reports `rejected_lines`, and `dead_paths` for records that stay without audio.
     """
     records = side_files.parse_manifests(lines, audio_column, text_column)
-    accepted = records.where(~F.col("rejected")).drop("line", "rejected")
+    accepted = records.where(~F.col("rejected")).drop("line", "problem", "rejected")
     dataset = fetch_payloads(accepted, F.col("audio_path"), store, spread_by=F.struct("manifest", "line_no")).select(
         F.struct(F.col("payload").alias("bytes"), F.col("audio_path").alias("path")).alias("audio"),
         "transcript",
@@ -71,11 +77,51 @@ def import_manifests(
     with new_run(lines.sparkSession, output) as run:
         run.write(dataset, by=["split"])
         written = run.read()
-        run.write_report("rejected_lines", records.where("rejected").select("manifest", "line_no", "line"))
+        run.write_report("rejected_lines", _rejected(records))
         run.write_report("dead_paths", written.where(F.isnull("n_bytes")).select("manifest", "line_no", "audio.path"))
     return written
 
 
+def store_manifest_records(
+    lines: DataFrame, output: str, audio_column: str | None = None, text_column: str | None = None
+) -> DataFrame:
+    """Write the records of CSV manifests as the split 'train', without touching the audio. Reports `rejected_lines`."""
+    records = stage(side_files.parse_manifests(lines, audio_column, text_column))
+    accepted = records.where(~F.col("rejected")).drop("line", "problem", "rejected")
+    with new_run(lines.sparkSession, output) as run:
+        run.write(accepted.withColumn("split", F.lit(datasets.DEFAULT_SPLIT)), by=["split"])
+        run.write_report("rejected_lines", _rejected(records))
+    return run.read()
+
+
+def _rejected(records: DataFrame) -> DataFrame:
+    return records.where("rejected").select("manifest", "line_no", "line", "problem")
+
+
+def convert_mixed_shards(spark: SparkSession, folder: str, output: str, piece_bytes: int = PIECE_BYTES) -> DataFrame:
+    """Write each CSV, JSON and ORC file of a folder as the Parquet shard of the same base name, all under one schema.
+
+    Rows keep their order and get their `record_no`; columns of the files with that name or `shard` get the prefix
+    `source_`. Reports the `shards` with their file, format and `lacking` columns, the `corrupt_records` with their raw
+    text, and `unreadable_files`. Fails if two files would become the same shard.
+    """
+    found = read_mixed_shards(spark, folder, piece_bytes)
+    shard = F.regexp_replace("path", r"\.[^.]*\z", paths.SHARD_ENDING).alias("shard")
+    fail_on_any(found.files.groupBy(shard).count().where("count > 1"), "Files share a base name")
+    names = found.records.schema["values"].dataType.names
+    values = (F.col("values")[name].alias(f"source_{name}" if name in _PLACE else name) for name in names)
+    present = found.columns.groupBy("path").agg(F.collect_set("column").alias("present"))
+    lacking = F.array_except(F.lit(names), F.coalesce("present", F.array())).alias("lacking")
+    with new_run(spark, output) as run:
+        sound = found.records.where(F.isnull("raw")).select(shard, "record_no", *values)
+        run.write(in_order(sound, *_PLACE), by=["shard"])
+        corrupt = found.records.where(F.isnotnull("raw"))
+        run.write_report("corrupt_records", corrupt.select(shard, "path", "record_no", "raw"))
+        run.write_report("shards", found.files.join(present, "path", "left").select(shard, "path", "format", lacking))
+        run.write_report("unreadable_files", found.unreadable)
+    return run.read()
+
+
 def convert_to_parquet(
     spark: SparkSession, folder: str, output: str, bytes_per_task: int = arrow.BYTES_PER_TASK
 ) -> DataFrame:

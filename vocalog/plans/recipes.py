@@ -19,9 +19,10 @@ from vocalog.operators.joins import salted_join
 from vocalog.operators.prompts import PromptSettings
 from vocalog.operators.shard_names import numbered_name
 from vocalog.plans import annotate, clean, describe, export, tag
-from vocalog.plans.stages import Stage, run_stages
+from vocalog.plans.stages import Stage, fingerprint, run_stages
 from vocalog.plans.strict import fail_on_any
 from vocalog.sources.datasets import DEFAULT_SPLIT
+from vocalog.sources.files import Folder
 from vocalog.sources.outputs import new_run
 
 
@@ -36,13 +37,20 @@ class Measuring:
     models: Models = Models()
     text_column: str = "text"
 
-    def stage(self, by: Literal["shard", "split"]) -> Stage:
+    def recordings(self, clips: DataFrame) -> object:
+        """What stands for the store among a stage's inputs: for a folder, the size and time of each named file."""
+        if not isinstance(self.store, Folder):
+            return fingerprint(self.store)
+        named = clips.where(F.isnull("audio.bytes")).select("audio.path")
+        return self.store, fingerprint(named.withColumn("version", self.store.version(F.col("path"))))
+
+    def stage(self, by: Literal["shard", "split"], recordings: object) -> Stage:
         def run(clips: DataFrame, folder: str) -> None:
             scores = annotate.model_output(clips, self.store, self.tracks, self.segments, self.models, folder)
             options = {"store": self.store, "by": by, "text_column": self.text_column}
             annotate.annotate_corpus(clips, *scores, self.lexicon, folder, **options)
 
-        return Stage("annotated", run, list(vars(self).values()))
+        return Stage("annotated", run, list((vars(self) | {"store": recordings}).values()))
 
 
 def describe_voice(
@@ -60,10 +68,10 @@ def describe_voice(
     of the stage `cleaned`.
     """
     annotate.require_measures(measuring.tracks, measuring.models)
-    scheme = scheme.without_pitch()
+    scheme, recordings = scheme.without_pitch(), measuring.recordings(clips)
     stages = [
-        Stage("exported", lambda rows, folder: export.export_audio(rows, measuring.store, folder), [measuring.store]),
-        measuring.stage("shard"),
+        Stage("exported", lambda rows, folder: export.export_audio(rows, measuring.store, folder), [recordings]),
+        measuring.stage("shard", recordings),
         Stage("cleaned", clean.drop_incomplete),
         _tagging(scheme, ["shard"]),
         _describing(scheme, prompts, writer, ["shard"], "clip_id" if per_row else None),
@@ -92,7 +100,7 @@ def describe_corpora(
     """
     annotate.require_measures(measuring.tracks, measuring.models)
     require_columns(clips, ["clip_id", "corpus", "split", "audio", id_column, prompts.speaker_column], "The recipe")
-    annotating = measuring.stage("split")
+    annotating = measuring.stage("split", measuring.recordings(clips))
 
     def annotate_speakers(rows: DataFrame, folder: str) -> None:
         fail_on_any(rows.groupBy("clip_id").count().where("count > 1"), "Clips share an id")
@@ -140,7 +148,7 @@ def describe_speaker_folder(
     stages = [
         Stage("cleaned", clean.drop_incomplete),
         _tagging(scheme, ["shard"]),
-        Stage("relabelled", lambda tagged, folder: annotate.relabel_word_rate(tagged, listing, folder), [listing]),
+        Stage("relabelled", lambda tagged, folder: annotate.write_word_rates(tagged, listing, folder), [listing]),
         Stage("described", describe_by_name, [prompts, writer, per_row]),
     ]
     return run_stages(rows, stages, output)
@@ -187,7 +195,8 @@ def tag_manifests(records: DataFrame, measuring: Measuring, scheme: Scheme, outp
         tag.tag_table(rated, measured, folder, ["split"], reports=reports)
 
     own = replace(measuring, tracks=by_clip(measuring.tracks), segments=by_clip(measuring.segments), text_column="text")
-    stages = [Stage("imported", take_in), own.stage("split"), Stage("tagged", tag_what_is_there, [scheme])]
+    annotating = own.stage("split", own.recordings(clips))
+    stages = [Stage("imported", take_in), annotating, Stage("tagged", tag_what_is_there, [scheme])]
     return run_stages(records, stages, output)
 
 

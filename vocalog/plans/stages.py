@@ -26,12 +26,12 @@ def run_stages(rows: DataFrame, stages: Sequence[Stage], output: str) -> DataFra
     """Run each stage into its own folder of `output`, and return the table of the last.
 
     A finished run is marked with a digest of all that went into it. It is reused while that digest holds, and redone,
-    along with all later stages, once rows or settings differ. Loose files that rows only name are not looked at.
+    along with all later stages, once rows or settings differ.
     """
-    spark, origin = rows.sparkSession, _fingerprint(rows)
+    spark, origin = rows.sparkSession, fingerprint(rows)
     for stage in stages:
         folder = f"{output}/{stage.name}"
-        mark = "_INPUTS-" + hashlib.sha256(repr([origin, *map(_fingerprint, stage.inputs)]).encode()).hexdigest()
+        mark = "_INPUTS-" + hashlib.sha256(repr([origin, *map(fingerprint, stage.inputs)]).encode()).hexdigest()
         run = latest_run(spark, folder)
         if run is None or not run.has(mark):
             stage.run(rows, folder)
@@ -41,7 +41,7 @@ def run_stages(rows: DataFrame, stages: Sequence[Stage], output: str) -> DataFra
     return rows
 
 
-def _fingerprint(value: object) -> object:
+def fingerprint(value: object) -> object:
     """Settings stand for themselves and tables are hashed; stored audio and frames by the size and age of the files."""
     if not isinstance(value, DataFrame):
         return getattr(value, "identity", value)

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocalog.operators import acoustics, audio, frames, phonemes, side_files
-from vocalog.plans import annotate, recipes
+from vocalog.operators.batching import Model
+from vocalog.plans import annotate, inference, recipes, update
 from vocalog.session import work_folder
 from vocalog.sources.tables import read_settings, read_table, read_tables
 
@@ -54,8 +55,9 @@ def speaking_rate_from_audio(spark: SparkSession, tables: str) -> DataFrame:
 def relabel_word_rate(spark: SparkSession, tables: str) -> DataFrame:
     """Words per second of the exported file, cut into seven equally filled classes per shard."""
     rows, listing = read_tables(spark, tables, "utterances", "wav_listing")
-    labelled = annotate.relabel_word_rate(rows, listing, work_folder(spark, "relabelled"))
-    return labelled.select("utt_id", "shard", "computed_rate", "speaking_rate")
+    folder = work_folder(spark, "relabelled")
+    update.store_by_shard(rows, folder)
+    return annotate.relabel_word_rate(spark, folder, listing, keep=("utt_id",))
 
 
 def unknown_words(spark: SparkSession, tables: str) -> DataFrame:
@@ -68,6 +70,13 @@ def map_audio_batches(spark: SparkSession, tables: str) -> DataFrame:
     return acoustics.audible_levels(_payloads(spark, tables, "speaker_id"))
 
 
+def batch_clips_by_length(spark: SparkSession, tables: str) -> DataFrame:
+    """Each clip's level, measured in padded batches of similar length, with its batch and its padding."""
+    clips, store = read_tables(spark, tables, "clips", "audio_files")
+    meter = Model("level meter", acoustics.level_meter)
+    return inference.run_model(clips, store, meter, "rms double", work_folder(spark, "levels"))
+
+
 def manifests_to_tagged_dataset(spark: SparkSession, tables: str) -> DataFrame:
     """The recordings that the CSV manifests name, each with its phoneme rate over the whole audio and its keyword."""
     lines, store, lexicon = read_tables(spark, tables, "text_lines", "audio_files", "lexicon")

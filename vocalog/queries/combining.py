@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vocalog.operators import merging, side_files
+from vocalog.operators import frames, merging, side_files
 from vocalog.operators.columns import Source, union_sources, with_numeric_speaker
-from vocalog.plans import combine
+from vocalog.plans import audio_store, combine
 from vocalog.session import work_folder
 from vocalog.sources.tables import read_table, read_tables
 
@@ -31,6 +31,19 @@ def merge_audio_with_metadata(spark: SparkSession, tables: str) -> DataFrame:
     return merged.select("clip_id", "corpus", "split", *ids, "transcription", n_bytes, "stoi", "sdr", "pesq")
 
 
+def merge_into_audio_store(spark: SparkSession, tables: str) -> DataFrame:
+    """The clips stored once with their audio, after quality scores and then speech times were merged with them."""
+    clips, files, tracks, segments = read_tables(spark, tables, "clips", "audio_files", "clip_tracks", "voice_segments")
+    table = work_folder(spark, "audio-table")
+    audio_store.store_audio(clips, files, table)
+    scores = tracks.selectExpr("clip_id", "sample_id", "stoi", "sdr AS si_sdr", "pesq")
+    audio_store.merge_set(scores, table, "scores", id_column="sample_id")
+    corpus = audio_store.merge_set(frames.speech_durations(segments), table, "speech")
+    digest, seconds = F.sha2("audio.bytes", 256).alias("sha256"), F.zeroifnull("speech_duration")
+    merged = "scores", "stoi", "si_sdr", "pesq", seconds.alias("speech_duration")
+    return corpus.select("clip_id", "corpus", "split", digest, *merged)
+
+
 def merge_violations(spark: SparkSession, tables: str) -> DataFrame:
     """Everything that keeps the clips and their scores from being merged."""
     clips, tracks = read_tables(spark, tables, "clips", "clip_tracks")

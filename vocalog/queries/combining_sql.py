@@ -1,5 +1,7 @@
 """The results of `queries.combining` as DuckDB SQL."""
 
+from vocalog.queries import sql_parts as parts
+
 ATTACHED_FILE_NAMES = """
 SELECT c.audio.path AS file_name, shard, row_no, t.clip_id AS scored_clip_id, t.sample_id, pesq
 FROM clips c FULL JOIN (SELECT DISTINCT * FROM clip_tracks) t USING (shard, row_no)
@@ -66,3 +68,15 @@ SELECT corpus, sample_id, utt_id, annotated_at, snr, c50, speaking_rate FROM utt
 WHERE sample_id IS NOT NULL
 QUALIFY row_number() OVER (PARTITION BY corpus, sample_id ORDER BY annotated_at DESC, utt_id DESC) = 1
 """
+
+STORED_AUDIO_WITH_SETS = f"""
+SELECT clip_id, corpus, split, sha256(payload) AS sha256,
+       CASE WHEN t.clip_id IS NULL THEN 'absent' WHEN c.sample_id IS NOT DISTINCT FROM t.sample_id THEN 'merged'
+            ELSE 'id_mismatch' END AS scores,
+       IF(scores = 'merged', stoi, NULL) AS stoi, IF(scores = 'merged', sdr, NULL) AS si_sdr,
+       IF(scores = 'merged', pesq, NULL) AS pesq, coalesce(seconds, 0) AS speech_duration
+FROM ({parts.PAYLOADS}) c
+LEFT JOIN (SELECT DISTINCT * FROM clip_tracks) t USING (clip_id)
+LEFT JOIN (SELECT clip_id, sum(seg_end - seg_start) AS seconds FROM (SELECT DISTINCT * FROM voice_segments) GROUP BY 1)
+    USING (clip_id)
+"""

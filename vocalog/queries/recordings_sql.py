@@ -35,7 +35,7 @@ MANIFEST_RECORDS = """
 WITH records AS (
     SELECT path AS manifest, line_no, list_transform([m.audio, m.transcript], lambda f:
                nullif(IF(starts_with(f, '"'), replace(f[2:-2], '""', '"'), f), '')) AS fields
-    FROM (SELECT *, regexp_extract(line, '^(("(?:[^"]|"")*"|[^",]*)(?:,("(?:[^"]|"")*"|[^",]*))?)$',
+    FROM (SELECT *, regexp_extract(line, '^(("(?:[^"]|"")*"|[^",][^,]*|)(?:,("(?:[^"]|"")*"|[^",][^,]*|))?)$',
                                    ['whole', 'audio', 'transcript']) AS m
           FROM text_lines WHERE starts_with(path, 'manifests/') AND line_no > 1)
     WHERE m.whole <> ''

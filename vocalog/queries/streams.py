@@ -26,6 +26,11 @@ def stream_hourly_label_counts(spark: SparkSession, tables: str) -> DataFrame:
     return jobs.count_noise_labels(_utterances(spark, tables), scheme, work_folder(spark, "stream"))
 
 
+def stream_closed_hour_totals(spark: SparkSession, tables: str) -> DataFrame:
+    """Each closed hour's totals per corpus, published once, with the rows that came too late for their own."""
+    return jobs.close_hours(_utterances(spark, tables), work_folder(spark, "stream"))
+
+
 def stream_speaker_pitch(spark: SparkSession, tables: str) -> DataFrame:
     """Every speaker's current mean pitch and pitch keyword."""
     scheme = read_settings(spark, tables).scheme("v2")
@@ -48,7 +53,7 @@ def stream_pair_clips_with_scores(spark: SparkSession, tables: str) -> DataFrame
 def stream_ingest_recordings(spark: SparkSession, tables: str) -> DataFrame:
     """Each speaker's totals over the recordings that have landed in their folder."""
     files = read_stream(spark, table_path(tables, "audio_files"), schemas.AUDIO_FILES)
-    return jobs.ingest_recordings(files, work_folder(spark, "stream"))
+    return jobs.ingest_recordings(files, work_folder(spark, "stream"), pcm16_only=True)
 
 
 def stream_generation_health(spark: SparkSession, tables: str) -> DataFrame:

@@ -17,6 +17,19 @@ FROM (SELECT {_hour("annotated_at")} AS hour_start, corpus, {parts.saved_keyword
 WHERE noise IS NOT NULL GROUP BY ALL
 """
 
+CLOSED_HOUR_TOTALS = f"""
+WITH placed AS (
+    SELECT *, {_hour("least(annotated_at, received_at)")} AS own, received_at >= own + INTERVAL 3 HOUR AS late,
+           IF(late, {_hour("received_at")}, own) AS hour_start
+    FROM utterances
+)
+SELECT hour_start, corpus, count(*) FILTER (NOT late) AS n_rows,
+       count(*) FILTER (NOT late AND NOT {parts.COMPLETE}) AS n_incomplete,
+       coalesce(sum({parts.present("speech_duration")}) FILTER (NOT late), 0) AS speech_seconds,
+       count(*) FILTER (late) AS n_late
+FROM placed WHERE hour_start + INTERVAL 3 HOUR <= (SELECT max(received_at) FROM utterances) GROUP BY ALL
+"""
+
 CURRENT_SPEAKER_PITCH = f"SELECT speaker_id, gender, n_values, mean_pitch, pitch FROM ({parts.saved_pitch('v2')})"
 
 MEASURE_STATISTICS = f"""

@@ -8,9 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema, to_arrow_schema
 
-from vocalog.session import small_table
-from vocalog.sources import filesystem
 from vocalog.sources.filesystem import open_in_task
+from vocalog.sources.tree import list_tree
 
 ARROW_ENDING = ".arrow"
 BYTES_PER_TASK = 128 * 2**20
@@ -40,10 +39,12 @@ def _read_piece(path: str, piece: int, n_pieces: int) -> Iterator[tuple[int, pa.
 
 def read_arrow_files(spark: SparkSession, folder: str, bytes_per_task: int = BYTES_PER_TASK) -> DataFrame:
     """The rows of a folder's `.arrow` files, which must share a schema, plus the columns of `PLACE`."""
-    sizes = filesystem.file_sizes(spark, folder, ARROW_ENDING)
-    if not sizes:
+    tree = list_tree(spark, folder, max_depth=1)
+    files = tree.files(ARROW_ENDING).withColumn("path", F.concat(F.lit(f"{tree.folder.root}/"), "path"))
+    first, n_bytes = files.agg(F.min("path"), F.sum("size_bytes")).first()
+    if first is None:
         raise FileNotFoundError(f"No Arrow file in {folder}")
-    store, inside = open_in_task(next(iter(sizes)))
+    store, inside = open_in_task(first)
     with store.open_input_file(inside) as source:
         own = from_arrow_schema(_open(source).schema, prefer_timestamp_ntz=True).toNullable()
     schema = own.add("_file", "string").add("_batch", "long").add("_row", "long")
@@ -55,8 +56,7 @@ def read_arrow_files(spark: SparkSession, folder: str, bytes_per_task: int = BYT
                 place = [pa.repeat(work["path"], len(rows)), pa.repeat(number, len(rows)), np.arange(len(rows))]
                 yield pa.record_batch(rows.columns + place, names=[*rows.column_names, *PLACE]).cast(arrow_schema)
 
-    files = small_table(spark, "path string, size bigint", sizes.items())
-    pieces = files.withColumn("n_pieces", F.greatest(F.ceil(F.col("size") / bytes_per_task), F.lit(1)))
+    pieces = files.withColumn("n_pieces", F.greatest(F.ceil(F.col("size_bytes") / bytes_per_task), F.lit(1)))
     pieces = pieces.withColumn("piece", F.explode(F.sequence(F.lit(0), F.col("n_pieces") - 1)))
-    n_tasks = max(spark.sparkContext.defaultParallelism, sum(sizes.values()) // bytes_per_task)
+    n_tasks = max(spark.sparkContext.defaultParallelism, n_bytes // bytes_per_task)
     return pieces.repartitionByRange(n_tasks, "path", "piece").mapInArrow(run, schema)

@@ -1,38 +1,33 @@
 """Corpora stored as Parquet: a file, a folder of shards, a folder of splits, or a job's output."""
 
-import math
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vocalog.operators.columns import rename, split_names, union
+from vocalog.functions import paths
+from vocalog.operators.columns import rename, split_names, union_preferring_text
 from vocalog.operators.joins import lookup_join
 from vocalog.operators.ranking import with_position, with_running_total
-from vocalog.session import defaults, materialize, small_table
+from vocalog.session import defaults, materialize
 from vocalog.sources import filesystem
-from vocalog.sources.filesystem import open_in_task
-from vocalog.sources.outputs import CHANGES_LAYOUT_FILE, latest_run, read_changes
+from vocalog.sources.audio_table import BUCKETS_FILE, AudioTable
+from vocalog.sources.footers import with_footers
+from vocalog.sources.outputs import CHANGES_LAYOUT_FILE, Run, latest_run, read_changes
+from vocalog.sources.shards import DEFAULT_SPLIT, MANIFEST, PLACE, ShardFolder
+from vocalog.sources.tree import list_tree
 
-DEFAULT_SPLIT = "train"
-_FOOTERS_PER_TASK = 1000
+_ROW_IDS = {"utt_id", "clip_id"}
 _SPLIT_FOLDER = "[^/]*/"
 _PARTITION_FOLDERS = "(?:[^/]*=[^/]*/)*"
 
 
-def _decoded(path: Column) -> Column:
-    """Spark reports file paths with percent escapes, but a plus sign in them is just a plus sign."""
-    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
-
-
 def with_origin(rows: DataFrame, corpus: str, subfolders: str = "") -> DataFrame:
     """Fill in `corpus`, `split`, `shard` and `row_no` from where a row lies, unless it has them.
 
     Subfolders often reuse file names, so those that match the pattern `subfolders` are part of the shard's name.
     """
-    place = _decoded(F.regexp_extract("_metadata.file_path", rf"/({subfolders}[^/]*)\z", 1))
+    place = paths.unescaped(F.regexp_extract("_metadata.file_path", rf"/({subfolders}[^/]*)\z", 1))
     names = F.split(F.regexp_replace(place, "[^/=]*=(?=[^/]*/)", ""), "/")
     shard, split = F.array_join(names, "-"), names[0] if subfolders == _SPLIT_FOLDER else F.lit(DEFAULT_SPLIT)
     row_no = F.col("_metadata.row_index").cast("int")
@@ -72,16 +67,24 @@ def with_split_position(rows: DataFrame, name: str) -> DataFrame:
 def _with_later_shards(rows: DataFrame, folder: str, names: Sequence[str]) -> DataFrame:
     """Add the plain shards that came after a folder's run, in place of the run's rows of the same shard.
 
-    A column that is text on one side, like a rate that has become a keyword, is text on both. Row ids that only
-    the run has are dropped, so that all rows can be numbered together.
+    Row ids that only the run has are dropped, so that all rows can be numbered together.
     """
     files = _read_files(rows.sparkSession, *(filesystem.literal_pattern(f"{folder}/{name}") for name in names))
     later = with_origin(files, corpus_name(folder), _SPLIT_FOLDER if "/" in names[0] else "")
     kept = lookup_join(rows, later.select("shard").distinct(), ["shard"], "left_anti", spread_by="row_no")
-    sides = [kept.drop(*{"utt_id", "clip_id"}.difference(later.columns)), later]
-    texts = {name for side in sides for name, kind in side.dtypes if kind == "string"}
-    as_text = [{name: F.col(f"`{name}`").cast("string") for name in texts.intersection(side.columns)} for side in sides]
-    return union([side.withColumns(casts) for side, casts in zip(sides, as_text)])
+    return union_preferring_text([kept.drop(*_ROW_IDS.difference(later.columns)), later])
+
+
+def _read_output(run: Run, folder: str) -> DataFrame:
+    """The current rows of a folder whose latest run is an audio table, an update of some shards, or a whole table."""
+    if run.has(BUCKETS_FILE):
+        return AudioTable.open(run.spark, folder).read()
+    if run.has(MANIFEST):
+        shards = ShardFolder.open(run.spark, folder)
+        partial_ids = (name for name in _ROW_IDS if any(name not in part.columns for part in shards.parts.values()))
+        return with_origin(shards.read().drop(PLACE, *partial_ids), corpus_name(folder))
+    rows, later = with_origin(run.read(), corpus_name(folder), _PARTITION_FOLDERS), run.later_shards()
+    return _with_later_shards(rows, folder, later) if later else rows
 
 
 def read_dataset(
@@ -103,9 +106,7 @@ def read_dataset(
         # A stream's running figures are no corpus, so they get no origin.
         rows = read_changes(spark, path)
     elif run := latest_run(spark, path):
-        rows = with_origin(run.read(), corpus, _PARTITION_FOLDERS)
-        if later := run.later_shards():
-            rows = _with_later_shards(rows, path, later)
+        rows = _read_output(run, path)
     elif filesystem.exists(spark, f"{path}/_spark_metadata"):
         # A stream wrote this folder, and only its log tells which files count.
         rows = with_origin(spark.read.parquet(path), corpus, _PARTITION_FOLDERS)
@@ -127,26 +128,12 @@ def select_splits(rows: DataFrame, splits: str | Sequence[str]) -> DataFrame:
 def inspect_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Each Parquet file of a folder with its `n_rows`, or with the `error` that makes it unreadable.
 
-    Only footers are read, in parallel, so the cost does not depend on the size of the files.
+    Tasks list the folder and read only the footers, so the cost does not depend on the size of the files.
     """
-    result = pa.schema([("path", pa.string()), ("n_rows", pa.int64()), ("error", pa.string())])
-
-    def inspect(path: str) -> dict:
-        store, inside = open_in_task(path)
-        try:
-            return {"path": path, "n_rows": pq.read_metadata(inside, filesystem=store).num_rows}
-        except (OSError, pa.ArrowException) as error:
-            return {"path": path, "error": str(error)}
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield pa.RecordBatch.from_pylist([inspect(path) for path in batch["path"].to_pylist()], result)
-
-    paths = filesystem.file_sizes(spark, folder, ".parquet")
-    files = small_table(spark, "path string", zip(paths))
-    spread = files.repartition(math.ceil(len(paths) / _FOOTERS_PER_TASK) or 1, "path")
-    inspected = spread.mapInArrow(run, "path string, n_rows bigint, error string")
-    return materialize(inspected.withColumn("shard", F.substring_index("path", "/", -1)))
+    tree = list_tree(spark, folder, max_depth=1)
+    files = with_footers(tree.folder, tree.files(paths.SHARD_ENDING)).withColumnRenamed("path", "shard")
+    path = F.concat(F.lit(f"{tree.folder.root}/"), "shard")
+    return materialize(files.select(path.alias("path"), "n_rows", "error", "shard"))
 
 
 def read_readable_shards(spark: SparkSession, folder: str, row_id: str) -> tuple[DataFrame, DataFrame]:

@@ -1,4 +1,4 @@
-"""Plain files in and out: text files as numbered lines, and audio files with their content."""
+"""Plain files: text files as numbered lines, and audio files with their content."""
 
 import re
 from collections.abc import Callable, Iterator
@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from functools import cache
 
 import pyarrow as pa
+from pyarrow import fs as arrow_fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -14,9 +15,10 @@ from pyspark.sql.types import DataType
 from vocalog.functions import paths, wav
 from vocalog.operators.ranking import with_position
 from vocalog.sources import filesystem
-from vocalog.sources.filesystem import open_in_task, write_whole
+from vocalog.sources.filesystem import open_in_task
 
 _BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
+_SCHEME = re.compile(r"\A[^:/]*:/*")
 _STORE_PREFIX = re.compile(r"file:(?://)?(?=/)|[a-z][a-z0-9+.-]*://[^/]*")
 
 
@@ -33,46 +35,64 @@ class Folder:
     def at(cls, spark: SparkSession, root: str) -> "Folder":
         return cls(filesystem.qualified(spark, root).rstrip("/"))
 
-    def content(self, path: Column, max_bytes: int | None = None) -> Column:
-        """The bytes of each file, or just its first ones; null where there is no such file."""
-        return self._read(path, lambda file: file.read(max_bytes), "binary")
+    def content(self, path: Column) -> Column:
+        """The bytes of each file; null where there is no such file."""
+        return self.read_each(path, lambda file: file.read(), "binary")
 
     def layout(self, path: Column) -> Column:
         """A struct with the WAV `layout` of each file, read from its chunk headers; null where there is no file."""
 
         def read(file: pa.NativeFile) -> tuple:
-            layout = wav.read_layout(_FileBytes(file))
+            layout = wav.read_layout(FileBytes(file))
             return (layout and layout[:3],)
 
-        return self._read(path, read, f"struct<layout: {wav.LAYOUT}>")
+        return self.read_each(path, read, f"struct<layout: {wav.LAYOUT}>")
 
-    def _read(self, path: Column, read: Callable[[pa.NativeFile], object], result: str) -> Column:
+    def version(self, path: Column) -> Column:
+        """The size and time of last change of each file, which is not opened; null where there is no such file."""
+        return self._visit(path, lambda store, found: (found.size, found.mtime_ns), "struct<size: long, time: long>")
+
+    def read_each(self, path: Column, read: Callable[[pa.NativeFile], object], result: str) -> Column:
+        """What `read` makes of each open file, as the type `result`; null where there is no such file."""
+
+        def opened(store: arrow_fs.FileSystem, found: arrow_fs.FileInfo) -> object:
+            with store.open_input_file(found.path) as file:
+                return read(file)
+
+        return self._visit(path, opened, result)
+
+    def scanned_file(self) -> Column:
+        """In a scan of files under this folder, the path of each row's file from here."""
+        inside = F.regexp_replace(paths.unescaped(F.col("_metadata.file_path")), _SCHEME.pattern, "")
+        return F.substr(inside, F.lit(len(_SCHEME.sub("", f"{self.root}/")) + 1))
+
+    def _visit(self, path: Column, visit: Callable[..., object], result: str) -> Column:
         root, result_type = self.root, to_arrow_type(DataType.fromDDL(result))
         own_store = _STORE_PREFIX.match(f"{root}/")[0]
 
         @F.arrow_udf(result)
-        def read_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        def visit_all(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
             connect = cache(open_in_task)
 
-            def read_one(name: str) -> object:
+            def visit_one(name: str) -> object:
                 if not _STORE_PREFIX.match(name):
                     name = own_store + name if name.startswith("/") else f"{root}/{name}"
                 prefix = _STORE_PREFIX.match(name)[0]
                 store, top = connect(f"{prefix}/")
-                if not store.get_file_info(inside := top.rstrip("/") + name.removeprefix(prefix)).is_file:
-                    return None
-                with store.open_input_file(inside) as file:
-                    return read(file)
+                found = store.get_file_info(top.rstrip("/") + name.removeprefix(prefix))
+                return visit(store, found) if found.is_file else None
 
             for names in batches:
-                yield pa.array([read_one(name) if name else None for name in names.to_pylist()], result_type)
+                yield pa.array([visit_one(name) if name else None for name in names.to_pylist()], result_type)
 
         # Otherwise Catalyst copies the call into every filter on its result, and files are read once per copy.
-        return read_all.asNondeterministic()(path)
+        return visit_all.asNondeterministic()(path)
 
 
 @dataclass(frozen=True)
-class _FileBytes:
+class FileBytes:
+    """An open file that can be sliced like bytes, reading just the slice."""
+
     file: pa.NativeFile
 
     def __len__(self) -> int:
@@ -111,16 +131,6 @@ def read_audio_files(spark: SparkSession, root: str, stream: bool = False) -> Da
     return files.select(path.alias("path"), F.col("modificationTime").alias("modified_at"), "content")
 
 
-def list_audio_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of an export folder as `path`, `size_bytes` and `header`; the last reads 44 bytes of each."""
-    files = spark.read.format("binaryFile").load(filesystem.literal_pattern(folder))
-    return files.select(
-        F.concat(F.lit(paths.AUDIO_FOLDER), paths.base_name("path")).alias("path"),
-        F.col("length").alias("size_bytes"),
-        Folder.at(spark, folder).content(paths.base_name("path"), wav.PLAIN_HEADER_BYTES).alias("header"),
-    )
-
-
 def read_checkpoint_files(spark: SparkSession, root: str) -> DataFrame:
     """The files in one folder per shard as `shard`, `file_name` and `content`."""
     files = spark.read.format("binaryFile").load(f"{filesystem.literal_pattern(root)}/*/*")
@@ -130,34 +140,3 @@ def read_checkpoint_files(spark: SparkSession, root: str) -> DataFrame:
         paths.base_name("path").alias("file_name"),
         F.col("content").cast("string"),
     )
-
-
-def write_files(rows: DataFrame, folder: str, name: Column, content: Column, result: str) -> DataFrame:
-    """Write each row's content to `<folder>/<name>` when the rows are computed, and add the size.
-
-    Rows without content write nothing and get a null size. A file appears whole or not at all, so a
-    task that is lost, retried or run twice leaves the same files.
-    """
-    target = filesystem.qualified(rows.sparkSession, folder)
-
-    @F.arrow_udf("bigint")
-    def write(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
-        store, root = open_in_task(target)
-        known_folders = set()
-
-        def put(file_name: str, data: pa.Buffer) -> int:
-            if ".." in file_name.split("/"):
-                raise ValueError(f"The file name {file_name!r} leads out of the output folder")
-            path = f"{root}/{file_name}"
-            if (parent := path.rsplit("/", 1)[0]) not in known_folders:
-                store.create_dir(parent)
-                known_folders.add(parent)
-            write_whole(store, path, data)
-            return data.size
-
-        for names, contents in batches:
-            sizes = [put(n.as_py(), c.as_buffer()) if c.is_valid else None for n, c in zip(names, contents)]
-            yield pa.array(sizes, pa.int64())
-
-    # Marked so that Catalyst neither copies nor moves a call with side effects.
-    return rows.withColumn(result, write.asNondeterministic()(name, content))

@@ -105,11 +105,3 @@ def write_whole(store: arrow_fs.FileSystem, path: str, content: pa.Buffer) -> No
         stream.write(content)
     if not direct:
         store.move(draft, path)
-
-
-def file_sizes(spark: SparkSession, folder: str, ending: str) -> dict[str, int]:
-    """The qualified paths and sizes of the files directly in a folder, empty ones too, in order."""
-    prefix = qualified(spark, folder).rstrip("/")
-    store, inside = open_in_task(prefix)
-    entries = store.get_file_info(arrow_fs.FileSelector(inside, allow_not_found=True))
-    return dict(sorted((f"{prefix}/{e.base_name}", e.size) for e in entries if e.is_file and e.path.endswith(ending)))

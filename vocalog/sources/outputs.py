@@ -48,15 +48,22 @@ class Run:
     def later_shards(self) -> list[str]:
         """The plain shards of the output folder, by their path from it, that have come or changed since the run."""
         replaced = self.read_json(_REPLACED_FILE) if self.has(_REPLACED_FILE) else {}
-        shards = _plain_shards(self.spark, self.path.rsplit("/", 1)[0])
+        shards = plain_shards(self.spark, self.path.rsplit("/", 1)[0])
         return sorted(name for name, version in shards.items() if replaced.get(name) != version)
 
     def write(self, rows: DataFrame, by: Sequence[str] = (), name: str = DATA) -> None:
         """Write a table as Parquet, with one folder for each value of the `by` columns, without a shuffle."""
         with defaults(self.spark, PORTABLE_TIMESTAMPS):
             rows.write.partitionBy(*by).parquet(f"{self.path}/{name}")
+        self.note_layout(rows, by, name)
+
+    def note_layout(self, rows: DataFrame, by: Sequence[str] = (), name: str = DATA) -> None:
         self.write_json(f"{name}/{_LAYOUT_FILE}", {"schema": rows.schema.jsonValue(), "by": list(by)})
 
+    def folders(self) -> list[str]:
+        """The columns by which the run's table is laid out."""
+        return self.read_json(f"{DATA}/{_LAYOUT_FILE}")["by"]
+
     def read(self, name: str = DATA) -> DataFrame:
         return read_runs([self], name)
 
@@ -76,7 +83,8 @@ class Run:
         return filesystem.read_json(self.spark, f"{self.path}/{name}")
 
 
-def _plain_shards(spark: SparkSession, folder: str) -> dict[str, list[int]]:
+def plain_shards(spark: SparkSession, folder: str) -> dict[str, list[int]]:
+    """The size and time of the shards that lie directly in a folder or, if none does, in its subfolders."""
     direct = filesystem.versions_matching(spark, folder, "*.parquet")
     return direct or filesystem.versions_matching(spark, folder, "*/*.parquet")
 
@@ -96,7 +104,7 @@ def _claim_run(spark: SparkSession, output: str) -> Run:
 def new_run(spark: SparkSession, output: str) -> Iterator[Run]:
     """Start the next run of an output folder. Readers see it only if the block ends without error."""
     run = _claim_run(spark, output)
-    if shards := _plain_shards(spark, output):
+    if shards := plain_shards(spark, output):
         run.write_json(_REPLACED_FILE, shards)
     yield run
     filesystem.create_marker(spark, f"{run.path}/_COMPLETE")

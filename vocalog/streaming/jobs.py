@@ -1,17 +1,17 @@
 """Streaming jobs. Each returns its main table once the waiting files are in; `every` keeps it running.
 
-Rows arrive up to weeks late and in any order, and a watermark would silently drop such rows, so none
-is set by default. The aggregations' state grows only with speakers or hours. The two jobs that must
+Rows arrive up to weeks late, and a watermark on their own time would silently drop them. So only `close_hours`
+sets one by default, on the time of arrival. Other state grows only with speakers or hours. The two jobs that must
 remember every id keep their state in RocksDB, off the heap, unless the session names another store.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vocalog.functions import paths, wav
 from vocalog.functions.numbers import present, quotient, total
 from vocalog.measures import NOISE, ROW_COLUMNS, Scheme
-from vocalog.operators.cleaning import is_complete
+from vocalog.operators.cleaning import CHECKED_COLUMNS, is_complete
 from vocalog.operators.columns import require_columns
 from vocalog.operators.request_log import hourly_health
 from vocalog.operators.speakers import first_given, pitch_label
@@ -51,6 +51,40 @@ def count_noise_labels(
     return counts.read()
 
 
+def close_hours(rows: DataFrame, output: str, wait_hours: int = 2, every: str | None = None) -> DataFrame:
+    """Append each UTC hour's `totals` per corpus once, when a row is received `wait_hours` after the hour's end.
+
+    A row belongs to the hour of `annotated_at`, or of `received_at` if that is earlier. If that hour has closed when
+    the row is received, it counts as `n_late` in the hour of its arrival instead. Of the other `n_rows`, `n_incomplete`
+    lack noise or reverberation, and `speech_seconds` is their time of speech. A published hour takes no more state.
+    Files must arrive in order of `received_at`; how they fall into batches then makes no difference.
+    """
+    needed = ["corpus", "annotated_at", "received_at", "speech_duration", *CHECKED_COLUMNS]
+    require_columns(rows, needed, "Closing hours")
+    if wait_hours < 0:
+        raise ValueError("wait_hours must not be negative")
+    received, own = F.col("received_at"), F.least("annotated_at", "received_at")
+    late = F.floor(F.unix_seconds(received) / 3600) - F.floor(F.unix_seconds(own) / 3600) > wait_hours
+
+    def event(time: Column, counts_as_late: Column) -> Column:
+        return F.struct(time.alias("time"), counts_as_late.cast("boolean").alias("late"))
+
+    # The watermark follows the column that is windowed. So each row also moves the clock, by an event that is no row.
+    events = F.array(event(F.when(late, received).otherwise(own), late), event(received, F.lit(None)))
+    timed = rows.select("corpus", "speech_duration", is_complete(rows).alias("complete"), F.inline(events))
+    on_time = ~F.col("late")
+    hours = timed.withWatermark("time", f"{wait_hours} hours").groupBy(F.window("time", "1 hour"), "corpus").agg(
+        F.count_if(on_time).alias("n_rows"),
+        F.count_if(on_time & ~F.col("complete")).alias("n_incomplete"),
+        total(F.when(on_time, F.col("speech_duration"))).alias("speech_seconds"),
+        F.count_if("late").alias("n_late"),
+    )
+    closed = hours.where("n_rows + n_late > 0").select(F.col("window.start").alias("hour_start"), *hours.columns[1:])
+    totals = AppendTable(closed, f"{output}/totals")
+    run_streams([totals], every)
+    return totals.read()
+
+
 def track_speaker_pitch(rows: DataFrame, scheme: Scheme, output: str, every: str | None = None) -> DataFrame:
     """Keep each speaker's gender, mean pitch and pitch keyword in `speakers`."""
     order = ["utt_id"] if "utt_id" in rows.columns else ["shard", "row_no"]
@@ -116,7 +150,9 @@ def pair_with_scores(
     return pairs.read()
 
 
-def ingest_recordings(files: DataFrame, output: str, folder: str = "waves/", every: str | None = None) -> DataFrame:
+def ingest_recordings(
+    files: DataFrame, output: str, folder: str = "waves/", every: str | None = None, pcm16_only: bool = False
+) -> DataFrame:
     """Append arriving WAV files to `recordings` and keep each speaker's `totals`.
 
     Unreadable files are set aside under `status=unreadable`. The totals follow the table's light columns,
@@ -126,7 +162,7 @@ def ingest_recordings(files: DataFrame, output: str, folder: str = "waves/", eve
     arrived = (
         files.withColumn("speaker_id", paths.speaker_of_recording(F.col("path"), folder))
         .where(F.col("path").startswith(folder) & F.isnotnull("speaker_id"))
-        .withColumn("layout", wav.wav_layout("content"))
+        .withColumn("layout", wav.wav_layout("content", pcm16_only))
         .select(
             F.struct(F.col("content").alias("bytes"), "path").alias("audio"),
             "modified_at",
