@@ -60,7 +60,8 @@ def mine_hard_negatives(
     window = _window(F.col("id"), F.col("score"), share(percent[0], 99), share(percent[1], 0))
     windows = positives.where("score >= 0").groupBy("anchor_id").agg(F.collect_list(window).alias("windows"))
     asking = stage(anchors.join(windows.withColumnRenamed("anchor_id", "id").hint("merge"), "id"))
-    return _search(rows, asking, F.lit(True), "label", n_negatives, *blocks).selectExpr(
+    all_labelled = F.isnotnull("label")
+    return _search(rows, asking, all_labelled, "label", n_negatives, *blocks).selectExpr(
         "anchor_id",
         "window_id AS positive_id",
         "rank",
