@@ -66,11 +66,11 @@ def test_different_texts_with_equal_statistics_each_count(spark):
 def test_a_text_that_only_breaks_a_correlation_is_rejected_as_by_a_plain_fit(spark):
     def styled(seed, capitals, digits):
         dice = random.Random(seed)
-        signs = [sign.upper() if dice.random() < capitals else sign for sign in prose(seed, 300)]
+        signs = [sign.upper() if dice.random() < capitals else sign for sign in prose(seed, 1000)]
         return "".join("7" if sign != " " and dice.random() < digits else sign for sign in signs)
 
     levels = np.linspace(0.05, 0.4, 200)
-    texts = [*(styled(k, level, level) for k, level in enumerate(levels)), styled(200, 0.08, 0.38)]
+    texts = [*(styled(k, level, level) for k, level in enumerate(levels)), styled(200, 0.1, 0.38)]
     words, chars, capitals, others = (
         np.array([len(re.findall(kind, text)) for text in texts]) for kind in (r"\S+", r"\S", "[A-Z]", "[7.]")
     )
