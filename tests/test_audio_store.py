@@ -5,6 +5,7 @@ import pytest
 from tests.helpers import file_states, frame, tuples
 from vocalog.plans.audio_store import merge_set, store_audio
 from vocalog.plans.strict import DataError
+from vocalog.plans.update import withdraw_speakers
 from vocalog.sources.audio_table import AudioTable
 from vocalog.sources.datasets import read_dataset
 from vocalog.sources.outputs import latest_run
@@ -48,6 +49,8 @@ def test_violations_are_reported_and_stop_a_strict_merge(spark, table):
         merge_set(scores, table, "scores", "sample_id", strict=True)
     with pytest.raises(ValueError, match="sample_id"):
         merge_set(scores, table, "scores")
+    with pytest.raises(ValueError, match="not stored by shard"):
+        withdraw_speakers(spark, table)
     assert not AudioTable.open(spark, table).sets()
 
     merged = merge_set(scores, table, "scores", "sample_id").where("scores != 'absent'")

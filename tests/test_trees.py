@@ -1,6 +1,7 @@
 """Listing, measuring and writing loose files. All of them are made up."""
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import numpy as np
@@ -119,3 +120,12 @@ def test_a_job_that_fails_lists_nothing(spark, tmp_path):
         write(spark.range(0, 8, 1, 4), "failed")
     assert not list(tmp_path.glob("failed/*.parquet"))
     assert write(spark.range(0), "empty").isEmpty()
+
+
+def test_files_can_be_written_beside_other_sessions_and_from_other_threads(spark, tmp_path):
+    def write(listing):
+        return tuples(write_files(spark.range(1), F.lit("a"), F.lit(b"x"), str(tmp_path), f"{tmp_path}/{listing}", []))
+
+    spark.newSession()
+    with ThreadPoolExecutor() as pool:
+        assert write("first") == pool.submit(write, "second").result() == [(1,)]

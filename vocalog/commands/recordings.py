@@ -17,15 +17,16 @@ from vocalog.operators.side_files import parse_manifests
 from vocalog.plans import export, inference, ingest, inventory, recipes
 from vocalog.plans.annotate import annotate_corpus, model_output, require_measures
 from vocalog.sources.datasets import read_dataset, read_readable_shards
-from vocalog.sources.files import Folder, read_audio_files, read_lines
+from vocalog.sources.files import read_lines
 from vocalog.sources.outputs import latest_run
 from vocalog.sources.records import PIECE_BYTES, read_csv_records
+from vocalog.sources.tree import list_tree
 
 
 def build_speaker_tables(spark: SparkSession, waves: str, transcripts: str, output: str) -> None:
     """Build one table per speaker from a tree of `<speaker>/.../*.wav` and transcript files."""
-    files, lines = read_audio_files(spark, waves), read_lines(spark, transcripts)
-    ingest.build_speaker_tables(files, lines, output, folder="", root=Folder.at(spark, waves))
+    tree, lines = list_tree(spark, waves).whole(), read_lines(spark, transcripts)
+    ingest.build_speaker_tables(tree.files(), lines, output, folder="", root=tree.folder)
 
 
 def import_manifests(

@@ -76,7 +76,8 @@ def watch_scores(
 
 def watch_recordings(spark: SparkSession, waves: str, output: str, every: str | None = None) -> None:
     """Take in WAV files as they land in the speakers' folders, and keep each speaker's totals."""
-    jobs.ingest_recordings(read_audio_files(spark, waves, stream=True), output, folder="", every=every)
+    arriving = read_audio_files(spark, waves, stream=True)
+    jobs.ingest_recordings(arriving, output, folder="", every=every, pcm16_only=False)
 
 
 def watch_generation(spark: SparkSession, log: str, output: str, watch: Watch = Watch()) -> None:

@@ -88,8 +88,6 @@ class _Steps:
         spark, folder = rows.sparkSession, f"{self.output}/{name}"
         last = latest_run(spark, folder)
         results, self.n_computed[name] = changes.renewed(rows.withColumn(DIGEST, needs), last and last.read(), compute)
-        if last and not self.n_computed[name]:
-            return results
         with new_run(spark, folder) as run:
             run.write(results)
         return run.read()

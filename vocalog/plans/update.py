@@ -14,6 +14,8 @@ from vocalog.operators.cleaning import EXCLUDED_SPEAKERS
 from vocalog.operators.columns import quoted
 from vocalog.operators.joins import lookup_join, measured
 from vocalog.operators.layout import in_order
+from vocalog.sources.audio_table import BUCKETS_FILE
+from vocalog.sources.datasets import read_dataset
 from vocalog.sources.outputs import latest_run, new_run
 from vocalog.sources.shards import MANIFEST, PLACE, ShardFolder
 
@@ -27,11 +29,10 @@ def store_by_shard(rows: DataFrame, folder: str) -> None:
 
 
 def open_shards(spark: SparkSession, folder: str) -> ShardFolder:
-    """A folder's shards. A job's output that names shards but is laid out otherwise is first stored by them, once."""
+    """A folder's shards. A job's output that is laid out otherwise is first stored by shard, once."""
     run = latest_run(spark, folder)
-    if run and not run.has(MANIFEST) and run.folders() != ["shard"] and not run.later_shards():
-        if {"shard", "row_no"} <= set((rows := run.read()).columns):
-            store_by_shard(rows, folder)
+    if run and not (run.has(MANIFEST) or run.has(BUCKETS_FILE) or run.folders() == ["shard"]):
+        store_by_shard(read_dataset(spark, folder), folder)
     return ShardFolder.open(spark, folder)
 
 

@@ -14,7 +14,7 @@ from weakref import WeakSet
 
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -30,15 +30,21 @@ def write_files(rows: DataFrame, name: Column, content: Column, folder: str, lis
     That has the columns `keep` and `n_bytes` for every row. A row without content writes nothing and has a null size.
     """
     spark = rows.sparkSession
-    if spark not in _sessions_that_know_it:
-        spark.dataSource.register(FileSink)
-        _sessions_that_know_it.add(spark)
+    _register(spark)
     writer = rows.select(name.alias(_NAME), content.alias(_CONTENT), *keep).write.format(FileSink.name())
     writer.save(mode="append", folder=qualified(spark, folder), listing=qualified(spark, listing))
     schema = StructType([*rows.select(*keep).schema, StructField("n_bytes", LongType())])
     return spark.read.schema(schema).parquet(literal_pattern(listing))
 
 
+def _register(spark: SparkSession) -> None:
+    # Spark looks a Python data source up in the thread's active session, not in that of the rows.
+    getattr(spark._jvm, "org.apache.spark.sql.SparkSession").setActiveSession(spark._jsparkSession)
+    if spark not in _sessions_that_know_it:
+        spark.dataSource.register(FileSink)
+        _sessions_that_know_it.add(spark)
+
+
 class FileSink(DataSource):
     @classmethod
     def name(cls) -> str:

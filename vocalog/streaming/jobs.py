@@ -151,12 +151,12 @@ def pair_with_scores(
 
 
 def ingest_recordings(
-    files: DataFrame, output: str, folder: str = "waves/", every: str | None = None, pcm16_only: bool = False
+    files: DataFrame, output: str, folder: str = "waves/", every: str | None = None, pcm16_only: bool = True
 ) -> DataFrame:
     """Append arriving WAV files to `recordings` and keep each speaker's `totals`.
 
     Unreadable files are set aside under `status=unreadable`. The totals follow the table's light columns,
-    so the audio is read only once.
+    so the audio is read only once. Without `pcm16_only`, all of `wav.ENCODINGS` count as readable.
     """
     layout = F.col("layout")
     arrived = (
