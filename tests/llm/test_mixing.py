@@ -5,6 +5,7 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import frame, tuples
 from tests.llm.corpora import ODD_ROWS, documents, split_words
@@ -61,3 +62,21 @@ def test_the_sample_documents(spark, tables):
     plan = queries.source_mix(spark, tables).toPandas()
     assert_targets_met(plan)
     assert plan.groupby("source")["target"].first().sum() == pytest.approx(1.5 * plan["size"].sum())
+
+
+def test_the_tree_of_blocks_equals_pivotal_rounding_pair_by_pair(spark):
+    sizes = dict(enumerate(random.Random(0).choices(range(1, 200), k=60)))
+    table = frame(spark, "row_key long, source string, size long", [(k, "web", size) for k, size in sizes.items()])
+    mass = {k: size / 4 for k, size in sizes.items()}
+    for reach, n_blocks in [(4, 15), (16, 4), (64, 1)]:
+        hashes = (F.xxhash64("row_key", F.lit(0), F.lit(reach), F.lit(use)) for use in (1, 0, 2))
+        holders = {}
+        for _, place, draw, rival in tuples(table, *hashes, "row_key"):
+            if not 0 < mass[rival] < sizes[rival] or (holder := holders.setdefault(place % n_blocks, rival)) == rival:
+                continue
+            up, down = min(sizes[holder] - mass[holder], mass[rival]), min(mass[holder], sizes[rival] - mass[rival])
+            moved = up if (draw / 2**64 + 0.5) * (up + down) < down else -down
+            mass[holder], mass[rival] = mass[holder] + moved, mass[rival] - moved
+            holders[place % n_blocks] = holder if 0 < mass[holder] < sizes[holder] else rival
+    chosen = mixing.choose_copies(table, weights_of(spark, {"web": 1.0}), budget=1.25, fan_in=4)
+    assert tuples(chosen, "row_key", "copies") == [(k, 1 + (2 * mass[k] > size)) for k, size in sizes.items()]
