@@ -55,6 +55,16 @@ def test_hot_and_null_keys_are_spread_over_tasks(spark, lopsided, lookup, shuffl
         assert largest_share(joins.lookup_join(lopsided, lookup, ["key"], spread_by="id")) < 1 / 6
 
 
+def test_known_counts_spread_hot_keys_without_a_pass_over_the_rows(spark, lopsided, lookup, shuffle_joins):
+    counts = lopsided.groupBy("key").agg(F.count("*").alias("n_rows"))
+    unreadable = lopsided.where(F.assert_true(F.col("id") < 0).isNull())
+    assert joins.salted_join(unreadable, lookup, ["key"], spread_by="id", counts=counts).columns[-1] == "name"
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        salted = joins.salted_join(lopsided, lookup, ["key"], spread_by="id", counts=counts)
+        assert largest_share(salted) < 1 / 6
+    assert tuples(salted) == tuples(lopsided.join(lookup, "key", "left"), *salted.columns)
+
+
 @pytest.mark.parametrize("broadcast_bytes", [10**6, -1])
 def test_every_one_of_very_many_hot_keys_is_split(spark, lookup, broadcast_bytes):
     rows = spark.range(60_000).selectExpr("id", "id % 1500 AS key")

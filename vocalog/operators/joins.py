@@ -61,10 +61,19 @@ def lookup_join(
 
 
 def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "left", *, spread_by: Column | str
+    rows: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "left",
+    *,
+    spread_by: Column | str,
+    counts: DataFrame | None = None,
 ) -> DataFrame:
-    """A shuffle join that splits frequent keys, for lookups that are about as large as the rows."""
-    left, right = _with_salt(rows, lookup, on, spread_by)
+    """A shuffle join that splits frequent keys, for lookups that are about as large as the rows.
+
+    A caller that has already counted `rows` can save a pass over them with `counts`: each key and its `n_rows`.
+    """
+    left, right = _with_salt(rows, lookup, on, spread_by, counts)
     # Spark's own size estimates go by compressed files, so they are not trusted with a broadcast.
     return _own_columns_first(rows, left.join(right.hint("merge"), [*on, SALT], how).drop(SALT))
 
@@ -74,7 +83,7 @@ def rows_per_salt(rows: DataFrame) -> int:
 
 
 def _with_salt(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column | str
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], spread_by: Column | str, counts: DataFrame | None = None
 ) -> tuple[DataFrame, DataFrame]:
     """Both sides with one more join column, which cuts every frequent key, null included, into parts.
 
@@ -83,9 +92,11 @@ def _with_salt(
     it is joined as a stored table, which lets adaptive execution split their partitions.
     """
     key_hash = F.xxhash64(*(F.col(key).cast("string") for key in on))
+    limit = rows_per_salt(rows)
+    counted, size = (rows, F.count("*")) if counts is None else (counts.where(F.col("n_rows") > limit), F.sum("n_rows"))
     hot_keys = measured(
-        rows.groupBy(key_hash.alias("_hot_key"))
-        .agg(F.ceil(F.count("*") / rows_per_salt(rows)).alias("_n_salts"))
+        counted.groupBy(key_hash.alias("_hot_key"))
+        .agg(F.ceil(size / limit).alias("_n_salts"))
         .where(F.col("_n_salts") > 1)
     )
     if not hot_keys.n_bytes:
