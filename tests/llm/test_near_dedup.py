@@ -6,9 +6,10 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.comparison import assert_same, run_sql
-from tests.helpers import frame, tuples
+from tests.helpers import frame, settings, tuples
 from tests.llm.corpora import ODD_ROWS, documents, prose
 from vocalog.llm import components, near_dedup, queries, queries_sql, superminhash
 from vocalog.llm.hashing import GOLDEN, scramble
@@ -73,6 +74,23 @@ def test_groups_that_span_many_blocks_lose_no_link(spark, monkeypatch):
     assert second_passes
 
 
+def test_huge_groups_are_spread_over_tasks_and_lose_no_link(spark, shuffle_joins):
+    """A third of the rows are copies of one text, a third are near copies of another, and a third have no text."""
+    texts = [prose(1)] * 200 + [edited(prose(2, 120), 1, seed) for seed in range(200)] + [None] * 200
+    rows = list(enumerate(texts))
+    found = near_dedup.near_duplicates(documents(spark, rows).repartition(8)).drop("row_key", "place")
+    with settings(spark, {"spark.sql.adaptive.enabled": False}):
+        in_tasks = tuples(found.withColumn("task", F.spark_partition_id()))
+    assert Counter(row[:-1] for row in in_tasks) == Counter(expected_rows(rows))
+    assert max(Counter(row[-1] for row in in_tasks).values()) < 150
+
+
+def test_no_rows_give_no_rows(spark):
+    docs = documents(spark, ODD_ROWS).limit(0)
+    kept = near_dedup.drop_near_duplicates(docs)
+    assert kept.isEmpty() and kept.columns == docs.columns
+
+
 def test_components_of_chains_and_hubs_that_span_many_tasks(spark):
     dice = random.Random(3)
     links = [(k, k + 1) for k in range(300)] + [(1000, k) for k in range(1001, 1300)]

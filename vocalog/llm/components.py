@@ -8,6 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from vocalog.operators.joins import salted_join
 from vocalog.session import stage
 
 LINKS_PER_TASK = 500_000
@@ -41,9 +42,12 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
 
 def merge_components(rows: DataFrame, mergers: DataFrame) -> DataFrame:
-    """Replace each `component` that is a `node` of `mergers` by the component that it has there."""
+    """Replace each `component` that is a `node` of `mergers` by the component that it has there.
+
+    The rows of a huge component are spread over tasks by their own `node`.
+    """
     renamed = mergers.select(F.col("node").alias("component"), F.col("component").alias("merged"))
-    merged = rows.join(renamed, "component", "left")
+    merged = salted_join(rows, renamed, ["component"], spread_by="node")
     return merged.withColumn("component", F.coalesce("merged", "component")).select(rows.columns)
 
 

@@ -22,7 +22,7 @@ from vocalog.llm.components import LINKS_PER_TASK, connected_components, merge_c
 from vocalog.llm.documents import row_key, text_of
 from vocalog.llm.places import place_of, stored, take_kept_once, with_mark
 from vocalog.llm.superminhash import band_keys, shingle_set, signatures
-from vocalog.operators.joins import lookup_join
+from vocalog.operators.joins import lookup_join, salted_join
 from vocalog.session import stage
 
 # Added to the size of each text, which bounds the number of nodes in a block as well as their bytes.
@@ -54,23 +54,28 @@ def near_duplicates(docs: DataFrame, search: NearDuplicateSearch = NearDuplicate
 
     A component is all documents that links connect. Its smallest id names it and is kept, a null id only if there is
     no other. Texts with fewer words than a shingle have one shingle; those without words, null too, have none and stay
-    alone. Rows equal in id and text share their verdict. No rows give no rows.
+    alone. Rows equal in id and text share their verdict. No rows give no rows. Other columns are not read, so their
+    names cannot clash. A very long text is compared whole, in memory that grows in proportion to it. Huge groups of
+    copies, buckets and components are spread over tasks.
     """
     docs = stored(docs.select("doc_id", "text"))
     texts = docs.select(row_key(), place_of(docs), text_of().cast("binary").alias("text"))
     sketches = stage(_sketch(texts, search))
+    has_words, n_rows = F.col("n_shingles") > 0, F.count("*").alias("n_rows")
     nodes = stage(
-        sketches.where(F.col("n_shingles") > 0)
+        sketches.where(has_words)
         .groupBy("fingerprint")
-        .agg(F.min(F.struct("row_key", "place", "n_bytes", "bands")).alias("first"))
-        .select(F.monotonically_increasing_id().alias("node"), "fingerprint", "first.*")
+        .agg(F.min(F.struct("row_key", "place", "n_bytes", "bands")).alias("first"), n_rows)
+        .select(F.monotonically_increasing_id().alias("node"), "fingerprint", "n_rows", "first.*")
     )
-    linked = _components(nodes, texts, search)
-    firsts = stage(linked.groupBy("component").agg(F.min("row_key").alias("first")))
-    keepers = nodes.join(linked.join(firsts, "component").select("node", "first"), "node", "left")
+    linked = _components(nodes.drop("n_rows"), texts, search)
+    firsts = stage(linked.groupBy("component").agg(F.min("row_key").alias("first"), n_rows))
+    led = salted_join(linked, firsts, ["component"], "inner", spread_by="node", counts=firsts)
+    keepers = nodes.join(led.select("node", "first"), "node", "left")
     keepers = keepers.select("fingerprint", F.coalesce("first", "row_key").alias("keeper"))
+    judged = salted_join(sketches.where(has_words), keepers, ["fingerprint"], spread_by="place", counts=nodes)
     keeper = F.coalesce("keeper", "row_key")
-    return sketches.join(keepers, "fingerprint", "left").select(
+    return judged.unionByName(sketches.where(~has_words), allowMissingColumns=True).select(
         "row_key.doc_id",
         "n_shingles",
         keeper["doc_id"].alias("component_id"),
@@ -99,8 +104,9 @@ def _sketch(texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
 def _components(nodes: DataFrame, texts: DataFrame, search: NearDuplicateSearch) -> DataFrame:
     """Each `node` that shares a bucket, with `row_key` and `component`. Only the texts of these are shuffled."""
     entries = nodes.select("node", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("size"))
-    members = stage(entries.join(stage(buckets.where(F.col("size") > 1).drop("size")), "bucket"))
+    buckets = entries.groupBy("bucket").agg(F.min("node").alias("anchor"), F.count("*").alias("n_rows"))
+    shared = stage(buckets.where(F.col("n_rows") > 1))
+    members = stage(salted_join(entries, shared.drop("n_rows"), ["bucket"], "inner", spread_by="node", counts=shared))
     stars = members.select(F.col("node").alias("a"), F.col("anchor").alias("b"))
     neighbourhoods = connected_components(stars, search.links_per_task).withColumnRenamed("component", "neighbourhood")
     wanted = nodes.join(neighbourhoods, "node")
@@ -137,8 +143,10 @@ def _unsettled_members(members: DataFrame, placed: DataFrame) -> DataFrame:
     """The members of buckets that may hold two nodes which are not connected and have not met."""
     scattered = members.join(placed.where("is_cut"), "node")
     varied = (F.min("component") < F.max("component")) & (F.min("block") < F.max("block"))
-    buckets = stage(scattered.groupBy("bucket").agg(varied.alias("varied")).where("varied"))
-    return scattered.join(buckets, "bucket").select("bucket", "node", "n_bytes", "neighbourhood", "component")
+    buckets = scattered.groupBy("bucket").agg(varied.alias("varied"), F.count("*").alias("n_rows"))
+    buckets = stage(buckets.where("varied"))
+    unsettled = salted_join(scattered, buckets, ["bucket"], "inner", spread_by="node", counts=buckets)
+    return unsettled.select("bucket", "node", "n_bytes", "neighbourhood", "component")
 
 
 def _visits_between_components(members: DataFrame, search: NearDuplicateSearch) -> DataFrame:
