@@ -3,9 +3,10 @@
 import pytest
 from pyspark.sql import functions as F
 
-from tests.helpers import tuples
+from tests.helpers import settings, tuples
 from tests.llm.corpora import documents, prose
 from vocalog.llm import exact_dedup, mixing, near_dedup, places, quality
+from vocalog.operators.joins import BROADCAST_BYTES_SETTING
 from vocalog.session import stage
 
 
@@ -25,6 +26,14 @@ def test_copies_across_the_borders_of_blocks_and_files(spark, request, broadcast
     assert ("BroadcastHashJoin" in result._jdf.queryExecution().executedPlan().toString()) == broadcast
 
 
+def test_small_files_cost_the_broadcast_only_their_own_rows(spark):
+    n_files = 40
+    with settings(spark, {BROADCAST_BYTES_SETTING: 100 * n_files}):
+        result = taken(spark.range(100 * n_files, numPartitions=n_files), F.col("id") % 100 <= F.col("id") / 100)
+    assert tuples(result) == [(k,) for k in range(100 * n_files) if k % 100 <= k / 100]
+    assert "BroadcastHashJoin" in result._jdf.queryExecution().executedPlan().toString()
+
+
 def test_only_plain_scans_are_used_where_they_lie(spark, output):
     scan = stage(spark.range(10))
     narrowed = scan.where("id > 2").withColumn("twice", 2 * F.col("id"))

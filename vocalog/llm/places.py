@@ -40,15 +40,17 @@ def place_of(docs: DataFrame) -> Column:
 def with_mark(rows: DataFrame, verdicts: DataFrame, mark: Column, highest: int = 1) -> DataFrame:
     """Give each row the `mark`, from 0 to `highest`, that `verdicts` has for its `place`, and 0 if there is none.
 
-    The bitmaps are measured and, if they fit, broadcast: 64 MB hold a bit for each of 500 million rows. Beyond the
-    limit the rows are shuffled by block, of which none can be hot.
+    The bitmaps are measured and, if they fit, broadcast: 64 MB hold a bit for each of 500 million rows. Each ends at
+    its last mark, so small files cost little. Beyond the limit the rows are shuffled by block, and no block can be hot.
     """
     block, position = F.col("place.block").alias("block"), F.col("place.position")
     bits = {f"bit_{k}": k for k in range(highest.bit_length())}
     # Gathering a block first keeps every task from sending a nearly empty bitmap of it.
     marks = verdicts.select(block, position, mark.cast("long").alias("mark")).where("mark > 0").repartition("block")
     ones = {name: F.when(F.getbit("mark", F.lit(k)) == 1, F.col("position")) for name, k in bits.items()}
-    bitmaps = measured(marks.groupBy("block").agg(*(F.bitmap_construct_agg(ones[name]).alias(name) for name in bits)))
+    used_bytes = (F.max("position") / 8).cast("int") + 1
+    trimmed = (F.substring(F.bitmap_construct_agg(ones[name]), 1, used_bytes).alias(name) for name in bits)
+    bitmaps = measured(marks.groupBy("block").agg(*trimmed))
 
     def own_bit(bitmap: str) -> Column:
         byte = F.conv(F.hex(F.substring(bitmap, (position / 8).cast("int") + 1, 1)), 16, 10).cast("int")
