@@ -34,7 +34,8 @@ def encode(
     (1 checks all). Any difference fails the job; a model of another type does too.
 
     Null is the empty text, which has just the two ids. Nothing is shuffled, so repeated rows and null ids come back as
-    they are and no rows give no rows.
+    they are and no rows give no rows. Other columns are not read, so their names cannot clash. A very long text is
+    encoded whole, in memory that grows in proportion to it.
     """
 
     def prepare():

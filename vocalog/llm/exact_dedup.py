@@ -47,7 +47,8 @@ def exact_duplicates(
     Texts are equal if their bytes are, once each run of white space is one space; null is the empty text. The 64-bit
     `hash_function` only says where to look, so collisions cost time but never join different texts. The smallest id
     of a group is kept, and a null id only if there is no other. Rows equal in id and text each count in `group_size`
-    and share their verdict. No rows give no rows.
+    and share their verdict. No rows give no rows. Other columns are not read, so their names cannot clash. A very long
+    text is compared whole, as one value.
 
     The index is written to the new folder `index_path`, by default one in the shared folder. Only texts that share
     their key with another are shuffled, once.

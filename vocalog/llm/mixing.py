@@ -55,6 +55,7 @@ def choose_copies(
 
     Null is a source like any other. Sources without a positive weight and texts without words, null too, get no
     copies. Rows equal in id, text and source are drawn as one document of their joint size. No rows give no rows.
+    Other columns are not read, so their names cannot clash. A very long text is taken whole or not at all.
     """
     if budget < 0 or max_copies < 1 or fan_in < 2:
         raise ValueError("The budget must not be negative, max_copies must be at least 1 and fan_in at least 2")

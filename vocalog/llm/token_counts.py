@@ -23,7 +23,8 @@ def count_tokens(docs: DataFrame, model: bytes) -> DataFrame:
     last piece wins. An unknown character counts its bytes if the model has byte pieces; otherwise a run counts one.
 
     Null and empty texts have no tokens. Nothing is shuffled, so repeated rows and null ids come back as they are and no
-    rows give no rows.
+    rows give no rows. Other columns are not read, so their names cannot clash. A very long text is counted whole, in
+    memory that grows in proportion to it.
     """
     texts = docs.select("doc_id", text_of().alias("text"))
     return map_texts(texts, lambda: UnigramCounter(model).columns, "n_tokens long")
