@@ -8,10 +8,11 @@ import numpy as np
 import pytest
 
 from tests.helpers import records, tuples
-from tests.llm.corpora import ODD_ROWS, documents, prose
-from vocalog.llm import language, queries
+from tests.llm.corpora import CLASHING, ODD_ROWS, documents, prose
+from vocalog.llm import context_trees, language, queries
 
 TRAINING = [(1, "abracadabra", "a"), (2, "cad é 😀", "a"), (3, prose(3), "b"), (4, None, "c"), (5, "zzz", None)]
+TEXTS = ["", "abra", "abra", "abracadabra!", "漢 cad é\x00", None, prose(3), prose(4)]
 
 
 def plain_bits(training, text, order):
@@ -38,36 +39,52 @@ def plain_bits(training, text, order):
     return bits
 
 
+def assert_exact_lengths(spark, models, texts):
+    coded = language.code_lengths(documents(spark, list(enumerate(texts))), models)
+    assert coded.columns == ["doc_id", "lang", "source", "n_chars", *CLASHING, "lengths"]
+    training = [[text for _, text, own in TRAINING if own == lang] for lang in "ab"]
+    expected = [[plain_bits(known, text or "", models.order) for known in training] for text in texts]
+    found = [row.lengths for row in sorted(coded.select("doc_id", "lengths").collect())]
+    assert np.array(found) == pytest.approx(np.array(expected), rel=1e-10)
+
+
 @pytest.mark.parametrize("order", [0, 3, 6])
 def test_code_lengths_are_exact_across_stretches(spark, order, monkeypatch):
     models = language.fit_languages(documents(spark, TRAINING), order)
     monkeypatch.setattr(language, "BATCH_BYTES", 20)
-    texts = ["", "abra", "abracadabra!", "漢 cad é\x00", "", prose(4)]
-    expected = [[plain_bits([t for _, t, own in TRAINING if own == lang], x, order) for x in texts] for lang in "ab"]
-    assert language.code_lengths([text.encode() for text in texts], models) == pytest.approx(np.array(expected))
+    assert_exact_lengths(spark, models, TEXTS)
 
 
 def test_trees_keep_to_their_bound_and_still_code_every_byte(spark):
     docs = documents(spark, TRAINING)
     models = language.fit_languages(docs, max_nodes=300)
     assert sum(len(level.grams) for tree in models.trees.values() for level in tree) <= 300
-    following = language._gram_bits(int.from_bytes(b"han\0") + np.arange(256), models.trees["b"])
+    following = context_trees.gram_bits(int.from_bytes(b"han\0") + np.arange(256), models.trees["b"])
     assert np.exp2(-following).sum() == pytest.approx(1)
+    assert language.identify_languages(docs.limit(0), models).isEmpty()
     with pytest.raises(ValueError, match="too small"):
         language.fit_languages(docs, max_nodes=1)
 
 
-def test_code_lengths_stay_exact_beyond_the_bound(spark, monkeypatch):
-    monkeypatch.setattr(language, "_NODES_PER_BUCKET", 200)
-    models = language.fit_languages(documents(spark, TRAINING), max_nodes=300)
-    texts = ["abra", "abra", "abracadabra!", "漢 cad é\x00", prose(3), prose(4)]
-    docs = documents(spark, [(None, text) for text in [None, *texts]])
-    empty, *found = language.identify_languages(docs, models).orderBy("bits").collect()
-    training = {lang: [text for _, text, own in TRAINING if own == lang] for lang in "ab"}
-    expected = sorted(sorted((plain_bits(training[lang], text, 3), lang) for lang in "ab") for text in texts)
-    assert empty.lang_pred == "und"
-    for row, ((least, lang), (other, _)) in zip(found, expected, strict=True):
-        assert (row.lang_pred, row.bits, row.score) == pytest.approx((lang, least, 1 / (1 + 2 ** (least - other))))
+@pytest.mark.parametrize(("order", "max_nodes"), [(3, 45), (6, 400)])
+def test_code_lengths_stay_exact_in_branches_over_many_buckets_and_slices(spark, monkeypatch, order, max_nodes):
+    monkeypatch.setattr(language, "_NODES_PER_BUCKET", 100)
+    monkeypatch.setattr(language, "_GRAMS_PER_SLICE", 500)
+    monkeypatch.setattr(language, "BATCH_BYTES", 2000)
+    models = language.fit_languages(documents(spark, TRAINING), order, max_nodes)
+    assert models.buckets.count > 3
+    assert_exact_lengths(spark, models, [*TEXTS, prose(9, 2000), "x" * 50_000])
+
+
+def test_a_small_trunk_changes_no_verdict_on_odd_rows_and_ties(spark):
+    docs = documents(spark, ODD_ROWS)
+    training = documents(spark, [*TRAINING, (6, prose(3), "twin")])
+    whole, branched = (
+        language.identify_languages(docs, language.fit_languages(training, max_nodes=n)).orderBy("doc_id", "bits")
+        for n in (10**6, 300)
+    )
+    for expected, found in zip(whole.collect(), branched.collect(), strict=True):
+        assert tuple(found) == pytest.approx(tuple(expected)) and found.lang_pred != "twin"
 
 
 def test_odd_rows_ties_and_nothing_to_learn_from(spark):

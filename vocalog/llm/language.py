@@ -1,6 +1,8 @@
-"""Language identification by prediction by partial matching (PPM, method C with exclusions; Moffat, 1990).
+"""Language identification by prediction by partial matching: the language whose tree codes a text shortest wins.
 
-A gram is a byte together with the bytes before it, its context, packed into one integer with the newest byte lowest.
+The common contexts of all languages form a trunk of bounded size, which every task holds. The rarer ones, if there are
+any, hang on it as small branches, which stay in a table and are dealt into buckets. All contexts of one byte lie in the
+trunk and at most one branch. So most bytes are coded where they are read, and the rest travel once, as counts.
 """
 
 import math
@@ -14,53 +16,57 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vocalog.functions.literals import constant
 from vocalog.llm.batches import BATCH_BYTES, map_texts, small_batches
+from vocalog.llm.context_trees import Level, find, gram_bits, gram_mask, grow_tree
 from vocalog.llm.documents import text_of
-from vocalog.operators.joins import lookup_join
+from vocalog.llm.hashing import scramble
+from vocalog.llm.vectors import as_vectors
+from vocalog.operators.joins import lookup_join, measured
 from vocalog.session import stage
 
 UNDETERMINED = "und"
 
 # No UTF-8 text has this byte, so it can stand for what lies before a text's start.
 _START = 0xFF
+_IN_TRUNK = -1
 _COUNTS_PER_FLUSH = 2**20
 _NODES_PER_BUCKET = 2**18
+_GRAMS_PER_SLICE = 2**20
 
 
 @dataclass(frozen=True)
-class Level:
-    """The nodes of one depth of a context tree: sorted `grams` with `counts`, and figures for their `contexts`.
+class Buckets:
+    """Where branches go, given the trunk's sorted `contexts` of each depth."""
 
-    `excluded` is the count that the symbols of a context have in the next shorter one. After an escape they are known
-    not to come, so that count is set aside.
-    """
+    contexts: list[np.ndarray]
+    count: int
 
-    mask: int
-    grams: np.ndarray
-    counts: np.ndarray
-    contexts: np.ndarray
-    totals: np.ndarray
-    n_symbols: np.ndarray
-    excluded: np.ndarray
+    def of(self, grams: np.ndarray, depths: np.ndarray | int) -> np.ndarray:
+        """Each gram's bucket, which goes by the shortest form of its context that the trunk lacks."""
+        buckets = np.full(len(grams), _IN_TRUNK)
+        for depth in range(len(self.contexts) - 1, 0, -1):
+            context = (grams & gram_mask(depth)) >> 8
+            leaves = ~find(self.contexts[depth], context)[1] & (depth <= depths)
+            buckets[leaves] = scramble(context[leaves].astype(np.uint64)) % self.count
+        return buckets
 
 
 @dataclass(frozen=True)
 class LanguageModels:
-    """A frozen context tree per language, as its levels from the empty context down.
-
-    If the `trees` hold only the commoner contexts, `nodes` is the table of the whole trees.
-    """
+    """The trunk of each language's frozen tree and, unless that is all, the nodes of the `branches` by `bucket`."""
 
     order: int
     trees: dict[str, list[Level]]
-    nodes: DataFrame | None = None
+    branches: DataFrame | None = None
+    buckets: Buckets | None = None
 
 
 def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = 2_000_000) -> LanguageModels:
     """Count the bytes of every whole `text` after contexts of up to `order` bytes, for each `lang`.
 
-    Rows without a language or text teach nothing, and repeated rows count again. `max_nodes` bounds what is collected
-    and sent to tasks, and changes no result: beyond it, the rarer contexts are looked up in a table.
+    Rows without a language or text teach nothing, and repeated rows count again. `max_nodes` bounds the trunk, which is
+    collected and sent to tasks, and changes no result.
     """
     if not 0 <= order <= 6:
         raise ValueError("The order must be between 0 and 6")
@@ -69,21 +75,27 @@ def fit_languages(docs: DataFrame, order: int = 3, max_nodes: int = 2_000_000) -
     total = F.sum("n").alias("n")
     longest = partial_counts.groupBy("lang", "gram").agg(total)
     nodes = stage(longest.select("lang", "n", _suffixes(order)).groupBy("lang", "depth", "gram").agg(total))
-    if nodes.count() <= max_nodes:
-        return LanguageModels(order, _trees(nodes.toArrow().to_pandas()))
-
-    # A context is kept with all its bytes in all languages. Its shorter forms are no rarer, so they are kept too.
-    nodes = nodes.withColumn("context", F.shiftright("gram", 8))
-    contexts = nodes.groupBy("depth", "context").agg(
-        F.floor(F.log2(F.sum("n")) * 4).alias("class"), F.count("*").alias("size")
-    )
-    commoner = F.sum("size").over(Window.orderBy(F.desc("class")))
-    classes = contexts.groupBy("class").agg(F.sum("size").alias("size")).withColumn("fits", commoner <= max_nodes)
-    common = contexts.join(classes.where("fits"), "class", "left_semi")
-    trees = _trees(nodes.join(common, ["depth", "context"], "left_semi").drop("context").toArrow().to_pandas())
+    trunk = nodes if nodes.count() <= max_nodes else _commonest(nodes, max_nodes)
+    trees = {lang: grow_tree(own) for lang, own in trunk.toArrow().to_pandas().groupby("lang")}
+    if trunk is nodes:
+        return LanguageModels(order, trees)
     if not trees:
         raise ValueError("max_nodes is too small for the single bytes of all languages")
-    return LanguageModels(order, trees, nodes)
+
+    def held(depth: int) -> np.ndarray:
+        contexts = (level.contexts for tree in trees.values() for level in tree if level.depth == depth)
+        # No context is negative; this one keeps a depth that the trunk does not reach searchable.
+        return np.unique(np.concatenate([[-1], *contexts]))
+
+    n_outside = nodes.count() - sum(len(level.grams) for tree in trees.values() for level in tree)
+    buckets = Buckets([held(depth) for depth in range(order + 1)], math.ceil(n_outside / _NODES_PER_BUCKET))
+
+    @F.arrow_udf("long")
+    def bucket_of(grams: pa.Array, depths: pa.Array) -> pa.Array:
+        return pa.array(buckets.of(grams.to_numpy(), depths.to_numpy()))
+
+    branches = nodes.withColumn("bucket", bucket_of("gram", "depth")).where(F.col("bucket") != _IN_TRUNK)
+    return LanguageModels(order, trees, stage(branches), buckets)
 
 
 def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
@@ -91,102 +103,127 @@ def identify_languages(docs: DataFrame, models: LanguageModels) -> DataFrame:
 
     The language with the shortest code wins, the first by name among equals. `score` is its probability if all were
     equally likely beforehand. Null texts, texts without a letter, and all texts if no language was learned, get `und`,
-    0 and null. No text is shuffled. Repeated rows and null ids come back as they are and no rows give no rows.
+    0 and null. Repeated rows and null ids come back as they are and no rows give no rows. Other columns are not read,
+    so their names cannot clash. No text is shuffled, and a very long one is coded in stretches.
     """
-    names = np.array(list(models.trees) or [UNDETERMINED])
-
-    def predict(texts: list[bytes]) -> list[np.ndarray]:
-        bits = code_lengths(texts, models) if models.trees else np.zeros((1, len(texts)))
-        least = bits.min(axis=0)
-        return [names[bits.argmin(axis=0)], 1 / np.exp2(least - bits).sum(axis=0), least]
-
-    decidable = text_of().rlike(r"\p{L}") & F.lit(bool(models.trees))
-    texts = docs.select("doc_id", decidable.alias("decidable"), text_of().cast("binary").alias("text"))
-    otherwise = {"lang_pred": UNDETERMINED, "score": 0.0, "bits": None}
-    if models.nodes is None:
-        predictions = map_texts(texts, lambda: predict, "lang_pred string, score double, bits double")
-    else:
-        predictions = _predict_with_table(texts, models)
-    return predictions.select(
-        "doc_id", *(F.when(F.col("decidable"), F.col(name)).otherwise(v).alias(name) for name, v in otherwise.items())
+    if not models.trees:
+        return docs.selectExpr("doc_id", f"'{UNDETERMINED}' AS lang_pred", "0D AS score", "double(NULL) AS bits")
+    texts = docs.select("doc_id", text_of().rlike(r"\p{L}").alias("has_letter"), "text")
+    has_letter, least = F.col("has_letter"), F.col("bits")
+    coded = code_lengths(texts, models).withColumn("bits", F.array_min("lengths"))
+    best = constant(list(models.trees), "array<string>")[F.array_position("lengths", least) - 1]
+    odds = F.aggregate("lengths", F.lit(0.0), lambda total, bits: total + F.pow(2.0, least - bits))
+    return coded.select(
+        "doc_id",
+        F.when(has_letter, best).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(has_letter, 1 / odds).otherwise(0.0).alias("score"),
+        F.when(has_letter, least).alias("bits"),
     )
 
 
-def code_lengths(texts: list[bytes], models: LanguageModels) -> np.ndarray:
-    """The bits of each text (columns) in each language (rows). A gram costs the same wherever it stands."""
-    if models.nodes is not None:
-        raise ValueError("These trees lie partly in a table, which only identify_languages reads")
-    bits = np.zeros((len(models.trees), len(texts)))
-    for grams, lengths in _grams(texts, models.order):
-        sequence, distinct = pd.factorize(grams, sort=True)
-        present = np.flatnonzero(lengths)
-        starts = (lengths.cumsum() - lengths)[present]
-        for row, tree in zip(bits, models.trees.values()):
-            row[present] += np.add.reduceat(_gram_bits(distinct, tree)[sequence], starts)
-    return bits
-
-
-def _predict_with_table(texts: DataFrame, models: LanguageModels) -> DataFrame:
-    """Code the grams whose whole context is in the trees where they are read, and the others by a join."""
-    order, trees = models.order, models.trees
-    deepest = (level.contexts for tree in trees.values() for level in tree[order:])
-    common = np.unique(np.concatenate([[-1], *deepest]))
-
-    def code_common(some: list[bytes]) -> list[list]:
-        bits, missed = np.zeros((len(trees), len(some))), [[np.zeros(0, np.int64)] for _ in some]
-        for grams, lengths in _grams(some, order):
-            sequence, distinct = pd.factorize(grams, sort=True)
-            _, is_common = _find(common, distinct >> 8)
-            present = np.flatnonzero(lengths)
-            starts = (lengths.cumsum() - lengths)[present]
-            for row, tree in zip(bits, trees.values()):
-                row[present] += np.add.reduceat((_gram_bits(distinct, tree) * is_common)[sequence], starts)
-            for number, own in zip(present, np.split(sequence, starts[1:])):
-                missed[number].append(distinct[own[~is_common[own]]])
-        return [bits.T.tolist(), list(map(np.concatenate, missed))]
-
-    coded = map_texts(texts, lambda: code_common, "common array<double>, missed array<long>")
-    coded = stage(coded.withColumn("row", F.monotonically_increasing_id()))
-    missed = coded.select("row", F.explode("missed").alias("gram"))
-    costs = lookup_join(missed, _table_bits(missed.select("gram").distinct(), models), ["gram"], spread_by="row")
-    # Decimals add up exactly, so the sums do not depend on the order of rows.
-    sums = (F.sum(F.col("bits")[k].cast("decimal(18, 15)")).cast("double") for k in range(len(trees)))
-    rare = costs.groupBy("row").agg(F.array(*sums).alias("rare"))
-    lengths = F.coalesce(F.zip_with("common", "rare", lambda first, second: first + second), "common")
-    totals = coded.join(rare, "row", "left").select(*texts.drop("text").columns, lengths.alias("lengths"))
-    least = F.col("bits")
-    odds = F.aggregate("lengths", F.lit(0.0), lambda total, bits: total + F.pow(2.0, least - bits))
-    best = F.element_at(F.lit(list(trees)), F.array_position("lengths", least).cast("int"))
-    return totals.withColumn("bits", F.array_min("lengths")).withColumns({"lang_pred": best, "score": 1 / odds})
+def code_lengths(docs: DataFrame, models: LanguageModels) -> DataFrame:
+    """Replace `text` by `lengths`: its bits in each learned language, in the order of their names."""
+    order, trees, buckets = models.order, list(models.trees.values()), models.buckets
+
+    def code(some: list[bytes]) -> list[pa.Array]:
+        bits, deferred = _code_in_trunk(some, order, trees, buckets)
+        return [as_vectors(bits.T), deferred]
 
+    carried = F.struct(*docs.drop("text", "lengths").columns).alias("carried")
+    texts = docs.select(carried, text_of().cast("binary").alias("text"))
+    added = "lengths array<double>, deferred array<struct<bucket: long, grams: array<long>, counts: array<int>>>"
+    coded = map_texts(texts, lambda: code, added)
+    if models.branches is not None:
+        coded = stage(coded.withColumn("row", F.monotonically_increasing_id()))
+        rest = _code_in_branches(coded.select("row", F.inline("deferred")), models)
+        both = F.zip_with("lengths", "rest", lambda first, second: first + second)
+        coded = coded.join(rest.hint("merge"), "row", "left").withColumn("lengths", F.coalesce(both, "lengths"))
+    return coded.select("carried.*", "lengths")
 
-def _table_bits(grams: DataFrame, models: LanguageModels) -> DataFrame:
-    """Each `gram` with its `bits` by language. A bucket of grams gets the nodes of all their contexts."""
 
-    def code(asked: pa.Table, nodes: pa.Table) -> pa.Table:
-        bits = [_gram_bits(asked["gram"].to_numpy(), tree) for tree in _trees(nodes.to_pandas()).values()]
-        return pa.table({"gram": asked["gram"], "bits": list(np.stack(bits, axis=1))})
+def _commonest(nodes: DataFrame, max_nodes: int) -> DataFrame:
+    """A context is kept with all its bytes in all languages. Its shorter forms are no rarer, so they are kept too."""
+    nodes = nodes.withColumn("context", F.shiftright("gram", 8))
+    contexts = nodes.groupBy("depth", "context").agg(
+        F.floor(F.log2(F.sum("n")) * 4).alias("class"), F.count("*").alias("size")
+    )
+    # Counts of 64 bits fall into at most 256 classes.
+    commoner = F.sum("size").over(Window.orderBy(F.desc("class")))
+    classes = contexts.groupBy("class").agg(F.sum("size").alias("size")).withColumn("fits", commoner <= max_nodes)
+    lowest = classes.where("fits").agg(F.min("class")).first()[0]
+    common = contexts.where(F.col("class") >= F.lit(lowest))
+    return nodes.join(common, ["depth", "context"], "left_semi").drop("context")
+
 
-    grams, context = stage(grams), F.shiftright("gram", 8)
-    n_buckets = math.ceil(max(grams.count() * len(models.trees), models.nodes.count()) / _NODES_PER_BUCKET)
-    bucket = F.pmod(F.xxhash64(context), F.lit(n_buckets))
-    suffixes = grams.select(bucket.alias("asker"), "gram").select("asker", _suffixes(models.order))
-    contexts = stage(suffixes.select("asker", "depth", context.alias("context")).distinct())
-    needed = contexts.join(models.nodes.hint("merge"), ["depth", "context"]).groupBy("asker")
-    asked = grams.withColumn("bucket", bucket).groupBy("bucket")
-    return asked.cogroup(needed).applyInArrow(code, "gram long, bits array<double>")
+def _code_in_trunk(
+    texts: list[bytes], order: int, trees: list[list[Level]], buckets: Buckets | None
+) -> tuple[np.ndarray, pa.Array]:
+    """The bits by tree (rows) and text (columns) of the grams that need no branch, and each text's other grams."""
+    bits, deferred = np.zeros((len(trees), len(texts))), [np.zeros((4, 0), np.int64)]
+    for grams, lengths in _grams(texts, order):
+        sequence, distinct = pd.factorize(grams, sort=True)
+        homes = buckets.of(distinct, order) if buckets else np.full(len(distinct), _IN_TRUNK)
+        in_trunk, ends, present = homes == _IN_TRUNK, lengths.cumsum(), np.flatnonzero(lengths)
+        costs = np.zeros(len(distinct))
+        for row, tree in zip(bits, trees):
+            costs[in_trunk] = gram_bits(distinct[in_trunk], tree)
+            row[present] += np.add.reduceat(costs[sequence], (ends - lengths)[present])
+        if not in_trunk.all():
+            places = np.flatnonzero(~in_trunk[sequence])
+            pairs = np.searchsorted(ends, places, side="right") * len(distinct) + sequence[places]
+            pairs, counts = np.unique(pairs, return_counts=True)
+            owners, numbers = np.divmod(pairs, len(distinct))
+            deferred.append(np.stack([owners, homes[numbers], distinct[numbers], counts]))
+    return bits, _by_text_and_bucket(np.hstack(deferred), len(texts))
+
+
+def _by_text_and_bucket(deferred: np.ndarray, n_texts: int) -> pa.Array:
+    """Nest columns of text number, bucket, gram and count: for each text its buckets, each with grams and counts."""
+    owners, buckets, grams, counts = deferred[:, np.lexsort((deferred[1], deferred[0]))]
+    starts = np.flatnonzero(np.diff(owners, prepend=-1) | np.diff(buckets, prepend=-1))
+    lists = (pa.ListArray.from_arrays(np.append(starts, len(grams)), part) for part in (grams, counts.astype(np.int32)))
+    parcels = pa.StructArray.from_arrays([buckets[starts], *lists], ["bucket", "grams", "counts"])
+    return pa.ListArray.from_arrays(np.searchsorted(owners[starts], np.arange(n_texts + 1)), parcels)
+
+
+def _code_in_branches(parcels: DataFrame, models: LanguageModels) -> DataFrame:
+    """For each `row` the `rest` of its bits by language, from its parcels of `bucket`, `grams` and `counts`.
+
+    A bucket that many grams ask for is cut into slices of bounded size, and each slice gets a copy of its nodes.
+    """
+    trunks = models.trees
+
+    def code(asking: pa.Table, nodes: pa.Table) -> pa.Table:
+        sequence, distinct = pd.factorize(pc.list_flatten(asking["grams"]).to_numpy(), sort=True)
+        counts, sizes = pc.list_flatten(asking["counts"]).to_numpy(), pc.list_value_length(asking["grams"]).to_numpy()
+        bits = np.zeros((len(trunks), len(asking)))
+        for row, (lang, trunk) in zip(bits, trunks.items()):
+            tree = grow_tree(nodes.filter(pc.equal(nodes["lang"], lang)).drop_columns("lang").to_pandas(), trunk)
+            row += np.add.reduceat(gram_bits(distinct, tree)[sequence] * counts, sizes.cumsum() - sizes)
+        return pa.table({"row": asking["row"], "bits": as_vectors(bits.T)})
+
+    load = F.sum(F.size("grams") + len(trunks))
+    slices = measured(parcels.groupBy("bucket").agg(F.ceil(load / _GRAMS_PER_SLICE).alias("n_slices")))
+    n_tasks = slices.rows.agg(F.sum("n_slices")).first()[0] or 1
+
+    def sliced(side: DataFrame, spread_by: str, number: Column):
+        placed = lookup_join(side, slices, ["bucket"], "inner", spread_by=spread_by).withColumn("slice", number)
+        return placed.drop("n_slices").repartition(n_tasks, "bucket", "slice").groupBy("bucket", "slice")
+
+    asking = sliced(parcels, "row", F.pmod(F.xxhash64("row"), F.col("n_slices")))
+    nodes = sliced(models.branches, "gram", F.explode(F.sequence(F.lit(0), F.col("n_slices") - 1)))
+    coded = asking.cogroup(nodes).applyInArrow(code, "row long, bits array<double>")
+    # Decimals add up exactly, so the sums do not depend on the order of rows.
+    sums = (F.sum(F.col("bits")[k].cast("decimal(26, 12)")).cast("double") for k in range(len(trunks)))
+    return coded.groupBy("row").agg(F.array(*sums).alias("rest"))
 
 
 def _suffixes(order: int) -> Column:
     """A row of `depth` and `gram` for each length of a gram's context."""
-    suffixes = F.array(*(F.col("gram").bitwiseAND(_mask(depth)) for depth in range(order + 1)))
+    suffixes = F.array(*(F.col("gram").bitwiseAND(gram_mask(depth)) for depth in range(order + 1)))
     return F.posexplode(suffixes).alias("depth", "gram")
 
 
-def _mask(depth: int) -> int:
-    return 256 ** (depth + 1) - 1
-
-
 def _grams(texts: list[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """The gram of every byte, in stretches of bounded size, each with the number that it holds of every text."""
     padding = bytes([_START]) * order
@@ -196,7 +233,7 @@ def _grams(texts: list[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndar
     ends = (sizes + order).cumsum()
     for start in range(0, len(last_eight), 2 * BATCH_BYTES):
         stop = start + 2 * BATCH_BYTES
-        grams = (last_eight[start:stop] & _mask(order))[data[7:][start:stop] != _START]
+        grams = (last_eight[start:stop] & gram_mask(order))[data[7:][start:stop] != _START]
         yield grams, ends.clip(start, stop) - (ends - sizes).clip(start, stop)
 
 
@@ -218,40 +255,3 @@ def _count(batches: Iterable[pa.RecordBatch], order: int) -> Iterator[pa.RecordB
                     waiting = []
     if waiting:
         yield from summed(waiting)
-
-
-def _trees(nodes: pd.DataFrame) -> dict[str, list[Level]]:
-    return {lang: _tree(own) for lang, own in nodes.sort_values("gram").groupby("lang")}
-
-
-def _tree(nodes: pd.DataFrame) -> list[Level]:
-    levels = []
-    for depth, own in nodes.groupby("depth"):
-        grams, counts = own["gram"].to_numpy(), own["n"].to_numpy()
-        contexts, starts, n_symbols = np.unique(grams >> 8, return_index=True, return_counts=True)
-        shorter = levels[-1].counts[np.searchsorted(levels[-1].grams, grams & levels[-1].mask)] if levels else None
-        # Below the empty context, each of the 256 bytes counts once.
-        excluded = n_symbols if shorter is None else np.add.reduceat(shorter, starts)
-        totals = np.add.reduceat(counts, starts)
-        levels.append(Level(_mask(int(depth)), grams, counts, contexts, totals, n_symbols, excluded))
-    return levels
-
-
-def _gram_bits(grams: np.ndarray, tree: list[Level]) -> np.ndarray:
-    """Escape from the longest known context to shorter ones until one has seen the byte."""
-    bits, excluded, pending = np.zeros(len(grams)), 0, np.arange(len(grams))
-    for level in reversed(tree):
-        wanted = grams[pending] & level.mask
-        context, is_known = _find(level.contexts, wanted >> 8)
-        node, is_seen = _find(level.grams, wanted)
-        escapes = level.n_symbols[context]
-        odds = (level.totals[context] - excluded + escapes) / np.where(is_seen, level.counts[node], escapes)
-        bits[pending] += np.log2(np.where(is_known, odds, 1))
-        excluded, pending = np.where(is_known, level.excluded[context], 0)[~is_seen], pending[~is_seen]
-    bits[pending] += np.log2(256 - excluded)
-    return bits
-
-
-def _find(ordered: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    places = np.searchsorted(ordered, wanted).clip(max=len(ordered) - 1)
-    return places, ordered[places] == wanted
