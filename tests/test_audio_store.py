@@ -60,6 +60,16 @@ def test_violations_are_reported_and_stop_a_strict_merge(spark, table):
     assert tuples(violations) == [(2, "id_mismatch"), (3, "conflicting"), (99, "no_clip")]
 
 
+def test_late_metadata_extends_a_set_and_odd_keys_and_names_do_no_harm(spark, table):
+    merge_set(frame(spark, "clip_id double, stoi int", [(1.0, 1), (2.0, 2), (4.5, 9)]), table, "scores")
+    late = frame(spark, "clip_id string, stoi int, pesq int", [("2", 5, 6), ("3", 7, 8), ("junk", 9, 9)])
+    merged = merge_set(late, table, "scores", extend=True).where("scores != 'absent'")
+    assert tuples(merged, "clip_id", "stoi", "pesq") == [(1, 1, None), (2, 5, 6), (3, 7, 8)]
+    assert tuples(latest_run(spark, f"{table}/run-000001/sets/scores").report("violations")) == [(None, "no_clip")]
+    with pytest.raises(ValueError, match="STOI"):
+        merge_set(frame(spark, "clip_id long, STOI int", [(1, 1)]), table, "more")
+
+
 def test_every_clip_needs_a_key_of_its_own(spark, output):
     with pytest.raises(DataError, match="key of their own"):
         store_audio(frame(spark, CLIPS, [(1, "a", None, None)] * 2), None, output)

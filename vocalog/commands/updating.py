@@ -60,10 +60,11 @@ def merge_set(
     id_column: str | None = None,
     drop: Sequence[str] = (),
     strict: bool = False,
+    extend: bool = False,
 ) -> None:
-    """Add or replace a named set of metadata in a table from store-audio. As a source, the table has all its sets."""
+    """Add, replace or extend a named set of metadata in a table from store-audio, which is read with all its sets."""
     rows = read_dataset(spark, metadata).drop("corpus", "split", "shard", "row_no", *drop)
-    audio_tables.merge_set(rows, table, name, id_column, strict)
+    audio_tables.merge_set(rows, table, name, id_column, strict, extend)
 
 
 def remove_rows(spark: SparkSession, folder: str, where: str) -> None:

@@ -1,12 +1,14 @@
 """Storing a corpus's audio once and merging metadata with it again and again; see `sources.audio_table`."""
 
 import math
+from collections import Counter
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from vocalog.operators.audio import Store, with_payload
-from vocalog.operators.columns import quoted, require_columns
+from vocalog.operators.columns import quoted, require_columns, union_preferring_text
 from vocalog.plans.strict import fail_on_any
 from vocalog.session import stage
 from vocalog.sources.audio_table import AudioTable, Buckets
@@ -39,14 +41,15 @@ def store_audio(
 
 
 def merge_set(
-    metadata: DataFrame, table: str, name: str, id_column: str | None = None, strict: bool = False
+    metadata: DataFrame, table: str, name: str, id_column: str | None = None, strict: bool = False, extend: bool = False
 ) -> DataFrame:
     """Add or replace the set `name` of a stored table, and return the corpus with its audio and all sets.
 
     The metadata has one row per key; copies count once. With an `id_column`, a row is 'merged' only if it agrees in it
     with its clip, and else is an 'id_mismatch' and gives nulls. Differing rows of one key are 'conflicting' and give
     nulls too. These, and metadata with 'no_clip', are reported as `violations`; `strict` fails on them before writing.
-    Of the stored table, only keys and ids are read.
+    A key that the table's key type cannot hold is reported as null, with 'no_clip'. With `extend`, clips that the
+    metadata does not name keep what the set had for them. Of the stored table, only keys and ids are read.
     """
     stored = AudioTable.open(metadata.sparkSession, table)
     folder, key, clips = stored.folder_of(name), stored.buckets.key, stored.clips()
@@ -54,13 +57,16 @@ def merge_set(
     require_columns(metadata, [key, *ids], "Merging a set")
     require_columns(clips, ids, "Merging a set")
     values = [column for column in metadata.columns if column not in (key, *ids)]
-    others = [other for other_name, other in stored.sets().items() if other_name != name]
-    taken = {column for part in (clips, *others) for column in part.columns}
-    if clashes := sorted(taken.intersection([name, *values]) | {name}.intersection(values)):
+    others = stored.sets()
+    earlier = others.pop(name, None)
+    # Spark cannot tell names apart that differ only in case.
+    taken = [column for part in (clips, *others.values()) for column in part.columns]
+    uses = Counter(column.lower() for column in (*taken, name, *values))
+    if clashes := sorted({column for column in (name, *values) if uses[column.lower()] > 1}):
         raise ValueError(f"The names {clashes} are taken; rename or drop them")
 
     row = F.struct((F.col(id_column) if id_column else F.lit(0)).alias("_id"), *map(quoted, values))
-    rows = metadata.select(F.col(key).cast(clips.schema[key].dataType), row.alias("row")).distinct()
+    rows = metadata.select(_exactly_as(key, clips.schema[key].dataType), row.alias("row")).distinct()
     single = rows.groupBy(key).agg(F.first("row").alias("row"), F.count("*").alias("n_rows"))
     own = clips.select(key, F.struct((F.col(id_column) if id_column else F.lit(0)).alias("_id")).alias("clip"))
     status = (
@@ -74,7 +80,17 @@ def merge_set(
     if strict:
         fail_on_any(violations, "The stored audio and the metadata disagree")
     sound = (F.when(F.col("status") == "merged", F.col("row")[column]).alias(column) for column in values)
+    current = judged.where("status != 'no_clip'").select(key, F.col("status").alias(name), *sound)
+    if extend and earlier is not None:
+        untouched = earlier.join(judged.select(key).hint("merge"), key, "left_anti")
+        current = union_preferring_text([untouched, current])
     with new_run(metadata.sparkSession, folder) as run:
-        stored.buckets.write(run, judged.where("status != 'no_clip'").select(key, F.col("status").alias(name), *sound))
+        stored.buckets.write(run, current)
         run.write_report("violations", violations)
     return stored.read()
+
+
+def _exactly_as(column: str, kind: DataType) -> Column:
+    """The column in another type, or null where that would change its value, as from 1.5 to 1."""
+    converted = F.col(column).try_cast(kind)
+    return F.when(converted.isNotNull(), F.when(converted == F.col(column), converted)).alias(column)
