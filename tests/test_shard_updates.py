@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests.helpers import file_states, settings, tuples
 from vocalog.plans import update
 from vocalog.sources.datasets import read_dataset
-from vocalog.sources.outputs import latest_run, new_run
+from vocalog.sources.outputs import ConflictError, latest_run
 from vocalog.sources.shards import ShardFolder
 
 SHARDS = {
@@ -76,11 +76,26 @@ def test_a_stopped_update_leaves_the_last_state(spark, folder):
         return rows.withColumn("n", F.raise_error(F.lit("stopped")).cast("int")) if "n" in rows.columns else rows
 
     shards = ShardFolder.open(spark, folder)
-    with pytest.raises(PySparkException, match="stopped"), new_run(spark, folder) as run:
+    with pytest.raises(PySparkException, match="stopped"), shards.state.next_run() as run:
         shards.replace(run, shards.files, rewrite)
     assert stored(spark, folder) == SHARDS
 
 
+def score_all(shards, pesq):
+    scored = shards.read().where("pesq IS NOT NULL")
+    update.assign(shards, scored.withColumn(update.VALUES, F.struct(F.lit(pesq).alias("pesq"))))
+
+
+def test_a_shard_that_lands_during_an_update_is_kept_and_an_overtaken_update_fails(spark, folder):
+    first, second = ShardFolder.open(spark, folder), ShardFolder.open(spark, folder)
+    pq.write_table(pa.table({"pesq": [9.0]}), Path(folder, "late.parquet"))
+    score_all(first, 3.5)
+    with pytest.raises(ConflictError, match="Another job"):
+        score_all(second, 3.5)
+    assert latest_run(spark, folder).name == "run-000001"
+    assert tuples(read_dataset(spark, folder).dropna(subset="pesq"), "pesq") == [(3.5,)] * 3 + [(9.0,)]
+
+
 def test_an_unreadable_shard_stops_an_update(spark, folder):
     Path(folder, "junk.parquet").write_bytes(b"junk")
     with pytest.raises(OSError, match="junk.parquet"):

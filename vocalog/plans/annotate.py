@@ -75,12 +75,13 @@ def relabel_word_rate(spark: SparkSession, folder: str, listing: DataFrame, keep
     are reported as `audio_problems`. Returns `shard`, both rates and the columns `keep` of the rated rows.
     """
     shards = update.open_shards(spark, folder)
-    rows = shards.read()
+    rows, rates = shards.read(), ["computed_rate", "speaking_rate"]
     absent = {name: F.lit(None).cast("string") for name in ("text", "file_name", *keep) if name not in rows.columns}
-    keyed = rows.withColumns(absent).withColumn("utt_id", F.struct(PLACE, *keep))
+    stored = F.struct(PLACE, *(name for name in rates if name in rows.columns)).alias("_stored")
+    keyed = rows.withColumns(absent).withColumn("utt_id", F.struct(stored, *keep))
     classes, reports = _word_rate_classes(keyed, listing)
-    classes, rates = materialize(classes), ["computed_rate", "speaking_rate"]
-    update.assign(shards, classes.select(f"utt_id.{PLACE}", F.struct(*rates).alias(update.VALUES)), reports)
+    classes = materialize(classes)
+    update.assign(shards, classes.select("utt_id._stored.*", F.struct(*rates).alias(update.VALUES)), reports)
     return classes.select(*(f"utt_id.{name}" for name in keep), "shard", *rates)
 
 

@@ -16,7 +16,7 @@ from vocalog.operators.joins import lookup_join, measured
 from vocalog.operators.layout import in_order
 from vocalog.sources.audio_table import BUCKETS_FILE
 from vocalog.sources.datasets import read_dataset
-from vocalog.sources.outputs import latest_run, new_run
+from vocalog.sources.outputs import FolderState, Run, new_run
 from vocalog.sources.shards import MANIFEST, PLACE, ShardFolder
 
 # The column of new values, a struct with one field for each column that is set.
@@ -25,14 +25,19 @@ VALUES = "_values"
 
 def store_by_shard(rows: DataFrame, folder: str) -> None:
     with new_run(rows.sparkSession, folder) as run:
-        run.write(in_order(rows, "shard", "row_no"), by=["shard"])
+        _write_by_shard(run, rows)
+
+
+def _write_by_shard(run: Run, rows: DataFrame) -> None:
+    run.write(in_order(rows, "shard", "row_no"), by=["shard"])
 
 
 def open_shards(spark: SparkSession, folder: str) -> ShardFolder:
     """A folder's shards. A job's output that is laid out otherwise is first stored by shard, once."""
-    run = latest_run(spark, folder)
-    if run and not (run.has(MANIFEST) or run.has(BUCKETS_FILE) or run.folders() == ["shard"]):
-        store_by_shard(read_dataset(spark, folder), folder)
+    state = FolderState.of(spark, folder)
+    if (last := state.run) and not (last.has(MANIFEST) or last.has(BUCKETS_FILE) or last.folders() == ["shard"]):
+        with state.next_run() as run:
+            _write_by_shard(run, read_dataset(spark, folder))
     return ShardFolder.open(spark, folder)
 
 
@@ -51,13 +56,14 @@ def withdraw_speakers(spark: SparkSession, folder: str, speakers: Collection[int
 def set_values(spark: SparkSession, folder: str, values: Mapping[str, Column], condition: Column) -> DataFrame:
     """Set or add columns in the rows for which the condition is true."""
     shards, new = open_shards(spark, folder), F.struct(*(value.alias(name) for name, value in values.items()))
-    return assign(shards, shards.read().where(condition).select(PLACE, new.alias(VALUES)))
+    return assign(shards, shards.read().where(condition).withColumn(VALUES, new))
 
 
 def assign(shards: ShardFolder, assignments: DataFrame, reports: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Give rows, named by their `PLACE`, new `VALUES`. A shard that holds all of its values already is left alone.
 
-    A column keeps its stored type, unless it is given text.
+    The assignments also carry the stored values of the columns that are set, so no join is needed to tell what
+    changes. A column keeps its stored type, unless it is given text.
     """
     new_types = {field.name: field.dataType for field in assignments.schema[VALUES].dataType}
 
@@ -67,9 +73,8 @@ def assign(shards: ShardFolder, assignments: DataFrame, reports: Mapping[str, Da
         kind = kind if kind == StringType() else rows.schema[name].dataType
         return F.col(quoted(name)).cast(kind), F.col(VALUES)[name].cast(kind)
 
-    current = shards.read()
-    old, new = (F.struct(*side) for side in zip(*(old_and_new(current, *column) for column in new_types.items())))
-    news = measured(current.join(assignments, PLACE).where(~old.eqNullSafe(new)).select(PLACE, VALUES))
+    old, new = (F.struct(*side) for side in zip(*(old_and_new(assignments, *column) for column in new_types.items())))
+    news = measured(assignments.where(~old.eqNullSafe(new)).select(PLACE, VALUES))
 
     def rewrite(rows: DataFrame) -> DataFrame:
         pairs = {name: old_and_new(rows, name, kind) for name, kind in new_types.items()}
@@ -85,7 +90,7 @@ def _commit(
     rewrite: Callable[[DataFrame], DataFrame],
     reports: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
-    with new_run(places.sparkSession, shards.folder.root) as run:
+    with shards.state.next_run() as run:
         updated = shards.replace(run, places.select(f"{PLACE}.shard"), rewrite)
         for name, report in (reports or {}).items():
             run.write_report(name, report)

@@ -13,7 +13,7 @@ from vocalog.session import defaults, materialize
 from vocalog.sources import filesystem
 from vocalog.sources.audio_table import BUCKETS_FILE, AudioTable
 from vocalog.sources.footers import with_footers
-from vocalog.sources.outputs import CHANGES_LAYOUT_FILE, Run, latest_run, read_changes
+from vocalog.sources.outputs import CHANGES_LAYOUT_FILE, Run, latest_run, plain_shards, read_changes
 from vocalog.sources.shards import DEFAULT_SPLIT, MANIFEST, PLACE, ShardFolder
 from vocalog.sources.tree import list_tree
 
@@ -83,7 +83,8 @@ def _read_output(run: Run, folder: str) -> DataFrame:
         shards = ShardFolder.open(run.spark, folder)
         partial_ids = (name for name in _ROW_IDS if any(name not in part.columns for part in shards.parts.values()))
         return with_origin(shards.read().drop(PLACE, *partial_ids), corpus_name(folder))
-    rows, later = with_origin(run.read(), corpus_name(folder), _PARTITION_FOLDERS), run.later_shards()
+    rows = with_origin(run.read(), corpus_name(folder), _PARTITION_FOLDERS)
+    later = run.later_shards(plain_shards(run.spark, folder))
     return _with_later_shards(rows, folder, later) if later else rows
 
 

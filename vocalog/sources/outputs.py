@@ -10,12 +10,13 @@ run of its output folder and then marks the run as complete:
 Readers take the latest complete run. So a rerun replaces all of a job's results at once, a job can
 write to the folder it reads from, and a stopped job leaves the last good state in place. A run stands
 for the plain shards that its folder held when it began; shards that come or change later are read beside it.
+A job that builds on what a folder holds starts its run from the `FolderState` that it read.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass
 from typing import Any
 
@@ -33,6 +34,13 @@ _RUN_PATTERN = "run-[0-9]*"
 _LAYOUT_FILE = "_layout.json"
 _REPLACED_FILE = "_replaced_shards.json"
 
+# The size and time of last change of plain shards, by their path from the folder.
+ShardVersions = Mapping[str, list[int]]
+
+
+class ConflictError(RuntimeError):
+    """Another job has changed what an update was built on. The update has no effect and can be run again."""
+
 
 @dataclass(frozen=True)
 class Run:
@@ -45,10 +53,9 @@ class Run:
     def name(self) -> str:
         return self.path.rsplit("/", 1)[1]
 
-    def later_shards(self) -> list[str]:
-        """The plain shards of the output folder, by their path from it, that have come or changed since the run."""
+    def later_shards(self, shards: ShardVersions) -> list[str]:
+        """Those of the output folder's plain `shards` that have come or changed since the run."""
         replaced = self.read_json(_REPLACED_FILE) if self.has(_REPLACED_FILE) else {}
-        shards = plain_shards(self.spark, self.path.rsplit("/", 1)[0])
         return sorted(name for name, version in shards.items() if replaced.get(name) != version)
 
     def write(self, rows: DataFrame, by: Sequence[str] = (), name: str = DATA) -> None:
@@ -83,7 +90,37 @@ class Run:
         return filesystem.read_json(self.spark, f"{self.path}/{name}")
 
 
-def plain_shards(spark: SparkSession, folder: str) -> dict[str, list[int]]:
+@dataclass(frozen=True)
+class FolderState:
+    """What a folder held when a job began to read it: its latest complete `run` and its plain `shards`."""
+
+    spark: SparkSession
+    folder: str
+    run: Run | None
+    shards: ShardVersions
+
+    @classmethod
+    def of(cls, spark: SparkSession, folder: str) -> FolderState:
+        return cls(spark, folder, latest_run(spark, folder), plain_shards(spark, folder))
+
+    def current_shards(self) -> list[str]:
+        """The plain shards that the run does not stand for."""
+        return self.run.later_shards(self.shards) if self.run else sorted(self.shards)
+
+    @contextmanager
+    def next_run(self) -> Iterator[Run]:
+        """Like `new_run`, but the run replaces only this state.
+
+        Shards that have come since are read beside it. If another run has been completed since, finishing this one
+        would undo that, so it is left unfinished with a `ConflictError`.
+        """
+        with _run_replacing(self.spark, self.folder, self.shards) as run:
+            yield run
+            if latest_run(self.spark, self.folder) != self.run:
+                raise ConflictError(f"Another job has updated {self.folder} since this one read it")
+
+
+def plain_shards(spark: SparkSession, folder: str) -> ShardVersions:
     """The size and time of the shards that lie directly in a folder or, if none does, in its subfolders."""
     direct = filesystem.versions_matching(spark, folder, "*.parquet")
     return direct or filesystem.versions_matching(spark, folder, "*/*.parquet")
@@ -101,15 +138,19 @@ def _claim_run(spark: SparkSession, output: str) -> Run:
 
 
 @contextmanager
-def new_run(spark: SparkSession, output: str) -> Iterator[Run]:
-    """Start the next run of an output folder. Readers see it only if the block ends without error."""
+def _run_replacing(spark: SparkSession, output: str, shards: ShardVersions) -> Iterator[Run]:
     run = _claim_run(spark, output)
-    if shards := plain_shards(spark, output):
+    if shards:
         run.write_json(_REPLACED_FILE, shards)
     yield run
     filesystem.create_marker(spark, f"{run.path}/_COMPLETE")
 
 
+def new_run(spark: SparkSession, output: str) -> AbstractContextManager[Run]:
+    """Start the next run of an output folder. Readers see it only if the block ends without error."""
+    return _run_replacing(spark, output, plain_shards(spark, output))
+
+
 def complete_runs(spark: SparkSession, output: str) -> list[Run]:
     """The finished runs of an output folder, oldest first."""
     return [run for run in _all_runs(spark, output) if run.has("_COMPLETE")]

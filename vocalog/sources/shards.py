@@ -7,11 +7,12 @@ An update is a run that holds only the shards that it changed, and a manifest of
     corpus/run-000001/manifest/                          a at version 1, b at version 2
 
 The manifest counts only once its run is complete, so a stopped update changes nothing. Shards keep their own columns
-and types. A plain shard that is added or replaced later starts again at version 1. One job at a time may update.
+and types. A plain shard that is added or replaced later starts again at version 1, also if it comes during an update.
+Of two updates that overlap, the one that ends later fails.
 """
 
+import dataclasses
 from collections.abc import Callable
-from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,7 +26,7 @@ from vocalog.operators.layout import in_order
 from vocalog.session import materialize
 from vocalog.sources.files import Folder
 from vocalog.sources.footers import read_by_layout, with_footers
-from vocalog.sources.outputs import DATA, Run, latest_run, plain_shards
+from vocalog.sources.outputs import DATA, FolderState, Run
 from vocalog.sources.tree import list_tree
 
 DEFAULT_SPLIT = "train"
@@ -36,17 +37,19 @@ PLACE = "_place"
 _FILE = ["path", "n_rows", "layout", "columns"]
 
 
-@dataclass(frozen=True)
+@dataclasses.dataclass(frozen=True)
 class ShardFolder:
     """The current `files` of a folder: `shard`, `split`, `version`, `path`, `n_rows`, `layout` and `columns`."""
 
     folder: Folder
+    state: FolderState
     files: DataFrame
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> "ShardFolder":
         """A folder of plain shards or of splits, the output of a job that writes by shard, or either after updates."""
-        folder, run, sources = Folder.at(spark, path), latest_run(spark, path), []
+        folder, state = Folder.at(spark, path), FolderState.of(spark, path)
+        run, sources = state.run, []
         if run and run.has(MANIFEST):
             sources.append(run.read(MANIFEST))
         elif run:
@@ -54,12 +57,12 @@ class ShardFolder:
                 raise ValueError(f"{path} is not stored by shard, so its shards cannot be updated singly")
             written = _written_files(spark, folder, f"{run.name}/{DATA}")
             sources.append(written.withColumns({"split": F.lit(DEFAULT_SPLIT), "version": F.lit(1)}))
-        if names := run.later_shards() if run else plain_shards(spark, path):
+        if names := state.current_shards():
             plain = _plain_files(spark, folder, tuple(names))
             sources = [*(older.join(plain, "shard", "left_anti") for older in sources), plain]
         if not sources:
             raise FileNotFoundError(f"No Parquet file in {path}")
-        return cls(folder, union(sources).select("shard", "split", "version", *_FILE))
+        return cls(folder, state, union(sources).select("shard", "split", "version", *_FILE))
 
     @cached_property
     def parts(self) -> dict[str, DataFrame]:
@@ -97,10 +100,10 @@ class ShardFolder:
         """Write the next version of each `chosen` shard into the run, and report the files that are `superseded`.
 
         `rewrite` gets the rows of the chosen shards, one layout at a time, and must keep their `PLACE`. The files of
-        all other shards are not opened.
+        all other shards are not opened. Take the run from `state.next_run`.
         """
         chosen = materialize(chosen.select("shard").distinct())
-        old = ShardFolder(self.folder, materialize(self.files.join(chosen, "shard", "left_semi")))
+        old = ShardFolder(self.folder, self.state, materialize(self.files.join(chosen, "shard", "left_semi")))
         for number, rows in enumerate(map(rewrite, old.parts.values())):
             by = "shard_name" if "shard" in rows.columns else "shard"
             ordered = in_order(rows.withColumn(by, F.col(PLACE)["shard"]), by, f"{PLACE}.position")
@@ -110,7 +113,7 @@ class ShardFolder:
         untouched = self.files.join(chosen, "shard", "left_anti")
         run.write(untouched.unionByName(old._successors(run)) if old.parts else untouched, name=MANIFEST)
         run.write_report("superseded", old.files.select("shard", "version", "path"))
-        return ShardFolder(self.folder, run.read(MANIFEST))
+        return ShardFolder(self.folder, dataclasses.replace(self.state, run=run), run.read(MANIFEST))
 
     def _successors(self, run: Run) -> DataFrame:
         written = _written_files(run.spark, self.folder, f"{run.name}/shards")
