@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from tests.helpers import frame, records, tuples
-from vocalog.llm.whitening import distinct_vectors, fit_whitening, identity_error, whiten
+from vocalog.llm.whitening import Whitening, distinct_vectors, fit_whitening, identity_error, whiten
 
 SCHEMA = "vec_id long, embedding array<double>"
 
@@ -82,3 +82,11 @@ def test_fewer_than_two_different_vectors_give_no_components(spark, vectors):
     model = fit_whitening(rows)
     assert tuples(whiten(rows, model), "whitened") == [([],)] * len(vectors)
     assert identity_error(rows, model) == 0
+
+
+@pytest.mark.parametrize("spreads", [[30, 1e-6, 2], [0, 0, 0]])
+def test_a_saved_model_gives_later_vectors_the_same_coordinates(spark, output, spreads):
+    model = fit_whitening(table(spark, skewed_cloud(20, spreads).tolist()))
+    model.save(spark, output)
+    later = table(spark, skewed_cloud(5, [1, 1, 1], seed=1).tolist())
+    assert tuples(whiten(later, Whitening.load(spark, output))) == tuples(whiten(later, model))

@@ -12,11 +12,12 @@ from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocalog.llm.vectors import as_matrix, as_vectors, is_finite
 from vocalog.session import stage
+from vocalog.sources import filesystem
 
 _EPSILON = np.finfo(float).eps
 # Each shifted pass gains about six digits, so three of them lift all that double precision can tell from zero.
@@ -41,6 +42,17 @@ class Whitening:
     def apply(self, matrix: np.ndarray) -> np.ndarray:
         return (matrix - self.sums / max(self.n_rows, 1)) @ (self.components.T / np.sqrt(self.variances))
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Write the model to a new JSON file, without loss, so that later embeddings get the same coordinates."""
+        filesystem.write_json(spark, path, {name: np.asarray(value).tolist() for name, value in vars(self).items()})
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "Whitening":
+        saved = filesystem.read_json(spark, path)
+        sums, variances = np.array(saved["sums"], float), np.array(saved["variances"], float)
+        components = np.array(saved["components"], float).reshape(len(variances), len(sums))
+        return cls(saved["n_rows"], sums, components, variances, saved["total_variance"])
+
 
 def distinct_vectors(rows: DataFrame, column: str = "embedding") -> DataFrame:
     """Each finite vector once, stored for the passes of a fit, so that copies of one text cannot tilt it."""
