@@ -1,14 +1,16 @@
 """Audio that is stored once and merged with many sets of metadata."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.helpers import file_states, frame, tuples
-from vocalog.plans.audio_store import merge_set, store_audio
+from vocalog.plans.audio_store import add_clips, merge_set, rebuild_table, store_audio
 from vocalog.plans.strict import DataError
 from vocalog.plans.update import withdraw_speakers
-from vocalog.sources.audio_table import AudioTable
+from vocalog.sources.audio_table import AudioTable, Buckets
 from vocalog.sources.datasets import read_dataset
-from vocalog.sources.outputs import latest_run
+from vocalog.sources.files import Folder
+from vocalog.sources.outputs import ConflictError, latest_run, new_run
 
 CLIPS = "clip_id long, sample_id string, source string, audio struct<bytes: binary, path: string>"
 
@@ -70,6 +72,54 @@ def test_late_metadata_extends_a_set_and_odd_keys_and_names_do_no_harm(spark, ta
         merge_set(frame(spark, "clip_id long, STOI int", [(1, 1)]), table, "more")
 
 
+def test_added_clips_join_the_buckets_and_a_rebuild_keeps_the_sets(spark, table, tmp_path, shuffle_joins, capsys):
+    merge_set(frame(spark, "clip_id long, stoi int", [(0, 1), (4, 2)]), table, "scores")
+    stored, store = file_states(f"{table}/run-000001/data"), Folder.at(spark, str(tmp_path))
+    (tmp_path / "b.wav").write_bytes(b"file")
+    delivery = [(0, (b"other", None)), (40, (b"new", None)), (41, (None, "b.wav"))]
+    clips = frame(spark, "clip_id int, audio struct<bytes: binary, path: string>", delivery)
+    assert tuples(add_clips(clips, store, table), "clip_id") == [(40,), (41,)]
+    assert tuples(latest_run(spark, f"{table}/run-000001/additions").report("known_clips")) == [(0,)]
+    assert add_clips(clips, store, table).isEmpty()
+
+    corpus = merge_set(frame(spark, "clip_id long, stoi int", [(41, 3)]), table, "scores", extend=True)
+    corpus.explain()
+    plan = capsys.readouterr().out
+    assert plan.count("ShuffledHashJoin") == 1 and not any(step in plan for step in ("Exchange", "Sort", "Union"))
+    expected = [(0, b"own", "web", 1), (40, b"new", None, None), (41, b"file", None, 3)]
+    shown = "clip_id", "audio.bytes", "source", "stoi"
+    assert [row for row in tuples(corpus, *shown) if row[0] in (0, 40, 41)] == expected
+    assert file_states(f"{table}/run-000001/data") == stored
+
+    rebuild_table(spark, table, remove=F.col("stoi") == 2, clips_per_bucket=2)
+    assert AudioTable.open(spark, table).buckets.number == max(21, spark.sparkContext.defaultParallelism)
+    assert tuples(read_dataset(spark, table), *shown) == [row for row in tuples(corpus, *shown) if row[0] != 4]
+    assert tuples(AudioTable.open(spark, table).sets()["scores"], "clip_id") == [(0,), (41,)]
+
+
+def test_refused_stopped_and_overtaken_changes_leave_the_table_as_it_is(spark, table, monkeypatch):
+    stored, clips = AudioTable.open(spark, table), frame(spark, CLIPS, [(50, "a", None, None)])
+    with pytest.raises(ValueError, match="pesq"):
+        add_clips(clips.withColumn("pesq", F.lit(1)), None, table)
+    with pytest.raises(DataError, match="key of their own"):
+        add_clips(clips.withColumn("clip_id", F.lit(50.5)), None, table)
+    with pytest.raises(InterruptedError), new_run(spark, stored.additions_folder) as run:
+        stored.buckets.write(run, clips)
+        raise InterruptedError
+    assert stored.clips().count() == 40
+
+    def write_while_a_clip_is_added(buckets, run, rows):
+        monkeypatch.undo()
+        with new_run(spark, stored.additions_folder) as addition:
+            stored.buckets.write(addition, clips)
+        buckets.write(run, rows)
+
+    monkeypatch.setattr(Buckets, "write", write_while_a_clip_is_added)
+    with pytest.raises(ConflictError, match="being rebuilt"):
+        rebuild_table(spark, table)
+    assert read_dataset(spark, table).count() == 41
+
+
 def test_every_clip_needs_a_key_of_its_own(spark, output):
     with pytest.raises(DataError, match="key of their own"):
         store_audio(frame(spark, CLIPS, [(1, "a", None, None)] * 2), None, output)

@@ -10,6 +10,7 @@ from py4j.protocol import Py4JJavaError
 
 from tests.helpers import encoded_wav, tone, tuples, wav_bytes
 from vocalog import cli
+from vocalog.commands import updating
 from vocalog.commands.inputs import WriterOptions
 from vocalog.operators.batching import clip_by_clip
 from vocalog.sources.datasets import read_dataset
@@ -393,7 +394,7 @@ def test_refreshing_after_a_shard_is_added_in_front(spark, command, read, put, r
     assert set(latest_run(spark, f"{tmp_path}/voice").read_json("summary.json")["n_computed"].values()) == {1}
 
 
-def test_commands_that_update_a_stored_corpus(command, read, put, raw):
+def test_commands_that_update_a_stored_corpus(spark, tmp_path, command, read, put, raw):
     put("scores/a.parquet", {"clip_id": [0, 1], "pesq": [1.0, 2.0]})
     command("transcode --source ~/raw --output ~/plain")
     command("withdraw-speakers --folder ~/plain --speakers 1")
@@ -403,6 +404,21 @@ def test_commands_that_update_a_stored_corpus(command, read, put, raw):
     command("merge-set --metadata ~/scores --table ~/table --name scores --strict")
     assert tuples(read("table"), "speaker_id", "scores", "pesq") == [("2", "absent", None), ("2", "merged", 3)]
 
+    with pytest.raises(ValueError, match="clip_id"):
+        updating.add_clips(spark, f"{tmp_path}/raw", f"{tmp_path}/table")
+    put("more/b.parquet", {"clip_id": [77], "audio": [{"bytes": recording(150), "path": "x"}], "speaker_id": ["3"]})
+    command("add-clips --source ~/more --table ~/table")
+    command("rebuild-table --table ~/table --remove pesq=3")
+    assert tuples(read("table"), "speaker_id", "scores") == [("2", "absent"), ("3", "absent")]
+
+
+def test_a_delivery_without_ids_is_numbered_on_from_the_table(command, read, put):
+    for folder, names in {"first": ["a", "b"], "second": ["b", "c"]}.items():
+        put(f"{folder}/0.parquet", {"sample_id": names, "audio": [{"bytes": b"sound", "path": "x"}] * 2})
+    command("store-audio --source ~/first --table ~/table[1] --key sample_id")
+    command("add-clips --source ~/second --table ~/table[1]")
+    assert tuples(read("table[1]"), "sample_id", "clip_id") == [("a", 0), ("b", 1), ("c", 3)]
+
 
 def test_commands_for_loose_files(command, read, put):
     put("waves/7/a.wav", recording(100))

@@ -62,6 +62,7 @@ STATEMENTS = {
     combining.attach_file_names: combining_sql.ATTACHED_FILE_NAMES,
     combining.merge_audio_with_metadata: combining_sql.MERGED_CLIPS,
     combining.merge_into_audio_store: combining_sql.STORED_AUDIO_WITH_SETS,
+    combining.grow_audio_store: combining_sql.STORED_AUDIO_WITH_SPEECH,
     combining.merge_violations: combining_sql.MERGE_VIOLATIONS,
     combining.add_gender_from_piped_roster: combining_sql.PIPED_ROSTER_GENDERS,
     combining.add_gender_from_tabbed_roster: combining_sql.TABBED_ROSTER_GENDERS,

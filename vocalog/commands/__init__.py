@@ -42,7 +42,9 @@ COMMANDS = (
     describing.resume,
     updating.refresh,
     updating.store_audio,
+    updating.add_clips,
     updating.merge_set,
+    updating.rebuild_table,
     updating.remove_rows,
     updating.withdraw_speakers,
     updating.set_values,

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vocalog.commands.inputs import MeasureOptions, WriterOptions, load_scheme, load_store, load_templates
+from vocalog.operators.columns import require_columns
 from vocalog.operators.prompts import PromptSettings
 from vocalog.plans import audio_store as audio_tables
 from vocalog.plans import update
 from vocalog.plans.refresh import refresh_corpus
-from vocalog.sources.datasets import read_dataset
+from vocalog.sources.audio_table import AudioTable
+from vocalog.sources.datasets import read_dataset, with_row_id
 from vocalog.sources.outputs import latest_run
 
 
@@ -52,6 +54,27 @@ def store_audio(
     audio_tables.store_audio(clips, store, table, key, clips_per_bucket)
 
 
+def add_clips(spark: SparkSession, source: str, table: str, audio_store: str | None = None) -> None:
+    """Add a delivery's new clips to a table from store-audio, without touching the audio that it has.
+
+    The delivery must have the table's key column. If it has no `clip_id`, it is numbered on from the table's highest.
+    """
+    clips, stored = read_dataset(spark, source), AudioTable.open(spark, table)
+    require_columns(clips, [stored.buckets.key], "Adding clips")
+    if "clip_id" not in clips.columns:
+        highest = stored.clips().agg(F.max("clip_id")).first()[0] or 0
+        clips = with_row_id(clips, "clip_id").withColumn("clip_id", F.col("clip_id") + highest + 1)
+    added = audio_tables.add_clips(clips, load_store(spark, audio_store, source), table)
+    print(f"Added {added.count()} clips")
+
+
+def rebuild_table(
+    spark: SparkSession, table: str, remove: str | None = None, clips_per_bucket: int = audio_tables.CLIPS_PER_BUCKET
+) -> None:
+    """Give a grown table from store-audio as many buckets as it needs, leaving out clips that meet a SQL condition."""
+    audio_tables.rebuild_table(spark, table, None if remove is None else F.expr(remove), clips_per_bucket)
+
+
 def merge_set(
     spark: SparkSession,
     metadata: str,

@@ -1,18 +1,19 @@
-"""Storing a corpus's audio once and merging metadata with it again and again; see `sources.audio_table`."""
+"""Storing a corpus's audio once, and then adding clips and merging metadata with it; see `sources.audio_table`."""
 
 import math
 from collections import Counter
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from vocalog.operators.audio import Store, with_payload
 from vocalog.operators.columns import quoted, require_columns, union_preferring_text
+from vocalog.operators.joins import lookup_join, measured
 from vocalog.plans.strict import fail_on_any
 from vocalog.session import stage
 from vocalog.sources.audio_table import AudioTable, Buckets
-from vocalog.sources.outputs import new_run
+from vocalog.sources.outputs import ConflictError, FolderState, new_run
 
 # About a gigabyte of speech clips of usual length.
 CLIPS_PER_BUCKET = 2000
@@ -25,21 +26,67 @@ def store_audio(
 ) -> DataFrame:
     """Write the clips with their payload as `audio.bytes`, in buckets by a `key` that each of them has for itself.
 
-    This is the only time that the audio is shuffled. Storing a corpus again starts a new table without sets.
+    Neither merges nor additions shuffle this audio again. Storing a corpus again starts a new table without sets.
     """
     require_columns(clips, [key, "clip_id", "audio"], "Storing audio")
-    spark = clips.sparkSession
-    counts = clips.groupBy(key).agg(F.count("*").alias("n_clips"))
-    fail_on_any(counts.where(F.isnull(key) | (F.col("n_clips") > 1)), "Clips lack a key of their own")
-    wanted = max(math.ceil(clips.count() / clips_per_bucket), spark.sparkContext.defaultParallelism)
-    buckets = Buckets(key, min(wanted, int(spark.conf.get(_MAX_BUCKETS_SETTING))))
-    filled = with_payload(clips.withColumnRenamed("source", "_source"), store)
-    embedded = filled.withColumn("audio", F.col("audio").withField("bytes", F.col("payload"))).drop("payload", "source")
-    with new_run(spark, table) as run:
-        buckets.write(run, embedded.withColumnRenamed("_source", "source"))
+    _require_own_keys(clips, key)
+    buckets = _buckets_for(clips, key, clips_per_bucket)
+    with new_run(clips.sparkSession, table) as run:
+        buckets.write(run, _embedded(clips, store))
     return buckets.read(run)
 
 
+def add_clips(clips: DataFrame, store: Store, table: str) -> DataFrame:
+    """Add to a stored table the clips whose key it lacks, and return those. Of the table, only keys are read.
+
+    The others are reported as `known_clips` and stay as they were stored, so repeating a delivery adds nothing. Added
+    clips get the table's types, with null for a column that they lack, and are absent from all sets until those are
+    extended. A column that the table lacks is refused, since it belongs in a set.
+    """
+    spark = clips.sparkSession
+    stored = AudioTable.open(spark, table)
+    additions, key, old = FolderState.of(spark, stored.additions_folder), stored.buckets.key, stored.clips()
+    require_columns(clips, [key, "clip_id", "audio"], "Adding clips")
+    if unknown := sorted(set(clips.columns) - set(old.columns)):
+        raise ValueError(f"The table has no columns {unknown}; drop them, and merge them as a set")
+    clips = clips.withColumn(key, _exactly_as(key, old.schema[key].dataType))
+    _require_own_keys(clips, key)
+
+    known = measured(clips.select(key).join(old.select(key).hint("merge"), key, "left_semi"))
+    new = _embedded(lookup_join(clips, known, [key], "left_anti", spread_by=None), store)
+    values = {name: F.col(quoted(name)) if name in new.columns else F.lit(None) for name in old.columns}
+    conformed = new.select(*(values[field.name].cast(field.dataType).alias(field.name) for field in old.schema))
+    with additions.next_run() as run:
+        stored.buckets.write(run, conformed)
+        run.write_report("known_clips", known.rows)
+        _require_current(stored, table)
+    return stored.buckets.read(run)
+
+
+def rebuild_table(
+    spark: SparkSession, table: str, remove: Column | None = None, clips_per_bucket: int = CLIPS_PER_BUCKET
+) -> DataFrame:
+    """Store a table and its sets anew, with one file for each of as many buckets as it needs now, and return it.
+
+    Additions fill the buckets that the table began with, so one that has grown many times over has too few tasks.
+    Clips for which `remove` is true, a condition that sees the columns of all sets, are left out with their metadata.
+    """
+    state, stored = FolderState.of(spark, table), AudioTable.open(spark, table)
+    version, key, clips = stored.version(), stored.buckets.key, stored.clips()
+    if remove is not None:
+        clips = stored.read().where(~remove.eqNullSafe(True)).select(*map(quoted, clips.columns))
+    buckets = _buckets_for(clips, key, clips_per_bucket)
+    with state.next_run() as run:
+        buckets.write(run, clips)
+        rebuilt = AudioTable(run, buckets)
+        for name, metadata in stored.sets().items():
+            with new_run(spark, rebuilt.folder_of(name)) as set_run:
+                buckets.write(set_run, metadata.join(rebuilt.clips().select(key).hint("merge"), key, "left_semi"))
+        if stored.version() != version:
+            raise ConflictError(f"{table} has got clips or metadata while it was being rebuilt")
+    return rebuilt.read()
+
+
 def merge_set(
     metadata: DataFrame, table: str, name: str, id_column: str | None = None, strict: bool = False, extend: bool = False
 ) -> DataFrame:
@@ -57,7 +104,7 @@ def merge_set(
     require_columns(metadata, [key, *ids], "Merging a set")
     require_columns(clips, ids, "Merging a set")
     values = [column for column in metadata.columns if column not in (key, *ids)]
-    others = stored.sets()
+    state, others = FolderState.of(metadata.sparkSession, folder), stored.sets()
     earlier = others.pop(name, None)
     # Spark cannot tell names apart that differ only in case.
     taken = [column for part in (clips, *others.values()) for column in part.columns]
@@ -84,12 +131,35 @@ def merge_set(
     if extend and earlier is not None:
         untouched = earlier.join(judged.select(key).hint("merge"), key, "left_anti")
         current = union_preferring_text([untouched, current])
-    with new_run(metadata.sparkSession, folder) as run:
+    with state.next_run() as run:
         stored.buckets.write(run, current)
         run.write_report("violations", violations)
+        _require_current(stored, table)
     return stored.read()
 
 
+def _require_own_keys(clips: DataFrame, key: str) -> None:
+    counts = clips.groupBy(key).agg(F.count("*").alias("n_clips"))
+    fail_on_any(counts.where(F.isnull(key) | (F.col("n_clips") > 1)), "Clips lack a key of their own")
+
+
+def _require_current(stored: AudioTable, table: str) -> None:
+    if AudioTable.open(stored.run.spark, table) != stored:
+        raise ConflictError(f"{table} has been stored anew since this job read it")
+
+
+def _buckets_for(clips: DataFrame, key: str, clips_per_bucket: int) -> Buckets:
+    spark = clips.sparkSession
+    wanted = max(math.ceil(clips.count() / clips_per_bucket), spark.sparkContext.defaultParallelism)
+    return Buckets(key, min(wanted, int(spark.conf.get(_MAX_BUCKETS_SETTING))))
+
+
+def _embedded(clips: DataFrame, store: Store) -> DataFrame:
+    filled = with_payload(clips.withColumnRenamed("source", "_source"), store)
+    embedded = filled.withColumn("audio", F.col("audio").withField("bytes", F.col("payload"))).drop("payload", "source")
+    return embedded.withColumnRenamed("_source", "source")
+
+
 def _exactly_as(column: str, kind: DataType) -> Column:
     """The column in another type, or null where that would change its value, as from 1.5 to 1."""
     converted = F.col(column).try_cast(kind)

@@ -7,6 +7,7 @@ from vocalog.operators import frames, merging, side_files
 from vocalog.operators.columns import Source, union_sources, with_numeric_speaker
 from vocalog.plans import audio_store, combine
 from vocalog.session import work_folder
+from vocalog.sources.shards import DEFAULT_SPLIT
 from vocalog.sources.tables import read_table, read_tables
 
 # The corpus that is stored with one shard per speaker.
@@ -44,6 +45,20 @@ def merge_into_audio_store(spark: SparkSession, tables: str) -> DataFrame:
     return corpus.select("clip_id", "corpus", "split", digest, *merged)
 
 
+def grow_audio_store(spark: SparkSession, tables: str) -> DataFrame:
+    """An audio table that began with the training clips and their speech times, after all other clips were added."""
+    clips, files, segments = read_tables(spark, tables, "clips", "audio_files", "voice_segments")
+    table, durations = work_folder(spark, "audio-table"), frames.speech_durations(segments)
+
+    def merge_speech(stored: DataFrame) -> DataFrame:
+        own = durations.join(stored.select("clip_id").hint("merge"), "clip_id", "left_semi")
+        return audio_store.merge_set(own, table, "speech", extend=True)
+
+    merge_speech(audio_store.store_audio(clips.where(F.col("split") == DEFAULT_SPLIT), files, table))
+    corpus = merge_speech(audio_store.add_clips(clips, files, table))
+    return corpus.select("clip_id", "split", F.sha2("audio.bytes", 256).alias("sha256"), "speech", "speech_duration")
+
+
 def merge_violations(spark: SparkSession, tables: str) -> DataFrame:
     """Everything that keeps the clips and their scores from being merged."""
     clips, tracks = read_tables(spark, tables, "clips", "clip_tracks")

@@ -80,3 +80,12 @@ LEFT JOIN (SELECT DISTINCT * FROM clip_tracks) t USING (clip_id)
 LEFT JOIN (SELECT clip_id, sum(seg_end - seg_start) AS seconds FROM (SELECT DISTINCT * FROM voice_segments) GROUP BY 1)
     USING (clip_id)
 """
+
+STORED_AUDIO_WITH_SPEECH = f"""
+SELECT clip_id, split, sha256(payload) AS sha256, IF(speech_duration IS NULL, 'absent', 'merged') AS speech,
+       speech_duration
+FROM ({parts.PAYLOADS})
+LEFT JOIN (
+    SELECT clip_id, sum(seg_end - seg_start) AS speech_duration FROM (SELECT DISTINCT * FROM voice_segments) GROUP BY 1
+) USING (clip_id)
+"""

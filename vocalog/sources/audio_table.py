@@ -1,6 +1,7 @@
 """A corpus whose audio is stored once, in buckets by key, with any number of metadata sets beside it.
 
     corpus/run-000001/data/                          the clips with their audio
+    corpus/run-000001/additions/run-000001/data/     clips that were added later, in the same buckets
     corpus/run-000001/sets/scores/run-000002/data/   the current version of one set, in the same buckets
 
 Spark joins equally bucketed tables bucket by bucket. A task hashes its bucket of each set and streams its audio past
@@ -10,7 +11,7 @@ and a table is in Spark's catalog only for the moment it takes to write or open
 
 import re
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 from vocalog.operators.columns import quoted
 from vocalog.session import PORTABLE_TIMESTAMPS, defaults
 from vocalog.sources import filesystem
-from vocalog.sources.outputs import DATA, Run, latest_run
+from vocalog.sources.outputs import DATA, Run, complete_runs, latest_run
 
 BUCKETS_FILE = "_buckets.json"
 ABSENT = "absent"
@@ -36,12 +37,16 @@ class Buckets:
         location = filesystem.qualified(run.spark, f"{run.path}/{DATA}")
         writer = rows.repartition(self.number, self.key).write.bucketBy(self.number, self.key)
         with _catalog_name(run.spark) as name, defaults(run.spark, PORTABLE_TIMESTAMPS):
-            writer.saveAsTable(name, format="parquet", path=location)
+            # Spark looks at the table once it is written, and would take brackets in its path for a pattern.
+            writer.option("__globPaths__", False).saveAsTable(name, format="parquet", path=location)
         run.note_layout(rows)
         run.write_json(BUCKETS_FILE, vars(self))
 
-    def read(self, run: Run) -> DataFrame:
-        location = filesystem.literal_pattern(filesystem.qualified(run.spark, f"{run.path}/{DATA}"))
+    def read(self, run: Run, additions: Sequence[Run] = ()) -> DataFrame:
+        """The run's table and those of the `additions` inside its folder, in one scan that Spark knows as bucketed."""
+        tables = ",".join(f"{part.path}/{DATA}".removeprefix(f"{run.path}/") for part in (run, *additions))
+        root = filesystem.literal_pattern(filesystem.qualified(run.spark, run.path))
+        location = f"{root}/{{{tables}}}" if additions else f"{root}/{tables}"
         with _catalog_name(run.spark) as name:
             table = f"CREATE TABLE {name} ({run.read().schema.toDDL()}) USING parquet"
             buckets = f"CLUSTERED BY ({quoted(self.key)}) INTO {self.number} BUCKETS"
@@ -61,8 +66,16 @@ class AudioTable:
             raise FileNotFoundError(f"No audio table has been stored in {path}")
         return cls(run, Buckets(**run.read_json(BUCKETS_FILE)))
 
+    @property
+    def additions_folder(self) -> str:
+        return f"{self.run.path}/additions"
+
     def clips(self) -> DataFrame:
-        return self.buckets.read(self.run)
+        return self.buckets.read(self.run, complete_runs(self.run.spark, self.additions_folder))
+
+    def version(self) -> list[Run]:
+        """The runs that make up the table now. Every addition and every merge changes them."""
+        return [self.run, *complete_runs(self.run.spark, self.additions_folder), *self._set_runs().values()]
 
     def folder_of(self, name: str) -> str:
         if not re.fullmatch(r"[a-z][a-z0-9_]*", name):
@@ -71,9 +84,12 @@ class AudioTable:
 
     def sets(self) -> dict[str, DataFrame]:
         """The current version of each set, in the order of their names."""
+        return {name: self.buckets.read(run) for name, run in self._set_runs().items()}
+
+    def _set_runs(self) -> dict[str, Run]:
         spark = self.run.spark
         names = filesystem.names_matching(spark, f"{self.run.path}/sets", "[a-z]*")
-        return {name: self.buckets.read(run) for name in names if (run := latest_run(spark, self.folder_of(name)))}
+        return {name: run for name in names if (run := latest_run(spark, self.folder_of(name)))}
 
     def read(self) -> DataFrame:
         """The clips with the columns of all sets. A column named after each set tells whether the clip is in it."""
