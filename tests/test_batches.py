@@ -17,6 +17,7 @@ from vocalog.operators.batching import Batching, Model, map_batches, padding_sum
 from vocalog.plans import inference
 from vocalog.queries import annotation
 from vocalog.session import materialize
+from vocalog.sources.datasets import read_dataset
 from vocalog.sources.files import Folder
 from vocalog.sources.outputs import latest_run
 
@@ -99,6 +100,20 @@ def test_separation_writes_both_tracks_as_files_and_as_a_corpus(spark, output, t
         assert samples[::2] == pytest.approx(np.clip(original * gain, -1, 1), abs=0.01)
 
 
+def test_separated_tracks_take_their_space_only_once(spark, output, tmp_path):
+    noise = np.random.default_rng(0).integers(-8000, 8000, (4, 44100))
+    rows = [(k, "train", (wav_bytes(pcm, 44100), None)) for k, pcm in enumerate(noise)]
+    clips = frame(spark, "clip_id long, split string, audio struct<bytes: binary, path: string>", rows)
+    gains = Model("gains", lambda device: lambda batch: np.stack([batch.samples * 0.7, batch.samples * 0.3], axis=1))
+    files = inference.separate_tracks(clips, Folder.at(spark, str(tmp_path)), gains, output).collect()
+
+    on_disk = sum(path.stat().st_size for path in Path(output).rglob("*") if path.is_file())
+    assert len(files) == 8 and on_disk < 1.1 * sum(file.n_bytes for file in files)
+    corpus, run = {row.clip_id: row for row in read_dataset(spark, output).collect()}, latest_run(spark, output)
+    for file in files:
+        assert corpus[file.clip_id][file.track] == (Path(run.path, file.file_name).read_bytes(), file.file_name)
+
+
 def test_a_separator_can_get_the_true_channels_and_must_return_stems(spark):
     stereo = payloads(spark, [wav_bytes([1000, 3000] * 50, 44100, channels=2)])
     by_channel = Model("channels", lambda device: lambda batch: batch.samples[:, :, None])

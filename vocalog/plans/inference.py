@@ -9,14 +9,15 @@ from pyspark.sql import functions as F
 from vocalog.operators import acoustics
 from vocalog.operators.audio import Store, payloads_with_layouts
 from vocalog.operators.batching import FIGURES, Batched, Batching, Model, map_batches, padding_summary
-from vocalog.operators.columns import require_columns, stack
+from vocalog.operators.columns import quoted, require_columns, stack
+from vocalog.session import work_folder
 from vocalog.sources.outputs import Run, new_run
 from vocalog.sources.sink import write_files
 
 
-def write_results(run: Run, batched: Batched, by: tuple[str, ...] = ()) -> DataFrame:
+def write_results(run: Run, batched: Batched, by: tuple[str, ...] = (), linked: tuple[str, ...] = ()) -> DataFrame:
     """Compute a model's results, once, as the run's table."""
-    run.write(batched.rows, by=by)
+    run.write(batched.rows, by=by, linked=linked)
     run.write_report("left_out", batched.left_out)
     run.write_json("summary.json", padding_summary(run.read()))
     return run.read()
@@ -49,9 +50,10 @@ def separate_tracks(
 ) -> DataFrame:
     """Write the corpus by split with `vocals` and `others` in place of its audio, and each of them as a WAV file.
 
-    The files are `<track>/<clip_id>.wav` in the run's folder, and are written from the stored corpus, so a repeated
-    task writes the same bytes whatever the separator does. Returns their list, which is stored as `files`: `clip_id`,
-    `track`, `file_name`, `n_samples`, `rms` and `n_bytes`.
+    The files are `<track>/<clip_id>.wav` in the run's folder. They are far larger than the input, so they are the only
+    copy of the sound: the stored audio columns name them, and get their bytes when the corpus is read. A repeated task
+    writes its files and their entries anew. Returns their list, which is stored as `files`: `clip_id`, `track`,
+    `file_name`, `n_samples`, `rms` and `n_bytes`.
     """
     require_columns(clips, ["clip_id", "split", audio_column], "Separating")
     others = [name for name in clips.columns if name not in ("clip_id", audio_column)]
@@ -62,8 +64,16 @@ def separate_tracks(
         name: {"file_name": F.col(f"{name}.path"), "content": F.col(f"{name}.bytes"), "rms": F.col(f"{name}_rms")}
         for name in acoustics.TRACKS
     }
+    links = {name: F.col(name).withField("bytes", F.lit(None).cast("binary")).alias(name) for name in tracks}
+    # A clip's row travels with its first track only, so all of its fields must admit null.
+    schema = unpacked.drop("_row").schema.toNullable()
+    stored = F.struct(*(links.get(name, quoted(name)) for name in schema.names)).cast(schema)
+    files = stack(unpacked.withColumn("_row", stored), ["clip_id", "n_samples", "_row"], "track", tracks)
+    listed, is_first = ["clip_id", "track", "file_name", "n_samples", "rms"], F.col("track") == acoustics.TRACKS[0]
+    keep, listing = [*listed, F.when(is_first, F.col("_row")).alias("_row")], work_folder(clips.sparkSession, "tracks")
     with new_run(clips.sparkSession, output) as run:
-        written = write_results(run, Batched(unpacked.drop("_row"), left_out), by=("split",))
-        files = stack(written, ["clip_id", "n_samples"], "track", tracks)
-        listed = ["clip_id", "track", "file_name", "n_samples", "rms"]
-        return write_files(files, F.col("file_name"), F.col("content"), run.path, f"{run.path}/files", listed)
+        written = write_files(files, F.col("file_name"), F.col("content"), run.path, listing, keep)
+        corpus = written.where(is_first).select("_row.*")
+        write_results(run, Batched(corpus, left_out), by=("split",), linked=acoustics.TRACKS)
+        run.write(written.drop("_row"), name="files")
+    return run.read("files")

@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 
 from vocalog.session import PORTABLE_TIMESTAMPS, defaults
 from vocalog.sources import filesystem
+from vocalog.sources.files import Folder
 
 DATA = "data"
 CHANGES_LAYOUT_FILE = "_changes.json"
@@ -58,21 +59,31 @@ class Run:
         replaced = self.read_json(_REPLACED_FILE) if self.has(_REPLACED_FILE) else {}
         return sorted(name for name, version in shards.items() if replaced.get(name) != version)
 
-    def write(self, rows: DataFrame, by: Sequence[str] = (), name: str = DATA) -> None:
-        """Write a table as Parquet, with one folder for each value of the `by` columns, without a shuffle."""
+    def write(self, rows: DataFrame, by: Sequence[str] = (), name: str = DATA, linked: Sequence[str] = ()) -> None:
+        """Write a table as Parquet, with one folder for each value of the `by` columns, without a shuffle.
+
+        The audio columns `linked` hold just the path of a file in the run's folder, and get its bytes when read.
+        """
         with defaults(self.spark, PORTABLE_TIMESTAMPS):
             rows.write.partitionBy(*by).parquet(f"{self.path}/{name}")
-        self.note_layout(rows, by, name)
+        self.note_layout(rows, by, name, linked)
 
-    def note_layout(self, rows: DataFrame, by: Sequence[str] = (), name: str = DATA) -> None:
-        self.write_json(f"{name}/{_LAYOUT_FILE}", {"schema": rows.schema.jsonValue(), "by": list(by)})
+    def note_layout(
+        self, rows: DataFrame, by: Sequence[str] = (), name: str = DATA, linked: Sequence[str] = ()
+    ) -> None:
+        layout = {"schema": rows.schema.jsonValue(), "by": list(by), "linked": list(linked)}
+        self.write_json(f"{name}/{_LAYOUT_FILE}", layout)
 
     def folders(self) -> list[str]:
         """The columns by which the run's table is laid out."""
         return self.read_json(f"{DATA}/{_LAYOUT_FILE}")["by"]
 
     def read(self, name: str = DATA) -> DataFrame:
-        return read_runs([self], name)
+        rows = read_runs([self], name)
+        for column in self.read_json(f"{name}/{_LAYOUT_FILE}").get("linked", ()):
+            content = Folder.at(self.spark, self.path).content(F.col(column)["path"])
+            rows = rows.withColumn(column, F.col(column).withField("bytes", content))
+        return rows
 
     def has(self, name: str) -> bool:
         return filesystem.exists(self.spark, f"{self.path}/{name}")
