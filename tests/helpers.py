@@ -2,6 +2,7 @@
 
 import io
 import struct
+import uuid
 import wave
 from contextlib import contextmanager
 from pathlib import Path
@@ -23,6 +24,20 @@ def settings(spark, values):
             spark.conf.unset(key)
 
 
+@contextmanager
+def task_counts(spark):
+    """Gives a list that, after the block, holds the number of tasks of each stage in it."""
+    context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield counts
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
+    counts.extend(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+
+
 def frame(spark, schema, rows):
     """A DataFrame from tuples."""
     return small_table(spark, schema, rows)

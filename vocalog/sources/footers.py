@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from vocalog.sources.files import Folder
 from vocalog.sources.filesystem import literal_pattern
+from vocalog.sources.small_files import listed_in_batches
 
 Format = Literal["parquet", "orc"]
 
@@ -43,4 +44,5 @@ def read_by_layout(folder: Folder, files: DataFrame, kind: Format = "parquet") -
     patterns = defaultdict(list)
     for layout, path in sorted(set(files.select("layout", "path").collect())):
         patterns[layout].append(literal_pattern(f"{folder.root}/{path}"))
-    return {layout: files.sparkSession.read.format(kind).load(own) for layout, own in patterns.items()}
+    with listed_in_batches(files.sparkSession):
+        return {layout: files.sparkSession.read.format(kind).load(own) for layout, own in patterns.items()}

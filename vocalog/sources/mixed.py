@@ -24,6 +24,7 @@ from vocalog.sources.files import Folder
 from vocalog.sources.filesystem import literal_pattern
 from vocalog.sources.footers import read_by_layout, with_footers
 from vocalog.sources.records import PIECE_BYTES, read_records
+from vocalog.sources.small_files import listed_in_batches
 from vocalog.sources.tree import list_tree
 
 # The format that each file ending stands for. JSON files hold one object per line.
@@ -149,7 +150,8 @@ def _json_scan(folder: Folder, files: DataFrame, piece_bytes: int) -> _Scan:
     records = stage(lines.select("path", "record_no", raw.alias("raw"), members.alias("members")))
     columns = materialize(records.select("path", F.explode(F.map_keys("members")).alias("column")).distinct())
     endings = ",".join(ending for ending, name in FORMATS.items() if name == "json")
-    inferred = files.sparkSession.read.json(f"{literal_pattern(folder.root)}/*.{{{endings}}}", dropFieldIfAllNull=True)
+    with listed_in_batches(spark := files.sparkSession):
+        inferred = spark.read.json(f"{literal_pattern(folder.root)}/*.{{{endings}}}", dropFieldIfAllNull=True)
     names = sorted(name for (name,) in columns.select("column").distinct().collect())
     types = {name: [field.dataType for field in inferred.schema if field.name == name] for name in names}
 

@@ -27,6 +27,7 @@ from pyspark.sql.types import StructType
 from vocalog.session import PORTABLE_TIMESTAMPS, defaults
 from vocalog.sources import filesystem
 from vocalog.sources.files import Folder
+from vocalog.sources.small_files import listed_in_batches, write_partitioned
 
 DATA = "data"
 CHANGES_LAYOUT_FILE = "_changes.json"
@@ -65,7 +66,7 @@ class Run:
         The audio columns `linked` hold just the path of a file in the run's folder, and get its bytes when read.
         """
         with defaults(self.spark, PORTABLE_TIMESTAMPS):
-            rows.write.partitionBy(*by).parquet(f"{self.path}/{name}")
+            write_partitioned(rows, f"{self.path}/{name}", by)
         self.note_layout(rows, by, name, linked)
 
     def note_layout(
@@ -193,7 +194,8 @@ def read_runs(runs: Sequence[Run], name: str = DATA) -> DataFrame:
     layout = runs[-1].read_json(f"{name}/{_LAYOUT_FILE}")
     schema = StructType.fromJson(layout["schema"])
     reader = runs[-1].spark.read.schema(schema).option("ignoreInvalidPartitionPaths", True)
-    rows = reader.parquet(*(filesystem.literal_pattern(f"{run.path}/{name}") for run in runs))
+    with listed_in_batches(runs[-1].spark):
+        rows = reader.parquet(*(filesystem.literal_pattern(f"{run.path}/{name}") for run in runs))
     return as_written(rows, schema.names, layout["by"])
 
 
