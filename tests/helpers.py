@@ -26,16 +26,17 @@ def settings(spark, values):
 
 @contextmanager
 def task_counts(spark):
-    """Gives a list that, after the block, holds the number of tasks of each stage in it."""
+    """Gives a list that, after the block, holds the number of tasks that each stage in it ran."""
     context, group, counts = spark.sparkContext, uuid.uuid4().hex, []
     context.setLocalProperty("spark.jobGroup.id", group)
     try:
         yield counts
     finally:
         context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
     tracker = context.statusTracker()
     stages = (stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds)
-    counts.extend(info.numTasks for info in map(tracker.getStageInfo, stages) if info)
+    counts.extend(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
 
 
 def frame(spark, schema, rows):

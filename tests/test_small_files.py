@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, settings, task_counts, tuples
 from vocalog.operators.layout import in_order
-from vocalog.plans import ingest
+from vocalog.plans import annotate, ingest, update
 from vocalog.session import PORTABLE_TIMESTAMPS
 from vocalog.sources.outputs import Run
 
@@ -59,3 +59,16 @@ def test_converting_many_shards_takes_no_task_per_file(spark, tmp_path, output):
         converted = ingest.convert_mixed_shards(spark, str(folder), output)
     assert max(counts) < n_files
     assert tuples(converted, "n", "shard") == [(number, f"{number}.parquet") for number in range(n_files)]
+
+
+def test_relabelling_opens_each_shard_once_to_rate_it(spark, output):
+    n_shards = 41 + 4 * spark.sparkContext.defaultParallelism
+    rows = [(k, f"{k}.parquet", 0, "one two three", "a.wav", 1.5, "very slowly") for k in range(n_shards)]
+    schema = "utt_id long, shard string, row_no int, text string, file_name string"
+    update.store_by_shard(frame(spark, f"{schema}, computed_rate double, speaking_rate string", rows), output)
+    listing = frame(spark, "path string, seconds double", [("audio_outputs/a.wav", 2.0)])
+    two_files_per_task = {"spark.sql.files.maxPartitionBytes": "8m"}
+    with settings(spark, two_files_per_task), task_counts(spark) as counts:
+        rated = annotate.relabel_word_rate(spark, output, listing, keep=("utt_id",))
+    assert sum(count >= n_shards // 2 for count in counts) == 1
+    assert tuples(rated) == [(k, f"{k}.parquet", 1.5, "very slowly") for k in range(n_shards)]

@@ -17,7 +17,7 @@ from vocalog.operators.quantiles import label_by_group_quantiles
 from vocalog.operators.statistics import lacking_columns
 from vocalog.plans import update
 from vocalog.plans.inference import score_audio
-from vocalog.session import materialize
+from vocalog.session import materialize, stage
 from vocalog.sources.outputs import new_run
 from vocalog.sources.shards import PLACE
 
@@ -101,6 +101,8 @@ def write_word_rates(tagged: DataFrame, listing: DataFrame, output: str) -> Data
 
 def _word_rate_classes(rows: DataFrame, listing: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
     needs = {"word_rate": ["text", "file_name"]}
+    # Three passes follow, and each would open every shard again.
+    rows = stage(rows.select("utt_id", "shard", *needs["word_rate"]))
     skipped = measured(lacking_columns(rows, needs).where("NOT ready").select("shard", "lacking"))
     rates = materialize(word_rates(lookup_join(rows, skipped, ["shard"], "left_anti", spread_by="utt_id"), listing))
     classes = label_by_group_quantiles(rates, "computed_rate", "speaking_rate", vocabulary.RATE_CLASSES, "shard")
