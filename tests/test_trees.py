@@ -129,3 +129,15 @@ def test_files_can_be_written_beside_other_sessions_and_from_other_threads(spark
     spark.newSession()
     with ThreadPoolExecutor() as pool:
         assert write("first") == pool.submit(write, "second").result() == [(1,)]
+
+
+def test_file_contents_reach_python_a_few_megabytes_at_a_time(spark, tmp_path):
+    @F.arrow_udf("long")
+    def batch_bytes(contents: pa.Array) -> pa.Array:
+        return pa.array([contents.nbytes] * len(contents))
+
+    rows = spark.range(100, 200, 1, 1).selectExpr("string(id) AS name", "binary(repeat(string(id), 50000)) AS content")
+    folder, listing, keep = tmp_path / "files", tmp_path / "listing", [batch_bytes("content").alias("batch_bytes")]
+    listed = write_files(rows, F.col("name"), F.col("content"), str(folder), str(listing), keep).collect()
+    assert len(listed) == 100 and max(file.batch_bytes for file in listed) < 4 * 2**20
+    assert all((folder / str(k)).read_text() == str(k) * 50000 for k in range(100, 200))

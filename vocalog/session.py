@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 # Spark's default is a legacy type that other Parquet readers take for a time without a zone.
 PORTABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+# A Python worker holds each batch several times over, and with audio Spark would fill it to 64 MB.
+SMALL_ARROW_BATCHES = {"spark.sql.execution.arrow.maxBytesPerBatch": str(2 * 2**20)}
 
 
 def start_session(name: str = "vocalog") -> SparkSession:

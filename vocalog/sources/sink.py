@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.datasource import DataSource, DataSourceArrowWriter, WriterCommitMessage
 from pyspark.sql.types import LongType, StructField, StructType
 
+from vocalog.session import SMALL_ARROW_BATCHES, defaults
 from vocalog.sources.filesystem import literal_pattern, open_in_task, qualified, write_whole
 
 _NAME, _CONTENT = "_file_name", "_file_content"
@@ -32,7 +33,8 @@ def write_files(rows: DataFrame, name: Column, content: Column, folder: str, lis
     spark = rows.sparkSession
     _register(spark)
     writer = rows.select(name.alias(_NAME), content.alias(_CONTENT), *keep).write.format(FileSink.name())
-    writer.save(mode="append", folder=qualified(spark, folder), listing=qualified(spark, listing))
+    with defaults(spark, SMALL_ARROW_BATCHES):
+        writer.save(mode="append", folder=qualified(spark, folder), listing=qualified(spark, listing))
     schema = StructType([*rows.select(*keep).schema, StructField("n_bytes", LongType())])
     return spark.read.schema(schema).parquet(literal_pattern(listing))
 
