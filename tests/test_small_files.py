@@ -3,16 +3,21 @@
 from datetime import UTC, date, datetime
 from pathlib import Path
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from tests.helpers import frame, settings, task_counts, tuples
+from vocalog.operators.generation import Generation
 from vocalog.operators.layout import in_order
-from vocalog.plans import annotate, ingest, update
+from vocalog.operators.prompts import PromptSettings
+from vocalog.plans import annotate, ingest, recipes, update
 from vocalog.session import PORTABLE_TIMESTAMPS
+from vocalog.sources.datasets import read_dataset
 from vocalog.sources.outputs import Run
+from vocalog.sources.tables import read_settings
 
 
 def test_shard_folders_equal_those_of_spark_but_need_no_side_files(spark, tmp_path):
@@ -72,3 +77,21 @@ def test_relabelling_opens_each_shard_once_to_rate_it(spark, output):
         rated = annotate.relabel_word_rate(spark, output, listing, keep=("utt_id",))
     assert sum(count >= n_shards // 2 for count in counts) == 1
     assert tuples(rated) == [(k, f"{k}.parquet", 1.5, "very slowly") for k in range(n_shards)]
+
+
+def test_describing_many_speakers_takes_no_task_per_speaker(spark, odd, tmp_path, output, shuffle_joins):
+    n_speakers, folder = 40 + 4 * spark.sparkContext.defaultParallelism, tmp_path / "speakers"
+    folder.mkdir()
+    measures = ["utterance_pitch_mean", "utterance_pitch_std", "snr", "c50", "speaking_rate", "stoi", "si_sdr", "pesq"]
+    row = {"text": "one two", "file_name": "a.wav", "gender": "female"} | dict.fromkeys(measures, 3.0)
+    for k in range(n_speakers):
+        pq.write_table(pa.Table.from_pylist([row | {"utt_id": k}]), folder / f"{k}_Voice{k}.parquet")
+    listing = frame(spark, "path string, seconds double", [("audio_outputs/a.wav", 2.0)])
+    echo = Generation(lambda: lambda requests: [request.messages[-1]["content"] for request in requests], "echo")
+    scheme = read_settings(spark, odd).scheme("v2")
+    with task_counts(spark) as counts:
+        rows = read_dataset(spark, str(folder))
+        described = recipes.describe_speaker_folder(rows, listing, scheme, PromptSettings(), output, echo)
+    assert max(counts) < n_speakers
+    named = F.contains("text_description", "speaker_name")
+    assert tuples(described, "utt_id", "folder", named) == [(k, f"{k}_Voice{k}", True) for k in range(n_speakers)]

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from vocalog.session import materialize_and_sum
 from vocalog.sources.filesystem import literal_pattern, open_in_task, qualified, write_whole
+from vocalog.sources.small_files import listed_in_batches
 
 
 @dataclass(frozen=True)
@@ -81,7 +82,8 @@ class Generation:
 def saved_answers(spark: SparkSession, progress: str) -> DataFrame:
     """The `request_key` and `text_description` of every answer in a progress folder."""
     reader = spark.read.schema("request_key binary, text_description string")
-    saved = reader.parquet(literal_pattern(progress), recursiveFileLookup=True, pathGlobFilter="*.parquet")
+    with listed_in_batches(spark):
+        saved = reader.parquet(literal_pattern(progress), recursiveFileLookup=True, pathGlobFilter="*.parquet")
     return saved.groupBy("request_key").agg(F.min("text_description").alias("text_description"))
 
 

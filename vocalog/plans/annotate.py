@@ -89,11 +89,13 @@ def write_word_rates(tagged: DataFrame, listing: DataFrame, output: str) -> Data
     """`relabel_word_rate` as a step in a chain: writes all tagged rows, those of skipped shards with their keyword."""
     require_columns(tagged, ["utt_id", "shard", "text", "file_name", "speaking_rate"], "The word rate")
     classes, reports = _word_rate_classes(tagged, listing)
-    new = classes.select("utt_id", "computed_rate", F.col("speaking_rate").alias("_class"))
+    new = measured(classes.select("utt_id", "computed_rate", F.col("speaking_rate").alias("_class")))
     joined = lookup_join(tagged.drop("computed_rate"), new, ["utt_id"], spread_by=None)
     updated = joined.withColumn("speaking_rate", F.coalesce("_class", "speaking_rate")).drop("_class")
+    # A shuffle join is sure to scatter the shards, and finding that out would run it twice.
+    gather = gathered_if_scattered if new.fits else gathered
     with new_run(tagged.sparkSession, output) as run:
-        run.write(gathered_if_scattered(updated, ["shard"]), by=["shard"])
+        run.write(gather(updated, ["shard"]), by=["shard"])
         for name, report in reports.items():
             run.write_report(name, report)
     return run.read()

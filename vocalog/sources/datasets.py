@@ -15,6 +15,7 @@ from vocalog.sources.audio_table import BUCKETS_FILE, AudioTable
 from vocalog.sources.footers import with_footers
 from vocalog.sources.outputs import CHANGES_LAYOUT_FILE, Run, latest_run, plain_shards, read_changes
 from vocalog.sources.shards import DEFAULT_SPLIT, MANIFEST, PLACE, ShardFolder
+from vocalog.sources.small_files import listed_in_batches
 from vocalog.sources.tree import list_tree
 
 _ROW_IDS = {"utt_id", "clip_id"}
@@ -38,7 +39,7 @@ def with_origin(rows: DataFrame, corpus: str, subfolders: str = "") -> DataFrame
 
 def _read_files(spark: SparkSession, *patterns: str) -> DataFrame:
     """Shards may differ in their columns. The setting spares Spark a futile, noisy search for a stream's log."""
-    with defaults(spark, {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}):
+    with defaults(spark, {"spark.sql.streaming.fileStreamSink.ignoreMetadata": "true"}), listed_in_batches(spark):
         return spark.read.option("mergeSchema", True).parquet(*patterns)
 
 
