@@ -14,7 +14,7 @@ from vocalog.operators.batching import FIGURES, Model, clip_by_clip
 from vocalog.plans import export, inventory
 from vocalog.queries import annotation
 from vocalog.sources.files import Folder
-from vocalog.sources.outputs import latest_run
+from vocalog.sources.outputs import Run, latest_run
 from vocalog.sources.tables import read_table
 
 
@@ -133,3 +133,14 @@ def test_only_the_headers_of_real_files_are_read(spark, tmp_path):
     inspected = tuples(audio.inspect_audio(clips, Folder.at(spark, str(tmp_path))), "clip_id", "status", "duration")
     assert header == (size / 32000,)
     assert [row[1:] for row in inspected] == [("ok", *header)] * 3 + [("file_absent", None)] * 2 + [("no_audio", None)]
+
+
+def test_preparing_waveforms_holds_only_a_few_megabytes_of_audio(spark, tmp_path):
+    def measure(sounds):
+        return [{"n_sounds": len(sounds), "waveform": sound.samples.tobytes()} for sound in sounds]
+
+    content, run = wav_bytes(tone(200, 10)), Run(spark, str(tmp_path))
+    clips = frame(spark, "clip_id long, payload binary", [(k, content) for k in range(40)]).coalesce(1)
+    run.write(audio.map_audio(clips, measure, "n_sounds int, waveform binary"))
+    seen = run.read().drop("waveform").collect()
+    assert len(seen) == 40 and max(clip.n_sounds for clip in seen) * len(content) < 4 * 2**20

@@ -192,17 +192,16 @@ def map_audio(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         extra = None
-        for batch in batches:
+        # Results may be far larger than their audio, so they leave after each call of the measure.
+        for batch in (rows[at : at + batch_size] for rows in batches for at in range(0, len(rows), batch_size)):
             if extra is None:
                 extra = {**arguments, "model": setup()} if setup else arguments
             kept = {}
-            for start in range(0, len(batch), batch_size):
-                payloads = batch["payload"][start : start + batch_size].to_pylist()
-                sounds = {i: sound for i, sound in enumerate(map(decode, payloads), start) if sound}
-                results = measure(list(sounds.values()), **extra) if sounds else []
-                for i, result in zip(sounds, results, strict=True):
-                    if result is not None and (keep is None or keep(result)):
-                        kept[i] = result
+            sounds = {i: sound for i, sound in enumerate(map(decode, batch["payload"].to_pylist())) if sound}
+            results = measure(list(sounds.values()), **extra) if sounds else []
+            for i, result in zip(sounds, results, strict=True):
+                if result is not None and (keep is None or keep(result)):
+                    kept[i] = result
             rest = batch.drop_columns("payload").take(pa.array(list(kept), pa.int64()))
             columns = pa.array(list(kept.values()), added_type).flatten()
             yield pa.record_batch(rest.columns + columns, names=rest.column_names + added.names)

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from vocalog.session import PORTABLE_TIMESTAMPS, defaults
+from vocalog.session import PORTABLE_TIMESTAMPS, SMALL_ARROW_BATCHES, defaults
 from vocalog.sources import filesystem
 from vocalog.sources.files import Folder
 from vocalog.sources.small_files import listed_in_batches, write_partitioned
@@ -65,7 +65,7 @@ class Run:
 
         The audio columns `linked` hold just the path of a file in the run's folder, and get its bytes when read.
         """
-        with defaults(self.spark, PORTABLE_TIMESTAMPS):
+        with defaults(self.spark, PORTABLE_TIMESTAMPS | SMALL_ARROW_BATCHES):
             write_partitioned(rows, f"{self.path}/{name}", by)
         self.note_layout(rows, by, name, linked)
 
