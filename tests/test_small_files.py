@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from tests.helpers import frame, settings, task_counts, tuples
 from vocalog.operators.generation import Generation
+from vocalog.operators.joins import BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES
 from vocalog.operators.layout import in_order
 from vocalog.operators.prompts import PromptSettings
+from vocalog.operators.shard_names import with_file_speaker
 from vocalog.plans import annotate, ingest, recipes, update
 from vocalog.session import PORTABLE_TIMESTAMPS
 from vocalog.sources.datasets import read_dataset
-from vocalog.sources.outputs import Run
+from vocalog.sources.outputs import Run, latest_run
 from vocalog.sources.tables import read_settings
+from vocalog.vocabulary import RATE_CLASSES
 
 
 def test_shard_folders_equal_those_of_spark_but_need_no_side_files(spark, tmp_path):
@@ -95,3 +98,46 @@ def test_describing_many_speakers_takes_no_task_per_speaker(spark, odd, tmp_path
     assert max(counts) < n_speakers
     named = F.contains("text_description", "speaker_name")
     assert tuples(described, "utt_id", "folder", named) == [(k, f"{k}_Voice{k}", True) for k in range(n_speakers)]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [DEFAULT_BROADCAST_BYTES, -1])
+def test_speakers_get_their_folders_in_the_last_stage_only(spark, odd, output, monkeypatch, broadcast_bytes):
+    n_speakers = 40 + 4 * spark.sparkContext.defaultParallelism
+    shards = [*(f"Voice_voice_{k}.parquet" for k in range(n_speakers)), None]
+    measures = ["utterance_pitch_mean", "utterance_pitch_std", "snr", "c50", "speaking_rate", "stoi", "si_sdr", "pesq"]
+    snr_and_text = [(3.0, "one"), (3.0, "one two"), (None, "one two three")]
+    records = [(3 * k + no, shard, no, *own) for k, shard in enumerate(shards) for no, own in enumerate(snr_and_text)]
+    rows = frame(spark, "utt_id long, shard string, row_no int, snr double, text string", records)
+    alike = {"split": "train", "file_name": "a.wav"} | {name: 3.0 for name in measures if name != "snr"}
+    rows = rows.withColumns({name: F.lit(value) for name, value in alike.items()})
+    listing = frame(spark, "path string, seconds double", [("audio_outputs/a.wav", 2.0)])
+    scheme, listed, read = read_settings(spark, odd).scheme("v2"), [], Run.read
+    monkeypatch.setattr(Run, "read", lambda run, *name: listed.append(Path(run.path).parent.name) or read(run, *name))
+    with settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        described = recipes.describe_speaker_folder(rows, listing, scheme, PromptSettings(), output)
+
+    for stage in ("cleaned", "tagged", "relabelled"):
+        assert len(list(Path(output, stage).glob("run-*/data/**/*.parquet"))) < n_speakers
+    assert listed.count("described") == 1
+    files = list(Path(output).glob("described/run-*/data/folder=*/split=train/*.parquet"))
+    assert len({file.parent for file in files}) == n_speakers
+    # A speaker whose rows lie on the border of two tasks has a file from each.
+    assert len(files) < n_speakers + spark.sparkContext.defaultParallelism
+
+    rates = [(0.5, RATE_CLASSES[0]), (1.0, RATE_CLASSES[-1])]
+    rated = [(3 * k + no, shard or "", *rate) for k, shard in enumerate(shards) for no, rate in enumerate(rates)]
+    columns = "utt_id", "shard", "computed_rate", "speaking_rate"
+    assert tuples(latest_run(spark, f"{output}/relabelled").read(), *columns) == rated
+    assert tuples(described, *columns, "folder") == [(*row, f"{row[0] // 3}_Voice") for row in rated if row[1]]
+    assert latest_run(spark, f"{output}/cleaned").report("dropped_rows").count() == len(shards)
+    assert tuples(latest_run(spark, f"{output}/described").report("misnamed_shards")) == [("",)]
+    assert tuples(recipes.describe_speaker_folder(rows, listing, scheme, PromptSettings(), output)) == tuples(described)
+    assert len(list(Path(output).glob("*/run-*"))) == 4
+
+
+def test_a_name_that_stands_in_for_a_shards_own_is_worked_out_once(spark, capsys):
+    rows = spark.range(2).selectExpr("if(id = 0, 'adA_7', 'adA') AS shard")
+    fitting = with_file_speaker(rows, F.reverse("shard")).where(F.isnotnull("folder"))
+    assert tuples(fitting) == [("adA_7", "7", "Ada", "7_Ada")]
+    fitting.explain()
+    assert capsys.readouterr().out.count("reverse(") == 1

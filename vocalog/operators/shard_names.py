@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from vocalog.functions.paths import SHARD_ENDING, shard_pieces
 
+_NAME = "_shard_name"
+
 
 def numbered_name(shard: Column) -> Column:
     """Turn a name of three or more pieces, like `<name>_voice_<number>`, into `<number>_<name>`; others stay."""
@@ -25,8 +27,15 @@ def plan_renames(rows: DataFrame) -> DataFrame:
     return shards.join(claims, "new_name").select("shard", "new_name", "renamed", "collides", "n_rows")
 
 
-def with_file_speaker(rows: DataFrame, name: Column) -> DataFrame:
-    """Add `file_speaker_id`, `speaker_name` and `folder`; null unless the shard's `name` is `<number>_<name>`."""
-    pieces = shard_pieces(name)
+def with_file_speaker(rows: DataFrame, name: Column | None = None) -> DataFrame:
+    """Add `file_speaker_id`, `speaker_name` and `folder`; null unless the shard's name is `<number>_<name>`.
+
+    `name` stands in for the shard's own. Catalyst would copy it into every use, dozens of times per row, so it is
+    worked out once by exploding an array of one element.
+    """
+    if name is not None:
+        rows = rows.withColumn(_NAME, F.explode(F.array(name)))
+    pieces = shard_pieces(F.col("shard" if name is None else _NAME))
     pair = F.when(F.array_size(pieces) == 2, pieces)
-    return rows.withColumns({"file_speaker_id": pair[0], "speaker_name": pair[1], "folder": F.array_join(pair, "_")})
+    speaker = {"file_speaker_id": pair[0], "speaker_name": pair[1], "folder": F.array_join(pair, "_")}
+    return rows.withColumns(speaker).drop(_NAME)

@@ -11,7 +11,7 @@ from vocalog.operators.annotation import annotate
 from vocalog.operators.audio import Store
 from vocalog.operators.columns import require_columns
 from vocalog.operators.joins import lookup_join, measured
-from vocalog.operators.layout import gathered, gathered_if_scattered
+from vocalog.operators.layout import gathered
 from vocalog.operators.phonemes import word_rates
 from vocalog.operators.quantiles import label_by_group_quantiles
 from vocalog.operators.statistics import lacking_columns
@@ -86,16 +86,16 @@ def relabel_word_rate(spark: SparkSession, folder: str, listing: DataFrame, keep
 
 
 def write_word_rates(tagged: DataFrame, listing: DataFrame, output: str) -> DataFrame:
-    """`relabel_word_rate` as a step in a chain: writes all tagged rows, those of skipped shards with their keyword."""
+    """`relabel_word_rate` as a step in a chain: writes all rows as one table. Skipped shards keep their keywords."""
     require_columns(tagged, ["utt_id", "shard", "text", "file_name", "speaking_rate"], "The word rate")
+    # Joins would pass over rows without a shard, so they are rated together under the empty name.
+    tagged = tagged.fillna("", ["shard"])
     classes, reports = _word_rate_classes(tagged, listing)
-    new = measured(classes.select("utt_id", "computed_rate", F.col("speaking_rate").alias("_class")))
+    new = classes.select("utt_id", "computed_rate", F.col("speaking_rate").alias("_class"))
     joined = lookup_join(tagged.drop("computed_rate"), new, ["utt_id"], spread_by=None)
     updated = joined.withColumn("speaking_rate", F.coalesce("_class", "speaking_rate")).drop("_class")
-    # A shuffle join is sure to scatter the shards, and finding that out would run it twice.
-    gather = gathered_if_scattered if new.fits else gathered
     with new_run(tagged.sparkSession, output) as run:
-        run.write(gather(updated, ["shard"]), by=["shard"])
+        run.write(updated)
         for name, report in reports.items():
             run.write_report(name, report)
     return run.read()

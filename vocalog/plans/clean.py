@@ -15,16 +15,19 @@ from vocalog.sources.outputs import new_run
 
 
 def drop_incomplete(
-    rows: DataFrame, output: str, columns: Sequence[str] = cleaning.CHECKED_COLUMNS, by: str = "shard"
+    rows: DataFrame, output: str, columns: Sequence[str] = cleaning.CHECKED_COLUMNS, by: str | None = "shard"
 ) -> DataFrame:
-    """Write each shard, or each value of `by`, without the rows that lack one of the columns.
+    """Write each shard, each value of `by` or, for None, one table, without the rows that lack one of the columns.
 
     Reports `missing_values` per shard and column, and the `dropped_rows` with their file names.
     """
     complete = cleaning.is_complete(rows, columns)
     identifying = [name for name in ("shard", "row_no", "file_name") if name in rows.columns]
     with new_run(rows.sparkSession, output) as run:
-        run.write(gathered_if_scattered(rows.where(complete), [by]), by=[by])
+        if by is None:
+            run.write(rows.where(complete))
+        else:
+            run.write(gathered_if_scattered(rows.where(complete), [by]), by=[by])
         run.write_report("missing_values", cleaning.missing_value_counts(rows, columns, columns))
         run.write_report("dropped_rows", rows.where(~complete).select(*identifying))
     return rows.where(complete)

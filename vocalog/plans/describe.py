@@ -66,7 +66,7 @@ def describe_speaker_shards(
     and reported as `misnamed_shards`.
     """
     spark = tagged.sparkSession
-    named = with_file_speaker(tagged, F.col("shard") if name is None else name)
+    named = with_file_speaker(tagged, name)
     fitting, progress = named.where(F.isnotnull("folder")), progress_folder(spark, output, overwrite)
     options = {"vary_by": vary_by, "saved_by": ["folder"]}
     described = describe(fitting, by_file_speaker(prompts), writer, progress, scheme, **options)

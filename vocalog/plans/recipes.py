@@ -45,12 +45,12 @@ class Measuring:
         return self.store, fingerprint(named.withColumn("version", self.store.version(F.col("path"))))
 
     def stage(self, by: Literal["shard", "split"], recordings: object) -> Stage:
-        def run(clips: DataFrame, folder: str) -> None:
+        def run(clips: DataFrame, folder: str) -> DataFrame:
             scores = annotate.model_output(clips, self.store, self.tracks, self.segments, self.models, folder)
             options = {"store": self.store, "by": by, "text_column": self.text_column}
-            annotate.annotate_corpus(clips, *scores, self.lexicon, folder, **options)
+            return annotate.annotate_corpus(clips, *scores, self.lexicon, folder, **options)
 
-        return Stage("annotated", run, list((vars(self) | {"store": recordings}).values()))
+        return Stage("annotated", run, list((vars(self) | {"store": recordings}).values()), reads_back=True)
 
 
 def describe_voice(
@@ -137,19 +137,21 @@ def describe_speaker_folder(
 ) -> DataFrame:
     """Clean and tag annotated shards of one speaker each, relabel their rate by words, and describe them by name.
 
-    Shards named after the voice count as `<number>_<name>`, and those that then agree share a folder.
+    Shards named after the voice count as `<number>_<name>`, and those that then agree share a folder. Only the stage
+    `described` has a folder per speaker. The others keep `shard` as a column, since creating and opening a file for
+    each speaker costs far more than that speaker's rows.
     """
     scheme = scheme.without_pitch()
 
-    def describe_by_name(tagged: DataFrame, folder: str) -> None:
+    def describe_by_name(tagged: DataFrame, folder: str) -> DataFrame:
         options = {"scheme": scheme, "name": numbered_name(F.col("shard")), "vary_by": "utt_id" if per_row else None}
-        describe.describe_speaker_shards(tagged, prompts, folder, writer, **options)
+        return describe.describe_speaker_shards(tagged, prompts, folder, writer, **options)
 
     stages = [
-        Stage("cleaned", clean.drop_incomplete),
-        _tagging(scheme, ["shard"]),
+        Stage("cleaned", lambda shards, folder: clean.drop_incomplete(shards, folder, by=None)),
+        _tagging(scheme, []),
         Stage("relabelled", lambda tagged, folder: annotate.write_word_rates(tagged, listing, folder), [listing]),
-        Stage("described", describe_by_name, [prompts, writer, per_row]),
+        Stage("described", describe_by_name, [prompts, writer, per_row], reads_back=True),
     ]
     return run_stages(rows, stages, output)
 
@@ -208,7 +210,7 @@ def _tagging(scheme: Scheme, by: Sequence[str], leading_split: str | None = None
 
 
 def _describing(scheme: Scheme, prompts: PromptSettings, writer: Writer, by: Sequence[str], vary: str | None) -> Stage:
-    def run(rows: DataFrame, folder: str) -> None:
-        describe.describe_corpus(rows, prompts, folder, writer, scheme=scheme, by=by, vary_by=vary)
+    def run(rows: DataFrame, folder: str) -> DataFrame:
+        return describe.describe_corpus(rows, prompts, folder, writer, scheme=scheme, by=by, vary_by=vary)
 
-    return Stage("described", run, [prompts, writer, vary])
+    return Stage("described", run, [prompts, writer, vary], reads_back=True)

@@ -15,11 +15,15 @@ from vocalog.sources.outputs import latest_run
 
 @dataclass(frozen=True)
 class Stage:
-    """`run` writes the rows of the stage before it to a folder. `inputs` are the other tables and settings it uses."""
+    """`run` writes the rows of the stage before it to a folder. `inputs` are the other tables and settings it uses.
+
+    Set `reads_back` if `run` returns the table that it has stored, so that its folders are not listed a second time.
+    """
 
     name: str
     run: Callable[[DataFrame, str], object]
     inputs: Sequence[object] = ()
+    reads_back: bool = False
 
 
 def run_stages(rows: DataFrame, stages: Sequence[Stage], output: str) -> DataFrame:
@@ -34,10 +38,13 @@ def run_stages(rows: DataFrame, stages: Sequence[Stage], output: str) -> DataFra
         mark = "_INPUTS-" + hashlib.sha256(repr([origin, *map(fingerprint, stage.inputs)]).encode()).hexdigest()
         run = latest_run(spark, folder)
         if run is None or not run.has(mark):
-            stage.run(rows, folder)
+            result = stage.run(rows, folder)
             run = latest_run(spark, folder)
             create_marker(spark, f"{run.path}/{mark}")
-        rows, origin = run.read(), (mark, run.name)
+            rows = result if stage.reads_back else run.read()
+        else:
+            rows = run.read()
+        origin = mark, run.name
     return rows
 
 
