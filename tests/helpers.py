@@ -9,6 +9,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from vocalog.session import small_table
 
@@ -39,6 +40,18 @@ def task_counts(spark):
     counts.extend(info.numCompletedTasks for info in map(tracker.getStageInfo, stages) if info)
 
 
+def with_read_counter(rows, column):
+    """The same rows, and an accumulator of how often a value of the column is computed."""
+    n_reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    @F.udf(rows.schema[column].dataType)
+    def counted(value):
+        n_reads.add(1)
+        return value
+
+    return rows.withColumn(column, counted.asNondeterministic()(column)), n_reads
+
+
 def frame(spark, schema, rows):
     """A DataFrame from tuples."""
     return small_table(spark, schema, rows)

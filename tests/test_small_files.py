@@ -9,7 +9,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.helpers import frame, settings, task_counts, tuples
+from tests.helpers import frame, settings, task_counts, tuples, with_read_counter
 from vocalog.operators.generation import Generation
 from vocalog.operators.joins import BROADCAST_BYTES_SETTING, DEFAULT_BROADCAST_BYTES
 from vocalog.operators.layout import in_order
@@ -51,6 +51,17 @@ def test_a_shard_keeps_its_order_over_batches_and_tasks(spark, tmp_path):
     assert [no for file in files for no in pq.ParquetFile(file).read()["no"].to_pylist()] == list(range(-498, 1, 2))
 
 
+@pytest.mark.parametrize("broadcast_bytes", [DEFAULT_BROADCAST_BYTES, -1])
+def test_shards_of_known_size_are_laid_out_evenly_in_one_pass(spark, broadcast_bytes):
+    sizes = frame(spark, "shard string, n_rows long", [("a", 500), ("b", 0), ("hot", 7000), ("z", 500)])
+    rows = sizes.where("n_rows > 0").selectExpr("shard", "explode(sequence(n_rows - 1, 0)) AS no", "1 AS n")
+    rows, n_reads = with_read_counter(rows, "n")
+    with settings(spark, {BROADCAST_BYTES_SETTING: broadcast_bytes}):
+        ordered = in_order(rows, "shard", "no", sizes).withColumn("task", F.spark_partition_id()).collect()
+    assert n_reads.value == 8000 and ordered == sorted(ordered)
+    assert [row.task for row in ordered] == [k // 1000 for k in range(8000)]
+
+
 def test_a_failed_write_publishes_no_file(spark, tmp_path):
     rows = spark.range(0, 40, 1, 20).selectExpr("string(id) AS shard", "if(id < 39, id, raise_error('broken')) AS n")
     with pytest.raises(PySparkException, match="broken"):

@@ -10,7 +10,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyarrow import orc
 
-from tests.helpers import settings, tuples
+from tests.helpers import settings, task_counts, tuples
 from vocalog.functions import csv as csv_columns
 from vocalog.plans import ingest
 from vocalog.plans.strict import DataError
@@ -105,3 +105,49 @@ def test_a_large_shard_is_converted_by_many_tasks_and_stays_in_order(spark, fold
     (folder / "a.json").write_text("{}")
     with pytest.raises(DataError, match="base name"):
         ingest.convert_mixed_shards(spark, str(folder), output)
+
+
+def test_more_orc_layouts_add_no_passes(spark, tmp_path):
+    def n_stages(n_layouts):
+        (folder := tmp_path / str(n_layouts)).mkdir()
+        for k in range(4):
+            orc.write_table(pa.table({f"c{k % n_layouts}": [k, None]}), folder / f"{k}.orc")
+        with task_counts(spark) as counts:
+            rows = ingest.convert_mixed_shards(spark, str(folder), str(folder / "out"))
+        assert tuples(rows, "shard", "record_no") == [(f"{k}.parquet", no) for k in range(4) for no in (0, 1)]
+        return sum(map(bool, counts))
+
+    assert n_stages(4) <= n_stages(1) + 3
+
+
+def test_split_empty_and_repeated_records_keep_their_places(spark, folder, output):
+    numbers = random.Random(1).sample(range(10**9), 9000)
+    orc.write_table(pa.table({"n": numbers}), folder / "split.orc", stripe_size=1024, batch_size=500)
+    orc.write_table(pa.table({"n": pa.array([], pa.int64())}), folder / "rowless.orc")
+    (folder / "a.csv").write_text('n,m\n1,2,3\n1,2,3\n,\n4\n4\n"x"y\n')
+    (folder / "b.json").write_text('{}\n{"n":null}\n{"n":5\n{"n":5\n')
+    (folder / "header.csv").write_text("n\n")
+    (folder / "nothing.csv").touch()
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "8k"}):
+        rows = ingest.convert_mixed_shards(spark, str(folder), output)
+
+    run = latest_run(spark, output)
+    parts = [pq.ParquetFile(part).read() for part in sorted(Path(run.path).glob("data/shard=split.parquet/part-*"))]
+    stored = pa.concat_tables(parts).to_pydict()
+    assert len(parts) > 1 and (stored["record_no"], stored["n"]) == (list(range(9000)), numbers)
+    assert tuples(rows.where("shard != 'split.parquet'"), "shard", "record_no", "n") == [
+        ("a.parquet", 2, None),
+        ("a.parquet", 3, 4),
+        ("a.parquet", 4, 4),
+        ("b.parquet", 0, None),
+        ("b.parquet", 1, None),
+    ]
+    assert tuples(run.report("corrupt_records"), "path", "record_no", "raw") == [
+        ("a.csv", 0, "1,2,3"),
+        ("a.csv", 1, "1,2,3"),
+        ("a.csv", 5, '"x"y'),
+        ("b.json", 2, '{"n":5'),
+        ("b.json", 3, '{"n":5'),
+    ]
+    lacking = dict(tuples(run.report("shards"), "path", "lacking"))
+    assert [lacking[name] for name in ("a.csv", "b.json", "nothing.csv")] == [[], ["m"], ["n", "m"]]

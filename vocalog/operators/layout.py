convert_mixed_shards: pass over the records fewer times

Symptom: Converting a folder scanned its ORC files at least twice and its parsed CSV and JSON records five and four times, and shuffled every ORC row twice just to number it.
Evidence: The event log shows separate passes for CSV headers, for corrupt records and for sampling range borders, and one numbering per ORC layout. For 500,000 records: 4,053,310 rows read, 18 table scans, 97 stages, 143 MB shuffled, 55 CPU seconds.
Fix: The pass that finds columns and types also keeps corrupt records and file lengths, and the lengths give even write ranges without sampling. Headers are staged apart. ORC rows are numbered in place from block offsets, once for all layouts.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1310 -> 1213 s, shuffle 1.44 -> 1.09 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 2.49 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 235 -> 135 MB; at 6 GB of input CPU 4352 -> 4118 s, shuffle 8.62 -> 6.51 GB, spill 0.00 -> 0.00 GB, read 23.22 -> 15.00 GB, longest task 21 -> 15 s, peak JVM execution memory of a task 336 -> 151 MB; with hot keys, at 1 GB of input CPU 1363 -> 1142 s, shuffle 1.45 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 3.86 -> 2.50 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 235 -> 135 MB.

@@ -1,13 +1,20 @@
 """Deciding from the data whether a shuffle for the sake of layout is worth its cost."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from vocalog.operators.joins import lookup_join, rows_per_salt
+from vocalog.operators.ranking import with_running_total
+from vocalog.session import materialize_and_sum
+
 # Rows count as together if writing them as they lie gives at most this many times the fewest files.
 _TOLERATED_EXTRA_FILES = 2
 _FEW_TASKS = 3
+# Shorter ranges would give tiny files, and Spark merges only those that it has cut itself.
+_FEWEST_ROWS_PER_RANGE = 1000
 
 
 def spread(scanned: DataFrame, key: str) -> DataFrame:
@@ -26,9 +33,27 @@ def gathered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return _in_row_order(rows.hint("rebalance", *by), by)
 
 
-def in_order(rows: DataFrame, by: str, position: str) -> DataFrame:
-    """Lay rows out so that the files of each output folder, taken by name, hold them in order of `position`."""
-    return rows.repartitionByRange(by, position).sortWithinPartitions(by, position)
+def in_order(rows: DataFrame, by: str, position: str, sizes: DataFrame | None = None) -> DataFrame:
+    """Lay rows out so that the files of each output folder, taken by name, hold them in order of `position`.
+
+    Spark computes all rows a second time to sample the borders of its ranges. Where positions count from 0, `sizes`
+    saves that pass: one row for each value of `by`, with the `n_rows` that its positions stay below.
+    """
+    ranges = rows.repartitionByRange(by, position) if sizes is None else _even_ranges(rows, by, position, sizes)
+    return ranges.sortWithinPartitions(by, position)
+
+
+def _even_ranges(rows: DataFrame, by: str, position: str, sizes: DataFrame) -> DataFrame:
+    """Put the folders end to end and give each task an equally long stretch, so that a large folder spans many."""
+    sizes, n_rows = materialize_and_sum(sizes, F.col("n_rows"))
+    n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    n_tasks = max(n_partitions, math.ceil(n_rows / rows_per_salt(rows)))
+    if n_rows < n_tasks * _FEWEST_ROWS_PER_RANGE:
+        return rows.repartitionByRange(by, position)
+    summed = with_running_total(sizes, [], [by], F.col("n_rows"))
+    starts = summed.select(by, F.col("weight_before").alias("_range_start"))
+    task = F.floor((F.col("_range_start") + F.col(position)) / math.ceil(n_rows / n_tasks)).cast("int")
+    return lookup_join(rows, starts, [by], spread_by=position).repartitionById(n_tasks, task).drop("_range_start")
 
 
 def gathered_if_scattered(rows: DataFrame, by: Sequence[str]) -> DataFrame:

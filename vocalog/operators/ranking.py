@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from vocalog.operators.joins import lookup_join
 from vocalog.session import materialize
 
 
@@ -46,10 +47,21 @@ def with_running_total(rows: DataFrame, by: Sequence[str], order: Sequence[str],
     return summed.withColumnsRenamed({"before": "weight_before", "overall": "group_weight"})
 
 
-def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """Add `position`, which numbers each group's rows from 0."""
-    ranked = with_running_total(rows, by, order, F.lit(1))
-    return ranked.withColumnRenamed("weight_before", "position").drop("group_weight")
+def with_position(rows: DataFrame, by: Sequence[str], order: Sequence[str], counter: str | None = None) -> DataFrame:
+    """Add `position`, which numbers each group's rows from 0.
+
+    Rows that tie in `order`, like those of one block of a file, may have a `counter` that rises by one from each to the
+    next. Then only the blocks are ranked, and no row is sorted. A block's keys must not be null.
+    """
+    if counter is None:
+        ranked = with_running_total(rows, by, order, F.lit(1))
+        return ranked.withColumnRenamed("weight_before", "position").drop("group_weight")
+    rows, block = materialize(rows), [*by, *order]
+    blocks = rows.groupBy(*block).agg(F.min(counter).alias("_first"), F.count("*").alias("_n_rows"))
+    ranked = with_running_total(blocks, by, order, F.col("_n_rows"))
+    shifts = ranked.select(*block, (F.col("weight_before") - F.col("_first")).alias("_shift"))
+    shifted = lookup_join(rows, shifts, block, spread_by=counter)
+    return shifted.withColumn("position", F.col(counter) + F.col("_shift")).drop("_shift")
 
 
 def first_rows(rows: DataFrame, by: Sequence[str], order: Sequence[str], limit: int) -> DataFrame:

@@ -113,10 +113,9 @@ def convert_mixed_shards(spark: SparkSession, folder: str, output: str, piece_by
     present = found.columns.groupBy("path").agg(F.collect_set("column").alias("present"))
     lacking = F.array_except(F.lit(names), F.coalesce("present", F.array())).alias("lacking")
     with new_run(spark, output) as run:
-        sound = found.records.where(F.isnull("raw")).select(shard, "record_no", *values)
-        run.write(in_order(sound, *_PLACE), by=["shard"])
-        corrupt = found.records.where(F.isnotnull("raw"))
-        run.write_report("corrupt_records", corrupt.select(shard, "path", "record_no", "raw"))
+        sound = found.records.select(shard, "record_no", *values)
+        run.write(in_order(sound, *_PLACE, sizes=found.sizes.select(shard, "n_rows")), by=["shard"])
+        run.write_report("corrupt_records", found.corrupt.select(shard, "path", "record_no", "raw"))
         run.write_report("shards", found.files.join(present, "path", "left").select(shard, "path", "format", lacking))
         run.write_report("unreadable_files", found.unreadable)
     return run.read()

@@ -19,7 +19,7 @@ from vocalog.functions.text import empty_to_null
 from vocalog.operators.columns import quoted, union
 from vocalog.operators.joins import lookup_join, measured
 from vocalog.operators.ranking import with_position
-from vocalog.session import materialize, stage
+from vocalog.session import defaults, materialize, stage
 from vocalog.sources.files import Folder
 from vocalog.sources.filesystem import literal_pattern
 from vocalog.sources.footers import read_by_layout, with_footers
@@ -33,26 +33,35 @@ FORMATS = {"csv": "csv", "json": "json", "jsonl": "json", "orc": "orc"}
 # Leading zeros and plus signs mark an identifier, which would lose them as a number.
 _WHOLE_NUMBER = r"\A(?:0|-?[1-9][0-9]*)\z"
 _NUMBER = r"\A(?:-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?|NaN|nan|-?Infinity|-?inf)\z"
+# Unless it may keep more files open than the two that it needs, a task sorts its lines to store the headers apart.
+_UNSORTED_WRITE = {"spark.sql.maxConcurrentOutputFileWriters": "3"}
 
 
 @dataclass(frozen=True)
 class MixedShards:
     """The `files` by `path` and `format`, their `records`, the `columns` that each has, and the `unreadable` files.
 
-    A record has its file's `path`, its `record_no` from 0, and its `values` or, if it is corrupt, its `raw` text.
+    A record has its file's `path`, its `record_no` from 0, and its `values`. The `corrupt` ones are apart and have
+    their `raw` text instead. `sizes` counts both kinds, as the `n_rows` of each `path`.
     """
 
     files: DataFrame
     records: DataFrame
+    corrupt: DataFrame
+    sizes: DataFrame
     columns: DataFrame
     unreadable: DataFrame
 
 
 @dataclass(frozen=True)
 class _Scan:
-    """Some files' records, the `types` that they suggest per column, and how to get a value as a given type."""
+    """Some files' sound records, the `types` that they suggest per column, and how to get a value as a given type.
+
+    The `outline` has `path`, `record_no` and `raw` of a few records, among them the corrupt ones and each file's last.
+    """
 
     records: DataFrame
+    outline: DataFrame
     columns: DataFrame
     types: Mapping[str, Collection[DataType]]
     value: Callable[[str, DataType], Column]
@@ -70,11 +79,12 @@ def read_mixed_shards(spark: SparkSession, path: str, piece_bytes: int = PIECE_B
     files = materialize(listed.withColumn("format", format_of))
     formats = {name for (name,) in files.select("format").distinct().collect()}
     footers = materialize(with_footers(tree.folder, files.where("format = 'orc'"), "orc"))
-    scans = _orc_scans(tree.folder, footers.where(F.isnotnull("layout")))
+    orc_scans, text_scans = _orc_scans(tree.folder, footers.where(F.isnotnull("layout"))), []
     if "csv" in formats:
-        scans.append(_csv_scan(tree.folder, files.where("format = 'csv'"), piece_bytes))
+        text_scans.append(_csv_scan(tree.folder, files.where("format = 'csv'"), piece_bytes))
     if "json" in formats:
-        scans.append(_json_scan(tree.folder, files.where("format = 'json'"), piece_bytes))
+        text_scans.append(_json_scan(tree.folder, files.where("format = 'json'"), piece_bytes))
+    scans = orc_scans + text_scans
 
     suggested = defaultdict(set)
     for name, types in (column for scan in scans for column in scan.types.items()):
@@ -85,16 +95,27 @@ def read_mixed_shards(spark: SparkSession, path: str, piece_bytes: int = PIECE_B
         raise ValueError(f"Some of the columns {sorted(suggested)} differ only in case")
     schema = {name: common_type(types) for name, types in suggested.items()}
 
-    def typed(scan: _Scan) -> DataFrame:
+    def typed(scan: _Scan, *place: str) -> DataFrame:
         values = (
             (scan.value(name, kind) if name in scan.types else F.lit(None).cast(kind)).alias(name)
             for name, kind in schema.items()
         )
-        sound = F.when(F.isnull("raw"), F.struct(*values))
-        return scan.records.select("path", "record_no", "raw", sound.alias("values"))
-
-    unreadable = footers.where(F.isnull("layout")).select("path", "error")
-    return MixedShards(files, union(list(map(typed, scans))), union([scan.columns for scan in scans]), unreadable)
+        return scan.records.select("path", *place, F.struct(*values).alias("values"))
+
+    records = [typed(scan, "record_no") for scan in text_scans]
+    if orc_scans:
+        blocks = union([typed(scan, "block", "within_block") for scan in orc_scans])
+        numbered = with_position(blocks, ["path"], ["block"], counter="within_block")
+        records.append(numbered.select("path", F.col("position").alias("record_no"), "values"))
+    outline = union([scan.outline.select("path", "record_no", "raw") for scan in scans])
+    return MixedShards(
+        files=files,
+        records=union(records),
+        corrupt=outline.where(F.isnotnull("raw")),
+        sizes=outline.groupBy("path").agg((F.max("record_no") + 1).alias("n_rows")),
+        columns=union([scan.columns for scan in scans]),
+        unreadable=footers.where(F.isnull("layout")).select("path", "error"),
+    )
 
 
 def common_type(types: Collection[DataType]) -> DataType:
@@ -111,14 +132,26 @@ def _parsed(text: Column, kind: DataType) -> Column:
     return text.cast(kind) if isinstance(kind, AtomicType) else F.from_json(text, kind)
 
 
+def _outline(cells: DataFrame, *traits: str) -> DataFrame:
+    """All that is needed of the records besides their values, from one pass over their cells.
+
+    Every corrupt record keeps its row. Of a file's sound cells, only the last with the same `traits` does.
+    """
+    corrupt_no = F.when(F.isnotnull("raw"), F.col("record_no")).alias("corrupt_no")
+    last = cells.groupBy("path", "raw", corrupt_no, *traits).agg(F.max("record_no").alias("record_no"))
+    return materialize(last.drop("corrupt_no"))
+
+
 def _csv_scan(folder: Folder, files: DataFrame, piece_bytes: int) -> _Scan:
-    lines = stage(read_records(folder, files, piece_bytes).withColumn("fields", csv.fields("line")))
+    parsed = {"fields": csv.fields("line"), "well_quoted": csv.well_quoted("line"), "header": F.col("record_no") == 0}
+    with defaults(files.sparkSession, _UNSORTED_WRITE):
+        lines = stage(read_records(folder, files, piece_bytes).withColumns(parsed), partition_by=("header",))
     names = F.transform("fields", lambda name, k: F.coalesce(name, F.concat(F.lit("_c"), k.cast("string"))))
-    headers = measured(lines.where("record_no = 0").select("path", names.alias("names")))
+    headers = measured(lines.where("header").select("path", names.alias("names")))
     if ambiguous := headers.rows.where(F.size(F.array_distinct("names")) < F.size("names")).first():
         raise ValueError(f"The header of {ambiguous.path} names a column twice")
-    corrupt = ~csv.well_quoted("line") | (F.size("fields") > F.size("names"))
-    records = lookup_join(lines.where("record_no > 0"), headers, ["path"], spread_by="record_no").withColumns(
+    corrupt = ~F.col("well_quoted") | (F.size("fields") > F.size("names"))
+    records = lookup_join(lines.where("NOT header"), headers, ["path"], spread_by="record_no").withColumns(
         {"record_no": F.col("record_no") - 1, "raw": F.when(corrupt, F.col("line"))}
     )
 
@@ -129,16 +162,17 @@ def _csv_scan(folder: Folder, files: DataFrame, piece_bytes: int) -> _Scan:
         .when(value.isin("true", "false"), "boolean")
         .when(value.isNotNull(), "string")
     )
-    cells = records.where(F.isnull("raw")).select(F.inline(F.arrays_zip("names", "fields")))
+    cells = F.inline_outer(F.when(~corrupt, F.arrays_zip("names", "fields")))
+    outline = _outline(records.select("path", "record_no", "raw", cells).withColumn("kind", kind), "names", "kind")
     columns = headers.rows.select("path", F.posexplode("names").alias("place", "column"))
     types = {name: [] for name, _ in columns.groupBy("column").min("place").orderBy("min(place)", "column").collect()}
-    for name, found in cells.select("names", kind.alias("kind")).dropna().distinct().collect():
+    for name, found in outline.select("names", "kind").dropna().distinct().collect():
         types[name].append(DataType.fromDDL(found))
 
     def value_of(name: str, target: DataType) -> Column:
         return _parsed(F.get("fields", (F.array_position("names", name) - 1).cast("int")), target)
 
-    return _Scan(records, columns.drop("place"), types, value_of)
+    return _Scan(records.where(~corrupt), outline, columns.drop("place"), types, value_of)
 
 
 def _json_scan(folder: Folder, files: DataFrame, piece_bytes: int) -> _Scan:
@@ -148,7 +182,8 @@ def _json_scan(folder: Folder, files: DataFrame, piece_bytes: int) -> _Scan:
     members = F.when(F.array_size("objects") == 1, F.col("objects")[0])
     raw = F.when(members.isNull(), F.col("line"))
     records = stage(lines.select("path", "record_no", raw.alias("raw"), members.alias("members")))
-    columns = materialize(records.select("path", F.explode(F.map_keys("members")).alias("column")).distinct())
+    outline = _outline(records.withColumn("column", F.explode_outer(F.map_keys("members"))), "column")
+    columns = outline.select("path", "column").dropna()
     endings = ",".join(ending for ending, name in FORMATS.items() if name == "json")
     with listed_in_batches(spark := files.sparkSession):
         inferred = spark.read.json(f"{literal_pattern(folder.root)}/*.{{{endings}}}", dropFieldIfAllNull=True)
@@ -160,25 +195,25 @@ def _json_scan(folder: Folder, files: DataFrame, piece_bytes: int) -> _Scan:
         # Spark hands NaN over in quotes, and its inference takes an empty text for a missing value of any type.
         return text if target == StringType() else _parsed(empty_to_null(F.btrim(text, F.lit('"'))), target)
 
-    return _Scan(records, columns, types, value_of)
+    return _Scan(records.where(F.isnull("raw")), outline, columns, types, value_of)
 
 
 def _orc_scans(folder: Folder, footers: DataFrame) -> list[_Scan]:
     def scan(layout: str, rows: DataFrame) -> _Scan:
-        placed = rows.select(
+        records = rows.select(
             folder.scanned_file().alias("path"),
             F.col("_metadata.file_block_start").alias("block"),
             F.monotonically_increasing_id().alias("within_block"),
             F.struct(*map(quoted, rows.columns)).alias("row"),
         )
-        numbered = with_position(placed, ["path"], ["block", "within_block"])
-        records = numbered.withColumns({"record_no": F.col("position"), "raw": F.lit(None).cast("string")})
 
         def value_of(name: str, target: DataType) -> Column:
             own, value = rows.schema[name].dataType, F.col("row")[name]
             return value if own == target else value.cast(target) if isinstance(own, AtomicType) else F.to_json(value)
 
-        columns = footers.where(F.col("layout") == layout).select("path", F.explode("columns").alias("column"))
-        return _Scan(records, columns, {field.name: [field.dataType] for field in rows.schema}, value_of)
+        files = footers.where(F.col("layout") == layout)
+        outline = files.selectExpr("path", "n_rows - 1 AS record_no", "string(NULL) AS raw")
+        columns = files.select("path", F.explode("columns").alias("column"))
+        return _Scan(records, outline, columns, {field.name: [field.dataType] for field in rows.schema}, value_of)
 
     return [scan(layout, rows) for layout, rows in read_by_layout(folder, footers, "orc").items()]
