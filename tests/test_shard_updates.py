@@ -8,11 +8,11 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from tests.helpers import file_states, settings, tuples
-from vocalog.plans import update
+from tests.helpers import file_states, frame, settings, task_counts, tuples, with_read_counter
+from vocalog.plans import annotate, update
 from vocalog.sources.datasets import read_dataset
 from vocalog.sources.outputs import ConflictError, latest_run
-from vocalog.sources.shards import ShardFolder
+from vocalog.sources.shards import PLACE, ShardFolder
 
 SHARDS = {
     "large é+[1]%.parquet": pa.table({"speaker_id": ["007", "8", None] * 300, "n": pa.array(range(900), pa.int16())}),
@@ -100,3 +100,70 @@ def test_an_unreadable_shard_stops_an_update(spark, folder):
     Path(folder, "junk.parquet").write_bytes(b"junk")
     with pytest.raises(OSError, match="junk.parquet"):
         update.withdraw_speakers(spark, folder)
+
+
+def test_a_rewrite_needs_to_keep_only_the_place_of_its_rows(spark, folder):
+    shards = ShardFolder.open(spark, folder)
+    with shards.state.next_run() as run:
+        shards.replace(run, shards.files.where("n_rows = 900"), lambda rows: rows.select("speaker_id", "n", PLACE))
+    assert stored(spark, folder) == SHARDS
+
+
+def test_a_large_update_reads_its_rows_once_and_spreads_a_hot_shard(spark, folder):
+    hot = pa.table({"pesq": [float(k) for k in range(9000)]})
+    pq.write_table(hot, Path(folder, "hot.parquet"))
+    shards, counters = ShardFolder.open(spark, folder), []
+
+    def rewrite(rows):
+        rows, n_reads = with_read_counter(rows, "pesq")
+        counters.append(n_reads)
+        return rows
+
+    with shards.state.next_run() as run:
+        updated = shards.replace(run, shards.files.where("columns = array('pesq')"), rewrite)
+    assert [n_reads.value for n_reads in counters] == [9001]
+    assert stored(spark, folder) == SHARDS | {"hot.parquet": hot}
+    assert updated.files.where("shard = 'hot.parquet'").count() == 8
+
+
+def utterances(texts, names, **others):
+    return pa.table({"text": pa.array(texts, pa.string()), "file_name": pa.array(names, pa.string()), **others})
+
+
+def relabel(spark, folder, **options):
+    """The rated rows and the skipped shards."""
+    listing = frame(spark, "path string, seconds double", [("audio_outputs/a.wav", 2.0)] * 2)
+    rated = annotate.relabel_word_rate(spark, str(folder), listing, **options)
+    return rated, tuples(latest_run(spark, str(folder)).report("skipped_shards"))
+
+
+def test_relabelling_does_not_scan_the_shards_that_it_skips(spark, tmp_path):
+    names = sorted(f"{k}.parquet" for k in range(40 + 4 * spark.sparkContext.defaultParallelism))
+    for name in names:
+        pq.write_table(utterances(["one two"], [None]), tmp_path / name)
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1m"}), task_counts(spark) as counts:
+        rated, skipped = relabel(spark, tmp_path)
+    assert rated.isEmpty() and skipped == [(name, "file_name") for name in names]
+    assert max(counts) < len(names)
+
+
+@pytest.mark.parametrize("statistics", [True, False])
+def test_relabelling_keeps_null_and_repeated_rows_with_or_without_statistics(spark, tmp_path, statistics):
+    shards = {
+        "gaps": utterances([None, "one", "one", "", "two"], ["a.wav"] * 4 + [None], utt_id=[None, 1, 1, 2, 3]),
+        "mute": utterances([None], ["a.wav"], utt_id=["x"]),
+        "bare": pa.table({"utt_id": [4]}),
+        "rowless": utterances([], []),
+    }
+    for name, rows in shards.items():
+        pq.write_table(rows, tmp_path / f"{name}.parquet", row_group_size=1, write_statistics=statistics)
+    rated, skipped = relabel(spark, tmp_path, keep=("utt_id",))
+    assert skipped == [("bare.parquet", "file_name,text"), ("mute.parquet", "text")]
+    assert tuples(rated, "utt_id", "computed_rate") == [(None, 0), ("1", 0.5), ("1", 0.5), ("2", 0), ("3", 0)]
+    assert stored(spark, str(tmp_path))["gaps.parquet"]["computed_rate"].to_pylist() == [0, 0.5, 0.5, 0, 0]
+
+
+def test_relabelling_goes_by_the_shard_that_a_row_names(spark, tmp_path):
+    pq.write_table(utterances(["one", None], ["a.wav"] * 2, shard=["spoken", "mute"]), tmp_path / "both.parquet")
+    rated, skipped = relabel(spark, tmp_path)
+    assert (tuples(rated, "shard", "computed_rate"), skipped) == ([("spoken", 0.5)], [("mute", "text")])

relabel_word_rate: take from footers what took passes over the rows

Symptom: Relabelling scanned and staged every shard, also those it then skipped, read that copy three times, and scanned each changed shard at least twice more to rewrite it.
Evidence: The event log shows one pass that only looks for shards without texts or file names, and one that only samples range borders. For 500,000 rows, of which 187,123 are rated: 3,633,764 rows read, 15 table scans, 1,831 tasks, 62 CPU seconds, 76 MB peak task memory.
Fix: Null counts in the Parquet footers tell which shards to skip, and rows are counted only where footers cannot tell. Row counts in the footers give even write ranges without sampling. New values are looked up by shard and position instead of by a struct.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1214 -> 1151 s, shuffle 2.10 -> 2.11 GB, spill 0.00 -> 0.00 GB, read 3.28 -> 2.16 GB, longest task 15 -> 14 s, peak JVM execution memory of a task 369 -> 369 MB; at 6 GB of input CPU 4513 -> 3777 s, shuffle 12.77 -> 12.90 GB, spill 0.00 -> 0.00 GB, read 19.72 -> 12.96 GB, longest task 21 -> 19 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 1607 -> 1647 s, shuffle 3.60 -> 3.63 GB, spill 0.00 -> 0.00 GB, read 3.85 -> 3.50 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 369 -> 369 MB.

@@ -33,27 +33,26 @@ def gathered(rows: DataFrame, by: Sequence[str]) -> DataFrame:
     return _in_row_order(rows.hint("rebalance", *by), by)
 
 
-def in_order(rows: DataFrame, by: str, position: str, sizes: DataFrame | None = None) -> DataFrame:
+def in_order(rows: DataFrame, by: str, position: str, sizes: DataFrame | None = None, n_rows: int = 0) -> DataFrame:
     """Lay rows out so that the files of each output folder, taken by name, hold them in order of `position`.
 
-    Spark computes all rows a second time to sample the borders of its ranges. Where positions count from 0, `sizes`
-    saves that pass: one row for each value of `by`, with the `n_rows` that its positions stay below.
+    Spark computes all rows a second time to sample the borders of its ranges. Positions that count from 0 are cut
+    evenly without that pass. If they run on through all folders, give the `n_rows` that they stay below. If they start
+    anew in each, give `sizes`, with the `n_rows` of each value of `by`.
     """
-    ranges = rows.repartitionByRange(by, position) if sizes is None else _even_ranges(rows, by, position, sizes)
-    return ranges.sortWithinPartitions(by, position)
-
-
-def _even_ranges(rows: DataFrame, by: str, position: str, sizes: DataFrame) -> DataFrame:
-    """Put the folders end to end and give each task an equally long stretch, so that a large folder spans many."""
-    sizes, n_rows = materialize_and_sum(sizes, F.col("n_rows"))
+    if sizes is not None:
+        sizes, n_rows = materialize_and_sum(sizes, F.col("n_rows"))
     n_partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_tasks = max(n_partitions, math.ceil(n_rows / rows_per_salt(rows)))
     if n_rows < n_tasks * _FEWEST_ROWS_PER_RANGE:
-        return rows.repartitionByRange(by, position)
-    summed = with_running_total(sizes, [], [by], F.col("n_rows"))
-    starts = summed.select(by, F.col("weight_before").alias("_range_start"))
-    task = F.floor((F.col("_range_start") + F.col(position)) / math.ceil(n_rows / n_tasks)).cast("int")
-    return lookup_join(rows, starts, [by], spread_by=position).repartitionById(n_tasks, task).drop("_range_start")
+        return rows.repartitionByRange(by, position).sortWithinPartitions(by, position)
+    rank = F.col(position)
+    if sizes is not None:
+        summed = with_running_total(sizes, [], [by], F.col("n_rows"))
+        starts = summed.select(by, F.col("weight_before").alias("_range_start"))
+        rows, rank = lookup_join(rows, starts, [by], spread_by=position), F.col("_range_start") + rank
+    task = F.floor(rank / math.ceil(n_rows / n_tasks)).cast("int")
+    return rows.repartitionById(n_tasks, task).drop("_range_start").sortWithinPartitions(by, position)
 
 
 def gathered_if_scattered(rows: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -10,7 +10,7 @@ from vocalog.operators import acoustics
 from vocalog.operators.annotation import annotate
 from vocalog.operators.audio import Store
 from vocalog.operators.columns import require_columns
-from vocalog.operators.joins import lookup_join, measured
+from vocalog.operators.joins import Measured, lookup_join, measured
 from vocalog.operators.layout import gathered
 from vocalog.operators.phonemes import word_rates
 from vocalog.operators.quantiles import label_by_group_quantiles
@@ -23,6 +23,8 @@ from vocalog.sources.shards import PLACE
 
 ModelOutput = tuple[DataFrame | None, DataFrame | None]
 
+_WORD_RATE_INPUTS = ("text", "file_name")
+
 
 def require_measures(tracks: DataFrame | None, models: acoustics.Models) -> None:
     if tracks is None and not models.given:
@@ -75,11 +77,13 @@ def relabel_word_rate(spark: SparkSession, folder: str, listing: DataFrame, keep
     are reported as `audio_problems`. Returns `shard`, both rates and the columns `keep` of the rated rows.
     """
     shards = update.open_shards(spark, folder)
-    rows, rates = shards.read(), ["computed_rate", "speaking_rate"]
+    filled = shards.filled(_WORD_RATE_INPUTS)
+    skipped = None if filled is None else _unratable_shards(filled)
+    rows, rates = (shards.sparing(skipped) if skipped else shards).read(), ["computed_rate", "speaking_rate"]
     absent = {name: F.lit(None).cast("string") for name in ("text", "file_name", *keep) if name not in rows.columns}
     stored = F.struct(PLACE, *(name for name in rates if name in rows.columns)).alias("_stored")
     keyed = rows.withColumns(absent).withColumn("utt_id", F.struct(stored, *keep))
-    classes, reports = _word_rate_classes(keyed, listing)
+    classes, reports = _word_rate_classes(keyed, listing, skipped)
     classes = materialize(classes)
     update.assign(shards, classes.select("utt_id._stored.*", F.struct(*rates).alias(update.VALUES)), reports)
     return classes.select(*(f"utt_id.{name}" for name in keep), "shard", *rates)
@@ -101,11 +105,17 @@ def write_word_rates(tagged: DataFrame, listing: DataFrame, output: str) -> Data
     return run.read()
 
 
-def _word_rate_classes(rows: DataFrame, listing: DataFrame) -> tuple[DataFrame, dict[str, DataFrame]]:
-    needs = {"word_rate": ["text", "file_name"]}
-    # Three passes follow, and each would open every shard again.
-    rows = stage(rows.select("utt_id", "shard", *needs["word_rate"]))
-    skipped = measured(lacking_columns(rows, needs).where("NOT ready").select("shard", "lacking"))
+def _unratable_shards(rows: DataFrame) -> Measured:
+    shards = lacking_columns(rows, {"word_rate": _WORD_RATE_INPUTS})
+    return measured(shards.where("NOT ready").select("shard", "lacking"))
+
+
+def _word_rate_classes(
+    rows: DataFrame, listing: DataFrame, skipped: Measured | None = None
+) -> tuple[DataFrame, dict[str, DataFrame]]:
+    # Several passes follow, and each would open every shard again.
+    rows = stage(rows.select("utt_id", "shard", *_WORD_RATE_INPUTS))
+    skipped = skipped or _unratable_shards(rows)
     rates = materialize(word_rates(lookup_join(rows, skipped, ["shard"], "left_anti", spread_by="utt_id"), listing))
     classes = label_by_group_quantiles(rates, "computed_rate", "speaking_rate", vocabulary.RATE_CLASSES, "shard")
     problems = rates.where(F.isnotnull("audio_problem")).select("shard", "path", "audio_problem")

@@ -45,7 +45,8 @@ def remove_rows(spark: SparkSession, folder: str, condition: Column) -> DataFram
     """Remove the rows for which the condition is true. It sees null for a column that a shard lacks."""
     shards = open_shards(spark, folder)
     doomed = measured(shards.read().where(condition).select(PLACE))
-    return _commit(shards, doomed.rows, lambda rows: lookup_join(rows, doomed, [PLACE], "left_anti", spread_by=None))
+    chosen = doomed.rows.select(f"{PLACE}.shard")
+    return _commit(shards, chosen, lambda rows: lookup_join(rows, doomed, [PLACE], "left_anti", spread_by=None))
 
 
 def withdraw_speakers(spark: SparkSession, folder: str, speakers: Collection[int] = EXCLUDED_SPEAKERS) -> DataFrame:
@@ -74,24 +75,26 @@ def assign(shards: ShardFolder, assignments: DataFrame, reports: Mapping[str, Da
         return F.col(quoted(name)).cast(kind), F.col(VALUES)[name].cast(kind)
 
     old, new = (F.struct(*side) for side in zip(*(old_and_new(assignments, *column) for column in new_types.items())))
-    news = measured(assignments.where(~old.eqNullSafe(new)).select(PLACE, VALUES))
+    key = {"_place_shard": F.col(PLACE)["shard"], "_place_position": F.col(PLACE)["position"]}
+    news = measured(assignments.where(~old.eqNullSafe(new)).withColumns(key).select(*key, VALUES))
 
     def rewrite(rows: DataFrame) -> DataFrame:
         pairs = {name: old_and_new(rows, name, kind) for name, kind in new_types.items()}
         values = {name: F.when(F.isnull(VALUES), old).otherwise(new) for name, (old, new) in pairs.items()}
-        return lookup_join(rows, news, [PLACE], spread_by=None).withColumns(values).drop(VALUES)
+        joined = lookup_join(rows.withColumns(key), news, list(key), spread_by=None)
+        return joined.withColumns(values).drop(*key, VALUES)
 
-    return _commit(shards, news.rows, rewrite, reports)
+    return _commit(shards, news.rows.selectExpr("_place_shard AS shard"), rewrite, reports)
 
 
 def _commit(
     shards: ShardFolder,
-    places: DataFrame,
+    chosen: DataFrame,
     rewrite: Callable[[DataFrame], DataFrame],
     reports: Mapping[str, DataFrame] | None = None,
 ) -> DataFrame:
     with shards.state.next_run() as run:
-        updated = shards.replace(run, places.select(f"{PLACE}.shard"), rewrite)
+        updated = shards.replace(run, chosen, rewrite)
         for name, report in (reports or {}).items():
             run.write_report(name, report)
     before = shards.versions().select("shard", F.col("n_rows").alias("n_before"))

@@ -2,12 +2,13 @@
 
 import hashlib
 from collections import defaultdict
+from collections.abc import Collection
 from typing import Literal
 
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import orc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from vocalog.sources.files import Folder
@@ -36,6 +37,29 @@ def with_footers(folder: Folder, files: DataFrame, kind: Format = "parquet") ->
     return files.withColumn("footer", folder.read_each(F.col("path"), read, _FOOTER)).select(*files.columns, "footer.*")
 
 
+def filled_columns(folder: Folder, path: Column, names: Collection[str]) -> Column:
+    """Those of the `names` under which a Parquet file holds any value, going by the null counts in its footer.
+
+    Null where they do not tell: if one of the columns has no count, is nested, or is spelled in another case.
+    """
+    folded = {name.lower() for name in names}
+
+    def read(file: pa.NativeFile) -> list[str] | None:
+        footer, filled = pq.read_metadata(file), set()
+        for group in map(footer.row_group, range(footer.num_row_groups)):
+            for chunk in map(group.column, range(group.num_columns)):
+                name = chunk.path_in_schema
+                if name.split(".")[0].lower() not in folded:
+                    continue
+                if name not in names or chunk.statistics is None or not chunk.statistics.has_null_count:
+                    return None
+                if chunk.statistics.null_count < group.num_rows:
+                    filled.add(name)
+        return sorted(filled)
+
+    return folder.read_each(path, read, "array<string>")
+
+
 def read_by_layout(folder: Folder, files: DataFrame, kind: Format = "parquet") -> dict[str, DataFrame]:
     """One scan for each `layout`, so that no file's columns or types are bent to those of another.
 

@@ -12,20 +12,20 @@ Of two updates that overlap, the one that ends later fails.
 """
 
 import dataclasses
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vocalog.functions import paths
 from vocalog.functions.literals import constant
 from vocalog.operators.columns import union, union_preferring_text
-from vocalog.operators.joins import lookup_join, measured
+from vocalog.operators.joins import Measured, lookup_join, measured
 from vocalog.operators.layout import in_order
-from vocalog.session import materialize
+from vocalog.session import materialize, materialize_and_sum
 from vocalog.sources.files import Folder
-from vocalog.sources.footers import read_by_layout, with_footers
+from vocalog.sources.footers import filled_columns, read_by_layout, with_footers
 from vocalog.sources.outputs import DATA, FolderState, Run
 from vocalog.sources.tree import list_tree
 
@@ -35,6 +35,8 @@ MANIFEST = "manifest"
 PLACE = "_place"
 
 _FILE = ["path", "n_rows", "layout", "columns"]
+# Counts the rows of one layout from 0, running on from shard to shard.
+_RANK = "_layout_rank"
 
 
 @dataclasses.dataclass(frozen=True)
@@ -67,15 +69,23 @@ class ShardFolder:
     @cached_property
     def parts(self) -> dict[str, DataFrame]:
         """By layout, the rows just as they are stored, plus their `PLACE`."""
-        earlier = Window.partitionBy("shard").orderBy(F.length("path"), "path")
-        start = F.struct("shard", "split", (F.sum("n_rows").over(earlier) - F.col("n_rows")).alias("position"))
-        starts = measured(self.files.where("n_rows > 0").select(F.col("path").alias("_file"), start.alias(PLACE)))
+        return self._parts()
+
+    def _parts(self, ranked: bool = False) -> dict[str, DataFrame]:
+        def rows_before(group: str) -> Column:
+            earlier = Window.partitionBy(group).orderBy("shard", F.length("path"), "path")
+            return F.sum("n_rows").over(earlier) - F.col("n_rows")
+
+        start = F.struct("shard", "split", rows_before("shard").alias("position")).alias(PLACE)
+        # This window gets one row per file, which is no more than the driver holds to plan the scan.
+        rank = [rows_before("layout").alias(_RANK)] if ranked else []
+        starts = measured(self.files.where("n_rows > 0").select(F.col("path").alias("_file"), start, *rank))
 
         def placed(rows: DataFrame) -> DataFrame:
             found = rows.withColumns({"_file": self.folder.scanned_file(), "_row": F.col("_metadata.row_index")})
             place = F.col(PLACE).withField("position", F.col(PLACE)["position"] + F.col("_row"))
-            joined = lookup_join(found, starts, ["_file"], spread_by="_row")
-            return joined.withColumn(PLACE, place).drop("_file", "_row")
+            own = {PLACE: place, _RANK: F.col(_RANK) + F.col("_row")} if ranked else {PLACE: place}
+            return lookup_join(found, starts, ["_file"], spread_by="_row").withColumns(own).drop("_file", "_row")
 
         return {layout: placed(rows) for layout, rows in read_by_layout(self.folder, self.files).items()}
 
@@ -91,6 +101,28 @@ class ShardFolder:
         lacking = [{name: value for name, value in origin.items() if name not in part.columns} for part in parts]
         return union_preferring_text([part.withColumns(columns) for part, columns in zip(parts, lacking)])
 
+    def filled(self, names: Sequence[str]) -> DataFrame | None:
+        """For each file with rows, its `shard` and the columns `names`: true, or null if it holds no value there.
+
+        Only footers are read. None if one of them does not tell, or if rows have a `shard` column of their own.
+        """
+        own_shard = F.exists("columns", lambda name: F.lower(name) == "shard")
+        filled = F.when(~own_shard, filled_columns(self.folder, F.col("path"), names)).alias("filled")
+        files = self.files.where("n_rows > 0").select("shard", filled)
+        files, n_unknown = materialize_and_sum(files, F.isnull("filled").cast("int"))
+        marks = (F.when(F.array_contains("filled", name), True).alias(name) for name in names)
+        return None if n_unknown else files.select("shard", *marks)
+
+    def sparing(self, unwanted: Measured) -> "ShardFolder":
+        """The folder for a reader that drops the rows of the `unwanted` shards, and so need not open their files.
+
+        The smallest file of each layout always stays, so that `read` gives the same columns and types.
+        """
+        smallest = self.files.groupBy("layout").agg(F.min_by(F.struct("*"), "n_rows").alias("file")).select("file.*")
+        wanted = lookup_join(self.files, unwanted, ["shard"], "left_anti", spread_by="path")
+        examples = lookup_join(smallest, unwanted, ["shard"], "left_semi", spread_by="path")
+        return dataclasses.replace(self, files=materialize(wanted.unionByName(examples)))
+
     def versions(self) -> DataFrame:
         """One row per `shard`, with its `version`, `n_rows` and stored `columns`."""
         figures = {"version": F.max("version"), "n_rows": F.sum("n_rows"), "columns": F.max("columns")}
@@ -99,26 +131,30 @@ class ShardFolder:
     def replace(self, run: Run, chosen: DataFrame, rewrite: Callable[[DataFrame], DataFrame]) -> "ShardFolder":
         """Write the next version of each `chosen` shard into the run, and report the files that are `superseded`.
 
-        `rewrite` gets the rows of the chosen shards, one layout at a time, and must keep their `PLACE`. The files of
-        all other shards are not opened. Take the run from `state.next_run`.
+        `rewrite` gets the rows of the chosen shards, one layout at a time, and must keep their `PLACE`. If it also
+        keeps their `_layout_rank`, a large update reads them only once. The files of all other shards are not opened.
+        Take the run from `state.next_run`.
         """
         chosen = materialize(chosen.select("shard").distinct())
         old = ShardFolder(self.folder, self.state, materialize(self.files.join(chosen, "shard", "left_semi")))
-        for number, rows in enumerate(map(rewrite, old.parts.values())):
+        parts, n_rows = old._parts(ranked=True), dict(old.files.groupBy("layout").sum("n_rows").collect())
+        for number, (layout, stored) in enumerate(parts.items()):
+            rows = rewrite(stored)
             by = "shard_name" if "shard" in rows.columns else "shard"
-            ordered = in_order(rows.withColumn(by, F.col(PLACE)["shard"]), by, f"{PLACE}.position")
-            run.write(ordered.drop(PLACE), by=[by], name=f"shards/{number}")
+            position, n_ranks = (_RANK, n_rows[layout]) if _RANK in rows.columns else (f"{PLACE}.position", 0)
+            ordered = in_order(rows.withColumn(by, F.col(PLACE)["shard"]), by, position, n_rows=n_ranks)
+            run.write(ordered.drop(PLACE, _RANK), by=[by], name=f"shards/{number}")
             # A shard without rows gets no file of its own, so this one keeps its columns for it.
-            run.write(rows.drop(PLACE).limit(0), name=f"shards/{number}-empty")
+            run.write(rows.drop(PLACE, _RANK).limit(0), name=f"shards/{number}-empty")
         untouched = self.files.join(chosen, "shard", "left_anti")
-        run.write(untouched.unionByName(old._successors(run)) if old.parts else untouched, name=MANIFEST)
+        run.write(untouched.unionByName(old._successors(run, list(parts))) if parts else untouched, name=MANIFEST)
         run.write_report("superseded", old.files.select("shard", "version", "path"))
         return ShardFolder(self.folder, dataclasses.replace(self.state, run=run), run.read(MANIFEST))
 
-    def _successors(self, run: Run) -> DataFrame:
+    def _successors(self, run: Run, layouts: list[str]) -> DataFrame:
         written = _written_files(run.spark, self.folder, f"{run.name}/shards")
         number = F.regexp_extract("path", "/shards/([0-9]+)", 1).cast("int")
-        empty = written.where(F.isnull("shard")).select(constant(list(self.parts), "array<string>")[number], *_FILE)
+        empty = written.where(F.isnull("shard")).select(constant(layouts, "array<string>")[number], *_FILE)
         shards = self.files.groupBy("shard", "split").agg(
             (F.max("version") + 1).alias("version"), F.min("layout").alias("old_layout")
         )
@@ -128,8 +164,10 @@ class ShardFolder:
 
 def _files_under(spark: SparkSession, folder: Folder, starts: tuple[str, ...]) -> DataFrame:
     listed = list_tree(spark, folder.root, starts=starts).whole().files(paths.SHARD_ENDING)
-    files = materialize(with_footers(folder, listed.where(~F.col("path").contains("/_temporary/"))))
-    if broken := files.where(F.isnull("layout")).first():
+    files = with_footers(folder, listed.where(~F.col("path").contains("/_temporary/")))
+    files, n_broken = materialize_and_sum(files, F.isnull("layout").cast("int"))
+    if n_broken:
+        broken = files.where(F.isnull("layout")).first()
         raise OSError(f"{folder.root}/{broken.path} cannot be read: {broken.error}")
     return files.select(*_FILE)
 
