@@ -3,11 +3,12 @@
 from dataclasses import replace
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import PySparkException
 
 from tests.comparison import assert_same
-from tests.helpers import frame, tuples, wav_bytes
+from tests.helpers import frame, tuples, wav_bytes, with_read_counter
 from vocalog.operators import changes
 from vocalog.operators.acoustics import Models
 from vocalog.operators.batching import Model, clip_by_clip
@@ -15,6 +16,7 @@ from vocalog.operators.generation import Generation
 from vocalog.operators.prompts import PromptSettings
 from vocalog.plans.recipes import Measuring
 from vocalog.plans.refresh import refresh_corpus
+from vocalog.plans.strict import DataError
 from vocalog.sources.files import Folder
 from vocalog.sources.outputs import latest_run
 from vocalog.sources.tables import read_settings, read_table
@@ -100,6 +102,42 @@ def test_a_new_model_or_writer_renews_what_depends_on_it_and_a_stop_loses_one_st
     assert refresh(clips, using=newer, writer=writer)[1:] == ([0, 0, 2, 0], [0, 0, 0, 0]) and heard.value == 4
 
 
+def test_clips_and_segments_are_read_once_to_hash_and_once_to_work_on(spark, odd, tmp_path, output):
+    (tmp_path / "named.wav").write_bytes(recording(200))
+    frame(spark, CLIPS, [clip(2), clip(1, path="named.wav"), clip(0)]).write.parquet(str(tmp_path / "clips"))
+    clips, n_clip_reads = with_read_counter(spark.read.parquet(str(tmp_path / "clips")), "audio")
+    segments = frame(spark, "clip_id long, seg_no int, seg_start double, seg_end double", [(0, 0, 0.0, 0.1)] * 2)
+    segments, n_segment_reads = with_read_counter(segments, "seg_end")
+    lexicon, tracks = read_table(spark, odd, "lexicon"), read_table(spark, odd, "clip_tracks")
+    measuring = Measuring(lexicon, Folder.at(spark, str(tmp_path)), tracks, segments)
+    nested = clips.selectExpr("*", "array(text) AS tags")
+    state = refresh_corpus(nested, measuring, read_settings(spark, odd).scheme("v2"), PROMPTS, output)
+    assert (n_clip_reads.value, n_segment_reads.value) == (2 * 3, 2 * 2)
+    assert tuples(state, "clip_id", "source") == [(0, "bytes"), (1, "path"), (2, "bytes")]
+    run = latest_run(spark, output)
+    (part,) = Path(run.path).glob("data/*/part-*")
+    assert pq.ParquetFile(part).read()["row_no"].to_pylist() == [0, 1, 2]
+    assert run.read_json("summary.json")["n_new"] == 3
+
+
+def test_clips_without_text_or_audio_shared_files_and_an_emptied_corpus(spark, refresh, output):
+    twin, silent = (1, *clip(0)[1:]), (2, "0.parquet", 2, None, None)
+    state, counts, _ = refresh([clip(0), twin, silent])
+    assert counts == [3, 0, 0, 0]
+    assert tuples(state.where("NOT kept"), "clip_id", "file_name", "speaking_rate", "noise") == [(2, "", None, None)]
+
+    assert refresh([twin, silent])[1] == [0, 0, 2, 1]
+    assert latest_run(spark, output).report("superseded_files").isEmpty()
+    for nameless in ([twin, twin], [(None, *twin[1:])]):
+        with pytest.raises(DataError, match="id of their own"):
+            refresh(nameless)
+
+    state, counts, _ = refresh([])
+    assert state.isEmpty() and counts == [0, 0, 0, 2]
+    superseded = latest_run(spark, output).report("superseded_files")
+    assert tuples(superseded) == [("audio/run-000001", "audio_outputs/0_row0.wav")]
+
+
 def test_digests_notice_every_change_but_not_order_or_copies(spark):
     versions = [[(1, 2), (3, 4)], [(3, 4), (1, 2), (1, 2)], [(1, 2)], [(2, 1)], [(1, None)], [(None, 1)]]
     rows = frame(spark, "clip_id int, a int, b int", [(k, *row) for k, rows in enumerate(versions) for row in rows])

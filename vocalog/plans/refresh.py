refresh_changed_clips: stop rereading what a run has already read

Symptom: A refresh scanned the embedded audio and the voice segments three times each, copied the tagged corpus once more for its prompts, and reopened the shards it had just written up to three times for its reports.
Evidence: The event log shows a scan of the clips that only looks for named files, and the tagged rows read twice, as kept and as dropped. For two runs over up to 20,000 clips: 1,205,757 rows read, 75 table scans in the plans, 150 stages, 913 tasks, 33 CPU seconds.
Fix: Later steps reuse what earlier ones found. Named files come from the hashing pass, pending segments are selected once, tagging is one projection, and prompts are not staged. Changes are counted during the write, and both reports share one pass over the last state.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1080 -> 976 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.61 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 148 -> 148 MB; at 6 GB of input CPU 3882 -> 2865 s, shuffle 3.38 -> 3.32 GB, spill 0.00 -> 0.00 GB, read 23.89 -> 18.33 GB, longest task 21 -> 18 s, peak JVM execution memory of a task 280 -> 280 MB; with hot keys, at 1 GB of input CPU 1137 -> 984 s, shuffle 0.38 -> 0.38 GB, spill 0.00 -> 0.00 GB, read 3.54 -> 2.60 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 148 -> 148 MB.

@@ -14,7 +14,7 @@ always redone. The corpus itself is written last, so a stop leaves the last stat
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from vocalog.measures import Scheme
@@ -27,13 +27,13 @@ from vocalog.operators.descriptions import Writer, describe
 from vocalog.operators.joins import lookup_join, measured
 from vocalog.operators.layout import gathered
 from vocalog.operators.phonemes import with_phonemes
-from vocalog.operators.prompts import PromptSettings, with_prompts
+from vocalog.operators.prompts import PLACEHOLDERS, PromptSettings, with_prompts
 from vocalog.plans import annotate, export
 from vocalog.plans.recipes import Measuring
 from vocalog.plans.stages import fingerprint
 from vocalog.plans.strict import fail_on_any
 from vocalog.plans.tag import RATE_NUMBER
-from vocalog.session import stage
+from vocalog.session import materialize, materialize_and_sum, stage
 from vocalog.sources.outputs import Run, latest_run, new_run, progress_folder
 
 INPUTS = "inputs_digest"
@@ -66,15 +66,18 @@ def refresh_corpus(
     fail_on_any(rows.groupBy("clip_id").count().where("count > 1 OR clip_id IS NULL"), "Clips lack an id of their own")
 
     steps = _Steps(output)
-    rows = _annotated(steps, clips, rows, measuring)
-    rows = _described(steps, _tagged(rows, scheme.without_pitch()), scheme, prompts, writer, per_row)
+    tagged = _tagged(_annotated(steps, clips, rows, measuring), scheme.without_pitch())
+    rows = _described(steps, tagged, scheme, prompts, writer, per_row)
 
     last = latest_run(clips.sparkSession, output)
     before = last.read() if last else None
     with new_run(clips.sparkSession, output) as run:
         state = to_front(changes.with_change(rows, before, INPUTS), "file_name")
-        run.write(gathered(state, ["shard"]), by=["shard"])
-        _report(run, before, steps.n_computed)
+        written = Observation()
+        counts = (F.count_if(F.col("change") == kind).alias(f"n_{kind}") for kind in ("new", "changed", "unchanged"))
+        run.write(gathered(state, ["shard"]).observe(written, *counts), by=["shard"])
+        n_removed = _report(run, tagged, before)
+        run.write_json("summary.json", written.get | {"n_removed": n_removed, "n_computed": steps.n_computed})
     return run.read()
 
 
@@ -104,15 +107,33 @@ def _setting(*values: object) -> Column:
 
 
 def _with_input_digests(clips: DataFrame, measuring: Measuring) -> DataFrame:
-    """The clips without their audio, but with digests of it, of their tracks, of their segments, and of the row."""
-    rows = with_audio_version(clips.drop(INPUTS), measuring.store, "_audio")
+    """The clips without their audio, but with digests of it, of their tracks, of their segments, and of the row.
+
+    A clip whose audio lies in the store keeps its path as `_named_file`.
+    """
+    named = clips.drop(INPUTS).withColumn("_named_file", F.when(F.isnull("audio.bytes"), F.col("audio.path")))
+    rows = with_audio_version(named, measuring.store, "_audio")
     sources = {"_tracks": (measuring.tracks, _TRACK_COLUMNS), "_segments": (measuring.segments, _SEGMENT_COLUMNS)}
     for name, (table, columns) in sources.items():
         if table is None:
             rows = rows.withColumn(name, F.lit(0))
         else:
             rows = rows.join(changes.digests_by_clip(table, columns, name), "clip_id", "left")
-    return rows.withColumn(INPUTS, changes.row_digest(rows))
+    return rows.withColumn(INPUTS, changes.row_digest(rows.drop("_named_file")))
+
+
+def _with_audio(pending: DataFrame, clips: DataFrame) -> DataFrame:
+    """The pending clips' `audio`, as either bytes or a path, so that a search for paths never scans the `clips`."""
+
+    def part(rows: DataFrame, content: Column, path: Column) -> DataFrame:
+        audio = F.struct(content.alias("bytes"), path.alias("path"))
+        return rows.select("clip_id", "shard", "row_no", audio.alias("audio"))
+
+    file = F.col("_named_file")
+    others = pending.where(file.isNull()).select("clip_id")
+    embedded = lookup_join(clips, others, ["clip_id"], "left_semi", spread_by=None)
+    named = part(pending.where(file.isNotNull()), F.lit(None).cast("binary"), file)
+    return part(embedded, F.col("audio.bytes"), F.lit(None).cast("string")).unionByName(named)
 
 
 def _annotated(steps: _Steps, clips: DataFrame, rows: DataFrame, measuring: Measuring) -> DataFrame:
@@ -121,7 +142,7 @@ def _annotated(steps: _Steps, clips: DataFrame, rows: DataFrame, measuring: Meas
 
     def export_files(pending: DataFrame) -> DataFrame:
         with new_run(clips.sparkSession, f"{steps.output}/audio") as run:
-            chosen = lookup_join(clips, pending.select("clip_id"), ["clip_id"], "left_semi", spread_by=None)
+            chosen = _with_audio(pending, clips)
             return export.write_audio_files(chosen, store, run).withColumn("export_folder", F.lit(f"audio/{run.name}"))
 
     def measure(pending: DataFrame) -> DataFrame:
@@ -130,28 +151,32 @@ def _annotated(steps: _Steps, clips: DataFrame, rows: DataFrame, measuring: Meas
         def chosen(table: DataFrame | None, spread_by: str | None = None) -> DataFrame | None:
             return None if table is None else lookup_join(table, ids, ["clip_id"], "left_semi", spread_by=spread_by)
 
-        own, given = chosen(clips), (chosen(measuring.tracks), chosen(measuring.segments, "seg_no"))
-        scores = annotate.model_output(own, store, *given, models, steps.output)
+        own, segments = chosen(clips), chosen(measuring.segments, "seg_no")
+        if segments is not None:
+            # Both the noise and the speech duration need them.
+            segments = materialize(segments.select("clip_id", *_SEGMENT_COLUMNS))
+        scores = annotate.model_output(own, store, chosen(measuring.tracks), segments, models, steps.output)
         return annotation.with_measures(ids.rows, annotation.acoustic_measures(own, *scores, store))
 
     def spell(pending: DataFrame) -> DataFrame:
         return with_phonemes(pending, measuring.lexicon, "clip_id").select("clip_id", "phonemes")
 
     heard = F.col("_audio") if models.given or not has_segments else F.lit(0)
-    ids = rows.select("clip_id", "shard", "row_no", "_audio", "_tracks", "_segments")
+    places = rows.select("clip_id", "shard", "row_no", "_audio", "_named_file")
+    ids = rows.select("clip_id", "_audio", "_tracks", "_segments")
     for results in [
-        steps.apply("exported", ids, digest("_audio", "shard", "row_no"), export_files),
+        steps.apply("exported", places, digest("_audio", "shard", "row_no"), export_files),
         steps.apply("measured", ids, digest(heard, "_tracks", "_segments", _setting(models, has_segments)), measure),
         steps.apply("spelled", rows.select("clip_id", "text"), digest("text", _setting(measuring.lexicon)), spell),
     ]:
         rows = _joined(rows, results)
-    return annotation.with_speaking_rate(rows, has_segments).drop("_audio", "_tracks", "_segments")
+    return annotation.with_speaking_rate(rows, has_segments).drop("_audio", "_named_file", "_tracks", "_segments")
 
 
 def _tagged(rows: DataFrame, scheme: Scheme) -> DataFrame:
     rows = stage(rows.withColumns({"kept": cleaning.is_complete(rows), RATE_NUMBER: F.col("speaking_rate")}))
-    dropped = rows.where("NOT kept").drop(*scheme.label_columns)
-    return tagging.tag(rows.where("kept"), scheme).unionByName(dropped, allowMissingColumns=True)
+    tagged = tagging.tag(rows, tagging.fit_scheme(rows.where("kept"), scheme).scheme)
+    return tagged.withColumns({name: F.when(F.col("kept"), F.col(name)) for name in scheme.label_columns})
 
 
 def _described(
@@ -164,15 +189,19 @@ def _described(
 
     asked = with_prompts(rows.where("kept"), prompts).withColumn("_prompt", digest("prompt"))
     needs = digest("_prompt", _setting(writer, per_row, scheme.labels))
-    return _joined(rows, steps.apply("described", stage(asked.drop("template", "keywords", "prompt")), needs, write))
-
-
-def _report(run: Run, before: DataFrame | None, n_computed: dict[str, int]) -> None:
-    state = run.read()
-    before = state.limit(0) if before is None else before
-    run.write_report("removed_clips", before.join(state, "clip_id", "anti").select("clip_id", "shard", "row_no"))
-    files = before.where(F.col("file_name") != "").select(*_EXPORTED_FILE)
-    run.write_report("superseded_files", files.join(state, _EXPORTED_FILE, "anti"))
-    counts = dict(state.groupBy("change").count().collect()) | {"removed": run.report("removed_clips").count()}
-    summary = {f"n_{change}": counts.get(change, 0) for change in ("new", "changed", "unchanged", "removed")}
-    run.write_json("summary.json", summary | {"n_computed": n_computed})
+    wording = *PLACEHOLDERS, prompts.accent_column, prompts.name_column, prompts.speaker_column
+    used = (name for name in rows.columns if name in ("clip_id", "split", "row_no", *wording))
+    return _joined(rows, steps.apply("described", asked.select(*used, "_prompt"), needs, write))
+
+
+def _report(run: Run, rows: DataFrame, before: DataFrame | None) -> int:
+    """Report the clips and files that were there `before` and that the rows lack. Returns the number of those clips."""
+    before, file = rows.limit(0) if before is None else before, digest(*_EXPORTED_FILE)
+    earlier = before.select("clip_id", "shard", "row_no", *_EXPORTED_FILE)
+    paired = earlier.join(rows.select("clip_id", file.alias("_file")), "clip_id", "left")
+    gone, n_gone = materialize_and_sum(paired.where(~file.eqNullSafe(F.col("_file"))), F.lit(1))
+    run.write_report("removed_clips", gone.where(F.isnull("_file")).select("clip_id", "shard", "row_no"))
+    files = gone.where(F.col("file_name") != "").select(*_EXPORTED_FILE)
+    # Another clip of the same shard and row may still name the file.
+    run.write_report("superseded_files", files.join(rows, _EXPORTED_FILE, "anti") if n_gone else files)
+    return run.report("removed_clips").count() if n_gone else 0
